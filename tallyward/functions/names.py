@@ -15,7 +15,7 @@ def quoted(name: str) -> str:
 
 def as_column(column: ColumnOrName) -> Column:
     """The expression itself, or the column with exactly that name."""
-    return F.col(quoted(column)) if isinstance(column, str) else column
+    return F.expr(quoted(column)) if isinstance(column, str) else column
 
 
 def schema_ddl(schema: Mapping[str, str]) -> str:

@@ -33,7 +33,9 @@ def vertex_count(shape: ColumnOrName) -> Column:
 
 def has_shape(shape: ColumnOrName) -> Column:
     """False for a null or empty shape, and never null."""
-    return (vertex_count(shape) > 0).eqNullSafe(True)
+    # Looking at the first ring settles nearly every shape without copying its vertices.
+    first_ring = F.get(F.get(as_column(shape), 0), 0)
+    return ((F.array_size(first_ring) > 0) | (vertex_count(shape) > 0)).eqNullSafe(True)
 
 
 def bounds(shape: ColumnOrName) -> dict[str, Column]:
@@ -72,7 +74,5 @@ def shape_key(shape: ColumnOrName, srid: ColumnOrName) -> Column:
     """A 128-bit fingerprint that exact copies of a shape share."""
     shape = as_column(shape)
     content = [as_column(srid), F.array_size(shape), F.array_size(F.flatten(shape)), shape]
-    return F.struct(
-        F.xxhash64(F.lit("high"), *content).alias("high"),
-        F.xxhash64(F.lit("low"), *content).alias("low"),
-    )
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *content)), 16, "0") for seed in (1, 2)]
+    return F.unhex(F.concat(*halves))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import divide, nan_to_null, strict_sum, sum_or_zero
-from tallyward.functions.names import ColumnOrName, as_column
+from tallyward.functions.names import ColumnOrName, as_column, quoted
 from tallyward.operators.shares import share_of_group
 
 
@@ -116,8 +116,10 @@ def pick_per_key(
     Nulls sort below all values. Unlike a ranking window, this picks a winner in every partition
     before the shuffle, so the versions of a hot key never meet in one task.
     """
-    rest = [name for name in df.columns if name not in key]
-    pick = F.min_by if lowest else F.max_by
-    winners = df.groupBy(*key).agg(pick(F.struct(*rest), F.struct(*order_by)).alias("_row"), *also)
-    unpacked = [name if name in key else F.col("_row")[name].alias(name) for name in df.columns]
-    return winners.select(*unpacked, *winners.columns[len(key) + 1 :])
+    rest, order = (
+        ", ".join(map(quoted, names)) for names in (df.drop(*key).columns, order_by)
+    )
+    winner = F.expr(f"{'min_by' if lowest else 'max_by'}(struct({rest}), struct({order})) AS _row")
+    winners = df.groupBy(*key).agg(winner, *also)
+    unpacked = [quoted(name) if name in key else f"_row.{quoted(name)}" for name in df.columns]
+    return winners.selectExpr(*unpacked, *map(quoted, winners.columns[len(key) + 1 :]))

@@ -17,8 +17,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions import array_sum, divide, finite_or_null, sum_or_zero
-from tallyward.functions.names import ColumnOrName, as_column
+from tallyward.functions import array_sum, divide, finite_or_null
+from tallyward.functions.names import ColumnOrName, as_column, quoted
 from tallyward.operators.joins import attach_summary
 
 MOMENTS = ("sample_size", "unknown_count", "sum_z", "sum_zz", "sum_v", "sum_vv", "sum_zv")
@@ -51,6 +51,11 @@ def survey_design(
 ) -> SurveyDesign:
     """Declare ``df`` to be one or several complete samples, weighted by the column ``weight``."""
     sizes = df.groupBy(*sample_by).agg(F.count("*").alias("n"))
+    if replicates:
+        # As one array, the weights leave later steps narrow enough for Spark's generated code.
+        # They are not even read unless a replicate estimate asks for them.
+        weights = F.expr(f"array({', '.join(map(quoted, (weight, *replicates)))})")
+        df = df.withColumn("_weights", weights).selectExpr(f"* EXCEPT ({', '.join(map(quoted, replicates))})")
     return SurveyDesign(df, weight, tuple(sample_by), tuple(replicates), sizes)
 
 
@@ -71,7 +76,7 @@ def survey_total(
 
     An unknown ``y`` makes its group's estimate unknown, or with ``skip_nulls`` counts as 0.
     """
-    moments = design.rows.groupBy(*design.sample_by, *by).agg(*moment_sums(design.weight, y), *also)
+    moments = survey_moments(design.rows, [*design.sample_by, *by], design.weight, y, also=also)
     estimates = design.with_sizes(moments).withColumns(total_estimate(name, skip_nulls))
     return estimates.drop("n", "sum_z", "sum_zz")
 
@@ -85,41 +90,46 @@ def survey_ratio(
 ) -> DataFrame:
     """Per sample and group: ``sample_size``, the ratio of two weighted totals and its error."""
     keys = [*design.sample_by, *by]
-    moments = design.rows.groupBy(*keys).agg(*moment_sums(design.weight, numerator, denominator))
+    moments = survey_moments(design.rows, keys, design.weight, numerator, denominator)
     estimates = ratio_estimate(name)
     sized = design.with_sizes(moments)
     return sized.withColumns(estimates).select(*keys, "sample_size", *estimates)
 
 
-def moment_sums(weight: str, y: ColumnOrName, x: ColumnOrName | None = None) -> list[Column]:
-    """The aggregates behind a total of ``y``, or with ``x`` behind a ratio as well."""
-    z = _weighted(as_column(weight), y)
-    # Whole-number totals stay exact. Products are doubles, since they would outgrow 64 bits.
-    terms = {"sum_z": z, "sum_zz": z.cast("double") * z}
-    unknown = z.isNull()
+def survey_moments(
+    rows: DataFrame,
+    by: Sequence[ColumnOrName],
+    weight: str,
+    y: ColumnOrName,
+    x: ColumnOrName | None = None,
+    also: Sequence[Column] = (),
+) -> DataFrame:
+    """Per group, the sums behind a total of ``y``, or with ``x`` behind a ratio as well."""
+    # Whole-number totals stay exact in 64 bits. Products are doubles, as they would outgrow those.
+    wide_weight = F.expr(f"1L * {quoted(weight)}")
+    weighted = {"_z": wide_weight * as_column(y)}
+    sums = {"sum_z": "_z", "sum_zz": "double(_z) * _z"}
     if x is not None:
-        v = _weighted(as_column(weight), x)
-        terms |= {"sum_v": v, "sum_vv": v.cast("double") * v, "sum_zv": z.cast("double") * v}
-        unknown |= v.isNull()
-    return [
-        F.count("*").alias("sample_size"),
-        F.count_if(unknown).alias("unknown_count"),
-        *[sum_or_zero(term).alias(name) for name, term in terms.items()],
+        weighted["_v"] = wide_weight * as_column(x)
+        sums |= {"sum_v": "_v", "sum_vv": "double(_v) * _v", "sum_zv": "double(_z) * _v"}
+    aggregates = [
+        "count(*) AS sample_size",
+        f"count(*) - count({', '.join(weighted)}) AS unknown_count",
+        *[f"coalesce(sum({term}), 0) AS {name}" for name, term in sums.items()],
     ]
+    return rows.withColumns(weighted).groupBy(*by).agg(*map(F.expr, aggregates), *also)
 
 
 def merged_moments(moments: DataFrame) -> list[Column]:
     """The aggregates that roll a table of moments up to coarser groups."""
-    return [F.sum(name).alias(name) for name in MOMENTS if name in moments.columns]
+    return [F.expr(f"sum({name}) AS {name}") for name in MOMENTS if name in moments.columns]
 
 
 def total_estimate(name: str, skip_nulls: bool = False) -> dict[str, Column]:
     """A total and ``<name>_se``, from a group's moments and the sample size ``n``."""
-    total, n = F.col("sum_z"), F.col("n")
-    if not skip_nulls:
-        total = F.when(F.col("unknown_count") == 0, total)
-    variance = F.try_divide(n * F.col("sum_zz") - total.cast("double") * total, n - 1)
-    return {name: total, f"{name}_se": _root(variance)}
+    total = "sum_z" if skip_nulls else "IF(unknown_count = 0, sum_z, NULL)"
+    variance = f"try_divide(n * sum_zz - double({total}) * sum_z, n - 1)"
+    return {name: F.expr(total), f"{name}_se": _root(variance)}
 
 
 def ratio_estimate(name: str) -> dict[str, Column]:
@@ -127,11 +137,10 @@ def ratio_estimate(name: str) -> dict[str, Column]:
 
     An empty denominator gives an infinite or a null ratio, and no standard error.
     """
-    ratio = F.when(F.col("unknown_count") == 0, divide("sum_z", "sum_v"))
-    slope, n = finite_or_null(ratio), F.col("n")
-    residual = F.col("sum_zz") - slope * (2 * F.col("sum_zv") - slope * F.col("sum_vv"))
-    error = F.try_divide(_root(F.try_divide(n, n - 1) * residual), F.abs("sum_v"))
-    return {name: ratio, f"{name}_se": error}
+    finite = "try_divide(IF(unknown_count = 0, sum_z, NULL), sum_v)"
+    residuals = f"sum_zz - {finite} * (2 * sum_zv - {finite} * sum_vv)"
+    error = _root(f"try_divide(n * ({residuals}), (n - 1) * double(sum_v) * sum_v)")
+    return {name: F.when(F.expr("unknown_count = 0"), divide("sum_z", "sum_v")), f"{name}_se": error}
 
 
 def replicate_estimate(
@@ -190,13 +199,13 @@ def _moments_by_replicate(
     keys = [*design.sample_by, *by]
     values = {"_y": as_column(y)} if x is None else {"_y": as_column(y), "_x": as_column(x)}
     adds = F.greatest(F.lit(False), *[value != 0 for value in values.values()])
-    weights = F.when(adds, F.array(design.weight, *design.replicates))
+    weights = F.when(adds, F.col("_weights")).otherwise(F.slice("_weights", 1, 1))
     laid_out = design.rows.select(
         *keys,
         *[value.alias(name) for name, value in values.items()],
-        F.posexplode(weights.otherwise(F.array(design.weight))).alias("_weight_no", "_weight"),
+        F.posexplode(weights).alias("_weight_no", "_weight"),
     )
-    moments = laid_out.groupBy(*keys, "_weight_no").agg(*moment_sums("_weight", *values))
+    moments = survey_moments(laid_out, [*keys, "_weight_no"], "_weight", *values)
     sums = [name for name in moments.columns if name.startswith("sum_")]
     return (
         moments.groupBy(*keys)
@@ -208,11 +217,6 @@ def _moments_by_replicate(
     )
 
 
-def _weighted(weight: Column, value: ColumnOrName) -> Column:
-    """The product, in 64 bits if both are whole numbers."""
-    return F.lit(1).cast("bigint") * weight * as_column(value)
-
-
-def _root(variance: Column) -> Column:
+def _root(variance: str) -> Column:
     """The square root of a variance that rounding may have pushed just below 0."""
-    return F.when(variance < 0, 0.0).otherwise(F.sqrt(variance))
+    return F.expr(f"IF({variance} < 0, 0D, sqrt({variance}))")

@@ -1,33 +1,57 @@
 """Connected components of a table of links."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.runtime import write_counted
+from tallyward.runtime import checkpoint_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked ``node`` with its ``component``, which is one of the component's nodes.
 
-    ``links`` has two columns of non-null nodes. In each pass every node merges into whichever of
-    itself and its neighbours has the lowest hash, and the links are redrawn between the merged
-    nodes (Boegeholz, Brand and Todor 2020, *In-database connected component analysis*). The graph
-    shrinks by a constant factor per pass, so even one long chain takes logarithmically many, and
-    no pass gathers a component or a node's neighbours in one task.
+    ``links`` has two columns of non-null nodes. In each pass, every batch of links is contracted
+    where it lies, to one root per connected piece. A node that got different roots in different
+    batches links those roots, and these links are the next pass's graph. Roots are chosen by a new
+    hash in each pass, so the graph shrinks by a constant factor and even one long chain takes
+    logarithmically many passes. No task ever holds a whole component or a node's neighbours.
     """
-    links, remaining = write_counted(links.toDF("a", "b").where("a != b"))
-    labels = links.selectExpr("a AS node", "a AS component").limit(0)
-    merges = []
-    while remaining:
-        both_ways = links.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
-        rank = f"(xxhash64({{0}}, {len(merges)}) AS hash, {{0}} AS id)".format
-        leader = F.expr(f"least(min({rank('other')}), {rank('node')}).id")
-        merged, _ = write_counted(both_ways.groupBy("node").agg(leader.alias("leader")))
-        merges.append(merged)
-        redrawn = links.join(merged.toDF("a", "to_a"), "a").join(merged.toDF("b", "to_b"), "b")
-        ordered = redrawn.selectExpr("least(to_a, to_b) AS a", "greatest(to_a, to_b) AS b")
-        links, remaining = write_counted(ordered.where("a != b").distinct())
-    for merged in reversed(merges):
-        traced = merged.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = traced.select("node", F.coalesce("component", "leader").alias("component"))
+    node_type = links.dtypes[0][1]
+    links, passes = links.toDF("a", "b"), []
+    while True:
+        seed = len(passes)
+        ranked = links.selectExpr("a", "b", f"xxhash64(a, {seed}) rank_a", f"xxhash64(b, {seed}) rank_b")
+        roots = f"array_sort(collect_set((xxhash64(root, {seed}) AS rank, root))).root AS roots"
+        merged, left = checkpoint_measured(
+            ranked.mapInPandas(_contract, f"node {node_type}, root {node_type}")
+            .groupBy("node")
+            .agg(F.expr(roots)),
+            disputed=F.count_if(F.array_size("roots") > 1),
+        )
+        passes.append(merged.selectExpr("node", "roots[0] AS component"))
+        if not left["disputed"]:
+            break
+        links = merged.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a != b").distinct()
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        traced = earlier.join(labels.toDF("component", "merged_into"), "component", "left")
+        labels = traced.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
+
+
+def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Give each node of a batch the lowest-ranking node that the batch's links connect it to."""
+    for links in batches:
+        ends = pd.concat([links["a"], links["b"]], ignore_index=True)
+        by_rank = np.argsort(np.concatenate([links["rank_a"], links["rank_b"]]))
+        nodes = pd.Index(ends[by_rank].unique())
+        a, b = np.split(nodes.get_indexer(ends), 2)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pd.DataFrame({"node": nodes, "root": nodes[root]})

@@ -25,6 +25,7 @@ from tallyward.operators.spatial.overlay import MIN_AREA, intersect_parts
 from tallyward.operators.spatial.rings import Rings
 from tallyward.operators.spatial.sweep import unite
 from tallyward.operators.spatial.tiling import (
+    DEFAULT_LIMITS,
     TILE,
     TileLimits,
     Tiling,
@@ -40,7 +41,7 @@ def dissolve_layer(
     layer: DataFrame,
     by: Sequence[str],
     plane: CoordinateSystem = WEB_MERCATOR,
-    limits: TileLimits = TileLimits(),
+    limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Each group's region, as a layer of pieces with their ``area``. The areas add up."""
     shapes = distinct_shapes(layer, plane, "_shape", by).drop("_shape")
@@ -53,7 +54,7 @@ def covered_regions(
     cover: DataFrame,
     zone_key: str,
     plane: CoordinateSystem = WEB_MERCATOR,
-    limits: TileLimits = TileLimits(),
+    limits: TileLimits = DEFAULT_LIMITS,
 ) -> tuple[DataFrame, DataFrame]:
     """The ``area`` of each zone's region, and a layer of the pieces of it that lie under ``cover``."""
     zone_tiles, cover_tiles = cut_together(
@@ -79,7 +80,7 @@ def adjacent_regions(
     key: str,
     measure_overlap: bool = True,
     plane: CoordinateSystem = WEB_MERCATOR,
-    limits: TileLimits = TileLimits(),
+    limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The pairs ``<key>_a`` < ``<key>_b`` whose regions share a point, with their ``shared_area``."""
     first, second = f"{key}_a", f"{key}_b"

@@ -23,7 +23,7 @@ from tallyward.operators.spatial.batches import boxes_of, map_slices
 from tallyward.operators.spatial.layers import distinct_shapes, keyed_attributes
 from tallyward.operators.spatial.rings import Rings
 from tallyward.operators.spatial.sweep import common_region, share_a_point
-from tallyward.operators.spatial.tiling import TileLimits, cut_together, pair_parts
+from tallyward.operators.spatial.tiling import DEFAULT_LIMITS, TileLimits, cut_together, pair_parts
 
 # Overlaps below this many square metres come from rounding along a shared border, and count as 0.
 MIN_AREA = 0.001
@@ -36,7 +36,7 @@ def spatial_join(
     left: DataFrame,
     right: DataFrame,
     plane: CoordinateSystem = WEB_MERCATOR,
-    limits: TileLimits = TileLimits(),
+    limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """One row, with the attributes of both, per pair of features that share a point."""
     shapes = distinct_shapes(left, plane, "_left"), distinct_shapes(right, plane, "_right")
@@ -47,27 +47,28 @@ def spatial_join(
 def overlay_layers(
     left: DataFrame,
     right: DataFrame,
+    with_shapes: bool = True,
     plane: CoordinateSystem = WEB_MERCATOR,
-    limits: TileLimits = TileLimits(),
+    limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The pairs of :func:`spatial_join` as a layer of the regions that they share.
 
+    ``area`` is the shared area; ``left_area`` and ``right_area`` are those of the two features.
     ``geom`` is a set of polygons that do not overlap but may adjoin, and is empty for a pair that
-    only touches. ``area`` is its area; ``left_area`` and ``right_area`` are those of both features.
+    only touches. It is most of the cost, and is not made without ``with_shapes``.
     """
     shapes = [
         distinct_shapes(layer, plane, f"_{side}").withColumn(f"{side}_area", planar_area("geom"))
         for side, layer in (("left", left), ("right", right))
     ]
     area = zero_below(F.least(F.sum("area"), "left_area", "right_area"), MIN_AREA)
+    shape = F.when(area > 0, F.flatten(F.collect_list("geom"))).otherwise(F.array())
+    drawn = [F.lit(plane.srid).alias("srid"), shape.alias("geom")] if with_shapes else []
+    candidates = pair_parts(*cut_together(*shapes, limits))
     pairs = (
-        intersect_parts(pair_parts(*cut_together(*shapes, limits)), "shape")
+        intersect_parts(candidates, "shape" if with_shapes else "area")
         .groupBy("_left", "_right", "left_area", "right_area")
-        .agg(
-            area.alias("area"),
-            F.lit(plane.srid).alias("srid"),
-            F.when(area > 0, F.flatten(F.collect_list("geom"))).otherwise(F.array()).alias("geom"),
-        )
+        .agg(area.alias("area"), *drawn)
     )
     return _with_attributes(pairs, left, right)
 
@@ -78,7 +79,7 @@ def zone_overlaps(
     zone_key: str,
     columns: Sequence[str],
     plane: CoordinateSystem = WEB_MERCATOR,
-    limits: TileLimits = TileLimits(),
+    limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """How source features overlap zones, in rows that each stand for one or more equal pairs.
 
@@ -105,7 +106,7 @@ def area_weighted_mean(
     zone_key: str,
     columns: Sequence[str],
     plane: CoordinateSystem = WEB_MERCATOR,
-    limits: TileLimits = TileLimits(),
+    limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Per zone that meets any source feature: ``overlap_area`` and the means weighted by it.
 
@@ -124,7 +125,7 @@ def sampled_area_weighted_mean(
     column: str,
     standard_error: float = 0.02,
     plane: CoordinateSystem = WEB_MERCATOR,
-    limits: TileLimits = TileLimits(),
+    limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """An estimate of :func:`area_weighted_mean` over the features that have a value.
 

@@ -6,7 +6,7 @@ tiles of different sizes nest and their borders are exact doubles.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -48,6 +48,9 @@ class TileLimits:
     vertices_per_task: int = 2_000_000
 
 
+DEFAULT_LIMITS = TileLimits()
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Checkpointed parts, with the measured sizes from which later steps are planned."""
@@ -73,44 +76,46 @@ class Tiling:
 
 
 def cut_into_tiles(
-    shapes: DataFrame, limits: TileLimits = TileLimits(), separately_by: Sequence[str] = ()
+    shapes: DataFrame, limits: TileLimits = DEFAULT_LIMITS, separately_by: Sequence[str] = ()
 ) -> Tiling:
-    """Cut planar shapes into tiles, and crowded tiles into smaller ones, until none is crowded.
+    """Cut planar shapes into tiles, and crowded tiles into smaller ones for as long as that helps.
 
     Groups of ``separately_by`` never meet each other, so each is only cut as finely as it needs.
     """
-    measured = with_bounds(shapes).withColumn("vertices", vertex_count("geom"))
-    extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
-    shapes, layer = checkpoint_measured(
-        measured, size=fitting_tile_size(), vertices=F.sum("vertices"), extent=F.max(extent)
-    )
-    size = 2.0 ** math.ceil(math.log2(limits.tile_size)) if limits.tile_size else layer["size"]
-    tasks = _task_count(shapes, layer["vertices"] or 0, limits)
-
-    widest = size * limits.tiles_across
-    parts = cut(shapes.where(extent <= widest).repartition(tasks), F.lit(size))
-    if (layer["extent"] or 0) > widest:
-        giants = shapes.where(extent > widest)
-        for level in range(int(math.log(layer["extent"] / size, limits.tiles_across)), -1, -1):
-            giants = cut(giants.repartition(tasks), F.lit(size * limits.tiles_across**level))
-        parts = parts.unionByName(giants)
-
+    parts, tasks = _first_cut(shapes, limits)
     tile, settled, most_parts = [*separately_by, *TILE], [], 0
+    smaller = F.greatest(fitting_tile_size(F.floor), F.col("tile_size") / limits.tiles_across)
+    helps = (F.sum("vertices") > limits.vertices_per_tile) & (smaller < F.col("tile_size"))
     while True:
         parts = checkpoint(parts)
-        helps = (F.sum("vertices") > limits.vertices_per_tile) & (fitting_tile_size() < F.col("tile_size"))
-        finer = F.greatest(fitting_tile_size(), F.col("tile_size") / limits.tiles_across)
-        loads = parts.groupBy(*tile).agg(F.count("*").alias("parts"), F.when(helps, finer).alias("finer"))
-        to_refine, fullest = loads.selectExpr("count(finer)", "max(if(finer IS NULL, parts, 0))").first()
+        loads = parts.groupBy(*tile).agg(F.count("*").alias("parts"), F.when(helps, smaller).alias("finer"))
+        to_refine, fullest = loads.selectExpr("count(finer)", "max(IF(finer IS NULL, parts, 0))").first()
         most_parts = max(most_parts, fullest or 0)
         if not to_refine:
             return Tiling(union_by_name(*settled, parts), limits, tasks, most_parts)
-        crowded = broadcast_if_small(loads.where("finer IS NOT NULL").drop("parts"))
-        marked = join_left(parts, crowded, tile)
+        marked = join_left(parts, broadcast_if_small(loads.where("finer IS NOT NULL").drop("parts")), tile)
         settled.append(marked.where("finer IS NULL").drop("finer"))
         parts = cut(marked.where("finer IS NOT NULL").repartition(tasks), F.col("finer")).drop("finer")
 
 
+def _first_cut(shapes: DataFrame, limits: TileLimits) -> tuple[DataFrame, int]:
+    """The parts in tiles of a single size, and the number of tasks that the layer calls for."""
+    measured = with_bounds(shapes).withColumn("vertices", vertex_count("geom"))
+    extent = F.expr("greatest(max_x - min_x, max_y - min_y)")
+    shapes, layer = checkpoint_measured(
+        measured, size=fitting_tile_size(), vertices=F.sum("vertices"), extent=F.max(extent)
+    )
+    size = 2.0 ** math.ceil(math.log2(limits.tile_size)) if limits.tile_size else layer["size"]
+    tasks = _task_count(shapes, layer["vertices"] or 0, limits)
+    widest = size * limits.tiles_across
+    if (layer["extent"] or 0) <= widest:
+        return cut(shapes, F.lit(size)), tasks
+    giants = shapes.where(extent > widest)
+    for level in range(int(math.log(layer["extent"] / size, limits.tiles_across)), -1, -1):
+        giants = cut(giants.repartition(tasks), F.lit(size * limits.tiles_across**level))
+    return cut(shapes.where(extent <= widest), F.lit(size)).unionByName(giants), tasks
+
+
 def cut_together(left: DataFrame, right: DataFrame, limits: TileLimits) -> tuple[Tiling, Tiling]:
     """Cut two sets of shapes along the same tiles."""
     both = cut_into_tiles(union_tagged({True: left, False: right}, "_is_left"), limits)
@@ -120,18 +125,18 @@ def cut_together(left: DataFrame, right: DataFrame, limits: TileLimits) -> tuple
     )
 
 
-def fitting_tile_size() -> Column:
-    """An aggregate: the smallest tile side at which cutting about doubles the shapes' vertices.
+def fitting_tile_size(rounding: Callable[[Column], Column] = F.ceil) -> Column:
+    """An aggregate: the tile side at which cutting about doubles the vertices, as a power of two.
 
     A box of w by h falls into about (w / side + 1) * (h / side + 1) parts, and a further part costs
     about as much as 16 vertices. Sums are used, not medians, so that a few huge shapes count.
     """
-    width, height = F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y")
-    spare_parts = F.sum("vertices") / 16
-    side = F.greatest(
-        F.sqrt(F.sum(width * height) / spare_parts), F.sum(width + height) / spare_parts, F.lit(1.0)
+    side = F.expr(
+        """greatest(sqrt(16 * sum((max_x - min_x) * (max_y - min_y)) / sum(vertices)),
+                    16 * sum((max_x - min_x) + (max_y - min_y)) / sum(vertices),
+                    1D)"""
     )
-    return F.pow(2.0, F.ceil(F.log2(side)))
+    return F.pow(2.0, rounding(F.log2(side)))
 
 
 def cut(shapes: DataFrame, size: Column) -> DataFrame:

@@ -12,7 +12,6 @@ from tallyward.plans.broadband import lookup, speeds
 from tallyward.plans.settings import FINAL, SET_ASIDE
 from tallyward.runtime import run_together, spread
 from tallyward.session import output_folder
-from tallyward.sources.polygons import choose_layer
 from tallyward.sources.store import StoredTable, publish_table
 from tallyward.sources.tables import read_table
 

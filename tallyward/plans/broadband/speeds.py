@@ -67,15 +67,10 @@ def preview_speeds(districts: DataFrame, coverage: DataFrame) -> DataFrame:
 
 def median_speeds(districts: DataFrame, coverage: DataFrame) -> DataFrame:
     """Per district, the download speed that half of its covered area reaches."""
-    overlaps = spatial.zone_overlaps(coverage.where("NOT isnan(max_ad_dn) AND max_ad_dn IS NOT NULL"), districts, "cd_code", ["max_ad_dn"])
-    speeds = checkpoint(
-        overlaps.where("overlap_area > 0")
-        .groupBy("cd_code", "max_ad_dn")
-        .agg(F.sum("pair_count").alias("pieces"), F.sum("overlap_area").alias("area"))
+    pieces = spatial.overlay_layers(coverage, districts, with_shapes=False)
+    return weighted_median(pieces, ["cd_code"], "max_ad_dn", "area", MEDIAN_TOLERANCE).toDF(
+        "cd_code", "piece_count", "total_area", "median_dn"
     )
-    medians = weighted_median(speeds, ["cd_code"], "max_ad_dn", "area", MEDIAN_TOLERANCE)
-    pieces = speeds.groupBy("cd_code").agg(F.sum("pieces").alias("piece_count"))
-    return pieces.join(medians.selectExpr("cd_code", "total_weight AS total_area", "median AS median_dn"), "cd_code")
 
 
 def coverage_pieces(districts: DataFrame, coverage: DataFrame) -> DataFrame:

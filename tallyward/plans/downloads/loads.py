@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import parse_count
@@ -101,21 +101,22 @@ def load_files(downloads: DataFrame, layout: FileLayout, output_dir: str) -> Dat
     lacking = F.array_except(F.lit(list(layout.required)), F.coalesce("header", F.array()))
     reason = F.concat(F.lit("lacks the columns "), F.array_join(lacking, ", ")).alias("reason")
     rejected = files.where(F.array_size(lacking) > 0).select("file_id", "file_name", reason)
-    places = F.array(*map(delimited.header_position, layout.columns))
-    lines = delimited.split_records(files.where(F.array_size(lacking) == 0).withColumn("places", places))
-
-    def value(number: int, dtype: str) -> Column:
-        text = delimited.field_text(F.get("fields", F.get("places", number)))
-        return text if dtype == "string" else parse_count(text, MAX_DIGITS).cast(dtype)
-
-    values = [value(number, dtype).alias(name) for number, (name, dtype) in enumerate(layout.columns.values())]
-    records = lines.where("problem IS NULL").select("file_id", "line_no", *layout.from_file, *values)
+    accepted = files.where(F.array_size(lacking) == 0)
+    headers = {name: header for header, (name, _) in layout.columns.items()}
+    texts = delimited.select_fields(accepted, headers, keep=["file_id", "line_no", *layout.from_file])
+    records = texts.withColumns(
+        {
+            name: parse_count(name, MAX_DIGITS).cast(dtype)
+            for name, dtype in layout.columns.values()
+            if dtype != "string"
+        }
+    )
     table = StoredTable(spark, f"{output_dir}/{INTERMEDIATE}/{layout.dataset}_files", [layout.partition_by])
     stored, *_ = run_together(
         spark,
         partial(table.replace_partitions, records),
         partial(_set_aside, rejected, output_dir, f"{layout.dataset}_files"),
-        partial(_set_aside, _bad_lines(lines), output_dir, f"{layout.dataset}_lines"),
+        partial(_set_aside, _bad_lines(accepted), output_dir, f"{layout.dataset}_lines"),
     )
     return stored
 
@@ -142,13 +143,14 @@ def load_undeclared_files(
     run_together(
         spark,
         *[partial(store, dataset) for dataset in datasets],
-        partial(_set_aside, _bad_lines(delimited.split_records(files)), output_dir, "dashboard_lines"),
+        partial(_set_aside, _bad_lines(files), output_dir, "dashboard_lines"),
     )
     return detected.select("dataset", "column_name", "column_type", "file_count", "value_count", "missing_count")
 
 
-def _bad_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("problem IS NOT NULL").selectExpr("file_id", "file_name", "line_no", "problem AS reason", "line")
+def _bad_lines(files: DataFrame) -> DataFrame:
+    bad = delimited.split_records(files).where("problem IS NOT NULL")
+    return bad.selectExpr("file_id", "file_name", "line_no", "problem AS reason", "line")
 
 
 def _set_aside(rows: DataFrame, output_dir: str, name: str) -> None:

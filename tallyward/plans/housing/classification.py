@@ -132,9 +132,9 @@ def overcrowding(persons: DataFrame) -> DataFrame:
 def doubled_up_categories(persons: DataFrame) -> DataFrame:
     """Add ``overcrowded`` and one flag per relationship in ``CATEGORIES``, after exemptions."""
     flags = {name: F.expr(rule) for name, rule in CATEGORIES.items()}
-    exempt = F.expr(_SIBLING_IN_CARE_OR_HOUSEMATE)
-    flags["younger_relative"] = if_else(exempt, False, flags["younger_relative"])
-    return overcrowding(persons).withColumns(flags)
+    flags["younger_relative"] = if_else(F.col("exempt_sibling"), False, flags["younger_relative"])
+    exempt = {"exempt_sibling": F.expr(_SIBLING_IN_CARE_OR_HOUSEMATE)}
+    return derive_columns(overcrowding(persons), exempt, flags, consume=exempt)
 
 
 def in_any_category() -> Column:

@@ -14,11 +14,11 @@ from tallyward.operators.aggregates import group_sum, with_total_rows
 from tallyward.operators.estimation import (
     SurveyDesign,
     merged_moments,
-    moment_sums,
     ratio_estimate,
     replicate_estimate,
     survey_design,
     survey_domain,
+    survey_moments,
     survey_ratio,
     survey_total,
     total_estimate,
@@ -67,8 +67,9 @@ def _doubled_up_student() -> Column:
 
 def county_moments(design: SurveyDesign) -> DataFrame:
     """The sums per year, county and race from which the counts and both multipliers follow."""
-    sums = moment_sums(design.weight, "doubledup", _doubled_up_student())
-    return design.with_sizes(design.rows.groupBy("survey_year", "countyfip", "race_comb").agg(*sums))
+    by = ["survey_year", "countyfip", "race_comb"]
+    moments = survey_moments(design.rows, by, design.weight, "doubledup", _doubled_up_student())
+    return design.with_sizes(moments)
 
 
 def doubled_up_counts(moments: DataFrame, counties: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,11 +120,8 @@ def replicate_multipliers(design: SurveyDesign) -> DataFrame:
 def weighted_population_totals(design: SurveyDesign) -> DataFrame:
     """People per year, race and age group, with rows labelled "All" over either or both."""
     age_group = F.when(F.col("student_aged") == 1, "school_age").otherwise("other_age")
-    cells = design.with_sizes(
-        demographic_groups(design.rows)
-        .groupBy("survey_year", "race_comb", age_group.alias("age_group"))
-        .agg(*moment_sums(design.weight, F.lit(1)))
-    )
+    by = ["survey_year", "race_comb", age_group.alias("age_group")]
+    cells = design.with_sizes(survey_moments(demographic_groups(design.rows), by, design.weight, F.lit(1)))
     levels = {"race_comb": "All", "age_group": "All"}
     return (
         with_total_rows(cells, ["survey_year", "n"], levels, merged_moments(cells))

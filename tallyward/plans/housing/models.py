@@ -58,8 +58,10 @@ def doubled_up_propensity(
     """
     youngest, *older = AGE_BANDS
     age_band = case_when([(F.col("age") >= AGE_BANDS[band], band) for band in reversed(older)], youngest)
+    # Unclassified persons are skipped by the sums. A filter would repeat all the rules once more.
+    weight = "sum(IF(doubledup IS NULL, NULL, perwt))"
     kinds = checkpoint(
-        classified.where("perwt > 0 AND doubledup IS NOT NULL")
+        classified.where("perwt > 0")
         .groupBy(
             "race_comb",
             age_band.alias("age_band"),
@@ -67,10 +69,11 @@ def doubled_up_propensity(
             F.expr("int(overcrowded) AS overcrowded"),
         )
         .agg(
-            F.count("*").alias("sample_size"),
-            F.expr("sum(perwt * doubledup) / sum(perwt) AS observed_share"),
-            F.sum("perwt").alias("weight"),
+            F.expr("count(doubledup) AS sample_size"),
+            F.expr(f"sum(perwt * doubledup) / {weight} AS observed_share"),
+            F.expr(f"{weight} AS weight"),
         )
+        .where("sample_size > 0")
     )
     indicators = {
         f"{column}={level}": (F.col(column) == level).cast("int")

@@ -10,7 +10,7 @@ from tallyward.operators.estimation import SurveyDesign
 from tallyward.plans.housing import classification, estimates, homelessness, models, release
 from tallyward.plans.reports import counts
 from tallyward.plans.settings import CHECKS, DEFAULTS, MODELS, Settings
-from tallyward.runtime import checkpoint, small_table
+from tallyward.runtime import checkpoint, run_together, small_table
 from tallyward.session import output_folder
 from tallyward.sources.store import StoredTable, csv_table
 from tallyward.sources.tables import read_table
@@ -226,9 +226,13 @@ def _homeless_counts(spark: SparkSession, data_dir: str, settings: Settings) ->
 
 
 def _estimate(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    moments = _moments_of_survey_year(spark, data_dir, settings)
+    moments, students = run_together(
+        spark,
+        lambda: _moments_of_survey_year(spark, data_dir, settings),
+        lambda: checkpoint(_homeless_counts(spark, data_dir, settings)),
+    )
     return release.estimate_from(
-        _homeless_counts(spark, data_dir, settings),
+        students,
         read_table(spark, data_dir, "county_population"),
         estimates.student_multipliers(moments),
         estimates.doubled_up_counts(moments, read_table(spark, data_dir, "counties"), settings),

@@ -17,8 +17,10 @@ from tallyward.plans.schools.codes import (
     ALL_STUDENTS,
     CODE_PIECES,
     GRADE_CATEGORIES,
+    HOMELESS_STUDENTS,
     RACE_CATEGORIES,
     RENAMED_CATEGORIES,
+    county_of_school,
     start_year,
 )
 from tallyward.plans.schools.segregation import (
@@ -78,6 +80,36 @@ def absenteeism_by_county(absenteeism: DataFrame) -> DataFrame:
     return pooled_rates(absenteeism_panel(absenteeism, [ALL_STUDENTS]), ["academic_year", "county_name"])
 
 
+def homeless_absence_gap(absenteeism: DataFrame) -> DataFrame:
+    """Per year and county, the rate of homeless students beside that of their housed schoolmates.
+
+    Only schools that publish complete counts for both homeless and all students are compared, so
+    the two rates come from the same schools. Housed students are all students less homeless ones.
+    """
+    panel = absenteeism_panel(absenteeism.dropna(subset=list(COUNTS)), [ALL_STUDENTS, HOMELESS_STUDENTS])
+    # A figure that was delivered more than once must not be subtracted more than once.
+    figures = [
+        F.max(F.when(F.col("reporting_category") == category, F.struct(*COUNTS))).alias(name)
+        for name, category in (("everyone", ALL_STUDENTS), ("homeless", HOMELESS_STUDENTS))
+    ]
+    schools = panel.where("cds_code IS NOT NULL").groupBy("academic_year", "cds_code").agg(*figures)
+    return (
+        schools.where("homeless.eligible_count <= everyone.eligible_count")
+        .where("homeless.absent_count <= everyone.absent_count")
+        .groupBy("academic_year", county_of_school())
+        .agg(
+            F.count("*").alias("schools"),
+            F.sum("homeless.eligible_count").alias("homeless_eligible"),
+            F.expr("try_divide(sum(homeless.absent_count), sum(homeless.eligible_count)) AS homeless_rate"),
+            F.expr(
+                "try_divide(sum(everyone.absent_count - homeless.absent_count),"
+                " sum(everyone.eligible_count - homeless.eligible_count)) AS housed_rate"
+            ),
+        )
+        .withColumn("gap", F.col("homeless_rate") - F.col("housed_rate"))
+    )
+
+
 def school_rates(absenteeism: DataFrame) -> DataFrame:
     """The ``rate`` of every school, year and category."""
     return pooled_rates(absenteeism_panel(absenteeism), EXPORT_ORDER).select(*EXPORT_ORDER, "rate")

@@ -133,6 +133,11 @@ def absenteeism_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return absence.absenteeism_by_county(_absenteeism(spark, data_dir))
 
 
+def homeless_absence_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often homeless students are chronically absent, per county and year."""
+    return absence.homeless_absence_gap(_absenteeism(spark, data_dir))
+
+
 def absenteeism_by_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chronic absence rate per year by the ethnic majority of the school."""
     return absence.absenteeism_by_majority(_absenteeism(spark, data_dir), _enrollment(spark, data_dir))

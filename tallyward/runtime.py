@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import schema_ddl
-from tallyward.session import output_folder, shared_folder
+from tallyward.session import shared_folder
 
 # About 100 MB as a hash table, for the narrow rows of keys and numbers that are broadcast here.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -30,18 +30,6 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return saved, observation.get
 
 
-def write_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Cut the lineage through a Parquet table in the shared folder, and count its rows.
-
-    A checkpoint inherits the size estimate of its plan, which multiplies with every join. A loop
-    of joins therefore writes tables, whose real size Spark knows when it plans the next pass.
-    """
-    spark, observation = df.sparkSession, Observation()
-    path = output_folder(spark)
-    df.observe(observation, F.count("*").alias("rows")).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), observation.get["rows"]
-
-
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow lookup table, and choose its join strategy from the counted rows.
 
@@ -77,6 +65,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= 2 * cores else scan.repartition(cores)
 
 
+def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters use as it is, instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the column's expression into the filter. It
+    does not do so with a generator, here one that yields exactly one row.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -15,8 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Person records with their replicate weights are wider than the default limit of 100.
-    "spark.sql.codegen.maxFields": "200",
     # Spark drops a checkpoint once no DataFrame uses it, which long-running streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

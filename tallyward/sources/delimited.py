@@ -13,15 +13,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions import case_when, convert, decode_levels, replace_values
+from tallyward.functions import case_when, convert, replace_values
+from tallyward.functions.names import quoted
 from tallyward.operators.columns import HEADER_STYLES, HeaderStyle
 from tallyward.operators.shares import with_group_summary
-from tallyward.runtime import collect_bounded
+from tallyward.runtime import collect_bounded, evaluate_once
 
 # The candidate separators, in the order in which they win a tie.
 SEPARATORS = {"tab": "\t", "comma": ",", "pipe": "|", "semicolon": ";"}
 MISSING_MARKS = ("", "NA")
-SUPPRESSION_MARK = "*"
+MISSING_OR_SUPPRESSED = (*MISSING_MARKS, "*")
 MAX_COLUMNS = 10_000
 
 # From the narrowest type to the widest; a column takes the widest that any of its values needs.
@@ -30,6 +31,7 @@ _WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]*)"
 _LONGEST_BIGINT = 18
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_ESCAPED_SEPARATOR = r"\{0}"
 
 
 def with_layout(files: DataFrame) -> DataFrame:
@@ -41,12 +43,9 @@ def with_layout(files: DataFrame) -> DataFrame:
     line = F.col("_first_line")
     uses = [F.length(line) - F.length(F.replace(line, F.lit(mark))) for mark in SEPARATORS.values()]
     most_used = F.array_position(F.array(*uses), F.greatest(*uses)).cast("int")
-    return (
-        files.withColumn("_first_line", first_line)
-        .withColumn("separator", F.when(line != "", F.get(F.lit(list(SEPARATORS)), most_used - 1)))
-        .withColumn("header", _fields(line))
-        .drop("_first_line")
-    )
+    separator = F.when(line != "", F.get(F.lit(list(SEPARATORS)), most_used - 1))
+    files = evaluate_once(evaluate_once(files, "_first_line", first_line), "separator", separator)
+    return evaluate_once(files, "header", _fields("_first_line")).drop("_first_line")
 
 
 def restyle_header(
@@ -59,7 +58,7 @@ def restyle_header(
             name = F.regexp_replace(name, pattern, replacement)
         return replace_values(name, aliases or {})
 
-    return files.withColumn("header", F.transform("header", rename))
+    return evaluate_once(files, "header", F.transform("header", rename))
 
 
 def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -72,32 +71,43 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     text = F.regexp_replace("body", r"\A﻿", "")
     data_lines = F.slice(F.array_remove(F.split(text, r"\r?\n"), ""), 2, 2**30)
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    line = F.col("line")
     problem = case_when(
         [
-            (_has_open_quote(line), "unclosed quote"),
+            (_has_open_quote("line"), "unclosed quote"),
             (F.array_size("fields") < F.array_size("header"), "too few fields"),
             (F.array_size("fields") > F.array_size("header"), "too many fields"),
         ]
     )
-    return (
-        files.select("*", explode(data_lines).alias("line_no", "line"))
-        .drop("body")
-        # As a generator, the split runs once per line; a plain column would be copied into filters.
-        .withColumn("fields", F.explode(F.array(_fields(line))))
-        .withColumns({"line_no": F.col("line_no") + 1, "problem": problem})
+    lines = files.select("*", explode(data_lines).alias("line_no", "line")).drop("body")
+    return evaluate_once(lines, "fields", _fields("line")).withColumns(
+        {"line_no": F.col("line_no") + 1, "problem": problem}
     )
 
 
-def header_position(name: str) -> Column:
-    """Where a name first occurs in ``header``, counted from 0; -1 if it does not."""
-    return F.array_position("header", name).cast("int") - 1
+def select_fields(
+    files: DataFrame,
+    headers: Mapping[str, str],
+    keep: Sequence[str] = (),
+    missing: Sequence[str] = MISSING_MARKS,
+) -> DataFrame:
+    """The good lines, with the columns ``keep`` and one text column per ``{column: header name}``.
+
+    Each name is looked up once per file, and of repeated names the first counts. A field loses its
+    outer spaces, and is null if it is one of the ``missing`` marks or if its file lacks the name.
+    """
+    names = F.lit(list(headers.values())).cast("array<string>")
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    records = split_records(evaluate_once(files, "_places", places)).where("problem IS NULL")
+    texts = [
+        f"{_field_text(f'_places[{number}]', missing)} AS {quoted(column)}"
+        for number, column in enumerate(headers)
+    ]
+    return records.selectExpr(*keep, *texts)
 
 
-def field_text(field: Column, missing: Sequence[str] = MISSING_MARKS) -> Column:
-    """A field without its outer spaces, or null if it marks a missing value."""
-    text = F.trim(field)
-    return F.when(~text.isin(*missing), text)
+def _field_text(place: str, missing: Sequence[str]) -> str:
+    marks = ", ".join(map(repr, missing))
+    return f"IF(trim(get(fields, {place})) IN ({marks}), NULL, trim(get(fields, {place})))"
 
 
 def detect_column_types(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -128,7 +138,7 @@ def detect_column_types(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .where(F.col("problem").isNull())
         .select(*by, "header", "fields", F.posexplode("header").alias("place", "column_name"))
         .where(first_of_its_name)
-        .withColumn("value", field_text(F.get("fields", place), (*MISSING_MARKS, SUPPRESSION_MARK)))
+        .withColumn("value", F.expr(_field_text("place", MISSING_OR_SUPPRESSED)))
         .select(*by, name, place, needs.alias("needs"), F.length(value).alias("length"))
     )
     columns = declared.unionByName(cells, allowMissingColumns=True).groupBy(*by, name).agg(
@@ -150,19 +160,15 @@ def typed_records(files: DataFrame, columns: Sequence[Row], keep: Sequence[str]
     ``keep`` lists file or line columns to put in front. Spark cannot tell names apart by case, so
     the later of two such names gets a suffix. Whole numbers too long for 64 bits stay text.
     """
-    columns = sorted(columns, key=lambda column: (column.usual_place, column.column_name))
-    places = F.array(*[header_position(column.column_name) for column in columns])
-    records = split_records(files.withColumn("_places", places)).where(F.col("problem").isNull())
-    taken = {name.lower() for name in keep}
-    values = []
-    for number, column in enumerate(columns):
+    named: dict[str, Row] = {}
+    for column in sorted(columns, key=lambda column: (column.usual_place, column.column_name)):
         name = column.column_name or "X"
-        while name.lower() in taken:
+        while name.lower() in map(str.lower, (*keep, *named)):
             name += ".1"
-        taken.add(name.lower())
-        text = field_text(F.get("fields", F.get("_places", number)), (*MISSING_MARKS, SUPPRESSION_MARK))
-        values.append(convert(text, _spark_type(column)).alias(name))
-    return records.select(*keep, *values)
+        named[name] = column
+    headers = {name: column.column_name for name, column in named.items()}
+    texts = select_fields(files, headers, keep, MISSING_OR_SUPPRESSED)
+    return texts.withColumns({name: convert(name, _spark_type(column)) for name, column in named.items()})
 
 
 def _spark_type(column: Row) -> str:
@@ -172,13 +178,15 @@ def _spark_type(column: Row) -> str:
 
 
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Files as a table of ``file_name`` and ``body``.
+    """Files as a table of ``file_name``, ``fetched_at`` and ``body``.
 
     Each file has to fit into one row. Files of many gigabytes have a single dialect anyway, and
     are better read with :func:`tallyward.sources.csv.read_csv_table`, which splits them.
     """
     files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+    return files.selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_modification_time AS fetched_at", "value AS body"
+    )
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -187,26 +195,28 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return typed_records(files, collect_bounded(detect_column_types(files), MAX_COLUMNS, "columns"))
 
 
-def _per_separator(template: str) -> Column:
-    """The text of ``template`` with ``{0}`` replaced by the row's separator."""
-    return decode_levels("separator", {name: template.format(mark) for name, mark in SEPARATORS.items()})
+def _per_separator(template: str) -> str:
+    """SQL for the text of ``template`` with ``{0}`` replaced by the row's separator."""
+    choices = [f"WHEN '{name}' THEN r'{template.format(mark)}'" for name, mark in SEPARATORS.items()]
+    return f"CASE separator {' '.join(choices)} END"
 
 
-def _raw_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on. An unclosed quote runs to the end of the line."""
+def _raw_fields(line: str) -> str:
+    """SQL for a line's fields with their quotes on. An unclosed quote runs to the end of the line."""
     pattern = _per_separator(f'[{{0}}]("{_QUOTED_TEXT}"?[^{{0}}]*+|[^{{0}}]*+)')
-    return F.regexp_extract_all(F.concat(_per_separator("{0}"), line), pattern, 1)
-
+    return f"regexp_extract_all({_per_separator('{0}')} || {line}, {pattern}, 1)"
 
-def _fields(line: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    plain = F.split(line, _per_separator("\\{0}"))
-    return F.when(line.contains('"'), F.transform(_raw_fields(line), unquote)).otherwise(plain)
+def _fields(line: str) -> Column:
+    """A line's fields. Most lines have no quote, and for them a plain split is much quicker."""
+    unquoted = f"""replace(regexp_replace(raw, r'\\A"({_QUOTED_TEXT})"?', '$1'), '""', '"')"""
+    return F.expr(
+        f"""IF(contains({line}, '"'),
+               transform({_raw_fields(line)}, raw -> IF(startswith(raw, '"'), {unquoted}, raw)),
+               split({line}, {_per_separator(_ESCAPED_SEPARATOR)}))"""
+    )
 
 
-def _has_open_quote(line: Column) -> Column:
-    last_field = F.try_element_at(_raw_fields(line), F.lit(-1))
-    return line.contains('"') & last_field.rlike(rf'\A"{_QUOTED_TEXT}\z')
+def _has_open_quote(line: str) -> Column:
+    last_field = f"try_element_at({_raw_fields(line)}, -1)"
+    return F.expr(f"""contains({line}, '"') AND {last_field} RLIKE r'\\A"{_QUOTED_TEXT}\\z'""")

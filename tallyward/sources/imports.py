@@ -1,0 +1,67 @@
+"""Turning files, as their publishers offer them, into the input tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyward.operators.columns import rename_columns
+from tallyward.sources.csv import read_csv_table
+from tallyward.sources.delimited import read_text_files
+from tallyward.sources.tables import SCHEMAS, conform
+
+Paths = str | Sequence[str]
+
+# An extract numbers its households from 1 in every year, and their members from 1 as well.
+_HOUSEHOLDS_PER_YEAR = 10**12
+_PERSONS_PER_HOUSEHOLD = 10**3
+
+
+def import_person_extract(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``persons`` from a microdata extract in CSV, with ids that are unique across the years."""
+    declared = {name: dtype for name, dtype in SCHEMAS["persons"].items() if name != "person_id"}
+    declared["year"] = declared.pop("survey_year")
+    household = F.col("year").cast("bigint") * _HOUSEHOLDS_PER_YEAR + F.col("serial")
+    persons = read_csv_table(spark, paths, declared).withColumns(
+        {
+            "survey_year": F.col("year"),
+            "serial": household,
+            "person_id": household * _PERSONS_PER_HOUSEHOLD + F.col("pernum"),
+        }
+    )
+    return conform(persons, SCHEMAS["persons"], "the extract")
+
+
+def import_census_export(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``county_population`` from a census table in CSV, whose headers vary but whose order does not."""
+    schema = SCHEMAS["county_population"]
+    export = rename_columns(read_csv_table(spark, paths), dict(enumerate(schema, start=1)))
+    return conform(export, schema, "the census export")
+
+
+def import_gazetteer(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``counties`` from CSV with the same column names."""
+    return read_csv_table(spark, paths, SCHEMAS["counties"])
+
+
+def import_downloads(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``raw_files`` from delimited files named ``<dataset>_<year>...``, as in ``career_2021.txt``."""
+    name_parts = r"(?:\A|/)([a-z_]+)_([0-9]{4})[^/]*\z"
+    misnamed = F.raise_error(F.concat(F.lit("not named <dataset>_<year>: "), "file_name"))
+    dataset = F.nullif(F.regexp_extract("file_name", name_parts, 1), F.lit(""))
+    downloads = read_text_files(spark, paths).withColumns(
+        {
+            "file_id": F.xxhash64("file_name", "fetched_at"),
+            "dataset": F.coalesce(dataset, misnamed),
+            "file_year": F.regexp_extract("file_name", name_parts, 2),
+        }
+    )
+    return conform(downloads, SCHEMAS["raw_files"], "the downloads")
+
+
+IMPORTERS = {
+    "persons": import_person_extract,
+    "county_population": import_census_export,
+    "counties": import_gazetteer,
+    "raw_files": import_downloads,
+}

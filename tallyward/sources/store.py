@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.names import schema_ddl
 from tallyward.operators.aggregates import pick_per_key
-from tallyward.runtime import (
-    MAX_BROADCAST_ROWS,
-    broadcast_if_small,
-    checkpoint,
-    checkpoint_measured,
-)
+from tallyward.operators.reshape import union_by_name
+from tallyward.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 from tallyward.sources.csv import read_written_csv, write_csv_table
 from tallyward.sources.folder import Folder, Journal
 
@@ -107,24 +103,22 @@ class StoredTable:
 
         The result depends neither on the order of batches nor on how often one is applied. Only
         the partitions that the batch touches are rewritten, and for a batch whose keys can be
-        broadcast only the stored rows with those keys are shuffled.
+        broadcast only the stored rows with those keys are shuffled. The batch is read several
+        times, so a costly one should be checkpointed first.
         """
         if not set(self.partition_by) <= set(key):
             raise ValueError("the key of an upsert has to include the partition columns")
-        arrivals = pick_per_key(batch, key, newest_by)
         if not self.exists():
-            return self.replace(arrivals)
-        arrivals, seen = checkpoint_measured(
-            arrivals, rows=F.count("*"), partitions=F.collect_set(self.partition_label())
-        )
-        stored = self.read(seen["partitions"])
-        if seen["rows"] > MAX_BROADCAST_ROWS:
-            return self.replace_partitions(pick_per_key(stored.unionByName(arrivals), key, newest_by))
-        keys = F.broadcast(arrivals.select(*key))
-        same_key = [stored[name].eqNullSafe(keys[name]) for name in key]
-        contested = stored.join(keys, same_key, "left_semi").unionByName(arrivals)
-        untouched = stored.join(keys, same_key, "left_anti")
-        return self.replace_partitions(untouched.unionByName(pick_per_key(contested, key, newest_by)))
+            return self.replace(pick_per_key(batch, key, newest_by))
+        size, touched = batch.agg(F.count("*"), F.collect_set(self.partition_label())).first()
+        contested, untouched = self.read(touched), []
+        if size <= MAX_BROADCAST_ROWS:
+            keys = F.broadcast(batch.select(F.struct(*key).alias("_key")))
+            same_key = F.struct(*key) == F.col("_key")
+            untouched.append(contested.join(keys, same_key, "left_anti"))
+            contested = contested.join(keys, same_key, "left_semi")
+        winners = pick_per_key(contested.unionByName(batch), key, newest_by)
+        return self.replace_partitions(union_by_name(winners, *untouched))
 
     def partition_label(self) -> Column:
         """The label of a row's partition: its values, in hex where unfit for a folder name."""

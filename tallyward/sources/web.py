@@ -2,20 +2,35 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
+from functools import partial
+from http import HTTPStatus
 from http.client import HTTPException
 from string import Formatter
+from typing import Any
+from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.runtime import checkpoint_measured
 from tallyward.sources.store import StoredTable
 
 WEB_SCHEMES = ("http", "https")
-RESPONSE_SCHEMA = "url string, body binary, error_text string"
+
+_RESPONSE = pa.schema(
+    {
+        "url": pa.string(),
+        "fetched_at": pa.timestamp("us"),
+        "http_status": pa.int32(),
+        "body": pa.binary(),
+        "error_text": pa.string(),
+    }
+)
 
 # Responses are handed to Spark in small batches, so that few bodies are in memory at a time.
 _RESPONSES_PER_BATCH = 256
@@ -46,8 +61,8 @@ def fetch_documents(
 ) -> DataFrame:
     """Fetch every distinct ``url`` that has no stored body yet, and store the responses.
 
-    Returns one row per requested url with its ``body``, or with ``error_text`` if the request
-    failed. A failure never stops the job, and is tried again by the next call.
+    Returns one row per requested url with ``fetched_at`` in UTC, any ``http_status``, and either
+    its ``body`` or an ``error_text``. A failure never stops the job, and the next call tries again.
 
     Responses are committed in waves of about ``wave_size``, so a stop loses at most one wave.
     ``connections`` limits the requests in flight, to spare the site. ``location_column`` can name
@@ -62,34 +77,44 @@ def fetch_documents(
         pending = wanted.join(responses.read().where("error_text IS NULL"), "url", "left_anti")
     pending, size = checkpoint_measured(pending, rows=F.count("*"))
 
-    def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-                some = batch.slice(start, _RESPONSES_PER_BATCH)
-                results = [_fetch(at, timeout_seconds, schemes) for at in some["location"].to_pylist()]
-                bodies, errors = zip(*results, strict=True)
-                yield pa.record_batch(
-                    [some["url"], pa.array(bodies, pa.binary()), pa.array(errors, pa.string())],
-                    names=["url", "body", "error_text"],
-                )
-
+    fetch = partial(_fetch_batches, timeout_seconds=timeout_seconds, schemes=schemes)
     waves = max(1, math.ceil(size["rows"] / wave_size))
     for wave in range(waves):
         due = pending.where(F.pmod(F.xxhash64("url"), waves) == wave).repartition(connections, "url")
-        fetched = due.mapInArrow(fetch_batches, RESPONSE_SCHEMA)
+        fetched = due.mapInArrow(fetch, from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True))
         responses.append(fetched.withColumn("attempt", F.lit(attempt)), tag=attempt)
 
-    final = responses.read().where(F.col("error_text").isNull() | (F.col("attempt") == attempt))
-    return final.drop("attempt") if attempt == 1 else final.drop("attempt").join(wanted, "url", "left_semi")
-
-
-def _fetch(
-    location: str | None, timeout_seconds: float, schemes: Sequence[str]
-) -> tuple[bytes | None, str | None]:
+    stored = responses.read()
+    if attempt > 1:
+        still_valid = F.col("error_text").isNull() | (F.col("attempt") == attempt)
+        stored = stored.where(still_valid).join(wanted, "url", "left_semi")
+    return stored.drop("attempt")
+
+
+def _fetch_batches(
+    batches: Iterator[pa.RecordBatch], timeout_seconds: float, schemes: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _RESPONSES_PER_BATCH):
+            responses = [
+                {
+                    "url": request["url"],
+                    "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+                    **fetch_one(request["location"] or "", timeout_seconds, schemes),
+                }
+                for request in batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(responses, _RESPONSE)
+
+
+def fetch_one(location: str, timeout_seconds: float, schemes: Sequence[str]) -> dict[str, Any]:
+    """The fields of one response. Whatever goes wrong with the request becomes ``error_text``."""
     try:
-        if urlsplit(location or "").scheme not in schemes:
-            return None, f"not an address with one of the schemes {', '.join(schemes)}"
+        if urlsplit(location).scheme not in schemes:
+            return {"error_text": f"only these schemes are fetched: {', '.join(schemes)}"}
         with urlopen(location, timeout=timeout_seconds) as response:
-            return response.read(), None
+            return {"http_status": int(response.status or HTTPStatus.OK), "body": response.read()}
+    except HTTPError as error:
+        return {"http_status": error.code, "error_text": str(error)}
     except (OSError, HTTPException, ValueError) as error:
-        return None, f"{type(error).__name__}: {error}"
+        return {"error_text": f"{type(error).__name__}: {error}"}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.estimation import moment_sums, total_estimate
+from tallyward.operators.estimation import survey_moments, total_estimate
 from tallyward.operators.shares import with_group_summary
 from tallyward.plans.housing.classification import classify_doubled_up
 from tallyward.plans.settings import DEFAULTS, Settings
@@ -23,7 +23,7 @@ def maintain_doubled_up_totals(
     sample, so they are worked out afresh for every group after each batch.
     """
     classified = classify_doubled_up(persons, settings, rents)
-    moments = classified.groupBy("survey_year", "race_comb").agg(*moment_sums("perwt", "doubledup"))
+    moments = survey_moments(classified, ["survey_year", "race_comb"], "perwt", "doubledup")
     return keep_aggregate(moments, folder, every, finish=_estimates)
 
 
