@@ -3,19 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.functions.names import ColumnOrName
 
-
-def uniform_from(*columns: ColumnOrName) -> Column:
+def uniform_from(*columns: str) -> Column:
     """A number in (0, 1] that looks random but is the same whenever the columns are."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1) / float(2**53)
 
 
-def row_digest(*columns: ColumnOrName) -> Column:
-    """32 bytes that stand for the columns' values, nulls and microseconds included."""
-    exact_times = {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "timeZone": "UTC",
-    }
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))
+def fingerprint(*values: str) -> Column:
+    """16 bytes that stand for the values of some SQL expressions.
+
+    64 bits would collide by chance among billions of rows. Spark's hash skips nulls, so a flag per
+    value keeps (1, null) apart from (null, 1).
+    """
+    content = ", ".join(f"isnull({value}), {value}" for value in values)
+    halves = [f"lpad(hex(xxhash64({seed}, {content})), 16, '0')" for seed in (1, 2)]
+    return F.expr(f"unhex({' || '.join(halves)})")

@@ -68,11 +68,3 @@ def _ring_area(ring: Column) -> Column:
         return (end["x"] - start["x"]) * ((end["y"] - base) + (start["y"] - base))
 
     return F.abs(array_sum(F.transform(ring, strip))) / 2
-
-
-def shape_key(shape: ColumnOrName, srid: ColumnOrName) -> Column:
-    """A 128-bit fingerprint that exact copies of a shape share."""
-    shape = as_column(shape)
-    content = [as_column(srid), F.array_size(shape), F.array_size(F.flatten(shape)), shape]
-    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *content)), 16, "0") for seed in (1, 2)]
-    return F.unhex(F.concat(*halves))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import case_when
+from tallyward.functions.hashing import fingerprint
 from tallyward.functions.projections import KNOWN_SYSTEMS, LON_LAT, CoordinateSystem, reproject
-from tallyward.functions.shapes import bounds, has_shape, planar_area, shape_key
+from tallyward.functions.shapes import bounds, has_shape, planar_area
 
 
 def reproject_layer(
@@ -61,7 +62,7 @@ def distinct_shapes(
     """
     merged = (
         usable_features(layer, plane)
-        .groupBy(*by, shape_key("geom", "srid").alias(key))
+        .groupBy(*by, _shape_key().alias(key))
         .agg(*aggregates, F.first("srid").alias("srid"), F.first("geom").alias("geom"))
     )
     return reproject_layer(merged, plane).drop("srid")
@@ -69,4 +70,9 @@ def distinct_shapes(
 
 def keyed_attributes(layer: DataFrame, key: str) -> DataFrame:
     """Every feature's attributes, with the ``key`` of :func:`distinct_shapes` for its shape."""
-    return layer.withColumn(key, shape_key("geom", "srid")).drop("srid", "geom")
+    return layer.withColumn(key, _shape_key()).drop("srid", "geom")
+
+
+def _shape_key() -> Column:
+    # The hash of nested arrays sees their vertices, but not how they are split into rings.
+    return fingerprint("srid", "array_size(geom)", "array_size(flatten(geom))", "geom")

@@ -129,11 +129,11 @@ def fitting_tile_size(rounding: Callable[[Column], Column] = F.ceil) -> Column:
     """An aggregate: the tile side at which cutting about doubles the vertices, as a power of two.
 
     A box of w by h falls into about (w / side + 1) * (h / side + 1) parts, and a further part costs
-    about as much as 16 vertices. Sums are used, not medians, so that a few huge shapes count.
+    about as much as 24 vertices. Sums are used, not medians, so that a few huge shapes count.
     """
     side = F.expr(
-        """greatest(sqrt(16 * sum((max_x - min_x) * (max_y - min_y)) / sum(vertices)),
-                    16 * sum((max_x - min_x) + (max_y - min_y)) / sum(vertices),
+        """greatest(sqrt(24 * sum((max_x - min_x) * (max_y - min_y)) / sum(vertices)),
+                    24 * sum((max_x - min_x) + (max_y - min_y)) / sum(vertices),
                     1D)"""
     )
     return F.pow(2.0, rounding(F.log2(side)))

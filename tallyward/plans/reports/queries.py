@@ -43,7 +43,10 @@ def dwelling_shares(
     """Where homeless students live, per county and race, as published. Stored as CSV."""
     county_pages = counts.read_county_pages(read_table(spark, data_dir, "report_pages"), settings)
     path = f"{output_folder(spark, output_dir)}/{INTERMEDIATE}/dwelling_shares"
-    return csv_table(spark, path).replace(counts.dwelling_shares(county_pages, settings))
+    # The rows are not read back, since CSV cannot tell a published "NA" from a missing cell.
+    shares = checkpoint(counts.dwelling_shares(county_pages, settings))
+    csv_table(spark, path).replace(shares)
+    return shares
 
 
 def homeless_counts_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

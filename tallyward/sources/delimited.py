@@ -39,7 +39,7 @@ def with_layout(files: DataFrame) -> DataFrame:
 
     The separator is the candidate that occurs most often in the header, whatever the file's name.
     """
-    first_line = F.regexp_extract("body", r"(?s)\A﻿?+(?:\r?\n)*+(.*?)(?:\r?\n|\z)", 1)
+    first_line = F.regexp_extract("body", r"(?s)\A\uFEFF?+(?:\r?\n)*+(.*?)(?:\r?\n|\z)", 1)
     line = F.col("_first_line")
     uses = [F.length(line) - F.length(F.replace(line, F.lit(mark))) for mark in SEPARATORS.values()]
     most_used = F.array_position(F.array(*uses), F.greatest(*uses)).cast("int")
@@ -68,7 +68,7 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     is null for a good line. With ``keep_empty_files``, a file without data lines keeps one row in
     which all four are null.
     """
-    text = F.regexp_replace("body", r"\A﻿", "")
+    text = F.regexp_replace("body", r"\A\uFEFF", "")
     data_lines = F.slice(F.array_remove(F.split(text, r"\r?\n"), ""), 2, 2**30)
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     problem = case_when(

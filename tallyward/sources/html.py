@@ -22,12 +22,12 @@ Table = list[list[str]]
 # Taking a cell's end tag along with its text halves the tokens of an ordinary table.
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-           | (/?[a-z][^\s/>]*+) ((?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+) (?:>|\Z)
+           | (?i:(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z))
+           | (/?[A-Za-z][^\s/>]*+) ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+) >?
            | [!?/][^>]*+>?
          )
-         ((?:[^<]++ | <(?![a-z/!?]))*+) (</t[dh]>)?""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+         ([^<]*+ (?:<(?![A-Za-z/!?]) [^<]*+)*+) (</t[dh]>|)""",
+    re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ROW_ENDS = frozenset({"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"})

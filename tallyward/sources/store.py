@@ -207,7 +207,8 @@ def with_file_position(scan: DataFrame, name: str) -> DataFrame:
         scan.withColumns({"_file": F.input_file_name(), "_id": F.monotonically_increasing_id()})
     )
     files = rows.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(F.lit(0)).orderBy("_file"))
+    # Spark pads file numbers to five digits only, so a longer name is a later file.
+    rows_so_far = F.sum("_rows").over(Window.orderBy(F.length("_file"), "_file"))
     offsets = files.select("_file", (rows_so_far - F.col("_last_id")).alias("_offset"))
     numbered = rows.join(broadcast_if_small(offsets), "_file")
     return numbered.select((F.col("_id") + F.col("_offset")).alias(name), *scan.columns)

@@ -1,10 +1,14 @@
 """Streams of enrollment and absence rows."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import sum_or_zero
-from tallyward.functions.hashing import row_digest
+from tallyward.functions.hashing import fingerprint
+from tallyward.functions.names import quoted
 from tallyward.operators.aggregates import ratio_of_sums
 from tallyward.plans.schools.absence import school_rows
 from tallyward.plans.schools.codes import county_of_school
@@ -22,14 +26,14 @@ VERSION = ("loaded_at", "absent_count", "eligible_count")
 def maintain_enrollment_totals(enrollment: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep students per year, county and ethnic code, counting a redelivered row only once.
 
-    The state holds a 32-byte digest for every distinct row ever seen, so a large deployment should
-    keep it on disk with Spark's RocksDB state store.
+    The state holds a 16-byte fingerprint for every distinct row ever seen, so a large deployment
+    should keep it on disk with Spark's RocksDB state store.
     """
-    digested = enrollment.select(
-        row_digest(*enrollment.columns).alias("digest"), "file_year", county_of_school(), "ethnic", "enr_total"
-    )
+    row = fingerprint(*map(quoted, enrollment.columns)).alias("row")
+    narrow = enrollment.select(row, "file_year", county_of_school(), "ethnic", "enr_total")
     totals = (
-        digested.dropDuplicates(["digest"])
+        narrow.mapInArrow(_without_local_repeats, narrow.schema)
+        .dropDuplicates(["row"])
         .groupBy("file_year", "county_cds", "ethnic")
         .agg(
             F.count("*").alias("row_count"),
@@ -40,6 +44,12 @@ def maintain_enrollment_totals(enrollment: DataFrame, folder: str, every: str |
     return keep_aggregate(totals, folder, every)
 
 
+def _without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's deduplication has no map-side step, and would send all copies of a row to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def maintain_absence_rates(absenteeism: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep district absence rates, in which a school's corrected figure replaces its earlier one.
 

@@ -16,9 +16,9 @@ from tallyward.sources.tables import GRADE_COLUMNS, SCHEMAS
 
 Rows = list[dict[str, Any]]
 
-AWKWARD_NAMES = ("", " padded ", 'a "quoted", name', "two\nlines", "cr\r\nlf", "back\\slash", "#1", "é𝄞", "￿")
+AWKWARD_NAMES = ("", " padded ", 'a "quoted", name', "two\nlines", "cr\r\nlf", "back\\slash", "#1", "é𝄞", "\uffff")
 AWKWARD_BODIES = (
-    "﻿\r\n\nCDS_CODE;ETHNIC;ENR_TOTAL;ETHNIC\n 007 ;5; 1,234 ;9\n\n008;x;1234567890;1\n009;1\n;;;\n;;;;",
+    "\ufeff\r\n\nCDS_CODE;ETHNIC;ENR_TOTAL;ETHNIC\n 007 ;5; 1,234 ;9\n\n008;x;1234567890;1\n009;1\n;;;\n;;;;",
     'CDS_CODE,SCHOOL,ETHNIC,ENR_TOTAL\n1,"a, ""b""",5,"1,000"\n2,"open,5,7\n3,in"side,5,7\n4,"NA",NA,""\n',
     'a|b,c\n1|2\n"x|y",3\n',
     "rate,Rate,2 é,,rate\n1,01,-0.5,,x\n-7,2,3,*,y\n12345678901234567890123,3,4,NA,z\r",

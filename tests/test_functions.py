@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward import functions as T
-from tallyward.functions.hashing import row_digest, uniform_from
+from tallyward.functions.hashing import fingerprint, uniform_from
 from tests.support import table
 
 
@@ -103,10 +103,10 @@ def test_academic_years_start_on_the_first_of_january(spark):
     assert found == [date(2020, 1, 1), None, None, None]
 
 
-def test_digests_tell_apart_rows_that_hash_functions_confuse(spark):
+def test_fingerprints_tell_apart_rows_that_a_plain_hash_confuses(spark):
     noon = datetime(2020, 1, 1, 12)
     rows = [("x", None, noon), (None, "x", noon), ("", "x", noon), ("x", None, noon.replace(microsecond=1))]
-    digests = results(spark, "a string, b string, c timestamp_ntz", row_digest("a", "b", "c"), *rows, rows[0])
+    digests = results(spark, "a string, b string, c timestamp_ntz", fingerprint("a", "b", "c"), *rows, rows[0])
     assert len(set(map(bytes, digests))) == len(rows)
 
 
