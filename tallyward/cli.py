@@ -57,12 +57,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     query = catalog()[options.name]
     offered = {"output_dir": options.output, "settings": _settings(options)}
-    accepted = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
+    accepted = {
+        name: offered[name] for name in inspect.signature(query).parameters if name in offered
+    }
     result = query(spark, options.data, **accepted)
     if options.output is None:
         result.show(truncate=False)
         return
-    stored = StoredTable(spark, f"{options.output}/results/{options.name}", file_format=options.format)
+    stored = StoredTable(
+        spark, f"{options.output}/results/{options.name}", file_format=options.format
+    )
     stored.replace(result)
     print(*stored.folders(), sep="\n")
 
@@ -77,7 +81,9 @@ def _release(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = IMPORTERS[options.table](spark, options.files)
-    rows.write.parquet(f"{options.data}/{options.table}.parquet", mode="append" if options.append else "error")
+    rows.write.parquet(
+        f"{options.data}/{options.table}.parquet", mode="append" if options.append else "error"
+    )
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,7 +91,9 @@ def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     areas = state_and_counties(spark, settings)
     requests = request_grid(areas, options.template, school_year=[settings.school_year])
     scheme = options.template.partition(":")[0]
-    fetches = crawl_reports(requests, options.store, connections=options.connections, schemes=[scheme])
+    fetches = crawl_reports(
+        requests, options.store, connections=options.connections, schemes=[scheme]
+    )
     fetches.write.parquet(f"{options.data}/report_pages.parquet", mode="append")
 
 
@@ -95,7 +103,9 @@ def _where(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return replace(DEFAULTS, **{field.name: getattr(options, field.name) for field in _SIMPLE_SETTINGS})
+    return replace(
+        DEFAULTS, **{field.name: getattr(options, field.name) for field in _SIMPLE_SETTINGS}
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,16 +118,22 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="the folder of the input tables")
     for field in _SIMPLE_SETTINGS:
         option = "--" + field.name.replace("_", "-")
-        settings.add_argument(option, type=field.type, default=field.default, help="default: %(default)s")
+        settings.add_argument(
+            option, type=field.type, default=field.default, help="default: %(default)s"
+        )
 
     def command(name: str, action: Callable, summary: str, *shared: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=summary, description=summary, parents=[session, *shared])
+        added = commands.add_parser(
+            name, help=summary, description=summary, parents=[session, *shared]
+        )
         added.set_defaults(action=action)
         return added
 
     run = command("run", _run, "run one analysis", data, settings)
     run.add_argument("name", choices=catalog(), metavar="NAME", help="see the list command")
-    run.add_argument("--output", help="where to store the result; without it, its first rows are shown")
+    run.add_argument(
+        "--output", help="where to store the result; without it, its first rows are shown"
+    )
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
     build = command("release", _release, "build or resume the housing release", data, settings)
@@ -131,11 +147,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--append", action="store_true", help="add to a table that already exists")
 
     crawl = command("crawl", _crawl, "fetch the state and county reports", data, settings)
-    crawl.add_argument("template", help="an address with {cds}, {agg_level} and {school_year} in it")
+    crawl.add_argument(
+        "template", help="an address with {cds}, {agg_level} and {school_year} in it"
+    )
     crawl.add_argument("--store", required=True, help="where responses are kept between attempts")
     crawl.add_argument("--connections", type=int, default=4)
 
     where = command("where", _where, "print the folders that hold a stored table's files")
     where.add_argument("table", help="the path of the table")
-    where.add_argument("--superseded", action="store_true", help="print those no longer in use instead")
+    where.add_argument(
+        "--superseded", action="store_true", help="print those no longer in use instead"
+    )
     return parser

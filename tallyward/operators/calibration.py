@@ -38,37 +38,45 @@ def rake_weights(
     factor, so Spark first reduces them to one weight per cell. The iterations then run on that
     table, whose size is checked and does not grow with the sample, and the rows are read twice.
     """
-    cells = df.groupBy(*margins).agg(F.sum(weight).cast("double").alias("weight"))
+    cells = df.groupBy(*margins).agg(F.sum(weight).alias("weight"))
     for column, targets in margins.items():
-        cells = join_left(cells, targets.select(column, F.col("target").alias(f"{column}_target")), [column])
-    table = pd.DataFrame(
-        collect_bounded(cells, MAX_RAKING_CELLS, "raking cells"), columns=cells.columns, dtype=object
+        named = targets.select(column, F.col("target").alias(f"{column}_target"))
+        cells = join_left(cells, named, [column])
+    found = collect_bounded(cells, MAX_RAKING_CELLS, "raking cells")
+    table = pd.DataFrame(found, columns=cells.columns, dtype=object)
+    factors, iterations, gap = _fit_factors(table, list(margins), tolerance, max_iterations)
+
+    schema = {**dict(df.select(*margins).dtypes), "_factor": "double"}
+    lookup = small_table(df.sparkSession, table[list(margins)].assign(f=factors).values, schema)
+    rows = (
+        join_inner(df, F.broadcast(lookup), list(margins))
+        .withColumn("raked_weight", F.col(weight) * F.col("_factor"))
+        .drop("_factor")
     )
-    groups = [pd.factorize(table[column], use_na_sentinel=False)[0] for column in margins]
-    targets = [table[f"{column}_target"].to_numpy(float, na_value=np.nan) for column in margins]
-    weights = table["weight"].to_numpy(float)
-    if not all((values > 0).all() for values in (weights, *targets)):
+    return Raking(rows, iterations, gap)
+
+
+def _fit_factors(
+    cells: pd.DataFrame, margins: Sequence[str], tolerance: float, max_iterations: int
+) -> tuple[np.ndarray, int, float]:
+    """The factor of each cell, the iterations needed and the largest relative gap left."""
+    weights = cells["weight"].to_numpy(float)
+    levels = {name: pd.factorize(cells[name], use_na_sentinel=False)[0] for name in margins}
+    targets = {name: cells[f"{name}_target"].to_numpy(float, na_value=np.nan) for name in margins}
+    if not all((values > 0).all() for values in (weights, *targets.values())):
         raise ValueError("raking needs a positive weight and positive targets for every cell")
 
-    def shortfall(group: np.ndarray, target: np.ndarray) -> np.ndarray:
-        return target / np.bincount(group, weights * factors)[group]
+    def share_of_target(margin: str, factors: np.ndarray) -> np.ndarray:
+        return np.bincount(levels[margin], weights * factors)[levels[margin]] / targets[margin]
 
-    factors = np.ones(len(table))
-    for iteration in range(max_iterations + 1):
-        gaps = [np.abs(1 / shortfall(*margin) - 1) for margin in zip(groups, targets, strict=True)]
-        gap = float(np.max(gaps, initial=0))
+    factors = np.ones(len(cells))
+    for iteration in range(max_iterations):
+        gap = max(np.abs(share_of_target(name, factors) - 1).max(initial=0) for name in margins)
         if gap <= tolerance:
-            break
-        if iteration == max_iterations:
-            raise ValueError(f"the targets cannot all be met: a relative gap of {gap} remains")
-        for margin in zip(groups, targets, strict=True):
-            factors *= shortfall(*margin)
-
-    schema = {**dict(df.select(*margins).dtypes), "_factor": "double"}
-    lookup = small_table(df.sparkSession, table[list(margins)].assign(_factor=factors).to_numpy(), schema)
-    raked = join_inner(df, F.broadcast(lookup), list(margins))
-    rows = raked.withColumn("raked_weight", F.col(weight) * F.col("_factor")).drop("_factor")
-    return Raking(rows, iteration, gap)
+            return factors, iteration, float(gap)
+        for name in margins:
+            factors /= share_of_target(name, factors)
+    raise ValueError(f"the targets cannot all be met in {max_iterations} iterations")
 
 
 def shrink_estimates(
@@ -84,15 +92,19 @@ def shrink_estimates(
     """
     informative = finite_or_null(value).isNotNull() & (finite_or_null(error) > min_error)
     rows = checkpoint(estimates.withColumn("informative", informative.eqNullSafe(True)))
-    pool = F.pandas_udf(_pool_groups, "array<double>")
+    pool = F.pandas_udf(_pool_group, "array<double>")
     levels = rows.where("informative").groupBy(*by).agg(pool(value, error).alias("_level"))
     pooled, between = F.col("_level")[0], F.col("_level")[1]
     trust = between / (between + F.col(error) * F.col(error))
-    smoothed = F.when(F.col("informative"), pooled + trust * (F.col(value) - pooled)).otherwise(pooled)
-    return join_left(rows, levels, by).withColumns({"pooled": pooled, "smoothed": smoothed}).drop("_level")
+    pull = F.when(F.col("informative"), trust * (F.col(value) - pooled)).otherwise(0.0)
+    return (
+        join_left(rows, levels, by)
+        .withColumns({"pooled": pooled, "smoothed": pooled + pull})
+        .drop("_level")
+    )
 
 
-def _pool_groups(values: pd.Series, errors: pd.Series) -> list[float]:
+def _pool_group(values: pd.Series, errors: pd.Series) -> list[float]:
     """One group's pooled mean, and the variance at which its estimates scatter as expected."""
     values, variances = values.to_numpy(), errors.to_numpy() ** 2
 

@@ -28,7 +28,9 @@ def assign_clusters(df: DataFrame, features: Sequence[str], centers: np.ndarray)
         )
         for center in centers.tolist()
     ]
-    measured = df.withColumn("_squares", F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)"))
+    measured = df.withColumn(
+        "_squares", F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)")
+    )
     return measured.selectExpr(
         "* EXCEPT (_squares)",
         "int(array_position(_squares, array_min(_squares)) - 1) AS cluster_no",
@@ -50,7 +52,9 @@ def fit_centers(
     centers, cost = _best_start(summary, weights, clusters)
     if len(summary) == SUMMARY_POINTS:
         remoteness = F.col("_weight") * (F.col("center_distance") ** 2 + cost / weights.sum())
-        summary, weights = _summarize(assign_clusters(points, features, centers), features, remoteness)
+        summary, weights = _summarize(
+            assign_clusters(points, features, centers), features, remoteness
+        )
         centers, _ = _best_start(summary, weights, clusters)
 
     means = [F.sum(as_column(name) * F.col("_weight")) / F.sum("_weight") for name in features]
@@ -60,7 +64,9 @@ def fit_centers(
         # Rounding hides the order in which the partitions were added up.
         moved = np.array(found)[:, 1:].round(12)
         if len(moved) < clusters:
-            outlier = assigned.orderBy(F.desc("center_distance"), *features).select(*features).first()
+            outlier = (
+                assigned.orderBy(F.desc("center_distance"), *features).select(*features).first()
+            )
             moved = np.vstack([moved, outlier])
         elif np.linalg.norm(moved - centers, axis=1).max() <= tolerance:
             return centers

@@ -101,7 +101,9 @@ def derive_columns(
 
     The expressions of one step see the columns of all earlier steps.
     """
-    return drop_columns(reduce(lambda rows, step: rows.withColumns(dict(step)), steps, df), *consume)
+    for step in steps:
+        df = df.withColumns(dict(step))
+    return drop_columns(df, *consume)
 
 
 def map_columns(df: DataFrame, selector: Selector, fn: Callable[[Column], Column]) -> DataFrame:

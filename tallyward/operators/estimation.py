@@ -54,8 +54,8 @@ def survey_design(
     if replicates:
         # As one array, the weights leave later steps narrow enough for Spark's generated code.
         # They are not even read unless a replicate estimate asks for them.
-        weights = F.expr(f"array({', '.join(map(quoted, (weight, *replicates)))})")
-        df = df.withColumn("_weights", weights).selectExpr(f"* EXCEPT ({', '.join(map(quoted, replicates))})")
+        listed = ", ".join(map(quoted, replicates))
+        df = df.selectExpr(f"* EXCEPT ({listed})", f"array({quoted(weight)}, {listed}) AS _weights")
     return SurveyDesign(df, weight, tuple(sample_by), tuple(replicates), sizes)
 
 
@@ -140,7 +140,10 @@ def ratio_estimate(name: str) -> dict[str, Column]:
     finite = "try_divide(IF(unknown_count = 0, sum_z, NULL), sum_v)"
     residuals = f"sum_zz - {finite} * (2 * sum_zv - {finite} * sum_vv)"
     error = _root(f"try_divide(n * ({residuals}), (n - 1) * double(sum_v) * sum_v)")
-    return {name: F.when(F.expr("unknown_count = 0"), divide("sum_z", "sum_v")), f"{name}_se": error}
+    return {
+        name: F.when(F.expr("unknown_count = 0"), divide("sum_z", "sum_v")),
+        f"{name}_se": error,
+    }
 
 
 def replicate_estimate(

@@ -23,7 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, passes = links.toDF("a", "b"), []
     while True:
         seed = len(passes)
-        ranked = links.selectExpr("a", "b", f"xxhash64(a, {seed}) rank_a", f"xxhash64(b, {seed}) rank_b")
+        ranked = links.selectExpr(
+            "a", "b", f"xxhash64(a, {seed}) rank_a", f"xxhash64(b, {seed}) rank_b"
+        )
         roots = f"array_sort(collect_set((xxhash64(root, {seed}) AS rank, root))).root AS roots"
         merged, left = checkpoint_measured(
             ranked.mapInPandas(_contract, f"node {node_type}, root {node_type}")

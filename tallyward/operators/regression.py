@@ -22,7 +22,12 @@ def linear_predictor(coefficients: Column, features: Sequence[str]) -> Column:
 
 
 def fit_ridge(
-    df: DataFrame, by: Sequence[str], features: Sequence[str], label: str, weight: str, penalty: float
+    df: DataFrame,
+    by: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    weight: str,
+    penalty: float,
 ) -> DataFrame:
     """One linear model per group, as its ``coefficients`` with the intercept first.
 
@@ -33,7 +38,10 @@ def fit_ridge(
     terms = ["1", *map(quoted, features), quoted(label)]
     size = len(terms) - 1
     upper = np.triu_indices(size, m=size + 1)
-    sums = [f"sum(double({quoted(weight)}) * {terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True)]
+    sums = [
+        f"sum(double({quoted(weight)}) * {terms[i]} * {terms[j]})"
+        for i, j in zip(*upper, strict=True)
+    ]
 
     @F.pandas_udf("array<double>")
     def solve(groups: pd.Series) -> pd.Series:
@@ -61,7 +69,8 @@ def fit_logistic(
     cells = df.groupBy(*features).agg(F.sum(weight), F.sum(as_column(weight) * as_column(label)))
     rows = sorted(collect_bounded(cells, MAX_FEATURE_COMBINATIONS, "feature combinations"))
     table = np.array(rows, float).reshape(-1, len(features) + 2)
-    inputs, weights, positives = np.insert(table[:, :-2], 0, 1.0, axis=1), table[:, -2], table[:, -1]
+    inputs = np.insert(table[:, :-2], 0, 1.0, axis=1)
+    weights, positives = table[:, -2], table[:, -1]
     if not 0 < positives.sum() < weights.sum():
         return [math.inf if positives.sum() else -math.inf, *[0.0] * len(features)]
     weights, positives = weights / weights.sum(), positives / weights.sum()

@@ -29,7 +29,8 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slice_no = np.cumsum(batch["vertices"].to_numpy()) // VERTICES_PER_SLICE
-            for start, end in pairwise([*np.flatnonzero(np.diff(slice_no, prepend=-1)), len(batch)]):
+            starts = np.flatnonzero(np.diff(slice_no, prepend=-1))
+            for start, end in pairwise([*starts, len(batch)]):
                 rows = batch.slice(start, end - start)
                 for picked, arrays in compute(rows):
                     yield pa.record_batch([*rows.select(keep).take(picked).columns, *arrays], names)

@@ -26,6 +26,7 @@ from tallyward.operators.spatial.rings import Rings
 from tallyward.operators.spatial.sweep import unite
 from tallyward.operators.spatial.tiling import (
     DEFAULT_LIMITS,
+    PART_COLUMNS,
     TILE,
     TileLimits,
     Tiling,
@@ -56,7 +57,7 @@ def covered_regions(
     plane: CoordinateSystem = WEB_MERCATOR,
     limits: TileLimits = DEFAULT_LIMITS,
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``area`` of each zone's region, and a layer of the pieces of it that lie under ``cover``."""
+    """The ``area`` of each zone's region, and a layer of its pieces under ``cover``."""
     zone_tiles, cover_tiles = cut_together(
         distinct_shapes(zones, plane, "_shape", [zone_key]).drop("_shape"),
         distinct_shapes(cover, plane, "_shape").drop("_shape"),
@@ -82,7 +83,7 @@ def adjacent_regions(
     plane: CoordinateSystem = WEB_MERCATOR,
     limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """The pairs ``<key>_a`` < ``<key>_b`` whose regions share a point, with their ``shared_area``."""
+    """The pairs ``<key>_a`` < ``<key>_b`` whose regions meet, with their ``shared_area``."""
     first, second = f"{key}_a", f"{key}_b"
 
     def pairs_within(tiling: Tiling) -> DataFrame:
@@ -132,7 +133,8 @@ def _unite_lanes(parts: DataFrame, by: Sequence[str], tasks: int, as_shapes: boo
             members.alias("members"),
         )
     )
-    outline = {"geom": SHAPE_TYPE} if as_shapes else {"vertices": "bigint", "rings": "array<binary>"}
+    as_part = {name: PART_COLUMNS[name] for name in ("vertices", "rings")}
+    outline = {"geom": SHAPE_TYPE} if as_shapes else as_part
     compute = partial(_unite_slice, as_shapes=as_shapes)
     return map_slices(groups, compute, [*key, *BOUNDS], {"area": "double", **outline})
 

@@ -55,7 +55,7 @@ def distinct_shapes(
     by: Sequence[str] = (),
     aggregates: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per ``by`` and usable shape: its ``key``, the ``aggregates`` and ``geom`` in ``plane``.
+    """One row per ``by`` and usable shape: ``key``, ``aggregates`` and ``geom`` in ``plane``.
 
     Many features often share one shape, such as all offers in a census block. They are merged
     before the shuffle, so geometry is done once per shape however many copies there are.

@@ -29,7 +29,11 @@ from tallyward.operators.spatial.tiling import DEFAULT_LIMITS, TileLimits, cut_t
 MIN_AREA = 0.001
 
 Measure = Literal["contact", "area", "shape"]
-_MEASURED = {"contact": {}, "area": {"area": "double"}, "shape": {"area": "double", "geom": SHAPE_TYPE}}
+_MEASURED = {
+    "contact": {},
+    "area": {"area": "double"},
+    "shape": {"area": "double", "geom": SHAPE_TYPE},
+}
 
 
 def spatial_join(
@@ -136,11 +140,10 @@ def sampled_area_weighted_mean(
     values there. The sample follows from the shapes alone, so every run draws the same one.
     """
     valued = source.where(nan_to_null(column).isNotNull())
+    copies = [F.count("*").alias("_sources"), F.avg(column).alias(column)]
     zone_shapes = distinct_shapes(zones, plane, "_zone", [zone_key], [F.count("*").alias("_zones")])
     shapes = (
-        distinct_shapes(
-            valued, plane, "_source", [], [F.count("*").alias("_sources"), F.avg(column).alias(column)]
-        ),
+        distinct_shapes(valued, plane, "_source", [], copies),
         zone_shapes.withColumn("_certain_from", planar_area("geom") * standard_error**2),
     )
     at_most = F.expr("_sources * (max_x - min_x) * (max_y - min_y)")
@@ -156,7 +159,7 @@ def sampled_area_weighted_mean(
 
 
 def intersect_parts(pairs: DataFrame, measure: Measure, keep_touching: bool = True) -> DataFrame:
-    """The attributes of those pairs of parts that intersect, and what is measured in their window."""
+    """The attributes of the pairs of parts that intersect, with the measures of their overlap."""
     geometry = (*BOUNDS, "vertices", "left_rings", "right_rings")
     attributes = [name for name in pairs.columns if name not in geometry]
     compute = partial(_intersect_slice, measure=measure, keep_touching=keep_touching)
@@ -167,7 +170,9 @@ def _intersect_slice(
     pairs: pa.RecordBatch, measure: Measure, keep_touching: bool
 ) -> Iterator[tuple[np.ndarray, list]]:
     windows = boxes_of(pairs)
-    left, right = (Rings.unpack(pairs[name]).thin_to(windows) for name in ("left_rings", "right_rings"))
+    left, right = (
+        Rings.unpack(pairs[name]).thin_to(windows) for name in ("left_rings", "right_rings")
+    )
     row = np.flatnonzero((left.rings_per_shape() > 0) & (right.rings_per_shape() > 0))
     left, right, windows = left.take(row), right.take(row), windows[row]
     if measure == "contact":
@@ -179,11 +184,14 @@ def _intersect_slice(
     if keep_touching:
         flat = np.flatnonzero(~meet)
         meet[flat] = share_a_point(left.take(flat), right.take(flat), windows[flat])
-    shapes = [region.outlines().take(np.flatnonzero(meet)).to_shapes()] if measure == "shape" else []
-    yield row[meet], [areas[meet], *shapes]
+    measured = [areas[meet]]
+    if measure == "shape":
+        measured.append(region.outlines().take(np.flatnonzero(meet)).to_shapes())
+    yield row[meet], measured
 
 
 def _with_attributes(shape_pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """From pairs of distinct shapes to the pairs of features that have them."""
     with_right = join_inner(keyed_attributes(right, "_right"), shape_pairs, ["_right"])
-    return join_inner(keyed_attributes(left, "_left"), with_right, ["_left"]).drop("_left", "_right")
+    with_both = join_inner(keyed_attributes(left, "_left"), with_right, ["_left"])
+    return with_both.drop("_left", "_right")

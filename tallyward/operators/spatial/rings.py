@@ -55,6 +55,11 @@ class Rings:
         points = rings.points[np.where(backwards[ring], mirrored, index)]
         return cls(points, rings.sizes, rings.owner, rings.count)
 
+    @classmethod
+    def from_boxes(cls, boxes: np.ndarray) -> "Rings":
+        corners = boxes[:, [0, 2, 2, 0]] + 1j * boxes[:, [1, 1, 3, 3]]
+        return cls(corners.ravel(), np.full(len(boxes), 4), np.arange(len(boxes)), len(boxes))
+
     def to_shapes(self) -> pa.Array:
         """As a ``geom`` column with one polygon per ring, for shapes without holes."""
         ring, place = expand_ranges(np.zeros(len(self.sizes), int), self.sizes + 1)
@@ -76,8 +81,8 @@ class Rings:
 
     def pack(self) -> pa.Array:
         """As an ``array<binary>`` column, which Spark moves without looking at each point."""
-        buffers = [None, pa.py_buffer(_offsets(self.sizes * _POINT_BYTES)), pa.py_buffer(self.points)]
-        rings = pa.Array.from_buffers(pa.binary(), len(self.sizes), buffers)
+        limits, data = pa.py_buffer(_offsets(self.sizes * _POINT_BYTES)), pa.py_buffer(self.points)
+        rings = pa.Array.from_buffers(pa.binary(), len(self.sizes), [None, limits, data])
         return pa.ListArray.from_arrays(_offsets(self.rings_per_shape()), rings)
 
     def starts(self) -> np.ndarray:

@@ -3,11 +3,11 @@
 Each row of a batch is a separate problem inside its own *window*, a box. The window is cut into
 vertical slabs at every vertex and every crossing of two edges. Within a slab edges cannot cross, so
 counting them from the bottom up tells which trapezoids are inside. All problems of a batch are
-solved together: a complex number serves as a (group, value) pair, which numpy sorts in that order.
+solved together, by sorting on pairs of a group and a value.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -20,9 +20,56 @@ SAME_HEIGHT = 1e-8
 UNION_FAN_IN = 8
 
 
+def _pair(group: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """(group, value) pairs as complex numbers, which numpy sorts and searches in that order."""
+    return group + 1j * value
+
+
+@dataclass(frozen=True)
+class Edges:
+    """The edges of all problems, each from one of several layers of shapes."""
+
+    layer: np.ndarray
+    problem: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    @classmethod
+    def of(cls, layers: Sequence[Rings]) -> "Edges":
+        return cls(
+            np.repeat(np.arange(len(layers)), [len(rings.points) for rings in layers]),
+            np.concatenate([rings.point_owner() for rings in layers]),
+            np.concatenate([rings.points for rings in layers]),
+            np.concatenate([rings.points[rings.following()] for rings in layers]),
+        )
+
+    def __getitem__(self, which: np.ndarray) -> "Edges":
+        return Edges(self.layer[which], self.problem[which], self.start[which], self.end[which])
+
+    def heights(self, edge: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The y of the given edges, which must not be vertical, at ``x``."""
+        along, start = self.end - self.start, self.start[edge]
+        return start.imag + (x - start.real) * (along.imag / along.real)[edge]
+
+    def nearby_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of edges of one problem whose bounding boxes overlap or touch."""
+        left, right = _pair(self.problem, _ordered(self.start.real, self.end.real))
+        order = np.argsort(left, kind="stable")
+        after = np.arange(1, len(order) + 1)
+        beyond = np.searchsorted(left[order], right[order], side="right")
+        one, other = expand_ranges(after, beyond - after)
+        low, high = _ordered(self.start.imag[order], self.end.imag[order])
+        level = (low[one] <= high[other]) & (low[other] <= high[one])
+        return order[one[level]], order[other[level]]
+
+
 @dataclass(frozen=True)
 class Trapezoids:
-    """Regions as trapezoids in the order of their slabs. Heights are above the window's floor."""
+    """Regions as trapezoids, in the order of their slabs and from the bottom up.
+
+    ``x``, ``bottom`` and ``top`` have a row for the left and a row for the right side. Heights are
+    measured from the floor of the window.
+    """
 
     windows: np.ndarray
     problem: np.ndarray
@@ -34,6 +81,7 @@ class Trapezoids:
     top_edge: np.ndarray
 
     def areas(self) -> np.ndarray:
+        """The area of each problem's region."""
         areas = (self.x[1] - self.x[0]) * (self.top - self.bottom).mean(axis=0)
         return np.bincount(self.problem, areas, len(self.windows)).astype(float)
 
@@ -46,10 +94,11 @@ class Trapezoids:
         run = before
         while (run != run[run]).any():
             run = run[run]
+
+        # A ring goes right along the bottom and back along the top, skipping the corners that lie
+        # in the middle of an edge.
         floor = self.windows[self.problem, 1]
         lower, upper = self.x + 1j * (floor + self.bottom), self.x + 1j * (floor + self.top)
-        # A ring goes right along the bottom and back along the top, skipping the points that lie
-        # in the middle of an edge.
         corners = np.concatenate([lower[0], lower[1], upper[1], upper[0]])
         turn = np.concatenate([place, count + place, 2 * count + place, 4 * count - 1 - place])
         new_bottom = opens | (self.bottom_edge != self.bottom_edge[before])
@@ -63,8 +112,8 @@ class Trapezoids:
     def _left_neighbours(self) -> np.ndarray:
         """For each trapezoid the one whose right side is its left side, or else itself."""
         middle = (self.bottom + self.top) / 2
-        wanted = self.slab + 1 + 1j * (middle[1] - SAME_HEIGHT)
-        right = np.searchsorted(self.slab + 1j * middle[0], wanted).clip(max=len(self.slab) - 1)
+        wanted = _pair(self.slab + 1, middle[1] - SAME_HEIGHT)
+        right = np.searchsorted(_pair(self.slab, middle[0]), wanted).clip(max=len(self.slab) - 1)
         joins = (
             (self.slab[right] == self.slab + 1)
             & (np.abs(self.bottom[0][right] - self.bottom[1]) <= SAME_HEIGHT)
@@ -78,55 +127,69 @@ class Trapezoids:
 
 def common_region(layers: Sequence[Rings], windows: np.ndarray) -> Trapezoids:
     """Per problem, the part of its window that lies inside its shape in every layer."""
-    corners = windows[:, [0, 2, 2, 0]] + 1j * windows[:, [1, 1, 3, 3]]
-    frames = Rings(corners.ravel(), np.full(len(windows), 4), np.arange(len(windows)), len(windows))
-    layer, problem, start, end = _edges([*layers, frames])
-    left = np.maximum(np.minimum(start.real, end.real), windows[problem, 0])
-    right = np.minimum(np.maximum(start.real, end.real), windows[problem, 2])
-    wide = np.flatnonzero(left < right)
-    layer, problem, start, end, left, right = (v[wide] for v in (layer, problem, start, end, left, right))
-    from_x, from_y = start.real.copy(), start.imag - windows[problem, 1]
-    slope = (end.imag - start.imag) / (end.real - start.real)
-
-    def height(edge: np.ndarray, x: np.ndarray) -> np.ndarray:
-        return from_y[edge] + (x - from_x[edge]) * slope[edge]
-
-    one, other = _nearby_edges(problem, start, end)
-    span = np.stack([np.maximum(left[one], left[other]), np.minimum(right[one], right[other])])
-    gap = height(one, span) - height(other, span)
-    crossing = (gap.min(axis=0) < -SAME_HEIGHT) & (gap.max(axis=0) > SAME_HEIGHT)
-    span, gap = span[:, crossing], gap[:, crossing]
-    crossed_at = (span[0] + (span[1] - span[0]) * gap[0] / (gap[0] - gap[1])).clip(span[0], span[1])
-
-    lefts, rights = problem + 1j * left, problem + 1j * right
-    cuts = np.sort(np.concatenate([lefts, rights, problem[one[crossing]] + 1j * crossed_at]), kind="stable")
-    cuts = cuts[np.diff(cuts, prepend=-1) != 0]
-    first_slab = np.searchsorted(cuts, lefts)
-    edge, slab = expand_ranges(first_slab, np.searchsorted(cuts, rights) - first_slab)
-    level = (height(edge, cuts.imag[slab]) + height(edge, cuts.imag[slab + 1])) / 2
-    upwards = np.argsort(slab + 1j * level, kind="stable")
-    edge, slab, level = edge[upwards], slab[upwards], level[upwards]
+    layers = [*layers, Rings.from_boxes(windows)]
+    edges, span = _edges_across(layers, windows)
+    cuts = _slab_borders(edges, span)
+    edge, slab, level = _stack_in_slabs(edges, span, cuts)
 
     # Rings are closed, so every count is back at 0 at the top of a slab and one sum serves all.
-    step = np.where(start.real < end.real, 1, -1)
+    step = np.where(edges.start.real < edges.end.real, 1, -1)
     inside = np.ones(len(edge), bool)
-    for number in range(len(layers) + 1):
-        inside &= np.cumsum(np.where(layer == number, step, 0)[edge]) > 0
+    for layer in range(len(layers)):
+        inside &= np.cumsum(np.where(edges.layer == layer, step, 0)[edge]) > 0
     apart = (np.diff(slab, append=-1) != 0) | (np.diff(level, append=0) > SAME_HEIGHT)
     borders = np.flatnonzero(apart)[np.diff(inside[apart], prepend=False)]
-    below, above, slab = edge[borders[::2]], edge[borders[1::2]], slab[borders[::2]]
-    x = np.stack([cuts.imag[slab], cuts.imag[slab + 1]])
-    bottom = height(below, x)
-    top = np.maximum(height(above, x), bottom)
-    return Trapezoids(windows, problem[below], slab, x, bottom, top, below, above)
-
 
-def unite(members: Rings, group: np.ndarray, windows: np.ndarray) -> Iterator[tuple[np.ndarray, Rings]]:
-    """The union of the members of each sorted group within its window, as (groups, rings) batches."""
+    below, above, slab = edge[borders[::2]], edge[borders[1::2]], slab[borders[::2]]
+    x = cuts.imag[np.stack([slab, slab + 1])]
+    bottom = edges.heights(below, x)
+    top = np.maximum(edges.heights(above, x), bottom)
+    return Trapezoids(windows, edges.problem[below], slab, x, bottom, top, below, above)
+
+
+def _edges_across(layers: Sequence[Rings], windows: np.ndarray) -> tuple[Edges, np.ndarray]:
+    """The edges that span some of their window's width, and the ends of that span.
+
+    They are lowered to the window's floor, which leaves a double more digits for their heights.
+    """
+    edges = Edges.of(layers)
+    min_x, floor, max_x, _ = windows[edges.problem].T
+    span = _ordered(edges.start.real, edges.end.real).clip(min_x, max_x)
+    wide = np.flatnonzero(span[0] < span[1])
+    lowered = replace(edges, start=edges.start - 1j * floor, end=edges.end - 1j * floor)
+    return lowered[wide], span[:, wide]
+
+
+def _slab_borders(edges: Edges, span: np.ndarray) -> np.ndarray:
+    """The sorted (problem, x) pairs at which an edge ends or two edges cross."""
+    one, other = edges.nearby_pairs()
+    shared = span[:, one].clip(*span[:, other])
+    gap = edges.heights(one, shared) - edges.heights(other, shared)
+    crosses = (gap.min(axis=0) < -SAME_HEIGHT) & (gap.max(axis=0) > SAME_HEIGHT)
+    (left, right), gap = shared[:, crosses], gap[:, crosses]
+    x = (left + (right - left) * gap[0] / (gap[0] - gap[1])).clip(left, right)
+    cuts = np.concatenate([*_pair(edges.problem, span), _pair(edges.problem[one[crosses]], x)])
+    cuts.sort(kind="stable")
+    return cuts[np.diff(cuts, prepend=-1) != 0]
+
+
+def _stack_in_slabs(edges: Edges, span: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(edge, slab, mean height) for every edge in every slab, each slab from the bottom up."""
+    first, beyond = np.searchsorted(cuts, _pair(edges.problem, span))
+    edge, slab = expand_ranges(first, beyond - first)
+    level = edges.heights(edge, cuts.imag[np.stack([slab, slab + 1])]).mean(axis=0)
+    upwards = np.argsort(_pair(slab, level), kind="stable")
+    return edge[upwards], slab[upwards], level[upwards]
+
+
+def unite(
+    members: Rings, group: np.ndarray, windows: np.ndarray
+) -> Iterator[tuple[np.ndarray, Rings]]:
+    """The union of each group within its window, in (groups, rings) batches. ``group`` ascends."""
     while len(group):
         opens = (np.arange(len(group)) - np.searchsorted(group, group)) % UNION_FAN_IN == 0
         bundle, group = np.cumsum(opens) - 1, group[opens]
-        bundled = Rings(members.points, members.sizes, bundle[members.owner], len(group))
+        bundled = replace(members, owner=bundle[members.owner], count=len(group))
         members = common_region([bundled], windows[group]).outlines()
         alone = np.bincount(group)[group] == 1
         if alone.any():
@@ -136,17 +199,15 @@ def unite(members: Rings, group: np.ndarray, windows: np.ndarray) -> Iterator[tu
 
 def share_a_point(first: Rings, second: Rings, windows: np.ndarray) -> np.ndarray:
     """Per problem, whether two borders meet at its window or one shape lies in the other there."""
-    layer, problem, start, end = _edges([first, second])
-    near = np.flatnonzero(_reaches(start, end, windows[problem]))
-    one, other = (near[edge] for edge in _nearby_edges(problem[near], start[near], end[near]))
-    one, other = one[layer[one] != layer[other]], other[layer[one] != layer[other]]
-
-    def straddles(line: np.ndarray, edge: np.ndarray) -> np.ndarray:
-        along = end[line] - start[line]
-        return cross(along, start[edge] - start[line]) * cross(along, end[edge] - start[line]) <= 0
-
+    edges = Edges.of([first, second])
+    edges = edges[_reaches(edges.start, edges.end, windows[edges.problem])]
+    one, other = edges.nearby_pairs()
+    opposed = edges.layer[one] != edges.layer[other]
+    one, other = edges[one[opposed]], edges[other[opposed]]
     meet = np.zeros(len(windows), bool)
-    meet[problem[one[straddles(one, other) & straddles(other, one)]]] = True
+    meet[one.problem[_straddles(one, other) & _straddles(other, one)]] = True
+
+    # Where borders do not meet, a ring is inside the other shape if any one of its points is.
     for inner, outer in ((first, second), (second, first)):
         owner = inner.point_owner()
         usable = np.flatnonzero(~meet[owner] & _reaches(inner.points, inner.points, windows[owner]))
@@ -171,33 +232,18 @@ def contains(shapes: Rings, points: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _edges(layers: Sequence[Rings]) -> tuple[np.ndarray, ...]:
-    """All edges of several layers, as (layer, problem, start, end)."""
-    return (
-        np.repeat(np.arange(len(layers)), [len(rings.points) for rings in layers]),
-        np.concatenate([rings.point_owner() for rings in layers]),
-        np.concatenate([rings.points for rings in layers]),
-        np.concatenate([rings.points[rings.following()] for rings in layers]),
-    )
+def _ordered(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.stack([np.minimum(one, other), np.maximum(one, other)])
 
 
 def _reaches(start: np.ndarray, end: np.ndarray, boxes: np.ndarray) -> np.ndarray:
     """Whether the bounding box of each edge overlaps or touches a box."""
-    return (
-        (np.maximum(start.real, end.real) >= boxes[:, 0])
-        & (np.maximum(start.imag, end.imag) >= boxes[:, 1])
-        & (np.minimum(start.real, end.real) <= boxes[:, 2])
-        & (np.minimum(start.imag, end.imag) <= boxes[:, 3])
-    )
-
-
-def _nearby_edges(problem: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The pairs of edges of one problem whose bounding boxes overlap or touch."""
-    lefts = problem + 1j * np.minimum(start.real, end.real)
-    rights = problem + 1j * np.maximum(start.real, end.real)
-    order = np.argsort(lefts, kind="stable")
-    after = np.arange(1, len(order) + 1)
-    one, other = expand_ranges(after, np.searchsorted(lefts[order], rights[order], side="right") - after)
-    low, high = np.minimum(start.imag, end.imag)[order], np.maximum(start.imag, end.imag)[order]
-    level = (low[one] <= high[other]) & (low[other] <= high[one])
-    return order[one[level]], order[other[level]]
+    (left, right), (low, high) = _ordered(start.real, end.real), _ordered(start.imag, end.imag)
+    min_x, min_y, max_x, max_y = boxes.T
+    return (right >= min_x) & (high >= min_y) & (left <= max_x) & (low <= max_y)
+
+
+def _straddles(edges: Edges, lines: Edges) -> np.ndarray:
+    """Whether each edge crosses or touches the straight line through its partner."""
+    along = lines.end - lines.start
+    return cross(along, edges.start - lines.start) * cross(along, edges.end - lines.start) <= 0

@@ -84,18 +84,27 @@ def cut_into_tiles(
     """
     parts, tasks = _first_cut(shapes, limits)
     tile, settled, most_parts = [*separately_by, *TILE], [], 0
-    smaller = F.greatest(fitting_tile_size(F.floor), F.col("tile_size") / limits.tiles_across)
-    helps = (F.sum("vertices") > limits.vertices_per_tile) & (smaller < F.col("tile_size"))
     while True:
         parts = checkpoint(parts)
-        loads = parts.groupBy(*tile).agg(F.count("*").alias("parts"), F.when(helps, smaller).alias("finer"))
-        to_refine, fullest = loads.selectExpr("count(finer)", "max(IF(finer IS NULL, parts, 0))").first()
+        loads = _tile_loads(parts, tile, limits)
+        to_refine, fullest = loads.selectExpr("count(finer)", "max(nvl2(finer, 0, parts))").first()
         most_parts = max(most_parts, fullest or 0)
         if not to_refine:
             return Tiling(union_by_name(*settled, parts), limits, tasks, most_parts)
-        marked = join_left(parts, broadcast_if_small(loads.where("finer IS NOT NULL").drop("parts")), tile)
+        crowded = broadcast_if_small(loads.where("finer IS NOT NULL").drop("parts"))
+        marked = join_left(parts, crowded, tile)
         settled.append(marked.where("finer IS NULL").drop("finer"))
-        parts = cut(marked.where("finer IS NOT NULL").repartition(tasks), F.col("finer")).drop("finer")
+        unsettled = marked.where("finer IS NOT NULL").repartition(tasks)
+        parts = cut(unsettled, F.col("finer")).drop("finer")
+
+
+def _tile_loads(parts: DataFrame, tile: Sequence[str], limits: TileLimits) -> DataFrame:
+    """Per tile, its ``parts``, and a ``finer`` size if it is crowded with shapes that allow one."""
+    finer = F.greatest(fitting_tile_size(F.floor), F.col("tile_size") / limits.tiles_across)
+    helps = (F.sum("vertices") > limits.vertices_per_tile) & (finer < F.col("tile_size"))
+    return parts.groupBy(*tile).agg(
+        F.count("*").alias("parts"), F.when(helps, finer).alias("finer")
+    )
 
 
 def _first_cut(shapes: DataFrame, limits: TileLimits) -> tuple[DataFrame, int]:
@@ -210,7 +219,9 @@ def _deal_into_lanes(
     """Salt a join: one side's parts each take a lane, and the other's are copied to every lane."""
     every_lane = F.explode(F.expr("sequence(0, coalesce(lanes, 1) - 1)"))
     return (
-        join_left(dealt, crowded, TILE).withColumn(f"{prefix}_lane", lane_of(f"{prefix}_rings")).drop("lanes"),
+        join_left(dealt, crowded, TILE)
+        .withColumn(f"{prefix}_lane", lane_of(f"{prefix}_rings"))
+        .drop("lanes"),
         join_left(copied, crowded, TILE).withColumn(f"{prefix}_lane", every_lane).drop("lanes"),
     )
 

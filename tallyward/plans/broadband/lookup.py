@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from tallyward.functions.projections import WEB_MERCATOR
 from tallyward.functions.shapes import BOUNDS, vertex_count
 from tallyward.operators.chunks import apply_partitions
-from tallyward.operators.spatial.layers import distinct_shapes, reproject_layer, usable_features, with_bounds
+from tallyward.operators.spatial.layers import (
+    distinct_shapes,
+    reproject_layer,
+    usable_features,
+    with_bounds,
+)
 from tallyward.operators.spatial.rings import Rings
 from tallyward.operators.spatial.sweep import contains
 from tallyward.operators.spatial.tiling import cut, fitting_tile_size
 from tallyward.runtime import checkpoint_measured, spread
 
-LOOKUP_SCHEMA = "feature_id bigint, center_x double, center_y double, district_count int, cd_code string"
+LOOKUP_SCHEMA = (
+    "feature_id bigint, center_x double, center_y double, district_count int, cd_code string"
+)
 FEATURES_PER_CHUNK = 2000
 
 # A call of a pandas function has a fixed cost, so chunks cover more ground than an overlay's tiles.
@@ -30,8 +37,12 @@ def locate_features(
     A chunk holds features of one tile, and its side data is only what lies of the districts in that
     tile, so neither layer has to be small.
     """
-    shapes = with_bounds(distinct_shapes(districts, WEB_MERCATOR, "shape", ["cd_code"]).drop("shape"))
-    shapes, fitted = checkpoint_measured(shapes.withColumn("vertices", vertex_count("geom")), size=fitting_tile_size())
+    shapes = with_bounds(
+        distinct_shapes(districts, WEB_MERCATOR, "shape", ["cd_code"]).drop("shape")
+    )
+    shapes, fitted = checkpoint_measured(
+        shapes.withColumn("vertices", vertex_count("geom")), size=fitting_tile_size()
+    )
     size = fitted["size"] * TILES_ACROSS_A_CHUNK
     features = spread(usable_features(coverage, WEB_MERCATOR).select("feature_id", "srid", "geom"))
     boxes = with_bounds(reproject_layer(features, WEB_MERCATOR)).select(
@@ -58,7 +69,9 @@ def place_centers(features: pd.DataFrame, districts: pd.DataFrame) -> pd.DataFra
     district, feature = np.nonzero((min_x <= x) & (x <= max_x) & (min_y <= y) & (y <= max_y))
     shapes = Rings.unpack(pa.array(districts["rings"], pa.list_(pa.binary())))
     inside = contains(shapes.take(district), (x + 1j * y)[feature])
-    hits = pd.DataFrame({"feature": feature[inside], "cd_code": districts["cd_code"].to_numpy()[district[inside]]})
+    hits = pd.DataFrame(
+        {"feature": feature[inside], "cd_code": districts["cd_code"].to_numpy()[district[inside]]}
+    )
     hits = hits.drop_duplicates().sort_values("cd_code")
     lowest = hits.drop_duplicates("feature").set_index("feature")["cd_code"]
     return pd.DataFrame(

@@ -1,39 +1,43 @@
 """Entry points of the broadband analyses. Those that make shapes store them as a layer."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.projections import WEB_MERCATOR, AlbersEqualArea
 from tallyward.functions.shapes import BOUNDS, vertex_count
 from tallyward.operators import spatial
-from tallyward.plans.broadband import lookup, speeds
-from tallyward.plans.settings import FINAL, SET_ASIDE
-from tallyward.runtime import run_together, spread
-from tallyward.session import output_folder
-from tallyward.sources.store import StoredTable, publish_table
-from tallyward.sources.tables import read_table
+from tallyward.plans.broadband import lookup, service, speeds
+from tallyward.plans.outputs import Outputs
+from tallyward.runtime import spread
+from tallyward.sources.tables import read_table, read_tables
 
 # The state's equal-area system. It has no public code, so its srid is from the private range.
-STATE_EQUAL_AREA = AlbersEqualArea(srid=900_001, parallels=(29.5, 37.5), origin_lat=27.0, origin_lon=-146.0)
+STATE_EQUAL_AREA = AlbersEqualArea(
+    srid=900_001, parallels=(29.5, 37.5), origin_lat=27.0, origin_lon=-146.0
+)
 
 
 def district_broadband(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = speeds.CONSUMER_LAYER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layer: str = speeds.CONSUMER_LAYER,
 ) -> DataFrame:
     """Area-weighted download and upload speeds for every district that has any coverage.
 
     Stores the district layer with both means attached, and sets aside the features left out.
     """
-    folder = output_folder(spark, output_dir)
     districts, coverage = speeds.read_layers(spark, data_dir, layer)
-    enriched, _ = run_together(
-        spark,
-        lambda: _deliver(districts.join(speeds.mean_speeds(districts, coverage), "cd_code"), folder, "district_broadband"),
-        partial(StoredTable(spark, f"{folder}/{SET_ASIDE}/coverage_features").replace, speeds.unusable_features(coverage)),
+    means = speeds.mean_speeds(districts, coverage)
+    outputs = Outputs(spark, output_dir)
+    outputs.replace_all(
+        {
+            "final/district_broadband": districts.join(means, "cd_code"),
+            "set_aside/coverage_features": speeds.unusable_features(coverage),
+        }
     )
-    return enriched.select("object_id", "cd_code", "district_name", "overlap_area", "avg_dn", "avg_up")
+    columns = ["object_id", "cd_code", "district_name", "overlap_area", "avg_dn", "avg_up"]
+    return outputs.table("final/district_broadband").read().select(*columns)
 
 
 def approx_district_broadband(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,27 +52,33 @@ def district_median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_coverage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a district and a coverage feature, of any layer, whose shapes intersect."""
-    coverage, districts = (read_table(spark, data_dir, name) for name in ("broadband_coverage", "districts"))
-    return spatial.spatial_join(coverage, districts).select("object_id", "feature_id", "cd_code", "layer_name")
+    pairs = spatial.spatial_join(*read_tables(spark, data_dir, "broadband_coverage", "districts"))
+    return pairs.select("object_id", "feature_id", "cd_code", "layer_name")
 
 
 def overlay_pieces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consumer coverage cut by district borders, with the area of every piece."""
     pieces = speeds.coverage_pieces(*speeds.read_layers(spark, data_dir))
-    return _deliver(pieces, output_dir, "overlay_pieces").drop("srid", "geom")
+    return Outputs(spark, output_dir).replace("final/overlay_pieces", pieces).drop("srid", "geom")
 
 
-def district_covered_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def district_covered_area(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How much of each district's land has any consumer service."""
     regions, covered = spatial.covered_regions(*speeds.read_layers(spark, data_dir), "cd_code")
-    return speeds.covered_shares(regions, _deliver(covered, output_dir, "district_covered_area"))
+    stored = Outputs(spark, output_dir).replace("final/district_covered_area", covered)
+    return service.covered_shares(regions, stored)
 
 
-def provider_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def provider_footprints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The ground that each provider serves, with overlapping features counted once."""
     coverage = read_table(spark, data_dir, "broadband_coverage")
-    footprints = spatial.dissolve_layer(coverage, ["layer_name", "provider"])
-    return speeds.footprint_areas(coverage, _deliver(footprints, output_dir, "provider_footprints"))
+    footprints = spatial.dissolve_layer(coverage, service.PROVIDER)
+    stored = Outputs(spark, output_dir).replace("final/provider_footprints", footprints)
+    return service.footprint_areas(coverage, stored)
 
 
 def district_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,35 +91,45 @@ def district_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def underserved_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous regions of districts with slow or no broadband, for planning shared build-outs."""
     districts, coverage = speeds.read_layers(spark, data_dir)
-    return speeds.underserved_regions(districts, speeds.mean_speeds(districts, coverage))
+    return service.underserved_regions(districts, speeds.mean_speeds(districts, coverage))
 
 
 def chunked_district_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts that contain the centre of each coverage feature."""
-    coverage, districts = (read_table(spark, data_dir, name) for name in ("broadband_coverage", "districts"))
-    return lookup.locate_features(coverage, districts)
+    return lookup.locate_features(*read_tables(spark, data_dir, "broadband_coverage", "districts"))
 
 
 def approx_blocks_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many census blocks each layer and technology serves."""
-    return speeds.blocks_served(read_table(spark, data_dir, "broadband_coverage"))
+    return service.blocks_served(read_table(spark, data_dir, "broadband_coverage"))
 
 
-def reproject_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reproject_coverage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every coverage feature brought into Web Mercator, with its bounds and area there."""
-    projected = spatial.reproject_layer(spread(read_table(spark, data_dir, "broadband_coverage")), WEB_MERCATOR)
-    measured = spatial.with_area(spatial.with_bounds(projected)).withColumn("vertex_count", vertex_count("geom"))
-    return _deliver(measured, output_dir, "coverage_web_mercator").select("feature_id", "vertex_count", *BOUNDS, "area")
+    measured = (
+        spread(read_table(spark, data_dir, "broadband_coverage"))
+        .transform(spatial.reproject_layer, WEB_MERCATOR)
+        .withColumn("vertex_count", vertex_count("geom"))
+        .transform(spatial.with_bounds)
+        .transform(spatial.with_area)
+    )
+    stored = Outputs(spark, output_dir).replace("final/coverage_web_mercator", measured)
+    return stored.select("feature_id", "vertex_count", *BOUNDS, "area")
 
 
-def district_equal_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def district_equal_area(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Districts in the state's equal-area system, with their true and their Web Mercator areas."""
-    mercator = spatial.reproject_layer(spread(read_table(spark, data_dir, "districts")), WEB_MERCATOR)
-    albers = spatial.reproject_layer(spatial.with_area(mercator, "mercator_area"), STATE_EQUAL_AREA)
-    measured = spatial.with_bounds(spatial.with_area(albers, "albers_area"))
-    stored = _deliver(measured, output_dir, "districts_equal_area")
+    measured = (
+        spread(read_table(spark, data_dir, "districts"))
+        .transform(spatial.reproject_layer, WEB_MERCATOR)
+        .transform(spatial.with_area, "mercator_area")
+        .transform(spatial.reproject_layer, STATE_EQUAL_AREA)
+        .transform(spatial.with_area, "albers_area")
+        .transform(spatial.with_bounds)
+    )
+    stored = Outputs(spark, output_dir).replace("final/districts_equal_area", measured)
     return stored.select("object_id", "cd_code", "mercator_area", "albers_area", *BOUNDS)
-
-
-def _deliver(layer: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    return publish_table(layer, f"{output_folder(layer.sparkSession, output_dir)}/{FINAL}", name)

@@ -1,4 +1,4 @@
-"""Advertised speeds and coverage per school district.
+"""Advertised speeds per school district.
 
 A district's code can stand on several rows of the district layer, as separate pieces or as copies.
 Areas are planar, in square metres of Web Mercator.
@@ -7,38 +7,26 @@ Areas are planar, in square metres of Web Mercator.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions import sum_or_zero, zero_below
-from tallyward.functions.projections import WEB_MERCATOR
 from tallyward.operators import spatial
 from tallyward.operators.distributions import weighted_median
-from tallyward.operators.graph import connected_components
-from tallyward.operators.joins import join_left
-from tallyward.operators.shares import with_group_summary
-from tallyward.operators.spatial.layers import usable_features
-from tallyward.operators.spatial.overlay import MIN_AREA
-from tallyward.runtime import checkpoint, spread
 from tallyward.sources.polygons import choose_layer, shape_status
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import read_tables
 
 CONSUMER_LAYER = "Fixed_Consumer_Deployment"
 
 # The advertised speeds, in Mbit/s, and the names of their means.
 MEAN_SPEEDS = {"max_ad_dn": "avg_dn", "max_ad_up": "avg_up"}
-ADEQUATE_SPEED = 100
 
 # A cumulative area this close to half of the total, relative to the total, counts as half.
 MEDIAN_TOLERANCE = 1e-9
 
-# Sketches of 2^14 entries count exactly up to that number, and to about 0.8 percent beyond it.
-SKETCH_SIZE_LOG2 = 14
-
 
 def read_layers(
     spark: SparkSession, data_dir: str, layer: str = CONSUMER_LAYER
 ) -> tuple[DataFrame, DataFrame]:
     """The districts, and one named layer of the coverage."""
-    coverage = choose_layer(read_table(spark, data_dir, "broadband_coverage"), layer)
-    return read_table(spark, data_dir, "districts"), coverage
+    districts, coverage = read_tables(spark, data_dir, "districts", "broadband_coverage")
+    return districts, choose_layer(coverage, layer)
 
 
 def mean_speeds(districts: DataFrame, coverage: DataFrame) -> DataFrame:
@@ -80,70 +68,6 @@ def coverage_pieces(districts: DataFrame, coverage: DataFrame) -> DataFrame:
         districts.select("object_id", "cd_code", "srid", "geom"),
     )
     fraction = F.try_divide("area", "left_area").alias("feature_fraction")
-    return pieces.select("object_id", "feature_id", "cd_code", *MEAN_SPEEDS, "area", fraction, "srid", "geom")
-
-
-def covered_shares(regions: DataFrame, covered_pieces: DataFrame) -> DataFrame:
-    """From the two results of ``covered_regions``, how much of each district has any service."""
-    covered = covered_pieces.groupBy("cd_code").agg(F.sum("area").alias("covered"))
-    area = zero_below(F.least(F.coalesce("covered", F.lit(0.0)), "area"), MIN_AREA)
-    return regions.join(covered, "cd_code", "left").select(
-        "cd_code",
-        F.col("area").alias("district_area"),
-        area.alias("covered_area"),
-        F.try_divide(area, "area").alias("covered_share"),
-    )
-
-
-def footprint_areas(coverage: DataFrame, footprints: DataFrame) -> DataFrame:
-    """Per layer and provider, the area of its features added up and the area of their union."""
-    by = ["layer_name", "provider"]
-    features = spread(usable_features(coverage, WEB_MERCATOR).select(*by, "srid", "geom"))
-    summed = spatial.with_area(spatial.reproject_layer(features, WEB_MERCATOR)).groupBy(*by).agg(
-        F.count("*").alias("feature_count"), F.sum("area").alias("summed_area")
-    )
-    united = footprints.groupBy(*by).agg(sum_or_zero("area").alias("footprint_area"))
-    area = F.least(F.coalesce("footprint_area", F.lit(0.0)), "summed_area")
-    return join_left(summed, united, by).withColumn("footprint_area", area)
-
-
-def blocks_served(coverage: DataFrame) -> DataFrame:
-    """Per layer and technology, and per layer in total, the features and their distinct blocks.
-
-    Blocks are counted with theta sketches. Each partition ships one sketch per group whatever its
-    size, and a layer's total is the union of its technologies' sketches.
-    """
-    sketch = F.theta_sketch_agg(F.xxhash64("block_code"), SKETCH_SIZE_LOG2).alias("blocks")
-    technologies = (
-        coverage.where("block_code IS NOT NULL")
-        .groupBy("layer_name", "technology")
-        .agg(F.count("*").alias("features"), sketch)
-    )
-    levels = [["layer_name", "technology"], ["layer_name"]]
-    return (
-        technologies.groupingSets(levels, "layer_name", "technology")
-        .agg(
-            (F.grouping("technology") == 1).alias("is_total"),
-            F.sum("features").alias("feature_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("blocks", SKETCH_SIZE_LOG2)).alias("block_estimate"),
-        )
-        .select("layer_name", "is_total", "technology", "feature_count", "block_estimate")
-    )
-
-
-def underserved_regions(districts: DataFrame, speeds: DataFrame, adequate: float = ADEQUATE_SPEED) -> DataFrame:
-    """Join neighbouring districts with slow or no service into regions, named by their lowest code.
-
-    ``speeds`` is the result of :func:`mean_speeds`. A district that is covered at an unknown speed
-    does not count as underserved.
-    """
-    too_slow = (rounded_download_speed() < adequate).eqNullSafe(True)
-    served = speeds.where((F.col("overlap_area") > 0) & ~too_slow)
-    underserved = checkpoint(districts.select("cd_code", "srid", "geom").join(served, "cd_code", "left_anti"))
-    links = spatial.adjacent_regions(underserved, "cd_code", measure_overlap=False)
-    members = checkpoint(
-        join_left(underserved.select("cd_code").distinct(), connected_components(links), ["cd_code"], ["node"])
-        .withColumn("component", F.coalesce("component", "cd_code"))
+    return pieces.select(
+        "object_id", "feature_id", "cd_code", *MEAN_SPEEDS, "area", fraction, "srid", "geom"
     )
-    region = {"region_code": F.min("cd_code"), "region_size": F.count("*")}
-    return with_group_summary(members, ["component"], region).drop("component")

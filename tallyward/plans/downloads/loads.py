@@ -2,17 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import parse_count
 from tallyward.operators.columns import HeaderStyle
-from tallyward.plans.settings import INTERMEDIATE, SET_ASIDE
+from tallyward.plans.outputs import Outputs
 from tallyward.runtime import checkpoint, collect_bounded, run_together, spread
 from tallyward.sources import delimited
-from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import GRADE_COLUMNS
 
 DASHBOARD_DATASETS = ("graduation", "career", "census_rates")
@@ -71,7 +69,9 @@ ABSENTEEISM_FILES = FileLayout(
     partition_by="academic_year",
     # From 2020 on the headers have spaces, and spell out the name that earlier files cut short.
     header_style="compact",
-    header_aliases={"ChronicAbsenteeismEligibleCumulativeEnrollment": "ChronicAbsenteeismEligibleCumula"},
+    header_aliases={
+        "ChronicAbsenteeismEligibleCumulativeEnrollment": "ChronicAbsenteeismEligibleCumula"
+    },
 )
 
 
@@ -82,76 +82,75 @@ def describe_files(downloads: DataFrame) -> DataFrame:
     return (
         delimited.split_records(files, keep_empty_files=True)
         .groupBy("file_id", "separator", width)
-        .agg((F.count("line") - F.count("problem")).alias("good_lines"), F.count("problem").alias("bad_lines"))
+        .agg(
+            (F.count("line") - F.count("problem")).alias("good_lines"),
+            F.count("problem").alias("bad_lines"),
+        )
     )
 
 
-def load_files(downloads: DataFrame, layout: FileLayout, output_dir: str) -> DataFrame:
+def load_files(downloads: DataFrame, layout: FileLayout, outputs: Outputs) -> DataFrame:
     """Stack the good lines of one dataset's files into a stored table, and return that table.
 
     Each year in the downloads replaces its stored year. Rejected files and bad lines are set aside
     with their reasons.
     """
-    spark = downloads.sparkSession
-    chosen = downloads.where(F.col("dataset") == layout.dataset)
-    files = delimited.with_layout(spread(chosen.select("file_id", "file_name", *layout.from_file, "body")))
+    files = _files_of(downloads, layout.dataset)
     if layout.header_style:
         files = delimited.restyle_header(files, layout.header_style, layout.header_aliases)
-
     lacking = F.array_except(F.lit(list(layout.required)), F.coalesce("header", F.array()))
     reason = F.concat(F.lit("lacks the columns "), F.array_join(lacking, ", ")).alias("reason")
-    rejected = files.where(F.array_size(lacking) > 0).select("file_id", "file_name", reason)
+    rejected = files.where(F.array_size(lacking) > 0)
     accepted = files.where(F.array_size(lacking) == 0)
-    headers = {name: header for header, (name, _) in layout.columns.items()}
-    texts = delimited.select_fields(accepted, headers, keep=["file_id", "line_no", *layout.from_file])
-    records = texts.withColumns(
-        {
-            name: parse_count(name, MAX_DIGITS).cast(dtype)
-            for name, dtype in layout.columns.values()
-            if dtype != "string"
-        }
-    )
-    table = StoredTable(spark, f"{output_dir}/{INTERMEDIATE}/{layout.dataset}_files", [layout.partition_by])
-    stored, *_ = run_together(
-        spark,
-        partial(table.replace_partitions, records),
-        partial(_set_aside, rejected, output_dir, f"{layout.dataset}_files"),
-        partial(_set_aside, _bad_lines(accepted), output_dir, f"{layout.dataset}_lines"),
+
+    name = layout.dataset
+    table = outputs.table(f"intermediate/{name}_files", partition_by=[layout.partition_by])
+    set_aside = {
+        f"set_aside/{name}_files": rejected.select("file_id", "file_name", reason),
+        f"set_aside/{name}_lines": _bad_lines(accepted),
+    }
+    stored, _ = run_together(
+        outputs.spark,
+        lambda: table.replace_partitions(_records(accepted, layout)),
+        lambda: outputs.replace_all(set_aside),
     )
     return stored
 
 
+def _records(files: DataFrame, layout: FileLayout) -> DataFrame:
+    headers = {name: header for header, (name, _) in layout.columns.items()}
+    numbers = {
+        name: parse_count(name, MAX_DIGITS).cast(dtype)
+        for name, dtype in layout.columns.values()
+        if dtype != "string"
+    }
+    keep = ["file_id", "line_no", *layout.from_file]
+    return delimited.select_fields(files, headers, keep).withColumns(numbers)
+
+
 def load_undeclared_files(
-    downloads: DataFrame, output_dir: str, datasets: Sequence[str] = DASHBOARD_DATASETS
+    downloads: DataFrame, outputs: Outputs, datasets: Sequence[str] = DASHBOARD_DATASETS
 ) -> DataFrame:
     """Store one table per dataset under detected names and types, and return what was detected."""
-    spark = downloads.sparkSession
-
-    def files_of(*names: str) -> DataFrame:
-        chosen = downloads.where(F.col("dataset").isin(*names)).select("dataset", "file_id", "file_name", "body")
-        return delimited.restyle_header(delimited.with_layout(spread(chosen)), "dotted")
-
-    files = files_of(*datasets)
+    files = delimited.restyle_header(_files_of(downloads, *datasets), "dotted")
     detected = checkpoint(delimited.detect_column_types(files, ["dataset"]))
     columns = collect_bounded(detected, delimited.MAX_COLUMNS, "columns")
+    tables = {
+        f"intermediate/{dataset}_files": delimited.typed_records(
+            files.where(F.col("dataset") == dataset),
+            [column for column in columns if column.dataset == dataset],
+            keep=["file_id", "line_no"],
+        )
+        for dataset in datasets
+    }
+    outputs.replace_all({**tables, "set_aside/dashboard_lines": _bad_lines(files)})
+    return detected.drop("max_length", "usual_place")
 
-    def store(dataset: str) -> None:
-        own = [column for column in columns if column.dataset == dataset]
-        records = delimited.typed_records(files_of(dataset), own, keep=["file_id", "line_no"])
-        StoredTable(spark, f"{output_dir}/{INTERMEDIATE}/{dataset}_files").replace(records)
 
-    run_together(
-        spark,
-        *[partial(store, dataset) for dataset in datasets],
-        partial(_set_aside, _bad_lines(files), output_dir, "dashboard_lines"),
-    )
-    return detected.select("dataset", "column_name", "column_type", "file_count", "value_count", "missing_count")
+def _files_of(downloads: DataFrame, *datasets: str) -> DataFrame:
+    return delimited.with_layout(spread(downloads.where(F.col("dataset").isin(*datasets))))
 
 
 def _bad_lines(files: DataFrame) -> DataFrame:
     bad = delimited.split_records(files).where("problem IS NOT NULL")
     return bad.selectExpr("file_id", "file_name", "line_no", "problem AS reason", "line")
-
-
-def _set_aside(rows: DataFrame, output_dir: str, name: str) -> None:
-    StoredTable(rows.sparkSession, f"{output_dir}/{SET_ASIDE}/{name}").replace(rows)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.columns import drop_columns
 from tallyward.plans.downloads import loads
-from tallyward.session import output_folder
+from tallyward.plans.outputs import Outputs
 from tallyward.sources.tables import read_table
 
 
@@ -13,20 +13,26 @@ def delimited_files_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.describe_files(read_table(spark, data_dir, "raw_files"))
 
 
-def enrollment_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrollment_files_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the enrollment downloads by year, and list their rows with the first and last grade."""
     downloads = read_table(spark, data_dir, "raw_files")
-    stored = loads.load_files(downloads, loads.ENROLLMENT_FILES, output_folder(spark, output_dir))
+    stored = loads.load_files(downloads, loads.ENROLLMENT_FILES, Outputs(spark, output_dir))
     return drop_columns(stored, "district", ("gr_1", "gr_11"), "ungr_sec")
 
 
-def absenteeism_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def absenteeism_files_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the absence downloads by academic year, although their headers changed over time."""
     downloads = read_table(spark, data_dir, "raw_files")
-    return loads.load_files(downloads, loads.ABSENTEEISM_FILES, output_folder(spark, output_dir))
+    return loads.load_files(downloads, loads.ABSENTEEISM_FILES, Outputs(spark, output_dir))
 
 
-def dashboard_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_files_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the graduation, career and census-rate downloads, and list their detected columns."""
     downloads = read_table(spark, data_dir, "raw_files")
-    return loads.load_undeclared_files(downloads, output_folder(spark, output_dir))
+    return loads.load_undeclared_files(downloads, Outputs(spark, output_dir))

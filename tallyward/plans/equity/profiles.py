@@ -51,7 +51,9 @@ def district_equity_profile(
         .groupBy(district_of_school())
         .agg(enrolled.alias("enrolled"), F.try_divide(latino, enrolled).alias("latino_share"))
     )
-    absent = all_student_counts(absenteeism.where(F.col("academic_year") == school_year), district_of_school())
+    absent = all_student_counts(
+        absenteeism.where(F.col("academic_year") == school_year), district_of_school()
+    )
     homeless = filter_rows(homeless_panel, agg_level="district", school_year=school_year).select(
         F.col("cds").alias("cd_code"), all_races().alias("homeless_students")
     )
@@ -72,19 +74,18 @@ def district_equity_profile(
 
 def homeless_student_rate(homeless_panel: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Homeless students per thousand enrolled, by ethnic code, wherever both figures exist."""
-    reported = pivot_longer(
-        homeless_panel.select(*REPORT_KEY, start_year("school_year"), *ETHNIC_CODES),
-        *ETHNIC_CODES,
-        names_to="race",
-        values_to="students",
-    ).withColumn("ethnic", decode_levels("race", ETHNIC_CODES))
     enrolled = (
         enrollment_by_area(enrollment)
         .where("area_level != 'state'")
-        .select(F.col("area_level").alias("agg_level"), F.col("area_code").alias("cds"), start_year("file_year"), "ethnic", "enrolled")
+        .withColumnsRenamed({"area_level": "agg_level", "area_code": "cds"})
+        .select("*", start_year("file_year"))
     )
-    return reported.join(enrolled, ["agg_level", "cds", "start_year", "ethnic"]).selectExpr(
-        *REPORT_KEY, "ethnic", "students", "enrolled", "try_divide(1000 * students, enrolled) AS per_thousand"
+    return (
+        pivot_longer(homeless_panel, *ETHNIC_CODES, names_to="race", values_to="students")
+        .select("*", start_year("school_year"), decode_levels("race", ETHNIC_CODES).alias("ethnic"))
+        .join(enrolled, ["agg_level", "cds", "start_year", "ethnic"])
+        .select(*REPORT_KEY, "ethnic", "students", "enrolled")
+        .withColumn("per_thousand", F.try_divide(1000 * F.col("students"), "enrolled"))
     )
 
 
@@ -92,6 +93,7 @@ def absenteeism_by_speed_tier(absenteeism: DataFrame, speeds: DataFrame) -> Data
     """Chronic absence per year and speed tier of the district; "unknown" without a mean speed."""
     speed = rounded_download_speed()
     tier = case_when([(speed >= lowest, name) for name, lowest in SPEED_TIERS.items()], "unknown")
-    districts = all_student_counts(absenteeism, district_of_school()).join(speeds, "cd_code", "left")
+    districts = all_student_counts(absenteeism, district_of_school())
+    tiered = districts.join(speeds, "cd_code", "left").withColumn("speed_tier", tier)
     counted = F.count("cd_code").alias("district_count")
-    return pooled_rates(districts, ["academic_year", tier.alias("speed_tier")], [counted])
+    return pooled_rates(tiered, ["academic_year", "speed_tier"], also=[counted])

@@ -7,27 +7,28 @@ from tallyward.plans.broadband.speeds import mean_speeds, read_layers
 from tallyward.plans.equity import profiles
 from tallyward.plans.reports.counts import counts_panel
 from tallyward.plans.reports.pages import read_pages
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import read_table, read_tables
 
 
-def district_equity_profile(spark: SparkSession, data_dir: str, school_year: str = profiles.PROFILE_YEAR) -> DataFrame:
-    """Per district, enrollment, chronic absence, student homelessness and broadband side by side."""
+def district_equity_profile(
+    spark: SparkSession, data_dir: str, school_year: str = profiles.PROFILE_YEAR
+) -> DataFrame:
+    """Each district's enrollment, chronic absence, homeless students and broadband speed."""
     districts, coverage = read_layers(spark, data_dir)
-    fetches = read_table(spark, data_dir, "report_pages")
+    enrollment, absenteeism, fetches = read_tables(
+        spark, data_dir, "enrollment", "absenteeism", "report_pages"
+    )
+    pages = read_pages(filter_rows(fetches, agg_level="district", school_year=school_year))
+    speeds = mean_speeds(districts, coverage)
     return profiles.district_equity_profile(
-        districts,
-        read_table(spark, data_dir, "enrollment"),
-        read_table(spark, data_dir, "absenteeism"),
-        counts_panel(read_pages(filter_rows(fetches, agg_level="district", school_year=school_year))),
-        mean_speeds(districts, coverage),
-        school_year,
+        districts, enrollment, absenteeism, counts_panel(pages), speeds, school_year
     )
 
 
 def homeless_student_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homeless students per thousand enrolled, by race, for every county, district and school."""
-    panel = counts_panel(read_pages(read_table(spark, data_dir, "report_pages")))
-    return profiles.homeless_student_rate(panel, read_table(spark, data_dir, "enrollment"))
+    fetches, enrollment = read_tables(spark, data_dir, "report_pages", "enrollment")
+    return profiles.homeless_student_rate(counts_panel(read_pages(fetches)), enrollment)
 
 
 def absenteeism_by_speed_tier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ def rent_lookup(persons: DataFrame) -> DataFrame:
     return broadcast_if_small(area_median_rent(persons).select(*AREA, "amgr"))
 
 
-def adjusted_poverty(persons: DataFrame, rents: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def adjusted_poverty(
+    persons: DataFrame, rents: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add ``poverty_adj`` and ``poverty_head_adj``: poverty ratios under the local cost of housing.
 
     The housing share of the poverty line is scaled by the area's rent over the national rent. All
@@ -138,11 +140,12 @@ def doubled_up_categories(persons: DataFrame) -> DataFrame:
 
 
 def in_any_category() -> Column:
+    """Whether a person would be doubled up if they were poor."""
     return F.expr(" OR ".join(CATEGORIES))
 
 
 def demographic_groups(persons: DataFrame) -> DataFrame:
-    """Add ``race_comb``, one of ``RACE_GROUPS`` with Hispanic origin first, and ``student_aged``."""
+    """Add ``race_comb``, in which Hispanic origin goes before race, and ``student_aged``."""
     by_race = [(F.col("race").isin(*codes), group) for group, codes in RACE_CODES.items()]
     return persons.withColumns(
         {
@@ -161,7 +164,8 @@ def classify_doubled_up(
     poverty gives 0 for a person in no category, and null for a person in one.
     """
     rents = rent_lookup(persons) if rents is None else rents
-    described = demographic_groups(doubled_up_categories(adjusted_poverty(persons, rents, settings)))
+    adjusted = adjusted_poverty(persons, rents, settings)
+    described = demographic_groups(doubled_up_categories(adjusted))
     poor = is_poor(settings.poverty_threshold)
     flags = {
         "poor": poor,

@@ -6,7 +6,7 @@ be classified makes the estimate of their group null, so that a gap never reads
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions import divide, finite_or_null, strip_pattern, sum_or_zero
@@ -24,7 +24,6 @@ from tallyward.operators.estimation import (
     total_estimate,
 )
 from tallyward.operators.reshape import pivot_longer
-from tallyward.operators.shares import with_group_summary
 from tallyward.plans.housing.classification import (
     CATEGORY_FLAGS,
     SCHOOL_AGES,
@@ -72,7 +71,9 @@ def county_moments(design: SurveyDesign) -> DataFrame:
     return design.with_sizes(moments)
 
 
-def doubled_up_counts(moments: DataFrame, counties: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def doubled_up_counts(
+    moments: DataFrame, counties: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Doubled-up people per year, county and race, and statewide under the state's name.
 
     A county row needs a named county and a total other than 0. State rows count everyone.
@@ -121,7 +122,9 @@ def weighted_population_totals(design: SurveyDesign) -> DataFrame:
     """People per year, race and age group, with rows labelled "All" over either or both."""
     age_group = F.when(F.col("student_aged") == 1, "school_age").otherwise("other_age")
     by = ["survey_year", "race_comb", age_group.alias("age_group")]
-    cells = design.with_sizes(survey_moments(demographic_groups(design.rows), by, design.weight, F.lit(1)))
+    cells = design.with_sizes(
+        survey_moments(demographic_groups(design.rows), by, design.weight, F.lit(1))
+    )
     levels = {"race_comb": "All", "age_group": "All"}
     return (
         with_total_rows(cells, ["survey_year", "n"], levels, merged_moments(cells))
@@ -133,7 +136,9 @@ def weighted_population_totals(design: SurveyDesign) -> DataFrame:
 def overcrowding_rate(design: SurveyDesign) -> DataFrame:
     """Per survey area, the share of household members who live in an overcrowded home."""
     members = survey_domain(design, "bedrooms > 0").transform(overcrowding)
-    rates = survey_ratio(members, ["statefip", "puma"], F.col("overcrowded").cast("int"), F.lit(1), "rate")
+    rates = survey_ratio(
+        members, ["statefip", "puma"], F.col("overcrowded").cast("int"), F.lit(1), "rate"
+    )
     return rates.withColumn("rate", finite_or_null("rate"))
 
 
@@ -160,14 +165,17 @@ def doubled_up_by_category(design: SurveyDesign) -> DataFrame:
         flags = persons.select("survey_year", "race_comb", design.weight, *CATEGORY_FLAGS)
         return pivot_longer(flags, *CATEGORY_FLAGS, names_to="category", values_to="flag")
 
-    unknown = sum_or_zero(F.when(F.col("flag").isNull(), F.col(design.weight))).alias("unknown_weight")
+    unknown = sum_or_zero(F.when(F.col("flag").isNull(), F.col(design.weight)))
     totals = survey_total(
-        design.transform(by_category), ["race_comb", "category"], "flag", skip_nulls=True, also=[unknown]
+        design.transform(by_category),
+        ["race_comb", "category"],
+        "flag",
+        skip_nulls=True,
+        also=[unknown.alias("unknown_weight")],
     )
     race = ["survey_year", "race_comb"]
-    return with_group_summary(totals, race, {"of_race": F.sum("total")}, small_groups=True).select(
-        *race, "category", "total", "total_se", "unknown_weight", F.try_divide("total", "of_race").alias("share")
-    )
+    share = F.try_divide("total", F.sum("total").over(Window.partitionBy(*race))).alias("share")
+    return totals.select(*race, "category", "total", "total_se", "unknown_weight", share)
 
 
 def doubled_up_households(classified: DataFrame) -> DataFrame:
@@ -177,24 +185,28 @@ def doubled_up_households(classified: DataFrame) -> DataFrame:
     out. ``undetermined`` ones host nobody for certain, but have a member who cannot be classified.
     """
     place = ["survey_year", "countyfip", "ownershp"]
-    of_head = [F.max(F.when(F.col("pernum") == 1, F.col(name))).alias(name) for name in (*place, "hhwt")]
     households = classified.groupBy("serial").agg(
-        *of_head,
+        *[F.expr(f"max(IF(pernum = 1, {name}, NULL)) AS {name}") for name in (*place, "hhwt")],
         F.expr("any(doubledup <=> 1) AS hosts"),
         F.expr("any(doubledup <=> 1 AND student_aged = 1) AS hosts_child"),
         F.expr("any(doubledup IS NULL) AS has_unknown"),
     )
-    counted = {
-        "households": "true",
-        "hosting": "hosts",
-        "hosting_children": "hosts_child",
-        "undetermined": "has_unknown AND NOT hosts",
-    }
-    sums = [sum_or_zero(F.when(F.expr(test), F.col("hhwt"))).alias(name) for name, test in counted.items()]
-    return households.where("ownershp != 0").groupBy(*place).agg(F.count("*").alias("sample_size"), *sums)
+    return (
+        households.where("ownershp != 0")
+        .groupBy(*place)
+        .agg(
+            F.expr("count(*) AS sample_size"),
+            F.expr("sum(hhwt) AS households"),
+            F.expr("sum(IF(hosts, hhwt, 0)) AS hosting"),
+            F.expr("sum(IF(hosts_child, hhwt, 0)) AS hosting_children"),
+            F.expr("sum(IF(has_unknown AND NOT hosts, hhwt, 0)) AS undetermined"),
+        )
+    )
 
 
-def poverty_threshold_sweep(classified: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
+def poverty_threshold_sweep(
+    classified: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS
+) -> DataFrame:
     """Doubled-up totals and multipliers per year and race under several thresholds, in one pass."""
     weight = (is_poor(F.col("threshold")) & F.col("in_category")).cast("bigint") * F.col("perwt")
     trials = classified.withColumn("in_category", in_any_category()).withColumn(

@@ -37,14 +37,11 @@ def rake_person_weights(
 
 
 def smoothed_county_multipliers(multipliers: DataFrame) -> DataFrame:
-    """County multipliers shrunk towards the level of their year and race, so that all are usable."""
-    return shrink_estimates(multipliers, ["survey_year", "race_comb"], "mult", "mult_se").selectExpr(
-        "survey_year",
-        "countyfip",
-        "race_comb",
-        "informative",
-        "pooled AS pooled_mult",
-        "smoothed AS smoothed_mult",
+    """County multipliers made usable by shrinking them towards the level of their year and race."""
+    return (
+        shrink_estimates(multipliers, ["survey_year", "race_comb"], "mult", "mult_se")
+        .withColumnsRenamed({"pooled": "pooled_mult", "smoothed": "smoothed_mult"})
+        .drop("mult", "mult_se")
     )
 
 
@@ -57,7 +54,9 @@ def doubled_up_propensity(
     the coefficients. All years are pooled, and persons who cannot be classified are left out.
     """
     youngest, *older = AGE_BANDS
-    age_band = case_when([(F.col("age") >= AGE_BANDS[band], band) for band in reversed(older)], youngest)
+    age_band = case_when(
+        [(F.col("age") >= AGE_BANDS[band], band) for band in reversed(older)], youngest
+    )
     # Unclassified persons are skipped by the sums. A filter would repeat all the rules once more.
     weight = "sum(IF(doubledup IS NULL, NULL, perwt))"
     kinds = checkpoint(

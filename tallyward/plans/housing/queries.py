@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tallyward.operators.distributions import weighted_quantiles
 from tallyward.operators.estimation import SurveyDesign
 from tallyward.plans.housing import classification, estimates, homelessness, models, release
+from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports import counts
-from tallyward.plans.settings import CHECKS, DEFAULTS, MODELS, Settings
+from tallyward.plans.settings import DEFAULTS, Settings
 from tallyward.runtime import checkpoint, run_together, small_table
-from tallyward.session import output_folder
-from tallyward.sources.store import StoredTable, csv_table
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +35,13 @@ def approx_rent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rents.select(*by, F.col("total_weight").alias("households"), *quartiles)
 
 
-def adjusted_poverty(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def adjusted_poverty(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each person's and household head's poverty ratio, rescaled for local rents and tenure."""
     persons = read_table(spark, data_dir, "persons")
-    adjusted = classification.adjusted_poverty(persons, classification.rent_lookup(persons), settings)
+    rents = classification.rent_lookup(persons)
+    adjusted = classification.adjusted_poverty(persons, rents, settings)
     return adjusted.select("person_id", "adjustment", "poverty_adj", "poverty_head_adj")
 
 
@@ -50,7 +52,9 @@ def doubled_up_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("person_id", *flags)
 
 
-def classify_doubled_up(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def classify_doubled_up(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether each person is doubled up and why, with their race group and school age."""
     described = ["person_id", "survey_year", "race_comb", "student_aged"]
     flags = ["poor", *classification.CATEGORY_FLAGS, "doubledup"]
@@ -65,16 +69,18 @@ def weighted_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overcrowding_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per survey area, the share of people at more than two persons per bedroom."""
-    return estimates.overcrowding_rate(estimates.person_design(read_table(spark, data_dir, "persons")))
+    design = estimates.person_design(read_table(spark, data_dir, "persons"))
+    return estimates.overcrowding_rate(design)
 
 
 def doubled_up_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Doubled-up people by county and race. Stores them and both multiplier tables as CSV."""
-    persons, counties = (read_table(spark, data_dir, name) for name in ("persons", "counties"))
-    outputs = release.run_microdata_job(persons, counties, output_folder(spark, output_dir), settings)
-    return outputs["doubled_up_counts"]
+    persons, counties = read_tables(spark, data_dir, "persons", "counties")
+    outputs = Outputs(spark, output_dir)
+    release.run_microdata_job(persons, counties, outputs, settings)
+    return outputs.table(release.DOUBLED_UP_COUNTS).read()
 
 
 def student_multipliers(
@@ -82,8 +88,8 @@ def student_multipliers(
 ) -> DataFrame:
     """By race, doubled-up people per doubled-up person of school age. Stored as CSV."""
     moments = estimates.county_moments(_classified(spark, data_dir, settings))
-    path = release.output_path(output_folder(spark, output_dir), "student_multipliers")
-    return csv_table(spark, path).replace(estimates.student_multipliers(moments))
+    stored = Outputs(spark, output_dir).table(release.STUDENT_MULTIPLIERS, file_format="csv")
+    return stored.replace(estimates.student_multipliers(moments))
 
 
 def county_multipliers(
@@ -91,43 +97,57 @@ def county_multipliers(
 ) -> DataFrame:
     """The student multipliers of each county, to show how much they vary. Stored as CSV."""
     moments = estimates.county_moments(_classified(spark, data_dir, settings))
-    path = release.output_path(output_folder(spark, output_dir), "county_multipliers")
-    return csv_table(spark, path).replace(estimates.county_multipliers(moments))
+    stored = Outputs(spark, output_dir).table(release.COUNTY_MULTIPLIERS, file_format="csv")
+    return stored.replace(estimates.county_multipliers(moments))
 
 
-def smoothed_county_multipliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def smoothed_county_multipliers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """County multipliers made usable by shrinking them towards their race's common level."""
     moments = estimates.county_moments(_classified(spark, data_dir, settings))
     return models.smoothed_county_multipliers(estimates.county_multipliers(moments))
 
 
-def replicate_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def replicate_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Doubled-up totals with standard errors from the replicate weights and from linearisation."""
     return estimates.replicate_totals(_classified(spark, data_dir, settings))
 
 
-def replicate_multipliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def replicate_multipliers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The student multipliers with standard errors from the replicate weights."""
     return estimates.replicate_multipliers(_classified(spark, data_dir, settings))
 
 
-def doubled_up_children(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def doubled_up_children(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Doubled-up school-age children per county, with 90 percent margins of error."""
     counties = read_table(spark, data_dir, "counties")
     return estimates.doubled_up_children(_classified(spark, data_dir, settings), counties)
 
 
-def doubled_up_by_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def doubled_up_by_category(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which household relationships make up the doubled-up people of each race."""
     return estimates.doubled_up_by_category(_classified(spark, data_dir, settings))
 
 
-def doubled_up_households(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def doubled_up_households(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many households host someone who is doubled up, by county and tenure."""
     return estimates.doubled_up_households(_classified(spark, data_dir, settings).rows)
 
 
-def poverty_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def poverty_threshold_sweep(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How doubled-up totals and student multipliers move with the poverty threshold."""
     return estimates.poverty_threshold_sweep(_classified(spark, data_dir, settings).rows)
 
@@ -137,22 +157,21 @@ def doubled_up_propensity(
 ) -> DataFrame:
     """The modelled chance of being doubled up for each kind of person. Stores the coefficients."""
     kinds, coefficients = models.doubled_up_propensity(_classified(spark, data_dir, settings).rows)
-    path = f"{output_folder(spark, output_dir)}/{MODELS}/doubled_up_propensity"
-    StoredTable(spark, path).replace(coefficients)
+    Outputs(spark, output_dir).replace("models/doubled_up_propensity", coefficients)
     return kinds
 
 
 def rake_person_weights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Person weights calibrated to the census by county and race. Stores how well they converged."""
-    persons, counties = (read_table(spark, data_dir, name) for name in ("persons", "counties"))
-    raking = models.rake_person_weights(persons, counties, tidy_population(spark, data_dir, settings), settings)
-    log.info("raking took %d iterations and left a gap of %g", raking.iterations, raking.largest_gap)
-    report = small_table(
-        spark, [(raking.iterations, raking.largest_gap)], {"iterations": "int", "largest_gap": "double"}
-    )
-    csv_table(spark, f"{output_folder(spark, output_dir)}/{CHECKS}/raking").replace(report)
+    """Person weights calibrated to the census by county and race. Stores the remaining gap."""
+    persons, counties = read_tables(spark, data_dir, "persons", "counties")
+    population = tidy_population(spark, data_dir, settings)
+    raking = models.rake_person_weights(persons, counties, population, settings)
+    outcome = (raking.iterations, raking.largest_gap)
+    log.info("raking took %d iterations and left a relative gap of %g", *outcome)
+    report = small_table(spark, [outcome], {"iterations": "int", "largest_gap": "double"})
+    Outputs(spark, output_dir).replace("checks/raking", report, file_format="csv")
     return raking.rows
 
 
@@ -161,7 +180,9 @@ def tidy_population(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return homelessness.tidy_population(read_table(spark, data_dir, "county_population"), settings)
 
 
-def tidy_student_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tidy_student_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Homeless students in the seven census groups, one row per county and race."""
     return homelessness.tidy_student_counts(_homeless_counts(spark, data_dir, settings))
 
@@ -170,15 +191,20 @@ def estimate_homeless(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimated homeless people per county and race. Published as a named table and as CSV."""
-    return release.publish_estimate(_estimate(spark, data_dir, settings), output_folder(spark, output_dir))
+    estimate = _estimate(spark, data_dir, settings)
+    return release.publish_estimate(estimate, Outputs(spark, output_dir))
 
 
-def homeless_estimates_by_county(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def homeless_estimates_by_county(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The homeless estimates laid out for a spreadsheet or a map: one wide row per county."""
     return homelessness.estimates_by_county(_estimate(spark, data_dir, settings))
 
 
-def homeless_disparity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def homeless_disparity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How over-represented each race is among homeless people, with counties ranked per race."""
     return homelessness.homeless_disparity(_estimate(spark, data_dir, settings), settings)
 
@@ -187,10 +213,9 @@ def estimate_with_county_multipliers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How the homeless estimate moves when a county's own multiplier replaces the state's."""
-    moments = _moments_of_survey_year(spark, data_dir, settings)
-    counties = read_table(spark, data_dir, "counties")
+    moments, students, counties = _estimate_inputs(spark, data_dir, settings)
     return homelessness.estimate_with_county_multipliers(
-        tidy_student_counts(spark, data_dir, settings),
+        homelessness.tidy_student_counts(students),
         estimates.student_multipliers(moments),
         estimates.label_geography(estimates.county_multipliers(moments), counties),
         settings,
@@ -204,7 +229,7 @@ def housing_release_run(
 
     The first sitting ends after the microdata job, the longest stage, and the second resumes.
     """
-    folder = output_folder(spark, output_dir)
+    folder = Outputs(spark, output_dir).folder
     release.run_release(spark, data_dir, folder, settings, stop_after="microdata")
     release.run_release(spark, data_dir, folder, settings)
     return release.summarize_release(spark, folder)
@@ -214,27 +239,34 @@ def _classified(spark: SparkSession, data_dir: str, settings: Settings) -> Surve
     return estimates.classified_design(read_table(spark, data_dir, "persons"), settings)
 
 
-def _moments_of_survey_year(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """Years are separate samples, so the others need not even be read."""
-    persons = read_table(spark, data_dir, "persons").where(F.col("survey_year") == settings.survey_year)
-    return checkpoint(estimates.county_moments(estimates.classified_design(persons, settings)))
-
-
 def _homeless_counts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     pages = counts.read_county_pages(read_table(spark, data_dir, "report_pages"), settings)
     return counts.homeless_counts(pages, settings)
 
 
-def _estimate(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    moments, students = run_together(
+def _estimate_inputs(spark: SparkSession, data_dir: str, settings: Settings) -> list[DataFrame]:
+    """The county moments, the homeless student counts and the gazetteer, prepared side by side."""
+
+    def moments() -> DataFrame:
+        # Years are separate samples, so the other ones need not even be read.
+        persons = read_table(spark, data_dir, "persons")
+        sample = persons.where(F.col("survey_year") == settings.survey_year)
+        return checkpoint(estimates.county_moments(estimates.classified_design(sample, settings)))
+
+    return run_together(
         spark,
-        lambda: _moments_of_survey_year(spark, data_dir, settings),
+        moments,
         lambda: checkpoint(_homeless_counts(spark, data_dir, settings)),
+        lambda: read_table(spark, data_dir, "counties"),
     )
+
+
+def _estimate(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    moments, students, counties = _estimate_inputs(spark, data_dir, settings)
     return release.estimate_from(
         students,
         read_table(spark, data_dir, "county_population"),
         estimates.student_multipliers(moments),
-        estimates.doubled_up_counts(moments, read_table(spark, data_dir, "counties"), settings),
+        estimates.doubled_up_counts(moments, counties, settings),
         settings,
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions import decode_levels, parse_count, parse_percent, row_sum, sum_or_zero
 from tallyward.operators.aggregates import ratio_of_sums, weighted_mean
+from tallyward.operators.columns import filter_rows
 from tallyward.operators.reshape import pivot_longer
 from tallyward.plans.reports.pages import REPORT_KEY, newest_usable_pages, read_pages
 from tallyward.plans.settings import COUNTY_DIGITS, DEFAULTS, DISTRICT_DIGITS, Settings
@@ -29,11 +30,14 @@ LABEL_CELL = 0
 HOMELESS_CELL = 2
 DWELLING_CELLS = range(3, 8)
 
+PARENT_LEVELS = {"county": "state", "district": "county", "school": "district"}
+REPEATED_DIGITS = {"state": 0, "county": COUNTY_DIGITS, "district": DISTRICT_DIGITS}
+
 
 def read_county_pages(fetches: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The state and county pages of the chosen school year. No other page is parsed."""
-    chosen = (F.col("school_year") == settings.school_year) & F.col("agg_level").isin("state", "county")
-    return read_pages(fetches.where(chosen))
+    wide_areas = F.col("agg_level").isin("state", "county")
+    return read_pages(filter_rows(fetches, wide_areas, school_year=settings.school_year))
 
 
 def with_race_counts(pages: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ def counts_panel(pages: DataFrame) -> DataFrame:
 
 def homeless_counts(county_pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The counts of each county, and of the state from its own page: it is not their sum."""
-    return counts_panel(county_pages).select("agg_level", "cds", _county_name(settings), *RACE_LABELS)
+    panel = counts_panel(county_pages)
+    return panel.select("agg_level", "cds", _county_name(settings), *RACE_LABELS)
 
 
 def dwelling_shares(county_pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,7 +72,9 @@ def dwelling_shares(county_pages: DataFrame, settings: Settings = DEFAULTS) -> D
         F.get("cells", place).alias(f"dwelling_{number}")
         for number, place in enumerate(DWELLING_CELLS, start=1)
     ]
-    rows = newest_usable_pages(county_pages).select("*", F.posexplode("rows").alias("place", "cells"))
+    rows = newest_usable_pages(county_pages).select(
+        "*", F.posexplode("rows").alias("place", "cells")
+    )
     return rows.select(
         "agg_level",
         "cds",
@@ -84,16 +91,15 @@ def _county_name(settings: Settings) -> Column:
 
 
 def dwelling_mix_by_race(pages: DataFrame) -> DataFrame:
-    """Per level, year, row label and dwelling, the mean percentage weighted by homeless students."""
+    """Per level, year, row label and dwelling, the percentage weighted by homeless students."""
     percentages = F.array(*[parse_percent(F.get("cells", place)) for place in DWELLING_CELLS])
-    rows = newest_usable_pages(pages).select("agg_level", "school_year", F.explode("rows").alias("cells"))
     cells = (
-        rows.withColumns(
-            {"race_label": F.get("cells", LABEL_CELL), "students": parse_count(F.get("cells", HOMELESS_CELL))}
-        )
-        .where("students > 0")
+        newest_usable_pages(pages)
+        .select("agg_level", "school_year", F.explode("rows").alias("cells"))
+        .withColumn("race_label", F.get("cells", LABEL_CELL))
+        .withColumn("students", parse_count(F.get("cells", HOMELESS_CELL)))
         .select("*", F.posexplode(percentages).alias("place", "mean_percent"))
-        .where("mean_percent IS NOT NULL")
+        .where("students > 0 AND mean_percent IS NOT NULL")
         .withColumn("dwelling_no", F.col("place") + 1)
     )
     sizes = [F.count("*").alias("cell_count"), F.sum("students").alias("students")]
@@ -121,32 +127,31 @@ def homeless_share_by_year(panel: DataFrame, group: str = "latino") -> DataFrame
     """One group's percentage of all homeless students per year, pooled within each level."""
     counted = panel.withColumn("total", all_races())
     areas = F.count("*").alias("areas")
-    return ratio_of_sums(counted, ["school_year", "agg_level"], group, "total", "percentage", 100, [areas])
+    return ratio_of_sums(
+        counted, ["school_year", "agg_level"], group, "total", "percentage", 100, [areas]
+    )
 
 
 def report_reconciliation(panel: DataFrame) -> DataFrame:
-    """Each report's counts against the sum of the reports one level below it, where there are any."""
+    """Each report's counts against the sum of the reports one level below it, if any."""
     counts = checkpoint(panel.select(*REPORT_KEY, *RACE_LABELS))
-    # A parent and its children are matched on the parent's level and on as much of its code as the
-    # children repeat. The state's code is not repeated at all.
-    parents = {"county": ("state", 0), "district": ("county", COUNTY_DIGITS), "school": ("district", DISTRICT_DIGITS)}
-    parent_level = decode_levels("agg_level", {child: level for child, (level, _) in parents.items()})
-    shared_digits = decode_levels("agg_level", {child: digits for child, (_, digits) in parents.items()})
-    long = pivot_longer(counts, *RACE_LABELS, names_to="race", values_to="published")
+    by_race = pivot_longer(counts, *RACE_LABELS, names_to="race", values_to="published")
+    # A parent is found by its level and by the start of its code that its children repeat.
+    key = ["agg_level", "stem", "school_year", "race"]
     children = (
-        long.where(F.col("agg_level").isin(*parents))
-        .groupBy(parent_level.alias("agg_level"), F.left("cds", shared_digits).alias("stem"), "school_year", "race")
+        by_race.withColumn("agg_level", decode_levels("agg_level", PARENT_LEVELS))
+        .withColumn("stem", F.left("cds", decode_levels("agg_level", REPEATED_DIGITS)))
+        .groupBy(*key)
         .agg(
             F.count("*").alias("child_count"),
             F.count_if(F.col("published").isNull()).alias("hidden_count"),
             sum_or_zero("published").alias("child_sum"),
         )
     )
-    reports = long.where(F.col("agg_level").isin(*[level for level, _ in parents.values()]))
     return (
-        reports.withColumn("stem", F.expr("IF(agg_level = 'state', '', cds)"))
-        .join(children, ["agg_level", "stem", "school_year", "race"])
-        .selectExpr(
-            *REPORT_KEY, "race", "published", "child_count", "hidden_count", "child_sum", "child_sum - published AS gap"
-        )
+        by_race.where(F.col("agg_level").isin(*PARENT_LEVELS.values()))
+        .withColumn("stem", F.expr("IF(agg_level = 'state', '', cds)"))
+        .join(children, key)
+        .select(*REPORT_KEY, "race", "published", "child_count", "hidden_count", "child_sum")
+        .withColumn("gap", F.col("child_sum") - F.col("published"))
     )

@@ -29,7 +29,8 @@ HTTP_OK = 200
 def report_cells(fetches: DataFrame) -> DataFrame:
     """Every data cell of both report tables with its header, whatever the status of the fetch."""
     tables = extract_html_tables(spread(fetches.select("page_id", "html")), "html", TABLE_IDS)
-    return table_cells(pivot_longer(tables, *TABLE_IDS, names_to="table_kind", values_to="table"), "table")
+    by_kind = pivot_longer(tables, *TABLE_IDS, names_to="table_kind", values_to="table")
+    return table_cells(by_kind, "table")
 
 
 def read_pages(fetches: DataFrame) -> DataFrame:
@@ -67,6 +68,7 @@ def unusable_pages(pages: DataFrame) -> DataFrame:
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
+    """The fetches without a problem."""
     return pages.where(F.col("problem").isNull()).drop("problem")
 
 
@@ -101,16 +103,25 @@ def report_requests(
 ) -> DataFrame:
     """Every report to request, with its ``fetch_state`` so far: done, failed or pending."""
     code = F.col("cds_code")
-    own_areas = F.create_map(F.lit("district"), code.substr(1, DISTRICT_DIGITS), F.lit("school"), code)
+    own_areas = F.create_map(
+        F.lit("district"), code.substr(1, DISTRICT_DIGITS), F.lit("school"), code
+    )
     local = enrollment.select(F.explode(own_areas).alias("agg_level", "cds")).distinct()
     areas = state_and_counties(enrollment.sparkSession, settings).unionByName(local)
     history = fetches.groupBy(*REPORT_KEY).agg(
         F.count("*").alias("attempts"),
         F.count(F.when(F.col("http_status") == HTTP_OK, F.col("html"))).alias("answers"),
     )
-    state = case_when([(F.col("answers") > 0, "done"), (F.col("attempts") > 0, "failed")], "pending")
+    state = case_when(
+        [(F.col("answers") > 0, "done"), (F.col("attempts") > 0, "failed")], "pending"
+    )
     return (
         request_grid(areas, template, school_year=school_years)
         .join(history, list(REPORT_KEY), "left")
-        .select(*REPORT_KEY, "url", F.coalesce("attempts", F.lit(0)).alias("attempts"), state.alias("fetch_state"))
+        .select(
+            *REPORT_KEY,
+            "url",
+            F.coalesce("attempts", F.lit(0)).alias("attempts"),
+            state.alias("fetch_state"),
+        )
     )

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports import counts, jobs, pages
-from tallyward.plans.settings import DEFAULTS, INTERMEDIATE, SET_ASIDE, Settings
+from tallyward.plans.settings import DEFAULTS, Settings
 from tallyward.runtime import checkpoint
-from tallyward.session import output_folder
-from tallyward.sources.store import StoredTable, csv_table
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import read_table, read_tables
 
 
-def report_request_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_request_grid(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every report to request by area and year, marking those that a crawl still has to fetch."""
-    enrollment, fetches = (read_table(spark, data_dir, name) for name in ("enrollment", "report_pages"))
+    enrollment, fetches = read_tables(spark, data_dir, "enrollment", "report_pages")
     return pages.report_requests(enrollment, fetches, settings=settings)
 
 
@@ -21,11 +22,12 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.report_cells(read_table(spark, data_dir, "report_pages"))
 
 
-def current_report_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def current_report_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The newest usable page of each area and year. Unusable pages are set aside with a reason."""
     checked = checkpoint(_pages(spark, data_dir).drop("rows"))
-    path = f"{output_folder(spark, output_dir)}/{SET_ASIDE}/all_unusable_pages"
-    StoredTable(spark, path).replace(pages.unusable_pages(checked))
+    Outputs(spark, output_dir).replace("set_aside/report_pages", pages.unusable_pages(checked))
     return pages.current_report_pages(checked)
 
 
@@ -34,7 +36,7 @@ def homeless_counts(
 ) -> DataFrame:
     """Homeless students by race in each county and the state. Runs the whole report job."""
     fetches = read_table(spark, data_dir, "report_pages")
-    return jobs.run_report_job(fetches, output_folder(spark, output_dir), settings)["homeless_counts"]
+    return jobs.run_report_job(fetches, Outputs(spark, output_dir), settings)[jobs.HOMELESS_COUNTS]
 
 
 def dwelling_shares(
@@ -42,17 +44,19 @@ def dwelling_shares(
 ) -> DataFrame:
     """Where homeless students live, per county and race, as published. Stored as CSV."""
     county_pages = counts.read_county_pages(read_table(spark, data_dir, "report_pages"), settings)
-    path = f"{output_folder(spark, output_dir)}/{INTERMEDIATE}/dwelling_shares"
-    # The rows are not read back, since CSV cannot tell a published "NA" from a missing cell.
     shares = checkpoint(counts.dwelling_shares(county_pages, settings))
-    csv_table(spark, path).replace(shares)
+    # The rows are not read back, since CSV cannot tell a published "NA" from a missing cell.
+    Outputs(spark, output_dir).replace(jobs.DWELLING_SHARES, shares, file_format="csv")
     return shares
 
 
-def homeless_counts_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Homeless students by race in every report. Each year in the input replaces its stored year."""
-    path = f"{output_folder(spark, output_dir)}/{INTERMEDIATE}/homeless_counts_panel"
-    return StoredTable(spark, path, ["school_year"]).replace_partitions(_panel(spark, data_dir))
+def homeless_counts_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Homeless students by race in every report. Each input year replaces its stored year."""
+    outputs = Outputs(spark, output_dir)
+    stored = outputs.table("intermediate/homeless_counts_panel", partition_by=["school_year"])
+    return stored.replace_partitions(_panel(spark, data_dir))
 
 
 def homeless_group_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,22 +40,28 @@ REGRESSION_PENALTY = 0.001
 def school_rows(absenteeism: DataFrame) -> DataFrame:
     """The rows of single schools, with category codes that agree across the years."""
     category = replace_values("reporting_category", RENAMED_CATEGORIES)
-    return absenteeism.where(F.col("aggregate_level") == "S").withColumn("reporting_category", category)
+    return absenteeism.where("aggregate_level = 'S'").withColumn("reporting_category", category)
 
 
 def absenteeism_panel(absenteeism: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
     """The school rows of all years, or of some ``categories``, with full 14-digit school codes."""
     described = ["county_name", "school_name", "reporting_category", *COUNTS]
-    require_columns(absenteeism, ["academic_year", "aggregate_level", *CODE_PIECES, *described], "absenteeism")
+    require_columns(
+        absenteeism, ["academic_year", "aggregate_level", *CODE_PIECES, *described], "absenteeism"
+    )
     if categories is not None:
         # Testing the stored codes, under their old names too, lets the filter reach the scan.
         former = [old for old, new in RENAMED_CATEGORIES.items() if new in categories]
         absenteeism = absenteeism.where(F.col("reporting_category").isin(*categories, *former))
-    return school_rows(absenteeism).select("academic_year", padded_key(CODE_PIECES).alias("cds_code"), *described)
+    return school_rows(absenteeism).select(
+        "academic_year", padded_key(CODE_PIECES).alias("cds_code"), *described
+    )
 
 
-def pooled_rates(rows: DataFrame, by: Sequence[ColumnOrName], also: Sequence[Column] = ()) -> DataFrame:
-    """``absent_total``, ``eligible_total`` and their ``rate``, which is not a mean of school rates."""
+def pooled_rates(
+    rows: DataFrame, by: Sequence[ColumnOrName], also: Sequence[Column] = ()
+) -> DataFrame:
+    """``absent_total``, ``eligible_total`` and their ``rate``; not a mean of school rates."""
     totals = {"absent_count": "absent_total", "eligible_count": "eligible_total"}
     return ratio_of_sums(rows.withColumnsRenamed(totals), by, *totals.values(), also=also)
 
@@ -67,17 +73,23 @@ def all_student_counts(absenteeism: DataFrame, unit: ColumnOrName) -> DataFrame:
 
 
 def absenteeism_by_race(absenteeism: DataFrame) -> DataFrame:
-    return pooled_rates(absenteeism_panel(absenteeism, RACE_CATEGORIES), ["academic_year", "reporting_category"])
+    """Rates per year and race category."""
+    races = absenteeism_panel(absenteeism, RACE_CATEGORIES)
+    return pooled_rates(races, ["academic_year", "reporting_category"])
 
 
 def absenteeism_by_grade(absenteeism: DataFrame) -> DataFrame:
-    rates = pooled_rates(absenteeism_panel(absenteeism, GRADE_CATEGORIES), ["academic_year", "reporting_category"])
+    """Rates per year and grade band, leaving out the band that overlaps the others."""
+    bands = absenteeism_panel(absenteeism, GRADE_CATEGORIES)
+    rates = pooled_rates(bands, ["academic_year", "reporting_category"])
     dated = rates.withColumn("year_start", academic_year_start("academic_year"))
     return relocate_columns(dated, "year_start", after="reporting_category")
 
 
 def absenteeism_by_county(absenteeism: DataFrame) -> DataFrame:
-    return pooled_rates(absenteeism_panel(absenteeism, [ALL_STUDENTS]), ["academic_year", "county_name"])
+    """The rate of all students per year and county name, exactly as it is spelled."""
+    everyone = absenteeism_panel(absenteeism, [ALL_STUDENTS])
+    return pooled_rates(everyone, ["academic_year", "county_name"])
 
 
 def homeless_absence_gap(absenteeism: DataFrame) -> DataFrame:
@@ -86,26 +98,32 @@ def homeless_absence_gap(absenteeism: DataFrame) -> DataFrame:
     Only schools that publish complete counts for both homeless and all students are compared, so
     the two rates come from the same schools. Housed students are all students less homeless ones.
     """
-    panel = absenteeism_panel(absenteeism.dropna(subset=list(COUNTS)), [ALL_STUDENTS, HOMELESS_STUDENTS])
+    panel = absenteeism_panel(
+        absenteeism.dropna(subset=list(COUNTS)), [ALL_STUDENTS, HOMELESS_STUDENTS]
+    )
     # A figure that was delivered more than once must not be subtracted more than once.
     figures = [
         F.max(F.when(F.col("reporting_category") == category, F.struct(*COUNTS))).alias(name)
         for name, category in (("everyone", ALL_STUDENTS), ("homeless", HOMELESS_STUDENTS))
     ]
     schools = panel.where("cds_code IS NOT NULL").groupBy("academic_year", "cds_code").agg(*figures)
+    split = schools.selectExpr(
+        "academic_year",
+        "cds_code",
+        "homeless.eligible_count AS homeless_eligible",
+        "homeless.absent_count AS homeless_absent",
+        "everyone.eligible_count - homeless.eligible_count AS housed_eligible",
+        "everyone.absent_count - homeless.absent_count AS housed_absent",
+    )
+    rates = [
+        F.expr(f"try_divide(sum({who}_absent), sum({who}_eligible)) AS {who}_rate")
+        for who in ("homeless", "housed")
+    ]
+    sizes = [F.count("*").alias("schools"), F.sum("homeless_eligible").alias("homeless_eligible")]
     return (
-        schools.where("homeless.eligible_count <= everyone.eligible_count")
-        .where("homeless.absent_count <= everyone.absent_count")
+        split.where("housed_eligible >= 0 AND housed_absent >= 0")
         .groupBy("academic_year", county_of_school())
-        .agg(
-            F.count("*").alias("schools"),
-            F.sum("homeless.eligible_count").alias("homeless_eligible"),
-            F.expr("try_divide(sum(homeless.absent_count), sum(homeless.eligible_count)) AS homeless_rate"),
-            F.expr(
-                "try_divide(sum(everyone.absent_count - homeless.absent_count),"
-                " sum(everyone.eligible_count - homeless.eligible_count)) AS housed_rate"
-            ),
-        )
+        .agg(*sizes, *rates)
         .withColumn("gap", F.col("homeless_rate") - F.col("housed_rate"))
     )
 
@@ -117,14 +135,19 @@ def school_rates(absenteeism: DataFrame) -> DataFrame:
 
 def absenteeism_by_majority(absenteeism: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Rates per year and ethnic majority of the school. Schools without a label are "Unmatched"."""
-    labels = school_majority(enrollment, school=CODED_SCHOOL).select(start_year("file_year"), "cds_code", "majority")
-    schools = all_student_counts(absenteeism, "cds_code").select("*", start_year("academic_year"))
-    labelled = schools.join(labels, ["start_year", "cds_code"], "left").fillna({"majority": "Unmatched"})
-    return pooled_rates(labelled, ["academic_year", "majority"], [F.count("cds_code").alias("schools")])
+    labels = school_majority(enrollment, school=CODED_SCHOOL).select("*", start_year("file_year"))
+    labelled = (
+        all_student_counts(absenteeism, "cds_code")
+        .select("*", start_year("academic_year"))
+        .join(labels, ["start_year", "cds_code"], "left")
+        .fillna({"majority": "Unmatched"})
+    )
+    schools = F.count("cds_code").alias("schools")
+    return pooled_rates(labelled, ["academic_year", "majority"], also=[schools])
 
 
 def rates_with_composition(absenteeism: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """Per year and school, the rate over its complete rows beside the shares of its ethnic groups."""
+    """Per year and school, the rate over its complete rows beside its ethnic shares."""
     complete = absenteeism.dropna(subset=list(COUNTS))
     rates = (
         all_student_counts(complete, "cds_code")
@@ -137,13 +160,16 @@ def rates_with_composition(absenteeism: DataFrame, enrollment: DataFrame) -> Dat
             F.try_divide("absent_count", "eligible_count").alias("observed_rate"),
         )
     )
-    shares = school_composition(enrollment).select(start_year("file_year"), "cds_code", *SHARE_COLUMNS)
-    return rates.join(shares, ["start_year", "cds_code"]).drop("start_year")
+    shares = school_composition(enrollment).select("*", start_year("file_year"))
+    matched = rates.join(shares, ["start_year", "cds_code"])
+    return matched.drop("start_year", "file_year", "enrolled")
 
 
 def fit_absence_models(schools: DataFrame, penalty: float = REGRESSION_PENALTY) -> DataFrame:
     """Per year, the ``coefficients`` of the rate on the ethnic shares, weighted by students."""
-    return fit_ridge(schools, ["academic_year"], SHARE_COLUMNS, "observed_rate", "eligible_total", penalty)
+    return fit_ridge(
+        schools, ["academic_year"], SHARE_COLUMNS, "observed_rate", "eligible_total", penalty
+    )
 
 
 def expected_rates(schools: DataFrame, models: DataFrame) -> DataFrame:
@@ -159,15 +185,18 @@ def school_key_crosswalk(absenteeism: DataFrame, enrollment: DataFrame) -> DataF
 
     Without padding, 1 + 1101 and 11 + 101 give the same key, which is why all other jobs pad.
     """
-    names = group_concat(school_rows(absenteeism), list(CODE_PIECES), "school_name", " | ", distinct=True)
-    schools = checkpoint(names.withColumns({"plain_key": concat_key(*CODE_PIECES), "cds_code": padded_key(CODE_PIECES)}))
+    pieces, matches = list(CODE_PIECES), ["plain_matches", "padded_matches"]
+    schools = checkpoint(
+        group_concat(school_rows(absenteeism), pieces, "school_name", " | ", distinct=True)
+        .withColumnRenamed("school_name", "school_names")
+        .withColumns({"plain_key": concat_key(*pieces), "cds_code": padded_key(CODE_PIECES)})
+    )
     sharing = schools.groupBy("plain_key").agg(F.count("*").alias("plain_key_schools"))
     enrolled = enrollment.select("cds_code", F.lit(True)).distinct()
-    matches = ["plain_matches", "padded_matches"]
     return (
         schools.join(sharing, "plain_key", "left")
         .join(enrolled.toDF("plain_key", "plain_matches"), "plain_key", "left")
         .join(enrolled.toDF("cds_code", "padded_matches"), "cds_code", "left")
         .fillna(False, matches)
-        .selectExpr(*CODE_PIECES, "plain_key", "cds_code", "plain_key_schools", *matches, "school_name AS school_names")
+        .select(*pieces, "plain_key", "cds_code", "plain_key_schools", *matches, "school_names")
     )

@@ -20,7 +20,7 @@ from tallyward.functions import (
 )
 from tallyward.operators.aggregates import group_sum
 from tallyward.operators.reshape import pivot_longer, union_tagged
-from tallyward.operators.shares import index_to_first, share_of_group, with_group_summary
+from tallyward.operators.shares import index_to_first, share_of_group
 from tallyward.plans.schools.codes import (
     CURRENT_ETHNIC_LABELS,
     GRADES,
@@ -31,12 +31,13 @@ from tallyward.plans.schools.codes import (
 from tallyward.plans.settings import STATE_CODE
 from tallyward.sources.tables import GRADE_COLUMNS
 
+AREA = ("file_year", "area_level", "area_code")
 LARGE_COUNTY_STUDENTS = 10_000
 FORECAST_NOISE = 1e-6
 
 
 def stack_snapshots(snapshots: Mapping[int, DataFrame]) -> DataFrame:
-    """One enrollment table from yearly files, keyed by the year in which their school year starts."""
+    """One enrollment table from yearly files, keyed by the first year of their school year."""
     return union_tagged(snapshots, "file_year")
 
 
@@ -68,7 +69,9 @@ def enrollment_by_race(enrollment: DataFrame) -> DataFrame:
     return group_sum(enrollment, ["file_year", label], {"enrolled": "enr_total"})
 
 
-def county_enrollment_index(enrollment: DataFrame, min_count: int = LARGE_COUNTY_STUDENTS) -> DataFrame:
+def county_enrollment_index(
+    enrollment: DataFrame, min_count: int = LARGE_COUNTY_STUDENTS
+) -> DataFrame:
     """Each county's students relative to its first year, for the years above ``min_count``.
 
     The threshold comes last, so a first year that falls below it is still the base.
@@ -84,7 +87,9 @@ def county_group_shares(enrollment: DataFrame) -> DataFrame:
     return share_of_group(groups, ["file_year", "county"], "enrolled", "share", small_groups=True)
 
 
-def county_share_trend(enrollment: DataFrame, ethnic: int = LATINO, name: str = "latino_share") -> DataFrame:
+def county_share_trend(
+    enrollment: DataFrame, ethnic: int = LATINO, name: str = "latino_share"
+) -> DataFrame:
     """One group's share beside the county's size and index, for the years in which it has rows."""
     in_group = F.col("ethnic") == ethnic
     counties = enrollment.groupBy("file_year", "county").agg(
@@ -101,7 +106,9 @@ def county_share_trend(enrollment: DataFrame, ethnic: int = LATINO, name: str =
 
 
 def _with_index(counties: DataFrame) -> DataFrame:
-    return index_to_first(counties, ["county"], "file_year", "enrolled", "enrollment_index", small_groups=True)
+    return index_to_first(
+        counties, ["county"], "file_year", "enrolled", "enrollment_index", small_groups=True
+    )
 
 
 def enrollment_by_area(enrollment: DataFrame) -> DataFrame:
@@ -112,16 +119,15 @@ def enrollment_by_area(enrollment: DataFrame) -> DataFrame:
         "county": county_of_school(),
         "state": F.lit(STATE_CODE),
     }
-    areas = F.stack(F.lit(len(codes)), *[cell for level, code in codes.items() for cell in (F.lit(level), code)])
-    rows = enrollment.select("file_year", areas.alias("area_level", "area_code"), "ethnic", "enr_total")
-    return group_sum(rows, rows.columns[:-1], {"enrolled": "enr_total"}, skip_nulls=True)
+    coded = enrollment.withColumns(codes)
+    by_area = pivot_longer(coded, *codes, names_to="area_level", values_to="area_code")
+    return group_sum(by_area, [*AREA, "ethnic"], {"enrolled": "enr_total"}, skip_nulls=True)
 
 
 def enrollment_with_totals(enrollment: DataFrame) -> DataFrame:
     """:func:`enrollment_by_area`, with each ethnic code's ``share`` of its area."""
-    area = ["file_year", "area_level", "area_code"]
-    summed = with_group_summary(enrollment_by_area(enrollment), area, {"all": F.sum("enrolled")}, small_groups=True)
-    return summed.withColumn("share", F.try_divide("enrolled", "all")).drop("all")
+    whole_area = F.sum("enrolled").over(Window.partitionBy(*AREA))
+    return enrollment_by_area(enrollment).withColumn("share", F.try_divide("enrolled", whole_area))
 
 
 def grade_cohort_change(enrollment: DataFrame) -> DataFrame:
@@ -132,7 +138,8 @@ def grade_cohort_change(enrollment: DataFrame) -> DataFrame:
     return (
         districts.withColumn("next_counts", F.first("counts").over(next_year))
         .where("next_counts IS NOT NULL")
-        .select("*", F.posexplode(F.slice("counts", 1, len(GRADES) - 1)).alias("grade_no", "enrolled"))
+        .select("*", F.posexplode("counts").alias("grade_no", "enrolled"))
+        .where(F.col("grade_no") < len(GRADES) - 1)
         .withColumn("next_enrolled", F.get("next_counts", F.col("grade_no") + 1))
         .withColumn("retention", F.try_divide("next_enrolled", "enrolled"))
         .drop("counts", "next_counts")

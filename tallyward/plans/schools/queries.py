@@ -1,41 +1,57 @@
 """Entry points of the enrollment, segregation and absence analyses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.columns import sort_rows
+from tallyward.plans.outputs import Outputs
 from tallyward.plans.schools import absence, enrollment, segregation, upkeep
-from tallyward.plans.settings import FINAL, INTERMEDIATE, MODELS, SET_ASIDE
 from tallyward.runtime import checkpoint
-from tallyward.session import output_folder
-from tallyward.sources.store import StoredTable, csv_table, with_file_position
-from tallyward.sources.tables import read_table
+from tallyward.sources.store import with_file_position
+from tallyward.sources.tables import read_table, read_tables
 
 
-def enrollment_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrollment_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The labelled enrollment of all years. Each year in the input replaces its stored year."""
-    panel = enrollment.enrollment_panel(_enrollment(spark, data_dir))
-    path = f"{output_folder(spark, output_dir)}/{INTERMEDIATE}/enrollment_panel"
-    return StoredTable(spark, path, ["year_tag"]).replace_partitions(panel)
+    outputs = Outputs(spark, output_dir)
+    stored = outputs.table("intermediate/enrollment_panel", partition_by=["year_tag"])
+    return stored.replace_partitions(enrollment.enrollment_panel(_enrollment(spark, data_dir)))
 
 
-def enrollment_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrollment_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Per year, the enrollment rows that break each quality rule. Those rows are set aside."""
     rows = _enrollment(spark, data_dir)
-    path = f"{output_folder(spark, output_dir)}/{SET_ASIDE}/enrollment_rows"
-    return upkeep.validation_summary(rows, StoredTable(spark, path).replace(upkeep.offending_rows(rows)))
+    set_aside = Outputs(spark, output_dir).table("set_aside/enrollment_rows")
+    return upkeep.validation_summary(rows, set_aside.replace(upkeep.offending_rows(rows)))
 
 
-def enrollment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge enrollment into a stored table, a year of arrivals at a time, and list its records."""
-    path = f"{output_folder(spark, output_dir)}/{INTERMEDIATE}/current_enrollment"
-    batches = upkeep.yearly_arrivals(_enrollment(spark, data_dir))
-    current = upkeep.apply_batches(upkeep.current_enrollment_table(spark, path), batches)
+def enrollment_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    partition_by: Sequence[str] = ("file_year",),
+) -> DataFrame:
+    """Merge enrollment into a stored table, a year of arrivals at a time, and list its records.
+
+    A batch rewrites the partitions that it touches. Where deliveries come county by county,
+    ``partition_by=["file_year", "left(cds_code, 2)"]`` keeps that small.
+    """
+    outputs = Outputs(spark, output_dir)
+    stored = outputs.table("intermediate/current_enrollment", partition_by=partition_by)
+    current = upkeep.apply_batches(stored, upkeep.yearly_arrivals(_enrollment(spark, data_dir)))
     return current.select(*upkeep.RECORD_KEY, "enr_total", "loaded_at")
 
 
-def publish_named_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_named_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish one table of school sizes per year, then a cleaned second edition of the last one."""
-    dataset = f"{output_folder(spark, output_dir)}/{FINAL}/school_sizes"
+    dataset = f"{Outputs(spark, output_dir).folder}/final/school_sizes"
     return upkeep.publish_school_sizes(_enrollment(spark, data_dir), dataset)
 
 
@@ -104,18 +120,22 @@ def segregation_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return segregation.segregation_indices(_enrollment(spark, data_dir))
 
 
-def school_composition_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def school_composition_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Schools grouped into six types by their ethnic composition. Stores the types' centres."""
     schools, centers = segregation.composition_clusters(_enrollment(spark, data_dir))
-    StoredTable(spark, f"{output_folder(spark, output_dir)}/{MODELS}/school_types").replace(centers)
+    Outputs(spark, output_dir).replace("models/school_types", centers)
     return schools
 
 
-def absenteeism_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def absenteeism_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """School absence counts of all years. Each year in the input replaces its stored year."""
-    panel = absence.absenteeism_panel(_absenteeism(spark, data_dir))
-    path = f"{output_folder(spark, output_dir)}/{INTERMEDIATE}/absenteeism_panel"
-    return StoredTable(spark, path, ["academic_year"]).replace_partitions(panel)
+    outputs = Outputs(spark, output_dir)
+    stored = outputs.table("intermediate/absenteeism_panel", partition_by=["academic_year"])
+    return stored.replace_partitions(absence.absenteeism_panel(_absenteeism(spark, data_dir)))
 
 
 def absenteeism_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +160,23 @@ def homeless_absence_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absenteeism_by_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chronic absence rate per year by the ethnic majority of the school."""
-    return absence.absenteeism_by_majority(_absenteeism(spark, data_dir), _enrollment(spark, data_dir))
+    tables = read_tables(spark, data_dir, "absenteeism", "enrollment")
+    return absence.absenteeism_by_majority(*tables)
 
 
-def absenteeism_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def absenteeism_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each school's absence rate beside that expected of its composition. Stores the models."""
-    schools = checkpoint(absence.rates_with_composition(_absenteeism(spark, data_dir), _enrollment(spark, data_dir)))
-    stored = StoredTable(spark, f"{output_folder(spark, output_dir)}/{MODELS}/absenteeism_regression")
+    tables = read_tables(spark, data_dir, "absenteeism", "enrollment")
+    schools = checkpoint(absence.rates_with_composition(*tables))
+    stored = Outputs(spark, output_dir).table("models/absenteeism_regression")
     return absence.expected_rates(schools, stored.replace(absence.fit_absence_models(schools)))
 
 
 def school_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded and unpadded school keys, and which of them collide or fail to match enrollment."""
-    return absence.school_key_crosswalk(_absenteeism(spark, data_dir), _enrollment(spark, data_dir))
+    return absence.school_key_crosswalk(*read_tables(spark, data_dir, "absenteeism", "enrollment"))
 
 
 def school_rates_csv_export(
@@ -160,7 +184,8 @@ def school_rates_csv_export(
 ) -> DataFrame:
     """Export every school's absence rates as sorted CSV, and list the rows as they read back."""
     rates = sort_rows(absence.school_rates(_absenteeism(spark, data_dir)), *absence.EXPORT_ORDER)
-    export = csv_table(spark, f"{output_folder(spark, output_dir)}/{FINAL}/school_rates", single_file)
+    outputs = Outputs(spark, output_dir)
+    export = outputs.table("final/school_rates", file_format="csv", single_file=single_file)
     return with_file_position(export.replace(rates), "row_no")
 
 

@@ -45,14 +45,17 @@ def school_majority(
 
 def majority_distribution(enrollment: DataFrame) -> DataFrame:
     """Per year, the schools under each majority label and their share of all schools."""
-    labels = frequency_table(school_majority(enrollment), "majority", ["file_year"], small_groups=True)
+    labels = frequency_table(
+        school_majority(enrollment), "majority", ["file_year"], small_groups=True
+    )
     return labels.where("majority IS NOT NULL").withColumnRenamed("count", "schools")
 
 
 def school_concentration(enrollment: DataFrame, bins: int = 30) -> DataFrame:
     """Per year, a histogram of the largest group's share in each school."""
-    largest = checkpoint(group_max(group_shares(enrollment), NAMED_SCHOOL, "share").select("file_year", "share"))
-    return histogram(largest, "share", bins, by=["file_year"]).withColumnRenamed("count", "schools")
+    largest = group_max(group_shares(enrollment), NAMED_SCHOOL, "share")
+    shares = checkpoint(largest.select("file_year", "share"))
+    return histogram(shares, "share", bins, by=["file_year"]).withColumnRenamed("count", "schools")
 
 
 def group_share_distribution(enrollment: DataFrame, bins: int = 30) -> DataFrame:
@@ -71,26 +74,27 @@ def segregation_indices(enrollment: DataFrame) -> DataFrame:
     average Latino student.
     """
     district = ["file_year", "cd_code"]
-    schools = _students_by_school(enrollment, {"l": LATINO, "w": WHITE}).select("*", district_of_school())
+    schools = checkpoint(_students_by_school(enrollment, {"l": LATINO, "w": WHITE}))
     totals = {"latino": F.sum("l"), "white": F.sum("w")}
+    imbalance = "sum(abs(double(l) * white - double(w) * latino))"
     return (
-        with_group_summary(checkpoint(schools), district, totals)
+        with_group_summary(schools.select("*", district_of_school()), district, totals)
         .groupBy(*district)
         .agg(
-            F.count("*").alias("schools"),
-            F.sum("l").alias("latino"),
-            F.sum("w").alias("white"),
-            F.expr(
-                "try_divide(sum(abs(double(l) * white - double(w) * latino)), 2D * sum(l) * sum(w))"
-            ).alias("dissimilarity"),
-            F.expr("try_divide(sum(double(l) * l / enrolled), sum(l))").alias("latino_isolation"),
+            F.expr("count(*) AS schools"),
+            F.expr("sum(l) AS latino"),
+            F.expr("sum(w) AS white"),
+            F.expr(f"try_divide({imbalance}, 2D * sum(l) * sum(w)) AS dissimilarity"),
+            F.expr("try_divide(sum(double(l) * l / enrolled), sum(l)) AS latino_isolation"),
         )
     )
 
 
 def school_composition(enrollment: DataFrame) -> DataFrame:
-    """Per year and school with any students, their number and the ``SHARE_COLUMNS`` of the codes."""
-    schools = _students_by_school(enrollment, {name: code for code, name in enumerate(SHARE_COLUMNS)})
+    """Per year and school with any students, their number and the ``SHARE_COLUMNS``."""
+    schools = _students_by_school(
+        enrollment, {name: code for code, name in enumerate(SHARE_COLUMNS)}
+    )
     return schools.withColumns({name: F.col(name) / F.col("enrolled") for name in SHARE_COLUMNS})
 
 
@@ -103,13 +107,14 @@ def _students_by_school(enrollment: DataFrame, groups: Mapping[str, int]) -> Dat
     return counted.groupBy(*CODED_SCHOOL).agg(F.sum("enr_total").alias("enrolled"), *counts)
 
 
-def composition_clusters(enrollment: DataFrame, clusters: int = SCHOOL_TYPES) -> tuple[DataFrame, DataFrame]:
-    """Group the schools of all years by their ethnic shares. Returns the schools and the centres."""
+def composition_clusters(
+    enrollment: DataFrame, clusters: int = SCHOOL_TYPES
+) -> tuple[DataFrame, DataFrame]:
+    """Group the schools of all years by their ethnic shares. Returns them and the centres."""
     known_codes = F.col("ethnic").between(0, len(ETHNIC_LABELS) - 1)
     schools = checkpoint(school_composition(enrollment.where(known_codes)))
     centers = fit_centers(schools, SHARE_COLUMNS, clusters)
-    rows = [(number, *center) for number, center in enumerate(centers.tolist())]
-    return (
-        assign_clusters(schools, SHARE_COLUMNS, centers).drop(*SHARE_COLUMNS),
-        small_table(schools.sparkSession, rows, {"cluster_no": "int", **dict.fromkeys(SHARE_COLUMNS, "double")}),
-    )
+    numbered = [(number, *center) for number, center in enumerate(centers.tolist())]
+    schema = {"cluster_no": "int", **dict.fromkeys(SHARE_COLUMNS, "double")}
+    assigned = assign_clusters(schools, SHARE_COLUMNS, centers).drop(*SHARE_COLUMNS)
+    return assigned, small_table(schools.sparkSession, numbered, schema)

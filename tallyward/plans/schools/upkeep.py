@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import in_set, row_sum, sum_or_zero
@@ -11,13 +11,13 @@ from tallyward.operators.aggregates import group_sum
 from tallyward.operators.joins import join_left
 from tallyward.operators.reshape import union_by_name, union_tagged
 from tallyward.plans.schools.codes import CURRENT_ETHNIC_LABELS
-from tallyward.runtime import checkpoint, checkpoint_measured, collect_bounded, run_together
-from tallyward.sources.store import StoredTable, publish_table
+from tallyward.runtime import checkpoint, collect_bounded, run_together
+from tallyward.sources.store import StoredTable, named_table, publish_table
 from tallyward.sources.tables import GRADE_COLUMNS
 
 RECORD_KEY = ("file_year", "cds_code", "ethnic", "gender")
 NEWEST_BY = ("loaded_at", "enr_total")
-MAX_ARRIVAL_YEARS = 1000
+MAX_YEARS = 1000
 
 
 def _row_rules() -> dict[str, Column]:
@@ -38,8 +38,14 @@ def offending_rows(enrollment: DataFrame) -> DataFrame:
     ``conflicting_versions`` of a record. ``versions`` counts the distinct rows of its record.
     """
     distinct = checkpoint(enrollment.groupBy(*enrollment.columns).agg(F.count("*").alias("copies")))
-    disputed = distinct.groupBy(*RECORD_KEY).agg(F.count("*").alias("versions")).where("versions > 1")
-    rules = {**_row_rules(), "exact_repeat": F.col("copies") > 1, "conflicting_versions": F.col("versions") > 1}
+    disputed = (
+        distinct.groupBy(*RECORD_KEY).agg(F.count("*").alias("versions")).where("versions > 1")
+    )
+    rules = {
+        **_row_rules(),
+        "exact_repeat": F.col("copies") > 1,
+        "conflicting_versions": F.col("versions") > 1,
+    }
     broken = F.array_compact(F.array(*[F.when(test, name) for name, test in rules.items()]))
     return (
         join_left(distinct, disputed, RECORD_KEY)
@@ -65,16 +71,16 @@ def validation_summary(enrollment: DataFrame, offenders: DataFrame) -> DataFrame
     return group_sum(union_by_name(years, records), ["file_year"], tallies, skip_nulls=True)
 
 
-def current_enrollment_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored table of current records. A batch rewrites only the years that it touches."""
-    return StoredTable(spark, path, partition_by=["file_year"])
-
-
 def yearly_arrivals(enrollment: DataFrame) -> list[DataFrame]:
     """The rows as one batch per calendar year in which they were loaded."""
     arrived = F.year("loaded_at")
-    years = collect_bounded(enrollment.select(arrived).distinct(), MAX_ARRIVAL_YEARS, "years of arrival")
-    return [enrollment.where(arrived == year) for (year,) in sorted(years)] or [enrollment]
+    batches = [enrollment.where(arrived == year) for year in _years(enrollment, arrived)]
+    return batches or [enrollment]
+
+
+def _years(rows: DataFrame, year: Column) -> list[int]:
+    found = collect_bounded(rows.select(year).distinct(), MAX_YEARS, "years")
+    return sorted(row[0] for row in found)
 
 
 def apply_batches(table: StoredTable, batches: Iterable[DataFrame]) -> DataFrame:
@@ -95,19 +101,26 @@ def publish_school_sizes(enrollment: DataFrame, dataset: str) -> DataFrame:
     """
 
     def school_sizes(rows: DataFrame, edition: int) -> DataFrame:
-        return rows.groupBy("file_year", "cds_code").agg(
+        return rows.groupBy("cds_code").agg(
             F.lit(edition).alias("edition"),
             F.count("*").alias("source_rows"),
             sum_or_zero("enr_total").alias("enrolled"),
         )
 
-    def publish(sizes: DataFrame, year: int) -> tuple[str, DataFrame]:
-        name = f"enrollment_{year}"
-        return name, publish_table(sizes.where(F.col("file_year") == year).drop("file_year"), dataset, name)
-
-    first, found = checkpoint_measured(school_sizes(enrollment, 1), years=F.collect_set("file_year"))
-    if not found["years"]:
-        return union_tagged({"": first.drop("file_year")}, "table_name")
-    tables = run_together(enrollment.sparkSession, *[partial(publish, first, year) for year in found["years"]])
-    revised = publish(school_sizes(enrollment.distinct(), 2).where("enrolled != 0"), max(found["years"]))
-    return union_tagged(dict([*tables, revised]), "table_name")
+    yearly = {
+        f"enrollment_{year}": enrollment.where(F.col("file_year") == year)
+        for year in _years(enrollment, F.col("file_year"))
+    }
+    if not yearly:
+        return union_tagged({"": school_sizes(enrollment, 1)}, "table_name")
+    first_editions = [
+        partial(publish_table, school_sizes(rows, 1), dataset, name)
+        for name, rows in yearly.items()
+    ]
+    spark = enrollment.sparkSession
+    run_together(spark, *first_editions)
+    *_, latest = yearly
+    revised = school_sizes(yearly[latest].distinct(), 2).where("enrolled != 0")
+    publish_table(revised, dataset, latest)
+    published = {name: named_table(spark, dataset, name).read() for name in yearly}
+    return union_tagged(published, "table_name")

@@ -1,4 +1,4 @@
-"""What a release is about, and where its outputs go."""
+"""The state and the years that the analyses are about."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,13 +6,6 @@ from dataclasses import dataclass, field
 # The national median gross rent of a two-bedroom home, in dollars a month, by survey year.
 NATIONAL_RENTS = {2019: 1086, 2021: 1150, 2022: 1294}
 
-# The subfolders of an output folder.
-INTERMEDIATE = "intermediate"
-CHECKS = "checks"
-FINAL = "final"
-SET_ASIDE = "set_aside"
-MODELS = "models"
-
 # School codes nest: 2 digits name the county, 7 the district and 14 the school.
 STATE_CODE = "00"
 COUNTY_DIGITS = 2

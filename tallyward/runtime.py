@@ -49,7 +49,9 @@ def collect_bounded(summary: DataFrame, max_rows: int, what: str) -> list[Row]:
     return saved.collect()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Mapping[str, str]) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: Mapping[str, str]
+) -> DataFrame:
     """A few rows, such as a model's coefficients, as a table that needs no Python worker."""
     rows = list(rows)
     columns = {name: [row[place] for row in rows] for place, name in enumerate(schema)}

@@ -52,6 +52,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, requested: str | None = None) -> str:
-    """Where a job writes: the folder asked for, or else a new one inside the shared folder."""
-    return requested or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+def new_work_folder(spark: SparkSession) -> str:
+    """The path of a folder inside the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"

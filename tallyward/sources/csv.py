@@ -52,7 +52,9 @@ def read_csv_table(
     return typed.selectExpr(*map(quoted, schema))
 
 
-def read_written_csv(spark: SparkSession, paths: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
+def read_written_csv(
+    spark: SparkSession, paths: Sequence[str], schema: Mapping[str, str]
+) -> DataFrame:
     """Read back exactly what :func:`write_csv_table` wrote, line breaks inside values included."""
     reader = spark.read.options(**_READING, multiLine="true", lineSep="\n")
     return reader.schema(schema_ddl(schema)).csv(list(paths))

@@ -64,9 +64,9 @@ def restyle_header(
 def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """One row per data line of files that went through :func:`with_layout`.
 
-    ``body`` gives way to ``line_no`` from 1, the ``line``, its ``fields`` and its ``problem``, which
-    is null for a good line. With ``keep_empty_files``, a file without data lines keeps one row in
-    which all four are null.
+    ``body`` gives way to ``line_no`` from 1, the ``line``, its ``fields`` and its ``problem``,
+    which is null for a good line. With ``keep_empty_files``, a file without data lines keeps one
+    row in which all four are null.
     """
     text = F.regexp_replace("body", r"\A\uFEFF", "")
     data_lines = F.slice(F.array_remove(F.split(text, r"\r?\n"), ""), 2, 2**30)
@@ -168,7 +168,9 @@ def typed_records(files: DataFrame, columns: Sequence[Row], keep: Sequence[str]
         named[name] = column
     headers = {name: column.column_name for name, column in named.items()}
     texts = select_fields(files, headers, keep, MISSING_OR_SUPPRESSED)
-    return texts.withColumns({name: convert(name, _spark_type(column)) for name, column in named.items()})
+    return texts.withColumns(
+        {name: convert(name, _spark_type(column)) for name, column in named.items()}
+    )
 
 
 def _spark_type(column: Row) -> str:
@@ -185,7 +187,9 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     """
     files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
     return files.selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_modification_time AS fetched_at", "value AS body"
+        "_metadata.file_path AS file_name",
+        "_metadata.file_modification_time AS fetched_at",
+        "value AS body",
     )
 
 
@@ -197,12 +201,14 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
 def _per_separator(template: str) -> str:
     """SQL for the text of ``template`` with ``{0}`` replaced by the row's separator."""
-    choices = [f"WHEN '{name}' THEN r'{template.format(mark)}'" for name, mark in SEPARATORS.items()]
+    choices = [
+        f"WHEN '{name}' THEN r'{template.format(mark)}'" for name, mark in SEPARATORS.items()
+    ]
     return f"CASE separator {' '.join(choices)} END"
 
 
 def _raw_fields(line: str) -> str:
-    """SQL for a line's fields with their quotes on. An unclosed quote runs to the end of the line."""
+    """SQL for a line's fields with their quotes on. An unclosed quote runs to the end."""
     pattern = _per_separator(f'[{{0}}]("{_QUOTED_TEXT}"?[^{{0}}]*+|[^{{0}}]*+)')
     return f"regexp_extract_all({_per_separator('{0}')} || {line}, {pattern}, 1)"
 

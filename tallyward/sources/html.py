@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tallyward.functions.names import ColumnOrName, as_column
 
 Table = list[list[str]]
+_ARROW_TABLE = pa.list_(pa.list_(pa.string()))
 
 # One piece of markup and the text after it, as (script or style, tag, attributes, text, cell end).
 # Taking a cell's end tag along with its text halves the tokens of an ordinary table.
@@ -50,8 +51,8 @@ def extract_html_tables(pages: DataFrame, html_column: str, ids: Mapping[str, st
             found = [read_tables(page.as_py() or "", wanted) for page in batch[html_column]]
             batch = batch.drop_columns([html_column])
             for column, element_id in zip(columns, wanted, strict=True):
-                tables = [tables.get(element_id) for tables in found]
-                batch = batch.append_column(column, pa.array(tables, pa.list_(pa.list_(pa.string()))))
+                tables = [on_page.get(element_id) for on_page in found]
+                batch = batch.append_column(column, pa.array(tables, _ARROW_TABLE))
             yield batch
 
     return pages.mapInArrow(read_batches, schema)
@@ -68,7 +69,7 @@ def first_data_cell(table: ColumnOrName) -> Column:
 
 
 def table_cells(tables: DataFrame, table_column: str) -> DataFrame:
-    """One row per data cell: ``row_no`` and ``col_no`` from 1, ``header_text`` and ``cell_text``."""
+    """Per data cell, ``row_no`` and ``col_no`` from 1, ``header_text`` and ``cell_text``."""
     others = [name for name in tables.columns if name != table_column]
     return (
         tables.select(*others, F.get(table_column, 0).alias("_header"), table_column)

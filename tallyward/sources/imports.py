@@ -33,7 +33,7 @@ def import_person_extract(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def import_census_export(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``county_population`` from a census table in CSV, whose headers vary but whose order does not."""
+    """``county_population`` from a census table in CSV, by the position of its columns."""
     schema = SCHEMAS["county_population"]
     export = rename_columns(read_csv_table(spark, paths), dict(enumerate(schema, start=1)))
     return conform(export, schema, "the census export")
@@ -45,7 +45,7 @@ def import_gazetteer(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def import_downloads(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``raw_files`` from delimited files named ``<dataset>_<year>...``, as in ``career_2021.txt``."""
+    """``raw_files`` from files named ``<dataset>_<year>...``, as in ``career_2021.txt``."""
     name_parts = r"(?:\A|/)([a-z_]+)_([0-9]{4})[^/]*\z"
     misnamed = F.raise_error(F.concat(F.lit("not named <dataset>_<year>: "), "file_name"))
     dataset = F.nullif(F.regexp_extract("file_name", name_parts, 1), F.lit(""))

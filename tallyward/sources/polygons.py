@@ -51,7 +51,9 @@ def read_polygon_layer(
         records = read_csv_table(spark, path, {**declared, "wkt": "string"}, **options)
         rows = records.withColumn("geom", from_wkt(F.col("wkt"))).drop("wkt")
     elif file_format == "parquet":
-        rows = conform(spark.read.options(**options).parquet(path), {**declared, "geom": SHAPE_TYPE}, path)
+        rows = conform(
+            spark.read.options(**options).parquet(path), {**declared, "geom": SHAPE_TYPE}, path
+        )
     else:
         raise ValueError(f"unknown layer format {file_format!r}")
     if srid:
@@ -99,7 +101,8 @@ def describe_shapes(layer: DataFrame) -> DataFrame:
         "vertex_count": vertex_count("geom"),
     }
     sizes = {name: F.when(has_shape("geom"), count).otherwise(0) for name, count in counts.items()}
-    return layer.withColumns({"shape_status": shape_status(), **sizes, **bounds("geom")}).drop("geom")
+    described = layer.withColumns({"shape_status": shape_status(), **sizes, **bounds("geom")})
+    return described.drop("geom")
 
 
 def to_wkt(shape: Column) -> Column:

@@ -27,6 +27,9 @@ _PARTITION_COLUMN = "partition"
 class StoredTable:
     """A table below ``path``, with one writer at a time.
 
+    ``partition_by`` lists columns or SQL expressions with few values; for an upsert they have to
+    follow from its key.
+
     A write can carry a ``tag``, any JSON value, which becomes visible together with its rows.
     Jobs record their progress there, such as the last stream batch that was applied.
     """
@@ -61,7 +64,9 @@ class StoredTable:
         """The folders that hold the current rows, for Spark or for any other tool to read."""
         current = self._manifest()["folders"]
         labels = sorted(current if partitions is None else partitions)
-        return [f"{self._folder.path}/{name}" for label in labels for name in current.get(label, [])]
+        return [
+            f"{self._folder.path}/{name}" for label in labels for name in current.get(label, [])
+        ]
 
     def superseded(self) -> list[str]:
         """The folders without any current row: replaced editions, and writes that never ended."""
@@ -106,11 +111,10 @@ class StoredTable:
         broadcast only the stored rows with those keys are shuffled. The batch is read several
         times, so a costly one should be checkpointed first.
         """
-        if not set(self.partition_by) <= set(key):
-            raise ValueError("the key of an upsert has to include the partition columns")
+        labels = batch.select(*key).select(self.partition_label().alias("label"))
         if not self.exists():
             return self.replace(pick_per_key(batch, key, newest_by))
-        size, touched = batch.agg(F.count("*"), F.collect_set(self.partition_label())).first()
+        size, touched = labels.agg(F.count("*"), F.collect_set("label")).first()
         contested, untouched = self.read(touched), []
         if size <= MAX_BROADCAST_ROWS:
             keys = F.broadcast(batch.select(F.struct(*key).alias("_key")))
@@ -123,8 +127,8 @@ class StoredTable:
     def partition_label(self) -> Column:
         """The label of a row's partition: its values, in hex where unfit for a folder name."""
         pieces = []
-        for name in self.partition_by:
-            text = F.col(name).cast("string")
+        for expression in self.partition_by:
+            text = F.expr(expression).cast("string")
             safe = F.when(text.rlike(r"\A[A-Za-z0-9-]+\z"), text)
             pieces.append(F.coalesce(safe, F.concat(F.lit("_"), F.hex(text)), F.lit("_null")))
         return F.concat_ws(".", *pieces) if pieces else F.lit(_WHOLE_TABLE)
@@ -180,11 +184,6 @@ class StoredTable:
         return self.read()
 
 
-def csv_table(spark: SparkSession, path: str, single_file: bool = False) -> StoredTable:
-    """A stored table in CSV files."""
-    return StoredTable(spark, path, file_format="csv", single_file=single_file)
-
-
 def named_table(spark: SparkSession, dataset: str, name: str) -> StoredTable:
     """One of the named tables in the folder ``dataset``."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_ -]*", name):
@@ -192,9 +191,9 @@ def named_table(spark: SparkSession, dataset: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{dataset}/{name}")
 
 
-def publish_table(df: DataFrame, dataset: str, name: str, tag: Any = None) -> DataFrame:
+def publish_table(df: DataFrame, dataset: str, name: str) -> DataFrame:
     """Create or replace one named table of a dataset, touch no other, and return it read back."""
-    return named_table(df.sparkSession, dataset, name).replace(df, tag)
+    return named_table(df.sparkSession, dataset, name).replace(df)
 
 
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """The input tables, their declared schemas and the checks made when they are loaded."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import quoted
 from tallyward.functions.shapes import SHAPE_TYPE
+from tallyward.runtime import run_together
 
 REPLICATE_WEIGHTS = tuple(f"repwtp{number}" for number in range(1, 81))
 
@@ -32,8 +34,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "countyfip": "bigint",
         **_typed("int", "hhwt perwt ownershp mortgage bedrooms kitchen plumbing rentgrs numprec"),
         **_typed("int", "poverty age hispan race relate related momloc poploc sploc nchild sftype"),
-        **_typed("int", "poverty_head momloc_head poploc_head sploc_head nchild_head gcrespon_head"),
-        **_typed("int", "age_mom age_pop related_mom related_pop"),
+        **_typed("int", "poverty_head momloc_head poploc_head sploc_head nchild_head"),
+        **_typed("int", "gcrespon_head age_mom age_pop related_mom related_pop"),
         **dict.fromkeys(REPLICATE_WEIGHTS, "int"),
     },
     # The gazetteer of the county codes in the microdata.
@@ -105,7 +107,13 @@ _WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), SCHEMAS[name], name)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return conform(spark.read.parquet(path), SCHEMAS[name], name)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables as by :func:`read_table`, whose files are listed at the same time."""
+    return run_together(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
 def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:

@@ -79,9 +79,10 @@ def fetch_documents(
 
     fetch = partial(_fetch_batches, timeout_seconds=timeout_seconds, schemes=schemes)
     waves = max(1, math.ceil(size["rows"] / wave_size))
+    schema = from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)
     for wave in range(waves):
-        due = pending.where(F.pmod(F.xxhash64("url"), waves) == wave).repartition(connections, "url")
-        fetched = due.mapInArrow(fetch, from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True))
+        due = pending.where(F.pmod(F.xxhash64("url"), waves) == wave)
+        fetched = due.repartition(connections, "url").mapInArrow(fetch, schema)
         responses.append(fetched.withColumn("attempt", F.lit(attempt)), tag=attempt)
 
     stored = responses.read()

@@ -31,15 +31,22 @@ def maintain_district_speeds(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         overlaps = zone_overlaps(batch, districts, "cd_code", list(MEAN_SPEEDS))
-        sums = [(F.col("overlap_area") * F.col(speed)).alias(name) for speed, name in WEIGHTED_SUMS.items()]
-        add_to_sums(table, overlaps.select("cd_code", "pair_count", "overlap_area", *sums), batch_id, _means)
+        sums = [
+            (F.col("overlap_area") * F.col(speed)).alias(name)
+            for speed, name in WEIGHTED_SUMS.items()
+        ]
+        add_to_sums(
+            table, overlaps.select("cd_code", "pair_count", "overlap_area", *sums), batch_id, _means
+        )
 
     features = choose_layer(coverage, layer).select(*MEAN_SPEEDS, "srid", "geom")
     return LiveTable(table, start_stream(features, apply_batch, folder, every))
 
 
 def _means(sums: DataFrame) -> DataFrame:
-    districts = group_sum(sums, ["cd_code"], ["pair_count", "overlap_area", *WEIGHTED_SUMS.values()])
+    districts = group_sum(
+        sums, ["cd_code"], ["pair_count", "overlap_area", *WEIGHTED_SUMS.values()]
+    )
     return districts.withColumns(
         {mean: divide(WEIGHTED_SUMS[speed], "overlap_area") for speed, mean in MEAN_SPEEDS.items()}
     )

@@ -28,7 +28,9 @@ def maintain_doubled_up_totals(
 
 
 def _estimates(moments: DataFrame) -> DataFrame:
-    sized = with_group_summary(moments, ["survey_year"], {"n": F.sum("sample_size")}, small_groups=True)
+    sized = with_group_summary(
+        moments, ["survey_year"], {"n": F.sum("sample_size")}, small_groups=True
+    )
     return sized.withColumns(total_estimate("total")).select(
         "survey_year", "race_comb", "sample_size", "total", "total_se"
     )

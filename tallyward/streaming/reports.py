@@ -15,7 +15,6 @@ from tallyward.plans.reports.pages import (
     unusable_pages,
     usable_pages,
 )
-from tallyward.plans.settings import SET_ASIDE
 from tallyward.runtime import checkpoint, run_together
 from tallyward.sources.store import StoredTable
 from tallyward.streaming.runner import LiveTable, keep_aggregate, start_stream
@@ -28,7 +27,7 @@ def maintain_report_counts(fetches: DataFrame, folder: str, every: str | None =
     """
     spark = fetches.sparkSession
     counts = StoredTable(spark, f"{folder}/table", partition_by=["school_year"])
-    set_aside = StoredTable(spark, f"{folder}/{SET_ASIDE}")
+    set_aside = StoredTable(spark, f"{folder}/set_aside")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         pages = checkpoint(with_race_counts(read_pages(batch)))

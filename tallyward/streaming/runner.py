@@ -24,7 +24,9 @@ class LiveTable:
         return self.table.read()
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
     reader = spark.readStream.schema(schema_ddl(SCHEMAS[table]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -64,7 +66,10 @@ def keep_aggregate(
 
 
 def add_to_sums(
-    table: StoredTable, increments: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+    table: StoredTable,
+    increments: DataFrame,
+    batch_id: int,
+    combine: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Add a batch's increments to stored sums exactly once, by ``combine`` of the rows of both.
 

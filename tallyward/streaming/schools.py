@@ -21,9 +21,12 @@ SCHOOL_FIGURE = (*DISTRICT_FIGURE, "school_code")
 
 # Of the versions of a school's figure, the one that sorts last by these columns counts.
 VERSION = ("loaded_at", "absent_count", "eligible_count")
+BATCHES_PER_COMPACTION = 100
 
 
-def maintain_enrollment_totals(enrollment: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def maintain_enrollment_totals(
+    enrollment: DataFrame, folder: str, every: str | None = None
+) -> LiveTable:
     """Keep students per year, county and ethnic code, counting a redelivered row only once.
 
     The state holds a 16-byte fingerprint for every distinct row ever seen, so a large deployment
@@ -45,17 +48,20 @@ def maintain_enrollment_totals(enrollment: DataFrame, folder: str, every: str |
 
 
 def _without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's deduplication has no map-side step, and would send all copies of a row to one task."""
+    """The map-side step that a stream's deduplication lacks, so copies do not flood one task."""
     for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
 
 
-def maintain_absence_rates(absenteeism: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def maintain_absence_rates(
+    absenteeism: DataFrame, folder: str, every: str | None = None
+) -> LiveTable:
     """Keep district absence rates, in which a school's corrected figure replaces its earlier one.
 
     Winning versions are appended to a log in ``<folder>/versions``, and the rates move by the
     difference to the version displaced. A batch thus writes in proportion to what it changes; the
-    log is scanned for the batch's years but is never rewritten.
+    log is scanned for the batch's years, and only now and then rewritten into fewer files.
     """
     spark = absenteeism.sparkSession
     rates = StoredTable(spark, f"{folder}/table")
@@ -67,34 +73,39 @@ def maintain_absence_rates(absenteeism: DataFrame, folder: str, every: str | Non
         changes = _changed_figures(batch, versions)
         # The rates come first: until the log is committed too, a replay finds the same changes.
         add_to_sums(rates, _rate_increments(changes), batch_id, _district_rates)
-        versions.append(changes.drop("displaced"), tag=batch_id)
+        log = versions.append(changes.drop("displaced"), tag=batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            versions.replace(_winning_versions(log), tag=batch_id)
 
     figures = school_rows(absenteeism).dropna(subset=list(SCHOOL_FIGURE))
     stream = figures.select(*SCHOOL_FIGURE, F.struct(*VERSION).alias("version"))
     return LiveTable(rates, start_stream(stream, apply_batch, folder, every))
 
 
+def _winning_versions(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*SCHOOL_FIGURE).agg(F.max("version").alias("version"))
+
+
 def _changed_figures(batch: DataFrame, versions: StoredTable) -> DataFrame:
     """The batch's versions that beat all stored ones, each with the one it has ``displaced``."""
     key = list(SCHOOL_FIGURE)
     arrivals, seen = checkpoint_measured(
-        batch.groupBy(*key).agg(F.max("version").alias("version")),
-        rows=F.count("*"),
-        years=F.collect_set(versions.partition_label()),
+        _winning_versions(batch), rows=F.count("*"), years=F.collect_set(versions.partition_label())
     )
     stored = versions.read(seen["years"]) if versions.exists() else arrivals.limit(0)
     if seen["rows"] <= MAX_BROADCAST_ROWS:
         stored = stored.join(F.broadcast(arrivals.select(*key)), key, "left_semi")
-    standing = stored.groupBy(*key).agg(F.max("version").alias("displaced"))
-    return checkpoint(arrivals.join(standing, key, "left").where("displaced IS NULL OR version > displaced"))
+    standing = _winning_versions(stored).withColumnRenamed("version", "displaced")
+    compared = arrivals.join(standing, key, "left")
+    return checkpoint(compared.where("displaced IS NULL OR version > displaced"))
 
 
 def _rate_increments(changes: DataFrame) -> DataFrame:
     return changes.selectExpr(
         *DISTRICT_FIGURE,
         "bigint(displaced IS NULL) AS schools",
-        "coalesce(version.absent_count, 0) - coalesce(displaced.absent_count, 0) AS absent_total",
-        "coalesce(version.eligible_count, 0) - coalesce(displaced.eligible_count, 0) AS eligible_total",
+        "nvl(version.absent_count, 0) - nvl(displaced.absent_count, 0) AS absent_total",
+        "nvl(version.eligible_count, 0) - nvl(displaced.eligible_count, 0) AS eligible_total",
     )
 
 

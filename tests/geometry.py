@@ -36,14 +36,18 @@ def random_shape(dice: random.Random, spread: int = 6, scale: int = 1) -> Shape:
         return [[ring(4, 6), ring(1, 3)]]
     if kind == "exclave":
         return [[ring(1, 3)], *box(x + 4 * scale, y, x + 5 * scale, y + scale)]
-    return [[ring(1, 4)]] if kind == "plain" else box(x, y, x + scale * dice.randint(1, 4), y + scale)
+    return [[ring(1, 4)]] if kind == "plain" else box(
+        x, y, x + scale * dice.randint(1, 4), y + scale
+    )
 
 
 def as_geom(shape: Shape | None) -> list | None:
     """A shape as a value of a ``geom`` column."""
     if shape is None:
         return None
-    return [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in rings] for rings in shape]
+    return [
+        [[{"x": float(x), "y": float(y)} for x, y in ring] for ring in rings] for rings in shape
+    ]
 
 
 def from_geom(geom: list) -> Shape:
@@ -60,7 +64,11 @@ def _turn(a, b, c) -> Fraction:
 
 
 def _heights(edges: list, x: Fraction) -> list[Fraction]:
-    return [a[1] + (x - a[0]) * (b[1] - a[1]) / (b[0] - a[0]) for a, b in edges if (a[0] <= x) != (b[0] <= x)]
+    return [
+        a[1] + (x - a[0]) * (b[1] - a[1]) / (b[0] - a[0])
+        for a, b in edges
+        if (a[0] <= x) != (b[0] <= x)
+    ]
 
 
 def exact_area(*sides: Sequence[Shape]) -> float:
@@ -98,4 +106,6 @@ def exactly_meet(one: Shape, other: Shape) -> bool:
 
 def summed_area(shape: Shape) -> float:
     """The areas of polygons without holes added up, so that any overlap would count twice."""
-    return math.fsum(abs(sum(_turn((0, 0), a, b) for a, b in _edges([rings]))) / 2 for rings in shape)
+    return math.fsum(
+        abs(sum(_turn((0, 0), a, b) for a, b in _edges([rings]))) / 2 for rings in shape
+    )

@@ -16,10 +16,22 @@ from tallyward.sources.tables import GRADE_COLUMNS, SCHEMAS
 
 Rows = list[dict[str, Any]]
 
-AWKWARD_NAMES = ("", " padded ", 'a "quoted", name', "two\nlines", "cr\r\nlf", "back\\slash", "#1", "é𝄞", "\uffff")
+AWKWARD_NAMES = (
+    "",
+    " padded ",
+    'a "quoted", name',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\slash",
+    "#1",
+    "é𝄞",
+    "\uffff",
+)
 AWKWARD_BODIES = (
-    "\ufeff\r\n\nCDS_CODE;ETHNIC;ENR_TOTAL;ETHNIC\n 007 ;5; 1,234 ;9\n\n008;x;1234567890;1\n009;1\n;;;\n;;;;",
-    'CDS_CODE,SCHOOL,ETHNIC,ENR_TOTAL\n1,"a, ""b""",5,"1,000"\n2,"open,5,7\n3,in"side,5,7\n4,"NA",NA,""\n',
+    "\ufeff\r\n\nCDS_CODE;ETHNIC;ENR_TOTAL;ETHNIC\n 007 ;5; 1,234 ;9\n\n"
+    "008;x;1234567890;1\n009;1\n;;;\n;;;;",
+    'CDS_CODE,SCHOOL,ETHNIC,ENR_TOTAL\n1,"a, ""b""",5,"1,000"\n'
+    '2,"open,5,7\n3,in"side,5,7\n4,"NA",NA,""\n',
     'a|b,c\n1|2\n"x|y",3\n',
     "rate,Rate,2 é,,rate\n1,01,-0.5,,x\n-7,2,3,*,y\n12345678901234567890123,3,4,NA,z\r",
     "\n\r\n",
@@ -44,11 +56,15 @@ def write_rough_tables(source: str, folder: Path) -> str:
 
 def write_empty_tables(source: str, folder: Path) -> str:
     for name in SCHEMAS:
-        pq.write_table(pq.read_schema(f"{source}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        pq.write_table(
+            pq.read_schema(f"{source}/{name}.parquet").empty_table(), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
-def _scatter(rows: Rows, dice: random.Random, columns: str, values: Sequence[Any], times: int) -> None:
+def _scatter(
+    rows: Rows, dice: random.Random, columns: str, values: Sequence[Any], times: int
+) -> None:
     """Put each of the values into each of the columns, in so many rows picked at random."""
     for column in columns.split():
         for value in values:
@@ -66,7 +82,9 @@ def _persons(rows: Rows, dice: random.Random) -> None:
     _scatter(early, dice, "survey_year", [1999], 1)
     _scatter(rows, dice, "race", [0, 77], 20)
     _scatter(rows, dice, "rentgrs", [0], 100)
-    for row in dice.sample([row for row in rows if row["pernum"] == 1 and row["ownershp"] == 1], 40):
+    for row in dice.sample(
+        [row for row in rows if row["pernum"] == 1 and row["ownershp"] == 1], 40
+    ):
         row["pernum"] = 99
 
 
@@ -114,7 +132,9 @@ def _absenteeism(rows: Rows, dice: random.Random) -> None:
 def _raw_files(rows: Rows, dice: random.Random) -> None:
     _scatter(rows, dice, "body", [None, ""], 2)
     for dataset in ("enrollment", "career"):
-        chosen = dice.sample([row for row in rows if row["dataset"] == dataset], len(AWKWARD_BODIES))
+        chosen = dice.sample(
+            [row for row in rows if row["dataset"] == dataset], len(AWKWARD_BODIES)
+        )
         for row, body in zip(chosen, AWKWARD_BODIES, strict=True):
             row["body"] = body
 
@@ -124,7 +144,10 @@ def _districts(rows: Rows, dice: random.Random) -> None:
     _scatter(rows, dice, "srid", [9999], 1)
     _scatter(rows, dice, "cd_code", [rows[3]["cd_code"]], 5)
     last_id = max(row["object_id"] for row in rows)
-    rows += [{**row, "object_id": last_id + offset} for offset, row in enumerate(dice.sample(rows, 4), start=1)]
+    rows += [
+        {**row, "object_id": last_id + offset}
+        for offset, row in enumerate(dice.sample(rows, 4), start=1)
+    ]
 
 
 def _broadband_coverage(rows: Rows, dice: random.Random) -> None:

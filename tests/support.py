@@ -67,7 +67,9 @@ def table(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
     return small_table(spark, rows, dict(field.rsplit(" ", 1) for field in schema.split(", ")))
 
 
-def input_table(spark: SparkSession, name: str, *rows: Mapping[str, Any], **common: Any) -> DataFrame:
+def input_table(
+    spark: SparkSession, name: str, *rows: Mapping[str, Any], **common: Any
+) -> DataFrame:
     """One of the input tables. A column that neither a row nor ``common`` sets is null."""
     records = [[{**common, **row}.get(column) for column in SCHEMAS[name]] for row in rows]
     return small_table(spark, records, SCHEMAS[name])

@@ -22,7 +22,10 @@ def test_crawl_then_run_then_find_the_files(spark, tmp_path, capsys):
     options = ["--data", f"{tmp_path}/data", "--school-year", "2019-20", "--county-count", "2"]
     template = f"{tmp_path.as_uri()}/{{agg_level}}-{{cds}}-{{school_year}}.html"
     main(["crawl", template, "--store", f"{tmp_path}/responses", *options], spark)
-    main(["run", "tidy_student_counts", "--output", f"{tmp_path}/out", "--format", "csv", *options], spark)
+    main(
+        ["run", "tidy_student_counts", "--output", f"{tmp_path}/out", "--format", "csv", *options],
+        spark,
+    )
     main(["where", f"{tmp_path}/out/results/tidy_student_counts"], spark)
     printed_by_run, printed_by_where = capsys.readouterr().out.splitlines()
     (file,) = Path(printed_by_where).glob("*.csv")
@@ -31,7 +34,12 @@ def test_crawl_then_run_then_find_the_files(spark, tmp_path, capsys):
 
 
 def test_import_then_run_for_another_state(spark, tmp_path, capsys):
-    (tmp_path / "census.csv").write_text('a,b,c,d,e,f,g,h,i,j\n"Elm County, Arden",9,"1,234",0,0,0,0,0,0,0\n')
-    main(["import", "county_population", f"{tmp_path}/census.csv", "--data", f"{tmp_path}/data"], spark)
+    (tmp_path / "census.csv").write_text(
+        'a,b,c,d,e,f,g,h,i,j\n"Elm County, Arden",9,"1,234",0,0,0,0,0,0,0\n'
+    )
+    main(
+        ["import", "county_population", f"{tmp_path}/census.csv", "--data", f"{tmp_path}/data"],
+        spark,
+    )
     main(["run", "tidy_population", "--data", f"{tmp_path}/data", "--state-name", "Arden"], spark)
     assert "|Elm|White|1234|" in capsys.readouterr().out.replace(" ", "")

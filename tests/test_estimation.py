@@ -58,7 +58,9 @@ def test_scaling_the_weights_scales_totals_but_not_ratios(design):
     totals = [survey_total(sample, [], "y").first() for sample in (design, scaled)]
     assert totals[1].total == 20_000_000 * totals[0].total
     assert totals[1].total_se == pytest.approx(20_000_000 * totals[0].total_se)
-    assert_rows(survey_ratio(scaled, ["g"], "y", "x"), survey_ratio(design, ["g"], "y", "x").collect())
+    assert_rows(
+        survey_ratio(scaled, ["g"], "y", "x"), survey_ratio(design, ["g"], "y", "x").collect()
+    )
 
 
 @pytest.mark.parametrize("mse", [True, False])
@@ -67,7 +69,9 @@ def test_replicate_errors(design, denominator, mse):
     estimates = WEIGHTS @ Y / (WEIGHTS @ X if denominator else 1)
     centre = estimates[0] if mse else estimates[1:].mean()
     expected = math.sqrt(0.3 * np.dot([1, 2, 3, 4], (estimates[1:] - centre) ** 2))
-    found = replicate_estimate(design, [], "y", denominator, scale=0.3, rscales=[1, 2, 3, 4], mse=mse).first()
+    found = replicate_estimate(
+        design, [], "y", denominator, scale=0.3, rscales=[1, 2, 3, 4], mse=mse
+    ).first()
     assert (found.estimate, found.replicate_se) == pytest.approx((estimates[0], expected))
 
 
@@ -81,13 +85,21 @@ def edge_cases(spark):
         (1, "unknown", 1, 1, 7, 7),
         (2, "sample of one", 1, 1, 9, 9),
     ]
-    return survey_design(table(spark, "year int, g string, y int, x int, w int, r int", *rows), "w", ["year"], ["r"])
+    return survey_design(
+        table(spark, "year int, g string, y int, x int, w int, r int", *rows), "w", ["year"], ["r"]
+    )
 
 
 def test_totals_at_the_edges(edge_cases):
     assert_rows(
         survey_total(edge_cases, ["g"], "y").select("g", "total", "total_se"),
-        [("alone", 20, 20.0), ("nobody", 0, 0.0), ("no base", 5, 5.0), ("unknown", None, None), ("sample of one", 9, None)],
+        [
+            ("alone", 20, 20.0),
+            ("nobody", 0, 0.0),
+            ("no base", 5, 5.0),
+            ("unknown", None, None),
+            ("sample of one", 9, None),
+        ],
     )
     skipping = survey_total(edge_cases, ["g"], "y", skip_nulls=True).where("g = 'unknown'")
     assert_rows(skipping.select("unknown_count", "total", "total_se"), [(1, 7, 7.0)])

@@ -28,7 +28,9 @@ def test_case_when_skips_unknown_conditions(spark):
 
 def test_null_is_in_no_set(spark):
     assert results(spark, "a int", T.in_set("a", [1, 2]), 1, 3, None) == [True, False, False]
-    assert results(spark, "a int", T.in_set("a", [1, 2], negate=True), 1, 3, None) == [False, True, True]
+    assert results(
+        spark, "a int", T.in_set("a", [1, 2], negate=True), 1, 3, None
+    ) == [False, True, True]
 
 
 def test_the_default_only_stands_in_for_the_tested_column(spark):
@@ -37,13 +39,23 @@ def test_the_default_only_stands_in_for_the_tested_column(spark):
 
 
 def test_division_keeps_infinity_and_never_gives_nan(spark):
-    rows = [(1.0, 4.0), (3.0, 0.0), (-3.0, 0.0), (0.0, 0.0), (math.inf, math.inf), (None, 0.0), (1.0, None)]
+    rows = [
+        (1.0, 4.0),
+        (3.0, 0.0),
+        (-3.0, 0.0),
+        (0.0, 0.0),
+        (math.inf, math.inf),
+        (None, 0.0),
+        (1.0, None),
+    ]
     found = results(spark, "a double, b double", T.divide("a", "b"), *rows)
     assert found == [0.25, math.inf, -math.inf, None, None, None, None]
 
 
 def test_only_finite_numbers_are_kept(spark):
-    assert results(spark, "a double", T.finite_or_null("a"), 2.0, -math.inf, math.nan) == [2.0, None, None]
+    assert results(
+        spark, "a double", T.finite_or_null("a"), 2.0, -math.inf, math.nan
+    ) == [2.0, None, None]
 
 
 def test_halves_round_to_even(spark):
@@ -70,17 +82,23 @@ def test_percentages(spark):
 
 
 def test_every_match_is_stripped(spark):
-    assert results(spark, "a string", T.strip_pattern("a", " County"), "Old County County") == ["Old"]
+    assert results(
+        spark, "a string", T.strip_pattern("a", " County"), "Old County County"
+    ) == ["Old"]
 
 
 def test_padding_agrees_with_printf_and_never_cuts(spark):
     rows = [(1, 1101), (11, 101), (123, 1234567), (-1, -12), (0, 0)]
     key = T.padded_key({"a": 2, "b": 5})
-    assert results(spark, "a int, b int", key, *rows, (1, None)) == [*(f"{a:02d}{b:05d}" for a, b in rows), None]
+    assert results(spark, "a int, b int", key, *rows, (1, None)) == [
+        *(f"{a:02d}{b:05d}" for a, b in rows), None
+    ]
 
 
 def test_a_key_with_a_missing_part_is_missing(spark):
-    assert results(spark, "a int, b int", T.concat_key("a", "b", sep="-"), (1, 2), (1, None)) == ["1-2", None]
+    assert results(
+        spark, "a int, b int", T.concat_key("a", "b", sep="-"), (1, 2), (1, None)
+    ) == ["1-2", None]
 
 
 def test_text_that_does_not_convert_is_missing(spark):
@@ -89,13 +107,19 @@ def test_text_that_does_not_convert_is_missing(spark):
 
 def test_codes_outside_their_list_have_no_label(spark):
     codes = (0, 1, 2, -1, None)
-    assert results(spark, "a int", T.decode_position("a", "xy"), *codes) == ["x", "y", None, None, None]
-    assert results(spark, "a int", T.decode_levels("a", {2: "x", 0: "y"}), *codes) == ["y", None, "x", None, None]
+    assert results(spark, "a int", T.decode_position("a", "xy"), *codes) == [
+        "x", "y", None, None, None
+    ]
+    assert results(spark, "a int", T.decode_levels("a", {2: "x", 0: "y"}), *codes) == [
+        "y", None, "x", None, None
+    ]
     assert results(spark, "a int", T.level_order("a", [2, 0]), *codes) == [2, None, 1, None, None]
 
 
 def test_replacing_values_keeps_the_rest(spark):
-    assert results(spark, "a int", T.replace_values("a", {0: None, None: 9}), 0, 4, None) == [None, 4, 9]
+    assert results(
+        spark, "a int", T.replace_values("a", {0: None, None: 9}), 0, 4, None
+    ) == [None, 4, 9]
 
 
 def test_academic_years_start_on_the_first_of_january(spark):
@@ -105,11 +129,20 @@ def test_academic_years_start_on_the_first_of_january(spark):
 
 def test_fingerprints_tell_apart_rows_that_a_plain_hash_confuses(spark):
     noon = datetime(2020, 1, 1, 12)
-    rows = [("x", None, noon), (None, "x", noon), ("", "x", noon), ("x", None, noon.replace(microsecond=1))]
-    digests = results(spark, "a string, b string, c timestamp_ntz", fingerprint("a", "b", "c"), *rows, rows[0])
+    rows = [
+        ("x", None, noon),
+        (None, "x", noon),
+        ("", "x", noon),
+        ("x", None, noon.replace(microsecond=1)),
+    ]
+    digests = results(
+        spark, "a string, b string, c timestamp_ntz", fingerprint("a", "b", "c"), *rows, rows[0]
+    )
     assert len(set(map(bytes, digests))) == len(rows)
 
 
 def test_hashed_numbers_are_uniform(spark):
-    low, mean, high = spark.range(20_000).select(uniform_from("id").alias("u")).selectExpr("min(u)", "avg(u)", "max(u)").first()
+    low, mean, high = spark.range(20_000).select(
+        uniform_from("id").alias("u")
+    ).selectExpr("min(u)", "avg(u)", "max(u)").first()
     assert 0 < low < high <= 1 and mean == pytest.approx(0.5, abs=0.01)

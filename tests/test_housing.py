@@ -11,7 +11,14 @@ from tallyward.plans.settings import DEFAULTS
 from tallyward.plans.statements import statement
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import SCHEMAS, read_table
-from tests.support import assert_matches_sql, assert_rows, data_dir, input_table, physical_plan, table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_dir,
+    input_table,
+    physical_plan,
+    table,
+)
 
 # A poor renter who heads a roomy home in an area with the national rent.
 HEAD = {
@@ -69,14 +76,22 @@ RULE_CASES = [
     ({"puma": 2, "poverty": 189}, "poverty_adj", 125),
     *[({"age": age}, "student_aged", flag) for age, flag in {4: 0, 5: 1, 17: 1, 18: 0}.items()],
     ({"hispan": 1, "race": 2}, "race_comb", "Latino"),
-    *[({"race": code}, "race_comb", group) for code, group in {3: "AIAN", 6: "AAPI", 7: "Other", 8: "Two or More"}.items()],
+    *[
+        ({"race": code}, "race_comb", group)
+        for code, group in {3: "AIAN", 6: "AAPI", 7: "Other", 8: "Two or More"}.items()
+    ],
 ]
 
 
 @pytest.fixture(scope="module")
 def classified(spark):
     rows = [{**changes, "person_id": number} for number, (changes, _, _) in enumerate(RULE_CASES)]
-    rents = table(spark, "survey_year int, statefip int, puma int, amgr double", (2021, 0, 0, 1150.0), (2021, 0, 2, 2300.0))
+    rents = table(
+        spark,
+        "survey_year int, statefip int, puma int, amgr double",
+        (2021, 0, 0, 1150.0),
+        (2021, 0, 2, 2300.0),
+    )
     persons = input_table(spark, "persons", *rows, **HEAD)
     return sorted(classification.classify_doubled_up(persons, rents=rents).collect())
 
@@ -89,23 +104,32 @@ def test_classification_rule(classified, number):
 
 def test_threshold_and_national_rents_are_parameters(spark):
     persons = input_table(spark, "persons", {**HEAD, **classification.STANDARD_RENTAL}, hhwt=1)
-    persons = persons.selectExpr("* EXCEPT (hhwt, rentgrs, poverty)", "1 AS hhwt", "900 AS rentgrs", "150 AS poverty")
+    persons = persons.selectExpr(
+        "* EXCEPT (hhwt, rentgrs, poverty)", "1 AS hhwt", "900 AS rentgrs", "150 AS poverty"
+    )
     settings = replace(DEFAULTS, poverty_threshold=150, national_rents={2021: 900})
-    assert_rows(classification.classify_doubled_up(persons, settings).select("poverty_adj", "poor"), [(150, 1)])
+    assert_rows(
+        classification.classify_doubled_up(persons, settings).select("poverty_adj", "poor"),
+        [(150, 1)],
+    )
 
 
 def test_persons_are_neither_shuffled_nor_read_with_their_replicate_weights(spark):
     folder = data_dir("sf0.001")
     plan = physical_plan(queries.classify_doubled_up(spark, folder))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
-    moments = estimates.county_moments(estimates.classified_design(read_table(spark, folder, "persons")))
+    moments = estimates.county_moments(
+        estimates.classified_design(read_table(spark, folder, "persons"))
+    )
     assert "repwtp" not in physical_plan(moments)
 
 
 def estimate(spark, students, population, multipliers, doubled_up):
     tables = [
         table(spark, ", ".join(map(" ".join, schema.items())), *rows)
-        for schema, rows in zip(homelessness.ESTIMATE_INPUTS.values(), (students, population, multipliers, doubled_up))
+        for schema, rows in zip(
+            homelessness.ESTIMATE_INPUTS.values(), (students, population, multipliers, doubled_up)
+        )
     ]
     return homelessness.estimate_homeless(*tables)
 
@@ -114,8 +138,17 @@ def test_the_three_shares_have_their_own_denominators(spark):
     found = estimate(
         spark,
         students=[("Elm", "White", 10), ("Elm", "Black", 20), ("Elm", "AIAN", 3)],
-        population=[("Elm", "White", 4000), ("Elm", "Black", 1999), ("Elm", "AAPI", 1001), ("Elm", "AIAN", 1000), ("Elm", "Other", 2000), ("Tiny", "White", 730)],
-        multipliers=[("White", 8.0, 0.5), ("Black", 6.0, 0.25), ("AAPI", 5.0, 1.0), ("AIAN", 4.0, 1.0)],
+        population=[
+            ("Elm", "White", 4000),
+            ("Elm", "Black", 1999),
+            ("Elm", "AAPI", 1001),
+            ("Elm", "AIAN", 1000),
+            ("Elm", "Other", 2000),
+            ("Tiny", "White", 730),
+        ],
+        multipliers=[
+            ("White", 8.0, 0.5), ("Black", 6.0, 0.25), ("AAPI", 5.0, 1.0), ("AIAN", 4.0, 1.0)
+        ],
         doubled_up=[("Elm", "White", 30, 7.0), ("Elm", "AIAN", 10, 9.0)],
     ).cache()
     assert_rows(
@@ -129,20 +162,51 @@ def test_the_three_shares_have_their_own_denominators(spark):
     )
     (wide,) = homelessness.estimates_by_county(found).collect()
     assert len(wide) == 1 + 9 * 7
-    assert (wide.estimated_total_black, wide.doubledup_aian, wide.students_two_or_more) == (120.0, 10, None)
+    assert (
+        wide.estimated_total_black, wide.doubledup_aian, wide.students_two_or_more
+    ) == (120.0, 10, None)
+
+
+def test_worked_examples_to_twelve_digits(spark):
+    found = estimate(
+        spark,
+        students=[("Elm", "AAPI", 278), ("Oak", "White", 27)],
+        population=[
+            ("Elm", "AAPI", 537_679),
+            ("Elm", "Other", 1_673_133 - 537_679),
+            ("Oak", "White", 2692),
+            ("Oak", "Other", 3079 - 2692),
+        ],
+        multipliers=[("AAPI", 8.20421071654468, 0.0), ("White", 7.7800539083558, 0.0)],
+        doubled_up=[("Elm", "AAPI", 5804, 0.0), ("Elm", "Other", 25_890 - 5804, 0.0)],
+    )
+    assert_rows(
+        found.where("race != 'Other'").select("total_prop", "estimated_total", "doubledup_prop"),
+        [
+            (0.321360585201535, 2280.77057919942, 0.224179219775975),
+            (0.874309840857421, 210.061455525607, None),
+        ],
+        tolerance=1e-12,
+    )
 
 
 def test_undefined_arithmetic_gives_null(spark):
     found = estimate(
         spark,
-        students=[("Ash", "White", 0), ("Oak", "White", 2), ("Oak", "Black", 2), ("Oak", "Other", 1)],
+        students=[
+            ("Ash", "White", 0), ("Oak", "White", 2), ("Oak", "Black", 2), ("Oak", "Other", 1)
+        ],
         population=[("Ash", "White", 2000), ("Oak", "White", 2000), ("Oak", "Black", 2000)],
         multipliers=[("White", math.inf, None), ("Black", 3.0, 1.0)],
         doubled_up=[],
     )
     assert_rows(
         found.select("county", "race", "total_prop", "estimated_total", "estimated_prop"),
-        [("Ash", "White", 1.0, None, None), ("Oak", "White", None, math.inf, None), ("Oak", "Black", None, 6.0, 0.0)],
+        [
+            ("Ash", "White", 1.0, None, None),
+            ("Oak", "White", None, math.inf, None),
+            ("Oak", "Black", None, 6.0, 0.0),
+        ],
     )
 
 
@@ -154,7 +218,9 @@ def test_multipliers_of_several_years_are_refused(spark):
 
 def test_only_an_aapi_count_of_zero_is_taken_as_missing(spark):
     columns = [*homelessness.STUDENT_AAPI_PARTS, *homelessness.STUDENT_COLUMNS.values()]
-    schema = "agg_level string, cds string, county string, " + ", ".join(f"{name} bigint" for name in columns)
+    schema = "agg_level string, cds string, county string, " + ", ".join(
+        f"{name} bigint" for name in columns
+    )
     counts = table(
         spark,
         schema,
@@ -165,7 +231,9 @@ def test_only_an_aapi_count_of_zero_is_taken_as_missing(spark):
     assert_rows(homelessness.tidy_student_counts(counts), [("Elm", "AAPI", 2), ("Oak", "Black", 0)])
 
 
-def test_a_release_resumes_after_a_failure_and_redoes_only_what_is_unfinished(spark, tmp_path, monkeypatch):
+def test_a_release_resumes_after_a_failure_and_redoes_only_what_is_unfinished(
+    spark, tmp_path, monkeypatch
+):
     inputs, output = data_dir("sf0.001"), str(tmp_path)
     commit = StoredTable.replace
 
@@ -179,18 +247,23 @@ def test_a_release_resumes_after_a_failure_and_redoes_only_what_is_unfinished(sp
         release.run_release(spark, inputs, output)
     assert release.run_release(spark, inputs, output) == ["reports", "estimate"]
     assert release.run_release(spark, inputs, output) == []
-    for name in ("doubled_up_counts", "county_multipliers", "dwelling_shares", "estimate_homeless"):
-        assert_matches_sql(release.read_output(spark, output, name), statement(name), inputs)
+    for path in release.RESULTS:
+        stored = StoredTable(spark, f"{output}/{path}").read()
+        assert_matches_sql(stored, statement(Path(path).name), inputs)
 
-    (folder,) = StoredTable(spark, release.output_path(output, "estimate_homeless_csv")).folders()
+    (folder,) = StoredTable(spark, f"{output}/{release.ESTIMATE_CSV}").folders()
     (file,) = Path(folder).glob("*.csv")
     header, *lines = file.read_text(encoding="utf-8").splitlines()
     keys = [line.split(",")[:2] for line in lines]
     assert "_se" not in header and keys == sorted(keys) and any(",NA" in line for line in lines)
 
-    assert release.run_release(spark, inputs, output, fresh=True, stop_after="microdata") == ["microdata"]
+    assert release.run_release(
+        spark, inputs, output, fresh=True, stop_after="microdata"
+    ) == ["microdata"]
     other_year = replace(DEFAULTS, survey_year=2019)
-    assert release.run_release(spark, inputs, output, other_year, stop_after="microdata") == ["microdata"]
+    assert release.run_release(
+        spark, inputs, output, other_year, stop_after="microdata"
+    ) == ["microdata"]
 
 
 def test_a_release_with_a_missing_input_writes_nothing(spark, tmp_path):

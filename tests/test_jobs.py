@@ -5,13 +5,23 @@ import pytest
 from tallyward.operators.spatial import with_area
 from tallyward.plans.broadband import queries as broadband
 from tallyward.plans.downloads import loads
-from tallyward.plans.reports.jobs import run_report_job
+from tallyward.plans.outputs import Outputs
+from tallyward.plans.reports import jobs
 from tallyward.plans.schools import absence, enrollment, segregation, upkeep
 from tallyward.plans.schools import queries as schools
 from tallyward.plans.settings import Settings
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import GRADE_COLUMNS, read_table
-from tests.support import assert_rows, data_dir, day, input_table, physical_plan, report_page, run_sql, table
+from tests.support import (
+    assert_rows,
+    data_dir,
+    day,
+    input_table,
+    physical_plan,
+    report_page,
+    run_sql,
+    table,
+)
 
 
 def stored(spark, folder, name):
@@ -19,27 +29,52 @@ def stored(spark, folder, name):
 
 
 def test_the_report_job_uses_the_newest_usable_page_and_explains_the_rest(spark, tmp_path):
-    revised = report_page("Elm", [["White", "9", "1,200", "80.0%"], ["White", "9", "5"], ["Asian", "9", "*"], ["Total"]])
+    revised = report_page(
+        "Elm",
+        [["White", "9", "1,200", "80.0%"], ["White", "9", "5"], ["Asian", "9", "*"], ["Total"]],
+    )
     fetches = [
         {"cds": "01", "fetched_at": day(1), "html": report_page("Old Elm", [["Asian", "9", "7"]])},
         {"cds": "01", "fetched_at": day(1), "html": revised},
         {"cds": "01", "fetched_at": day(2), "html": revised, "http_status": 503},
         {"cds": "02", "html": report_page("Oak", [])},
         {"cds": "02", "http_status": None},
-        {"cds": "00", "agg_level": "state", "html": report_page("Statewide", [["White", "9", "3"]])},
+        {
+            "cds": "00",
+            "agg_level": "state",
+            "html": report_page("Statewide", [["White", "9", "3"]]),
+        },
         {"cds": "03", "school_year": "2022-23", "html": revised},
     ]
-    common = {"agg_level": "county", "school_year": "2016-17", "http_status": 200, "fetched_at": day(1)}
-    pages = input_table(spark, "report_pages", *[{**row, "page_id": no} for no, row in enumerate(fetches)], **common)
-    outputs = run_report_job(pages, str(tmp_path), Settings("Arden", county_count=3, school_year="2016-17"))
-    assert_rows(outputs["homeless_counts"].select("cds", "county", "white", "asian"), [("01", "Elm", 1200, None), ("00", "Arden", 3, None)])
+    common = {
+        "agg_level": "county",
+        "school_year": "2016-17",
+        "http_status": 200,
+        "fetched_at": day(1),
+    }
+    pages = input_table(
+        spark, "report_pages", *[{**row, "page_id": no} for no, row in enumerate(fetches)], **common
+    )
+    outputs = jobs.run_report_job(
+        pages,
+        Outputs(spark, str(tmp_path)),
+        Settings("Arden", county_count=3, school_year="2016-17"),
+    )
     assert_rows(
-        outputs["dwelling_shares"].where("cds = '01'").select("row_no", "race_label", "dwelling_1"),
+        outputs[jobs.HOMELESS_COUNTS].select("cds", "county", "white", "asian"),
+        [("01", "Elm", 1200, None), ("00", "Arden", 3, None)],
+    )
+    assert_rows(
+        outputs[jobs.DWELLING_SHARES].where("cds = '01'").select(
+            "row_no", "race_label", "dwelling_1"
+        ),
         [(1, "White", "80.0%"), (2, "White", None), (3, "Asian", None), (4, "Total", None)],
     )
-    assert_rows(outputs["missing_reports"], [("county", "02"), ("county", "03")])
+    for path, rows in outputs.items():
+        assert_rows(stored(spark, tmp_path, path), rows.collect())
+    assert_rows(outputs[jobs.MISSING_REPORTS], [("county", "02"), ("county", "03")])
     assert_rows(
-        outputs["unusable_pages"].select("page_id", "reason"),
+        outputs[jobs.UNUSABLE_PAGES].select("page_id", "reason"),
         [(2, "HTTP status 503"), (3, "no data in the main table"), (4, "no response")],
     )
 
@@ -54,19 +89,44 @@ def test_majority_needs_more_than_half_of_a_known_whole(spark):
         "gap": [(5, 90), (7, None)],
         "closed": [(5, 0)],
     }
-    rows = [{"school": name, "ethnic": code, "enr_total": count} for name, groups in schools_by_name.items() for code, count in groups]
-    labels = dict(segregation.school_majority(input_table(spark, "enrollment", *rows)).select("school", "majority").collect())
-    assert labels == {**dict.fromkeys(schools_by_name, "Mixed"), "just over": "Latino", "retired code": "None", "unlisted code": None}
+    rows = [
+        {"school": name, "ethnic": code, "enr_total": count}
+        for name, groups in schools_by_name.items()
+        for code, count in groups
+    ]
+    labels = dict(
+        segregation.school_majority(input_table(spark, "enrollment", *rows))
+        .select("school", "majority")
+        .collect()
+    )
+    assert labels == {
+        **dict.fromkeys(schools_by_name, "Mixed"),
+        "just over": "Latino",
+        "retired code": "None",
+        "unlisted code": None,
+    }
 
 
 def test_the_size_threshold_applies_after_the_index(spark):
     sizes = {2017: 10_000, 2018: 10_001, 2019: 9_000}
-    snapshots = {year: table(spark, "county string, enr_total bigint", ("Elm", size)) for year, size in sizes.items()}
-    assert_rows(enrollment.county_enrollment_index(enrollment.stack_snapshots(snapshots)), [(2018, "Elm", 10_001, 1.0001)])
+    snapshots = {
+        year: table(spark, "county string, enr_total bigint", ("Elm", size))
+        for year, size in sizes.items()
+    }
+    assert_rows(
+        enrollment.county_enrollment_index(enrollment.stack_snapshots(snapshots)),
+        [(2018, "Elm", 10_001, 1.0001)],
+    )
 
 
 def test_offending_rows_name_their_rules(spark):
-    sound = {"cds_code": "1" * 14, "file_year": 2020, "ethnic": 5, **dict.fromkeys(GRADE_COLUMNS, 1), "enr_total": 15}
+    sound = {
+        "cds_code": "1" * 14,
+        "file_year": 2020,
+        "ethnic": 5,
+        **dict.fromkeys(GRADE_COLUMNS, 1),
+        "enr_total": 15,
+    }
     rows = [
         {"gender": "sound"},
         *[{"gender": "repeated"}] * 2,
@@ -75,7 +135,9 @@ def test_offending_rows_name_their_rules(spark):
         {"gender": "broken", "cds_code": "1", "ethnic": 8, "kdgn": None},
     ]
     assert_rows(
-        upkeep.offending_rows(input_table(spark, "enrollment", *rows, **sound)).select("gender", "broken_rules"),
+        upkeep.offending_rows(input_table(spark, "enrollment", *rows, **sound)).select(
+            "gender", "broken_rules"
+        ),
         [
             ("repeated", ["exact_repeat"]),
             ("corrected", ["conflicting_versions"]),
@@ -90,7 +152,9 @@ def test_loading_one_year_again_replaces_that_year_only(spark, tmp_path):
         panel = schools.enrollment_panel(spark, folder, f"{tmp_path}/output")
         return dict(panel.groupBy("year_tag").count().collect())
 
-    input_table(spark, "enrollment", {"file_year": 2019}).write.parquet(f"{tmp_path}/enrollment.parquet")
+    input_table(spark, "enrollment", {"file_year": 2019}).write.parquet(
+        f"{tmp_path}/enrollment.parquet"
+    )
     assert {**sizes(data_dir("sf0.001")), "2019": 1} == sizes(str(tmp_path))
 
 
@@ -102,25 +166,42 @@ def test_absence_filters_reach_the_scan_and_unused_columns_are_not_read(spark):
 
 def test_an_absence_file_without_a_needed_column_is_refused(spark):
     with pytest.raises(ValueError, match="eligible_count"):
-        absence.absenteeism_panel(read_table(spark, data_dir("sf0.001"), "absenteeism").drop("eligible_count"))
+        absence.absenteeism_panel(
+            read_table(spark, data_dir("sf0.001"), "absenteeism").drop("eligible_count")
+        )
 
 
 def test_loading_sets_aside_rejected_files_and_bad_lines(spark, tmp_path):
-    bodies = ["ENR_TOTAL|GR_5|CDS_CODE|ETHNIC\nshort\n1,200|7| 007 |*", "CDS_CODE,GENDER\n1,F", None]
+    bodies = [
+        "ENR_TOTAL|GR_5|CDS_CODE|ETHNIC\nshort\n1,200|7| 007 |*", "CDS_CODE,GENDER\n1,F", None
+    ]
     rows = [{"file_id": number, "body": body} for number, body in enumerate(bodies)]
     downloads = input_table(spark, "raw_files", *rows, dataset="enrollment", file_year=2020)
-    loaded = loads.load_files(downloads, loads.ENROLLMENT_FILES, str(tmp_path))
-    assert_rows(loaded.select("line_no", "cds_code", "ethnic", "gr_5", "kdgn", "enr_total"), [(2, "007", None, 7, None, 1200)])
-    assert_rows(stored(spark, tmp_path, "set_aside/enrollment_lines").drop("file_name"), [(0, 1, "too few fields", "short")])
+    loaded = loads.load_files(downloads, loads.ENROLLMENT_FILES, Outputs(spark, str(tmp_path)))
+    assert_rows(
+        loaded.select("line_no", "cds_code", "ethnic", "gr_5", "kdgn", "enr_total"),
+        [(2, "007", None, 7, None, 1200)],
+    )
+    assert_rows(
+        stored(spark, tmp_path, "set_aside/enrollment_lines").drop("file_name"),
+        [(0, 1, "too few fields", "short")],
+    )
     assert_rows(
         stored(spark, tmp_path, "set_aside/enrollment_files").drop("file_name"),
-        [(1, "lacks the columns ETHNIC, ENR_TOTAL"), (2, "lacks the columns CDS_CODE, ETHNIC, ENR_TOTAL")],
+        [
+            (1, "lacks the columns ETHNIC, ENR_TOTAL"),
+            (2, "lacks the columns CDS_CODE, ETHNIC, ENR_TOTAL"),
+        ],
     )
 
 
 def test_dashboard_tables_are_stored_under_their_detected_types(spark, tmp_path):
-    downloads = input_table(spark, "raw_files", {"file_id": 4, "dataset": "career", "body": "cds,2021 rate,n\n01,0.5,3\n02,*,-4"})
-    loads.load_undeclared_files(downloads, str(tmp_path))
+    downloads = input_table(
+        spark,
+        "raw_files",
+        {"file_id": 4, "dataset": "career", "body": "cds,2021 rate,n\n01,0.5,3\n02,*,-4"},
+    )
+    loads.load_undeclared_files(downloads, Outputs(spark, str(tmp_path)))
     career = stored(spark, tmp_path, "intermediate/career_files")
     assert career.columns == ["file_id", "line_no", "cds", "X2021.rate", "n"]
     assert_rows(career, [(4, 1, "01", 0.5, 3), (4, 2, "02", None, -4)])
@@ -128,18 +209,33 @@ def test_dashboard_tables_are_stored_under_their_detected_types(spark, tmp_path)
 
 def test_the_broadband_job_delivers_shapes_and_reports_what_it_left_out(spark, rough_dir, tmp_path):
     broadband.district_broadband(spark, rough_dir, str(tmp_path))
-    assert {"geom", "srid", "avg_dn", "avg_up"} <= set(stored(spark, tmp_path, "final/district_broadband").columns)
+    assert {"geom", "srid", "avg_dn", "avg_up"} <= set(
+        stored(spark, tmp_path, "final/district_broadband").columns
+    )
     _, unusable = run_sql(
-        """SELECT feature_id, if(len(flatten(flatten(geom))) > 0, 'unknown_crs', 'no_shape') AS reason
+        """SELECT feature_id,
+                  if(len(flatten(flatten(geom))) > 0, 'unknown_crs', 'no_shape') AS reason
            FROM broadband_coverage WHERE layer_name = 'Fixed_Consumer_Deployment'
            AND (reason = 'no_shape' OR coalesce(srid, 0) NOT IN (3857, 4326))""",
         rough_dir,
     )
-    assert_rows(stored(spark, tmp_path, "set_aside/coverage_features").select("feature_id", "reason"), unusable)
+    assert_rows(
+        stored(spark, tmp_path, "set_aside/coverage_features").select("feature_id", "reason"),
+        unusable,
+    )
 
 
-@pytest.mark.parametrize("query", [broadband.overlay_pieces, broadband.district_covered_area, broadband.provider_footprints])
+@pytest.mark.parametrize(
+    "query",
+    [broadband.overlay_pieces, broadband.district_covered_area, broadband.provider_footprints],
+)
 def test_delivered_shapes_have_their_stated_area(spark, tmp_path, query):
     query(spark, data_dir("sf0.001"), str(tmp_path))
-    pieces = with_area(stored(spark, tmp_path, f"final/{query.__name__}"), "drawn").select("area", "drawn").toPandas()
-    assert len(pieces) and pieces["drawn"].to_numpy() == pytest.approx(pieces["area"].to_numpy(), abs=1e-4)
+    pieces = (
+        with_area(stored(spark, tmp_path, f"final/{query.__name__}"), "drawn")
+        .select("area", "drawn")
+        .toPandas()
+    )
+    assert len(pieces) and pieces["drawn"].to_numpy() == pytest.approx(
+        pieces["area"].to_numpy(), abs=1e-4
+    )

@@ -12,7 +12,7 @@ from tallyward.operators.clustering import assign_clusters, fit_centers
 from tallyward.operators.graph import connected_components
 from tallyward.operators.regression import fit_logistic, fit_ridge, logistic_probability
 from tallyward.plans.broadband import queries as broadband
-from tallyward.plans.broadband.speeds import blocks_served
+from tallyward.plans.broadband.service import blocks_served
 from tallyward.plans.housing import queries as housing
 from tallyward.plans.schools import queries as schools
 from tallyward.plans.statements import statement
@@ -26,13 +26,24 @@ def frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def ethnic_shares(folder: str, condition: str = "true") -> pd.DataFrame:
-    shares = ", ".join(f"sum(if(ethnic = {code}, enr_total, 0)) / sum(enr_total) AS s{code}" for code in range(10))
-    return frame(f"SELECT file_year, cds_code, {shares} FROM enrollment WHERE enr_total > 0 AND {condition} GROUP BY ALL", folder)
+    shares = ", ".join(
+        f"sum(if(ethnic = {code}, enr_total, 0)) / sum(enr_total) AS s{code}" for code in range(10)
+    )
+    return frame(
+        f"SELECT file_year, cds_code, {shares} FROM enrollment"
+        f" WHERE enr_total > 0 AND {condition} GROUP BY ALL",
+        folder,
+    )
 
 
 def ridge_by_least_squares(features, label, weight, penalty) -> np.ndarray:
     scale = np.sqrt(weight / weight.sum())
-    inputs = np.vstack([np.insert(features, 0, 1, axis=1) * scale[:, None], math.sqrt(penalty) * np.eye(features.shape[1] + 1)[1:]])
+    inputs = np.vstack(
+        [
+            np.insert(features, 0, 1, axis=1) * scale[:, None],
+            math.sqrt(penalty) * np.eye(features.shape[1] + 1)[1:],
+        ]
+    )
     return np.linalg.lstsq(inputs, np.concatenate([label * scale, np.zeros(features.shape[1])]))[0]
 
 
@@ -43,13 +54,18 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     links += zip(groups[2], groups[2][1:] + groups[2][:1])
     small_batches = spark.newSession()
     small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "400")
-    labels = connected_components(table(small_batches, "a int, b int", *links * 2).repartition(5)).toPandas()
+    labels = connected_components(
+        table(small_batches, "a int, b int", *links * 2).repartition(5)
+    ).toPandas()
     assert sorted(labels.groupby("component")["node"].apply(sorted)) == sorted(map(sorted, groups))
 
 
 def test_raking_refuses_targets_that_contradict_each_other(spark):
     rows = table(spark, "a int, b int, w int", (1, 1, 1), (2, 2, 1))
-    margins = {"a": table(spark, "a int, target int", (1, 5), (2, 5)), "b": table(spark, "b int, target int", (1, 2), (2, 8))}
+    margins = {
+        "a": table(spark, "a int, target int", (1, 5), (2, 5)),
+        "b": table(spark, "b int, target int", (1, 2), (2, 8)),
+    }
     with pytest.raises(ValueError, match="cannot all be met"):
         rake_weights(rows, "w", margins, max_iterations=50)
     with pytest.raises(ValueError, match="positive targets"):
@@ -58,10 +74,16 @@ def test_raking_refuses_targets_that_contradict_each_other(spark):
 
 def test_raked_weights_meet_both_margins_with_one_factor_for_each(spark, rough_dir, tmp_path):
     raked = housing.rake_person_weights(spark, rough_dir, str(tmp_path)).toPandas()
-    census = frame(statement("tidy_population"), rough_dir).rename(columns={"race": "race_comb"}).query("total > 0")
+    census = (
+        frame(statement("tidy_population"), rough_dir)
+        .rename(columns={"race": "race_comb"})
+        .query("total > 0")
+    )
     sample = frame(
-        f"SELECT person_id, perwt, race_comb, county FROM persons JOIN ({statement('person_groups')}) USING (person_id)"
-        f" JOIN ({statement('county_names')}) USING (countyfip) WHERE survey_year = 2021 AND perwt > 0",
+        "SELECT person_id, perwt, race_comb, county FROM persons"
+        f" JOIN ({statement('person_groups')}) USING (person_id)"
+        f" JOIN ({statement('county_names')}) USING (countyfip)"
+        " WHERE survey_year = 2021 AND perwt > 0",
         rough_dir,
     ).merge(census)
     persons = sample.merge(raked)
@@ -69,7 +91,9 @@ def test_raked_weights_meet_both_margins_with_one_factor_for_each(spark, rough_d
     pairs = persons.drop_duplicates(["county", "race_comb"])
     for margin in ("county", "race_comb"):
         targets = pairs.groupby(margin)["total"].sum().to_numpy()
-        assert persons.groupby(margin)["raked_weight"].sum().to_numpy() == pytest.approx(targets, rel=1e-9)
+        assert persons.groupby(margin)["raked_weight"].sum().to_numpy() == pytest.approx(
+            targets, rel=1e-9
+        )
     factors = np.log(persons["raked_weight"] / persons["perwt"]).to_numpy()
     levels = pd.get_dummies(persons[["county", "race_comb"]]).to_numpy(float)
     assert levels @ np.linalg.lstsq(levels, factors)[0] == pytest.approx(factors)
@@ -87,7 +111,9 @@ def test_shrinkage_in_closed_form(spark):
         ("single", 7.0, 1.0),
         ("none", None, None),
     ]
-    shrunk = shrink_estimates(table(spark, "g string, v double, se double", *rows), ["g"], "v", "se")
+    shrunk = shrink_estimates(
+        table(spark, "g string, v double, se double", *rows), ["g"], "v", "se"
+    )
     assert_rows(
         shrunk.select("g", "informative", "pooled", "smoothed"),
         [
@@ -102,9 +128,13 @@ def test_shrinkage_in_closed_form(spark):
 
 def test_smoothed_multipliers_against_newtons_method(spark, rough_dir):
     expected = []
-    for _, group in frame(statement("county_multipliers"), rough_dir).groupby(["survey_year", "race_comb"]):
+    for _, group in frame(statement("county_multipliers"), rough_dir).groupby(
+        ["survey_year", "race_comb"]
+    ):
         informative = np.isfinite(group["mult"]) & (group["mult_se"] > 1e-6)
-        values, variances, between, mean = group["mult"][informative], group["mult_se"][informative] ** 2, 0.0, None
+        values, variances, between, mean = group["mult"][informative], group["mult_se"][
+            informative
+        ] ** 2, 0.0, None
         while len(values):
             weights = 1 / (variances + between)
             mean = float(np.average(values, weights=weights))
@@ -113,7 +143,9 @@ def test_smoothed_multipliers_against_newtons_method(spark, rough_dir):
                 break
             between += excess / (weights**2 @ (values - mean) ** 2)
         for row, usable in zip(group.itertuples(), informative):
-            smoothed = float(mean + (row.mult - mean) * between / (between + row.mult_se**2)) if usable else mean
+            smoothed = float(
+                mean + (row.mult - mean) * between / (between + row.mult_se**2)
+            ) if usable else mean
             expected.append((row.survey_year, row.countyfip, row.race_comb, usable, mean, smoothed))
     assert_rows(housing.smoothed_county_multipliers(spark, rough_dir), expected)
 
@@ -121,23 +153,34 @@ def test_smoothed_multipliers_against_newtons_method(spark, rough_dir):
 def test_ridge_fits_each_group_like_least_squares(spark):
     data = np.random.default_rng(4).random((90, 4))
     groups = np.arange(90) // 89
-    rows = table(spark, "g int, a double, b double, y double, w double", *[(int(g), *row) for g, row in zip(groups, data.tolist())])
+    rows = table(
+        spark,
+        "g int, a double, b double, y double, w double",
+        *[(int(g), *row) for g, row in zip(groups, data.tolist())],
+    )
     for group, coefficients in fit_ridge(rows, ["g"], ["a", "b"], "y", "w", 0.01).collect():
         own = data[groups == group]
-        assert coefficients == pytest.approx(ridge_by_least_squares(own[:, :2], own[:, 2], own[:, 3], 0.01))
+        assert coefficients == pytest.approx(
+            ridge_by_least_squares(own[:, :2], own[:, 2], own[:, 3], 0.01)
+        )
 
 
 def test_expected_absence_rates(spark, rough_dir):
     rates = frame(
-        "SELECT academic_year, cds_code, sum(eligible_count) AS eligible, sum(absent_count) / eligible AS rate"
+        "SELECT academic_year, cds_code, sum(eligible_count) AS eligible,"
+        " sum(absent_count) / eligible AS rate"
         f" FROM ({statement('absenteeism_panel')}) WHERE reporting_category = 'TA'"
         " AND eligible_count + absent_count IS NOT NULL GROUP BY 1, 2 HAVING eligible > 0",
         rough_dir,
     ).merge(ethnic_shares(rough_dir))
     expected = []
-    for _, year in rates[rates["file_year"].astype(str) == rates["academic_year"].str[:4]].groupby("academic_year"):
+    for _, year in rates[
+        rates["file_year"].astype(str) == rates["academic_year"].str[:4]
+    ].groupby("academic_year"):
         shares = year.filter(regex=r"^s\d").to_numpy()
-        model = ridge_by_least_squares(shares, year["rate"].to_numpy(), year["eligible"].to_numpy(), 0.001)
+        model = ridge_by_least_squares(
+            shares, year["rate"].to_numpy(), year["eligible"].to_numpy(), 0.001
+        )
         fitted = year.iloc[:, :4].assign(fitted=model[0] + shares @ model[1:])
         expected += fitted.itertuples(index=False)
     assert_rows(schools.absenteeism_regression(spark, rough_dir), expected)
@@ -146,18 +189,23 @@ def test_expected_absence_rates(spark, rough_dir):
 def test_propensity_model_is_at_the_minimum_of_its_loss(spark, rough_dir, tmp_path):
     kinds = housing.doubled_up_propensity(spark, rough_dir, str(tmp_path)).toPandas()
     observed = frame(
-        "SELECT race_comb, CASE WHEN age < 5 THEN 'under_5' WHEN age < 18 THEN '5_to_17' WHEN age < 65"
-        " THEN '18_to_64' ELSE '65_and_up' END AS age_band, (ownershp = 2)::INT AS renter,"
-        " (numprec / 2 > bedrooms - 1)::INT AS overcrowded, count(*) AS sample_size, sum(perwt) AS w, sum(z) AS z"
+        "SELECT race_comb, CASE WHEN age < 5 THEN 'under_5' WHEN age < 18 THEN '5_to_17'"
+        " WHEN age < 65 THEN '18_to_64' ELSE '65_and_up' END AS age_band,"
+        " (ownershp = 2)::INT AS renter, (numprec / 2 > bedrooms - 1)::INT AS overcrowded,"
+        " count(*) AS sample_size, sum(perwt) AS w, sum(z) AS z"
         f" FROM ({statement('weighted_persons')}) WHERE perwt > 0 AND z IS NOT NULL GROUP BY ALL",
         rough_dir,
     )
     cells = observed.merge(kinds)
     assert len(cells) == len(observed) == len(kinds)
     assert cells["observed_share"].to_numpy() == pytest.approx((cells["z"] / cells["w"]).to_numpy())
-    model = pd.Series(dict(StoredTable(spark, f"{tmp_path}/models/doubled_up_propensity").read().collect()))
+    model = pd.Series(
+        dict(StoredTable(spark, f"{tmp_path}/models/doubled_up_propensity").read().collect())
+    )
     inputs = pd.get_dummies(cells, prefix_sep="=").assign(intercept=1)[model.index].astype(float)
-    assert cells["probability"].to_numpy() == pytest.approx(1 / (1 + np.exp(-inputs @ model)).to_numpy())
+    assert cells["probability"].to_numpy() == pytest.approx(
+        1 / (1 + np.exp(-inputs @ model)).to_numpy()
+    )
     slope = inputs.T @ (cells["w"] * cells["probability"] - cells["z"]) / cells["w"].sum()
     assert (slope + 0.001 * model.mask(model.index == "intercept", 0)).abs().max() < 1e-10
 
@@ -173,7 +221,9 @@ def test_a_few_remote_points_get_their_own_cluster_however_the_rows_are_split(sp
     bulk = spark.range(30_000).selectExpr("id % 2 + sin(id) / 100 AS x", "cos(id) / 100 AS y")
     points = bulk.union(table(spark, "x double, y double", (50.0, 50.0), (50.0, 52.0)))
     centers = fit_centers(points, "xy", 3)
-    assert np.array(sorted(centers.tolist())) == pytest.approx(np.array([[0, 0], [1, 0], [50, 51]]), abs=0.003)
+    assert np.array(sorted(centers.tolist())) == pytest.approx(
+        np.array([[0, 0], [1, 0], [50, 51]]), abs=0.003
+    )
     assert (fit_centers(points.repartition(7), "xy", 3) == centers).all()
 
 
@@ -211,22 +261,34 @@ def test_school_types_are_a_good_local_optimum(spark, rough_dir):
 def test_speed_preview_is_close_to_the_exact_mean(spark, rough_dir):
     exact = frame(
         "SELECT cd_code, sum(area * max_ad_dn) / sum(area) AS mean, max(max_ad_dn) AS top"
-        f" FROM ({statement('overlay_pieces')}) WHERE NOT isnan(max_ad_dn) GROUP BY 1 HAVING sum(area) > 1e6",
+        f" FROM ({statement('overlay_pieces')}) WHERE NOT isnan(max_ad_dn)"
+        " GROUP BY 1 HAVING sum(area) > 1e6",
         rough_dir,
     )
     preview = broadband.approx_district_broadband(spark, rough_dir).toPandas()
-    assert sorted(preview["cd_code"]) == sorted(frame("SELECT DISTINCT cd_code FROM districts", rough_dir)["cd_code"])
+    assert sorted(preview["cd_code"]) == sorted(
+        frame("SELECT DISTINCT cd_code FROM districts", rough_dir)["cd_code"]
+    )
     both = exact.merge(preview)
-    assert len(both) > 20 and ((both["avg_dn_estimate"] - both["mean"]).abs() <= 0.02 * both["top"]).all()
+    assert len(both) > 20 and (
+        (both["avg_dn_estimate"] - both["mean"]).abs() <= 0.02 * both["top"]
+    ).all()
 
 
 def test_block_counts_are_close_and_ignore_repeats(spark):
     offers = spark.range(300_000).selectExpr(
-        "'fixed' AS layer_name", "IF(id < 100, NULL, 'dsl') AS technology", "string(id % 200000) AS block_code"
+        "'fixed' AS layer_name",
+        "IF(id < 100, NULL, 'dsl') AS technology",
+        "string(id % 200000) AS block_code",
     )
     once, twice = (
-        {(row.is_total, row.technology): row.block_estimate for row in blocks_served(rows).collect()}
+        {
+            (row.is_total, row.technology): row.block_estimate
+            for row in blocks_served(rows).collect()
+        }
         for rows in (offers, offers.union(offers.repartition(2)))
     )
-    assert once == pytest.approx({(False, None): 100, (False, "dsl"): 200_000, (True, None): 200_000}, rel=0.03)
+    assert once == pytest.approx(
+        {(False, None): 100, (False, "dsl"): 200_000, (True, None): 200_000}, rel=0.03
+    )
     assert twice == once

@@ -18,7 +18,7 @@ from tallyward.plans.reports.pages import TABLE_IDS
 from tallyward.sources import delimited, imports, polygons, web
 from tallyward.sources.csv import read_csv_table
 from tallyward.sources.html import extract_html_tables, read_tables, table_cells
-from tallyward.sources.store import csv_table
+from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import SCHEMAS, profile_table, read_table
 from tests.geometry import as_geom, box, from_geom, with_hole
 from tests.rough_tables import AWKWARD_NAMES
@@ -36,26 +36,34 @@ def test_csv_round_trip_keeps_awkward_text_and_numbers(spark, tmp_path):
     texts = [*AWKWARD_NAMES, None, "007", '"', '""', "\r", "ends in \\", "Inf"]
     numbers = [math.inf, -math.inf, None, 0.1 + 0.2, 1e-300, -0.0]
     rows = [(text, numbers[place % 6], 2**63 - 1 - place) for place, text in enumerate(texts)]
-    stored = csv_table(spark, str(tmp_path)).replace(table(spark, "t string, x double, n bigint", *rows))
+    stored = StoredTable(spark, str(tmp_path), file_format="csv").replace(
+        table(spark, "t string, x double, n bigint", *rows)
+    )
     assert_rows(stored, rows, tolerance=0)
 
 
 def test_csv_is_written_as_statistical_tools_expect(spark, tmp_path):
-    export = csv_table(spark, str(tmp_path), single_file=True)
-    export.replace(table(spark, "code string, x double", ("01", math.inf), (None, -math.inf), ("", None)))
+    export = StoredTable(spark, str(tmp_path), file_format="csv", single_file=True)
+    export.replace(
+        table(spark, "code string, x double", ("01", math.inf), (None, -math.inf), ("", None))
+    )
     (file,) = Path(export.folders()[0]).glob("*.csv")
     assert file.read_text() == 'code,x\n01,Inf\nNA,-Inf\n"",NA\n'
 
 
 def test_declared_columns_are_found_by_name(spark, tmp_path):
     path = write(tmp_path, one='EXTRA,B,A\r\nx,"1,5",01\r\n\r\ny,NA,NA\r\n')
-    assert_rows(read_csv_table(spark, path, {"a": "int", "b": "string"}), [(1, "1,5"), (None, None)])
+    assert_rows(
+        read_csv_table(spark, path, {"a": "int", "b": "string"}), [(1, "1,5"), (None, None)]
+    )
     assert read_csv_table(spark, path).first().A == "01"
     with pytest.raises(ValueError, match=r"lacks the required columns \['c'\]"):
         read_csv_table(spark, path, {"a": "int", "c": "int"})
 
 
-@pytest.mark.parametrize("second", ["a\n3\n", "b,a\n3,4\n", "a,b\n3,x\n"], ids=["lacks", "reordered", "text"])
+@pytest.mark.parametrize(
+    "second", ["a\n3\n", "b,a\n3,4\n", "a,b\n3,x\n"], ids=["lacks", "reordered", "text"]
+)
 def test_one_bad_file_among_several_fails_the_load(spark, tmp_path, second):
     path = write(tmp_path, first="a,b\n" + "1,2\n" * 9, second=second)
     with pytest.raises(Exception, match="second.txt"):
@@ -63,7 +71,11 @@ def test_one_bad_file_among_several_fails_the_load(spark, tmp_path, second):
 
 
 def test_input_tables_are_cast_to_their_schema_or_refused(spark, tmp_path):
-    loose = table(spark, "county_name string, state_name string, statefip bigint, countyfip int, x int", ("a", "b", 7, 1, 0))
+    loose = table(
+        spark,
+        "county_name string, state_name string, statefip bigint, countyfip int, x int",
+        ("a", "b", 7, 1, 0),
+    )
     loose.write.parquet(f"{tmp_path}/counties.parquet")
     loose.write.parquet(f"{tmp_path}/districts.parquet")
     assert dict(read_table(spark, str(tmp_path), "counties").dtypes) == SCHEMAS["counties"]
@@ -74,7 +86,12 @@ def test_input_tables_are_cast_to_their_schema_or_refused(spark, tmp_path):
 def test_profile_of_a_table_and_of_no_rows(spark):
     rows = table(spark, "id bigint, name string, gap int", (2**63 - 1, "a", None), (-4, None, None))
     assert_rows(
-        profile_table(rows), [("id", 1, 2, 0, -4, 2**63 - 1), ("name", 2, 2, 1, None, None), ("gap", 3, 2, 2, None, None)]
+        profile_table(rows),
+        [
+            ("id", 1, 2, 0, -4, 2**63 - 1),
+            ("name", 2, 2, 1, None, None),
+            ("gap", 3, 2, 2, None, None),
+        ],
     )
     assert_rows(profile_table(rows.select("id").limit(0)), [("id", 1, 0, 0, None, None)])
 
@@ -96,13 +113,19 @@ def test_delimited_lines_and_their_problems(spark):
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     files = table(spark, "body string", ('a,b\n1,"' + 'x,""' * 100_000 + '"',))
-    assert delimited.split_records(delimited.with_layout(files)).first().fields[1] == 'x,"' * 100_000
+    assert delimited.split_records(
+        delimited.with_layout(files)
+    ).first().fields[1] == 'x,"' * 100_000
 
 
 def test_files_of_different_dialects_stack_under_detected_types(spark, tmp_path):
-    path = write(tmp_path, one="code\tn\trate\n01\t5\t*\n", two="code|rate|n|N\n2|0.5|NA|x\nshort\n")
+    path = write(
+        tmp_path, one="code\tn\trate\n01\t5\t*\n", two="code|rate|n|N\n2|0.5|NA|x\nshort\n"
+    )
     stacked = delimited.read_delimited(spark, path)
-    assert stacked.dtypes == [("code", "string"), ("n", "bigint"), ("rate", "double"), ("N.1", "string")]
+    assert stacked.dtypes == [
+        ("code", "string"), ("n", "bigint"), ("rate", "double"), ("N.1", "string")
+    ]
     assert_rows(stacked, [("01", 5, None, None), ("2", None, 0.5, "x")])
 
 
@@ -112,12 +135,27 @@ def test_files_of_different_dialects_stack_under_detected_types(spark, tmp_path)
         ("<TABLE class=x ID = t><TR><TD>a</TD></TR></TABLE>", [["a"]]),
         ("<table id='t'><tr><th>a<td>b<tr><td>c</table><td>outside", [["a", "b"], ["c"]]),
         ("<table id=t><td>no row<tbody><tr></tr><tr><td>cut off", [["no row"], [], ["cut off"]]),
-        ("<table id=t><tr><td>a<table><tr><td>b</td></tr></table>c</td><td>d</td></tr></table>", [["abc", "d"]]),
-        ("<table><tr><td><table id=t><tr><td>in</td></tr></table></td><td>out</td></tr></table>", [["in"]]),
+        (
+            "<table id=t><tr><td>a<table><tr><td>b</td></tr></table>c</td><td>d</td></tr></table>",
+            [["abc", "d"]],
+        ),
+        (
+            "<table><tr><td><table id=t><tr><td>in</td></tr></table></td><td>out</td></tr></table>",
+            [["in"]],
+        ),
         ("<table id=t><tr><td>first</table><table id=t><tr><td>second</table>", [["first"]]),
-        ("<!-- <table id=t><td>x --><script>'<table id=t><td>y'</script><table id=t><td>z", [["z"]]),
-        ("<table id=t><td>a<!-- </td><td> -->b<SCRIPT>c</SCRIPT ></td>stray<td></td></table>", [["ab", ""]]),
-        ('<table id=t><td><a title="1 > <td>0">&nbsp;1 < 2 &amp;lt; &Ouml;&#x27;\n</a></td>', [["1 < 2 &lt; Ö'"]]),
+        (
+            "<!-- <table id=t><td>x --><script>'<table id=t><td>y'</script><table id=t><td>z",
+            [["z"]],
+        ),
+        (
+            "<table id=t><td>a<!-- </td><td> -->b<SCRIPT>c</SCRIPT ></td>stray<td></td></table>",
+            [["ab", ""]],
+        ),
+        (
+            '<table id=t><td><a title="1 > <td>0">&nbsp;1 < 2 &amp;lt; &Ouml;&#x27;\n</a></td>',
+            [["1 < 2 &lt; Ö'"]],
+        ),
         ("<table id=t><caption>title</caption><tr><td a=it's>x</td></tr></table>", [["x"]]),
         ('<table data-id="t" title=" id=t" id="T"><td>x</table><div id=t></div>', None),
     ],
@@ -154,7 +192,9 @@ class PlainTableReader(HTMLParser):
 
 
 def test_sample_pages_read_as_with_the_standard_parser():
-    pages = pq.read_table(f"{data_dir('sf0.01')}/report_pages.parquet")["html"].drop_null().to_pylist()
+    pages = pq.read_table(
+        f"{data_dir('sf0.01')}/report_pages.parquet"
+    )["html"].drop_null().to_pylist()
     for page in pages:
         plain = PlainTableReader()
         plain.feed(page)
@@ -166,13 +206,22 @@ def test_sample_pages_read_as_with_the_standard_parser():
 
 
 def test_cells_beyond_the_header_have_no_header_text(spark):
-    pages = table(spark, "id int, html string", (1, "<table id=t><th>h<tr><td>a<td>"), (2, None), (3, "<p>"))
-    assert_rows(table_cells(extract_html_tables(pages, "html", {"t": "t"}), "t"), [(1, 1, 1, "h", "a"), (1, 1, 2, None, "")])
+    pages = table(
+        spark, "id int, html string", (1, "<table id=t><th>h<tr><td>a<td>"), (2, None), (3, "<p>")
+    )
+    assert_rows(
+        table_cells(extract_html_tables(pages, "html", {"t": "t"}), "t"),
+        [(1, 1, 1, "h", "a"), (1, 1, 2, None, "")],
+    )
 
 
 def test_request_grid(spark):
-    grid = web.request_grid(table(spark, "cds int", (1,)), "https://site.example/{cds}?y={year}&z", year=["a", "b"])
-    assert_rows(grid.select("url"), [("https://site.example/1?y=a&z",), ("https://site.example/1?y=b&z",)])
+    grid = web.request_grid(
+        table(spark, "cds int", (1,)), "https://site.example/{cds}?y={year}&z", year=["a", "b"]
+    )
+    assert_rows(
+        grid.select("url"), [("https://site.example/1?y=a&z",), ("https://site.example/1?y=b&z",)]
+    )
 
 
 def test_a_restarted_crawl_only_fetches_what_is_missing(spark, tmp_path):
@@ -181,10 +230,16 @@ def test_a_restarted_crawl_only_fetches_what_is_missing(spark, tmp_path):
     requests = table(spark, "url string", *[(url,) for url in [*urls.values(), urls["a"]]])
 
     def crawl():
-        responses = web.fetch_documents(requests, f"{tmp_path}/store", connections=2, wave_size=2, schemes=["file"])
+        responses = web.fetch_documents(
+            requests, f"{tmp_path}/store", connections=2, wave_size=2, schemes=["file"]
+        )
         return [(row.url, row.body, bool(row.error_text)) for row in responses.collect()]
 
-    kept = [(urls["a"], "first\r\né".encode(), False), (urls["empty"], b"", False), (urls["never"], None, True)]
+    kept = [
+        (urls["a"], "first\r\né".encode(), False),
+        (urls["empty"], b"", False),
+        (urls["never"], None, True),
+    ]
     assert_rows(crawl(), [*kept, (urls["b"], None, True)])
     write(site, a="changed", b="late")
     assert_rows(crawl(), [*kept, (urls["b"], b"late", False)])
@@ -195,7 +250,8 @@ def test_local_files_are_not_fetched_unless_allowed():
 
 
 @pytest.mark.parametrize(
-    ("failure", "status"), [(TimeoutError("timed out"), None), (HTTPError("", 503, "busy", None, None), 503)]
+    ("failure", "status"),
+    [(TimeoutError("timed out"), None), (HTTPError("", 503, "busy", None, None), 503)],
 )
 def test_a_failed_request_becomes_a_row(monkeypatch, failure, status):
     def fail(*_, **__):
@@ -203,12 +259,16 @@ def test_a_failed_request_becomes_a_row(monkeypatch, failure, status):
 
     monkeypatch.setattr(web, "urlopen", fail)
     response = web.fetch_one("https://site.example/", 1, web.WEB_SCHEMES)
-    assert response["error_text"] and response.get("http_status") == status and "body" not in response
+    assert response["error_text"] and response.get(
+        "http_status"
+    ) == status and "body" not in response
 
 
 @pytest.mark.parametrize("file_format", ["geojson", "wkt", "parquet"])
 def test_polygon_layers_survive_a_round_trip_exactly(spark, tmp_path, file_format):
-    detailed = with_hole(box(-152.1234567890123, 1e-7, 1.7e7, 0.1 + 0.2), box(1, 0.1, 2, 0.2)) + box(0, 5, 1, 6)
+    detailed = with_hole(
+        box(-152.1234567890123, 1e-7, 1.7e7, 0.1 + 0.2), box(1, 0.1, 2, 0.2)
+    ) + box(0, 5, 1, 6)
     rows = [
         ("kept", 'A, "B"', math.nan, 4326, as_geom(detailed)),
         ("kept", None, None, None, None),
@@ -216,20 +276,32 @@ def test_polygon_layers_survive_a_round_trip_exactly(spark, tmp_path, file_forma
         ("kept", "", 2.5, 3857, [[]]),
         ("other", "x", 0.0, 3857, as_geom(detailed)),
     ]
-    layer = table(spark, f"layer_name string, name string, speed double, srid int, geom {SHAPE_TYPE}", *rows)
+    layer = table(
+        spark, f"layer_name string, name string, speed double, srid int, geom {SHAPE_TYPE}", *rows
+    )
     polygons.write_polygon_layer(layer, f"{tmp_path}/layer", file_format)
-    loaded = polygons.read_polygon_layer(spark, f"{tmp_path}/layer", file_format, dict(layer.dtypes[:3]), "kept")
+    loaded = polygons.read_polygon_layer(
+        spark, f"{tmp_path}/layer", file_format, dict(layer.dtypes[:3]), "kept"
+    )
     assert_rows(loaded, layer.where("layer_name = 'kept'").collect(), tolerance=0)
 
 
 def test_plain_polygons_from_other_tools(spark, tmp_path):
     triangle = [[[(0, 0), (4, 0), (0, -3), (0, 0)]]]
     geometry = {"coordinates": [[[0, 0, 9], [4, 0, 9], [0, -3, 9], [0, 0, 9]]], "type": "Polygon"}
-    path = write(tmp_path, features=json.dumps({"geometry": geometry, "properties": {"code": "01"}}))
-    (feature,) = polygons.read_polygon_layer(spark, path, "geojson", {"code": "string"}, srid=4326).collect()
+    path = write(
+        tmp_path, features=json.dumps({"geometry": geometry, "properties": {"code": "01"}})
+    )
+    (feature,) = polygons.read_polygon_layer(
+        spark, path, "geojson", {"code": "string"}, srid=4326
+    ).collect()
     assert (feature.code, feature.srid, from_geom(feature.geom)) == ("01", 4326, triangle)
     texts = ["polygon Z (( 0 0 9,4 0 9 , 0 -3e0 9,0 0 9 ))", "POLYGON EMPTY", " "]
-    shapes = table(spark, "wkt string", *[(text,) for text in texts]).select(polygons.from_wkt(F.col("wkt"))).collect()
+    shapes = (
+        table(spark, "wkt string", *[(text,) for text in texts])
+        .select(polygons.from_wkt(F.col("wkt")))
+        .collect()
+    )
     assert [shape and from_geom(shape) for (shape,) in shapes] == [triangle, [[]], None]
 
 
@@ -240,20 +312,29 @@ def test_other_or_broken_geometry_fails_the_load(spark, text):
 
 
 def test_importing_an_extract_makes_ids_unique_across_years(spark, tmp_path):
-    others = [name.upper() for name in SCHEMAS["persons"] if name not in ("person_id", "survey_year")]
+    others = [
+        name.upper() for name in SCHEMAS["persons"] if name not in ("person_id", "survey_year")
+    ]
     lines = [",".join(["YEAR", "SAMPLE", *others])]
     lines += [",".join([year, "9", *["1"] * len(others)]) for year in ("2019", "2021")]
     persons = imports.import_person_extract(spark, write(tmp_path, extract="\n".join(lines)))
     assert dict(persons.dtypes) == SCHEMAS["persons"]
-    assert_rows(persons.select(*map(F.countDistinct, ["person_id", "serial", "survey_year"])), [(2, 2, 2)])
+    assert_rows(
+        persons.select(*map(F.countDistinct, ["person_id", "serial", "survey_year"])), [(2, 2, 2)]
+    )
 
 
 def test_importing_a_census_export_goes_by_position(spark, tmp_path):
-    export = 'Label (Grouping),All,a,b,c,d,e,f,!g.h,i,Note\r\n"Elm County, Marovia","1,000",1,2,3,4,5,6,7,8,x\r\n'
+    export = "Label (Grouping),All,a,b,c,d,e,f,!g.h,i,Note\r\n"
+    export += '"Elm County, Marovia","1,000",1,2,3,4,5,6,7,8,x\r\n'
     row = imports.import_census_export(spark, write(tmp_path, export=export)).first()
-    assert (row.area_label, row.total_population, row.white, row.latino) == ("Elm County, Marovia", "1,000", "1", "8")
+    assert (row.area_label, row.total_population, row.white, row.latino) == (
+        "Elm County, Marovia", "1,000", "1", "8"
+    )
 
 
 def test_importing_downloads_reads_dataset_and_year_from_the_name(spark, tmp_path):
     downloads = imports.import_downloads(spark, write(tmp_path, census_rates_2021_0100101="a\r\n1"))
-    assert_rows(downloads.select("dataset", "file_year", "body"), [("census_rates", 2021, "a\r\n1")])
+    assert_rows(
+        downloads.select("dataset", "file_year", "body"), [("census_rates", 2021, "a\r\n1")]
+    )

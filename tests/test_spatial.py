@@ -1,4 +1,4 @@
-"""The spatial operators on Spark, against exact arithmetic and under limits that force every split."""
+"""The spatial operators against exact arithmetic, also under limits that force every split."""
 
 import math
 import random
@@ -40,12 +40,18 @@ FEATURES += [FEATURES[0], ZONES[0][1]]
 
 def layer(spark, schema, rows, srid=3857):
     """A layer from rows whose last value is a shape."""
-    return table(spark, f"{schema}, srid int, geom {SHAPE_TYPE}", *[(*row[:-1], srid, as_geom(row[-1])) for row in rows])
+    return table(
+        spark,
+        f"{schema}, srid int, geom {SHAPE_TYPE}",
+        *[(*row[:-1], srid, as_geom(row[-1])) for row in rows],
+    )
 
 
 @pytest.fixture(scope="module")
 def zones(spark):
-    return layer(spark, "zone_no int, zone string", [(number, *zone) for number, zone in enumerate(ZONES)])
+    return layer(
+        spark, "zone_no int, zone string", [(number, *zone) for number, zone in enumerate(ZONES)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -75,17 +81,24 @@ def test_spatial_join_finds_each_pair_once(features, zones, exact_overlaps, limi
 
 
 @under_all_limits
-def test_overlay_gives_exact_areas_and_shapes_of_those_areas(features, zones, exact_overlaps, limits):
+def test_overlay_gives_exact_areas_and_shapes_of_those_areas(
+    features, zones, exact_overlaps, limits
+):
     pieces = spatial.overlay_layers(features, zones, limits=limits).collect()
     assert_rows([(row.feature_no, row.zone_no, row.area) for row in pieces], exact_overlaps)
-    assert_rows([(row.feature_no, row.zone_no, summed_area(from_geom(row.geom))) for row in pieces], exact_overlaps)
+    assert_rows(
+        [(row.feature_no, row.zone_no, summed_area(from_geom(row.geom))) for row in pieces],
+        exact_overlaps,
+    )
 
 
 @under_all_limits
 def test_dissolve_counts_ground_once(features, limits):
     groups = features.withColumn("parity", F.when(F.col("feature_no") % 2 == 0, "even"))
     pieces = spatial.with_area(spatial.dissolve_layer(groups, ["parity"], limits=limits), "drawn")
-    expected = [(name, *[exact_area(FEATURES[start::2])] * 2) for start, name in enumerate(["even", None])]
+    expected = [
+        (name, *[exact_area(FEATURES[start::2])] * 2) for start, name in enumerate(["even", None])
+    ]
     assert_rows(pieces.groupBy("parity").sum("area", "drawn"), expected)
 
 
@@ -111,7 +124,9 @@ def test_regions_that_touch_on_a_tile_border_are_adjacent(spark, limits):
         ("g", box(14, 4, 16, 6)),
     ]
     pairs = spatial.adjacent_regions(layer(spark, "name string", shapes), "name", limits=limits)
-    assert_rows(pairs, [("a", "b", 0.0), ("a", "c", 0.0), ("a", "d", 2.0), ("e", "f", 0.0), ("f", "g", 4.0)])
+    assert_rows(
+        pairs, [("a", "b", 0.0), ("a", "c", 0.0), ("a", "d", 2.0), ("e", "f", 0.0), ("f", "g", 4.0)]
+    )
 
 
 def test_area_weighted_mean_divides_by_the_summed_overlaps(spark):
@@ -130,8 +145,12 @@ def test_area_weighted_mean_divides_by_the_summed_overlaps(spark):
 
 
 def test_sampled_mean_of_many_small_features_is_close_and_repeatable(spark):
-    cells = [(float(1000 * (x < 40)), box(x, y, x + 1, y + 1)) for x in range(100) for y in range(100)]
-    source, zone = layer(spark, "speed double", cells), layer(spark, "zone string", [("z", box(0, 0, 200, 200))])
+    cells = [
+        (float(1000 * (x < 40)), box(x, y, x + 1, y + 1)) for x in range(100) for y in range(100)
+    ]
+    source, zone = layer(spark, "speed double", cells), layer(
+        spark, "zone string", [("z", box(0, 0, 200, 200))]
+    )
     first, again = (
         spatial.sampled_area_weighted_mean(rows, zone, "zone", "speed").first().speed
         for rows in (source, source.repartition(7))
@@ -144,7 +163,12 @@ def test_one_huge_shape_does_not_leave_a_town_in_a_single_tile(spark):
     town = [(box(x, y, x + 10, y + 10),) for x in range(0, 400, 10) for y in range(0, 400, 10)]
     world = [(box(-1e7, -1e7, 1e7, 1e7),)]
     shapes = layer(spark, "name string", [("", *row) for row in town + world]).select("geom")
-    loads = cut_into_tiles(shapes, TileLimits(vertices_per_tile=500)).parts.groupBy(*TILE).sum("vertices").collect()
+    loads = (
+        cut_into_tiles(shapes, TileLimits(vertices_per_tile=500))
+        .parts.groupBy(*TILE)
+        .sum("vertices")
+        .collect()
+    )
     assert max(load[-1] for load in loads) <= 500
     assert sum(load[-1] for load in loads) < 20 * len(town)
 
@@ -166,14 +190,18 @@ def test_centres_are_placed_whatever_the_chunks(features, zones, features_per_ch
 
 
 def test_web_mercator_of_a_known_point(spark):
-    moved = spatial.reproject_layer(layer(spark, "id int", [(1, box(0, 0, 180, 45))], srid=4326), WEB_MERCATOR)
+    moved = spatial.reproject_layer(
+        layer(spark, "id int", [(1, box(0, 0, 180, 45))], srid=4326), WEB_MERCATOR
+    )
     measured = spatial.with_bounds(moved).select("srid", "max_x", "max_y")
     assert_rows(measured, [(3857, 20037508.342789244, 5621521.486192066)])
 
 
 def test_albers_matches_the_worked_example_of_its_manual_and_can_be_undone(spark):
     albers = AlbersEqualArea(900_002, (29.5, 45.5), origin_lat=23, origin_lon=-96, radius=1.0)
-    there = spatial.reproject_layer(layer(spark, "id int", [(1, box(-75, 35, -74, 36))], srid=4326), albers)
+    there = spatial.reproject_layer(
+        layer(spark, "id int", [(1, box(-75, 35, -74, 36))], srid=4326), albers
+    )
     back = spatial.reproject_layer(there, LON_LAT, known=[albers])
     assert tuple(there.first().geom[0][0][0]) == pytest.approx((0.2952720, 0.2416774), abs=1e-7)
     assert tuple(back.first().geom[0][0][0]) == pytest.approx((-75, 35))

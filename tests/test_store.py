@@ -5,13 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyward import runtime
-from tallyward.session import SHARED_FOLDER_SETTING, output_folder, shared_folder
+from tallyward.session import SHARED_FOLDER_SETTING, new_work_folder, shared_folder
 from tallyward.sources import store
 from tallyward.sources.folder import Journal
-from tallyward.sources.store import StoredTable, csv_table, named_table, publish_table, with_file_position
+from tallyward.sources.store import StoredTable, named_table, publish_table, with_file_position
 from tests.support import assert_rows, physical_plan, table
 
 SCHEMA = "year string, key string, version int, note string"
@@ -19,7 +20,9 @@ SCHEMA = "year string, key string, version int, note string"
 
 def failing(rows):
     """Rows whose write breaks off partway."""
-    return rows.repartition(2).withColumn("note", F.when(F.col("version") > 1, F.raise_error("stop")).otherwise("ok"))
+    return rows.repartition(2).withColumn(
+        "note", F.when(F.col("version") > 1, F.raise_error("stop")).otherwise("ok")
+    )
 
 
 def test_a_write_that_breaks_off_leaves_the_earlier_table(spark, tmp_path):
@@ -31,7 +34,9 @@ def test_a_write_that_breaks_off_leaves_the_earlier_table(spark, tmp_path):
     restarted = StoredTable(spark, str(tmp_path), ["year"])
     assert restarted.tag == "one"
     assert_rows(restarted.read(), first)
-    assert_rows(restarted.upsert(table(spark, SCHEMA, *second), ["year", "key"], ["version"]), second)
+    assert_rows(
+        restarted.upsert(table(spark, SCHEMA, *second), ["year", "key"], ["version"]), second
+    )
 
 
 def test_replacing_one_partition_leaves_the_files_of_the_others(spark, tmp_path):
@@ -40,7 +45,9 @@ def test_replacing_one_partition_leaves_the_files_of_the_others(spark, tmp_path)
     stored.replace_partitions(table(spark, SCHEMA, *[(year, "a", 1, None) for year in years]))
     before = set(stored.folders())
     after = stored.replace_partitions(table(spark, SCHEMA, (None, "b", 2, None)))
-    assert_rows(after.select("year", "version"), [(year, 2 if year is None else 1) for year in years])
+    assert_rows(
+        after.select("year", "version"), [(year, 2 if year is None else 1) for year in years]
+    )
     assert len(before & set(stored.folders())) == len(years) - 1
 
 
@@ -53,7 +60,9 @@ def test_rows_of_another_schema_are_not_mixed_in(spark, tmp_path):
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
-def test_upserts_agree_in_any_order_and_when_repeated(spark, tmp_path, monkeypatch, max_broadcast_rows):
+def test_upserts_agree_in_any_order_and_when_repeated(
+    spark, tmp_path, monkeypatch, max_broadcast_rows
+):
     monkeypatch.setattr(store, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     batches = [
         [("2020", None, 1, "old"), ("2020", "a", 5, "stays"), ("2021", "a", 1, "alone")],
@@ -66,6 +75,19 @@ def test_upserts_agree_in_any_order_and_when_repeated(spark, tmp_path, monkeypat
         assert_rows(stored.read(), [*batches[0][1:], *batches[1][::2]])
 
 
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), ["year", "left(key, 1)"])
+    stored.replace(table(spark, SCHEMA, *[("2020", key, 1, None) for key in ("a1", "a2", "b1")]))
+    _, of_b = stored.folders()
+    merged = stored.upsert(
+        table(spark, SCHEMA, ("2020", "a2", 2, None)), ["year", "key"], ["version"]
+    )
+    assert_rows(merged.select("key", "version"), [("a1", 1), ("a2", 2), ("b1", 1)])
+    assert of_b in stored.folders()
+    with pytest.raises(AnalysisException, match="year"):
+        stored.upsert(merged, ["key"], ["version"])
+
+
 def test_a_run_clears_away_its_own_old_editions_but_no_others(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     earlier_run = StoredTable(spark, str(tmp_path))
@@ -74,7 +96,9 @@ def test_a_run_clears_away_its_own_old_editions_but_no_others(spark, tmp_path):
     this_run = StoredTable(spark, str(tmp_path))
     for size in range(2, 7):
         assert this_run.replace(spark.range(size)).count() == size
-    assert sorted(path.name[:9] for path in tmp_path.glob("edition-*")) == ["edition-1", "edition-5", "edition-6"]
+    assert sorted(path.name[:9] for path in tmp_path.glob("edition-*")) == [
+        "edition-1", "edition-5", "edition-6"
+    ]
     assert this_run.superseded()[0] == earlier_files and len(this_run.superseded()) == 2
     assert (tmp_path / "notes.txt").exists()
 
@@ -82,7 +106,9 @@ def test_a_run_clears_away_its_own_old_editions_but_no_others(spark, tmp_path):
 def test_publishing_replaces_one_table_only(spark, tmp_path):
     for name, size in (("one", 1), ("two", 2), ("one", 0)):
         publish_table(spark.range(size), str(tmp_path), name)
-    assert [named_table(spark, str(tmp_path), name).read().count() for name in ("one", "two")] == [0, 2]
+    assert [
+        named_table(spark, str(tmp_path), name).read().count() for name in ("one", "two")
+    ] == [0, 2]
     with pytest.raises(ValueError, match="table name"):
         publish_table(spark.range(1), str(tmp_path), "../outside")
     with pytest.raises(FileNotFoundError):
@@ -99,16 +125,24 @@ def test_a_competing_writer_cannot_take_the_same_entry(spark, tmp_path):
 
 
 def test_rows_are_numbered_across_files_of_unequal_size(spark, tmp_path):
-    export = csv_table(spark, str(tmp_path))
-    rows = spark.range(0, 900, 1, 9).where("id % 7 <= id / 150").selectExpr("id", "'two\\nlines' AS text")
+    export = StoredTable(spark, str(tmp_path), file_format="csv")
+    rows = (
+        spark.range(0, 900, 1, 9)
+        .where("id % 7 <= id / 150")
+        .selectExpr("id", "'two\\nlines' AS text")
+    )
     numbered = sorted(with_file_position(export.replace(rows), "row_no").collect())
     assert len(list(Path(export.folders()[0]).glob("*.csv"))) == 9
-    assert [row[:2] for row in numbered] == list(enumerate((row.id for row in rows.collect()), start=1))
+    assert [row[:2] for row in numbered] == list(
+        enumerate((row.id for row in rows.collect()), start=1)
+    )
 
 
 def test_only_a_small_lookup_is_broadcast(spark):
     def plan(max_rows):
-        return physical_plan(spark.range(10**9).join(runtime.broadcast_if_small(spark.range(5), max_rows), "id"))
+        return physical_plan(
+            spark.range(10**9).join(runtime.broadcast_if_small(spark.range(5), max_rows), "id")
+        )
 
     assert "BroadcastHashJoin" in plan(5)
     assert "SortMergeJoin" in plan(4)
@@ -121,11 +155,13 @@ def test_a_summary_that_is_too_large_is_refused_and_not_cut(spark):
 
 
 def test_jobs_write_inside_the_shared_folder_by_default(spark):
-    assert output_folder(spark).startswith(spark.conf.get(SHARED_FOLDER_SETTING))
-    assert output_folder(spark) != output_folder(spark)
+    assert new_work_folder(spark).startswith(spark.conf.get(SHARED_FOLDER_SETTING))
+    assert new_work_folder(spark) != new_work_folder(spark)
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster.example", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize(
+    "master", ["yarn", "k8s://https://cluster.example", "local-cluster[2,1,1024]"]
+)
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -35,13 +35,17 @@ def run_roughly(spark, tmp_path, monkeypatch):
             return stored
 
         def catch_up():
-            return maintain(read_arrivals(spark, f"{tmp_path}/in", name), *fixed, str(tmp_path)).result()
+            return maintain(
+                read_arrivals(spark, f"{tmp_path}/in", name), *fixed, str(tmp_path)
+            ).result()
 
         for number, delivery in enumerate(deliveries):
             if number:
                 catch_up()
             delivery.write.parquet(f"{tmp_path}/in", mode="append")
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost the connection"):
+        with monkeypatch.context() as patched, pytest.raises(
+            StreamingQueryException, match="lost the connection"
+        ):
             patched.setattr(StoredTable, "_commit", commit_and_crash)
             catch_up()
         return catch_up()
@@ -52,13 +56,22 @@ def run_roughly(spark, tmp_path, monkeypatch):
 def test_late_and_failed_pages_do_not_displace_a_newer_report(spark, run_roughly, tmp_path):
     def fetch(page_id, cds, fetched_on, count, status=200):
         html = report_page("Elm", [["White", "9", count]])
-        return {"page_id": page_id, "cds": cds, "fetched_at": day(fetched_on), "http_status": status, "html": html}
+        return {
+            "page_id": page_id,
+            "cds": cds,
+            "fetched_at": day(fetched_on),
+            "http_status": status,
+            "html": html,
+        }
 
     deliveries = [
         [fetch(5, "01", 2, "10"), fetch(6, "02", 2, "20"), fetch(1, "03", 2, "0", status=500)],
         [fetch(7, "01", 1, "11"), fetch(8, "01", 3, "12", status=404), fetch(9, "02", 2, "*")],
     ]
-    tables = [input_table(spark, "report_pages", *rows, agg_level="county", school_year="2022-23") for rows in deliveries]
+    tables = [
+        input_table(spark, "report_pages", *rows, agg_level="county", school_year="2022-23")
+        for rows in deliveries
+    ]
     counts = run_roughly(reports.maintain_report_counts, "report_pages", tables)
     assert_rows(counts.select("cds", "page_id", "white"), [("01", 5, 10), ("02", 9, None)])
     assert_rows(StoredTable(spark, f"{tmp_path}/set_aside").read().select("page_id"), [(1,), (8,)])
@@ -79,23 +92,53 @@ def test_late_fetches_count_in_their_own_window(spark, run_roughly):
 def test_a_redelivered_enrollment_row_counts_once(spark, run_roughly):
     counted, missing = {"enr_total": 10, "loaded_at": day(1)}, {"loaded_at": day(1)}
     deliveries = [[counted, counted, missing], [missing, counted, {**counted, "loaded_at": day(2)}]]
-    tables = [input_table(spark, "enrollment", *rows, cds_code="0712", file_year=2020) for rows in deliveries]
-    assert_rows(run_roughly(schools.maintain_enrollment_totals, "enrollment", tables), [(2020, "07", None, 3, 1, 20)])
+    tables = [
+        input_table(spark, "enrollment", *rows, cds_code="0712", file_year=2020)
+        for rows in deliveries
+    ]
+    assert_rows(
+        run_roughly(schools.maintain_enrollment_totals, "enrollment", tables),
+        [(2020, "07", None, 3, 1, 20)],
+    )
 
 
 @pytest.mark.parametrize("crash_after_commits", [1, 2])
-def test_a_corrected_figure_replaces_the_earlier_one(spark, run_roughly, crash_after_commits):
+def test_a_corrected_figure_replaces_the_earlier_one(
+    spark, run_roughly, monkeypatch, crash_after_commits
+):
+    monkeypatch.setattr(schools, "BATCHES_PER_COMPACTION", crash_after_commits)
+
     def figure(school, loaded_on, absent, eligible, category="GRKN"):
         counts = {"absent_count": absent, "eligible_count": eligible}
-        return {"school_code": school, "loaded_at": day(loaded_on), "reporting_category": category, **counts}
+        return {
+            "school_code": school,
+            "loaded_at": day(loaded_on),
+            "reporting_category": category,
+            **counts,
+        }
 
     deliveries = [
-        [figure(1, 1, 50, 100, "GRK"), figure(2, 5, 2, 20), figure(3, 1, None, 30), figure(None, 1, 9, 9)],
+        [
+            figure(1, 1, 50, 100, "GRK"),
+            figure(2, 5, 2, 20),
+            figure(3, 1, None, 30),
+            figure(None, 1, 9, 9),
+        ],
         [figure(1, 2, None, 10), figure(2, 4, 99, 99), figure(3, 1, 0, 5), figure(4, 1, 6, 5)],
     ]
-    place = {"academic_year": "2020-21", "aggregate_level": "S", "county_code": 1, "district_code": 2}
+    place = {
+        "academic_year": "2020-21",
+        "aggregate_level": "S",
+        "county_code": 1,
+        "district_code": 2,
+    }
     tables = [input_table(spark, "absenteeism", *rows, **place) for rows in deliveries]
-    rates = run_roughly(schools.maintain_absence_rates, "absenteeism", tables, crash_after_commits=crash_after_commits)
+    rates = run_roughly(
+        schools.maintain_absence_rates,
+        "absenteeism",
+        tables,
+        crash_after_commits=crash_after_commits,
+    )
     assert_rows(rates, [("2020-21", 1, 2, "GRKN", 4, 8, 40, 0.2)])
 
 
@@ -103,18 +146,30 @@ def test_errors_of_untouched_groups_follow_the_growing_sample(spark, run_roughly
     folder = data_dir("sf0.001")
     persons = read_table(spark, folder, "persons")
     deliveries = [persons.where("hispan = 0"), persons.where("hispan != 0")]
-    totals = run_roughly(housing.maintain_doubled_up_totals, "persons", deliveries, rent_lookup(persons))
-    statewide = f"SELECT {', '.join(totals.columns)} FROM ({statement('doubled_up_estimates')}) WHERE countyfip IS NULL"
+    totals = run_roughly(
+        housing.maintain_doubled_up_totals, "persons", deliveries, rent_lookup(persons)
+    )
+    estimates = statement("doubled_up_estimates")
+    statewide = f"SELECT {', '.join(totals.columns)} FROM ({estimates}) WHERE countyfip IS NULL"
     assert_matches_sql(totals, statewide, folder)
 
 
 def test_speeds_are_weighted_by_area_across_batches(spark, run_roughly):
-    districts = input_table(spark, "districts", {"cd_code": "d", "srid": 3857, "geom": as_geom(box(0, 0, 10, 10))})
+    districts = input_table(
+        spark, "districts", {"cd_code": "d", "srid": 3857, "geom": as_geom(box(0, 0, 10, 10))}
+    )
     deliveries = [
         [{"max_ad_dn": 100.0, "max_ad_up": None, "geom": as_geom(box(0, 0, 5, 10))}],
         [{"geom": as_geom(box(4, 0, 6, 10))}, {"geom": as_geom(box(10, 0, 20, 10))}],
     ]
-    common = {"layer_name": "Fixed_Consumer_Deployment", "srid": 3857, "max_ad_dn": 10.0, "max_ad_up": 1.0}
+    common = {
+        "layer_name": "Fixed_Consumer_Deployment",
+        "srid": 3857,
+        "max_ad_dn": 10.0,
+        "max_ad_up": 1.0,
+    }
     tables = [input_table(spark, "broadband_coverage", *rows, **common) for rows in deliveries]
     means = run_roughly(broadband.maintain_district_speeds, "broadband_coverage", tables, districts)
-    assert_rows(means.select("pair_count", "overlap_area", "avg_dn", "avg_up"), [(3, 70.0, 5200 / 70, None)])
+    assert_rows(
+        means.select("pair_count", "overlap_area", "avg_dn", "avg_up"), [(3, 70.0, 5200 / 70, None)]
+    )

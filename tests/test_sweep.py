@@ -84,7 +84,9 @@ def test_contact_is_exact(dice):
 )
 def test_contact_with_a_holed_square(other, meets):
     holed = with_hole(box(0, 0, 10, 10), box(3, 3, 7, 7))
-    assert share_a_point(rings_of(holed), rings_of(other), windows(1, -9, -9, 20, 20)).tolist() == [meets]
+    assert share_a_point(
+        rings_of(holed), rings_of(other), windows(1, -9, -9, 20, 20)
+    ).tolist() == [meets]
 
 
 @repeatable
@@ -92,7 +94,9 @@ def test_contact_with_a_holed_square(other, meets):
 def test_points_on_a_border_are_inside(dice):
     shape = random_shape(dice, spread=1)
     points = [(x, y) for x in range(-6, 7) for y in range(-6, 7)]
-    found = contains(rings_of(shape).take(np.zeros(len(points), int)), np.array([complex(*at) for at in points]))
+    found = contains(
+        rings_of(shape).take(np.zeros(len(points), int)), np.array([complex(*at) for at in points])
+    )
     assert found.tolist() == [exactly_contains(shape, at) for at in points]
 
 
@@ -104,8 +108,13 @@ def test_unions_over_several_levels_have_the_exact_area(seed):
     owner = np.repeat(np.arange(len(groups)), [len(group) for group in groups])
     found = {}
     for done, union in unite(members, owner, windows(len(groups), -30, -30, 30, 30, at=FAR)):
-        found |= {group: summed_area(from_geom(shape)) for group, shape in zip(done, union.to_shapes().to_pylist())}
-    assert found == pytest.approx({number: exact_area(group) for number, group in enumerate(groups)}, abs=1e-6)
+        found |= {
+            group: summed_area(from_geom(shape))
+            for group, shape in zip(done, union.to_shapes().to_pylist())
+        }
+    assert found == pytest.approx(
+        {number: exact_area(group) for number, group in enumerate(groups)}, abs=1e-6
+    )
 
 
 @repeatable
@@ -113,7 +122,9 @@ def test_unions_over_several_levels_have_the_exact_area(seed):
 def test_thinned_tiles_add_up_to_the_shape(dice):
     shape = random_shape(dice)
     area = 0.0
-    for _, tile, parts in halve_to_tiles(rings_of(shape), np.full((1, 2), -7), np.full((1, 2), 7), np.array([2.0])):
+    for _, tile, parts in halve_to_tiles(
+        rings_of(shape), np.full((1, 2), -7), np.full((1, 2), 7), np.array([2.0])
+    ):
         area += common_region([parts], np.hstack([tile, tile + 1]) * 2.0).areas().sum()
     assert area == pytest.approx(exact_area([shape]))
 

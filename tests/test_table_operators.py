@@ -19,7 +19,9 @@ either_way = pytest.mark.parametrize("small_groups", [False, True])
 
 @pytest.fixture(scope="module")
 def wide(spark):
-    return table(spark, "Area name string, a.1 int, b int, b_se int, 2021 rate int", ("x", 1, 2, 3, 4))
+    return table(
+        spark, "Area name string, a.1 int, b int, b_se int, 2021 rate int", ("x", 1, 2, 3, 4)
+    )
 
 
 def test_selectors(wide):
@@ -51,19 +53,25 @@ def test_relocating(wide):
 
 
 def test_later_steps_see_earlier_ones(wide):
-    derived = columns.derive_columns(wide, {"c": F.col("b") * 10}, {"b": F.col("c") + 1}, consume=[(1, 2), "c"])
+    derived = columns.derive_columns(
+        wide, {"c": F.col("b") * 10}, {"b": F.col("c") + 1}, consume=[(1, 2), "c"]
+    )
     assert_rows(columns.map_columns(derived, ("b", "b_se"), lambda value: -value), [(-21, -3, 4)])
 
 
 def test_filtering_drops_unknown_rows_and_sorting_puts_them_last(spark):
     rows = table(spark, "name string, n int", (None, 1), ("é", 1), ("a", None), ("Z", 1), ("b", 2))
-    assert [row.name for row in columns.sort_rows(rows, "name").collect()] == ["Z", "a", "b", "é", None]
+    assert [row.name for row in columns.sort_rows(rows, "name").collect()] == [
+        "Z", "a", "b", "é", None
+    ]
     assert_rows(columns.filter_rows(rows, "name != 'Z'", n=1), [("é", 1)])
 
 
 def test_long_and_wide_forms_round_trip_with_their_nulls(spark):
     rows = [("x", 1, None), (None, 3, 4)]
-    long = reshape.pivot_longer(table(spark, "id string, a int, b int", *rows), (2, 3), names_to="k", values_to="v")
+    long = reshape.pivot_longer(
+        table(spark, "id string, a int, b int", *rows), (2, 3), names_to="k", values_to="v"
+    )
     assert long.count() == 4
     assert_rows(reshape.pivot_wider(long, ["id"], "k", ["v"]), rows)
     with pytest.raises(SparkRuntimeException, match="several rows"):
@@ -71,13 +79,17 @@ def test_long_and_wide_forms_round_trip_with_their_nulls(spark):
 
 
 def test_several_values_widen_side_by_side(spark):
-    wider = reshape.pivot_wider(table(spark, "id int, k string, v int, w int", (1, "a", 2, 3)), ["id"], "k", "vw", "ab")
+    wider = reshape.pivot_wider(
+        table(spark, "id int, k string, v int, w int", (1, "a", 2, 3)), ["id"], "k", "vw", "ab"
+    )
     assert wider.first().asDict() == {"id": 1, "v_a": 2, "v_b": None, "w_a": 3, "w_b": None}
 
 
 def test_stacking_fills_absent_columns(spark):
     years = {2017: table(spark, "a int", (1,), (1,)), 2018: table(spark, "b int, a int", (2, 3))}
-    assert_rows(reshape.union_tagged(years, "year"), [(2017, 1, None), (2017, 1, None), (2018, 3, 2)])
+    assert_rows(
+        reshape.union_tagged(years, "year"), [(2017, 1, None), (2017, 1, None), (2018, 3, 2)]
+    )
 
 
 def test_missing_keys_match_each_other(spark):
@@ -85,7 +97,9 @@ def test_missing_keys_match_each_other(spark):
     right = table(spark, "key string, b int", (None, 3), ("y", 4))
     assert_rows(joins.join_inner(left, right, ["k"], ["key"]), [(None, 2, 3)])
     assert_rows(joins.join_left(left, right, ["k"], ["key"]), [(None, 2, 3), ("x", 1, None)])
-    assert_rows(joins.join_full(left, right, ["k"], ["key"]), [(None, 2, 3), ("x", 1, None), ("y", None, 4)])
+    assert_rows(
+        joins.join_full(left, right, ["k"], ["key"]), [(None, 2, 3), ("x", 1, None), ("y", None, 4)]
+    )
     with pytest.raises(ValueError, match="both sides"):
         joins.join_inner(left, left, ["k"])
 
@@ -105,10 +119,16 @@ def gappy(spark):
 
 def test_strict_and_skipping_aggregates(gappy):
     assert_rows(aggregates.group_sum(gappy, ["g"], ["v"]), [("a", None), ("b", 8), (None, None)])
-    assert_rows(aggregates.group_sum(gappy, ["g"], ["v"], skip_nulls=True), [("a", 4), ("b", 8), (None, 0)])
+    assert_rows(
+        aggregates.group_sum(gappy, ["g"], ["v"], skip_nulls=True), [("a", 4), ("b", 8), (None, 0)]
+    )
     assert_rows(aggregates.group_max(gappy, ["g"], "v"), [("a", None), ("b", 6), (None, None)])
-    assert_rows(aggregates.group_concat(gappy, ["g"], "v", "+"), [("a", "1+3"), ("b", "2+6"), (None, "")])
-    assert_rows(aggregates.weighted_mean(gappy, ["g"], ["v"], "w"), [("a", None), ("b", 5.0), (None, None)])
+    assert_rows(
+        aggregates.group_concat(gappy, ["g"], "v", "+"), [("a", "1+3"), ("b", "2+6"), (None, "")]
+    )
+    assert_rows(
+        aggregates.weighted_mean(gappy, ["g"], ["v"], "w"), [("a", None), ("b", 5.0), (None, None)]
+    )
 
 
 def test_each_side_of_a_pooled_rate_skips_its_own_nulls(gappy):
@@ -117,7 +137,9 @@ def test_each_side_of_a_pooled_rate_skips_its_own_nulls(gappy):
 
 
 def test_frequencies_of_a_whole_table(gappy):
-    assert_rows(aggregates.frequency_table(gappy, "g"), [("a", 3, 1 / 2), ("b", 2, 1 / 3), (None, 1, 1 / 6)])
+    assert_rows(
+        aggregates.frequency_table(gappy, "g"), [("a", 3, 1 / 2), ("b", 2, 1 / 3), (None, 1, 1 / 6)]
+    )
 
 
 def test_a_null_group_is_not_a_total(gappy):
@@ -126,7 +148,10 @@ def test_a_null_group_is_not_a_total(gappy):
 
 
 def test_a_picked_row_is_whole(gappy):
-    assert_rows(aggregates.pick_per_key(gappy, ["g"], ["w"]), [("a", None, 20), ("b", 6, 3), (None, None, 0)])
+    assert_rows(
+        aggregates.pick_per_key(gappy, ["g"], ["w"]),
+        [("a", None, 20), ("b", 6, 3), (None, None, 0)],
+    )
     lowest = aggregates.pick_per_key(gappy, ["g"], ["v"], lowest=True)
     assert_rows(lowest, [("a", None, 20), ("b", 2, 1), (None, None, 0)])
 
@@ -144,44 +169,67 @@ def test_one_missing_value_blanks_the_group_or_only_its_row(gappy, small_groups)
 @either_way
 def test_a_missing_or_zero_base_is_still_the_base(spark, small_groups):
     rows = [(None, 2, 30), (None, 1, 20), ("m", 1, None), ("m", 2, 5), ("z", 1, 0), ("z", 2, 5)]
-    indexed = shares.index_to_first(table(spark, "g string, t int, v int", *rows), ["g"], "t", "v", "i", small_groups)
-    assert_rows(indexed.where("t = 2").select("g", "i"), [(None, 1.5), ("m", None), ("z", math.inf)])
+    indexed = shares.index_to_first(
+        table(spark, "g string, t int, v int", *rows), ["g"], "t", "v", "i", small_groups
+    )
+    assert_rows(
+        indexed.where("t = 2").select("g", "i"), [(None, 1.5), ("m", None), ("z", math.inf)]
+    )
 
 
 def test_bins_are_closed_on_the_right_and_empty_ones_are_listed(spark):
     values = table(spark, "x double", *[(x,) for x in (0.0, 0.5, 0.6, 3.0, None, math.inf)])
-    assert_rows(distributions.histogram(values, "x", bins=4), [(0, 0.0, 2), (1, 1.0, 1), (2, 2.0, 0), (3, 3.0, 1)])
+    assert_rows(
+        distributions.histogram(values, "x", bins=4),
+        [(0, 0.0, 2), (1, 1.0, 1), (2, 2.0, 0), (3, 3.0, 1)],
+    )
 
 
 def test_facets_share_bins_and_a_constant_has_one(spark):
     values = table(spark, "year int, f string, x int", (1, "a", 0), (1, None, 4), (2, "a", 7))
     assert_rows(
         distributions.faceted_histogram(values, "x", ["f"], bins=2, by=["year"]),
-        [(1, "a", 0, 0.0, 1), (1, "a", 1, 4.0, 0), (1, None, 0, 0.0, 0), (1, None, 1, 4.0, 1), (2, "a", 0, 7.0, 1)],
+        [
+            (1, "a", 0, 0.0, 1),
+            (1, "a", 1, 4.0, 0),
+            (1, None, 0, 0.0, 0),
+            (1, None, 1, 4.0, 1),
+            (2, "a", 0, 7.0, 1),
+        ],
     )
 
 
 @pytest.mark.parametrize("many_values", [False, True])
 def test_weighted_median_is_the_median_of_repeated_rows(spark, many_values):
     dice = random.Random(1)
-    rows = [(dice.randrange(60), dice.choice([-900, 0, 900]) + dice.randrange(6), dice.randint(-1, 3)) for _ in range(400)]
+    rows = [
+        (dice.randrange(60), dice.choice([-900, 0, 900]) + dice.randrange(6), dice.randint(-1, 3))
+        for _ in range(400)
+    ]
     rows += [(None, 10, 1), (None, 20, 1), (None, 40, 2), (None, None, 9)]
     repeated = {}
     for group, value, weight in rows:
         if value is not None and weight > 0:
             repeated.setdefault(group, []).extend([value] * weight)
-    medians = distributions.weighted_median(table(spark, "g int, v int, w int", *rows), ["g"], "v", "w", 0, many_values)
-    assert_rows(medians.select("g", "median"), [(g, float(statistics.median(v))) for g, v in repeated.items()])
+    medians = distributions.weighted_median(
+        table(spark, "g int, v int, w int", *rows), ["g"], "v", "w", 0, many_values
+    )
+    assert_rows(
+        medians.select("g", "median"),
+        [(g, float(statistics.median(v))) for g, v in repeated.items()],
+    )
 
 
 def test_fractional_weights_land_on_half_within_a_tolerance(spark):
-    rows = table(spark, "v double, w double", (1.0, 0.1), (2.0, 0.2), (4.0, 0.3 - 1e-12), (math.nan, 5.0))
+    rows = table(
+        spark, "v double, w double", (1.0, 0.1), (2.0, 0.2), (4.0, 0.3 - 1e-12), (math.nan, 5.0)
+    )
     assert distributions.weighted_median(rows, [], "v", "w").first().median == 2
     assert distributions.weighted_median(rows, [], "v", "w", tolerance=1e-9).first().median == 3
 
 
 def tally_function():
-    """A function for ``apply_partitions`` that is local, so that it is sent to the workers whole."""
+    """A chunk function that is local, so that it is sent to the workers whole."""
 
     def tally(chunk: pd.DataFrame, side: pd.DataFrame) -> pd.DataFrame:
         return chunk[["id"]].assign(chunk_rows=len(chunk), side_rows=len(side))
@@ -191,10 +239,14 @@ def tally_function():
 
 @pytest.mark.parametrize("on", [[], ["k"]])
 def test_every_row_is_in_exactly_one_bounded_chunk(spark, on):
-    rows = spark.range(600).selectExpr("id", "CASE WHEN id < 500 THEN 'hot' WHEN id < 550 THEN 'lone' END AS k")
+    rows = spark.range(600).selectExpr(
+        "id", "CASE WHEN id < 500 THEN 'hot' WHEN id < 550 THEN 'lone' END AS k"
+    )
     side = table(spark, "k string", ("hot",), ("hot",), (None,), ("unused",))
     schema = "id bigint, chunk_rows int, side_rows int"
-    found = apply_partitions(rows, tally_function(), schema, side, on, partitions=9, rows_per_chunk=50).collect()
+    found = apply_partitions(
+        rows, tally_function(), schema, side, on, partitions=9, rows_per_chunk=50
+    ).collect()
     assert sorted(row.id for row in found) == list(range(600))
     assert max(row.chunk_rows for row in found) < 100
     side_rows = {row.id: row.side_rows for row in found}
@@ -203,4 +255,6 @@ def test_every_row_is_in_exactly_one_bounded_chunk(spark, on):
 
 def test_large_side_data_is_not_broadcast(spark):
     with pytest.raises(ValueError, match="too large"):
-        apply_partitions(spark.range(3), tally_function(), "id bigint", spark.range(100), max_side_bytes=50)
+        apply_partitions(
+            spark.range(3), tally_function(), "id bigint", spark.range(100), max_side_bytes=50
+        )
