@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.plans.broadband import queries as broadband
 from tallyward.plans.downloads import queries as downloads
+from tallyward.plans.downloads.imports import IMPORTERS
 from tallyward.plans.equity import queries as equity
-from tallyward.plans.housing import queries as housing
 from tallyward.plans.housing import release
+from tallyward.plans.housing import queries as housing
 from tallyward.plans.reports import queries as reports
 from tallyward.plans.reports.jobs import crawl_reports
 from tallyward.plans.reports.pages import state_and_counties
 from tallyward.plans.schools import queries as schools
 from tallyward.plans.settings import DEFAULTS, Settings
 from tallyward.session import SHARED_FOLDER_SETTING, build_session
-from tallyward.sources.imports import IMPORTERS
 from tallyward.sources.store import StoredTable
 from tallyward.sources.web import request_grid
 

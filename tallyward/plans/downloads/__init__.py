@@ -1 +1 @@
-"""Loading downloaded delimited files into typed tables."""
+"""Loading downloaded files into typed tables."""

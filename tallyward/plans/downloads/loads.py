@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyward.functions import parse_count
 from tallyward.operators.columns import HeaderStyle
 from tallyward.plans.outputs import Outputs
-from tallyward.runtime import checkpoint, collect_bounded, run_together, spread
+from tallyward.runtime import checkpoint, collect_bounded, run_together
 from tallyward.sources import delimited
 from tallyward.sources.tables import GRADE_COLUMNS
 
@@ -77,7 +77,7 @@ ABSENTEEISM_FILES = FileLayout(
 
 def describe_files(downloads: DataFrame) -> DataFrame:
     """Per download, its separator, its number of columns and its good and malformed lines."""
-    files = delimited.with_layout(spread(downloads.select("file_id", "body")))
+    files = delimited.with_layout(downloads)
     width = F.coalesce(F.array_size("header"), F.lit(0)).alias("column_count")
     return (
         delimited.split_records(files, keep_empty_files=True)
@@ -100,7 +100,7 @@ def load_files(downloads: DataFrame, layout: FileLayout, outputs: Outputs) -> Da
         files = delimited.restyle_header(files, layout.header_style, layout.header_aliases)
     lacking = F.array_except(F.lit(list(layout.required)), F.coalesce("header", F.array()))
     reason = F.concat(F.lit("lacks the columns "), F.array_join(lacking, ", ")).alias("reason")
-    rejected = files.where(F.array_size(lacking) > 0)
+    rejected = files.where(F.array_size(lacking) > 0).where("lines_before = 0")
     accepted = files.where(F.array_size(lacking) == 0)
 
     name = layout.dataset
@@ -148,7 +148,7 @@ def load_undeclared_files(
 
 
 def _files_of(downloads: DataFrame, *datasets: str) -> DataFrame:
-    return delimited.with_layout(spread(downloads.where(F.col("dataset").isin(*datasets))))
+    return delimited.with_layout(downloads.where(F.col("dataset").isin(*datasets)))
 
 
 def _bad_lines(files: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's CSV reader takes one dialect and one column order per read. Downloads are therefore kept
 as a table with one row per file and its text in ``body``, and are taken apart here with built-in
-string functions. Every file is handled where it is scanned, without a shuffle.
+string functions. Unless they are few, files are handled where they are scanned, without a shuffle.
 
 The first line that is not empty is the header, and a record never spans lines. A field that starts
 with a double quote runs to its closing quote, and a doubled quote inside it is one quote.
@@ -13,17 +13,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions import case_when, convert, replace_values
+from tallyward.functions import case_when, convert, decode_position, replace_values
 from tallyward.functions.names import quoted
 from tallyward.operators.columns import HEADER_STYLES, HeaderStyle
 from tallyward.operators.shares import with_group_summary
-from tallyward.runtime import collect_bounded, evaluate_once
+from tallyward.runtime import collect_bounded, evaluate_once, spread
 
 # The candidate separators, in the order in which they win a tie.
 SEPARATORS = {"tab": "\t", "comma": ",", "pipe": "|", "semicolon": ";"}
 MISSING_MARKS = ("", "NA")
 MISSING_OR_SUPPRESSED = (*MISSING_MARKS, "*")
 MAX_COLUMNS = 10_000
+LINES_PER_BLOCK = 2000
 
 # From the narrowest type to the widest; a column takes the widest that any of its values needs.
 COLUMN_TYPES = ("empty", "integer", "double", "string")
@@ -34,18 +35,26 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _ESCAPED_SEPARATOR = r"\{0}"
 
 
-def with_layout(files: DataFrame) -> DataFrame:
-    """Add each file's ``separator`` and ``header`` fields; both are null for a file without lines.
+def with_layout(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Cut each ``body`` into blocks of data ``lines`` that know their ``separator`` and ``header``.
 
     The separator is the candidate that occurs most often in the header, whatever the file's name.
+    Both are null for a file without lines. Every file has one block with 0 ``lines_before``, and
+    further blocks let several tasks share a file that is a large part of the input.
     """
-    first_line = F.regexp_extract("body", r"(?s)\A\uFEFF?+(?:\r?\n)*+(.*?)(?:\r?\n|\z)", 1)
-    line = F.col("_first_line")
-    uses = [F.length(line) - F.length(F.replace(line, F.lit(mark))) for mark in SEPARATORS.values()]
-    most_used = F.array_position(F.array(*uses), F.greatest(*uses)).cast("int")
-    separator = F.when(line != "", F.get(F.lit(list(SEPARATORS)), most_used - 1))
-    files = evaluate_once(evaluate_once(files, "_first_line", first_line), "separator", separator)
-    return evaluate_once(files, "header", _fields("_first_line")).drop("_first_line")
+    text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body), '\r\n', '\n')"
+    split = evaluate_once(files, "lines", F.expr(rf"array_remove(split({text}, '\n'), '')"))
+    starts = F.expr(f"sequence(0, greatest(array_size(lines) - 2, 0), {lines_per_block})")
+    blocks = spread(
+        split.withColumn("lines_before", F.explode(starts))
+        .withColumn("_first_line", F.get("lines", 0))
+        .withColumn("lines", F.expr(f"slice(lines, lines_before + 2, {lines_per_block})"))
+        .drop("body")
+    )
+    remainders = [F.length(F.replace("_first_line", F.lit(mark))) for mark in SEPARATORS.values()]
+    most_used = F.array_position(F.array(*remainders), F.least(*remainders)).cast("int")
+    blocks = evaluate_once(blocks, "separator", decode_position(most_used - 1, SEPARATORS))
+    return evaluate_once(blocks, "header", _fields("_first_line")).drop("_first_line")
 
 
 def restyle_header(
@@ -64,12 +73,10 @@ def restyle_header(
 def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """One row per data line of files that went through :func:`with_layout`.
 
-    ``body`` gives way to ``line_no`` from 1, the ``line``, its ``fields`` and its ``problem``,
-    which is null for a good line. With ``keep_empty_files``, a file without data lines keeps one
-    row in which all four are null.
+    Each has its ``line_no`` from 1, the ``line``, its ``fields`` and its ``problem``, which is null
+    for a good line. With ``keep_empty_files``, a file without data lines keeps one row in which all
+    four are null.
     """
-    text = F.regexp_replace("body", r"\A\uFEFF", "")
-    data_lines = F.slice(F.array_remove(F.split(text, r"\r?\n"), ""), 2, 2**30)
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     problem = case_when(
         [
@@ -78,9 +85,11 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
             (F.array_size("fields") > F.array_size("header"), "too many fields"),
         ]
     )
-    lines = files.select("*", explode(data_lines).alias("line_no", "line")).drop("body")
-    return evaluate_once(lines, "fields", _fields("line")).withColumns(
-        {"line_no": F.col("line_no") + 1, "problem": problem}
+    lines = files.select("*", explode("lines").alias("line_no", "line"))
+    return (
+        evaluate_once(lines, "fields", _fields("line"))
+        .withColumns({"line_no": F.expr("lines_before + line_no + 1"), "problem": problem})
+        .drop("lines", "lines_before")
     )
 
 
@@ -120,7 +129,8 @@ def detect_column_types(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     place, name = F.col("place"), F.col("column_name")
     first_of_its_name = F.array_position("header", name) == place + 1
     declared = (
-        files.select(*by, "header", F.posexplode("header").alias("place", "column_name"))
+        files.where("lines_before = 0")
+        .select(*by, "header", F.posexplode("header").alias("place", "column_name"))
         .where(first_of_its_name)
         .select(*by, name, place, F.lit(1).alias("files"))
     )

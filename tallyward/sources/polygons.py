@@ -5,7 +5,7 @@ Shapefiles and geodatabases are converted once beforehand, for example with
 ``ogr2ogr -f GeoJSONSeq``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,14 @@ from tallyward.sources.tables import conform
 LayerFormat = Literal["geojson", "wkt", "parquet"]
 LAYER_COLUMN = "layer_name"
 
+# Polygons and multi-polygons nest to different depths, so coordinates are first read as text.
+_GEOMETRY_TYPE = "struct<type string, coordinates string>"
 _POSITIONS_TYPE = "array<array<array<array<double>>>>"
 
 
 def read_polygon_layer(
     spark: SparkSession,
-    path: str,
+    paths: str | Sequence[str],
     file_format: LayerFormat,
     attributes: Mapping[str, str],
     layer: str | None = None,
@@ -37,23 +39,19 @@ def read_polygon_layer(
     ``layer`` picks the features with that ``layer_name``. ``srid`` states the coordinate system of
     files that do not give one with each feature. ``options`` go to Spark's reader.
     """
+    paths = [paths] if isinstance(paths, str) else list(paths)
     declared = dict(attributes) if srid else {**attributes, "srid": "int"}
     if file_format == "geojson":
-        # Polygons and multi-polygons nest to different depths, so coordinates are read as text.
-        features = spark.read.options(mode="FAILFAST", **options).json(
-            path,
-            f"properties struct<{schema_ddl(declared)}>,"
-            " geometry struct<type string, coordinates string>",
-        )
+        schema = f"properties struct<{schema_ddl(declared)}>, geometry {_GEOMETRY_TYPE}"
+        features = spark.read.options(mode="FAILFAST", **options).json(paths, schema)
         shape = _from_positions(F.col("geometry.type"), F.col("geometry.coordinates"))
         rows = features.select("properties.*", shape.alias("geom"))
     elif file_format == "wkt":
-        records = read_csv_table(spark, path, {**declared, "wkt": "string"}, **options)
+        records = read_csv_table(spark, paths, {**declared, "wkt": "string"}, **options)
         rows = records.withColumn("geom", from_wkt(F.col("wkt"))).drop("wkt")
     elif file_format == "parquet":
-        rows = conform(
-            spark.read.options(**options).parquet(path), {**declared, "geom": SHAPE_TYPE}, path
-        )
+        stored = spark.read.options(**options).parquet(*paths)
+        rows = conform(stored, {**declared, "geom": SHAPE_TYPE}, "the layer")
     else:
         raise ValueError(f"unknown layer format {file_format!r}")
     if srid:

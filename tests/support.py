@@ -92,3 +92,11 @@ def report_page(area: str, rows: Sequence[Sequence[str]]) -> str:
         return f'<table id="{TABLE_IDS[kind]}"><tr><th>Group</th></tr>{markup}</table>'
 
     return html_table("totals", [[area]]) + html_table("main", rows)
+
+
+def write_files(folder: Path, **texts: str) -> str:
+    """Write each text to ``<name>.txt`` in a folder, and return that folder."""
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / f"{name}.txt").write_bytes(text.encode())
+    return str(folder)

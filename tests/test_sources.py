@@ -15,21 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.shapes import SHAPE_TYPE
 from tallyward.plans.reports.pages import TABLE_IDS
-from tallyward.sources import delimited, imports, polygons, web
+from tallyward.sources import delimited, polygons, web
 from tallyward.sources.csv import read_csv_table
 from tallyward.sources.html import extract_html_tables, read_tables, table_cells
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import SCHEMAS, profile_table, read_table
 from tests.geometry import as_geom, box, from_geom, with_hole
 from tests.rough_tables import AWKWARD_NAMES
-from tests.support import assert_rows, data_dir, table
-
-
-def write(folder: Path, **files: str) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, text in files.items():
-        (folder / f"{name}.txt").write_bytes(text.encode())
-    return str(folder)
+from tests.support import assert_rows, data_dir, table, write_files
 
 
 def test_csv_round_trip_keeps_awkward_text_and_numbers(spark, tmp_path):
@@ -52,7 +45,7 @@ def test_csv_is_written_as_statistical_tools_expect(spark, tmp_path):
 
 
 def test_declared_columns_are_found_by_name(spark, tmp_path):
-    path = write(tmp_path, one='EXTRA,B,A\r\nx,"1,5",01\r\n\r\ny,NA,NA\r\n')
+    path = write_files(tmp_path, one='EXTRA,B,A\r\nx,"1,5",01\r\n\r\ny,NA,NA\r\n')
     assert_rows(
         read_csv_table(spark, path, {"a": "int", "b": "string"}), [(1, "1,5"), (None, None)]
     )
@@ -65,7 +58,7 @@ def test_declared_columns_are_found_by_name(spark, tmp_path):
     "second", ["a\n3\n", "b,a\n3,4\n", "a,b\n3,x\n"], ids=["lacks", "reordered", "text"]
 )
 def test_one_bad_file_among_several_fails_the_load(spark, tmp_path, second):
-    path = write(tmp_path, first="a,b\n" + "1,2\n" * 9, second=second)
+    path = write_files(tmp_path, first="a,b\n" + "1,2\n" * 9, second=second)
     with pytest.raises(Exception, match="second.txt"):
         read_csv_table(spark, path, {"a": "int", "b": "int"}).collect()
 
@@ -96,9 +89,11 @@ def test_profile_of_a_table_and_of_no_rows(spark):
     assert_rows(profile_table(rows.select("id").limit(0)), [("id", 1, 0, 0, None, None)])
 
 
-def test_delimited_lines_and_their_problems(spark):
+@pytest.mark.parametrize("lines_per_block", [1, 2, 5, 1000])
+def test_delimited_lines_and_their_problems(spark, lines_per_block):
     body = '\ufeff\na;b\r\n"x;""y""";\n\n1;2;3\n1\n1;"open;\nin"side;"a"b'
-    lines = delimited.split_records(delimited.with_layout(table(spark, "body string", (body,))))
+    files = delimited.with_layout(table(spark, "body string", (body,)), lines_per_block)
+    lines = delimited.split_records(files)
     assert_rows(
         lines.select("separator", "header", "line_no", "fields", "problem"),
         [
@@ -119,7 +114,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_files_of_different_dialects_stack_under_detected_types(spark, tmp_path):
-    path = write(
+    path = write_files(
         tmp_path, one="code\tn\trate\n01\t5\t*\n", two="code|rate|n|N\n2|0.5|NA|x\nshort\n"
     )
     stacked = delimited.read_delimited(spark, path)
@@ -225,7 +220,7 @@ def test_request_grid(spark):
 
 
 def test_a_restarted_crawl_only_fetches_what_is_missing(spark, tmp_path):
-    site = Path(write(tmp_path / "site", a="first\r\né", empty=""))
+    site = Path(write_files(tmp_path / "site", a="first\r\né", empty=""))
     urls = {name: (site / f"{name}.txt").as_uri() for name in ("a", "b", "empty", "never")}
     requests = table(spark, "url string", *[(url,) for url in [*urls.values(), urls["a"]]])
 
@@ -241,7 +236,7 @@ def test_a_restarted_crawl_only_fetches_what_is_missing(spark, tmp_path):
         (urls["never"], None, True),
     ]
     assert_rows(crawl(), [*kept, (urls["b"], None, True)])
-    write(site, a="changed", b="late")
+    write_files(site, a="changed", b="late")
     assert_rows(crawl(), [*kept, (urls["b"], b"late", False)])
 
 
@@ -289,7 +284,7 @@ def test_polygon_layers_survive_a_round_trip_exactly(spark, tmp_path, file_forma
 def test_plain_polygons_from_other_tools(spark, tmp_path):
     triangle = [[[(0, 0), (4, 0), (0, -3), (0, 0)]]]
     geometry = {"coordinates": [[[0, 0, 9], [4, 0, 9], [0, -3, 9], [0, 0, 9]]], "type": "Polygon"}
-    path = write(
+    path = write_files(
         tmp_path, features=json.dumps({"geometry": geometry, "properties": {"code": "01"}})
     )
     (feature,) = polygons.read_polygon_layer(
@@ -309,32 +304,3 @@ def test_plain_polygons_from_other_tools(spark, tmp_path):
 def test_other_or_broken_geometry_fails_the_load(spark, text):
     with pytest.raises(Exception, match="not a polygon|MALFORMED"):
         spark.range(1).select(polygons.from_wkt(F.lit(text))).collect()
-
-
-def test_importing_an_extract_makes_ids_unique_across_years(spark, tmp_path):
-    others = [
-        name.upper() for name in SCHEMAS["persons"] if name not in ("person_id", "survey_year")
-    ]
-    lines = [",".join(["YEAR", "SAMPLE", *others])]
-    lines += [",".join([year, "9", *["1"] * len(others)]) for year in ("2019", "2021")]
-    persons = imports.import_person_extract(spark, write(tmp_path, extract="\n".join(lines)))
-    assert dict(persons.dtypes) == SCHEMAS["persons"]
-    assert_rows(
-        persons.select(*map(F.countDistinct, ["person_id", "serial", "survey_year"])), [(2, 2, 2)]
-    )
-
-
-def test_importing_a_census_export_goes_by_position(spark, tmp_path):
-    export = "Label (Grouping),All,a,b,c,d,e,f,!g.h,i,Note\r\n"
-    export += '"Elm County, Marovia","1,000",1,2,3,4,5,6,7,8,x\r\n'
-    row = imports.import_census_export(spark, write(tmp_path, export=export)).first()
-    assert (row.area_label, row.total_population, row.white, row.latino) == (
-        "Elm County, Marovia", "1,000", "1", "8"
-    )
-
-
-def test_importing_downloads_reads_dataset_and_year_from_the_name(spark, tmp_path):
-    downloads = imports.import_downloads(spark, write(tmp_path, census_rates_2021_0100101="a\r\n1"))
-    assert_rows(
-        downloads.select("dataset", "file_year", "body"), [("census_rates", 2021, "a\r\n1")]
-    )
