@@ -15,6 +15,8 @@ from tallyward.plans.downloads.imports import IMPORTERS
 from tallyward.plans.equity import queries as equity
 from tallyward.plans.housing import release
 from tallyward.plans.housing import queries as housing
+from tallyward.plans.housing.summaries import estimate_from_summaries
+from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports import queries as reports
 from tallyward.plans.reports.jobs import crawl_reports
 from tallyward.plans.reports.pages import state_and_counties
@@ -30,6 +32,7 @@ QUERY_MODULES = (housing, reports, schools, downloads, broadband, equity)
 
 # The settings that can be given as options; the others are tables, and are set from Python.
 _SIMPLE_SETTINGS = [field for field in fields(Settings) if field.type in (int, str)]
+_SUMMARY_FILES = ("students_csv", "census_csv", "multipliers_csv", "doubled_up_csv")
 
 
 def catalog(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
@@ -64,9 +67,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output is None:
         result.show(truncate=False)
         return
-    stored = StoredTable(
-        spark, f"{options.output}/results/{options.name}", file_format=options.format
-    )
+    outputs = Outputs(spark, options.output)
+    stored = outputs.table(f"results/{options.name}", file_format=options.format)
     stored.replace(result)
     print(*stored.folders(), sep="\n")
 
@@ -79,6 +81,14 @@ def _release(spark: SparkSession, options: argparse.Namespace) -> None:
         release.summarize_release(spark, options.output).show(truncate=False)
 
 
+def _estimate(spark: SparkSession, options: argparse.Namespace) -> None:
+    files = [getattr(options, name) for name in _SUMMARY_FILES]
+    estimate = estimate_from_summaries(spark, *files, _settings(options))
+    outputs = Outputs(spark, options.output)
+    release.publish_estimate(estimate, outputs)
+    print(*outputs.table(release.ESTIMATE_CSV).folders())
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = IMPORTERS[options.table](spark, options.files)
     rows.write.parquet(
@@ -141,6 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--fresh", action="store_true", help="redo finished stages too")
     build.add_argument("--stop-after", choices=release.STAGES)
 
+    estimate = command("estimate", _estimate, "publish the estimate from four CSV files", settings)
+    for name in _SUMMARY_FILES:
+        estimate.add_argument(name)
+    estimate.add_argument("--output", required=True)
+
     load = command("import", _import, "turn published files into an input table", data)
     load.add_argument("table", choices=IMPORTERS)
     load.add_argument("files", nargs="+")

@@ -107,20 +107,19 @@ def _unite_parts(tiling: Tiling, as_shapes: bool = False) -> DataFrame:
     The lanes of a crowded tile are united separately and then merged, level by level, so that no
     group ever holds more than a lane's worth of parts.
     """
-    by, per_lane = tiling.attributes(), tiling.limits.parts_per_lane
-    parts = tiling.parts.withColumn("lane", F.lit(0))
-    if (crowded := tiling.crowded_tiles(by)) is not None:
-        parts = join_left(tiling.parts, crowded, [*by, *TILE]).withColumn("lane", lane_of("rings"))
-    lanes = math.ceil(tiling.most_parts_in_a_tile / per_lane)
-    while lanes > 1:
-        parts = _unite_lanes(parts, by, tiling.tasks, as_shapes=False)
-        parts = parts.withColumn("lane", F.floor(F.col("lane") / per_lane))
-        lanes = math.ceil(lanes / per_lane)
-    return _unite_lanes(parts, by, tiling.tasks, as_shapes).drop("lane")
-
-
-def _unite_lanes(parts: DataFrame, by: Sequence[str], tasks: int, as_shapes: bool) -> DataFrame:
-    key = [*by, *TILE, "lane"]
+    parts, per_lane = tiling.parts, tiling.limits.parts_per_lane
+    key = [*tiling.attributes(), *TILE]
+    if (crowded := tiling.lanes_by_tile(tiling.attributes())) is not None:
+        parts = join_left(parts, crowded, key).withColumn("lane", lane_of("rings"))
+        lanes = math.ceil(tiling.most_parts_in_a_tile / per_lane)
+        while lanes > 1:
+            parts = _unite_groups(parts, [*key, "lane"], tiling.tasks, as_shapes=False)
+            parts = parts.withColumn("lane", F.floor(F.col("lane") / per_lane))
+            lanes = math.ceil(lanes / per_lane)
+    return _unite_groups(parts, key, tiling.tasks, as_shapes)
+
+
+def _unite_groups(parts: DataFrame, key: Sequence[str], tasks: int, as_shapes: bool) -> DataFrame:
     # Sorted members are united with their neighbours first, and in the same way on every run.
     members = F.sort_array(F.collect_list(F.struct("min_x", "min_y", "rings")))["rings"]
     groups = (

@@ -20,7 +20,7 @@ from tallyward.operators.reshape import union_by_name, union_tagged
 from tallyward.operators.spatial.batches import boxes_of, map_slices, numbers_of
 from tallyward.operators.spatial.layers import with_bounds
 from tallyward.operators.spatial.rings import Rings, halve_to_tiles
-from tallyward.runtime import broadcast_if_small, checkpoint, checkpoint_measured
+from tallyward.runtime import broadcast_if_small, checkpoint, checkpoint_measured, sized_lookup
 
 TILE = ("tile_size", "tile_x", "tile_y")
 PART_COLUMNS = {
@@ -58,6 +58,7 @@ class Tiling:
     parts: DataFrame
     limits: TileLimits
     tasks: int
+    # An upper bound, which is exact where it exceeds one lane.
     most_parts_in_a_tile: int
 
     def attributes(self) -> list[str]:
@@ -67,7 +68,7 @@ class Tiling:
         """The same tiles with some of the parts and other attributes."""
         return replace(self, parts=self.parts.where(where).select(*attributes, *PART_COLUMNS))
 
-    def crowded_tiles(self, by: Sequence[str] = ()) -> DataFrame | None:
+    def lanes_by_tile(self, by: Sequence[str] = ()) -> DataFrame | None:
         """The tiles that need more than one lane, with their number of ``lanes``, if any do."""
         if self.most_parts_in_a_tile <= self.limits.parts_per_lane:
             return None
@@ -83,27 +84,32 @@ def cut_into_tiles(
     Groups of ``separately_by`` never meet each other, so each is only cut as finely as it needs.
     """
     parts, tasks = _first_cut(shapes, limits)
-    tile, settled, most_parts = [*separately_by, *TILE], [], 0
+    tile, settled, most_parts = [*separately_by, *TILE], [], limits.parts_per_lane
     while True:
         parts = checkpoint(parts)
-        loads = _tile_loads(parts, tile, limits)
-        to_refine, fullest = loads.selectExpr("count(finer)", "max(nvl2(finer, 0, parts))").first()
-        most_parts = max(most_parts, fullest or 0)
-        if not to_refine:
+        crowded, found = checkpoint_measured(
+            _crowded_tiles(parts, tile, limits),
+            tiles=F.count("*"),
+            to_refine=F.count("finer"),
+            most_parts=F.expr("max(IF(finer IS NULL, parts, 0))"),
+        )
+        most_parts = max(most_parts, found["most_parts"] or 0)
+        if not found["to_refine"]:
             return Tiling(union_by_name(*settled, parts), limits, tasks, most_parts)
-        crowded = broadcast_if_small(loads.where("finer IS NOT NULL").drop("parts"))
-        marked = join_left(parts, crowded, tile)
+        marked = join_left(parts, sized_lookup(crowded.drop("parts"), found["tiles"]), tile)
         settled.append(marked.where("finer IS NULL").drop("finer"))
         unsettled = marked.where("finer IS NOT NULL").repartition(tasks)
         parts = cut(unsettled, F.col("finer")).drop("finer")
 
 
-def _tile_loads(parts: DataFrame, tile: Sequence[str], limits: TileLimits) -> DataFrame:
-    """Per tile, its ``parts``, and a ``finer`` size if it is crowded with shapes that allow one."""
+def _crowded_tiles(parts: DataFrame, tile: Sequence[str], limits: TileLimits) -> DataFrame:
+    """The tiles over a limit, with their ``parts`` and a ``finer`` size if their shapes allow."""
     finer = F.greatest(fitting_tile_size(F.floor), F.col("tile_size") / limits.tiles_across)
     helps = (F.sum("vertices") > limits.vertices_per_tile) & (finer < F.col("tile_size"))
-    return parts.groupBy(*tile).agg(
-        F.count("*").alias("parts"), F.when(helps, finer).alias("finer")
+    return (
+        parts.groupBy(*tile)
+        .agg(F.count("*").alias("parts"), F.when(helps, finer).alias("finer"))
+        .where(f"finer IS NOT NULL OR parts > {limits.parts_per_lane}")
     )
 
 
@@ -188,10 +194,10 @@ def pair_parts(left: Tiling, right: Tiling) -> DataFrame:
         return tiling.parts.withColumnsRenamed({name: f"{prefix}_{name}" for name in own})
 
     lefts, rights, key = side(left, "left"), side(right, "right"), list(TILE)
-    if (crowded := left.crowded_tiles()) is not None:
+    if (crowded := left.lanes_by_tile()) is not None:
         lefts, rights = _deal_into_lanes(lefts, rights, crowded, "left")
         key.append("left_lane")
-    if (crowded := right.crowded_tiles()) is not None:
+    if (crowded := right.lanes_by_tile()) is not None:
         rights, lefts = _deal_into_lanes(rights, lefts, crowded, "right")
         key.append("right_lane")
     in_same_tile = lefts.repartition(left.tasks, *key).join(
@@ -209,7 +215,7 @@ def pair_parts(left: Tiling, right: Tiling) -> DataFrame:
 
 
 def lane_of(rings: str) -> Column:
-    """The lane of a part that has been joined to :meth:`Tiling.crowded_tiles`."""
+    """The lane of a part that has been joined to :meth:`Tiling.lanes_by_tile`."""
     return F.pmod(F.xxhash64(rings), F.coalesce("lanes", F.lit(1)))
 
 

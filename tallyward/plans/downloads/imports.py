@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tallyward.sources.csv import read_csv_table
 from tallyward.sources.delimited import read_text_files
 from tallyward.sources.polygons import LAYER_COLUMN, read_polygon_layer
 from tallyward.sources.tables import SCHEMAS, conform
+from tallyward.sources.web import body_text, fetch_documents
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +89,23 @@ def import_downloads(spark: SparkSession, paths: Paths) -> DataFrame:
     return conform(downloads, SCHEMAS["raw_files"], "the downloads")
 
 
+def fetch_downloads(requests: DataFrame, store_path: str, **options: Any) -> DataFrame:
+    """``raw_files`` from the web, given each file's ``url``, ``dataset`` and ``file_year``.
+
+    A failed download has a null body, and is tried again by the next call. ``options`` go to
+    :func:`~tallyward.sources.web.fetch_documents`.
+    """
+    responses = fetch_documents(requests, store_path, **options)
+    downloads = responses.join(requests.distinct(), "url").withColumns(
+        {
+            "file_id": F.xxhash64("url", "dataset", "file_year", "fetched_at"),
+            "file_name": F.col("url"),
+            "body": body_text(),
+        }
+    )
+    return conform(downloads, SCHEMAS["raw_files"], "the downloads")
+
+
 def import_enrollment(spark: SparkSession, paths: Paths) -> DataFrame:
     """``enrollment`` from yearly downloads, named as for :func:`import_downloads`."""
     layout = replace(ENROLLMENT_FILES, from_file=("file_year", "fetched_at"))

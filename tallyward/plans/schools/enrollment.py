@@ -80,7 +80,7 @@ def county_enrollment_index(
     return _with_index(counties).where(F.col("enrolled") > min_count)
 
 
-def county_group_shares(enrollment: DataFrame) -> DataFrame:
+def county_group_share(enrollment: DataFrame) -> DataFrame:
     """Each ethnic group's students and ``share`` per year and county."""
     label = decode_levels("ethnic", CURRENT_ETHNIC_LABELS).alias("ethnic_label")
     groups = group_sum(enrollment, ["file_year", "county", label], {"enrolled": "enr_total"})

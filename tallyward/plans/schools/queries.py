@@ -77,7 +77,7 @@ def county_enrollment_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ethnic group's share of each county's enrollment over the years."""
-    return enrollment.county_group_shares(_enrollment(spark, data_dir))
+    return enrollment.county_group_share(_enrollment(spark, data_dir))
 
 
 def county_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:

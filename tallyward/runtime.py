@@ -30,15 +30,23 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return saved, observation.get
 
 
+def sized_lookup(lookup: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Choose how to join a narrow lookup table whose ``rows`` have been counted.
+
+    Up to ``max_rows`` it is broadcast. Beyond that the join is a sort-merge join, whose hot keys
+    adaptive execution splits over several tasks.
+    """
+    return F.broadcast(lookup) if rows <= max_rows else lookup.hint("merge")
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table, and choose its join strategy from the counted rows.
+    """Compute and count a lookup table now, and return it as a :func:`sized_lookup`.
 
     Left alone, Spark would shuffle the large side of the join before it learns how small the
-    lookup is. Beyond ``max_rows`` the join is a sort-merge join, whose hot keys adaptive
-    execution splits over several tasks.
+    lookup is.
     """
     saved, size = checkpoint_measured(lookup, rows=F.count("*"))
-    return F.broadcast(saved) if size["rows"] <= max_rows else saved.hint("merge")
+    return sized_lookup(saved, size["rows"], max_rows)
 
 
 def collect_bounded(summary: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -58,13 +66,19 @@ def small_table(
     return spark.createDataFrame(pa.table(columns), schema_ddl(schema))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small input ahead of costly work per row.
 
-    An input that already has plenty of partitions is returned as it is, without a shuffle.
+    An input that already keeps the cores busy is returned as it is, without a shuffle. ``rows``
+    should come straight from files; if they are costly to make, pass the ``scan`` behind them.
     """
+    scan = rows if scan is None else scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= 2 * cores else scan.repartition(cores)
+    busy = scan.rdd.getNumPartitions()
+    if cores / 2 < busy < 2 * cores:
+        # Spark cuts a file into one piece per core, but a piece without a row group is empty.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return rows if busy > cores / 2 else rows.repartition(cores)
 
 
 def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:

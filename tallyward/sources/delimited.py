@@ -45,11 +45,12 @@ def with_layout(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
     text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body), '\r\n', '\n')"
     split = evaluate_once(files, "lines", F.expr(rf"array_remove(split({text}, '\n'), '')"))
     starts = F.expr(f"sequence(0, greatest(array_size(lines) - 2, 0), {lines_per_block})")
-    blocks = spread(
+    blocks = (
         split.withColumn("lines_before", F.explode(starts))
         .withColumn("_first_line", F.get("lines", 0))
         .withColumn("lines", F.expr(f"slice(lines, lines_before + 2, {lines_per_block})"))
         .drop("body")
+        .transform(spread, scan=files)
     )
     remainders = [F.length(F.replace("_first_line", F.lit(mark))) for mark in SEPARATORS.values()]
     most_used = F.array_position(F.array(*remainders), F.least(*remainders)).cast("int")

@@ -107,8 +107,7 @@ _WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return conform(spark.read.parquet(path), SCHEMAS[name], name)
+    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name], name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -13,7 +13,7 @@ from urllib.parse import urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -92,6 +92,11 @@ def fetch_documents(
     return stored.drop("attempt")
 
 
+def body_text() -> Column:
+    """A response's body as UTF-8 text, with a replacement character for each invalid byte."""
+    return F.make_valid_utf8(F.col("body").cast("string"))
+
+
 def _fetch_batches(
     batches: Iterator[pa.RecordBatch], timeout_seconds: float, schemes: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:

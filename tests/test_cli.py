@@ -3,7 +3,8 @@
 from pathlib import Path
 
 from tallyward.cli import catalog, main
-from tests.support import data_dir, report_page
+from tallyward.plans.reports.counts import RACE_LABELS
+from tests.support import data_dir, report_page, write_files
 
 
 def test_every_analysis_is_listed_with_its_purpose(capsys):
@@ -43,3 +44,21 @@ def test_import_then_run_for_another_state(spark, tmp_path, capsys):
     )
     main(["run", "tidy_population", "--data", f"{tmp_path}/data", "--state-name", "Arden"], spark)
     assert "|Elm|White|1234|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_estimate_from_four_summary_files(spark, tmp_path, capsys):
+    labels = ",".join(f'"{label}"' for label in RACE_LABELS.values())
+    files = {
+        "students": f'{labels},"county","cds"\n5,NA,0,0,NA,NA,10,NA,NA,"Elm","01"\n',
+        "census": 'a,b,c,d,e,f,g,h,i,j\r\n"Elm County, Arden",9,"3,000",1000,0,0,0,0,0,0\r\n',
+        "multipliers": '"YEAR","RACE_COMB","MULT","MULT_se"\n2021,"White",7.5,NA\n',
+        "doubled_up": '"RACE_COMB","COUNT","COUNT_se","county"\n"Black",1e+05,2.5,"Elm"\n',
+    }
+    folder = write_files(tmp_path, **files)
+    paths = [f"{folder}/{name}.txt" for name in files]
+    main(["estimate", *paths, "--output", f"{tmp_path}/out", "--state-name", "Arden"], spark)
+    (file,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
+    assert file.read_text().splitlines()[1:] == [
+        "Elm,Black,NA,NA,NA,NA,NA,100000,1.0",
+        "Elm,White,10,3000,0.75,75.0,1.0,NA,NA",
+    ]

@@ -9,7 +9,7 @@ from tallyward.plans.downloads import imports
 from tallyward.plans.schools.absence import absenteeism_panel
 from tallyward.sources.tables import SCHEMAS
 from tests.geometry import box
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, table, write_files
 
 
 def test_importing_an_extract_makes_ids_unique_across_years(spark, tmp_path):
@@ -43,6 +43,15 @@ def test_importing_downloads_reads_dataset_and_year_from_the_name(spark, tmp_pat
     )
 
 
+def test_fetched_downloads_keep_failures_and_survive_bad_bytes(spark, tmp_path):
+    (tmp_path / "2020").write_bytes(b"name\nPe\xf1a")
+    rows = [((tmp_path / str(year)).as_uri(), "career", year) for year in (2020, 2021)]
+    requests = table(spark, "url string, dataset string, file_year int", *rows)
+    downloads = imports.fetch_downloads(requests, f"{tmp_path}/store", schemes=["file"])
+    expected = [(2020, "name\nPe\N{REPLACEMENT CHARACTER}a"), (2021, None)]
+    assert_rows(downloads.select("file_year", "body"), expected)
+
+
 def test_imported_enrollment_warns_of_the_lines_left_out(spark, tmp_path, caplog):
     folder = write_files(tmp_path, enrollment_2020="CDS_CODE\tETHNIC\tENR_TOTAL\n007\t5\t12\nshort")
     enrollment = imports.import_enrollment(spark, folder)
