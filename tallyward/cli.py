@@ -48,8 +48,8 @@ def catalog(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in catalog().items():
-            print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: query.__doc__.splitlines()[0] for name, query in catalog().items()}
+        print("".join(f"{name:34}{purpose}\n" for name, purpose in purposes.items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyward").setLevel(logging.INFO)

@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,7 +47,7 @@ def apply_partitions(
     return (df.repartition(partitions) if partitions else df).mapInPandas(run, schema)
 
 
-def _broadcast_side(side: DataFrame, max_bytes: int):
+def _broadcast_side(side: DataFrame, max_bytes: int) -> Broadcast:
     side, size = checkpoint_measured(side, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
     if (size["bytes"] or 0) > max_bytes:
         raise ValueError(
@@ -71,7 +72,7 @@ def _apply_by_key(
     frequent = broadcast_if_small(counts.where("_chunks > 1"))
     chunks, key = F.coalesce("_chunks", F.lit(1)), [*on, "_chunk"]
 
-    def grouped(table: DataFrame, chunk):
+    def grouped(table: DataFrame, chunk: Column) -> GroupedData:
         keyed = join_left(table, frequent, on).withColumn("_chunk", chunk).drop("_chunks", "_row")
         return (keyed.repartition(partitions, *key) if partitions else keyed).groupBy(*key)
 

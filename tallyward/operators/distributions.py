@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions import finite_or_null
 from tallyward.functions.names import as_column
 from tallyward.operators.joins import join_inner
 from tallyward.operators.shares import with_group_summary
+from tallyward.runtime import checkpoint
 
 # Bands are even steps of asinh(value): about 0.4 percent wide, and 400,000 span every double.
 BANDS_PER_UNIT = 256
@@ -114,9 +115,9 @@ def cumulative_weights(
                 "total_weight": F.sum("weight").over(_whole_group(by, "value")),
             }
         )
-    steps = steps.withColumn("band", F.rint(F.asinh("value") * BANDS_PER_UNIT)).withColumn(
-        "in_band", F.sum("weight").over(Window.partitionBy(*by, "band").orderBy("value"))
-    )
+    in_band = F.sum("weight").over(Window.partitionBy(*by, "band").orderBy("value"))
+    banded = steps.withColumn("band", F.rint(F.asinh("value") * BANDS_PER_UNIT))
+    steps = checkpoint(banded.withColumn("in_band", in_band))
     lower_bands = Window.partitionBy(*by).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     bands = (
         steps.groupBy(*by, "band")
@@ -135,7 +136,7 @@ def cumulative_weights(
     )
 
 
-def _whole_group(by: Sequence[str], order_by: str):
+def _whole_group(by: Sequence[str], order_by: str) -> WindowSpec:
     """A frame that adds in the order of the running total, so both end on the same double."""
     ordered = Window.partitionBy(*by).orderBy(order_by)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -23,8 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, passes = links.toDF("a", "b"), []
     while True:
         seed = len(passes)
-        ranked = links.selectExpr(
-            "a", "b", f"xxhash64(a, {seed}) rank_a", f"xxhash64(b, {seed}) rank_b"
+        # Sorting fixes the batches, so a task that is run again contracts them in the same way.
+        ranked = links.sortWithinPartitions("a", "b").selectExpr(
+            "a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b"
         )
         roots = f"array_sort(collect_set((xxhash64(root, {seed}) AS rank, root))).root AS roots"
         merged, left = checkpoint_measured(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.names import as_column
+from tallyward.functions.names import as_column, quoted
 
 
 def join_left(
@@ -42,8 +42,8 @@ def _join(
         raise ValueError(f"both sides of the join have the columns {shared}")
     partner = {key: f"_right_key_{place}" for place, key in enumerate(left_on)}
     right = right.withColumnsRenamed(dict(zip(right_on, partner.values(), strict=True)))
-    matches = [as_column(key).eqNullSafe(F.col(other)) for key, other in partner.items()]
-    joined = left.join(right, matches, how)
+    matches = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in partner.items())
+    joined = left.join(right, F.expr(matches), how)
     if how == "full":
         merged = {key: F.coalesce(as_column(key), other) for key, other in partner.items()}
         joined = joined.withColumns(merged)
@@ -64,7 +64,7 @@ def require_unique(df: DataFrame, key: Sequence[str], what: str) -> DataFrame:
     This guards the inputs of a join against multiplying rows, without a pass of its own.
     """
     others = [F.first(as_column(name)).alias(name) for name in df.columns if name not in key]
-    counted = df.groupBy(*key).agg(F.count("*").alias("_rows"), *others)
+    counted = df.groupBy(*key).agg(F.expr("count(*) AS _rows"), *others)
     message = F.concat(F.lit(f"{what} has a key twice: "), F.to_json(F.struct(*key)))
-    checked = counted.where(F.assert_true(F.col("_rows") == 1, message).isNull())
-    return checked.select(*map(as_column, df.columns))
+    checked = counted.where(F.isnull(F.assert_true(F.expr("_rows = 1"), message)))
+    return checked.selectExpr(*map(quoted, df.columns))

@@ -1,6 +1,6 @@
 """Values relative to their group: shares of its sum and indices to its first value.
 
-By default a group's summary is aggregated and joined back, which is safe for groups of any size.
+By default a group's summary is computed first and joined back, which suits groups of any size.
 Pass ``small_groups=True`` when the keys bound the size of a group, such as the races of a county
 or the years of a school; a window then does the same work with a single shuffle.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyward.functions import divide
 from tallyward.functions.names import as_column
 from tallyward.operators.joins import attach_summary
+from tallyward.runtime import broadcast_if_small
 
 
 def with_group_summary(
@@ -23,7 +24,7 @@ def with_group_summary(
         group = Window.partitionBy(*by)
         return df.withColumns({name: value.over(group) for name, value in aggregates.items()})
     summary = df.groupBy(*by).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return attach_summary(df, summary, by)
+    return attach_summary(df, broadcast_if_small(summary) if by else summary, by)
 
 
 def share_of_group(

@@ -54,25 +54,31 @@ def covered_regions(
     zones: DataFrame,
     cover: DataFrame,
     zone_key: str,
+    cover_by: Sequence[str] = (),
+    with_shapes: bool = True,
     plane: CoordinateSystem = WEB_MERCATOR,
     limits: TileLimits = DEFAULT_LIMITS,
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``area`` of each zone's region, and a layer of its pieces under ``cover``."""
+    """The ``area`` of each zone's region, and a layer of its pieces under ``cover``.
+
+    ``cover_by`` splits the cover into a few groups, each of which gives pieces of its own. Without
+    ``with_shapes``, the pieces only have their ``area``.
+    """
     zone_tiles, cover_tiles = cut_together(
         distinct_shapes(zones, plane, "_shape", [zone_key]).drop("_shape"),
-        distinct_shapes(cover, plane, "_shape").drop("_shape"),
+        distinct_shapes(cover, plane, "_shape", cover_by).drop("_shape"),
         limits,
     )
     regions = checkpoint(_unite_parts(zone_tiles))
-    # The united cover has one part per tile, so neither side of the join needs lanes.
+    # The united cover has one part per tile and group, so it needs no lanes any more.
     pairs = pair_parts(
-        replace(zone_tiles, parts=regions.drop("area"), most_parts_in_a_tile=1),
+        replace(zone_tiles, parts=regions.drop("area")),
         replace(cover_tiles, parts=_unite_parts(cover_tiles).drop("area"), most_parts_in_a_tile=1),
     )
-    pieces = intersect_parts(pairs, "shape", keep_touching=False)
+    pieces = intersect_parts(pairs, "shape" if with_shapes else "area", keep_touching=False)
     return (
         regions.groupBy(zone_key).agg(F.sum("area").alias("area")),
-        pieces.select(zone_key, "area", F.lit(plane.srid).alias("srid"), "geom"),
+        pieces.withColumn("srid", F.lit(plane.srid)) if with_shapes else pieces,
     )
 
 

@@ -8,6 +8,7 @@ solved together, by sorting on pairs of a group and a value.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -46,10 +47,16 @@ class Edges:
     def __getitem__(self, which: np.ndarray) -> "Edges":
         return Edges(self.layer[which], self.problem[which], self.start[which], self.end[which])
 
+    @cached_property
+    def slope(self) -> np.ndarray:
+        """The slopes of the edges, of which none may be vertical."""
+        along = self.end - self.start
+        return along.imag / along.real
+
     def heights(self, edge: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """The y of the given edges, which must not be vertical, at ``x``."""
-        along, start = self.end - self.start, self.start[edge]
-        return start.imag + (x - start.real) * (along.imag / along.real)[edge]
+        """The y of the given edges at ``x``."""
+        start = self.start[edge]
+        return start.imag + (x - start.real) * self.slope[edge]
 
     def nearby_pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of edges of one problem whose bounding boxes overlap or touch."""
@@ -142,8 +149,7 @@ def common_region(layers: Sequence[Rings], windows: np.ndarray) -> Trapezoids:
 
     below, above, slab = edge[borders[::2]], edge[borders[1::2]], slab[borders[::2]]
     x = cuts.imag[np.stack([slab, slab + 1])]
-    bottom = edges.heights(below, x)
-    top = np.maximum(edges.heights(above, x), bottom)
+    bottom, top = _untwisted_heights(edges, below, above, x)
     return Trapezoids(windows, edges.problem[below], slab, x, bottom, top, below, above)
 
 
@@ -182,6 +188,19 @@ def _stack_in_slabs(edges: Edges, span: np.ndarray, cuts: np.ndarray) -> tuple[n
     return edge[upwards], slab[upwards], level[upwards]
 
 
+def _untwisted_heights(
+    edges: Edges, below: np.ndarray, above: np.ndarray, x: np.ndarray
+) -> np.ndarray:
+    """The heights of the bottom and top edges at ``x``, with the top never under the bottom.
+
+    The x of a crossing is rounded, and an almost vertical edge overshoots by far in that tiny step.
+    The steeper edge gives way, since that moves it sideways by no more than the rounding.
+    """
+    bottom, top = edges.heights(below, x), edges.heights(above, x)
+    flatter = np.where(np.abs(edges.slope[below]) < np.abs(edges.slope[above]), bottom, top)
+    return np.where(top < bottom, flatter, [bottom, top])
+
+
 def unite(
     members: Rings, group: np.ndarray, windows: np.ndarray
 ) -> Iterator[tuple[np.ndarray, Rings]]:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.names import quoted
 from tallyward.functions.shapes import BOUNDS, vertex_count
 from tallyward.operators.joins import join_left
 from tallyward.operators.reshape import union_by_name, union_tagged
@@ -22,11 +23,10 @@ from tallyward.operators.spatial.layers import with_bounds
 from tallyward.operators.spatial.rings import Rings, halve_to_tiles
 from tallyward.runtime import broadcast_if_small, checkpoint, checkpoint_measured, sized_lookup
 
+# Whole numbers, because Spark rewrites a floating-point key and would then shuffle by it twice.
 TILE = ("tile_size", "tile_x", "tile_y")
 PART_COLUMNS = {
-    "tile_size": "double",
-    "tile_x": "bigint",
-    "tile_y": "bigint",
+    **dict.fromkeys(TILE, "bigint"),
     **dict.fromkeys(BOUNDS, "double"),
     "vertices": "bigint",
     "rings": "array<binary>",
@@ -38,7 +38,7 @@ class TileLimits:
     """How much work one tile and one task may get. The limits affect speed, never results."""
 
     # The side of the first tiles, rounded up to a power of two; by default fitted to the shapes.
-    tile_size: float | None = None
+    tile_size: int | None = None
     # A tile with more vertices is cut into smaller tiles, as long as its shapes are small enough.
     vertices_per_tile: int = 8192
     # Shapes piled on one spot cannot be cut apart, so they are dealt into lanes of this many.
@@ -157,7 +157,8 @@ def fitting_tile_size(rounding: Callable[[Column], Column] = F.ceil) -> Column:
 def cut(shapes: DataFrame, size: Column) -> DataFrame:
     """The parts of shapes, or of coarser parts, in tiles whose side is ``size``."""
     attributes = [name for name in shapes.columns if name not in (*PART_COLUMNS, "geom")]
-    return map_slices(shapes.withColumn("_size", size), _cut_slice, attributes, PART_COLUMNS)
+    sized = shapes.withColumn("_size", size.cast("bigint"))
+    return map_slices(sized, _cut_slice, attributes, PART_COLUMNS)
 
 
 def _cut_slice(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list]]:
@@ -169,7 +170,7 @@ def _cut_slice(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list]]:
         # A part says nothing about the ground outside its tile, even just across the border.
         rings = Rings.unpack(rows["rings"])
         far_corner = (numbers_of(rows, TILE[1:]) + 1) * numbers_of(rows, TILE[:1])
-        last = np.minimum(last, (far_corner / size).astype(np.int64) - 1)
+        last = np.minimum(last, far_corner // size - 1)
     for row, tile, parts in halve_to_tiles(rings, first, last, size[:, 0]):
         low, high = tile * size[row], (tile + 1) * size[row]
         parts = parts.thin_to(np.hstack([low, high]))
@@ -203,12 +204,11 @@ def pair_parts(left: Tiling, right: Tiling) -> DataFrame:
     in_same_tile = lefts.repartition(left.tasks, *key).join(
         rights.repartition(left.tasks, *key).hint("merge"), key
     )
-    return in_same_tile.select(
-        *left.attributes(),
-        *right.attributes(),
-        *[F.greatest(f"left_{name}", f"right_{name}").alias(name) for name in BOUNDS[:2]],
-        *[F.least(f"left_{name}", f"right_{name}").alias(name) for name in BOUNDS[2:]],
-        F.expr("left_vertices + right_vertices AS vertices"),
+    return in_same_tile.selectExpr(
+        *map(quoted, left.attributes() + right.attributes()),
+        *[f"greatest(left_{name}, right_{name}) AS {name}" for name in ("min_x", "min_y")],
+        *[f"least(left_{name}, right_{name}) AS {name}" for name in ("max_x", "max_y")],
+        "left_vertices + right_vertices AS vertices",
         "left_rings",
         "right_rings",
     ).where("min_x <= max_x AND min_y <= max_y")

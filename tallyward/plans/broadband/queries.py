@@ -71,6 +71,11 @@ def district_covered_area(
     return service.covered_shares(regions, stored)
 
 
+def district_speed_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each district's land on which 25, 100 and 1,000 Mbit/s can be ordered."""
+    return service.speed_access(*speeds.read_layers(spark, data_dir))
+
+
 def provider_footprints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

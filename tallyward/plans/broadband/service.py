@@ -1,5 +1,7 @@
 """Where there is broadband service at all, who offers it, and where it falls short."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ PROVIDER = ("layer_name", "provider")
 
 # The mean download speed, in Mbit/s, from which a district counts as served.
 ADEQUATE_SPEED = 100
+BENCHMARK_SPEEDS = (25, ADEQUATE_SPEED, 1000)
 
 # Sketches of 2^14 entries count exactly up to that number, and to about 0.8 percent beyond it.
 SKETCH_SIZE_LOG2 = 14
@@ -25,16 +28,37 @@ SKETCH_SIZE_LOG2 = 14
 
 def covered_shares(regions: DataFrame, covered_pieces: DataFrame) -> DataFrame:
     """From the two results of ``covered_regions``, how much of each district has any service."""
-    covered = covered_pieces.groupBy("cd_code").agg(F.sum("area").alias("covered"))
+    key = regions.drop("area").columns
+    covered = covered_pieces.groupBy(*key).agg(F.sum("area").alias("covered"))
     area = zero_below(F.least(F.zeroifnull("covered"), "area"), MIN_AREA)
-    return regions.join(covered, "cd_code", "left").select(
-        "cd_code",
+    return regions.join(covered, key, "left").select(
+        *key,
         F.col("area").alias("district_area"),
         area.alias("covered_area"),
         F.try_divide(area, "area").alias("covered_share"),
     )
 
 
+def speed_access(
+    districts: DataFrame, coverage: DataFrame, speeds: Sequence[int] = BENCHMARK_SPEEDS
+) -> DataFrame:
+    """Per district and ``min_speed``, the land on which some offer is at least that fast.
+
+    A mean over all offers falls when a slow offer is added beside a fast one. This does not: it
+    measures what a household could order.
+    """
+    each_speed = F.explode(F.lit(list(speeds)))
+    fast_enough = (
+        coverage.where(~F.isnan("max_ad_dn"))
+        .withColumn("min_speed", each_speed)
+        .where("max_ad_dn >= min_speed")
+    )
+    regions, pieces = spatial.covered_regions(
+        districts, fast_enough, "cd_code", ["min_speed"], with_shapes=False
+    )
+    return covered_shares(regions.withColumn("min_speed", each_speed), pieces)
+
+
 def footprint_areas(coverage: DataFrame, footprints: DataFrame) -> DataFrame:
     """Per layer and provider, the area of its features added up and the area of their union."""
     summed = (

@@ -10,12 +10,18 @@ WITH members AS (
     FROM broadband_coverage
     GROUP BY layer_name, provider, srid, geom
     UNION
-    SELECT 'covered', cd_code, NULL, unnest([1, 2]), unnest(['district', kind]), unnest([object_id, id])
-    FROM shape_overlaps JOIN districts USING (object_id)
-    WHERE kind = 'feature' AND id IN (
-        SELECT min(feature_id) FROM broadband_coverage
+    SELECT 'covered', cd_code, min_speed::VARCHAR,
+           unnest([1, 2]), unnest(['district', kind]), unnest([object_id, id])
+    FROM shape_overlaps
+    JOIN districts USING (object_id)
+    JOIN (
+        SELECT min(feature_id) AS id, max(nullif(max_ad_dn, 'NaN')) AS best_speed,
+               unnest([NULL, 25, 100, 1000]) AS min_speed
+        FROM broadband_coverage
         WHERE layer_name = 'Fixed_Consumer_Deployment'
-        GROUP BY srid, geom)
+        GROUP BY srid, geom
+    ) USING (id)
+    WHERE kind = 'feature' AND (min_speed IS NULL OR best_speed >= min_speed)
     UNION
     SELECT 'shared', a.cd_code, b.cd_code, unnest([1, 2]), 'district', unnest([a.object_id, b.object_id])
     FROM shape_overlaps AS pair

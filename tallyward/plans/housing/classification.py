@@ -75,6 +75,7 @@ CATEGORIES = {
     "older_relative": f"{_KIN} AND age >= 65 AND overcrowded",
 }
 CATEGORY_FLAGS = {f"du{number}": name for number, name in enumerate(CATEGORIES, start=1)}
+IN_ANY_CATEGORY = " OR ".join(CATEGORIES)
 
 
 def area_median_rent(persons: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def adjusted_poverty(
     rent_level = F.try_divide("amgr", decode_levels("survey_year", settings.national_rents))
     adjustment = case_when(
         [
-            (F.expr(tenure), housing * F.col("rent_level") + rest)
+            (F.expr(tenure), F.expr(f"{housing}D * rent_level + {rest}D"))
             for tenure, (housing, rest) in BUDGET_SHARES.items()
         ]
     )
@@ -121,9 +122,9 @@ def adjusted_poverty(
     )
 
 
-def is_poor(threshold: int | Column) -> Column:
-    """Whether both the person and the household head are at or below the threshold."""
-    return (F.col("poverty_adj") <= threshold) & (F.col("poverty_head_adj") <= threshold)
+def is_poor(threshold: int | str) -> Column:
+    """Whether the person and the head are both at or below a threshold, or a column of them."""
+    return F.expr(f"poverty_adj <= {threshold} AND poverty_head_adj <= {threshold}")
 
 
 def overcrowding(persons: DataFrame) -> DataFrame:
@@ -139,11 +140,6 @@ def doubled_up_categories(persons: DataFrame) -> DataFrame:
     return derive_columns(overcrowding(persons), exempt, flags, consume=exempt)
 
 
-def in_any_category() -> Column:
-    """Whether a person would be doubled up if they were poor."""
-    return F.expr(" OR ".join(CATEGORIES))
-
-
 def demographic_groups(persons: DataFrame) -> DataFrame:
     """Add ``race_comb``, in which Hispanic origin goes before race, and ``student_aged``."""
     by_race = [(F.col("race").isin(*codes), group) for group, codes in RACE_CODES.items()]
@@ -166,10 +162,13 @@ def classify_doubled_up(
     rents = rent_lookup(persons) if rents is None else rents
     adjusted = adjusted_poverty(persons, rents, settings)
     described = demographic_groups(doubled_up_categories(adjusted))
-    poor = is_poor(settings.poverty_threshold)
     flags = {
-        "poor": poor,
-        **{flag: poor & F.col(category) for flag, category in CATEGORY_FLAGS.items()},
-        "doubledup": poor & in_any_category(),
+        "poor": "is_poor",
+        **{flag: f"is_poor AND {category}" for flag, category in CATEGORY_FLAGS.items()},
+        "doubledup": f"is_poor AND ({IN_ANY_CATEGORY})",
     }
-    return described.withColumns({name: flag.cast("int") for name, flag in flags.items()})
+    return (
+        described.withColumn("is_poor", is_poor(settings.poverty_threshold))
+        .selectExpr("*", *[f"int({rule}) AS {flag}" for flag, rule in flags.items()])
+        .drop("is_poor")
+    )

@@ -26,10 +26,10 @@ from tallyward.operators.estimation import (
 from tallyward.operators.reshape import pivot_longer
 from tallyward.plans.housing.classification import (
     CATEGORY_FLAGS,
+    IN_ANY_CATEGORY,
     SCHOOL_AGES,
     classify_doubled_up,
     demographic_groups,
-    in_any_category,
     is_poor,
     overcrowding,
 )
@@ -118,6 +118,28 @@ def replicate_multipliers(design: SurveyDesign) -> DataFrame:
     return ratios.withColumnRenamed("estimate", "mult").drop("linear_se")
 
 
+def household_design_effects(persons: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Doubled-up people per year and race, with errors by person and by household.
+
+    The published errors take persons as independent, but whole households are sampled and families
+    double up together. ``design_effect`` is the factor by which that widens the variance.
+    """
+    design, race = classified_design(persons, settings), ["survey_year", "race_comb"]
+    households = survey_moments(design.rows, [*race, "serial"], design.weight, "doubledup")
+    squares = F.expr("sum(double(sum_z) * sum_z) AS household_squares")
+    sizes = persons.groupBy("survey_year").agg(F.countDistinct("serial").alias("households"))
+    return (
+        design.with_sizes(households.groupBy(*race).agg(*merged_moments(households), squares))
+        .withColumns(total_estimate("total"))
+        .join(sizes, "survey_year")
+        # The same formula once more, with households in the place of persons.
+        .withColumns({"n": F.col("households"), "sum_zz": F.col("household_squares")})
+        .withColumns(total_estimate("household"))
+        .select(*race, "total", F.col("total_se").alias("person_se"), "household_se")
+        .withColumn("design_effect", F.try_divide("household_se", "person_se") ** 2)
+    )
+
+
 def weighted_population_totals(design: SurveyDesign) -> DataFrame:
     """People per year, race and age group, with rows labelled "All" over either or both."""
     age_group = F.when(F.col("student_aged") == 1, "school_age").otherwise("other_age")
@@ -208,10 +230,9 @@ def poverty_threshold_sweep(
     classified: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS
 ) -> DataFrame:
     """Doubled-up totals and multipliers per year and race under several thresholds, in one pass."""
-    weight = (is_poor(F.col("threshold")) & F.col("in_category")).cast("bigint") * F.col("perwt")
-    trials = classified.withColumn("in_category", in_any_category()).withColumn(
-        "threshold", F.explode(F.lit(list(thresholds)))
-    )
+    weight = (is_poor("threshold") & F.col("in_category")).cast("bigint") * F.col("perwt")
+    candidates = classified.withColumn("in_category", F.expr(IN_ANY_CATEGORY))
+    trials = candidates.withColumn("threshold", F.explode(F.lit(list(thresholds))))
     totals = group_sum(
         trials,
         ["survey_year", "race_comb", "threshold"],

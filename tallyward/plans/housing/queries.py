@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.distributions import weighted_quantiles
 from tallyward.operators.estimation import SurveyDesign
-from tallyward.plans.housing import classification, estimates, homelessness, models, release
+from tallyward.plans.housing import classification, estimates, homelessness, links, models, release
 from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports import counts
 from tallyward.plans.settings import DEFAULTS, Settings
@@ -17,6 +17,11 @@ from tallyward.sources.tables import read_table, read_tables
 log = logging.getLogger(__name__)
 
 
+def household_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the head's and parents' attributes on each person match those relatives' own rows."""
+    return links.household_link_check(read_table(spark, data_dir, "persons"))
+
+
 def area_median_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The household-weighted median rent of standard two-bedroom homes in each survey area."""
     return classification.area_median_rent(read_table(spark, data_dir, "persons"))
@@ -123,6 +128,13 @@ def replicate_multipliers(
     return estimates.replicate_multipliers(_classified(spark, data_dir, settings))
 
 
+def household_design_effects(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How much wider the errors of doubled-up totals are because whole households are sampled."""
+    return estimates.household_design_effects(read_table(spark, data_dir, "persons"), settings)
+
+
 def doubled_up_children(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

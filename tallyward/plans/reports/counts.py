@@ -7,7 +7,13 @@ from tallyward.functions import decode_levels, parse_count, parse_percent, row_s
 from tallyward.operators.aggregates import ratio_of_sums, weighted_mean
 from tallyward.operators.columns import filter_rows
 from tallyward.operators.reshape import pivot_longer
-from tallyward.plans.reports.pages import REPORT_KEY, newest_usable_pages, read_pages
+from tallyward.plans.reports.pages import (
+    NEWEST_BY,
+    REPORT_KEY,
+    newest_usable_pages,
+    read_pages,
+    usable_pages,
+)
 from tallyward.plans.settings import COUNTY_DIGITS, DEFAULTS, DISTRICT_DIGITS, Settings
 from tallyward.runtime import checkpoint
 
@@ -45,14 +51,16 @@ def with_race_counts(pages: DataFrame) -> DataFrame:
 
     A suppressed or absent count is null. Of rows with the same label, the first counts.
     """
-    labelled = pages.withColumn("labels", F.transform("rows", lambda row: F.get(row, LABEL_CELL)))
 
-    def count_of(label: str) -> Column:
-        row = F.get("rows", F.array_position("labels", label).cast("int") - 1)
-        return parse_count(F.get(row, HOMELESS_CELL))
+    def count_of(label: Column) -> Column:
+        labelled = F.filter("rows", lambda row: F.get(row, LABEL_CELL) == label)
+        return parse_count(F.get(F.get(labelled, 0), HOMELESS_CELL))
 
-    counts = {name: count_of(label) for name, label in RACE_LABELS.items()}
-    return labelled.withColumns(counts).drop("rows", "labels")
+    return (
+        pages.withColumn("counts", F.transform(F.lit(list(RACE_LABELS.values())), count_of))
+        .selectExpr("*", *[f"counts[{place}] AS {name}" for place, name in enumerate(RACE_LABELS)])
+        .drop("rows", "counts")
+    )
 
 
 def counts_panel(pages: DataFrame) -> DataFrame:
@@ -155,3 +163,26 @@ def report_reconciliation(panel: DataFrame) -> DataFrame:
         .select(*REPORT_KEY, "race", "published", "child_count", "hidden_count", "child_sum")
         .withColumn("gap", F.col("child_sum") - F.col("published"))
     )
+
+
+def report_revisions(pages: DataFrame) -> DataFrame:
+    """The counts that differ between a report's first and its newest usable page.
+
+    A count that was suppressed or absent on one of them has a null on that side and no ``change``.
+    """
+    version = F.struct(*NEWEST_BY, F.array(*RACE_LABELS).alias("counts"))
+    return (
+        with_race_counts(usable_pages(pages))
+        .groupBy(*REPORT_KEY)
+        .agg(F.min(version).alias("first"), F.max(version).alias("newest"))
+        .select("*", F.posexplode(F.lit(list(RACE_LABELS))).alias("place", "race"))
+        .selectExpr(
+            *REPORT_KEY,
+            "race",
+            "first.counts[place] AS first_count",
+            "newest.counts[place] AS newest_count",
+            "newest.counts[place] - first.counts[place] AS change",
+            "newest.fetched_at AS fetched_at",
+        )
+        .where("NOT first_count <=> newest_count")
+    )

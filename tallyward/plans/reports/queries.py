@@ -79,6 +79,11 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.report_reconciliation(_panel(spark, data_dir))
 
 
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published counts that have changed since their report was first fetched."""
+    return counts.report_revisions(_pages(spark, data_dir))
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.read_pages(read_table(spark, data_dir, "report_pages"))
 

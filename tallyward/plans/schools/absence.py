@@ -36,6 +36,9 @@ COUNTS = ("eligible_count", "absent_count")
 EXPORT_ORDER = ("county_name", "school_name", "cds_code", "academic_year", "reporting_category")
 REGRESSION_PENALTY = 0.001
 
+# Of the versions of a school's figure, the one that sorts last by these columns is current.
+VERSION = ("loaded_at", "absent_count", "eligible_count")
+
 
 def school_rows(absenteeism: DataFrame) -> DataFrame:
     """The rows of single schools, with category codes that agree across the years."""
@@ -95,18 +98,20 @@ def absenteeism_by_county(absenteeism: DataFrame) -> DataFrame:
 def homeless_absence_gap(absenteeism: DataFrame) -> DataFrame:
     """Per year and county, the rate of homeless students beside that of their housed schoolmates.
 
-    Only schools that publish complete counts for both homeless and all students are compared, so
-    the two rates come from the same schools. Housed students are all students less homeless ones.
+    Housed students are all students less homeless ones, so each figure counts once, in its current
+    version. Only schools with complete counts for both are used, so the rates are comparable.
     """
-    panel = absenteeism_panel(
-        absenteeism.dropna(subset=list(COUNTS)), [ALL_STUDENTS, HOMELESS_STUDENTS]
-    )
-    # A figure that was delivered more than once must not be subtracted more than once.
+    categories = {"everyone": ALL_STUDENTS, "homeless": HOMELESS_STUDENTS}
     figures = [
-        F.max(F.when(F.col("reporting_category") == category, F.struct(*COUNTS))).alias(name)
-        for name, category in (("everyone", ALL_STUDENTS), ("homeless", HOMELESS_STUDENTS))
+        F.max(F.when(F.col("reporting_category") == category, F.struct(*VERSION))).alias(name)
+        for name, category in categories.items()
     ]
-    schools = panel.where("cds_code IS NOT NULL").groupBy("academic_year", "cds_code").agg(*figures)
+    schools = (
+        school_rows(absenteeism.where(F.col("reporting_category").isin(*categories.values())))
+        .dropna(subset=list(CODE_PIECES))
+        .groupBy("academic_year", padded_key(CODE_PIECES).alias("cds_code"))
+        .agg(*figures)
+    )
     split = schools.selectExpr(
         "academic_year",
         "cds_code",

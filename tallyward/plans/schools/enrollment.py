@@ -146,6 +146,37 @@ def grade_cohort_change(enrollment: DataFrame) -> DataFrame:
     )
 
 
+def school_turnover(enrollment: DataFrame) -> DataFrame:
+    """Each county's change in students since the year before, split by what became of its schools.
+
+    A school is open in a year if it has students. The two years are only compared where the county
+    has an open school in both, so a missing file does not read as every school closing.
+    """
+    schools = group_sum(enrollment, ["cds_code", "file_year"], ["enr_total"], skip_nulls=True)
+    both_years = (
+        schools.where("enr_total > 0")
+        .selectExpr(
+            "cds_code",
+            "stack(2, file_year, enr_total, 0L, file_year + 1, 0L, enr_total)"
+            " AS (file_year, now, before)",
+        )
+        .transform(group_sum, ["cds_code", "file_year"], ["now", "before"])
+    )
+    return (
+        both_years.groupBy("file_year", county_of_school())
+        .agg(
+            F.expr("sum(before) AS enrolled_before"),
+            F.expr("sum(now) AS enrolled"),
+            F.expr("count_if(before = 0) AS schools_opened"),
+            F.expr("count_if(now = 0) AS schools_closed"),
+            F.expr("sum(IF(before = 0, now, 0)) AS change_by_opening"),
+            F.expr("sum(IF(now = 0, -before, 0)) AS change_by_closing"),
+            F.expr("sum(IF(now > 0 AND before > 0, now - before, 0)) AS change_within_schools"),
+        )
+        .where("enrolled_before > 0 AND enrolled > 0")
+    )
+
+
 def enrollment_forecast(enrollment: DataFrame) -> DataFrame:
     """Per school and ethnic code, a least-squares line and its value in the year after the data.
 

@@ -90,6 +90,11 @@ def grade_cohort_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrollment.grade_cohort_change(_enrollment(spark, data_dir))
 
 
+def school_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each county's change in enrollment comes from schools opening and closing."""
+    return enrollment.school_turnover(_enrollment(spark, data_dir))
+
+
 def enrollment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's enrollment per school and ethnic group, projected from its linear trend."""
     return enrollment.enrollment_forecast(_enrollment(spark, data_dir))

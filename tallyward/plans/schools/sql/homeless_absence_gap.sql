@@ -1,11 +1,11 @@
 -- The absence rates of homeless and of housed students in the same schools.
--- uses: absenteeism_panel
 WITH figures AS (
-    SELECT * FROM absenteeism_panel
-    WHERE eligible_count IS NOT NULL AND absent_count IS NOT NULL
+    SELECT *, printf('%02d%05d%07d', county_code, district_code, school_code) AS cds_code
+    FROM absenteeism
+    WHERE aggregate_level = 'S'
     QUALIFY row_number() OVER (
         PARTITION BY academic_year, cds_code, reporting_category
-        ORDER BY eligible_count DESC, absent_count DESC) = 1
+        ORDER BY loaded_at DESC, absent_count DESC NULLS LAST, eligible_count DESC NULLS LAST) = 1
 )
 SELECT academic_year, cds_code[:2] AS county_cds, count(*) AS schools,
        sum(part.eligible_count)::BIGINT AS homeless_eligible,

@@ -12,6 +12,8 @@ DIALECT = {
     "header": "true",
     "nullValue": "NA",
     "escape": '"',
+    # By default this is the NUL character, which would then vanish from values that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",

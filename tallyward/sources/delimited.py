@@ -226,7 +226,9 @@ def _raw_fields(line: str) -> str:
 
 def _fields(line: str) -> Column:
     """A line's fields. Most lines have no quote, and for them a plain split is much quicker."""
-    unquoted = f"""replace(regexp_replace(raw, r'\\A"({_QUOTED_TEXT})"?', '$1'), '""', '"')"""
+    pattern = rf"""r'(?s)\A"({_QUOTED_TEXT})"?(.*)'"""
+    inside, after = (f"regexp_extract(raw, {pattern}, {group})" for group in (1, 2))
+    unquoted = f"""replace({inside}, '""', '"') || {after}"""
     return F.expr(
         f"""IF(contains({line}, '"'),
                transform({_raw_fields(line)}, raw -> IF(startswith(raw, '"'), {unquoted}, raw)),

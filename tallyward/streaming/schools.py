@@ -10,7 +10,7 @@ from tallyward.functions import sum_or_zero
 from tallyward.functions.hashing import fingerprint
 from tallyward.functions.names import quoted
 from tallyward.operators.aggregates import ratio_of_sums
-from tallyward.plans.schools.absence import school_rows
+from tallyward.plans.schools.absence import VERSION, school_rows
 from tallyward.plans.schools.codes import county_of_school
 from tallyward.runtime import MAX_BROADCAST_ROWS, checkpoint, checkpoint_measured
 from tallyward.sources.store import StoredTable
@@ -18,9 +18,6 @@ from tallyward.streaming.runner import LiveTable, add_to_sums, keep_aggregate, s
 
 DISTRICT_FIGURE = ("academic_year", "county_code", "district_code", "reporting_category")
 SCHOOL_FIGURE = (*DISTRICT_FIGURE, "school_code")
-
-# Of the versions of a school's figure, the one that sorts last by these columns counts.
-VERSION = ("loaded_at", "absent_count", "eligible_count")
 BATCHES_PER_COMPACTION = 100
 
 

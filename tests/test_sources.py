@@ -3,8 +3,11 @@
 The malformed files and pages here are made up for the tests.
 """
 
+import csv
 import json
 import math
+import random
+import time
 from html.parser import HTMLParser
 from pathlib import Path
 from urllib.error import HTTPError
@@ -35,6 +38,18 @@ def test_csv_round_trip_keeps_awkward_text_and_numbers(spark, tmp_path):
     assert_rows(stored, rows, tolerance=0)
 
 
+def test_random_text_survives_csv(spark, tmp_path):
+    dice = random.Random(12)
+    pieces = [
+        ",", '"', "\\", "\n", "\r", " ", "\t", "#", "N", "é", "\0", "\x1a", "\N{BYTE ORDER MARK}"
+    ]
+    rows = [
+        tuple("".join(dice.choices(pieces, k=dice.randrange(5))) for _ in "ab") for _ in range(3000)
+    ]
+    stored = StoredTable(spark, str(tmp_path), file_format="csv")
+    assert_rows(stored.replace(table(spark, "a string, b string", *rows)), rows)
+
+
 def test_csv_is_written_as_statistical_tools_expect(spark, tmp_path):
     export = StoredTable(spark, str(tmp_path), file_format="csv", single_file=True)
     export.replace(
@@ -106,6 +121,27 @@ def test_delimited_lines_and_their_problems(spark, lines_per_block):
     )
 
 
+def test_random_files_split_as_with_the_standard_csv_reader(spark):
+    dice = random.Random(11)
+    pieces = [
+        *delimited.SEPARATORS.values(), ",", '"', '"', '""', "a", " ", "\\", "$1", "\n", "\r\n"
+    ]
+    bodies = ["".join(dice.choices(pieces, k=40)) for _ in range(1500)]
+    expected = []
+    for number, body in enumerate(bodies):
+        header, *lines = filter(None, body.replace("\r\n", "\n").split("\n"))
+        mark = max(delimited.SEPARATORS.values(), key=header.count)
+        for line_no, line in enumerate(lines, start=1):
+            (fields,) = csv.reader([line], delimiter=mark)
+            runs_on = len(list(csv.reader([line, "next"], delimiter=mark))) == 1
+            expected.append((number, line_no, fields, runs_on))
+    files = delimited.with_layout(table(spark, "id int, body string", *enumerate(bodies)))
+    unclosed = F.expr("problem <=> 'unclosed quote'")
+    assert_rows(
+        delimited.split_records(files).select("id", "line_no", "fields", unclosed), expected
+    )
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     files = table(spark, "body string", ('a,b\n1,"' + 'x,""' * 100_000 + '"',))
     assert delimited.split_records(
@@ -159,6 +195,16 @@ def test_reading_a_table(page, rows):
     assert read_tables(page, ["t"]).get("t") == rows
 
 
+@pytest.mark.parametrize(
+    "junk", ["<", "<a ", '<a b="', "<a b='\"", "<!--", "<script ", "<td>", "<b>x", "&"]
+)
+def test_a_page_full_of_broken_markup_is_read_in_linear_time(junk):
+    page = "<table id=t><tr><td>" + junk * 300_000
+    start = time.process_time()
+    read_tables(page, ["t"])
+    assert time.process_time() - start < 1.5
+
+
 class PlainTableReader(HTMLParser):
     """Reads well-formed tables with the standard library's parser."""
 

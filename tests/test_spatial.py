@@ -129,6 +129,19 @@ def test_regions_that_touch_on_a_tile_border_are_adjacent(spark, limits):
     )
 
 
+def test_shapes_from_a_point_to_the_whole_world(spark):
+    sizes = {"point": 0, "millimetre": 0.001, "town": 3000, "world": 2e7}
+    squares = [(name, box(-half, -half, half, half)) for name, half in sizes.items()]
+    pieces = spatial.overlay_layers(
+        layer(spark, "a string", squares), layer(spark, "b string", squares)
+    )
+    areas = {(a, b): 4.0 * min(sizes[a], sizes[b]) ** 2 for a in sizes for b in sizes}
+    assert_rows(
+        pieces.select("a", "b", "area"),
+        [(*pair, area * (area > 1)) for pair, area in areas.items()],
+    )
+
+
 def test_area_weighted_mean_divides_by_the_summed_overlaps(spark):
     zones = [(name, box(100 * place, 0, 100 * place + 10, 10)) for place, name in enumerate("abcd")]
     speeds = [

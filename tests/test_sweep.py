@@ -1,6 +1,7 @@
 """The array geometry that runs inside tasks, against exact arithmetic."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +118,17 @@ def test_unions_over_several_levels_have_the_exact_area(seed):
     )
 
 
+@pytest.mark.parametrize("lean", [1e-9, 1e-7, 1e-4])
+@repeatable
+@seeded
+def test_almost_vertical_edges_do_not_distort_a_union(dice, lean):
+    shapes = [random_shape(dice, spread=3) for _ in range(4)]
+    upright = rings_of(*shapes)
+    sheared = replace(upright, points=upright.points + lean * upright.points.imag + complex(*FAR))
+    ((_, union),) = unite(sheared, np.zeros(4, int), windows(1, -30, -30, 30, 30, at=FAR))
+    assert union.ring_areas().sum() == pytest.approx(exact_area(shapes), abs=1e-6)
+
+
 @repeatable
 @seeded
 def test_thinned_tiles_add_up_to_the_shape(dice):
