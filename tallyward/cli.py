@@ -25,6 +25,7 @@ from tallyward.plans.settings import DEFAULTS, Settings
 from tallyward.session import SHARED_FOLDER_SETTING, build_session
 from tallyward.sources.store import StoredTable
 from tallyward.sources.web import request_grid
+from tallyward.streaming.catalog import STREAMS
 
 Query = Callable[..., DataFrame]
 
@@ -89,6 +90,14 @@ def _estimate(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*outputs.table(release.ESTIMATE_CSV).folders())
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    stream = STREAMS[options.name]
+    live = stream.start(spark, options.inbox, options.output, options.data, options.every)
+    live.query.awaitTermination()
+    if live.table.exists():
+        print(*live.table.folders(), sep="\n")
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = IMPORTERS[options.table](spark, options.files)
     rows.write.parquet(
@@ -156,6 +165,13 @@ def _parser() -> argparse.ArgumentParser:
         estimate.add_argument(name)
     estimate.add_argument("--output", required=True)
 
+    stream = command("stream", _stream, "bring a result up to date with newly arrived files")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    stream.add_argument("--output", required=True, help="where the result and progress are kept")
+    stream.add_argument("--data", help="the input tables, for fixed rents or districts")
+    stream.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
+
     load = command("import", _import, "turn published files into an input table", data)
     load.add_argument("table", choices=IMPORTERS)
     load.add_argument("files", nargs="+")

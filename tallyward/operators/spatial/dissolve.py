@@ -32,7 +32,7 @@ from tallyward.operators.spatial.tiling import (
     Tiling,
     cut_into_tiles,
     cut_together,
-    lane_of,
+    own_lane,
     pair_parts,
 )
 from tallyward.runtime import checkpoint
@@ -116,7 +116,7 @@ def _unite_parts(tiling: Tiling, as_shapes: bool = False) -> DataFrame:
     parts, per_lane = tiling.parts, tiling.limits.parts_per_lane
     key = [*tiling.attributes(), *TILE]
     if (crowded := tiling.lanes_by_tile(tiling.attributes())) is not None:
-        parts = join_left(parts, crowded, key).withColumn("lane", lane_of("rings"))
+        parts = join_left(parts, crowded, key).withColumn("lane", own_lane())
         lanes = math.ceil(tiling.most_parts_in_a_tile / per_lane)
         while lanes > 1:
             parts = _unite_groups(parts, [*key, "lane"], tiling.tasks, as_shapes=False)

@@ -189,46 +189,47 @@ def pair_parts(left: Tiling, right: Tiling) -> DataFrame:
     its bounds, the window that the two have in common. Windows of different tiles never overlap,
     so what is measured in them simply adds up.
     """
-
-    def side(tiling: Tiling, prefix: str) -> DataFrame:
-        own = [name for name in PART_COLUMNS if name not in TILE]
-        return tiling.parts.withColumnsRenamed({name: f"{prefix}_{name}" for name in own})
-
-    lefts, rights, key = side(left, "left"), side(right, "right"), list(TILE)
-    if (crowded := left.lanes_by_tile()) is not None:
-        lefts, rights = _deal_into_lanes(lefts, rights, crowded, "left")
+    lefts, rights, key = left.parts, right.parts, list(TILE)
+    if (lanes := left.lanes_by_tile()) is not None:
+        lefts, rights = _deal_into_lanes(lefts, rights, lanes, "left_lane")
         key.append("left_lane")
-    if (crowded := right.lanes_by_tile()) is not None:
-        rights, lefts = _deal_into_lanes(rights, lefts, crowded, "right")
+    if (lanes := right.lanes_by_tile()) is not None:
+        rights, lefts = _deal_into_lanes(rights, lefts, lanes, "right_lane")
         key.append("right_lane")
-    in_same_tile = lefts.repartition(left.tasks, *key).join(
-        rights.repartition(left.tasks, *key).hint("merge"), key
+
+    def side(parts: DataFrame, prefix: str) -> DataFrame:
+        # Renaming comes last, because Spark overrides the size of a shuffle directly under a join.
+        own = {name: f"{prefix}_{name}" for name in PART_COLUMNS if name not in TILE}
+        return parts.repartition(left.tasks, *key).withColumnsRenamed(own)
+
+    return (
+        side(lefts, "left")
+        .join(side(rights, "right").hint("merge"), key)
+        .selectExpr(
+            *map(quoted, left.attributes() + right.attributes()),
+            *[f"greatest(left_{name}, right_{name}) AS {name}" for name in ("min_x", "min_y")],
+            *[f"least(left_{name}, right_{name}) AS {name}" for name in ("max_x", "max_y")],
+            "left_vertices + right_vertices AS vertices",
+            "left_rings",
+            "right_rings",
+        )
+        .where("min_x <= max_x AND min_y <= max_y")
     )
-    return in_same_tile.selectExpr(
-        *map(quoted, left.attributes() + right.attributes()),
-        *[f"greatest(left_{name}, right_{name}) AS {name}" for name in ("min_x", "min_y")],
-        *[f"least(left_{name}, right_{name}) AS {name}" for name in ("max_x", "max_y")],
-        "left_vertices + right_vertices AS vertices",
-        "left_rings",
-        "right_rings",
-    ).where("min_x <= max_x AND min_y <= max_y")
 
 
-def lane_of(rings: str) -> Column:
+def own_lane() -> Column:
     """The lane of a part that has been joined to :meth:`Tiling.lanes_by_tile`."""
-    return F.pmod(F.xxhash64(rings), F.coalesce("lanes", F.lit(1)))
+    return F.expr("pmod(xxhash64(rings), coalesce(lanes, 1))")
 
 
 def _deal_into_lanes(
-    dealt: DataFrame, copied: DataFrame, crowded: DataFrame, prefix: str
+    dealt: DataFrame, copied: DataFrame, lanes: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Salt a join: one side's parts each take a lane, and the other's are copied to every lane."""
     every_lane = F.explode(F.expr("sequence(0, coalesce(lanes, 1) - 1)"))
     return (
-        join_left(dealt, crowded, TILE)
-        .withColumn(f"{prefix}_lane", lane_of(f"{prefix}_rings"))
-        .drop("lanes"),
-        join_left(copied, crowded, TILE).withColumn(f"{prefix}_lane", every_lane).drop("lanes"),
+        join_left(dealt, lanes, TILE).withColumn(name, own_lane()).drop("lanes"),
+        join_left(copied, lanes, TILE).withColumn(name, every_lane).drop("lanes"),
     )
 
 

@@ -37,25 +37,29 @@ def locate_features(
     A chunk holds features of one tile, and its side data is only what lies of the districts in that
     tile, so neither layer has to be small.
     """
-    shapes = with_bounds(
-        distinct_shapes(districts, WEB_MERCATOR, "shape", ["cd_code"]).drop("shape")
-    )
-    shapes, fitted = checkpoint_measured(
-        shapes.withColumn("vertices", vertex_count("geom")), size=fitting_tile_size()
+    outlines = (
+        distinct_shapes(districts, WEB_MERCATOR, "shape", ["cd_code"])
+        .select("cd_code", "geom", vertex_count("geom").alias("vertices"))
+        .transform(with_bounds)
     )
+    outlines, fitted = checkpoint_measured(outlines, size=fitting_tile_size())
     size = fitted["size"] * TILES_ACROSS_A_CHUNK
-    features = spread(usable_features(coverage, WEB_MERCATOR).select("feature_id", "srid", "geom"))
-    boxes = with_bounds(reproject_layer(features, WEB_MERCATOR)).select(
-        "feature_id",
-        *BOUNDS,
-        F.floor((F.col("min_x") + F.col("max_x")) / 2 / size).alias("tile_x"),
-        F.floor((F.col("min_y") + F.col("max_y")) / 2 / size).alias("tile_y"),
+    boxes = (
+        spread(usable_features(coverage, WEB_MERCATOR).select("feature_id", "srid", "geom"))
+        .transform(reproject_layer, WEB_MERCATOR)
+        .transform(with_bounds)
+        .selectExpr(
+            "feature_id",
+            *BOUNDS,
+            f"floor((min_x + max_x) / 2 / {size}D) AS tile_x",
+            f"floor((min_y + max_y) / 2 / {size}D) AS tile_y",
+        )
     )
     return apply_partitions(
         boxes,
         place_centers,
         LOOKUP_SCHEMA,
-        side=cut(shapes, F.lit(size)),
+        side=cut(outlines, F.lit(size)),
         on=["tile_x", "tile_y"],
         rows_per_chunk=features_per_chunk,
     )
@@ -65,21 +69,16 @@ def place_centers(features: pd.DataFrame, districts: pd.DataFrame) -> pd.DataFra
     """Count the district codes around each feature's centre, and name the lowest of them."""
     x = ((features["min_x"] + features["max_x"]) / 2).to_numpy()
     y = ((features["min_y"] + features["max_y"]) / 2).to_numpy()
-    min_x, min_y, max_x, max_y = (districts[name].to_numpy()[:, None] for name in BOUNDS)
-    district, feature = np.nonzero((min_x <= x) & (x <= max_x) & (min_y <= y) & (y <= max_y))
     shapes = Rings.unpack(pa.array(districts["rings"], pa.list_(pa.binary())))
-    inside = contains(shapes.take(district), (x + 1j * y)[feature])
-    hits = pd.DataFrame(
-        {"feature": feature[inside], "cd_code": districts["cd_code"].to_numpy()[district[inside]]}
-    )
-    hits = hits.drop_duplicates().sort_values("cd_code")
-    lowest = hits.drop_duplicates("feature").set_index("feature")["cd_code"]
-    return pd.DataFrame(
-        {
-            "feature_id": features["feature_id"].to_numpy(),
-            "center_x": x,
-            "center_y": y,
-            "district_count": np.bincount(hits["feature"], minlength=len(features)),
-            "cd_code": lowest.reindex(range(len(features))).to_numpy(object),
-        }
+    count, lowest = np.zeros(len(features), int), np.full(len(features), None)
+    # In descending order, the rows of one code follow each other and the last to hit is the lowest.
+    ordered = districts.reset_index(drop=True).sort_values("cd_code", ascending=False)
+    for row in ordered.itertuples():
+        in_box = (row.min_x <= x) & (x <= row.max_x) & (row.min_y <= y) & (y <= row.max_y)
+        near = np.flatnonzero(in_box & (lowest != row.cd_code))
+        inside = near[contains(shapes.take(np.full(len(near), row.Index)), x[near] + 1j * y[near])]
+        count[inside] += 1
+        lowest[inside] = row.cd_code
+    return features[["feature_id"]].assign(
+        center_x=x, center_y=y, district_count=count, cd_code=lowest
     )

@@ -14,7 +14,8 @@ WITH points AS (
     SELECT id, if(ring_no = 1, 1, -1) * abs(sum(strip)) AS ring_area,
            min(x) AS west, min(y) AS south, max(x) AS east, max(y) AS north
     FROM (
-        SELECT *, (lead(x) OVER ring - x) * (lead(y) OVER ring + y - 2 * first(y) OVER ring) / 2 AS strip
+        SELECT *, (lead(x) OVER ring - x) * (lead(y) OVER ring + y - 2 * first(y) OVER ring)
+                   / 2 AS strip
         FROM points
         WINDOW ring AS (PARTITION BY id, polygon_no, ring_no ORDER BY point_no)
     )

@@ -23,7 +23,8 @@ WITH members AS (
     ) USING (id)
     WHERE kind = 'feature' AND (min_speed IS NULL OR best_speed >= min_speed)
     UNION
-    SELECT 'shared', a.cd_code, b.cd_code, unnest([1, 2]), 'district', unnest([a.object_id, b.object_id])
+    SELECT 'shared', a.cd_code, b.cd_code, unnest([1, 2]), 'district',
+           unnest([a.object_id, b.object_id])
     FROM shape_overlaps AS pair
     JOIN districts AS a ON a.object_id = pair.object_id
     JOIN districts AS b ON b.object_id = pair.id
@@ -48,7 +49,8 @@ WITH members AS (
     WHERE a.slope < b.slope AND a.south <= b.north AND b.south <= a.north
       AND x > greatest(a.west, b.west) AND x < least(a.east, b.east)
 ), slabs AS (
-    SELECT q, x, lead(x) OVER (PARTITION BY q ORDER BY x) - x AS width, floor(x / 200)::BIGINT AS stripe
+    SELECT q, x, lead(x) OVER (PARTITION BY q ORDER BY x) - x AS width,
+           floor(x / 200)::BIGINT AS stripe
     FROM cuts
 ), gaps AS (
     SELECT q, width * (lead(y) OVER upwards - y) AS area,

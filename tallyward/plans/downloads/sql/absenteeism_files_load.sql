@@ -1,10 +1,13 @@
 -- The good lines of the absence downloads that have all nine columns, under either year's names.
 -- uses: file_lines
 WITH renamed AS (
-    SELECT *, [regexp_replace(replace(name, ' ', ''), '^(ChronicAbsenteeismEligibleCumula)tiveEnrollment$', '\1')
+    SELECT *, [regexp_replace(replace(name, ' ', ''),
+                              '^(ChronicAbsenteeismEligibleCumula)tiveEnrollment$', '\1')
                FOR name IN header] AS names,
-           ['AcademicYear', 'AggregateLevel', 'CountyCode', 'DistrictCode', 'SchoolCode', 'CountyName',
-            'ReportingCategory', 'ChronicAbsenteeismEligibleCumula', 'ChronicAbsenteeismCount'] AS wanted
+           ['AcademicYear', 'AggregateLevel', 'CountyCode', 'DistrictCode', 'SchoolCode',
+            'CountyName',
+            'ReportingCategory', 'ChronicAbsenteeismEligibleCumula',
+            'ChronicAbsenteeismCount'] AS wanted
     FROM file_lines
     WHERE dataset = 'absenteeism' AND good
 ), picked AS (
@@ -14,7 +17,8 @@ WITH renamed AS (
     WHERE list_has_all(names, wanted)
 )
 SELECT file_id, line_no::INT AS line_no, texts[1] AS academic_year, texts[2] AS aggregate_level,
-       numbers[3]::INT AS county_code, numbers[4]::INT AS district_code, numbers[5]::INT AS school_code,
+       numbers[3]::INT AS county_code, numbers[4]::INT AS district_code,
+       numbers[5]::INT AS school_code,
        texts[6] AS county_name, texts[7] AS reporting_category,
        numbers[8] AS eligible_count, numbers[9] AS absent_count
 FROM (

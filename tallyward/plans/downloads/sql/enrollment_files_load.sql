@@ -11,6 +11,7 @@ FROM (
                    FOR name IN ['CDS_CODE', 'COUNTY', 'SCHOOL', 'ETHNIC', 'GENDER', 'KDGN', 'GR_12',
                                 'ENR_TOTAL', 'ADULT']] AS texts
         FROM file_lines
-        WHERE dataset = 'enrollment' AND good AND list_has_all(header, ['CDS_CODE', 'ETHNIC', 'ENR_TOTAL'])
+        WHERE dataset = 'enrollment' AND good
+          AND list_has_all(header, ['CDS_CODE', 'ETHNIC', 'ENR_TOTAL'])
     )
 )

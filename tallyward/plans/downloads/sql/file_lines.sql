@@ -13,10 +13,14 @@ WITH files AS (
     FROM (SELECT *, [len(string_split(lines[1], mark)) FOR mark IN marks] AS uses FROM files)
 ), split AS (
     SELECT * EXCLUDE (mark, line, raw), regexp_full_match(raw[-1], '"([^"]|"")*') AS unclosed,
-           [if(field LIKE '"%', replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), field)
+           [if(field LIKE '"%',
+               replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                   || regexp_replace(field, '^"([^"]|"")*"?', ''),
+               field)
             FOR field IN raw] AS fields
     FROM (
-        SELECT *, regexp_extract_all(mark || line, replace('[~]("(?:[^"]|"")*"?[^~]*|[^~]*)', '~', mark), 1) AS raw
+        SELECT *, regexp_extract_all(
+                      mark || line, replace('[~]("(?:[^"]|"")*"?[^~]*|[^~]*)', '~', mark), 1) AS raw
         FROM lines
     )
 )

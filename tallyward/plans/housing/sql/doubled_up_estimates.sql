@@ -9,7 +9,10 @@ SELECT survey_year, area AS countyfip, race_comb, count(*) AS sample_size,
        END AS mult_se
 FROM (
     SELECT *, sum(z) OVER cell / nullif(sum(v) OVER cell, 0) AS ratio
-    FROM (SELECT survey_year, race_comb, n, z, v, unnest([countyfip, NULL]) AS area FROM weighted_persons)
+    FROM (
+        SELECT survey_year, race_comb, n, z, v, unnest([countyfip, NULL]) AS area
+        FROM weighted_persons
+    )
     WINDOW cell AS (PARTITION BY survey_year, area, race_comb)
 )
 GROUP BY survey_year, area, race_comb, n

@@ -2,7 +2,8 @@
 -- uses: tidy_student_counts, tidy_population, student_multipliers, doubled_up_counts
 WITH everyone AS (
     SELECT county, race, students, total,
-           CASE WHEN bool_and(total IS NOT NULL) OVER place THEN total / sum(total) OVER place END AS total_prop
+           CASE WHEN bool_and(total IS NOT NULL) OVER place THEN total / sum(total) OVER place
+           END AS total_prop
     FROM tidy_student_counts FULL JOIN tidy_population USING (county, race)
     WINDOW place AS (PARTITION BY county)
 ), large AS (

@@ -5,7 +5,8 @@ SELECT survey_year, race_comb, threshold,
        CASE WHEN count(z) = count(*) THEN sum(z * student_aged)::BIGINT END AS school_age_total,
        nullif(total / school_age_total, 'NaN') AS mult
 FROM (
-    SELECT *, perwt * (poverty_adj <= threshold AND poverty_head_adj <= threshold AND guest)::BIGINT AS z
+    SELECT *, perwt
+               * (poverty_adj <= threshold AND poverty_head_adj <= threshold AND guest)::BIGINT AS z
     FROM (
         SELECT survey_year, race_comb, student_aged, perwt, poverty_adj, poverty_head_adj,
                1 IN (middle_generation, younger_relative, grandchild, married_child,

@@ -5,7 +5,8 @@ SELECT county,
 FROM (
     SELECT replace(area_label, ' County, Marovia', '') AS county,
            [nullif(regexp_extract(replace(cell, ',', ''), '^ *([0-9]{1,15}) *$', 1), '')::BIGINT
-            FOR cell IN [white, black, aian, other_race, two_or_more, latino, asian, pacific_islander]
+            FOR cell IN [white, black, aian, other_race, two_or_more, latino, asian,
+                         pacific_islander]
            ] AS numbers
     FROM county_population
     QUALIFY row_number() OVER (PARTITION BY county ORDER BY area_label) = 1

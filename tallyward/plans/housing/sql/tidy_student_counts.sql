@@ -2,7 +2,8 @@
 -- uses: homeless_counts
 SELECT county, race, students
 FROM (
-    SELECT county, african_american AS "Black", aian AS "AIAN", latino AS "Latino", white AS "White",
+    SELECT county, african_american AS "Black", aian AS "AIAN", latino AS "Latino",
+           white AS "White",
            two_or_more AS "Two or More", not_reported AS "Other",
            nullif(list_sum([asian, filipino, pacific_islander]), 0)::BIGINT AS "AAPI"
     FROM homeless_counts

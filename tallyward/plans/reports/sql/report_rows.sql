@@ -15,7 +15,8 @@ WITH tables AS (
            [regexp_replace(cell, '<("[^"]*"|[^>])*>', '', 'g')
             FOR cell IN regexp_extract_all(markup, '<t[dh][ >].*?</t[dh]>', 0, 'is')] AS texts
     FROM (
-        SELECT page_id, table_kind, generate_subscripts(rows, 1) - 1 AS row_no, unnest(rows) AS markup
+        SELECT page_id, table_kind, generate_subscripts(rows, 1) - 1 AS row_no,
+               unnest(rows) AS markup
         FROM (SELECT *, regexp_extract_all(markup, '<tr[ >].*?</tr>', 0, 'is') AS rows FROM tables)
     )
 )

@@ -10,7 +10,8 @@ WITH shares AS (
 ), labels AS (
     SELECT file_year, cds_code, min(ethnic) FILTER (leads) AS code,
            CASE WHEN code IS NULL THEN 'Mixed'
-                WHEN code >= 0 THEN ['Unknown', 'AIAN', 'Asian', 'PI', 'Filipino', 'Latino', 'Black',
+                WHEN code >= 0
+                     THEN ['Unknown', 'AIAN', 'Asian', 'PI', 'Filipino', 'Latino', 'Black',
                                      'White', 'None', 'Bi/Multiracial'][code::BIGINT + 1]
            END AS label
     FROM shares

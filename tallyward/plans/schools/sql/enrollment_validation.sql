@@ -5,6 +5,10 @@ SELECT file_year, count(*) AS row_count,
        count(*) FILTER (enr_total IS NULL OR list_count(grades) < 15) AS missing_count,
        count(*) FILTER (list_count(grades) = 15 AND list_sum(grades) <> enr_total) AS wrong_total,
        count(*) - count(DISTINCT whole_row) AS exact_repeats,
-       count(DISTINCT whole_row) - count(DISTINCT (cds_code, ethnic, gender)) AS conflicting_versions
-FROM (SELECT *, e AS whole_row, list_value(*COLUMNS('^(kdgn|gr_|ungr_)')) AS grades FROM enrollment AS e)
+       count(DISTINCT whole_row) - count(DISTINCT (cds_code, ethnic, gender))
+           AS conflicting_versions
+FROM (
+    SELECT *, e AS whole_row, list_value(*COLUMNS('^(kdgn|gr_|ungr_)')) AS grades
+    FROM enrollment AS e
+)
 GROUP BY file_year

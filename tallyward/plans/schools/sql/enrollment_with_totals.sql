@@ -1,6 +1,7 @@
 -- Students by ethnic code at four levels.
 SELECT *,
-       enrolled / nullif(sum(enrolled) OVER (PARTITION BY file_year, area_level, area_code), 0) AS share
+       enrolled
+           / nullif(sum(enrolled) OVER (PARTITION BY file_year, area_level, area_code), 0) AS share
 FROM (
     SELECT file_year, area_level, area_code, ethnic, coalesce(sum(enr_total), 0)::BIGINT AS enrolled
     FROM (

@@ -8,7 +8,8 @@ FROM (
     SELECT county_code, district_code, school_code,
            printf('%d%d%d', county_code, district_code, school_code) AS plain_key,
            printf('%02d%05d%07d', county_code, district_code, school_code) AS padded,
-           coalesce(string_agg(DISTINCT school_name, ' | ' ORDER BY school_name), '') AS school_names
+           coalesce(string_agg(DISTINCT school_name, ' | ' ORDER BY school_name),
+                    '') AS school_names
     FROM absenteeism
     WHERE aggregate_level = 'S'
     GROUP BY ALL

@@ -6,6 +6,7 @@ leaves the earlier table intact, and can simply be started again. The files of e
 superseded but never deleted; :meth:`StoredTable.superseded` lists them for a retention policy.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from typing import Any, Literal
@@ -20,6 +21,8 @@ from tallyward.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 from tallyward.sources.csv import read_written_csv, write_csv_table
 from tallyward.sources.folder import Folder, Journal
 
+log = logging.getLogger(__name__)
+
 _WHOLE_TABLE = "all"
 _PARTITION_COLUMN = "partition"
 
@@ -69,7 +72,7 @@ class StoredTable:
         ]
 
     def superseded(self) -> list[str]:
-        """The folders without any current row: replaced editions, and writes that never ended."""
+        """The folders without any current row: replaced editions, and writes still incomplete."""
         current = self.folders()
         written = [f"{self._folder.path}/{name}" for name in self._folder.names()]
         return [
@@ -176,6 +179,7 @@ class StoredTable:
     ) -> DataFrame:
         before = self._manifest()["folders"] if number > 1 else {}
         self._editions.add(number, {"tag": tag, **self._layout(rows), "folders": folders})
+        log.info("stored edition %d of %s", number, self._folder.path)
         # A long run, such as a stream, clears away what it has itself written and replaced. The
         # edition just replaced stays for one more write, because it may still have readers.
         for name in self._retired:

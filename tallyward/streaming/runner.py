@@ -10,6 +10,8 @@ from tallyward.functions.names import schema_ddl
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import SCHEMAS
 
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -25,7 +27,7 @@ class LiveTable:
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
     reader = spark.readStream.schema(schema_ddl(SCHEMAS[table]))

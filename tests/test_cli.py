@@ -4,7 +4,9 @@ from pathlib import Path
 
 from tallyward.cli import catalog, main
 from tallyward.plans.reports.counts import RACE_LABELS
-from tests.support import data_dir, report_page, write_files
+from tallyward.sources.store import StoredTable
+from tallyward.streaming.catalog import STREAMS
+from tests.support import data_dir, day, input_table, report_page, write_files
 
 
 def test_every_analysis_is_listed_with_its_purpose(capsys):
@@ -13,6 +15,11 @@ def test_every_analysis_is_listed_with_its_purpose(capsys):
     assert len(lines) == len(catalog()) and all(line.endswith(".") for line in lines)
 
 
+def test_every_analysis_and_stream_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "analyses.md").read_text()
+    assert [name for name in (*catalog(), *STREAMS) if f"| `{name}` |" not in page] == []
+
+
 def test_without_an_output_folder_the_result_is_shown(spark, capsys):
     main(["run", "enrollment_by_grade", "--data", data_dir("sf0.001")], spark)
     assert "KDGN" in capsys.readouterr().out
@@ -62,3 +69,12 @@ def test_the_estimate_from_four_summary_files(spark, tmp_path, capsys):
         "Elm,Black,NA,NA,NA,NA,NA,100000,1.0",
         "Elm,White,10,3000,0.75,75.0,1.0,NA,NA",
     ]
+
+
+def test_a_stream_catches_up_with_each_call(spark, tmp_path):
+    command = ["stream", "fetch_health", "--inbox", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+    for fetches in (1, 2):
+        arrival = input_table(spark, "report_pages", {"fetched_at": day(1)})
+        arrival.write.parquet(f"{tmp_path}/in", mode="append")
+        main(command, spark)
+        assert StoredTable(spark, f"{tmp_path}/out/table").read().first().fetches == fetches

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyward.plans.housing import classification, estimates, homelessness, queries, release
+from tallyward.plans.housing.links import household_link_check
 from tallyward.plans.settings import DEFAULTS
 from tallyward.plans.statements import statement
 from tallyward.sources.store import StoredTable
@@ -102,18 +103,29 @@ def test_classification_rule(classified, number):
     assert classified[number][column] == pytest.approx(expected), changes
 
 
-def test_threshold_and_national_rents_are_parameters(spark):
-    persons = input_table(spark, "persons", {**HEAD, **classification.STANDARD_RENTAL}, hhwt=1)
-    persons = persons.selectExpr(
-        "* EXCEPT (hhwt, rentgrs, poverty)", "1 AS hhwt", "900 AS rentgrs", "150 AS poverty"
-    )
-    settings = replace(DEFAULTS, poverty_threshold=150, national_rents={2021: 900})
+def test_broken_links_to_relatives_are_counted_by_their_kind(spark):
+    mother = {"momloc": 1, "age_mom": 40, "related_mom": 0}
+    members = [
+        {"pernum": 1},
+        {"pernum": 2, **mother},
+        {"pernum": 3, **mother, "age_mom": 41},
+        {"pernum": 4, **mother, "related_mom": None},
+        {"pernum": 5, **mother, "momloc": 9},
+    ]
     assert_rows(
-        classification.classify_doubled_up(persons, settings).select("poverty_adj", "poor"),
-        [(150, 1)],
+        household_link_check(input_table(spark, "persons", *members, **HEAD)),
+        [(2021, "head", 5, 0, 0, 0), (2021, "mom", 4, 1, 1, 1)],
     )
 
 
+def test_threshold_and_national_rents_are_parameters(spark):
+    renter = {**classification.STANDARD_RENTAL, "hhwt": 1, "rentgrs": 900, "poverty": 150}
+    persons = input_table(spark, "persons", renter, **HEAD)
+    settings = replace(DEFAULTS, poverty_threshold=150, national_rents={2021: 900})
+    classified = classification.classify_doubled_up(persons, settings)
+    assert_rows(classified.select("poverty_adj", "poor"), [(150, 1)])
+
+
 def test_persons_are_neither_shuffled_nor_read_with_their_replicate_weights(spark):
     folder = data_dir("sf0.001")
     plan = physical_plan(queries.classify_doubled_up(spark, folder))

@@ -1,9 +1,12 @@
 """What the report, school, download and broadband jobs store and set aside."""
 
+import math
+
 import pytest
 
 from tallyward.operators.spatial import with_area
 from tallyward.plans.broadband import queries as broadband
+from tallyward.plans.broadband.service import speed_access, underserved_regions
 from tallyward.plans.downloads import loads
 from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports import jobs
@@ -12,6 +15,7 @@ from tallyward.plans.schools import queries as schools
 from tallyward.plans.settings import Settings
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import GRADE_COLUMNS, read_table
+from tests.geometry import as_geom, box
 from tests.support import (
     assert_rows,
     data_dir,
@@ -119,6 +123,44 @@ def test_the_size_threshold_applies_after_the_index(spark):
     )
 
 
+def test_turnover_splits_a_change_and_never_bridges_a_missing_year(spark):
+    sizes = {
+        "01-stays": {2017: 50, 2018: 45, 2020: 9},
+        "01-closes": {2017: 20, 2018: 0},
+        "01-opens": {2017: None, 2018: 30},
+    }
+    rows = [
+        {"cds_code": code, "file_year": year, "enr_total": size}
+        for code, years in sizes.items()
+        for year, size in years.items()
+    ]
+    assert_rows(
+        enrollment.school_turnover(input_table(spark, "enrollment", *rows)),
+        [(2018, "01", 70, 75, 1, 1, 30, -20, -5)],
+    )
+
+
+def test_the_absence_gap_uses_current_figures_of_schools_that_have_both(spark):
+    figures = [
+        (1, "TA", 1, 99, 999),
+        (1, "TA", 2, 15, 110),
+        (1, "SH", 1, 5, 10),
+        (1, "SH", 1, 5, 10),
+        (2, "TA", 1, 50, 100),
+        (2, "SH", 1, None, None),
+    ]
+    columns = ("school_code", "reporting_category", "loaded_at", "absent_count", "eligible_count")
+    rows = [{**dict(zip(columns, figure)), "loaded_at": day(figure[2])} for figure in figures]
+    place = {
+        "academic_year": "2020-21",
+        "aggregate_level": "S",
+        "county_code": 1,
+        "district_code": 2,
+    }
+    gaps = absence.homeless_absence_gap(input_table(spark, "absenteeism", *rows, **place))
+    assert_rows(gaps, [("2020-21", "01", 1, 10, 0.5, 0.1, 0.4)])
+
+
 def test_offending_rows_name_their_rules(spark):
     sound = {
         "cds_code": "1" * 14,
@@ -207,6 +249,32 @@ def test_dashboard_tables_are_stored_under_their_detected_types(spark, tmp_path)
     assert_rows(career, [(4, 1, "01", 0.5, 3), (4, 2, "02", None, -4)])
 
 
+def test_a_slow_offer_does_not_lower_access_to_a_fast_one(spark):
+    offers = [(100.0, box(0, 0, 4, 10)), (25.0, box(0, 0, 7, 10)), (math.nan, box(0, 0, 10, 10))]
+    rows = [{"max_ad_dn": speed, "geom": as_geom(shape)} for speed, shape in offers]
+    district = {"cd_code": "d", "geom": as_geom(box(0, 0, 10, 10))}
+    access = speed_access(
+        input_table(spark, "districts", district, srid=3857),
+        input_table(spark, "broadband_coverage", *rows, srid=3857),
+    )
+    assert_rows(access.select("min_speed", "covered_share"), [(25, 0.7), (100, 0.4), (1000, 0.0)])
+
+
+def test_a_served_district_does_not_connect_underserved_ones(spark):
+    row = [
+        {"cd_code": code, "geom": as_geom(box(place, 0, place + 1, 1))}
+        for place, code in enumerate("cabxde")
+    ]
+    districts = input_table(spark, "districts", *row, {"cd_code": "no shape"}, srid=3857)
+    speeds = [("c", 1.0, 99.9994), ("a", 0.0, None), ("x", 1.0, 99.9996), ("e", 1.0, None)]
+    regions = underserved_regions(
+        districts, table(spark, "cd_code string, overlap_area double, avg_dn double", *speeds)
+    )
+    assert_rows(
+        regions, [*[(code, "a", 3) for code in "abc"], ("d", "d", 1), ("no shape", "no shape", 1)]
+    )
+
+
 def test_the_broadband_job_delivers_shapes_and_reports_what_it_left_out(spark, rough_dir, tmp_path):
     broadband.district_broadband(spark, rough_dir, str(tmp_path))
     assert {"geom", "srid", "avg_dn", "avg_up"} <= set(
