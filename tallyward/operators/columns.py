@@ -13,7 +13,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 
-from tallyward.functions.names import as_column
+from tallyward.functions.names import as_column, quoted
 
 Selector = str | int | tuple[str | int, str | int] | re.Pattern
 
@@ -111,6 +111,18 @@ def map_columns(df: DataFrame, selector: Selector, fn: Callable[[Column], Column
     return df.withColumns({name: fn(as_column(name)) for name in resolve_columns(df, selector)})
 
 
+def unpack_array(
+    df: DataFrame, array: Column, names: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """The columns ``keep``, followed by the elements of an array under the given ``names``.
+
+    One loop over an array compiles to little code. The same expression written out for dozens of
+    columns gives a method that is too long for the JVM to compile, and then runs interpreted.
+    """
+    elements = [f"_array[{place}] AS {quoted(name)}" for place, name in enumerate(names)]
+    return df.withColumn("_array", array).selectExpr(*map(quoted, keep), *elements)
+
+
 def filter_rows(df: DataFrame, *predicates: Column | str, **equal_to: object) -> DataFrame:
     """Keep the rows for which every predicate, and every ``column=value`` test, is true."""
     tests = [*predicates, *(as_column(name) == value for name, value in equal_to.items())]

@@ -34,6 +34,7 @@ def district_broadband(
         {
             "final/district_broadband": districts.join(means, "cd_code"),
             "set_aside/coverage_features": speeds.unusable_features(coverage),
+            "set_aside/districts": speeds.unusable_features(districts),
         }
     )
     columns = ["object_id", "cd_code", "district_name", "overlap_area", "avg_dn", "avg_up"]

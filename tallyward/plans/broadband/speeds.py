@@ -40,9 +40,9 @@ def rounded_download_speed() -> Column:
     return F.round("avg_dn", 3)
 
 
-def unusable_features(coverage: DataFrame) -> DataFrame:
+def unusable_features(layer: DataFrame) -> DataFrame:
     """The features that spatial jobs leave out, with the ``reason``."""
-    return coverage.withColumn("reason", shape_status()).where("reason != 'ok'").drop("geom")
+    return layer.withColumn("reason", shape_status()).where("reason != 'ok'").drop("geom")
 
 
 def preview_speeds(districts: DataFrame, coverage: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import parse_count
-from tallyward.operators.columns import HeaderStyle
+from tallyward.operators.columns import HeaderStyle, unpack_array
 from tallyward.plans.outputs import Outputs
 from tallyward.runtime import checkpoint, collect_bounded, run_together
 from tallyward.sources import delimited
-from tallyward.sources.tables import GRADE_COLUMNS
+from tallyward.sources.tables import GRADE_COLUMNS, conform
 
 DASHBOARD_DATASETS = ("graduation", "career", "census_rates")
 
@@ -119,13 +119,11 @@ def load_files(downloads: DataFrame, layout: FileLayout, outputs: Outputs) -> Da
 
 def _records(files: DataFrame, layout: FileLayout) -> DataFrame:
     headers = {name: header for header, (name, _) in layout.columns.items()}
-    numbers = {
-        name: parse_count(name, MAX_DIGITS).cast(dtype)
-        for name, dtype in layout.columns.values()
-        if dtype != "string"
-    }
-    keep = ["file_id", "line_no", *layout.from_file]
-    return delimited.select_fields(files, headers, keep).withColumns(numbers)
+    texts = delimited.select_fields(files, headers, ["file_id", "line_no", *layout.from_file])
+    numeric = {name: dtype for name, dtype in layout.columns.values() if dtype != "string"}
+    numbers = F.transform(F.array(*numeric), lambda text: parse_count(text, MAX_DIGITS))
+    parsed = unpack_array(texts, numbers, list(numeric), keep=texts.drop(*numeric).columns)
+    return conform(parsed, dict(texts.dtypes) | numeric, layout.dataset)
 
 
 def load_undeclared_files(

@@ -75,7 +75,6 @@ CATEGORIES = {
     "older_relative": f"{_KIN} AND age >= 65 AND overcrowded",
 }
 CATEGORY_FLAGS = {f"du{number}": name for number, name in enumerate(CATEGORIES, start=1)}
-IN_ANY_CATEGORY = " OR ".join(CATEGORIES)
 
 
 def area_median_rent(persons: DataFrame) -> DataFrame:
@@ -160,15 +159,18 @@ def classify_doubled_up(
     poverty gives 0 for a person in no category, and null for a person in one.
     """
     rents = rent_lookup(persons) if rents is None else rents
-    adjusted = adjusted_poverty(persons, rents, settings)
-    described = demographic_groups(doubled_up_categories(adjusted))
     flags = {
         "poor": "is_poor",
         **{flag: f"is_poor AND {category}" for flag, category in CATEGORY_FLAGS.items()},
-        "doubledup": f"is_poor AND ({IN_ANY_CATEGORY})",
+        "doubledup": "is_poor AND in_category",
     }
+    # The rents come last. If they are too many to broadcast, a few flags are shuffled in place of
+    # the twenty columns that they rest on.
     return (
-        described.withColumn("is_poor", is_poor(settings.poverty_threshold))
+        demographic_groups(doubled_up_categories(persons))
+        .withColumn("in_category", F.expr(" OR ".join(CATEGORIES)))
+        .transform(adjusted_poverty, rents, settings)
+        .withColumn("is_poor", is_poor(settings.poverty_threshold))
         .selectExpr("*", *[f"int({rule}) AS {flag}" for flag, rule in flags.items()])
         .drop("is_poor")
     )

@@ -26,7 +26,6 @@ from tallyward.operators.estimation import (
 from tallyward.operators.reshape import pivot_longer
 from tallyward.plans.housing.classification import (
     CATEGORY_FLAGS,
-    IN_ANY_CATEGORY,
     SCHOOL_AGES,
     classify_doubled_up,
     demographic_groups,
@@ -231,8 +230,7 @@ def poverty_threshold_sweep(
 ) -> DataFrame:
     """Doubled-up totals and multipliers per year and race under several thresholds, in one pass."""
     weight = (is_poor("threshold") & F.col("in_category")).cast("bigint") * F.col("perwt")
-    candidates = classified.withColumn("in_category", F.expr(IN_ANY_CATEGORY))
-    trials = candidates.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    trials = classified.withColumn("threshold", F.explode(F.lit(list(thresholds))))
     totals = group_sum(
         trials,
         ["survey_year", "race_comb", "threshold"],

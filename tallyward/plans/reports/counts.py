@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions import decode_levels, parse_count, parse_percent, row_sum, sum_or_zero
 from tallyward.operators.aggregates import ratio_of_sums, weighted_mean
-from tallyward.operators.columns import filter_rows
+from tallyward.operators.columns import filter_rows, unpack_array
 from tallyward.operators.reshape import pivot_longer
 from tallyward.plans.reports.pages import (
     NEWEST_BY,
@@ -56,11 +56,8 @@ def with_race_counts(pages: DataFrame) -> DataFrame:
         labelled = F.filter("rows", lambda row: F.get(row, LABEL_CELL) == label)
         return parse_count(F.get(F.get(labelled, 0), HOMELESS_CELL))
 
-    return (
-        pages.withColumn("counts", F.transform(F.lit(list(RACE_LABELS.values())), count_of))
-        .selectExpr("*", *[f"counts[{place}] AS {name}" for place, name in enumerate(RACE_LABELS)])
-        .drop("rows", "counts")
-    )
+    counts = F.transform(F.lit(list(RACE_LABELS.values())), count_of)
+    return unpack_array(pages, counts, list(RACE_LABELS), keep=pages.drop("rows").columns)
 
 
 def counts_panel(pages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyward.operators.columns import sort_rows
 from tallyward.plans.outputs import Outputs
 from tallyward.plans.schools import absence, enrollment, segregation, upkeep
 from tallyward.runtime import checkpoint
-from tallyward.sources.store import with_file_position
+from tallyward.sources.csv import with_file_position
 from tallyward.sources.tables import read_table, read_tables
 
 

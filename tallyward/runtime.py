@@ -74,11 +74,12 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """
     scan = rows if scan is None else scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    busy = scan.rdd.getNumPartitions()
-    if cores <= busy < 2 * cores:
+    partitions = scan.rdd.getNumPartitions()
+    enough = partitions >= 2 * cores
+    if cores <= partitions < 2 * cores:
         # Spark cuts a file into one piece per core, but a piece without a row group is empty.
-        busy = scan.select(F.spark_partition_id()).distinct().count()
-    return rows if busy >= cores else rows.repartition(cores)
+        enough = scan.select(F.spark_partition_id()).distinct().count() >= 0.75 * cores
+    return rows if enough else rows.repartition(cores)
 
 
 def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import as_column, quoted, schema_ddl
+from tallyward.runtime import checkpoint, collect_bounded, small_table
+
+MAX_FILES = 1_000_000
 
 DIALECT = {
     "header": "true",
@@ -62,6 +65,27 @@ def read_written_csv(
     return reader.schema(schema_ddl(schema)).csv(list(paths))
 
 
+def with_file_position(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of :func:`read_written_csv` from 1, taking the files in name order.
+
+    Each file is numbered by the task that reads it, and only the files' row counts are brought
+    together, so the rows are neither sorted nor gathered.
+    """
+    rows = checkpoint(
+        scan.withColumns({"_file": F.input_file_name(), "_id": F.monotonically_increasing_id()})
+    )
+    sizes = rows.groupBy("_file").agg(F.count("*"), F.max("_id"))
+    # Spark pads file numbers to five digits only, so a longer name is a later file.
+    files = sorted(collect_bounded(sizes, MAX_FILES, "files"), key=lambda row: (len(row[0]), row))
+    rows_so_far, offsets = 0, []
+    for file, count, last_id in files:
+        rows_so_far += count
+        offsets.append((file, rows_so_far - last_id))
+    lookup = small_table(scan.sparkSession, offsets, {"_file": "string", "_offset": "bigint"})
+    numbered = rows.join(F.broadcast(lookup), "_file")
+    return numbered.select((F.col("_id") + F.col("_offset")).alias(name), *scan.columns)
+
+
 def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a new folder of CSV files, each with a header. Names sort in the order of the rows.
 

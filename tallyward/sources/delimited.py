@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions import case_when, convert, decode_position, replace_values
-from tallyward.functions.names import quoted
-from tallyward.operators.columns import HEADER_STYLES, HeaderStyle
+from tallyward.operators.columns import HEADER_STYLES, HeaderStyle, unpack_array
 from tallyward.operators.shares import with_group_summary
 from tallyward.runtime import collect_bounded, evaluate_once, spread
 
 # The candidate separators, in the order in which they win a tie.
 SEPARATORS = {"tab": "\t", "comma": ",", "pipe": "|", "semicolon": ";"}
 MISSING_MARKS = ("", "NA")
-MISSING_OR_SUPPRESSED = (*MISSING_MARKS, "*")
+# A star stands for a count that is too small to publish.
+MISSING_OR_HIDDEN = (*MISSING_MARKS, "*")
 MAX_COLUMNS = 10_000
 LINES_PER_BLOCK = 2000
 
@@ -43,13 +43,13 @@ def with_layout(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
     further blocks let several tasks share a file that is a large part of the input.
     """
     text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body), '\r\n', '\n')"
-    split = evaluate_once(files, "lines", F.expr(rf"array_remove(split({text}, '\n'), '')"))
-    starts = F.expr(f"sequence(0, greatest(array_size(lines) - 2, 0), {lines_per_block})")
+    split = evaluate_once(files, "_all", F.expr(rf"array_remove(split({text}, '\n'), '')"))
+    starts = f"sequence(0, greatest(array_size(_all) - 2, 0), {lines_per_block})"
+    block = f"start -> (start AS lines_before, slice(_all, start + 2, {lines_per_block}) AS lines)"
     blocks = (
-        split.withColumn("lines_before", F.explode(starts))
-        .withColumn("_first_line", F.get("lines", 0))
-        .withColumn("lines", F.expr(f"slice(lines, lines_before + 2, {lines_per_block})"))
-        .drop("body")
+        split.withColumn("_first_line", F.get("_all", 0))
+        .selectExpr("*", f"inline(transform({starts}, {block}))")
+        .drop("body", "_all")
         .transform(spread, scan=files)
     )
     remainders = [F.length(F.replace("_first_line", F.lit(mark))) for mark in SEPARATORS.values()]
@@ -107,17 +107,17 @@ def select_fields(
     """
     names = F.lit(list(headers.values())).cast("array<string>")
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    records = split_records(evaluate_once(files, "_places", places)).where("problem IS NULL")
-    texts = [
-        f"{_field_text(f'_places[{number}]', missing)} AS {quoted(column)}"
-        for number, column in enumerate(headers)
-    ]
-    return records.selectExpr(*keep, *texts)
+    texts = F.transform("_places", lambda place: _field_text(place, missing))
+    return (
+        split_records(evaluate_once(files, "_places", places))
+        .where("problem IS NULL")
+        .transform(unpack_array, texts, list(headers), keep)
+    )
 
 
-def _field_text(place: str, missing: Sequence[str]) -> str:
-    marks = ", ".join(map(repr, missing))
-    return f"IF(trim(get(fields, {place})) IN ({marks}), NULL, trim(get(fields, {place})))"
+def _field_text(place: Column, missing: Sequence[str]) -> Column:
+    text = F.trim(F.get("fields", place))
+    return F.when(~text.isin(*missing), text)
 
 
 def detect_column_types(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -127,16 +127,31 @@ def detect_column_types(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``missing_count`` counts the good lines without a value, those of other files included. A
     number with a needless leading zero is a code, and so makes its column text.
     """
-    place, name = F.col("place"), F.col("column_name")
-    first_of_its_name = F.array_position("header", name) == place + 1
-    declared = (
-        files.where("lines_before = 0")
-        .select(*by, "header", F.posexplode("header").alias("place", "column_name"))
-        .where(first_of_its_name)
-        .select(*by, name, place, F.lit(1).alias("files"))
+    cells = (
+        split_records(files, keep_empty_files=True)
+        .withColumn("good", F.expr("line IS NOT NULL AND problem IS NULL"))
+        .withColumn("opens_file", F.expr("line_no IS NULL OR line_no = 1"))
+        .select("*", F.posexplode("header").alias("place", "column_name"))
+        .where("array_position(header, column_name) = place + 1")
+        .withColumn("value", F.when(F.col("good"), _field_text(F.col("place"), MISSING_OR_HIDDEN)))
     )
-    value = F.col("value")
-    needs = case_when(
+    columns = cells.groupBy(*by, "column_name").agg(
+        decode_position(F.max(_narrowest_type("value")), COLUMN_TYPES).alias("column_type"),
+        F.expr("count_if(opens_file) AS file_count"),
+        F.expr("count(value) AS value_count"),
+        F.expr("max(length(value)) AS max_length"),
+        F.expr("avg(IF(opens_file, place, NULL)) AS usual_place"),
+        F.expr("count_if(good AND place = 0) AS _lines_begun"),
+    )
+    counted = with_group_summary(columns, by, {"_lines": F.sum("_lines_begun")}, small_groups=True)
+    missing = F.col("_lines") - F.col("value_count")
+    return counted.withColumn("missing_count", missing).drop("_lines", "_lines_begun")
+
+
+def _narrowest_type(column: str) -> Column:
+    """The place in ``COLUMN_TYPES`` of the first type that holds a value."""
+    value = F.col(column)
+    return case_when(
         [
             (value.isNull(), COLUMN_TYPES.index("empty")),
             (value.rlike(rf"\A{_WHOLE_NUMBER}\z"), COLUMN_TYPES.index("integer")),
@@ -144,25 +159,6 @@ def detect_column_types(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ],
         default=COLUMN_TYPES.index("string"),
     )
-    cells = (
-        split_records(files)
-        .where(F.col("problem").isNull())
-        .select(*by, "header", "fields", F.posexplode("header").alias("place", "column_name"))
-        .where(first_of_its_name)
-        .withColumn("value", F.expr(_field_text("place", MISSING_OR_SUPPRESSED)))
-        .select(*by, name, place, needs.alias("needs"), F.length(value).alias("length"))
-    )
-    columns = declared.unionByName(cells, allowMissingColumns=True).groupBy(*by, name).agg(
-        F.get(F.lit(list(COLUMN_TYPES)), F.coalesce(F.max("needs"), F.lit(0))).alias("column_type"),
-        F.count("files").alias("file_count"),
-        F.count("length").alias("value_count"),
-        F.max("length").alias("max_length"),
-        F.avg(place).alias("usual_place"),
-        F.count_if((place == 0) & F.col("needs").isNotNull()).alias("_lines_begun"),
-    )
-    counted = with_group_summary(columns, by, {"_lines": F.sum("_lines_begun")}, small_groups=True)
-    missing = F.col("_lines") - F.col("value_count")
-    return counted.withColumn("missing_count", missing).drop("_lines", "_lines_begun")
 
 
 def typed_records(files: DataFrame, columns: Sequence[Row], keep: Sequence[str] = ()) -> DataFrame:
@@ -178,7 +174,7 @@ def typed_records(files: DataFrame, columns: Sequence[Row], keep: Sequence[str]
             name += ".1"
         named[name] = column
     headers = {name: column.column_name for name, column in named.items()}
-    texts = select_fields(files, headers, keep, MISSING_OR_SUPPRESSED)
+    texts = select_fields(files, headers, keep, MISSING_OR_HIDDEN)
     return texts.withColumns(
         {name: convert(name, _spark_type(column)) for name, column in named.items()}
     )

@@ -11,18 +11,21 @@ import re
 from collections.abc import Iterable, Sequence
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import schema_ddl
 from tallyward.operators.aggregates import pick_per_key
 from tallyward.operators.reshape import union_by_name
-from tallyward.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
+from tallyward.runtime import MAX_BROADCAST_ROWS, small_table
 from tallyward.sources.csv import read_written_csv, write_csv_table
 from tallyward.sources.folder import Folder, Journal
 
 log = logging.getLogger(__name__)
 
+# Below this share of the stored rows, looking a batch's keys up beats shuffling those rows.
+SMALL_BATCH_SHARE = 0.1
+
 _WHOLE_TABLE = "all"
 _PARTITION_COLUMN = "partition"
 
@@ -85,6 +88,8 @@ class StoredTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or only those of the partitions with the given labels."""
         manifest, folders = self._manifest(), self.folders(partitions)
+        if not folders:
+            return small_table(self.spark, [], manifest["schema"])
         if manifest["format"] == "csv":
             return read_written_csv(self.spark, folders, manifest["schema"])
         return self.spark.read.schema(schema_ddl(manifest["schema"])).parquet(*folders)
@@ -110,16 +115,16 @@ class StoredTable:
         """Merge a batch, so that each key keeps the whole row that sorts last by ``newest_by``.
 
         The result depends neither on the order of batches nor on how often one is applied. Only
-        the partitions that the batch touches are rewritten, and for a batch whose keys can be
-        broadcast only the stored rows with those keys are shuffled. The batch is read several
-        times, so a costly one should be checkpointed first.
+        the partitions that the batch touches are rewritten, and for a small batch only the stored
+        rows with its keys are shuffled. The batch is read several times, so a costly one should be
+        checkpointed first.
         """
         labels = batch.select(*key).select(self.partition_label().alias("label"))
         if not self.exists():
             return self.replace(pick_per_key(batch, key, newest_by))
         size, touched = labels.agg(F.count("*"), F.collect_set("label")).first()
         contested, untouched = self.read(touched), []
-        if size <= MAX_BROADCAST_ROWS:
+        if size <= MAX_BROADCAST_ROWS and size < SMALL_BATCH_SHARE * contested.count():
             keys = F.broadcast(batch.select(F.struct(*key).alias("_key")))
             same_key = F.struct(*key) == F.col("_key")
             untouched.append(contested.join(keys, same_key, "left_anti"))
@@ -198,20 +203,3 @@ def named_table(spark: SparkSession, dataset: str, name: str) -> StoredTable:
 def publish_table(df: DataFrame, dataset: str, name: str) -> DataFrame:
     """Create or replace one named table of a dataset, touch no other, and return it read back."""
     return named_table(df.sparkSession, dataset, name).replace(df)
-
-
-def with_file_position(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a stored CSV table from 1, taking its files in the order of their names.
-
-    Each file is numbered by the task that reads it, and only the files' row counts are brought
-    together, so the rows are neither sorted nor gathered.
-    """
-    rows = checkpoint(
-        scan.withColumns({"_file": F.input_file_name(), "_id": F.monotonically_increasing_id()})
-    )
-    files = rows.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-    # Spark pads file numbers to five digits only, so a longer name is a later file.
-    rows_so_far = F.sum("_rows").over(Window.orderBy(F.length("_file"), "_file"))
-    offsets = files.select("_file", (rows_so_far - F.col("_last_id")).alias("_offset"))
-    numbered = rows.join(broadcast_if_small(offsets), "_file")
-    return numbered.select((F.col("_id") + F.col("_offset")).alias(name), *scan.columns)

@@ -22,6 +22,9 @@ from tallyward.sources.store import StoredTable
 
 WEB_SCHEMES = ("http", "https")
 
+# Every wave scans the pending requests, so a huge crawl gets larger waves instead of more of them.
+MAX_WAVES = 200
+
 _RESPONSE = pa.schema(
     {
         "url": pa.string(),
@@ -78,7 +81,7 @@ def fetch_documents(
     pending, size = checkpoint_measured(pending, rows=F.count("*"))
 
     fetch = partial(_fetch_batches, timeout_seconds=timeout_seconds, schemes=schemes)
-    waves = max(1, math.ceil(size["rows"] / wave_size))
+    waves = min(max(math.ceil(size["rows"] / wave_size), 1), MAX_WAVES)
     schema = from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)
     for wave in range(waves):
         due = pending.where(F.pmod(F.xxhash64("url"), waves) == wave)

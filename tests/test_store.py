@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tallyward import runtime
 from tallyward.session import SHARED_FOLDER_SETTING, new_work_folder, shared_folder
 from tallyward.sources import store
+from tallyward.sources.csv import with_file_position
 from tallyward.sources.folder import Journal
-from tallyward.sources.store import StoredTable, named_table, publish_table, with_file_position
+from tallyward.sources.store import StoredTable, named_table, publish_table
 from tests.support import assert_rows, physical_plan, table
 
 SCHEMA = "year string, key string, version int, note string"
@@ -59,11 +60,11 @@ def test_rows_of_another_schema_are_not_mixed_in(spark, tmp_path):
         stored.append(spark.range(1).selectExpr("string(id)"))
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+@pytest.mark.parametrize("small_batch_share", [0, 1000], ids=["shuffled", "looked up"])
 def test_upserts_agree_in_any_order_and_when_repeated(
-    spark, tmp_path, monkeypatch, max_broadcast_rows
+    spark, tmp_path, monkeypatch, small_batch_share
 ):
-    monkeypatch.setattr(store, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(store, "SMALL_BATCH_SHARE", small_batch_share)
     batches = [
         [("2020", None, 1, "old"), ("2020", "a", 5, "stays"), ("2021", "a", 1, "alone")],
         [("2020", None, 2, None), ("2020", None, 0, "older"), ("2020", "", 1, "other key")],
