@@ -12,6 +12,7 @@ No layer is broadcast, and no large shape is copied to every partner that it mee
 """
 
 from tallyward.operators.spatial.dissolve import adjacent_regions, covered_regions, dissolve_layer
+from tallyward.operators.spatial.fixed import FixedLayer
 from tallyward.operators.spatial.layers import reproject_layer, with_area, with_bounds
 from tallyward.operators.spatial.overlay import (
     area_weighted_mean,
@@ -22,6 +23,7 @@ from tallyward.operators.spatial.overlay import (
 )
 
 __all__ = [
+    "FixedLayer",
     "adjacent_regions",
     "area_weighted_mean",
     "covered_regions",

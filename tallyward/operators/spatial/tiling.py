@@ -32,6 +32,8 @@ PART_COLUMNS = {
     "rings": "array<binary>",
 }
 
+_EXTENT = "greatest(max_x - min_x, max_y - min_y)"
+
 
 @dataclass(frozen=True)
 class TileLimits:
@@ -51,6 +53,28 @@ class TileLimits:
 DEFAULT_LIMITS = TileLimits()
 
 
+@dataclass(frozen=True)
+class MeasuredShapes:
+    """Checkpointed planar shapes with their bounds and ``vertices``, and the sizes of the whole."""
+
+    rows: DataFrame
+    count: int
+    vertices: int
+    greatest_extent: float
+    tile_size: int
+
+    @classmethod
+    def of(cls, shapes: DataFrame) -> "MeasuredShapes":
+        rows, sizes = checkpoint_measured(
+            with_bounds(shapes).withColumn("vertices", vertex_count("geom")),
+            count=F.expr("count(*)"),
+            vertices=F.expr("coalesce(sum(vertices), 0)"),
+            greatest_extent=F.expr(f"coalesce(max({_EXTENT}), 0D)"),
+            tile_size=_fitting_tile_size().cast("bigint"),
+        )
+        return cls(rows, **sizes)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Checkpointed parts, with the measured sizes from which later steps are planned."""
@@ -83,7 +107,9 @@ def cut_into_tiles(
 
     Groups of ``separately_by`` never meet each other, so each is only cut as finely as it needs.
     """
-    parts, tasks = _first_cut(shapes, limits)
+    measured = MeasuredShapes.of(shapes)
+    tasks = _task_count(measured, limits)
+    parts = _first_cut(measured, tasks, limits)
     tile, settled, most_parts = [*separately_by, *TILE], [], limits.parts_per_lane
     while True:
         parts = checkpoint(parts)
@@ -104,7 +130,7 @@ def cut_into_tiles(
 
 def _crowded_tiles(parts: DataFrame, tile: Sequence[str], limits: TileLimits) -> DataFrame:
     """The tiles over a limit, with their ``parts`` and a ``finer`` size if their shapes allow."""
-    finer = F.greatest(fitting_tile_size(F.floor), F.col("tile_size") / limits.tiles_across)
+    finer = F.greatest(_fitting_tile_size(F.floor), F.col("tile_size") / limits.tiles_across)
     helps = (F.sum("vertices") > limits.vertices_per_tile) & (finer < F.col("tile_size"))
     return (
         parts.groupBy(*tile)
@@ -113,22 +139,16 @@ def _crowded_tiles(parts: DataFrame, tile: Sequence[str], limits: TileLimits) ->
     )
 
 
-def _first_cut(shapes: DataFrame, limits: TileLimits) -> tuple[DataFrame, int]:
-    """The parts in tiles of a single size, and the number of tasks that the layer calls for."""
-    measured = with_bounds(shapes).withColumn("vertices", vertex_count("geom"))
-    extent = F.expr("greatest(max_x - min_x, max_y - min_y)")
-    shapes, layer = checkpoint_measured(
-        measured, size=fitting_tile_size(), vertices=F.sum("vertices"), extent=F.max(extent)
-    )
-    size = 2.0 ** math.ceil(math.log2(limits.tile_size)) if limits.tile_size else layer["size"]
-    tasks = _task_count(shapes, layer["vertices"] or 0, limits)
+def _first_cut(shapes: MeasuredShapes, tasks: int, limits: TileLimits) -> DataFrame:
+    """The parts in tiles of a single size."""
+    size = 2 ** math.ceil(math.log2(limits.tile_size or shapes.tile_size))
     widest = size * limits.tiles_across
-    if (layer["extent"] or 0) <= widest:
-        return cut(shapes, F.lit(size)), tasks
-    giants = shapes.where(extent > widest)
-    for level in range(int(math.log(layer["extent"] / size, limits.tiles_across)), -1, -1):
+    if shapes.greatest_extent <= widest:
+        return cut(shapes.rows, F.lit(size))
+    giants = shapes.rows.where(f"{_EXTENT} > {widest}")
+    for level in range(int(math.log(shapes.greatest_extent / size, limits.tiles_across)), -1, -1):
         giants = cut(giants.repartition(tasks), F.lit(size * limits.tiles_across**level))
-    return cut(shapes.where(extent <= widest), F.lit(size)).unionByName(giants), tasks
+    return cut(shapes.rows.where(f"{_EXTENT} <= {widest}"), F.lit(size)).unionByName(giants)
 
 
 def cut_together(left: DataFrame, right: DataFrame, limits: TileLimits) -> tuple[Tiling, Tiling]:
@@ -140,7 +160,7 @@ def cut_together(left: DataFrame, right: DataFrame, limits: TileLimits) -> tuple
     )
 
 
-def fitting_tile_size(rounding: Callable[[Column], Column] = F.ceil) -> Column:
+def _fitting_tile_size(rounding: Callable[[Column], Column] = F.ceil) -> Column:
     """An aggregate: the tile side at which cutting about doubles the vertices, as a power of two.
 
     A box of w by h falls into about (w / side + 1) * (h / side + 1) parts, and a further part costs
@@ -233,8 +253,8 @@ def _deal_into_lanes(
     )
 
 
-def _task_count(shapes: DataFrame, vertices: int, limits: TileLimits) -> int:
+def _task_count(shapes: MeasuredShapes, limits: TileLimits) -> int:
     """Geometry costs far more per byte than Spark assumes, so tasks are sized by vertices."""
-    cores = shapes.sparkSession.sparkContext.defaultParallelism
-    worth_a_core = 1 + vertices // limits.vertices_per_tile
-    return max(min(cores, worth_a_core), math.ceil(vertices / limits.vertices_per_task))
+    cores = shapes.rows.sparkSession.sparkContext.defaultParallelism
+    worth_a_core = 1 + shapes.vertices // limits.vertices_per_tile
+    return max(min(cores, worth_a_core), math.ceil(shapes.vertices / limits.vertices_per_task))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.projections import WEB_MERCATOR
-from tallyward.functions.shapes import BOUNDS, vertex_count
+from tallyward.functions.shapes import BOUNDS
 from tallyward.operators.chunks import apply_partitions
 from tallyward.operators.spatial.layers import (
     distinct_shapes,
@@ -17,8 +17,8 @@ from tallyward.operators.spatial.layers import (
 )
 from tallyward.operators.spatial.rings import Rings
 from tallyward.operators.spatial.sweep import contains
-from tallyward.operators.spatial.tiling import cut, fitting_tile_size
-from tallyward.runtime import checkpoint_measured, spread
+from tallyward.operators.spatial.tiling import MeasuredShapes, cut
+from tallyward.runtime import spread
 
 LOOKUP_SCHEMA = (
     "feature_id bigint, center_x double, center_y double, district_count int, cd_code string"
@@ -37,13 +37,9 @@ def locate_features(
     A chunk holds features of one tile, and its side data is only what lies of the districts in that
     tile, so neither layer has to be small.
     """
-    outlines = (
-        distinct_shapes(districts, WEB_MERCATOR, "shape", ["cd_code"])
-        .select("cd_code", "geom", vertex_count("geom").alias("vertices"))
-        .transform(with_bounds)
-    )
-    outlines, fitted = checkpoint_measured(outlines, size=fitting_tile_size())
-    size = fitted["size"] * TILES_ACROSS_A_CHUNK
+    shapes = distinct_shapes(districts, WEB_MERCATOR, "shape", ["cd_code"]).drop("shape")
+    outlines = MeasuredShapes.of(shapes)
+    size = outlines.tile_size * TILES_ACROSS_A_CHUNK
     boxes = (
         spread(usable_features(coverage, WEB_MERCATOR).select("feature_id", "srid", "geom"))
         .transform(reproject_layer, WEB_MERCATOR)
@@ -51,15 +47,15 @@ def locate_features(
         .selectExpr(
             "feature_id",
             *BOUNDS,
-            f"floor((min_x + max_x) / 2 / {size}D) AS tile_x",
-            f"floor((min_y + max_y) / 2 / {size}D) AS tile_y",
+            f"floor((min_x + max_x) / 2 / {size}) AS tile_x",
+            f"floor((min_y + max_y) / 2 / {size}) AS tile_y",
         )
     )
     return apply_partitions(
         boxes,
         place_centers,
         LOOKUP_SCHEMA,
-        side=cut(outlines, F.lit(size)),
+        side=cut(outlines.rows, F.lit(size)),
         on=["tile_x", "tile_y"],
         rows_per_chunk=features_per_chunk,
     )

@@ -1,11 +1,10 @@
 """Streams of coverage filings."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyward.functions import divide
 from tallyward.operators.aggregates import group_sum
-from tallyward.operators.spatial import zone_overlaps
+from tallyward.operators.spatial import FixedLayer, zone_overlaps
 from tallyward.plans.broadband.speeds import CONSUMER_LAYER, MEAN_SPEEDS
 from tallyward.sources.polygons import choose_layer
 from tallyward.sources.store import StoredTable
@@ -24,20 +23,18 @@ def maintain_district_speeds(
 ) -> LiveTable:
     """Keep the area-weighted speeds of fixed ``districts`` as coverage features arrive.
 
-    Only the new features are overlaid. The table holds the sums behind its means, so every batch
-    counts by its area, and one missing speed makes a district's mean null for good.
+    Only the new features are overlaid, and only with the districts near them. The table holds the
+    sums behind its means, so every batch counts by its area, and one missing speed makes a
+    district's mean null for good.
     """
     table = StoredTable(coverage.sparkSession, f"{folder}/table")
+    fixed = FixedLayer(districts.select("cd_code", "srid", "geom"))
+    sums = [f"overlap_area * {speed} AS {name}" for speed, name in WEIGHTED_SUMS.items()]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        overlaps = zone_overlaps(batch, districts, "cd_code", list(MEAN_SPEEDS))
-        sums = [
-            (F.col("overlap_area") * F.col(speed)).alias(name)
-            for speed, name in WEIGHTED_SUMS.items()
-        ]
-        add_to_sums(
-            table, overlaps.select("cd_code", "pair_count", "overlap_area", *sums), batch_id, _means
-        )
+        overlaps = zone_overlaps(batch, fixed.near(batch), "cd_code", list(MEAN_SPEEDS))
+        increments = overlaps.selectExpr("cd_code", "pair_count", "overlap_area", *sums)
+        add_to_sums(table, increments, batch_id, _means)
 
     features = choose_layer(coverage, layer).select(*MEAN_SPEEDS, "srid", "geom")
     return LiveTable(table, start_stream(features, apply_batch, folder, every))

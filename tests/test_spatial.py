@@ -186,6 +186,19 @@ def test_one_huge_shape_does_not_leave_a_town_in_a_single_tile(spark):
     assert sum(load[-1] for load in loads) < 20 * len(town)
 
 
+def test_a_small_batch_takes_few_rows_of_a_fixed_layer_but_all_that_it_meets(spark):
+    cells = [
+        (x, y, box(16 * x, 16 * y, 16 * x + 16, 16 * y + 16))
+        for x in range(-32, 32)
+        for y in range(-32, 32)
+    ]
+    fixed = spatial.FixedLayer(layer(spark, "x int, y int", cells))
+    near = fixed.near(layer(spark, "id int", [(1, box(0, 0, 16, 16)), (2, None)]))
+    taken = [(row.x, row.y) for row in near.collect()]
+    assert set(taken) >= {(x, y) for x in (-1, 0, 1) for y in (-1, 0, 1)}
+    assert len(set(taken)) == len(taken) < len(cells) / 10
+
+
 @pytest.mark.parametrize("features_per_chunk", [2, 1000])
 def test_centres_are_placed_whatever_the_chunks(features, zones, features_per_chunk):
     found = locate_features(

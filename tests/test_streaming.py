@@ -155,9 +155,11 @@ def test_errors_of_untouched_groups_follow_the_growing_sample(spark, run_roughly
 
 
 def test_speeds_are_weighted_by_area_across_batches(spark, run_roughly):
-    districts = input_table(
-        spark, "districts", {"cd_code": "d", "srid": 3857, "geom": as_geom(box(0, 0, 10, 10))}
-    )
+    areas = [
+        {"cd_code": str(left), "geom": as_geom(box(left, 0, left + 10, 10))}
+        for left in (0, 5000, 9000)
+    ]
+    districts = input_table(spark, "districts", *areas, srid=3857)
     deliveries = [
         [{"max_ad_dn": 100.0, "max_ad_up": None, "geom": as_geom(box(0, 0, 5, 10))}],
         [{"geom": as_geom(box(4, 0, 6, 10))}, {"geom": as_geom(box(10, 0, 20, 10))}],
