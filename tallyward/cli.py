@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.plans.broadband import queries as broadband
 from tallyward.plans.downloads import queries as downloads
-from tallyward.plans.downloads.imports import IMPORTERS
+from tallyward.plans.downloads.imports import IMPORTERS, YEARLY_TABLES
 from tallyward.plans.equity import queries as equity
-from tallyward.plans.housing import release
 from tallyward.plans.housing import queries as housing
+from tallyward.plans.housing import release
 from tallyward.plans.housing.summaries import estimate_from_summaries
 from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports import queries as reports
@@ -23,7 +23,9 @@ from tallyward.plans.reports.pages import state_and_counties
 from tallyward.plans.schools import queries as schools
 from tallyward.plans.settings import DEFAULTS, Settings
 from tallyward.session import SHARED_FOLDER_SETTING, build_session
+from tallyward.sources.folder import Folder
 from tallyward.sources.store import StoredTable
+from tallyward.sources.tables import read_table
 from tallyward.sources.web import request_grid
 from tallyward.streaming.catalog import STREAMS
 
@@ -99,10 +101,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.append and options.table not in YEARLY_TABLES:
+        raise SystemExit(f"only these tables can be added to: {', '.join(YEARLY_TABLES)}")
     rows = IMPORTERS[options.table](spark, options.files)
-    rows.write.parquet(
-        f"{options.data}/{options.table}.parquet", mode="append" if options.append else "error"
-    )
+    mode = "append" if options.append else "error"
+    rows.write.parquet(f"{options.data}/{options.table}.parquet", mode)
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,6 +116,9 @@ def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     fetches = crawl_reports(
         requests, options.store, connections=options.connections, schemes=[scheme]
     )
+    if Folder(spark, options.data).has("report_pages.parquet"):
+        known = read_table(spark, options.data, "report_pages")
+        fetches = fetches.join(known, "page_id", "left_anti")
     fetches.write.parquet(f"{options.data}/report_pages.parquet", mode="append")
 
 
@@ -175,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("import", _import, "turn published files into an input table", data)
     load.add_argument("table", choices=IMPORTERS)
     load.add_argument("files", nargs="+")
-    load.add_argument("--append", action="store_true", help="add to a table that already exists")
+    load.add_argument("--append", action="store_true", help="add further years to a table")
 
     crawl = command("crawl", _crawl, "fetch the state and county reports", data, settings)
     crawl.add_argument(

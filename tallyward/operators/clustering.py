@@ -52,22 +52,25 @@ def fit_centers(
     centers, cost = _best_start(summary, weights, clusters)
     if len(summary) == SUMMARY_POINTS:
         remoteness = F.col("_weight") * (F.col("center_distance") ** 2 + cost / weights.sum())
-        summary, weights = _summarize(
-            assign_clusters(points, features, centers), features, remoteness
-        )
+        assigned = assign_clusters(points, features, centers)
+        summary, weights = _summarize(assigned, features, remoteness)
         centers, _ = _best_start(summary, weights, clusters)
+    return _lloyd(points, features, centers, tolerance)
 
+
+def _lloyd(
+    points: DataFrame, features: Sequence[str], centers: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Move the centres to the means of their points, one pass each time, until they settle."""
     means = [F.sum(as_column(name) * F.col("_weight")) / F.sum("_weight") for name in features]
     while True:
         assigned = assign_clusters(points, features, centers)
         found = sorted(assigned.groupBy("cluster_no").agg(*means).collect())
         # Rounding hides the order in which the partitions were added up.
         moved = np.array(found)[:, 1:].round(12)
-        if len(moved) < clusters:
-            outlier = (
-                assigned.orderBy(F.desc("center_distance"), *features).select(*features).first()
-            )
-            moved = np.vstack([moved, outlier])
+        if emptied := len(centers) - len(moved):
+            remotest = assigned.orderBy(F.desc("center_distance"), *features).select(*features)
+            moved = np.vstack([moved, remotest.take(emptied)])
         elif np.linalg.norm(moved - centers, axis=1).max() <= tolerance:
             return centers
         centers = moved

@@ -8,6 +8,9 @@ from tallyward.operators.spatial.layers import reproject_layer, usable_features
 from tallyward.operators.spatial.tiling import MeasuredShapes
 from tallyward.runtime import broadcast_if_small
 
+# A batch with more features than this share of the layer's rows reaches most of them anyway.
+SMALL_BATCH_SHARE = 0.1
+
 
 class FixedLayer:
     """A layer, projected and checkpointed once, from which each batch takes only what it needs."""
@@ -24,7 +27,7 @@ class FixedLayer:
         cell with the bounds of a feature. The rest of the layer is then neither cut nor shuffled.
         """
         rows = self._shapes.rows
-        if features.count() < self._shapes.count:
+        if features.count() < SMALL_BATCH_SHARE * self._shapes.count:
             batch = self._measured(features.select("srid", "geom"))
             size = max(self._shapes.tile_size, batch.tile_size)
             reached = broadcast_if_small(_cells(batch.rows, size).distinct())

@@ -165,3 +165,6 @@ IMPORTERS = {
     "districts": import_districts,
     "broadband_coverage": import_coverage,
 }
+
+# The tables whose ids stay unique when the files of further years are added.
+YEARLY_TABLES = ("persons", "raw_files", "enrollment", "absenteeism")

@@ -189,10 +189,16 @@ class StoredTable:
         # edition just replaced stays for one more write, because it may still have readers.
         for name in self._retired:
             self._folder.discard_if_own(name)
-        self._retired = set().union(*before.values()) - set().union(*folders.values())
+        self._retired = _in_use(before) - _in_use(folders)
         return self.read()
 
 
+def _in_use(folders: dict[str, list[str]]) -> set[str]:
+    """The folders of a manifest, and the edition folders that they lie in."""
+    names = set().union(*folders.values())
+    return names | {name.partition("/")[0] for name in names}
+
+
 def named_table(spark: SparkSession, dataset: str, name: str) -> StoredTable:
     """One of the named tables in the folder ``dataset``."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_ -]*", name):

@@ -57,8 +57,8 @@ def maintain_absence_rates(
     """Keep district absence rates, in which a school's corrected figure replaces its earlier one.
 
     Winning versions are appended to a log in ``<folder>/versions``, and the rates move by the
-    difference to the version displaced. A batch thus writes in proportion to what it changes; the
-    log is scanned for the batch's years, and only now and then rewritten into fewer files.
+    difference to the version displaced. A batch thus rewrites only the table of districts. The far
+    larger log is scanned for the batch's years, and just now and then rewritten into fewer files.
     """
     spark = absenteeism.sparkSession
     rates = StoredTable(spark, f"{folder}/table")

@@ -6,7 +6,7 @@ from tallyward.cli import catalog, main
 from tallyward.plans.reports.counts import RACE_LABELS
 from tallyward.sources.store import StoredTable
 from tallyward.streaming.catalog import STREAMS
-from tests.support import data_dir, day, input_table, report_page, write_files
+from tests.support import assert_rows, data_dir, day, input_table, report_page, write_files
 
 
 def test_every_analysis_is_listed_with_its_purpose(capsys):
@@ -29,7 +29,10 @@ def test_crawl_then_run_then_find_the_files(spark, tmp_path, capsys):
     (tmp_path / "county-02-2019-20.html").write_text(report_page("Oak", [["White", "9", "4"]]))
     options = ["--data", f"{tmp_path}/data", "--school-year", "2019-20", "--county-count", "2"]
     template = f"{tmp_path.as_uri()}/{{agg_level}}-{{cds}}-{{school_year}}.html"
-    main(["crawl", template, "--store", f"{tmp_path}/responses", *options], spark)
+    for _ in range(2):
+        main(["crawl", template, "--store", f"{tmp_path}/responses", *options], spark)
+    attempts = spark.read.parquet(f"{tmp_path}/data/report_pages.parquet").groupBy("cds").count()
+    assert_rows(attempts, [("00", 2), ("01", 2), ("02", 1)])
     main(
         ["run", "tidy_student_counts", "--output", f"{tmp_path}/out", "--format", "csv", *options],
         spark,

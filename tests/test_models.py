@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyward.operators import clustering
 from tallyward.operators.calibration import rake_weights, shrink_estimates
 from tallyward.operators.clustering import assign_clusters, fit_centers
 from tallyward.operators.graph import connected_components
@@ -126,27 +127,30 @@ def test_shrinkage_in_closed_form(spark):
     )
 
 
+def pool_by_newtons_method(values: pd.Series, variances: pd.Series) -> tuple[float, float]:
+    between = 0.0
+    while True:
+        weights = 1 / (variances + between)
+        mean = np.average(values, weights=weights)
+        excess = weights @ (values - mean) ** 2 - (len(values) - 1)
+        if excess < 1e-12:
+            return float(mean), float(between)
+        between += excess / (weights**2 @ (values - mean) ** 2)
+
+
 def test_smoothed_multipliers_against_newtons_method(spark, rough_dir):
+    multipliers = frame(statement("county_multipliers"), rough_dir)
+    multipliers["usable"] = np.isfinite(multipliers["mult"]) & (multipliers["mult_se"] > 1e-6)
     expected = []
-    for _, group in frame(statement("county_multipliers"), rough_dir).groupby(
-        ["survey_year", "race_comb"]
-    ):
-        informative = np.isfinite(group["mult"]) & (group["mult_se"] > 1e-6)
-        values, variances, between, mean = group["mult"][informative], group["mult_se"][
-            informative
-        ] ** 2, 0.0, None
-        while len(values):
-            weights = 1 / (variances + between)
-            mean = float(np.average(values, weights=weights))
-            excess = weights @ (values - mean) ** 2 - (len(values) - 1)
-            if excess < 1e-12:
-                break
-            between += excess / (weights**2 @ (values - mean) ** 2)
-        for row, usable in zip(group.itertuples(), informative):
-            smoothed = float(
-                mean + (row.mult - mean) * between / (between + row.mult_se**2)
-            ) if usable else mean
-            expected.append((row.survey_year, row.countyfip, row.race_comb, usable, mean, smoothed))
+    for (year, race), group in multipliers.groupby(["survey_year", "race_comb"]):
+        usable, mean = group[group["usable"]], None
+        if len(usable):
+            mean, between = pool_by_newtons_method(usable["mult"], usable["mult_se"] ** 2)
+        for row in group.itertuples():
+            smoothed = mean
+            if row.usable:
+                smoothed += (row.mult - mean) * between / (between + row.mult_se**2)
+            expected.append((int(year), row.countyfip, race, row.usable, mean, smoothed))
     assert_rows(housing.smoothed_county_multipliers(spark, rough_dir), expected)
 
 
@@ -174,9 +178,8 @@ def test_expected_absence_rates(spark, rough_dir):
         rough_dir,
     ).merge(ethnic_shares(rough_dir))
     expected = []
-    for _, year in rates[
-        rates["file_year"].astype(str) == rates["academic_year"].str[:4]
-    ].groupby("academic_year"):
+    same_year = rates["file_year"].astype(str) == rates["academic_year"].str[:4]
+    for _, year in rates[same_year].groupby("academic_year"):
         shares = year.filter(regex=r"^s\d").to_numpy()
         model = ridge_by_least_squares(
             shares, year["rate"].to_numpy(), year["eligible"].to_numpy(), 0.001
@@ -227,6 +230,14 @@ def test_a_few_remote_points_get_their_own_cluster_however_the_rows_are_split(sp
     assert (fit_centers(points.repartition(7), "xy", 3) == centers).all()
 
 
+def test_a_cluster_that_ends_up_empty_starts_again_at_the_remotest_point(spark, monkeypatch):
+    monkeypatch.setattr(
+        clustering, "_best_start", lambda *_: (np.array([[0.0], [99.0], [98.0]]), 1)
+    )
+    points = table(spark, "x double", *[(x,) for x in (0.0, 1.0, 10.0, 11.0, 20.0)])
+    assert sorted(fit_centers(points, "x", 3).ravel()) == [0.5, 10.5, 20]
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     points = table(spark, "x double", (1.0,), (1.0,), (-2.0,))
     assigned = assign_clusters(points, "x", fit_centers(points, "x", 6)).collect()
@@ -270,9 +281,8 @@ def test_speed_preview_is_close_to_the_exact_mean(spark, rough_dir):
         frame("SELECT DISTINCT cd_code FROM districts", rough_dir)["cd_code"]
     )
     both = exact.merge(preview)
-    assert len(both) > 20 and (
-        (both["avg_dn_estimate"] - both["mean"]).abs() <= 0.02 * both["top"]
-    ).all()
+    assert len(both) > 20
+    assert ((both["avg_dn_estimate"] - both["mean"]).abs() <= 0.02 * both["top"]).all()
 
 
 def test_block_counts_are_close_and_ignore_repeats(spark):

@@ -233,10 +233,8 @@ class PlainTableReader(HTMLParser):
 
 
 def test_sample_pages_read_as_with_the_standard_parser():
-    pages = pq.read_table(
-        f"{data_dir('sf0.01')}/report_pages.parquet"
-    )["html"].drop_null().to_pylist()
-    for page in pages:
+    fetches = pq.read_table(f"{data_dir('sf0.01')}/report_pages.parquet")
+    for page in fetches["html"].drop_null().to_pylist():
         plain = PlainTableReader()
         plain.feed(page)
         assert read_tables(page, list(TABLE_IDS.values())) == {
@@ -307,9 +305,8 @@ def test_a_failed_request_becomes_a_row(monkeypatch, failure, status):
 
 @pytest.mark.parametrize("file_format", ["geojson", "wkt", "parquet"])
 def test_polygon_layers_survive_a_round_trip_exactly(spark, tmp_path, file_format):
-    detailed = with_hole(
-        box(-152.1234567890123, 1e-7, 1.7e7, 0.1 + 0.2), box(1, 0.1, 2, 0.2)
-    ) + box(0, 5, 1, 6)
+    shell = box(-152.1234567890123, 1e-7, 1.7e7, 0.1 + 0.2)
+    detailed = with_hole(shell, box(1, 0.1, 2, 0.2)) + box(0, 5, 1, 6)
     rows = [
         ("kept", 'A, "B"', math.nan, 4326, as_geom(detailed)),
         ("kept", None, None, None, None),

@@ -89,12 +89,13 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
         stored.upsert(merged, ["key"], ["version"])
 
 
-def test_a_run_clears_away_its_own_old_editions_but_no_others(spark, tmp_path):
+@pytest.mark.parametrize("partition_by", [[], ["id % 2"]])
+def test_a_run_clears_away_its_own_old_editions_but_no_others(spark, tmp_path, partition_by):
     (tmp_path / "notes.txt").write_text("not ours")
     earlier_run = StoredTable(spark, str(tmp_path))
     earlier_run.replace(spark.range(1))
     (earlier_files,) = earlier_run.folders()
-    this_run = StoredTable(spark, str(tmp_path))
+    this_run = StoredTable(spark, str(tmp_path), partition_by)
     for size in range(2, 7):
         assert this_run.replace(spark.range(size)).count() == size
     assert sorted(path.name[:9] for path in tmp_path.glob("edition-*")) == [

@@ -1,6 +1,4 @@
-"""Streams that are stopped between deliveries, and that crash after storing a batch."""
-
-from collections import Counter
+"""Streams that are stopped between deliveries, and that crash while storing a batch."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,35 +17,38 @@ from tests.support import assert_matches_sql, assert_rows, data_dir, day, input_
 def run_roughly(spark, tmp_path, monkeypatch):
     """Feed deliveries to a stream, starting it afresh for each.
 
-    The last delivery first meets a crash just after a table commit, before Spark has noted the
-    batch as done, so that the batch is replayed onto a table that already holds it.
+    The last delivery first meets two crashes. One comes just before a table is committed, so that
+    its rows could get lost. The other comes just after, before Spark has noted the batch as done,
+    so that the batch is replayed onto a table that already holds it.
     """
     commit = StoredTable._commit
 
-    def run(maintain, name, deliveries, *fixed, crash_after_commits=1):
-        commits = Counter()
+    def crash_after(commits: int):
+        made = []
 
         def commit_and_crash(table, *arguments):
-            stored = commit(table, *arguments)
-            commits["made"] += 1
-            if commits["made"] >= crash_after_commits:
-                raise OSError("lost the connection")
-            return stored
+            if len(made) < commits:
+                made.append(commit(table, *arguments))
+            if len(made) < commits:
+                return made[-1]
+            raise OSError("lost the connection")
+
+        return commit_and_crash
 
+    def run(maintain, name, deliveries, *fixed, crash_after_commits=1):
         def catch_up():
-            return maintain(
-                read_arrivals(spark, f"{tmp_path}/in", name), *fixed, str(tmp_path)
-            ).result()
+            arrivals = read_arrivals(spark, f"{tmp_path}/in", name)
+            return maintain(arrivals, *fixed, str(tmp_path)).result()
 
         for number, delivery in enumerate(deliveries):
             if number:
                 catch_up()
             delivery.write.parquet(f"{tmp_path}/in", mode="append")
-        with monkeypatch.context() as patched, pytest.raises(
-            StreamingQueryException, match="lost the connection"
-        ):
-            patched.setattr(StoredTable, "_commit", commit_and_crash)
-            catch_up()
+        for commits in (0, crash_after_commits):
+            monkeypatch.setattr(StoredTable, "_commit", crash_after(commits))
+            with pytest.raises(StreamingQueryException, match="lost the connection"):
+                catch_up()
+        monkeypatch.setattr(StoredTable, "_commit", commit)
         return catch_up()
 
     return run
@@ -157,7 +158,7 @@ def test_errors_of_untouched_groups_follow_the_growing_sample(spark, run_roughly
 def test_speeds_are_weighted_by_area_across_batches(spark, run_roughly):
     areas = [
         {"cd_code": str(left), "geom": as_geom(box(left, 0, left + 10, 10))}
-        for left in (0, 5000, 9000)
+        for left in range(0, 50_000, 1000)
     ]
     districts = input_table(spark, "districts", *areas, srid=3857)
     deliveries = [
