@@ -19,17 +19,19 @@ from tallyward.functions.names import ColumnOrName, as_column
 Table = list[list[str]]
 _ARROW_TABLE = pa.list_(pa.list_(pa.string()))
 
-# One piece of markup and the text after it, as (script or style, tag, attributes, text, cell end).
-# Taking a cell's end tag along with its text halves the tokens of an ordinary table.
+# One piece of markup and the text after it, as (plain cells, script or style, tag, attributes,
+# text). Most cells hold nothing but text, and a whole run of those is taken as a single token.
 _TOKEN = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (?i:(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z))
-           | (/?[A-Za-z][^\s/>]*+) ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+) >?
-           | [!?/][^>]*+>?
-         )
-         ([^<]*+ (?:<(?![A-Za-z/!?]) [^<]*+)*+) (</t[dh]>|)""",
+    r"""(?: ((?: <[tT][dhDH] (?:\ [a-z]++="[^"<>]*+")*+ > [^<&>]*+ </[tT][dhDH]> )++)
+          | <!--.*?(?:-->|\Z)
+          | <(?i:(script|style)(?=[\s/>]).*?(?:</\2\s*>|\Z))
+          | <(/?[A-Za-z][^\s/>]*+) ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+) >?
+          | <[!?/][^>]*+>?
+        )
+        ([^<]*+ (?:<(?![A-Za-z/!?]) [^<]*+)*+)""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_PLAIN_TEXT = re.compile(r">([^<]*+)</")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ROW_ENDS = frozenset({"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"})
 
@@ -89,9 +91,9 @@ def read_tables(page: str, element_ids: Sequence[str]) -> dict[str, Table]:
     """The first table with each of the ids on one page, at any depth."""
     tokens = _TOKEN.findall(page)
     tables: dict[str, Table] = {}
-    for position, token in enumerate(tokens):
-        if len(token[1]) == len("table") and token[1].lower() == "table":
-            element_id = _element_id(token[2])
+    for position, (_, _, tag, attributes, _) in enumerate(tokens):
+        if attributes and tag.lower() == "table":
+            element_id = _element_id(attributes)
             if element_id in element_ids and element_id not in tables:
                 tables[element_id] = _read_rows(tokens[position + 1 :])
     return tables
@@ -106,30 +108,33 @@ def _element_id(attributes: str) -> str | None:
 
 def _read_rows(tokens: Sequence[tuple[str, ...]]) -> Table:
     """Read up to the end of a table. A table inside a cell only adds to that cell's text."""
-    rows: Table = []
-    row: list[str] | None = None
-    in_cell, depth = False, 0
-    for _, tag, _, text, cell_end in tokens:
+    rows, row, cell, depth = [], None, None, 0
+    for plain_cells, _, tag, _, text in tokens:
         tag = tag.lower()
         if depth:
             depth += (tag == "table") - (tag == "/table")
-        elif tag == "td" or tag == "th":
+            text = "".join(_PLAIN_TEXT.findall(plain_cells)) + text
+        elif plain_cells or tag == "td" or tag == "th":
             if row is None:
                 rows.append(row := [])
-            row.append("")
-            in_cell = True
+            # A plain cell is complete as it is; any other one gathers a list of pieces.
+            cell = None if plain_cells else []
+            row += _PLAIN_TEXT.findall(plain_cells) if plain_cells else [cell]
         elif tag == "tr":
-            rows.append(row := [])
-            in_cell = False
+            row, cell = [], None
+            rows.append(row)
         elif tag in _ROW_ENDS:
-            row, in_cell = None, False
+            row = cell = None
         elif tag == "/td" or tag == "/th":
-            in_cell = False
+            cell = None
         elif tag == "table":
             depth = 1
         elif tag == "/table":
             break
-        if in_cell:
-            row[-1] += unescape(text) if "&" in text else text
-            in_cell = depth > 0 or not cell_end
-    return [[cell.strip() for cell in row] for row in rows]
+        if cell is not None:
+            cell.append(unescape(text))
+    return [[_cell_text(cell) for cell in row] for row in rows]
+
+
+def _cell_text(cell: str | list[str]) -> str:
+    return (cell if isinstance(cell, str) else "".join(cell)).strip()

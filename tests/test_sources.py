@@ -174,6 +174,7 @@ def test_files_of_different_dialects_stack_under_detected_types(spark, tmp_path)
             "<table><tr><td><table id=t><tr><td>in</td></tr></table></td><td>out</td></tr></table>",
             [["in"]],
         ),
+        ("<table id=t><td><table><td>a</td> <td>b</td></table><td>c > d</td>", [["a b", "c > d"]]),
         ("<table id=t><tr><td>first</table><table id=t><tr><td>second</table>", [["first"]]),
         (
             "<!-- <table id=t><td>x --><script>'<table id=t><td>y'</script><table id=t><td>z",
