@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from tallyward.cli import catalog, main
 from tallyward.plans.reports.counts import RACE_LABELS
 from tallyward.sources.store import StoredTable
@@ -81,3 +83,16 @@ def test_a_stream_catches_up_with_each_call(spark, tmp_path):
         arrival.write.parquet(f"{tmp_path}/in", mode="append")
         main(command, spark)
         assert StoredTable(spark, f"{tmp_path}/out/table").read().first().fetches == fetches
+
+
+def test_a_stream_with_a_fixed_input_needs_the_data_folder(spark, tmp_path):
+    with pytest.raises(ValueError, match="input tables"):
+        main(["stream", "district_broadband", "--inbox", "in", "--output", str(tmp_path)], spark)
+
+
+def test_a_release_ends_with_the_sizes_of_its_results(spark, tmp_path, capsys):
+    main(["release", "--data", data_dir("sf0.001"), "--output", str(tmp_path)], spark)
+    assert "|student_multipliers|21 " in capsys.readouterr().out
+    loaded = StoredTable(spark, f"{tmp_path}/checks/persons_loaded").read().first()
+    persons = spark.read.parquet(f"{data_dir('sf0.001')}/persons.parquet")
+    assert (loaded.rows, loaded.columns.split()) == (persons.count(), persons.columns)

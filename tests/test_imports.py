@@ -34,6 +34,12 @@ def test_importing_a_census_export_goes_by_position(spark, tmp_path):
     )
 
 
+def test_importing_a_gazetteer_goes_by_name(spark, tmp_path):
+    text = "STATEFIP,STATE_NAME,COUNTYFIP,COUNTY_NAME\n07,Arden,001,Elm County"
+    counties = imports.import_gazetteer(spark, write_files(tmp_path, counties=text))
+    assert_rows(counties, [(1, 7, "Arden", "Elm County")])
+
+
 def test_importing_downloads_reads_dataset_and_year_from_the_name(spark, tmp_path):
     downloads = imports.import_downloads(
         spark, write_files(tmp_path, census_rates_2021_0100101="a\r\n1")

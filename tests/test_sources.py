@@ -325,6 +325,19 @@ def test_polygon_layers_survive_a_round_trip_exactly(spark, tmp_path, file_forma
     assert_rows(loaded, layer.where("layer_name = 'kept'").collect(), tolerance=0)
 
 
+def test_loaded_shapes_are_described_in_their_own_coordinates(spark):
+    holed = as_geom(with_hole(box(0, 1, 8, 9), box(2, 2, 3, 3)))
+    layer = table(spark, f"srid int, geom {SHAPE_TYPE}", (4326, holed), (None, holed), (3857, []))
+    assert_rows(
+        polygons.describe_shapes(layer),
+        [
+            (4326, "ok", 1, 2, 10, 0.0, 1.0, 8.0, 9.0),
+            (None, "unknown_crs", 1, 2, 10, 0.0, 1.0, 8.0, 9.0),
+            (3857, "no_shape", 0, 0, 0, None, None, None, None),
+        ],
+    )
+
+
 def test_plain_polygons_from_other_tools(spark, tmp_path):
     triangle = [[[(0, 0), (4, 0), (0, -3), (0, 0)]]]
     geometry = {"coordinates": [[[0, 0, 9], [4, 0, 9], [0, -3, 9], [0, 0, 9]]], "type": "Polygon"}

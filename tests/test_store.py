@@ -1,5 +1,6 @@
 """Stored tables: atomic replacement, partitions, upserts and what is left on disk."""
 
+import tempfile
 from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
@@ -168,3 +169,18 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("master", "named"), [("yarn", "hdfs:///scratch"), ("local[2]", None)])
+def test_checkpoints_go_to_the_named_folder_or_locally_to_a_new_one(
+    monkeypatch, tmp_path, master, named
+):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(
+        SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: named})
+    )
+    assert chosen == [folder] and folder.startswith(named or str(tmp_path))
