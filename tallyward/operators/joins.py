@@ -2,6 +2,9 @@
 
 Grouping keeps a null key as a group, so a summary can only be joined back whole if joins do the
 same. Every join returns one set of key columns, under the left side's names.
+
+Spark shuffles both sides of such a join afresh, which lets adaptive execution split a hot key. It
+cannot do that in a plain join to an aggregate that is already partitioned by the join's key.
 """
 
 from collections.abc import Sequence

@@ -28,11 +28,10 @@ def district_broadband(
     Stores the district layer with both means attached, and sets aside the features left out.
     """
     districts, coverage = speeds.read_layers(spark, data_dir, layer)
-    means = speeds.mean_speeds(districts, coverage)
     outputs = Outputs(spark, output_dir)
     outputs.replace_all(
         {
-            "final/district_broadband": districts.join(means, "cd_code"),
+            "final/district_broadband": speeds.with_mean_speeds(districts, coverage),
             "set_aside/coverage_features": speeds.unusable_features(coverage),
             "set_aside/districts": speeds.unusable_features(districts),
         }

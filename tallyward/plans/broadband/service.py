@@ -14,7 +14,7 @@ from tallyward.operators.shares import with_group_summary
 from tallyward.operators.spatial.layers import usable_features
 from tallyward.operators.spatial.overlay import MIN_AREA
 from tallyward.plans.broadband.speeds import rounded_download_speed
-from tallyward.runtime import checkpoint, spread
+from tallyward.runtime import broadcast_if_small, checkpoint, spread
 
 PROVIDER = ("layer_name", "provider")
 
@@ -107,9 +107,9 @@ def underserved_regions(
     unknown speed does not count as underserved.
     """
     too_slow = (rounded_download_speed() < adequate).eqNullSafe(True)
-    served = speeds.where((F.col("overlap_area") > 0) & ~too_slow)
+    served = speeds.where((F.col("overlap_area") > 0) & ~too_slow).select("cd_code")
     shapes = districts.select("cd_code", "srid", "geom")
-    underserved = checkpoint(shapes.join(served, "cd_code", "left_anti"))
+    underserved = checkpoint(shapes.join(broadcast_if_small(served), "cd_code", "left_anti"))
     links = spatial.adjacent_regions(underserved, "cd_code", measure_overlap=False)
     members = (
         underserved.select("cd_code")

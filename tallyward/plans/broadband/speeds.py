@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators import spatial
 from tallyward.operators.distributions import weighted_median
+from tallyward.runtime import broadcast_if_small
 from tallyward.sources.polygons import choose_layer, shape_status
 from tallyward.sources.tables import read_tables
 
@@ -35,6 +36,11 @@ def mean_speeds(districts: DataFrame, coverage: DataFrame) -> DataFrame:
     return means.withColumnsRenamed(MEAN_SPEEDS)
 
 
+def with_mean_speeds(districts: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The rows of the districts that meet any feature, with their :func:`mean_speeds`."""
+    return districts.join(broadcast_if_small(mean_speeds(districts, coverage)), "cd_code")
+
+
 def rounded_download_speed() -> Column:
     """``avg_dn`` without the rounding noise that could put it on the wrong side of a limit."""
     return F.round("avg_dn", 3)

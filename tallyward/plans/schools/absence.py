@@ -196,12 +196,15 @@ def school_key_crosswalk(absenteeism: DataFrame, enrollment: DataFrame) -> DataF
         .withColumnRenamed("school_name", "school_names")
         .withColumns({"plain_key": concat_key(*pieces), "cds_code": padded_key(CODE_PIECES)})
     )
-    sharing = schools.groupBy("plain_key").agg(F.count("*").alias("plain_key_schools"))
+    # Schools without a key match nothing, and in a join they would all end up in one task.
+    keyed, keyless = schools.where("cds_code IS NOT NULL"), schools.where("cds_code IS NULL")
+    sharing = keyed.groupBy("plain_key").agg(F.count("*").alias("plain_key_schools"))
     enrolled = enrollment.select("cds_code", F.lit(True)).distinct()
     return (
-        schools.join(sharing, "plain_key", "left")
+        keyed.join(sharing, "plain_key")
         .join(enrolled.toDF("plain_key", "plain_matches"), "plain_key", "left")
         .join(enrolled.toDF("cds_code", "padded_matches"), "cds_code", "left")
+        .unionByName(keyless, allowMissingColumns=True)
         .fillna(False, matches)
         .select(*pieces, "plain_key", "cds_code", "plain_key_schools", *matches, "school_names")
     )

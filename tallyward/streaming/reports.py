@@ -17,7 +17,7 @@ from tallyward.plans.reports.pages import (
 )
 from tallyward.runtime import checkpoint, run_together
 from tallyward.sources.store import StoredTable
-from tallyward.streaming.runner import LiveTable, keep_aggregate, start_stream
+from tallyward.streaming.runner import LiveTable, append_to_log, keep_aggregate, start_stream
 
 
 def maintain_report_counts(fetches: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -31,10 +31,11 @@ def maintain_report_counts(fetches: DataFrame, folder: str, every: str | None =
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         pages = checkpoint(with_race_counts(read_pages(batch)))
-        writes = [partial(counts.upsert, usable_pages(pages), REPORT_KEY, NEWEST_BY)]
-        if set_aside.tag != batch_id:
-            writes.append(partial(set_aside.append, unusable_pages(pages), batch_id))
-        run_together(batch.sparkSession, *writes)
+        run_together(
+            batch.sparkSession,
+            partial(counts.upsert, usable_pages(pages), REPORT_KEY, NEWEST_BY),
+            partial(append_to_log, set_aside, unusable_pages(pages), batch_id),
+        )
 
     return LiveTable(counts, start_stream(fetches, apply_batch, folder, every))
 

@@ -11,6 +11,7 @@ from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
+BATCHES_PER_COMPACTION = 100
 
 
 @dataclass(frozen=True)
@@ -82,3 +83,20 @@ def add_to_sums(
     if table.exists():
         increments = increments.unionByName(table.read().select(*increments.columns))
     table.replace(combine(increments), tag=batch_id)
+
+
+def append_to_log(
+    log: StoredTable,
+    rows: DataFrame,
+    batch_id: int,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Append a batch's rows exactly once, and now and then rewrite the log into fewer files.
+
+    ``condense`` can leave out of that rewrite the rows that are no longer needed.
+    """
+    if log.tag == batch_id:
+        return
+    stored = log.append(rows, tag=batch_id)
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        log.replace(condense(stored) if condense else stored, tag=batch_id)

@@ -14,11 +14,16 @@ from tallyward.plans.schools.absence import VERSION, school_rows
 from tallyward.plans.schools.codes import county_of_school
 from tallyward.runtime import MAX_BROADCAST_ROWS, checkpoint, checkpoint_measured
 from tallyward.sources.store import StoredTable
-from tallyward.streaming.runner import LiveTable, add_to_sums, keep_aggregate, start_stream
+from tallyward.streaming.runner import (
+    LiveTable,
+    add_to_sums,
+    append_to_log,
+    keep_aggregate,
+    start_stream,
+)
 
 DISTRICT_FIGURE = ("academic_year", "county_code", "district_code", "reporting_category")
 SCHOOL_FIGURE = (*DISTRICT_FIGURE, "school_code")
-BATCHES_PER_COMPACTION = 100
 
 
 def maintain_enrollment_totals(
@@ -70,9 +75,7 @@ def maintain_absence_rates(
         changes = _changed_figures(batch, versions)
         # The rates come first: until the log is committed too, a replay finds the same changes.
         add_to_sums(rates, _rate_increments(changes), batch_id, _district_rates)
-        log = versions.append(changes.drop("displaced"), tag=batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            versions.replace(_winning_versions(log), tag=batch_id)
+        append_to_log(versions, changes.drop("displaced"), batch_id, _winning_versions)
 
     figures = school_rows(absenteeism).dropna(subset=list(SCHOOL_FIGURE))
     stream = figures.select(*SCHOOL_FIGURE, F.struct(*VERSION).alias("version"))

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.operators.aggregates import pick_per_key
+from tallyward.operators.joins import join_left
 from tallyward.operators.spatial import dissolve_layer, zone_overlaps
 from tallyward.operators.spatial.tiling import TileLimits, cut_together, pair_parts
+from tallyward.plans.broadband.speeds import with_mean_speeds
 from tallyward.plans.housing import classification, estimates
-from tallyward.runtime import broadcast_if_small
+from tallyward.plans.schools.absence import school_key_crosswalk
+from tallyward.runtime import broadcast_if_small, checkpoint
 from tallyward.sources.tables import read_table
 from tests.support import assert_rows, data_dir, physical_plan
 
@@ -21,11 +24,23 @@ def squares(rows, left: str, side: int = 100):
     return rows.selectExpr("*", "3857 AS srid", f"array(array(array({ring}))) AS geom")
 
 
-def test_a_hot_area_is_split_when_the_rents_are_too_many_to_broadcast(spark):
+@pytest.fixture
+def session(spark):
+    """A session to which a few kilobytes look large, so that it plans as it would at full size."""
     session = spark.newSession()
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{setting}", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "40")
+    return session
+
+
+def rows_per_task(df) -> list[int]:
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_hot_area_is_split_when_the_rents_are_too_many_to_broadcast(session):
     persons = read_table(session, data_dir("sf0.01"), "persons")
     persons = persons.withColumn("puma", F.expr("IF(serial % 3 = 0, 1, puma)")).repartition(4)
 
@@ -41,6 +56,36 @@ def test_a_hot_area_is_split_when_the_rents_are_too_many_to_broadcast(spark):
     assert "SortMergeJoin(skew=true)" in physical_plan(shuffled)
 
 
+def test_a_hot_key_is_split_when_it_is_joined_to_its_own_summary(session):
+    rows = session.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    joined = join_left(rows, rows.groupBy("key").count(), ["key"])
+    assert sum(row["count"] == 10_000 for row in joined.collect()) == 10_000
+    assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+
+
+def test_schools_without_a_key_do_not_meet_in_one_task(session):
+    absenteeism = session.range(9000).selectExpr(
+        "'S' AS aggregate_level",
+        "'TA' AS reporting_category",
+        "IF(id % 3 = 0, NULL, 1) AS county_code",
+        "2 AS district_code",
+        "int(id) AS school_code",
+        "'Elm' AS school_name",
+    )
+    enrollment = session.range(9000).selectExpr("format_string('0100002%07d', id) AS cds_code")
+    crosswalk = checkpoint(school_key_crosswalk(absenteeism, enrollment))
+    assert_rows(crosswalk.groupBy("padded_matches").count(), [(True, 6000), (False, 3000)])
+    assert max(rows_per_task(crosswalk)) < 1500
+
+
+def test_the_rows_of_a_much_repeated_district_do_not_meet_in_one_task(session):
+    codes = session.range(0, 900, 1, 8).selectExpr("string(IF(id % 3 = 0, 0, id)) AS cd_code")
+    offers = session.range(900).selectExpr("id", "10D AS max_ad_dn", "1D AS max_ad_up")
+    layer = with_mean_speeds(squares(codes, "int(cd_code) * 200"), squares(offers, "id * 200"))
+    loads = rows_per_task(checkpoint(layer))
+    assert sum(loads) == 900 and max(loads) < 150
+
+
 def test_versions_of_a_hot_key_are_reduced_before_the_shuffle(spark):
     newest = pick_per_key(spark.range(9000).selectExpr("id < 3000 AS hot", "id"), ["hot"], ["id"])
     assert_rows(newest, [(True, 2999), (False, 8999)])
@@ -68,7 +113,7 @@ def test_a_pile_of_different_shapes_is_shared_among_tasks(spark):
     zone = squares(spark.range(1).toDF("zone"), "0").drop("srid")
     limits = TileLimits(parts_per_lane=50, vertices_per_task=1500)
     pairs = pair_parts(*cut_together(pile, zone, limits))
-    loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    loads = rows_per_task(pairs)
     assert sum(loads) == 3000 and max(loads) < 3000 / 4
 
 

@@ -7,7 +7,7 @@ from tallyward.plans.housing.classification import rent_lookup
 from tallyward.plans.statements import statement
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import read_table
-from tallyward.streaming import broadband, housing, reports, schools
+from tallyward.streaming import broadband, housing, reports, runner, schools
 from tallyward.streaming.runner import read_arrivals
 from tests.geometry import as_geom, box
 from tests.support import assert_matches_sql, assert_rows, data_dir, day, input_table, report_page
@@ -54,6 +54,17 @@ def run_roughly(spark, tmp_path, monkeypatch):
     return run
 
 
+def test_a_log_takes_each_batch_once_and_is_rewritten_into_fewer_files(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    log = StoredTable(spark, str(tmp_path))
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        runner.append_to_log(log, spark.range(batch_id, batch_id + 1), batch_id)
+    assert_rows(log.read(), [(0,), (1,), (2,), (3,)])
+    assert len(log.folders()) == 2
+
+
 def test_late_and_failed_pages_do_not_displace_a_newer_report(spark, run_roughly, tmp_path):
     def fetch(page_id, cds, fetched_on, count, status=200):
         html = report_page("Elm", [["White", "9", count]])
@@ -107,7 +118,7 @@ def test_a_redelivered_enrollment_row_counts_once(spark, run_roughly):
 def test_a_corrected_figure_replaces_the_earlier_one(
     spark, run_roughly, monkeypatch, crash_after_commits
 ):
-    monkeypatch.setattr(schools, "BATCHES_PER_COMPACTION", crash_after_commits)
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", crash_after_commits)
 
     def figure(school, loaded_on, absent, eligible, category="GRKN"):
         counts = {"absent_count": absent, "eligible_count": eligible}
