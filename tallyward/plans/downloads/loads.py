@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyward.functions import parse_count
 from tallyward.operators.columns import HeaderStyle, unpack_array
 from tallyward.plans.outputs import Outputs
-from tallyward.runtime import checkpoint, collect_bounded, run_together
+from tallyward.runtime import checkpoint, collect_bounded, evaluate_once, run_together
 from tallyward.sources import delimited
 from tallyward.sources.tables import GRADE_COLUMNS, conform
 
@@ -80,7 +80,7 @@ def describe_files(downloads: DataFrame) -> DataFrame:
     files = delimited.with_layout(downloads)
     width = F.coalesce(F.array_size("header"), F.lit(0)).alias("column_count")
     return (
-        delimited.split_records(files, keep_empty_files=True)
+        delimited.check_lines(files, keep_empty_files=True)
         .groupBy("file_id", "separator", width)
         .agg(
             (F.count("line") - F.count("problem")).alias("good_lines"),
@@ -99,24 +99,36 @@ def load_files(downloads: DataFrame, layout: FileLayout, outputs: Outputs) -> Da
     if layout.header_style:
         files = delimited.restyle_header(files, layout.header_style, layout.header_aliases)
     lacking = F.array_except(F.lit(list(layout.required)), F.coalesce("header", F.array()))
-    reason = F.concat(F.lit("lacks the columns "), F.array_join(lacking, ", ")).alias("reason")
-    rejected = files.where(F.array_size(lacking) > 0).where("lines_before = 0")
-    accepted = files.where(F.array_size(lacking) == 0)
-
-    name = layout.dataset
-    table = outputs.table(f"intermediate/{name}_files", partition_by=[layout.partition_by])
-    set_aside = {
-        f"set_aside/{name}_files": rejected.select("file_id", "file_name", reason),
-        f"set_aside/{name}_lines": _bad_lines(accepted),
-    }
+    files = evaluate_once(files, "lacking", F.array_join(lacking, ", "))
+    table = outputs.table(
+        f"intermediate/{layout.dataset}_files", partition_by=[layout.partition_by]
+    )
     stored, _ = run_together(
         outputs.spark,
-        lambda: table.replace_partitions(_records(accepted, layout)),
-        lambda: outputs.replace_all(set_aside),
+        lambda: table.replace_partitions(_records(files.where("lacking = ''"), layout)),
+        lambda: _set_aside(files, layout.dataset, outputs),
     )
     return stored
 
 
+def _set_aside(files: DataFrame, dataset: str, outputs: Outputs) -> None:
+    """Store the files that are ``lacking`` a column and the others' bad lines, from one scan."""
+    accepted = F.col("lacking") == ""
+    opens_file = F.expr("line_no IS NULL OR line_no = 1")
+    left_out = checkpoint(
+        delimited.check_lines(files, keep_empty_files=True)
+        .where(F.when(accepted, F.col("problem").isNotNull()).otherwise(opens_file))
+        .select("file_id", "file_name", "lacking", "line_no", "problem", "line")
+    )
+    rejected = left_out.where(~accepted).selectExpr(
+        "file_id", "file_name", "'lacks the columns ' || lacking AS reason"
+    )
+    bad_lines = _bad_lines(left_out.where(accepted))
+    outputs.replace_all(
+        {f"set_aside/{dataset}_files": rejected, f"set_aside/{dataset}_lines": bad_lines}
+    )
+
+
 def _records(files: DataFrame, layout: FileLayout) -> DataFrame:
     headers = {name: header for header, (name, _) in layout.columns.items()}
     texts = delimited.select_fields(files, headers, ["file_id", "line_no", *layout.from_file])
@@ -141,7 +153,8 @@ def load_undeclared_files(
         )
         for dataset in datasets
     }
-    outputs.replace_all({**tables, "set_aside/dashboard_lines": _bad_lines(files)})
+    bad_lines = _bad_lines(delimited.check_lines(files))
+    outputs.replace_all({**tables, "set_aside/dashboard_lines": bad_lines})
     return detected.drop("max_length", "usual_place")
 
 
@@ -149,6 +162,6 @@ def _files_of(downloads: DataFrame, *datasets: str) -> DataFrame:
     return delimited.with_layout(downloads.where(F.col("dataset").isin(*datasets)))
 
 
-def _bad_lines(files: DataFrame) -> DataFrame:
-    bad = delimited.split_records(files).where("problem IS NOT NULL")
+def _bad_lines(lines: DataFrame) -> DataFrame:
+    bad = lines.where("problem IS NOT NULL")
     return bad.selectExpr("file_id", "file_name", "line_no", "problem AS reason", "line")

@@ -78,20 +78,33 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     for a good line. With ``keep_empty_files``, a file without data lines keeps one row in which all
     four are null.
     """
+    lines = evaluate_once(_data_lines(files, keep_empty_files), "fields", _fields("line"))
+    return lines.withColumn("problem", _line_problem(F.array_size("fields")))
+
+
+def check_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
+    """:func:`split_records` without the ``fields``, which are only counted and never made."""
+    lines = evaluate_once(_data_lines(files, keep_empty_files), "_width", _field_count("line"))
+    return lines.withColumn("problem", _line_problem(F.col("_width"))).drop("_width")
+
+
+def _data_lines(files: DataFrame, keep_empty_files: bool) -> DataFrame:
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    problem = case_when(
+    return (
+        files.select("*", explode("lines").alias("line_no", "line"))
+        .withColumn("line_no", F.expr("lines_before + line_no + 1"))
+        .drop("lines", "lines_before")
+    )
+
+
+def _line_problem(field_count: Column) -> Column:
+    return case_when(
         [
             (_has_open_quote("line"), "unclosed quote"),
-            (F.array_size("fields") < F.array_size("header"), "too few fields"),
-            (F.array_size("fields") > F.array_size("header"), "too many fields"),
+            (field_count < F.array_size("header"), "too few fields"),
+            (field_count > F.array_size("header"), "too many fields"),
         ]
     )
-    lines = files.select("*", explode("lines").alias("line_no", "line"))
-    return (
-        evaluate_once(lines, "fields", _fields("line"))
-        .withColumns({"line_no": F.expr("lines_before + line_no + 1"), "problem": problem})
-        .drop("lines", "lines_before")
-    )
 
 
 def select_fields(
@@ -232,6 +245,15 @@ def _fields(line: str) -> Column:
     )
 
 
+def _field_count(line: str) -> Column:
+    bare = f"replace({line}, {_per_separator('{0}')})"
+    return F.expr(
+        f"""IF(contains({line}, '"'),
+               array_size({_raw_fields(line)}),
+               octet_length({line}) - octet_length({bare}) + 1)"""
+    )
+
+
 def _has_open_quote(line: str) -> Column:
     last_field = f"try_element_at({_raw_fields(line)}, -1)"
     return F.expr(f"""contains({line}, '"') AND {last_field} RLIKE r'\\A"{_QUOTED_TEXT}\\z'""")

@@ -137,16 +137,15 @@ def test_random_files_split_as_with_the_standard_csv_reader(spark):
             expected.append((number, line_no, fields, runs_on))
     files = delimited.with_layout(table(spark, "id int, body string", *enumerate(bodies)))
     unclosed = F.expr("problem <=> 'unclosed quote'")
-    assert_rows(
-        delimited.split_records(files).select("id", "line_no", "fields", unclosed), expected
-    )
+    records = delimited.split_records(files)
+    assert_rows(records.select("id", "line_no", "fields", unclosed), expected)
+    assert_rows(delimited.check_lines(files), records.drop("fields").collect())
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     files = table(spark, "body string", ('a,b\n1,"' + 'x,""' * 100_000 + '"',))
-    assert delimited.split_records(
-        delimited.with_layout(files)
-    ).first().fields[1] == 'x,"' * 100_000
+    record = delimited.split_records(delimited.with_layout(files)).first()
+    assert record.fields[1] == 'x,"' * 100_000
 
 
 def test_files_of_different_dialects_stack_under_detected_types(spark, tmp_path):
