@@ -62,7 +62,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     query = catalog()[options.name]
-    offered = {"output_dir": options.output, "settings": _settings(options)}
+    offered = {
+        "output_dir": options.output,
+        "settings": _settings(options),
+        "single_file": options.single_file,
+    }
     accepted = {
         name: offered[name] for name in inspect.signature(query).parameters if name in offered
     }
@@ -71,7 +75,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
         return
     outputs = Outputs(spark, options.output)
-    stored = outputs.table(f"results/{options.name}", file_format=options.format)
+    stored = outputs.table(
+        f"results/{options.name}", file_format=options.format, single_file=options.single_file
+    )
     stored.replace(result)
     print(*stored.folders(), sep="\n")
 
@@ -160,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output", help="where to store the result; without it, its first rows are shown"
     )
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    run.add_argument("--single-file", action="store_true", help="write a small CSV as one file")
 
     build = command("release", _release, "build or resume the housing release", data, settings)
     build.add_argument("--output", required=True)

@@ -115,6 +115,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A hash of a table's file listing. It changes when a file is added, removed or rewritten."""
+    files = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile", recursiveFileLookup=True)
+    marks = files.select(F.xxhash64("path", "length", "modificationTime").alias("mark"))
+    return marks.coalesce(spark.sparkContext.defaultParallelism).agg(F.bit_xor("mark")).first()[0]
+
+
 def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:
     """Fail early, naming everything that is missing, instead of deep inside a job."""
     present = set(df.columns)

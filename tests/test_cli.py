@@ -96,3 +96,12 @@ def test_a_release_ends_with_the_sizes_of_its_results(spark, tmp_path, capsys):
     loaded = StoredTable(spark, f"{tmp_path}/checks/persons_loaded").read().first()
     persons = spark.read.parquet(f"{data_dir('sf0.001')}/persons.parquet")
     assert (loaded.rows, loaded.columns.split()) == (persons.count(), persons.columns)
+
+
+def test_an_export_can_be_asked_for_as_one_file(spark, tmp_path):
+    folders = ["--data", data_dir("sf0.001"), "--output", str(tmp_path)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    main(["run", "school_rates_csv_export", *folders, "--format", "csv", "--single-file"], session)
+    for path in ("final/school_rates", "results/school_rates_csv_export"):
+        assert len(StoredTable(spark, f"{tmp_path}/{path}").read().inputFiles()) == 1

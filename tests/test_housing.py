@@ -2,6 +2,8 @@
 
 import math
 from dataclasses import replace
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,6 +20,7 @@ from tests.support import (
     data_dir,
     input_table,
     physical_plan,
+    report_page,
     table,
 )
 
@@ -269,13 +272,27 @@ def test_a_release_resumes_after_a_failure_and_redoes_only_what_is_unfinished(
     keys = [line.split(",")[:2] for line in lines]
     assert "_se" not in header and keys == sorted(keys) and any(",NA" in line for line in lines)
 
-    assert release.run_release(
-        spark, inputs, output, fresh=True, stop_after="microdata"
-    ) == ["microdata"]
-    other_year = replace(DEFAULTS, survey_year=2019)
-    assert release.run_release(
-        spark, inputs, output, other_year, stop_after="microdata"
-    ) == ["microdata"]
+    first_stage = partial(release.run_release, spark, inputs, output, stop_after="microdata")
+    assert first_stage(fresh=True) == ["microdata"]
+    assert first_stage(replace(DEFAULTS, survey_year=2019)) == ["microdata"]
+
+
+def test_a_release_redoes_the_stages_whose_inputs_have_changed(spark, tmp_path):
+    inputs, output = str(tmp_path), f"{tmp_path}/release"
+    for name in release.INPUTS:
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{inputs}/{name}.parquet")
+    assert release.run_release(spark, inputs, output) == list(release.STAGES)
+
+    report = {"agg_level": "state", "cds": "00", "school_year": DEFAULTS.school_year}
+    page = {"http_status": 200, "html": report_page("Statewide", [["White", "9", "7"]])}
+    revision = input_table(spark, "report_pages", report, fetched_at=datetime(2030, 1, 1), **page)
+    revision.write.parquet(f"{inputs}/report_pages.parquet", mode="append")
+    assert release.run_release(spark, inputs, output) == ["reports", "estimate"]
+    estimate = StoredTable(spark, f"{output}/{release.ESTIMATE}").read()
+    assert estimate.where("county = 'Marovia' AND race = 'White'").first().students == 7
+
+    next((tmp_path / "county_population.parquet").glob("*.parquet")).touch()
+    assert release.run_release(spark, inputs, output) == ["estimate"]
 
 
 def test_a_release_with_a_missing_input_writes_nothing(spark, tmp_path):
