@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.estimation import survey_moments, total_estimate
+from tallyward.operators.estimation import merged_moments, survey_moments, total_estimate
 from tallyward.operators.shares import with_group_summary
 from tallyward.plans.housing.classification import classify_doubled_up
 from tallyward.plans.settings import DEFAULTS, Settings
-from tallyward.streaming.runner import LiveTable, keep_aggregate
+from tallyward.sources.store import StoredTable
+from tallyward.sources.tables import REPLICATE_WEIGHTS
+from tallyward.streaming.runner import LiveTable, add_to_sums, start_stream
+
+GROUP = ("survey_year", "race_comb")
+STORED_SUMS = ("unknown_count", "sum_z", "sum_zz")
 
 
 def maintain_doubled_up_totals(
@@ -19,18 +24,24 @@ def maintain_doubled_up_totals(
 ) -> LiveTable:
     """Keep doubled-up totals per year and race, classifying arrivals against fixed area ``rents``.
 
-    The state is a few sums per group. Standard errors depend on the size of the year's whole
-    sample, so they are worked out afresh for every group after each batch.
+    The table holds the few sums behind each estimate. Standard errors depend on the size of the
+    year's whole sample, so they are worked out afresh for every group after each batch.
     """
-    classified = classify_doubled_up(persons, settings, rents)
-    moments = survey_moments(classified, ["survey_year", "race_comb"], "perwt", "doubledup")
-    return keep_aggregate(moments, folder, every, finish=_estimates)
+    table = StoredTable(persons.sparkSession, f"{folder}/table")
+
+    # A stream with state of its own runs without adaptive execution, and so could not split a hot
+    # area when the rents are too many to broadcast. Each batch is therefore summed on its own.
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_doubled_up(batch, settings, rents)
+        moments = survey_moments(classified, GROUP, "perwt", "doubledup")
+        add_to_sums(table, moments, batch_id, _estimates)
+
+    records = persons.drop(*REPLICATE_WEIGHTS)
+    return LiveTable(table, start_stream(records, apply_batch, folder, every))
 
 
 def _estimates(moments: DataFrame) -> DataFrame:
-    sized = with_group_summary(
-        moments, ["survey_year"], {"n": F.sum("sample_size")}, small_groups=True
-    )
-    return sized.withColumns(total_estimate("total")).select(
-        "survey_year", "race_comb", "sample_size", "total", "total_se"
-    )
+    groups = moments.groupBy(*GROUP).agg(*merged_moments(moments))
+    sample = {"n": F.sum("sample_size")}
+    sized = with_group_summary(groups, ["survey_year"], sample, small_groups=True)
+    return sized.withColumns(total_estimate("total")).drop("n")

@@ -53,17 +53,12 @@ def start_stream(
     return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
-def keep_aggregate(
-    aggregate: DataFrame,
-    folder: str,
-    every: str | None = None,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> LiveTable:
-    """Store a streaming aggregate with few groups, whole, after each batch and after ``finish``."""
+def keep_aggregate(aggregate: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+    """Store a streaming aggregate with few groups, whole, after each batch."""
     table = StoredTable(aggregate.sparkSession, f"{folder}/table")
 
     def store(groups: DataFrame, batch_id: int) -> None:
-        table.replace(finish(groups) if finish else groups, tag=batch_id)
+        table.replace(groups, tag=batch_id)
 
     return LiveTable(table, start_stream(aggregate, store, folder, every, output_mode="complete"))
 

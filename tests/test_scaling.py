@@ -14,6 +14,8 @@ from tallyward.plans.housing import classification, estimates
 from tallyward.plans.schools.absence import school_key_crosswalk
 from tallyward.runtime import broadcast_if_small, checkpoint
 from tallyward.sources.tables import read_table
+from tallyward.streaming import housing
+from tallyward.streaming.runner import read_arrivals
 from tests.support import assert_rows, data_dir, physical_plan
 
 
@@ -40,9 +42,13 @@ def rows_per_task(df) -> list[int]:
     return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
 
 
-def test_a_hot_area_is_split_when_the_rents_are_too_many_to_broadcast(session):
+def persons_with_a_hot_area(session):
     persons = read_table(session, data_dir("sf0.01"), "persons")
-    persons = persons.withColumn("puma", F.expr("IF(serial % 3 = 0, 1, puma)")).repartition(4)
+    return persons.withColumn("puma", F.expr("IF(serial % 3 = 0, 1, puma)")).repartition(4)
+
+
+def test_a_hot_area_is_split_when_the_rents_are_too_many_to_broadcast(session):
+    persons = persons_with_a_hot_area(session)
 
     def multipliers(max_broadcast_rows):
         rents = broadcast_if_small(classification.area_median_rent(persons), max_broadcast_rows)
@@ -56,6 +62,21 @@ def test_a_hot_area_is_split_when_the_rents_are_too_many_to_broadcast(session):
     assert "SortMergeJoin(skew=true)" in physical_plan(shuffled)
 
 
+def test_a_hot_area_is_split_in_a_stream_too(session, tmp_path, monkeypatch):
+    persons, plans = persons_with_a_hot_area(session), []
+
+    def note_plan(table, moments, batch_id, combine):
+        moments.collect()
+        plans.append(physical_plan(moments))
+
+    monkeypatch.setattr(housing, "add_to_sums", note_plan)
+    persons.write.parquet(f"{tmp_path}/in")
+    arrivals = read_arrivals(session, f"{tmp_path}/in", "persons")
+    rents = broadcast_if_small(classification.area_median_rent(persons), max_rows=0)
+    housing.maintain_doubled_up_totals(arrivals, rents, str(tmp_path)).query.awaitTermination()
+    assert "SortMergeJoin(skew=true)" in plans[0]
+
+
 def test_a_hot_key_is_split_when_it_is_joined_to_its_own_summary(session):
     rows = session.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     joined = join_left(rows, rows.groupBy("key").count(), ["key"])

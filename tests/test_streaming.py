@@ -160,7 +160,7 @@ def test_errors_of_untouched_groups_follow_the_growing_sample(spark, run_roughly
     deliveries = [persons.where("hispan = 0"), persons.where("hispan != 0")]
     totals = run_roughly(
         housing.maintain_doubled_up_totals, "persons", deliveries, rent_lookup(persons)
-    )
+    ).drop(*housing.STORED_SUMS)
     estimates = statement("doubled_up_estimates")
     statewide = f"SELECT {', '.join(totals.columns)} FROM ({estimates}) WHERE countyfip IS NULL"
     assert_matches_sql(totals, statewide, folder)
