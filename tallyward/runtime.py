@@ -1,7 +1,8 @@
 """Checkpoints, size checks and parallelism: the places where jobs decide how Spark runs them."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tallyward.session import shared_folder
 # About 100 MB as a hash table, for the narrow rows of keys and numbers that are broadcast here.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
@@ -30,6 +33,23 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return saved, observation.get
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in this block as soon as that action ends.
+
+    Otherwise they stay until a garbage collection, and a job of many stored steps needs the disk
+    space of all its steps at once.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def sized_lookup(lookup: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Choose how to join a narrow lookup table whose ``rows`` have been counted.
 
