@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tallyward.session import SHARED_FOLDER_SETTING, build_session
 from tests.rough_tables import write_empty_tables, write_rough_tables
-from tests.support import data_dir
+from tests.support import data_dir, watching_stored_steps
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of the steps that have been stored so far in this test."""
+    plans: list[str] = []
+    with watching_stored_steps(spark, plans.append):
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The sample tables, with nulls, repeats and odd rows added."""

@@ -2,12 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.plans.reports.pages import TABLE_IDS
@@ -17,6 +19,8 @@ from tallyward.sources.tables import SCHEMAS
 
 def data_dir(size: str) -> str:
     """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
@@ -84,6 +88,25 @@ def physical_plan(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def watching_stored_steps(spark: SparkSession, seen: Callable[[str], None]) -> Iterator[None]:
+    """Pass on the plan of everything that is checkpointed or written, which a result's plan hides."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def watched(action: Callable) -> Callable:
+        def run(df: DataFrame):
+            seen(physical_plan(df))
+            return action(df)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", watched(checkpoint))
+        patch.setattr(frame, "write", property(watched(write)))
+        yield
+
+
 def report_page(area: str, rows: Sequence[Sequence[str]]) -> str:
     """A made-up report page for an area, with the given rows in its main table."""
 

@@ -1,6 +1,7 @@
 """Every analysis, run on whole tables: against its SQL statement, on no rows, and by its plan."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -9,33 +10,42 @@ import pytest
 
 from tallyward.cli import catalog
 from tallyward.plans.statements import statement, statement_files
-from tests.support import assert_rows, physical_plan, run_sql
+from tests.support import assert_rows, physical_plan, run_sql, watching_stored_steps
 
 QUERIES = catalog()
 STATED = [name for name in QUERIES if name in statement_files()]
+# Threads that a job starts inherit this property, which says whose plans they make.
+RUN_PROPERTY = "tests.run"
 
 
 @dataclass(frozen=True)
 class Outcome:
     dtypes: list[tuple[str, str]]
     rows: list
+    # Of the result, and of every step that was stored on the way to it.
     plan: str
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, rough_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
     """The runs that the selected tests need, several at a time because each leaves cores idle."""
+    context, plans = spark.sparkContext, defaultdict(list)
+
+    def record(plan: str) -> None:
+        plans[context.getLocalProperty(RUN_PROPERTY)].append(plan)
 
     def run(name: str, folder: str) -> Outcome:
+        context.setLocalProperty(RUN_PROPERTY, name + folder)
         result = QUERIES[name](spark, folder)
-        return Outcome(result.dtypes, result.collect(), physical_plan(result))
+        record(physical_plan(result))
+        return Outcome(result.dtypes, result.collect(), "\n".join(plans[name + folder]))
 
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     needed = dict.fromkeys(
         (item.callspec.params["name"], empty_dir if "no_rows" in item.originalname else rough_dir)
         for item in selected
     )
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with watching_stored_steps(spark, record), ThreadPoolExecutor(max_workers=5) as pool:
         yield {key: pool.submit(run, *key) for key in needed}
         pool.shutdown(cancel_futures=True)
 
@@ -52,6 +62,7 @@ def test_result_matches_its_sql_statement(outcomes, rough_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_pairs_rows_only_by_key_and_calls_python_only_in_batches(outcomes, rough_dir, name):
     plan = outcomes[name, rough_dir].result().plan
+    assert re.search(rf"{re.escape(rough_dir)}/\w+\.parquet", plan)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
