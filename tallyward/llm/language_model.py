@@ -169,15 +169,15 @@ def _expected_counts(hmm: Broadcast, batches: Batches) -> np.ndarray:
 
 def _score_symbols(model: Broadcast, batches: Batches) -> Batches:
     frequent, symbol_counts, hmm = model.value
-    log_counts = np.log10(symbol_counts + 1)
+    own_counts = np.where(np.arange(len(symbol_counts)) == _RARE, 0, symbol_counts)
+    is_known, log_counts = own_counts > 0, np.log10(own_counts + 1)
     for chunk in text_chunks(batches, 2 * WORD_CHUNK_BYTES):
         symbols, lengths = _symbols_of(chunk["text"], frequent)
-        known = (symbols != _RARE) & (symbol_counts > 0).take(symbols)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": lengths,
-                "n_known": row_sums(known, lengths),
+                "n_known": row_sums(is_known.take(symbols), lengths),
                 "log_counts": row_sums(log_counts.take(symbols), lengths),
                 "score": hmm.log10_likelihoods(symbols, lengths),
             }
