@@ -21,7 +21,7 @@ _CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "pu
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_.][^/]*)?$"
 _SOURCE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|php|py|rb|rs|scala|sh|ts)$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%)[^\n]*+\n?+)++"
-_BLANK_LINE = r"\n[ \t\r]*+\n"
+_BLANK_LINE = r"\n[^\p{L}\d\n]*+\n"
 _HOLDER = r"copyright (?:\(c\)|©|\d{4})[^\n]{0,120}?(?=all rights|licensed|released|\n|$)"
 _TERM = r"\p{L}++|\d++(?:\.\d++)*+"
 
