@@ -1,6 +1,6 @@
 """Helpers for tasks that work on Arrow batches in bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyward.llm.arrays import bounded_slices, run_starts, string_bytes
 
@@ -30,6 +31,39 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
             yield batch[rows]
 
 
+def append_columns(
+    rows: DataFrame,
+    source: str,
+    added: Mapping[str, str],
+    prepare: Callable[[], Callable[[pa.Array], list]],
+    slices: Callable[[pa.Array], list[slice]] = text_slices,
+    keep_source: bool = True,
+) -> DataFrame:
+    """Add the ``{column: type}`` that a function computes from bounded slices of column ``source``.
+
+    ``prepare`` makes that function, once per task. Columns with the added names are replaced.
+    """
+    replaced = {name.lower() for name in [*added, *([] if keep_source else [source])]}
+    names = [name.lower() for name in rows.columns]
+    at, kept = names.index(source.lower()), [i for i, name in enumerate(names) if name not in replaced]
+    # Spark's Arrow operators stumble over names with dots, so columns go by their places here.
+    numbered = rows.toDF(*[f"_{place}" for place in range(len(names))])
+    fields = [numbered.schema[place] for place in kept] + [
+        StructField(f"added_{place}", DataType.fromDDL(dtype))
+        for place, dtype in enumerate(added.values())
+    ]
+
+    def run(batches: Batches) -> Batches:
+        compute = prepare()
+        for batch in batches:
+            for part in slices(batch.column(at)):
+                columns = [*batch[part].select(kept).columns, *compute(batch.column(at)[part])]
+                yield pa.record_batch(columns, names=[field.name for field in fields])
+
+    final_names = [*(rows.columns[place] for place in kept), *added]
+    return numbered.mapInArrow(run, StructType(fields)).toDF(*final_names)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batches:
     """One batch per key, from batches in which the rows of a key follow each other."""
     pending, pending_key = [], None

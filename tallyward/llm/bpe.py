@@ -6,19 +6,19 @@ decides the speed and never the result.
 """
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
 from tokenizers import Tokenizer, decoders
 
-from tallyward.functions.names import as_column
 from tallyward.llm.arrays import (
     bounded_slices,
     list_values,
@@ -29,7 +29,7 @@ from tallyward.llm.arrays import (
     string_bytes,
     strings_from,
 )
-from tallyward.llm.batches import Batches, text_slices
+from tallyward.llm.batches import append_columns, text_slices
 from tallyward.llm.corpus import text_of
 from tallyward.llm.lexicon import Lexicon, compile_lexicon
 from tallyward.llm.merges import Merger, WordSplitter, unspelled
@@ -59,20 +59,15 @@ class BpeCodec:
         or not, other columns stay unless they are named ``ids_col``, and no rows give no rows.
         """
 
-        def encode_batches(batches: Batches) -> Batches:
+        def prepare() -> Callable[[pa.Array], list]:
             lexicon = Lexicon.mapped(SparkFiles.get(self.lexicon_file))
             encoder = Encoder(load_tokenizer(self.definition.value), lexicon)
-            for batch in batches:
-                for rows in text_slices(batch.columns[-1], WORD_CHUNK_BYTES):
-                    ids, counts = encoder.encode(batch.columns[-1][rows])
-                    if as_bytes:
-                        yield _with_last(batch[rows], strings_from(ids, 4 * counts, pa.binary()))
-                    else:
-                        yield _with_last(batch[rows], lists_from(ids, counts))
-
-        texts = _moved_last(docs, text_col, ids_col, F.make_valid_utf8(text_of(text_col)))
-        schema = _retyped_last(texts, "binary" if as_bytes else "array<int>")
-        return texts.mapInArrow(encode_batches, schema)
+            return lambda texts: [(_id_bytes if as_bytes else lists_from)(*encoder.encode(texts))]
+
+        texts = docs.withColumn(text_col, F.make_valid_utf8(text_of(text_col)))
+        added = {ids_col: "binary" if as_bytes else "array<int>"}
+        slices = partial(text_slices, max_bytes=WORD_CHUNK_BYTES)
+        return append_columns(texts, text_col, added, prepare, slices, keep_source=False)
 
     def decode(self, rows: DataFrame, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
         """Add the text of each array of ids, special tokens included.
@@ -80,18 +75,15 @@ class BpeCodec:
         A null array gives the empty text, and ids that are null or unknown are skipped. Every row
         is answered, and a column that is already named ``text_col`` is replaced.
         """
-        if text_col == ids_col:
-            raise ValueError("the texts need a column of their own")
 
-        def decode_batches(batches: Batches) -> Batches:
+        def prepare() -> Callable[[pa.Array], list]:
             decoder = Decoder(load_tokenizer(self.definition.value))
-            for batch in batches:
-                for part in bounded_slices(list_values(batch[ids_col])[1], _DECODE_CHUNK_IDS):
-                    yield batch[part].append_column(text_col, decoder.decode(batch[ids_col][part]))
+            return lambda lists: [decoder.decode(lists)]
+
+        def slices(lists: pa.Array) -> list[slice]:
+            return bounded_slices(list_values(lists)[1], _DECODE_CHUNK_IDS)
 
-        kept = rows.drop(text_col)
-        schema = StructType([*kept.schema, StructField(text_col, DataType.fromDDL("string"))])
-        return kept.mapInArrow(decode_batches, schema)
+        return append_columns(rows, ids_col, {text_col: "string"}, prepare, slices)
 
 
 def build_codec(
@@ -201,16 +193,5 @@ class _RecurringWords:
         return words, np.bincount(codes, np.repeat(times[times > 1], word_counts)).astype(np.int64)
 
 
-def _moved_last(rows: DataFrame, source: str, target: str, value: Column) -> DataFrame:
-    """The rows with ``value`` as their last column ``target``, in the place of ``source``."""
-    others = [name for name in rows.columns if name.lower() not in (source.lower(), target.lower())]
-    return rows.select(*map(as_column, others), value.alias(target))
-
-
-def _retyped_last(rows: DataFrame, dtype: str) -> StructType:
-    *others, last = rows.schema
-    return StructType([*others, StructField(last.name, DataType.fromDDL(dtype))])
-
-
-def _with_last(batch: pa.RecordBatch, column: pa.Array) -> pa.RecordBatch:
-    return batch.set_column(batch.num_columns - 1, batch.column_names[-1], column)
+def _id_bytes(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return strings_from(ids, ids.itemsize * counts, pa.binary())

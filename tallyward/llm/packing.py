@@ -79,13 +79,14 @@ def pack_pieces(
 
     Pieces of equal length go in the order of their ids. Repeated rows and rows without an id are
     packed like any other, and rows with a null or zero length need no place and are left out. A
-    piece over the capacity is an error. Other columns come along, except those named like an output
-    or a working column, and no rows give no rows.
+    piece over the capacity is an error. Other columns come along, except those named like an
+    output, and no rows give no rows.
     """
     too_long = F.raise_error(F.lit(f"a piece is longer than {capacity}"))
     checked = F.when(F.col("length") > capacity, too_long).otherwise(F.col("length")).cast("long")
+    pieces = pieces.drop("sequence_id", "offset").withColumn("length", checked).where("length > 0")
     moving, count = stored_and_counted(
-        pieces.drop(*_WORKING).withColumn("length", checked).where("length > 0")
+        pieces.select("doc_id", "piece", "length", F.struct("*").alias("given"))
     )
     moving = moving.withColumns(dict.fromkeys(_WORKING, F.lit(-1).cast("long")))
     unit = [F.col("doc_id"), F.col("piece"), F.col("length")]
@@ -107,7 +108,8 @@ def pack_pieces(
     placed = reduce(DataFrame.union, [done.where(~released) for done in rounds[:-1]], rounds[-1])
     facts = ["_part AS part", "_sequences AS sequences", "_bound AS lower_bound", "_saved AS saved"]
     certified = [done.selectExpr(f"{n} AS exchange", *facts) for n, done in enumerate(rounds)]
-    return Packing(placed.drop(*_WORKING[2:]), reduce(DataFrame.union, certified).distinct())
+    placements = placed.select("given.*", "sequence_id", "offset")
+    return Packing(placements, reduce(DataFrame.union, certified).distinct())
 
 
 def _pack_parts(

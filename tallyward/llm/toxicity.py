@@ -6,7 +6,7 @@ language, and the value of each weight.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import combinations
@@ -17,12 +17,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyward.functions.names import as_column
 from tallyward.llm.abuse_grammar import ClauseMatcher, Words
 from tallyward.llm.arrays import list_values, lists_from, owners_of
-from tallyward.llm.batches import Batches, text_chunks, text_slices
+from tallyward.llm.batches import Batches, append_columns, text_chunks
 from tallyward.llm.corpus import keyed_texts, stored
 from tallyward.llm.vocabulary import MAX_FREQUENT_WORD_BYTES, WORD_CHUNK_BYTES
 from tallyward.llm.words import distinct_words, word_frequencies
@@ -76,20 +75,11 @@ def score_toxicity(
     and no rows give no rows.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
-    added = StructType.fromDDL("toxicity double, abusive_matches long")
 
-    def score(batches: Batches) -> Batches:
-        matcher = ClauseMatcher(shipped.value.insults)
-        for batch in batches:
-            texts = batch[text_col].cast(pa.string()).fill_null("")
-            for rows in text_slices(texts):
-                matches = _count_matches(matcher, texts[rows])
-                scores = _logistic(shipped.value.log_odds(matches))
-                columns = [*batch[rows].columns, scores, matches.sum(axis=1)]
-                yield pa.record_batch(columns, names=[*batch.column_names, *added.names])
+    def prepare() -> Callable[[pa.Array], list]:
+        return partial(_score, shipped.value, ClauseMatcher(shipped.value.insults))
 
-    kept = docs.drop(*added.names)
-    return kept.mapInArrow(score, StructType([*kept.schema, *added]))
+    return append_columns(docs, text_col, {"toxicity": "double", "abusive_matches": "long"}, prepare)
 
 
 def train_toxicity(
@@ -180,8 +170,9 @@ def _fit_weights(
     return moved(shifts)
 
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+def _score(model: ToxicityModel, matcher: ClauseMatcher, texts: pa.Array) -> list[np.ndarray]:
+    matches = _count_matches(matcher, texts.cast(pa.string()).fill_null(""))
+    return [np.exp(-np.logaddexp(0, -model.log_odds(matches))), matches.sum(axis=1)]
 
 
 def _count_matches(matcher: ClauseMatcher, texts: pa.Array) -> np.ndarray:
