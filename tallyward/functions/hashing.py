@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def uniform_from(*columns: str) -> Column:
+def uniform_from(*columns: Column | str) -> Column:
     """A number in (0, 1] that looks random but is the same whenever the columns are."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1) / float(2**53)
 

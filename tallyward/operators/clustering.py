@@ -1,23 +1,26 @@
 """k-means whose result depends on the rows alone, and not on how they are partitioned.
 
-Lloyd's iterations run in Spark over all points. Each costs a pass, and a poor start ends in a poor
-optimum, so the start is chosen with care: the best of many k-means++ runs (Arthur and Vassilvitskii
-2007) on a weighted summary of fixed size, which favours points far from the bulk.
+Seeding by k-means++ (Arthur and Vassilvitskii 2007) and Lloyd's iterations both run in Spark over
+all points, and only centres and their sums are fetched. A poor start ends in a poor optimum, so
+several starts share each pass, and the cheapest one is kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.hashing import uniform_from
 from tallyward.functions.names import as_column, quoted
 from tallyward.runtime import checkpoint
 
-SUMMARY_POINTS = 2048
 STARTS = 12
 
+# Given a start's number, a batch of points and their squared distances to that start's centres.
+_Summary = Callable[[int, pa.RecordBatch, np.ndarray], dict]
+
 
 def assign_clusters(df: DataFrame, features: Sequence[str], centers: np.ndarray) -> DataFrame:
     """Add the ``cluster_no`` of each row's nearest centre and the ``center_distance`` to it."""
@@ -45,71 +48,76 @@ def fit_centers(
 
     There are fewer than ``clusters`` only if there are fewer distinct points.
     """
-    points = checkpoint(df.groupBy(*features).agg(F.count("*").alias("_weight")))
-    summary, weights = _summarize(points, features, F.col("_weight"))
-    if len(summary) <= clusters:
-        return summary
-    centers, cost = _best_start(summary, weights, clusters)
-    if len(summary) == SUMMARY_POINTS:
-        remoteness = F.col("_weight") * (F.col("center_distance") ** 2 + cost / weights.sum())
-        assigned = assign_clusters(points, features, centers)
-        summary, weights = _summarize(assigned, features, remoteness)
-        centers, _ = _best_start(summary, weights, clusters)
-    return _lloyd(points, features, centers, tolerance)
-
-
-def _lloyd(
-    points: DataFrame, features: Sequence[str], centers: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Move the centres to the means of their points, one pass each time, until they settle."""
-    means = [F.sum(as_column(name) * F.col("_weight")) / F.sum("_weight") for name in features]
+    point = F.array(*[as_column(name).cast("double") for name in features]).alias("point")
+    points = checkpoint(df.groupBy(point).agg(F.count("*").alias("weight")))
+    starts = _seeds(points, clusters, len(features))
+    if starts.shape[1] < clusters:
+        return starts[0]
     while True:
-        assigned = assign_clusters(points, features, centers)
-        found = sorted(assigned.groupBy("cluster_no").agg(*means).collect())
+        sizes, costs, sums = _cluster_sums(points, starts)
         # Rounding hides the order in which the partitions were added up.
-        moved = np.array(found)[:, 1:].round(12)
-        if emptied := len(centers) - len(moved):
-            remotest = assigned.orderBy(F.desc("center_distance"), *features).select(*features)
-            moved = np.vstack([moved, remotest.take(emptied)])
-        elif np.linalg.norm(moved - centers, axis=1).max() <= tolerance:
-            return centers
-        centers = moved
-
-
-def _summarize(
-    points: DataFrame, features: Sequence[str], importance: Column
-) -> tuple[np.ndarray, np.ndarray]:
-    """Points and weights that stand for all points: a priority sample (Duffield et al. 2007)."""
-    ranked = points.select(
-        (importance / uniform_from(*features)).alias("_priority"), importance, "_weight", *features
-    )
-    rows = ranked.orderBy(F.desc("_priority"), *features).limit(SUMMARY_POINTS + 1).collect()
-    threshold = rows[-1][0] if len(rows) > SUMMARY_POINTS else 0.0
-    table = np.array(rows[:SUMMARY_POINTS], float).reshape(-1, len(features) + 3)
-    return table[:, 3:], table[:, 2] * np.maximum(1.0, threshold / table[:, 1])
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> tuple[np.ndarray, float]:
-    """The centres and the cost of the best of several k-means runs on a summary."""
-    random = np.random.default_rng(0)
-
-    def squares_to(centers: np.ndarray) -> np.ndarray:
-        gaps = points[:, None, :] - centers
-        return np.einsum("pcf,pcf->pc", gaps, gaps)
-
-    def one_run() -> tuple[np.ndarray, float]:
-        centers, odds = points[:0], weights
-        while len(centers) < clusters:
-            centers = np.vstack([centers, random.choice(points, p=odds / odds.sum())])
-            odds = weights * squares_to(centers).min(axis=1)
-        cost = np.inf
-        while True:
-            squares = squares_to(centers)
-            cost, before = float(weights @ squares.min(axis=1)), cost
-            if cost >= before * (1 - 1e-5):
-                return centers, cost
-            members = (squares.argmin(axis=1) == np.arange(clusters)[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            centers = np.divide(members @ points, sizes, out=centers, where=sizes > 0)
-
-    return min((one_run() for _ in range(STARTS)), key=lambda run: run[1])
+        moved = (sums / np.maximum(sizes, 1)[:, :, None]).round(12)
+        best = costs.sum(axis=1).astype(np.float32).argmin()
+        if sizes[best].all() and np.linalg.norm(moved - starts, axis=2)[best].max() <= tolerance:
+            return starts[best]
+        if len(short := np.flatnonzero(~sizes.all(axis=1))):
+            moved[short, sizes[short].argmin(axis=1)] = _draw(points, starts)[short]
+        starts = moved
+
+
+def _seeds(points: DataFrame, clusters: int, dimension: int) -> np.ndarray:
+    """The first centres, by start and cluster."""
+    starts = np.zeros((STARTS, 0, dimension))
+    while starts.shape[1] < clusters and len(drawn := _draw(points, starts)):
+        starts = np.concatenate([starts, drawn[:, None]], axis=1)
+    return starts
+
+
+def _draw(points: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """Per start, a point drawn in proportion to its weight and squared distance from the centres.
+
+    That is the point with the greatest such odds over an exponential number, here one of its hash.
+    There are none once every point is a centre.
+    """
+
+    def luckiest(start: int, batch: pa.RecordBatch, squares: np.ndarray) -> dict:
+        odds = batch["weight"].to_numpy() * (squares.min(axis=1) if squares.size else 1)
+        luck = odds / -np.log(_matrix(batch["draws"])[:, start])
+        return {"luck": [luck.max()], "point": batch["point"].take([luck.argmax()])}
+
+    draws = [uniform_from("point", F.lit(start), F.lit(starts.shape[1])) for start in range(STARTS)]
+    drawing = points.withColumn("draws", F.array(*draws))
+    found = _per_start(drawing, starts, luckiest, "luck double, point array<double>")
+    winners = found.where("luck > 0").groupBy("start").agg(F.max_by("point", "luck"))
+    return np.array([point for _, point in sorted(winners.collect())])
+
+
+def _cluster_sums(points: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """By start and cluster: the weight, the summed squared distances and the summed coordinates."""
+    _, clusters, dimension = starts.shape
+
+    def sums(_: int, batch: pa.RecordBatch, squares: np.ndarray) -> dict:
+        members = squares.argmin(axis=1) == np.arange(clusters)[:, None]
+        terms = np.column_stack([np.ones(len(batch)), squares.min(axis=1), _matrix(batch["point"])])
+        totals = (members * batch["weight"].to_numpy() @ terms).ravel()
+        return {"place": np.arange(len(totals)), "total": totals}
+
+    found = _per_start(points, starts, sums, "place long, total double")
+    totals = [total for *_, total in sorted(found.groupBy("start", "place").sum("total").collect())]
+    table = np.reshape(totals, (len(starts), clusters, 2 + dimension))
+    return table[:, :, 0], table[:, :, 1], table[:, :, 2:]
+
+
+def _per_start(points: DataFrame, starts: np.ndarray, summary: _Summary, schema: str) -> DataFrame:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, centers in enumerate(starts):
+                gaps = _matrix(batch["point"])[:, None] - centers
+                rows = pa.record_batch(summary(start, batch, np.einsum("pcf,pcf->pc", gaps, gaps)))
+                yield rows.append_column("start", pa.repeat(start, len(rows)))
+
+    return points.mapInArrow(summarize, f"{schema}, start long")
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

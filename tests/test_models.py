@@ -230,10 +230,9 @@ def test_a_few_remote_points_get_their_own_cluster_however_the_rows_are_split(sp
     assert (fit_centers(points.repartition(7), "xy", 3) == centers).all()
 
 
-def test_a_cluster_that_ends_up_empty_starts_again_at_the_remotest_point(spark, monkeypatch):
-    monkeypatch.setattr(
-        clustering, "_best_start", lambda *_: (np.array([[0.0], [99.0], [98.0]]), 1)
-    )
+def test_a_cluster_that_ends_up_empty_starts_again_at_a_remote_point(spark, monkeypatch):
+    poor_starts = np.array([[[0.0], [99.0], [98.0]]] * clustering.STARTS)
+    monkeypatch.setattr(clustering, "_seeds", lambda *_: poor_starts)
     points = table(spark, "x double", *[(x,) for x in (0.0, 1.0, 10.0, 11.0, 20.0)])
     assert sorted(fit_centers(points, "x", 3).ravel()) == [0.5, 10.5, 20]
 
