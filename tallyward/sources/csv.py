@@ -1,13 +1,16 @@
 """CSV as statistical tools exchange it: a header, ``NA`` for missing and ``Inf`` for infinity."""
 
 import math
+import posixpath
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import as_column, quoted, schema_ddl
-from tallyward.runtime import checkpoint, collect_bounded, small_table
+from tallyward.runtime import checkpoint, collect_bounded, evaluate_once, small_table
+from tallyward.sources.folder import Folder
 
 MAX_FILES = 1_000_000
 
@@ -60,7 +63,7 @@ def read_csv_table(
 def read_written_csv(
     spark: SparkSession, paths: Sequence[str], schema: Mapping[str, str]
 ) -> DataFrame:
-    """Read back exactly what :func:`write_csv_table` wrote, line breaks inside values included."""
+    """Read back what :func:`write_csv_table` wrote. Only the text NA changes, to null."""
     reader = spark.read.options(**_READING, multiLine="true", lineSep="\n")
     return reader.schema(schema_ddl(schema)).csv(list(paths))
 
@@ -82,7 +85,9 @@ def with_file_position(scan: DataFrame, name: str) -> DataFrame:
         rows_so_far += count
         offsets.append((file, rows_so_far - last_id))
     lookup = small_table(scan.sparkSession, offsets, {"_file": "string", "_offset": "bigint"})
-    numbered = rows.join(F.broadcast(lookup), "_file")
+    # Paths can be long, so only their hashes are broadcast.
+    hashed = {"_file": F.xxhash64("_file")}
+    numbered = rows.withColumns(hashed).join(F.broadcast(lookup.withColumns(hashed)), "_file")
     return numbered.select((F.col("_id") + F.col("_offset")).alias(name), *scan.columns)
 
 
@@ -97,6 +102,58 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None
     rows.write.options(**DIALECT, emptyValue='""', lineSep="\n").csv(path)
 
 
+def write_quoted_csv(df: DataFrame, path: str) -> None:
+    """Write a small table, in its order, as the one file ``path``. All its text is quoted.
+
+    A bare NA is thus null, and "NA" is text. The file appears whole or not at all, in the place of
+    any earlier one.
+    """
+
+    def field(name: str, dtype: str) -> Column:
+        value = as_column(name)
+        if dtype == "string":
+            value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = _float_text(value) if dtype in ("double", "float") else value.cast("string")
+        return F.coalesce(text, F.lit(DIALECT["nullValue"]))
+
+    record = F.concat_ws(",", *starmap(field, df.dtypes))
+    records = df.select(F.monotonically_increasing_id(), record)
+    names = ",".join('"' + name.replace('"', '""') + '"' for name in df.columns)
+    header = small_table(df.sparkSession, [(-1, names)], {"place": "bigint", "line": "string"})
+    lines = header.union(records).repartition(1).sortWithinPartitions("place").select("line")
+
+    parent, name = posixpath.split(path)
+    folder = Folder(df.sparkSession, parent or ".")
+    draft = folder.new_subfolder("_draft")
+    try:
+        lines.write.text(f"{folder.path}/{draft}")
+        (part,) = [file for file in folder.names(draft) if file.startswith("part-")]
+        folder.publish_file(f"{draft}/{part}", name)
+    finally:
+        folder.discard_if_own(draft)
+
+
+def read_quoted_csv(
+    spark: SparkSession, paths: Sequence[str], schema: Mapping[str, str]
+) -> DataFrame:
+    """Read back exactly what :func:`write_quoted_csv` wrote.
+
+    Spark's CSV reader drops quotes before it looks for NA, so the records are found by a pattern.
+    """
+    cells = [F.nullif(F.col("fields")[place], F.lit("NA")) for place in range(len(schema))]
+    inner = [F.regexp_replace(cell, r'\A"|"\z', "") for cell in cells]
+    unquoted = [F.replace(text, F.lit('""'), F.lit('"')) for text in inner]
+    records = F.regexp_extract_all("value", F.lit(r'(?:"[^"]*+"|[^"\n]++)*+\n'), 0)
+    fields = F.regexp_extract_all("record", F.lit(r'((?:"[^"]*+")++|[^,\n]*+)[,\n]'))
+    return (
+        spark.read.text(list(paths), wholetext=True)
+        .select(F.posexplode(records).alias("place", "record"))
+        .where("place > 0")
+        .transform(evaluate_once, "fields", fields)
+        .select(*[text.cast(schema[name]).alias(name) for name, text in zip(schema, unquoted)])
+    )
+
+
 def _float_text(number: Column) -> Column:
     infinite = F.when(number == math.inf, "Inf").when(number == -math.inf, "-Inf")
     return infinite.otherwise(number.cast("string"))

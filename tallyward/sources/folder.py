@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._context = spark.sparkContext
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._to_path(self.path).getFileSystem(settings)
@@ -40,6 +41,21 @@ class Folder:
         if name.partition("/")[0] in self._made and ".." not in name:
             self._fs.delete(self._child(name), True)
 
+    def publish_file(self, draft: str, name: str) -> None:
+        """Give a finished file its final name, in one step that also replaces a file so named."""
+        source, target = self._child(draft), self._child(name)
+        if self._fs.isDirectory(target):
+            raise IsADirectoryError(f"{self.path}/{name} is a folder")
+        # A local disk's checksum file would be a stray second file to other tools.
+        plain = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+        if not plain.rename(source, target):
+            hadoop = self._context._jvm.org.apache.hadoop.fs
+            options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(plain.getUri(), plain.getConf()).rename(
+                source, target, options
+            )
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
         try:

@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 from tallyward.functions.names import schema_ddl
 from tallyward.operators.aggregates import pick_per_key
 from tallyward.operators.reshape import union_by_name
-from tallyward.runtime import MAX_BROADCAST_ROWS, small_table
-from tallyward.sources.csv import read_written_csv, write_csv_table
+from tallyward.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, small_table
+from tallyward.sources.csv import (
+    read_quoted_csv,
+    read_written_csv,
+    write_csv_table,
+    write_quoted_csv,
+)
 from tallyward.sources.folder import Folder, Journal
 
 log = logging.getLogger(__name__)
@@ -28,13 +33,23 @@ SMALL_BATCH_SHARE = 0.1
 
 _WHOLE_TABLE = "all"
 _PARTITION_COLUMN = "partition"
+_FOLDER_OF_FILE = rf"(edition-[^/]+(?:/{_PARTITION_COLUMN}=[^/]+)?)/[^/]+\z"
+
+# Tables that take frequent small batches are cut into so many buckets, unless a job is told more.
+BUCKETS = 8
+
+
+def bucket_of(expression: str, buckets: int = BUCKETS) -> str:
+    """A partition expression with ``buckets`` values, which keeps equal values together."""
+    return f"pmod(hash({expression}), {buckets})"
 
 
 class StoredTable:
     """A table below ``path``, with one writer at a time.
 
     ``partition_by`` lists columns or SQL expressions with few values; for an upsert they have to
-    follow from its key.
+    follow from its key. ``quoted_csv`` is one file in which the text "NA" stays apart from null,
+    for tables of county size.
 
     A write can carry a ``tag``, any JSON value, which becomes visible together with its rows.
     Jobs record their progress there, such as the last stream batch that was applied.
@@ -45,7 +60,7 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] = (),
-        file_format: Literal["parquet", "csv"] = "parquet",
+        file_format: Literal["parquet", "csv", "quoted_csv"] = "parquet",
         single_file: bool = False,
     ):
         if partition_by and file_format != "parquet":
@@ -66,6 +81,10 @@ class StoredTable:
         """The tag of the last complete write; None for a table that does not exist yet."""
         return self._manifest()["tag"] if self.exists() else None
 
+    def partitions(self) -> list[str]:
+        """The labels of the partitions that have been written."""
+        return sorted(self._manifest()["folders"])
+
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for Spark or for any other tool to read."""
         current = self._manifest()["folders"]
@@ -87,12 +106,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or only those of the partitions with the given labels."""
-        manifest, folders = self._manifest(), self.folders(partitions)
-        if not folders:
-            return small_table(self.spark, [], manifest["schema"])
-        if manifest["format"] == "csv":
-            return read_written_csv(self.spark, folders, manifest["schema"])
-        return self.spark.read.schema(schema_ddl(manifest["schema"])).parquet(*folders)
+        return self._read(self.folders(partitions))
 
     def replace(self, rows: DataFrame, tag: Any = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as read back."""
@@ -107,9 +121,24 @@ class StoredTable:
     def append(self, rows: DataFrame, tag: Any = None) -> DataFrame:
         """Add ``rows`` without rewriting any stored file, and return the table."""
         number, current = self._extensible_by(rows)
-        added = self._write(number + 1, rows)
-        grown = {label: current.get(label, []) + names for label, names in added.items()}
-        return self._commit(number + 1, rows, current | grown, tag)
+        return self._add(number + 1, rows, current, tag)
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of the stored rows that have any of the ``keys``.
+
+        A key without new rows loses its stored ones. Only the folders that hold one of the keys are
+        rewritten, so rows with new keys are simply appended. Returns the table.
+        """
+        number, current = self._extensible_by(rows)
+        if current:
+            keys = broadcast_if_small(keys)
+            folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("_folder")
+            held = self.read().select(*keys.columns, folder).join(keys, keys.columns, "semi")
+            touched = {row["_folder"] for row in held.select("_folder").distinct().collect()}
+            stored = self._read([f"{self._folder.path}/{name}" for name in touched])
+            rows = rows.unionByName(stored.join(keys, keys.columns, "anti"))
+            current = {label: sorted(set(names) - touched) for label, names in current.items()}
+        return self._add(number + 1, rows, current, None)
 
     def upsert(self, batch: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
         """Merge a batch, so that each key keeps the whole row that sorts last by ``newest_by``.
@@ -141,6 +170,21 @@ class StoredTable:
             pieces.append(F.coalesce(safe, F.concat(F.lit("_"), F.hex(text)), F.lit("_null")))
         return F.concat_ws(".", *pieces) if pieces else F.lit(_WHOLE_TABLE)
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        manifest = self._manifest()
+        if not folders:
+            return small_table(self.spark, [], manifest["schema"])
+        if manifest["format"] == "parquet":
+            return self.spark.read.schema(schema_ddl(manifest["schema"])).parquet(*folders)
+        reader = read_written_csv if manifest["format"] == "csv" else read_quoted_csv
+        return reader(self.spark, folders, manifest["schema"])
+
+    def _add(self, number: int, rows: DataFrame, kept: dict[str, list[str]], tag: Any) -> DataFrame:
+        kept = {label: names for label, names in kept.items() if names}
+        added = self._write(number, rows)
+        grown = {label: kept.get(label, []) + names for label, names in added.items()}
+        return self._commit(number, rows, kept | grown, tag)
+
     def _manifest(self) -> dict[str, Any]:
         _, manifest = self._editions.latest()
         if manifest is None:
@@ -175,6 +219,8 @@ class StoredTable:
             return {child.partition("=")[2]: [f"{name}/{child}"] for child in children}
         if self.file_format == "csv":
             write_csv_table(rows, path, self.single_file)
+        elif self.file_format == "quoted_csv":
+            write_quoted_csv(rows, f"{path}/table.csv")
         else:
             rows.write.parquet(path)
         return {_WHOLE_TABLE: [name]}

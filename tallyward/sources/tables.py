@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from tallyward.functions.names import quoted
 from tallyward.functions.shapes import SHAPE_TYPE
@@ -107,7 +108,14 @@ _WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name], name)
+    found = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return conform(found, schema_for(name, found.columns), name)
+
+
+def schema_for(name: str, present: Iterable[str]) -> dict[str, str]:
+    """A table's declared schema, without the replicate weights if none of them is ``present``."""
+    left_out = REPLICATE_WEIGHTS if set(present).isdisjoint(REPLICATE_WEIGHTS) else ()
+    return {column: dtype for column, dtype in SCHEMAS[name].items() if column not in left_out}
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -169,3 +177,22 @@ def profile_table(df: DataFrame) -> DataFrame:
         )
         .drop("place")
     )
+
+
+def column_totals(df: DataFrame) -> DataFrame:
+    """Control totals of a result: per column its rows and nulls, and if numeric also its sum."""
+
+    def totals(place: int, field: StructField) -> str:
+        name, infinities, total = quoted(field.name), "bigint(NULL)", "double(NULL)"
+        if isinstance(field.dataType, NumericType):
+            infinite = f"abs(double({name})) = double('inf')"
+            infinities = f"count_if({infinite})"
+            total = f"coalesce(sum(double({name})) FILTER (WHERE NOT {infinite}), 0D)"
+        return (
+            f"({place} AS column_no, count(*) AS row_count, count(*) - count({name}) AS null_count,"
+            f" {infinities} AS infinite_count, {total} AS finite_sum)"
+        )
+
+    columns = ", ".join(totals(place, field) for place, field in enumerate(df.schema, start=1))
+    rows = df.agg(F.expr(f"array({columns}) AS columns")).select(F.inline("columns"))
+    return rows.select(F.get(F.lit(df.columns), F.col("column_no") - 1).alias("column_name"), "*")

@@ -41,6 +41,18 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str, tolerance: floa
     assert_rows(result, expected, tolerance)
 
 
+def sql_totals(sql: str, folder: str) -> list[tuple]:
+    """Per column of a query's rows: name, place, rows, nulls, infinities and finite sum."""
+    names, rows = run_sql(sql, folder)
+    totals = []
+    for place, (name, values) in enumerate(zip(names, zip(*rows), strict=True), start=1):
+        numbers = [value for value in values if isinstance(value, int | float)]
+        sums = sum(map(math.isinf, numbers)), math.fsum(filter(math.isfinite, numbers))
+        counts = len(rows), values.count(None)
+        totals.append((name, place, *counts, *(sums if numbers else [None] * 2)))
+    return totals
+
+
 def assert_rows(result: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """Compare in any order. Doubles may differ by ``tolerance``, relatively or absolutely."""
     found = result.collect() if isinstance(result, DataFrame) else result
@@ -90,7 +102,7 @@ def physical_plan(df: DataFrame) -> str:
 
 @contextmanager
 def watching_stored_steps(spark: SparkSession, seen: Callable[[str], None]) -> Iterator[None]:
-    """Pass on the plan of everything that is checkpointed or written, which a result's plan hides."""
+    """Pass on the plan of all that is checkpointed or written, which a result's plan hides."""
     frame = type(spark.range(0))
     checkpoint, write = frame.checkpoint, frame.write.fget
 
