@@ -2,7 +2,8 @@
 
 Spark's CSV reader takes one dialect and one column order per read. Downloads are therefore kept
 as a table with one row per file and its text in ``body``, and are taken apart here with built-in
-string functions. Unless they are few, files are handled where they are scanned, without a shuffle.
+string functions. Short files are handled where they are scanned, and the lines of long ones are
+shared among tasks. Files on disk are read line by line, so their size has no limit.
 
 The first line that is not empty is the header, and a record never spans lines. A field that starts
 with a double quote runs to its closing quote, and a doubled quote inside it is one quote.
@@ -15,49 +16,62 @@ from pyspark.sql import functions as F
 
 from tallyward.functions import case_when, convert, decode_position, replace_values
 from tallyward.operators.columns import HEADER_STYLES, HeaderStyle, unpack_array
+from tallyward.operators.joins import join_left
 from tallyward.operators.shares import with_group_summary
-from tallyward.runtime import collect_bounded, evaluate_once, spread
+from tallyward.runtime import broadcast_if_small, checkpoint, collect_bounded, evaluate_once, spread
 
 # The candidate separators, in the order in which they win a tie.
 SEPARATORS = {"tab": "\t", "comma": ",", "pipe": "|", "semicolon": ";"}
 MISSING_MARKS = ("", "NA")
 # A star stands for a count that is too small to publish.
 MISSING_OR_HIDDEN = (*MISSING_MARKS, "*")
+# The default limit on the width of one table, far beyond what Spark handles well.
 MAX_COLUMNS = 10_000
 LINES_PER_BLOCK = 2000
 
 # From the narrowest type to the widest; a column takes the widest that any of its values needs.
 COLUMN_TYPES = ("empty", "integer", "double", "string")
 _WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]*)"
-_LONGEST_BIGINT = 18
+# Whole numbers are stored as the first of these types that holds them all.
+_WHOLE_NUMBER_TYPES = ("bigint", "decimal(38,0)", "string")
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _ESCAPED_SEPARATOR = r"\{0}"
 
 
 def with_layout(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Cut each ``body`` into blocks of data ``lines`` that know their ``separator`` and ``header``.
+    """Blocks of data ``lines`` that know their file's ``separator`` and ``header``.
 
-    The separator is the candidate that occurs most often in the header, whatever the file's name.
-    Both are null for a file without lines. Every file has one block with 0 ``lines_before``, and
-    further blocks let several tasks share a file that is a large part of the input.
+    ``files`` have their text in ``body``, or come from :func:`read_line_blocks`. The separator is
+    the candidate that occurs most often in the header, whatever the file's name. Both are null for
+    a file without lines. Every file has one block with 0 ``lines_before``.
     """
-    text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body), '\r\n', '\n')"
-    split = evaluate_once(files, "_all", F.expr(rf"array_remove(split({text}, '\n'), '')"))
-    starts = f"sequence(0, greatest(array_size(_all) - 2, 0), {lines_per_block})"
-    block = f"start -> (start AS lines_before, slice(_all, start + 2, {lines_per_block}) AS lines)"
-    blocks = (
-        split.withColumn("_first_line", F.get("_all", 0))
-        .selectExpr("*", f"inline(transform({starts}, {block}))")
-        .drop("body", "_all")
-        .transform(spread, scan=files)
-    )
+    blocks = _line_blocks(files, lines_per_block) if "body" in files.columns else files
     remainders = [F.length(F.replace("_first_line", F.lit(mark))) for mark in SEPARATORS.values()]
     most_used = F.array_position(F.array(*remainders), F.least(*remainders)).cast("int")
     blocks = evaluate_once(blocks, "separator", decode_position(most_used - 1, SEPARATORS))
     return evaluate_once(blocks, "header", _fields("_first_line")).drop("_first_line")
 
 
+def _line_blocks(files: DataFrame, size: int) -> DataFrame:
+    """Cut bodies into blocks. All but the first of a file are dealt out, however many files."""
+    text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body), '\r\n', '\n')"
+
+    def blocks(chosen: DataFrame, starts: str) -> DataFrame:
+        block = f"start -> (start AS lines_before, slice(_all, start + 2, {size}) AS lines)"
+        return (
+            evaluate_once(chosen, "_all", F.expr(rf"array_remove(split({text}, '\n'), '')"))
+            .withColumn("_first_line", F.get("_all", 0))
+            .selectExpr("*", f"inline(transform({starts}, {block}))")
+            .drop("body", "_all")
+        )
+
+    later_starts = f"array_remove(sequence(0, greatest(array_size(_all) - 2, 0), {size}), 0)"
+    later = blocks(files.where(F.octet_length("body") > 2 * size), later_starts)
+    first = spread(blocks(files, "array(0)"), scan=files)
+    return first.union(later.repartition(files.sparkSession.sparkContext.defaultParallelism))
+
+
 def restyle_header(
     files: DataFrame, style: HeaderStyle, aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -138,7 +152,8 @@ def detect_column_types(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``file_count`` counts the files that have the column and ``value_count`` its values.
     ``missing_count`` counts the good lines without a value, those of other files included. A
-    number with a needless leading zero is a code, and so makes its column text.
+    number with a needless leading zero is a code, and so makes its column text. ``stored_as`` is
+    the Spark type, which for whole numbers is text only beyond 38 digits.
     """
     cells = (
         split_records(files, keep_empty_files=True)
@@ -152,13 +167,22 @@ def detect_column_types(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         decode_position(F.max(_narrowest_type("value")), COLUMN_TYPES).alias("column_type"),
         F.expr("count_if(opens_file) AS file_count"),
         F.expr("count(value) AS value_count"),
-        F.expr("max(length(value)) AS max_length"),
+        decode_position(F.max(_whole_number_type("value")), _WHOLE_NUMBER_TYPES).alias("stored_as"),
         F.expr("avg(IF(opens_file, place, NULL)) AS usual_place"),
         F.expr("count_if(good AND place = 0) AS _lines_begun"),
     )
     counted = with_group_summary(columns, by, {"_lines": F.sum("_lines_begun")}, small_groups=True)
     missing = F.col("_lines") - F.col("value_count")
-    return counted.withColumn("missing_count", missing).drop("_lines", "_lines_begun")
+    stored_as = F.expr("decode(column_type, 'integer', stored_as, 'double', 'double', 'string')")
+    described = counted.withColumns({"missing_count": missing, "stored_as": stored_as})
+    return described.drop("_lines", "_lines_begun")
+
+
+def _whole_number_type(column: str) -> Column:
+    """The place in ``_WHOLE_NUMBER_TYPES`` of the first type that holds a whole number."""
+    fits = [(convert(column, to).isNotNull(), n) for n, to in enumerate(_WHOLE_NUMBER_TYPES)]
+    # A cast that fails is slow, and any 18 digits fit into 64 bits.
+    return F.when(F.col(column).rlike(r"\A-?[0-9]{19}"), case_when(fits)).otherwise(0)
 
 
 def _narrowest_type(column: str) -> Column:
@@ -174,36 +198,33 @@ def _narrowest_type(column: str) -> Column:
     )
 
 
-def typed_records(files: DataFrame, columns: Sequence[Row], keep: Sequence[str] = ()) -> DataFrame:
+def typed_records(
+    files: DataFrame, columns: Sequence[Row], keep: Mapping[str, str] | None = None
+) -> DataFrame:
     """The good lines as a typed table, given the rows of :func:`detect_column_types`.
 
-    ``keep`` lists file or line columns to put in front. Spark cannot tell names apart by case, so
-    the later of two such names gets a suffix. Whole numbers too long for 64 bits stay text.
+    ``keep`` has file or line columns to put in front, with their new names. Spark cannot tell names
+    apart by case, so the later of two such names gets a suffix.
     """
-    named: dict[str, Row] = {}
-    for column in sorted(columns, key=lambda column: (column.usual_place, column.column_name)):
+    keep = keep or {}
+    names, taken = list(keep.values()), {name.lower() for name in keep.values()}
+    columns = sorted(columns, key=lambda column: (column.usual_place, column.column_name))
+    for column in columns:
         name = column.column_name or "X"
-        while name.lower() in map(str.lower, (*keep, *named)):
+        while name.lower() in taken:
             name += ".1"
-        named[name] = column
-    headers = {name: column.column_name for name, column in named.items()}
-    texts = select_fields(files, headers, keep, MISSING_OR_HIDDEN)
-    return texts.withColumns(
-        {name: convert(name, _spark_type(column)) for name, column in named.items()}
-    )
-
-
-def _spark_type(column: Row) -> str:
-    if column.column_type == "integer" and column.max_length <= _LONGEST_BIGINT:
-        return "bigint"
-    return "double" if column.column_type == "double" else "string"
+        names.append(name)
+        taken.add(name.lower())
+    headers = {f"_field_{place}": column.column_name for place, column in enumerate(columns)}
+    typed = [convert(field, column.stored_as) for field, column in zip(headers, columns)]
+    texts = select_fields(files, headers, list(keep), MISSING_OR_HIDDEN)
+    return texts.select(*keep, *typed).toDF(*names)
 
 
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Files as a table of ``file_name``, ``fetched_at`` and ``body``.
 
-    Each file has to fit into one row. Files of many gigabytes have a single dialect anyway, and
-    are better read with :func:`tallyward.sources.csv.read_csv_table`, which splits them.
+    Each file has to fit into one row; :func:`read_line_blocks` takes files of any size.
     """
     files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
     return files.selectExpr(
@@ -213,10 +234,57 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     )
 
 
-def read_delimited(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Stack the good lines of delimited files, detecting separators, columns and types."""
-    files = with_layout(read_text_files(spark, paths))
-    return typed_records(files, collect_bounded(detect_column_types(files), MAX_COLUMNS, "columns"))
+def read_line_blocks(
+    spark: SparkSession, paths: str | Sequence[str], lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
+    """Files of any size for :func:`with_layout`, with their ``file_name`` and ``fetched_at``.
+
+    Each piece of a file is read and counted by its own task. Only the counts of a file's pieces
+    meet, to number its lines.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    name, piece = "_metadata.file_path AS file_name", ["file_name", "piece"]
+    lines = checkpoint(
+        spark.read.text(paths, lineSep="\n")
+        .selectExpr(name, "_metadata.file_block_start AS piece", "value")
+        .withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+        .where("value != ''")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    pieces = checkpoint(
+        lines.groupBy(*piece).agg(
+            F.count("*").alias("n"),
+            F.min("id").alias("first"),
+            F.min_by("value", "id").alias("top"),
+        )
+    )
+    shift = "sum(n) OVER (PARTITION BY file_name ORDER BY piece) - n - first - 1 AS shift"
+    blocks = (
+        lines.join(broadcast_if_small(pieces.selectExpr(*piece, shift)), piece)
+        .selectExpr("file_name", "id + shift AS place", "value")
+        .where("place >= 0")
+        .groupBy("file_name", F.expr(f"int(place - place % {lines_per_block}) AS lines_before"))
+        .agg(F.expr("sort_array(collect_list(struct(place, value))).value AS lines"))
+    )
+    headers = pieces.groupBy("file_name").agg(F.min_by("top", "piece").alias("_first_line"))
+    files = spark.read.load(paths, "binaryFile").selectExpr(name, "modificationTime AS fetched_at")
+    return (
+        files.join(headers, "file_name", "left")
+        .transform(join_left, blocks, ["file_name"])
+        .fillna(0, "lines_before")
+        .repartition(spark.sparkContext.defaultParallelism)
+    )
+
+
+def read_delimited(
+    spark: SparkSession, paths: str | Sequence[str], max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """Stack the good lines of delimited files, detecting separators, columns and types.
+
+    More than ``max_columns`` different names are an error; they usually mean missing headers.
+    """
+    files = checkpoint(with_layout(read_line_blocks(spark, paths)))
+    return typed_records(files, collect_bounded(detect_column_types(files), max_columns, "columns"))
 
 
 def _per_separator(template: str) -> str:
