@@ -1,7 +1,8 @@
 """Listing the addresses of a crawl, and fetching them so that a stopped crawl can go on."""
 
 import math
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from http import HTTPStatus
@@ -16,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyward.runtime import checkpoint_measured
+from tallyward.runtime import checkpoint_measured, sized_lookup
+from tallyward.session import new_work_folder
 from tallyward.sources.store import StoredTable
 
 WEB_SCHEMES = ("http", "https")
 
-# Every wave scans the pending requests, so a huge crawl gets larger waves instead of more of them.
-MAX_WAVES = 200
+# A body has to fit into one row.
+MAX_BODY_BYTES = 1 << 30
 
 _RESPONSE = pa.schema(
     {
-        "url": pa.string(),
         "fetched_at": pa.timestamp("us"),
         "http_status": pa.int32(),
         "body": pa.binary(),
@@ -36,7 +38,8 @@ _RESPONSE = pa.schema(
 )
 
 # Responses are handed to Spark in small batches, so that few bodies are in memory at a time.
-_RESPONSES_PER_BATCH = 256
+_BYTES_PER_BATCH = 8 << 20
+_BYTES_PER_READ = 1 << 16
 
 
 def request_grid(areas: DataFrame, template: str, **axes: Sequence[str]) -> DataFrame:
@@ -56,43 +59,69 @@ def request_grid(areas: DataFrame, template: str, **axes: Sequence[str]) -> Data
 def fetch_documents(
     requests: DataFrame,
     store_path: str,
-    location_column: str = "url",
+    carry: Sequence[str] = (),
+    mirror: Callable[[Column], Column] | None = None,
     connections: int = 8,
-    timeout_seconds: float = 30.0,
+    timeout_seconds: float = 300.0,
+    max_body_bytes: int = MAX_BODY_BYTES,
     wave_size: int = 100_000,
     schemes: Sequence[str] = WEB_SCHEMES,
 ) -> DataFrame:
     """Fetch every distinct ``url`` that has no stored body yet, and store the responses.
 
-    Returns one row per requested url with ``fetched_at`` in UTC, any ``http_status``, and either
-    its ``body`` or an ``error_text``. A failure never stops the job, and the next call tries again.
+    Returns one row per url and combination of the ``carry`` columns, which are stored with it so
+    that bodies need no join. A row has ``fetched_at`` in UTC, any ``http_status``, and either its
+    ``body`` or an ``error_text``. A request that fails, takes over ``timeout_seconds`` in all or
+    brings over ``max_body_bytes`` never stops the job, and the next call tries it again.
 
     Responses are committed in waves of about ``wave_size``, so a stop loses at most one wave.
-    ``connections`` limits the requests in flight, to spare the site. ``location_column`` can name
-    another address to fetch each url from, such as a mirror. Addresses come from data, so only
-    the listed ``schemes`` are followed.
+    ``connections`` limits the requests in flight, to spare the site. ``mirror`` can give another
+    address to fetch each url from. Addresses come from data, so only the listed ``schemes`` are
+    followed.
     """
     responses = StoredTable(requests.sparkSession, store_path)
     attempt = (responses.tag or 0) + 1
-    wanted = requests.groupBy("url").agg(F.min(location_column).alias("location"))
-    pending = wanted
+    pending = wanted = requests.groupBy("url").agg(
+        F.collect_set(F.struct("url", *carry)).alias("requests")
+    )
     if responses.exists():
         pending = wanted.join(responses.read().where("error_text IS NULL"), "url", "left_anti")
-    pending, size = checkpoint_measured(pending, rows=F.count("*"))
 
-    fetch = partial(_fetch_batches, timeout_seconds=timeout_seconds, schemes=schemes)
-    waves = min(max(math.ceil(size["rows"] / wave_size), 1), MAX_WAVES)
-    schema = from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)
-    for wave in range(waves):
-        due = pending.where(F.pmod(F.xxhash64("url"), waves) == wave)
-        fetched = due.repartition(connections, "url").mapInArrow(fetch, schema)
+    fetch = partial(_fetch_batches, limits=(timeout_seconds, schemes, max_body_bytes))
+    schema = StructType([*wanted.schema, *from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)])
+    location = mirror(F.col("url")) if mirror else F.col("url")
+    for due in _waves(pending, wave_size):
+        dealt = due.repartition(connections, "url").withColumn("location", location)
+        fetched = dealt.mapInArrow(fetch, schema.toNullable())
         responses.append(fetched.withColumn("attempt", F.lit(attempt)), tag=attempt)
 
     stored = responses.read()
     if attempt > 1:
         still_valid = F.col("error_text").isNull() | (F.col("attempt") == attempt)
-        stored = stored.where(still_valid).join(wanted, "url", "left_semi")
-    return stored.drop("attempt")
+        stored = _only_wanted(stored.where(still_valid), wanted.select("url"))
+    return stored.select(F.inline("requests"), *_RESPONSE.names)
+
+
+def _waves(pending: DataFrame, wave_size: int) -> list[DataFrame]:
+    """The requests in one or more waves, each of which reads only its own."""
+    pending, size = checkpoint_measured(pending, rows=F.count("*"))
+    if size["rows"] <= wave_size:
+        return [pending]
+    wave = f"pmod(xxhash64(url), {math.ceil(size['rows'] / wave_size)})"
+    queue = StoredTable(pending.sparkSession, new_work_folder(pending.sparkSession), [wave])
+    queue.replace(pending.repartition(F.expr(wave)))
+    return [queue.read([label]) for label in queue.partitions()]
+
+
+def _only_wanted(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Filter by the shorter list, of the wanted urls or of the others, so that bodies stay put."""
+    rows = F.count("*")
+    wanted, size = checkpoint_measured(wanted, rows=rows)
+    others = responses.select("url").join(wanted, "url", "anti")
+    others, rest = checkpoint_measured(others, rows=rows)
+    if rest["rows"] < size["rows"]:
+        return responses.join(sized_lookup(others, rest["rows"]), "url", "anti")
+    return responses.join(sized_lookup(wanted, size["rows"]), "url", "semi")
 
 
 def body_text() -> Column:
@@ -100,29 +129,41 @@ def body_text() -> Column:
     return F.make_valid_utf8(F.col("body").cast("string"))
 
 
-def _fetch_batches(
-    batches: Iterator[pa.RecordBatch], timeout_seconds: float, schemes: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
+def _fetch_batches(batches: Iterator[pa.RecordBatch], limits: tuple) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _RESPONSES_PER_BATCH):
-            responses = [
-                {
-                    "url": request["url"],
-                    "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-                    **fetch_one(request["location"] or "", timeout_seconds, schemes),
-                }
-                for request in batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()
-            ]
-            yield pa.RecordBatch.from_pylist(responses, _RESPONSE)
-
-
-def fetch_one(location: str, timeout_seconds: float, schemes: Sequence[str]) -> dict[str, Any]:
+        asked, responses, held = batch.drop_columns("location"), [], 0
+        for done, location in enumerate(batch["location"].to_pylist(), start=1):
+            now = datetime.now(UTC).replace(tzinfo=None)
+            responses.append({"fetched_at": now, **fetch_one(location or "", *limits)})
+            held += len(responses[-1].get("body", b""))
+            if held >= _BYTES_PER_BATCH or done == len(batch):
+                answers = pa.RecordBatch.from_pylist(responses, _RESPONSE)
+                columns = asked[done - len(responses) : done].columns + answers.columns
+                yield pa.record_batch(columns, names=asked.column_names + _RESPONSE.names)
+                responses, held = [], 0
+
+
+def fetch_one(
+    location: str,
+    timeout_seconds: float,
+    schemes: Sequence[str],
+    max_body_bytes: int = MAX_BODY_BYTES,
+) -> dict[str, Any]:
     """The fields of one response. Whatever goes wrong with the request becomes ``error_text``."""
+    deadline, body = time.monotonic() + timeout_seconds, bytearray()
     try:
         if urlsplit(location).scheme not in schemes:
             return {"error_text": f"only these schemes are fetched: {', '.join(schemes)}"}
         with urlopen(location, timeout=timeout_seconds) as response:
-            return {"http_status": int(response.status or HTTPStatus.OK), "body": response.read()}
+            while piece := response.read1(_BYTES_PER_READ):
+                body += piece
+                if len(body) > max_body_bytes:
+                    raise ValueError(f"the body has more than {max_body_bytes} bytes")
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"the body took more than {timeout_seconds} seconds")
+            if len(body) < int(response.headers.get("Content-Length", 0)):
+                raise ValueError("the body was cut short")
+            return {"http_status": int(response.status or HTTPStatus.OK), "body": bytes(body)}
     except HTTPError as error:
         return {"http_status": error.code, "error_text": str(error)}
     except (OSError, HTTPException, ValueError) as error:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.shapes import SHAPE_TYPE
 from tallyward.plans.reports.pages import TABLE_IDS
 from tallyward.sources import delimited, polygons, web
-from tallyward.sources.csv import read_csv_table
+from tallyward.sources.csv import read_csv_table, read_quoted_csv, write_quoted_csv
 from tallyward.sources.html import extract_html_tables, read_tables, table_cells
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import SCHEMAS, profile_table, read_table
@@ -38,7 +38,8 @@ def test_csv_round_trip_keeps_awkward_text_and_numbers(spark, tmp_path):
     assert_rows(stored, rows, tolerance=0)
 
 
-def test_random_text_survives_csv(spark, tmp_path):
+@pytest.mark.parametrize("file_format", ["csv", "quoted_csv"])
+def test_random_text_survives_csv(spark, tmp_path, file_format):
     dice = random.Random(12)
     pieces = [
         ",", '"', "\\", "\n", "\r", " ", "\t", "#", "N", "é", "\0", "\x1a", "\N{BYTE ORDER MARK}"
@@ -46,7 +47,7 @@ def test_random_text_survives_csv(spark, tmp_path):
     rows = [
         tuple("".join(dice.choices(pieces, k=dice.randrange(5))) for _ in "ab") for _ in range(3000)
     ]
-    stored = StoredTable(spark, str(tmp_path), file_format="csv")
+    stored = StoredTable(spark, str(tmp_path), file_format=file_format)
     assert_rows(stored.replace(table(spark, "a string, b string", *rows)), rows)
 
 
@@ -59,6 +60,17 @@ def test_csv_is_written_as_statistical_tools_expect(spark, tmp_path):
     assert file.read_text() == 'code,x\n01,Inf\nNA,-Inf\n"",NA\n'
 
 
+def test_a_quoted_file_replaces_the_last_one_and_tells_the_text_na_from_null(spark, tmp_path):
+    path, schema = tmp_path / "out.csv", {"t": "string", "x": "double"}
+    for rows in ([], [("NA", math.inf), (None, None), ("", -math.inf), ('a"b', 0.5)]):
+        write_quoted_csv(table(spark, "t string, x double", *rows), str(path))
+        assert_rows(read_quoted_csv(spark, [str(path)], schema), rows)
+    assert path.read_text() == '"t","x"\n"NA",Inf\nNA,NA\n"",-Inf\n"a""b",0.5\n'
+    with pytest.raises(Exception, match="broken"):
+        write_quoted_csv(spark.range(1).selectExpr("string(raise_error('broken'))"), str(path))
+    assert list(tmp_path.iterdir()) == [path] and path.read_text().endswith("0.5\n")
+
+
 def test_declared_columns_are_found_by_name(spark, tmp_path):
     path = write_files(tmp_path, one='EXTRA,B,A\r\nx,"1,5",01\r\n\r\ny,NA,NA\r\n')
     assert_rows(
@@ -148,6 +160,18 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert record.fields[1] == 'x,"' * 100_000
 
 
+def test_a_file_read_in_pieces_has_the_lines_of_one_read_whole(spark, tmp_path):
+    long = "\N{BYTE ORDER MARK}\r\na;b\r\n" + "".join(f"{n};x\ry\r\n\n" for n in range(3000))
+    path = write_files(tmp_path, long=long, header="a,b", blank="\n\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    in_pieces, whole = (
+        delimited.split_records(delimited.with_layout(read(session, path)), keep_empty_files=True)
+        for read in (delimited.read_line_blocks, delimited.read_text_files)
+    )
+    assert_rows(in_pieces.select(*whole.columns), whole.collect())
+
+
 def test_files_of_different_dialects_stack_under_detected_types(spark, tmp_path):
     path = write_files(
         tmp_path, one="code\tn\trate\n01\t5\t*\n", two="code|rate|n|N\n2|0.5|NA|x\nshort\n"
@@ -284,6 +308,17 @@ def test_a_restarted_crawl_only_fetches_what_is_missing(spark, tmp_path):
     assert_rows(crawl(), [*kept, (urls["b"], b"late", False)])
 
 
+def test_a_crawl_commits_as_many_waves_as_their_size_asks_for(spark):
+    waves = web._waves(spark.range(2500).selectExpr("string(id) AS url"), wave_size=10)
+    assert len(waves) == 250
+
+
+def test_a_body_that_is_too_large_or_too_slow_is_a_failure():
+    address = Path(__file__).as_uri()
+    assert "10 bytes" in web.fetch_one(address, 9, ["file"], max_body_bytes=10)["error_text"]
+    assert "0 seconds" in web.fetch_one(address, 0, ["file"])["error_text"]
+
+
 def test_local_files_are_not_fetched_unless_allowed():
     assert "schemes" in web.fetch_one(Path(__file__).as_uri(), 1, web.WEB_SCHEMES)["error_text"]
 
