@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +16,11 @@ from tallyward.plans.downloads.loads import (
     load_files,
 )
 from tallyward.plans.outputs import Outputs
+from tallyward.runtime import checkpoint
 from tallyward.sources.csv import read_csv_table
-from tallyward.sources.delimited import read_text_files
+from tallyward.sources.delimited import read_line_blocks, read_text_files
 from tallyward.sources.polygons import LAYER_COLUMN, read_polygon_layer
-from tallyward.sources.tables import SCHEMAS, conform
-from tallyward.sources.web import body_text, fetch_documents
+from tallyward.sources.tables import SCHEMAS, conform, schema_for
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +48,8 @@ COVERAGE_PROPERTIES = {
 
 def import_person_extract(spark: SparkSession, paths: Paths) -> DataFrame:
     """``persons`` from a microdata extract in CSV, with ids that are unique across the years."""
-    declared = {name: dtype for name, dtype in SCHEMAS["persons"].items() if name != "person_id"}
+    schema = schema_for("persons", map(str.lower, read_csv_table(spark, paths).columns))
+    declared = {name: dtype for name, dtype in schema.items() if name != "person_id"}
     declared["year"] = declared.pop("survey_year")
     household = F.col("year").cast("bigint") * _HOUSEHOLDS_PER_YEAR + F.col("serial")
     persons = read_csv_table(spark, paths, declared).withColumns(
@@ -59,7 +59,7 @@ def import_person_extract(spark: SparkSession, paths: Paths) -> DataFrame:
             "person_id": household * _PERSONS_PER_HOUSEHOLD + F.col("pernum"),
         }
     )
-    return conform(persons, SCHEMAS["persons"], "the extract")
+    return conform(persons, schema, "the extract")
 
 
 def import_census_export(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -76,40 +76,27 @@ def import_gazetteer(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def import_downloads(spark: SparkSession, paths: Paths) -> DataFrame:
     """``raw_files`` from files named ``<dataset>_<year>...``, as in ``career_2021.txt``."""
+    downloads = _identified(read_text_files(spark, paths))
+    return conform(downloads, SCHEMAS["raw_files"], "the downloads")
+
+
+def _identified(files: DataFrame) -> DataFrame:
     name_parts = r"(?:\A|/)([a-z_]+)_([0-9]{4})[^/]*\z"
     misnamed = F.raise_error(F.concat(F.lit("not named <dataset>_<year>: "), "file_name"))
     dataset = F.nullif(F.regexp_extract("file_name", name_parts, 1), F.lit(""))
-    downloads = read_text_files(spark, paths).withColumns(
+    return files.withColumns(
         {
             "file_id": F.xxhash64("file_name", "fetched_at"),
             "dataset": F.coalesce(dataset, misnamed),
-            "file_year": F.regexp_extract("file_name", name_parts, 2),
+            "file_year": F.regexp_extract("file_name", name_parts, 2).try_cast("int"),
         }
     )
-    return conform(downloads, SCHEMAS["raw_files"], "the downloads")
-
-
-def fetch_downloads(requests: DataFrame, store_path: str, **options: Any) -> DataFrame:
-    """``raw_files`` from the web, given each file's ``url``, ``dataset`` and ``file_year``.
-
-    A failed download has a null body, and is tried again by the next call. ``options`` go to
-    :func:`~tallyward.sources.web.fetch_documents`.
-    """
-    responses = fetch_documents(requests, store_path, **options)
-    downloads = responses.join(requests.distinct(), "url").withColumns(
-        {
-            "file_id": F.xxhash64("url", "dataset", "file_year", "fetched_at"),
-            "file_name": F.col("url"),
-            "body": body_text(),
-        }
-    )
-    return conform(downloads, SCHEMAS["raw_files"], "the downloads")
 
 
 def import_enrollment(spark: SparkSession, paths: Paths) -> DataFrame:
     """``enrollment`` from yearly downloads, named as for :func:`import_downloads`."""
     layout = replace(ENROLLMENT_FILES, from_file=("file_year", "fetched_at"))
-    return _import_school_files(import_downloads(spark, paths), layout)
+    return _import_school_files(spark, paths, layout)
 
 
 def import_absenteeism(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -117,14 +104,15 @@ def import_absenteeism(spark: SparkSession, paths: Paths) -> DataFrame:
     names = {"DistrictName": ("district_name", "string"), "SchoolName": ("school_name", "string")}
     columns = {**ABSENTEEISM_FILES.columns, **names}
     layout = replace(ABSENTEEISM_FILES, columns=columns, from_file=("fetched_at",))
-    return _import_school_files(import_downloads(spark, paths), layout)
+    return _import_school_files(spark, paths, layout)
 
 
-def _import_school_files(downloads: DataFrame, layout: FileLayout) -> DataFrame:
-    outputs = Outputs(downloads.sparkSession)
-    rows = load_files(downloads, layout, outputs).withColumnRenamed("fetched_at", "loaded_at")
-    for unit in ("files", "lines"):
-        set_aside = outputs.table(f"set_aside/{layout.dataset}_{unit}")
+def _import_school_files(spark: SparkSession, paths: Paths, layout: FileLayout) -> DataFrame:
+    outputs = Outputs(spark)
+    blocks = checkpoint(_identified(read_line_blocks(spark, paths)))
+    rows = load_files(blocks, layout, outputs).withColumnRenamed("fetched_at", "loaded_at")
+    for unit, path in (("files", layout.rejected_path), ("lines", layout.bad_lines_path)):
+        set_aside = outputs.table(path)
         if count := set_aside.read().count():
             log.warning("%d %s were set aside in %s", count, unit, *set_aside.folders())
     return conform(rows, SCHEMAS[layout.dataset], "the downloads")

@@ -1,7 +1,9 @@
 """Loading downloads into stored tables, with everything that was left out set aside."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,10 @@ from tallyward.runtime import checkpoint, collect_bounded, evaluate_once, run_to
 from tallyward.sources import delimited
 from tallyward.sources.tables import GRADE_COLUMNS, conform
 
+log = logging.getLogger(__name__)
+
 DASHBOARD_DATASETS = ("graduation", "career", "census_rates")
+DETECTED_COLUMNS = "checks/detected_columns"
 
 # Codes and counts have at most this many digits; anything longer is not a number.
 MAX_DIGITS = 9
@@ -34,6 +39,18 @@ class FileLayout:
     header_style: HeaderStyle | None = None
     header_aliases: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def table_path(self) -> str:
+        return f"intermediate/{self.dataset}_files"
+
+    @property
+    def rejected_path(self) -> str:
+        return f"set_aside/{self.dataset}_files"
+
+    @property
+    def bad_lines_path(self) -> str:
+        return f"set_aside/{self.dataset}_lines"
+
 
 ENROLLMENT_FILES = FileLayout(
     dataset="enrollment",
@@ -92,26 +109,27 @@ def describe_files(downloads: DataFrame) -> DataFrame:
 def load_files(downloads: DataFrame, layout: FileLayout, outputs: Outputs) -> DataFrame:
     """Stack the good lines of one dataset's files into a stored table, and return that table.
 
-    Each year in the downloads replaces its stored year. Rejected files and bad lines are set aside
-    with their reasons.
+    Rejected files and bad lines are set aside with their reasons. A download replaces only what is
+    stored under its own ``file_id``, so files may arrive in any deliveries, and more than once.
     """
-    files = _files_of(downloads, layout.dataset)
+    delivered = downloads.where(F.col("dataset") == layout.dataset).select("file_id")
+    files = files_of(downloads, layout.dataset)
     if layout.header_style:
         files = delimited.restyle_header(files, layout.header_style, layout.header_aliases)
     lacking = F.array_except(F.lit(list(layout.required)), F.coalesce("header", F.array()))
     files = evaluate_once(files, "lacking", F.array_join(lacking, ", "))
-    table = outputs.table(
-        f"intermediate/{layout.dataset}_files", partition_by=[layout.partition_by]
-    )
+    table = outputs.table(layout.table_path, partition_by=[layout.partition_by])
     stored, _ = run_together(
         outputs.spark,
-        lambda: table.replace_partitions(_records(files.where("lacking = ''"), layout)),
-        lambda: _set_aside(files, layout.dataset, outputs),
+        lambda: table.replace_keys(_records(files.where("lacking = ''"), layout), delivered),
+        lambda: _set_aside(files, delivered, layout, outputs),
     )
     return stored
 
 
-def _set_aside(files: DataFrame, dataset: str, outputs: Outputs) -> None:
+def _set_aside(
+    files: DataFrame, delivered: DataFrame, layout: FileLayout, outputs: Outputs
+) -> None:
     """Store the files that are ``lacking`` a column and the others' bad lines, from one scan."""
     accepted = F.col("lacking") == ""
     opens_file = F.expr("line_no IS NULL OR line_no = 1")
@@ -124,8 +142,10 @@ def _set_aside(files: DataFrame, dataset: str, outputs: Outputs) -> None:
         "file_id", "file_name", "'lacks the columns ' || lacking AS reason"
     )
     bad_lines = _bad_lines(left_out.where(accepted))
-    outputs.replace_all(
-        {f"set_aside/{dataset}_files": rejected, f"set_aside/{dataset}_lines": bad_lines}
+    run_together(
+        outputs.spark,
+        partial(outputs.table(layout.rejected_path).replace_keys, rejected, delivered),
+        partial(outputs.table(layout.bad_lines_path).replace_keys, bad_lines, delivered),
     )
 
 
@@ -139,26 +159,41 @@ def _records(files: DataFrame, layout: FileLayout) -> DataFrame:
 
 
 def load_undeclared_files(
-    downloads: DataFrame, outputs: Outputs, datasets: Sequence[str] = DASHBOARD_DATASETS
+    downloads: DataFrame,
+    outputs: Outputs,
+    datasets: Sequence[str] = DASHBOARD_DATASETS,
+    max_columns: int = delimited.MAX_COLUMNS,
 ) -> DataFrame:
-    """Store one table per dataset under detected names and types, and return what was detected."""
-    files = delimited.restyle_header(_files_of(downloads, *datasets), "dotted")
-    detected = checkpoint(delimited.detect_column_types(files, ["dataset"]))
-    columns = collect_bounded(detected, delimited.MAX_COLUMNS, "columns")
-    tables = {
-        f"intermediate/{dataset}_files": delimited.typed_records(
-            files.where(F.col("dataset") == dataset),
-            [column for column in columns if column.dataset == dataset],
-            keep=["file_id", "line_no"],
-        )
-        for dataset in datasets
-    }
+    """Store one table per dataset under detected names and types, and return what was detected.
+
+    Types depend on all files, so the tables are replaced whole. ``file#`` and ``line#`` say where a
+    row comes from. A dataset with over ``max_columns`` names, which usually means missing headers,
+    is an error, raised after the others and ``DETECTED_COLUMNS`` have been stored.
+    """
+    files = delimited.restyle_header(files_of(downloads, *datasets), "dotted")
+    detected = outputs.replace(DETECTED_COLUMNS, delimited.detect_column_types(files, ["dataset"]))
+
+    def store(dataset: str) -> None:
+        own = F.col("dataset") == dataset
+        columns = collect_bounded(detected.where(own), max_columns, f"columns in {dataset}")
+        for column in columns:
+            if (column.column_type, column.stored_as) == ("integer", "string"):
+                log.warning("%s of %s is too long for a number type", column.column_name, dataset)
+        origin = {"file_id": "file#", "line_no": "line#"}
+        rows = delimited.typed_records(files.where(own), columns, keep=origin)
+        outputs.replace(f"intermediate/{dataset}_files", rows)
+
     bad_lines = _bad_lines(delimited.check_lines(files))
-    outputs.replace_all({**tables, "set_aside/dashboard_lines": bad_lines})
-    return detected.drop("max_length", "usual_place")
+    run_together(
+        outputs.spark,
+        partial(outputs.replace, "set_aside/dashboard_lines", bad_lines),
+        *[partial(store, dataset) for dataset in datasets],
+    )
+    return detected.drop("stored_as", "usual_place")
 
 
-def _files_of(downloads: DataFrame, *datasets: str) -> DataFrame:
+def files_of(downloads: DataFrame, *datasets: str) -> DataFrame:
+    """The downloads of some datasets, cut into blocks of lines that know their layout."""
     return delimited.with_layout(downloads.where(F.col("dataset").isin(*datasets)))
 
 

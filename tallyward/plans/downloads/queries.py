@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.columns import drop_columns
-from tallyward.plans.downloads import loads
+from tallyward.plans.downloads import loads, readiness
 from tallyward.plans.outputs import Outputs
 from tallyward.sources.tables import read_table
 
@@ -36,3 +36,8 @@ def dashboard_files_load(
     """Store the graduation, career and census-rate downloads, and list their detected columns."""
     downloads = read_table(spark, data_dir, "raw_files")
     return loads.load_undeclared_files(downloads, Outputs(spark, output_dir))
+
+
+def college_readiness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graduation and career-readiness rates per county, each student group against all students."""
+    return readiness.college_readiness_gaps(read_table(spark, data_dir, "raw_files"))

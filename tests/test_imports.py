@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from tallyward.plans.broadband.speeds import CONSUMER_LAYER, mean_speeds
-from tallyward.plans.downloads import imports
+from tallyward.plans.downloads import imports, jobs
 from tallyward.plans.schools.absence import absenteeism_panel
 from tallyward.sources.tables import SCHEMAS
 from tests.geometry import box
@@ -53,7 +53,7 @@ def test_fetched_downloads_keep_failures_and_survive_bad_bytes(spark, tmp_path):
     (tmp_path / "2020").write_bytes(b"name\nPe\xf1a")
     rows = [((tmp_path / str(year)).as_uri(), "career", year) for year in (2020, 2021)]
     requests = table(spark, "url string, dataset string, file_year int", *rows)
-    downloads = imports.fetch_downloads(requests, f"{tmp_path}/store", schemes=["file"])
+    downloads = jobs.fetch_downloads(requests, f"{tmp_path}/store", schemes=["file"])
     expected = [(2020, "name\nPe\N{REPLACEMENT CHARACTER}a"), (2021, None)]
     assert_rows(downloads.select("file_year", "body"), expected)
 
