@@ -24,6 +24,7 @@ TABLE_IDS = {
 URL_TEMPLATE = "https://reports.example/homeless?cds={cds}&agglevel={agg_level}&year={school_year}"
 PUBLISHED_YEARS = ("2016-17", "2017-18", "2018-19", "2020-21", "2022-23")
 HTTP_OK = 200
+NO_DATA = "no data in the"
 
 
 def report_cells(fetches: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def read_pages(fetches: DataFrame) -> DataFrame:
         *identity, failure.alias("failure"), F.when(status == HTTP_OK, F.col("html")).alias("html")
     )
     incomplete = case_when(
-        [(first_data_cell(kind).isNull(), f"no data in the {kind} table") for kind in TABLE_IDS]
+        [(first_data_cell(kind).isNull(), f"{NO_DATA} {kind} table") for kind in TABLE_IDS]
     )
     return extract_html_tables(spread(bodies), "html", TABLE_IDS).select(
         *identity,
@@ -94,6 +95,16 @@ def state_and_counties(spark: SparkSession, settings: Settings = DEFAULTS) -> Da
     )
 
 
+def report_areas(enrollment: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The state, the counties, and the districts and schools that have any enrollment."""
+    code = F.col("cds_code")
+    own_areas = F.create_map(
+        F.lit("district"), code.substr(1, DISTRICT_DIGITS), F.lit("school"), code
+    )
+    local = enrollment.select(F.explode(own_areas).alias("agg_level", "cds")).distinct()
+    return state_and_counties(enrollment.sparkSession, settings).unionByName(local)
+
+
 def report_requests(
     enrollment: DataFrame,
     fetches: DataFrame,
@@ -102,12 +113,6 @@ def report_requests(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Every report to request, with its ``fetch_state`` so far: done, failed or pending."""
-    code = F.col("cds_code")
-    own_areas = F.create_map(
-        F.lit("district"), code.substr(1, DISTRICT_DIGITS), F.lit("school"), code
-    )
-    local = enrollment.select(F.explode(own_areas).alias("agg_level", "cds")).distinct()
-    areas = state_and_counties(enrollment.sparkSession, settings).unionByName(local)
     history = fetches.groupBy(*REPORT_KEY).agg(
         F.count("*").alias("attempts"),
         F.count(F.when(F.col("http_status") == HTTP_OK, F.col("html"))).alias("answers"),
@@ -116,7 +121,7 @@ def report_requests(
         [(F.col("answers") > 0, "done"), (F.col("attempts") > 0, "failed")], "pending"
     )
     return (
-        request_grid(areas, template, school_year=school_years)
+        request_grid(report_areas(enrollment, settings), template, school_year=school_years)
         .join(history, list(REPORT_KEY), "left")
         .select(
             *REPORT_KEY,

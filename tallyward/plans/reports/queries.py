@@ -44,10 +44,9 @@ def dwelling_shares(
 ) -> DataFrame:
     """Where homeless students live, per county and race, as published. Stored as CSV."""
     county_pages = counts.read_county_pages(read_table(spark, data_dir, "report_pages"), settings)
-    shares = checkpoint(counts.dwelling_shares(county_pages, settings))
-    # The rows are not read back, since CSV cannot tell a published "NA" from a missing cell.
-    Outputs(spark, output_dir).replace(jobs.DWELLING_SHARES, shares, file_format="csv")
-    return shares
+    shares = counts.dwelling_shares(county_pages, settings)
+    outputs = Outputs(spark, output_dir)
+    return outputs.replace(jobs.DWELLING_SHARES, shares, file_format="quoted_csv")
 
 
 def homeless_counts_panel(
