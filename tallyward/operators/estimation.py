@@ -8,7 +8,8 @@ v = weight * x and n the size of the *whole* sample, whatever the group:
     ratio  R = sum(z) / sum(v)  variance n / (n - 1) * sum((z - R * v)^2) / sum(v)^2
 
 Both follow from a handful of sums, the *moments*. Moments add up across partitions, groups and
-stream batches, so person rows are read once and are never shuffled.
+stream batches, so estimation shuffles only sums. The sample sizes take one more scan, of nothing
+but the columns that tell the samples apart.
 """
 
 from collections.abc import Callable, Sequence

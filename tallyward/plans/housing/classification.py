@@ -1,8 +1,9 @@
 """Who is *doubled up*: poor, and living in a household that they would not normally share.
 
 Flags are booleans under three-valued logic, so a rule that cannot be decided gives null and never
-"no". Only the heads of standard rented homes are shuffled, to find each area's rent. Everything
-else is a projection of the person rows.
+"no". One scan finds each area's rent from the heads of standard rented homes, and a second joins
+the rents to the persons. Up to a million areas are broadcast. Beyond that the join shuffles
+persons, but for estimates only those whose status can depend on the rent.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,12 @@ from tallyward.operators.columns import derive_columns, filter_rows
 from tallyward.operators.distributions import weighted_median
 from tallyward.operators.joins import join_left
 from tallyward.plans.settings import DEFAULTS, Settings
-from tallyward.runtime import broadcast_if_small
+from tallyward.runtime import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    checkpoint_measured,
+    sized_lookup,
+)
 
 AREA = ("survey_year", "statefip", "puma")
 
@@ -89,7 +95,7 @@ def area_median_rent(persons: DataFrame) -> DataFrame:
 
 
 def rent_lookup(persons: DataFrame) -> DataFrame:
-    """The area rents, computed now, and ready to be joined to persons without shuffling them."""
+    """The area rents, computed now, and broadcast in joins if they are few enough."""
     return broadcast_if_small(area_median_rent(persons).select(*AREA, "amgr"))
 
 
@@ -174,3 +180,20 @@ def classify_doubled_up(
         .selectExpr("*", *[f"int({rule}) AS {flag}" for flag, rule in flags.items()])
         .drop("is_poor")
     )
+
+
+def classify_for_estimates(
+    persons: DataFrame, settings: Settings = DEFAULTS, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """:func:`classify_doubled_up` without ``poor``, which lets most persons stay where they lie.
+
+    A person in no category is not doubled up, whatever the rent. Where the rents are too many to
+    broadcast, such persons skip the join, and their adjusted poverty ratios stay unknown.
+    """
+    rents, size = checkpoint_measured(area_median_rent(persons), rows=F.count("*"))
+    lookup = sized_lookup(rents, size["rows"], max_broadcast_rows)
+    classified = classify_doubled_up(persons, settings, lookup)
+    if size["rows"] > max_broadcast_rows:
+        settled = classify_doubled_up(persons, settings, rents.limit(0)).where("NOT in_category")
+        classified = classified.where("in_category IS NOT FALSE").unionByName(settled)
+    return classified.drop("poor")

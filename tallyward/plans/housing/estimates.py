@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions import divide, finite_or_null, strip_pattern, sum_or_zero
-from tallyward.operators.aggregates import group_sum, with_total_rows
+from tallyward.operators.aggregates import group_sum, pick_per_key, with_total_rows
 from tallyward.operators.estimation import (
     SurveyDesign,
     merged_moments,
@@ -24,10 +24,11 @@ from tallyward.operators.estimation import (
     total_estimate,
 )
 from tallyward.operators.reshape import pivot_longer
+from tallyward.operators.shares import with_group_summary
 from tallyward.plans.housing.classification import (
     CATEGORY_FLAGS,
     SCHOOL_AGES,
-    classify_doubled_up,
+    classify_for_estimates,
     demographic_groups,
     is_poor,
     overcrowding,
@@ -44,18 +45,30 @@ UNIDENTIFIED_COUNTY = 0
 
 
 def person_design(persons: DataFrame) -> SurveyDesign:
-    """The microdata with its person and replicate weights."""
-    return survey_design(persons, "perwt", ["survey_year"], REPLICATE_WEIGHTS)
+    """The microdata with its person weights, and its replicate weights if it has them."""
+    replicates = [name for name in REPLICATE_WEIGHTS if name in persons.columns]
+    return survey_design(persons, "perwt", ["survey_year"], replicates)
 
 
 def classified_design(persons: DataFrame, settings: Settings = DEFAULTS) -> SurveyDesign:
     """The microdata with its weights and every person's classification."""
-    return person_design(persons).transform(lambda rows: classify_doubled_up(rows, settings))
+    return person_design(persons).transform(lambda rows: classify_for_estimates(rows, settings))
 
 
-def label_geography(df: DataFrame, counties: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """Add ``county``, the short name of ``countyfip`` in the gazetteer."""
-    names = counties.select("countyfip", strip_pattern("county_name", " County").alias("county"))
+def short_county_name() -> Column:
+    return strip_pattern("county_name", " County").alias("county")
+
+
+def label_geography(
+    df: DataFrame, counties: DataFrame, keep_unmatched: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add ``county``, the short name of ``countyfip`` in the gazetteer.
+
+    A code that several states use gets its name in the state of the ``settings``.
+    """
+    is_own = F.col("state_name").eqNullSafe(settings.state_name).alias("is_own")
+    names = counties.select("countyfip", short_county_name(), is_own)
+    names = pick_per_key(names, ["countyfip"], ["is_own", "county"]).drop("is_own")
     return df.join(names, "countyfip", "left" if keep_unmatched else "inner")
 
 
@@ -63,11 +76,15 @@ def _doubled_up_student() -> Column:
     return F.col("doubledup") * F.col("student_aged")
 
 
-def county_moments(design: SurveyDesign) -> DataFrame:
-    """The sums per year, county and race from which the counts and both multipliers follow."""
-    by = ["survey_year", "countyfip", "race_comb"]
+def county_moments(design: SurveyDesign, county: Sequence[str] = ("countyfip",)) -> DataFrame:
+    """The sums per year, county and race from which the counts and both multipliers follow.
+
+    The design has to hold whole samples, whose sizes ``n`` are then the sums of the groups' sizes.
+    """
+    by = ["survey_year", *county, "race_comb"]
     moments = survey_moments(design.rows, by, design.weight, "doubledup", _doubled_up_student())
-    return design.with_sizes(moments)
+    sizes = {"n": F.sum("sample_size")}
+    return with_group_summary(moments, ["survey_year"], sizes, small_groups=True)
 
 
 def doubled_up_counts(
@@ -79,16 +96,21 @@ def doubled_up_counts(
     """
     by = ["survey_year", "n", "race_comb"]
     groups = with_total_rows(moments, by, {"countyfip": None}, merged_moments(moments))
-    statewide = F.col("countyfip").isNull()
-    named = (F.col("countyfip") != UNIDENTIFIED_COUNTY) & F.col("county").isNotNull()
     return (
-        label_geography(groups.withColumns(total_estimate("total")), counties, keep_unmatched=True)
-        .where(statewide | (named & (F.col("total") != 0)))
-        .withColumn("county", F.when(statewide, settings.state_name).otherwise(F.col("county")))
+        label_geography(groups.withColumns(total_estimate("total")), counties, True, settings)
+        .transform(reportable_rows, F.lit(settings.state_name))
         .select("survey_year", "countyfip", "county", "race_comb", "total", "total_se")
     )
 
 
+def reportable_rows(totals: DataFrame, state_name: Column) -> DataFrame:
+    """The state rows, named, and the rows of named counties whose ``total`` is not 0."""
+    statewide = F.col("countyfip").isNull()
+    named = (F.col("countyfip") != UNIDENTIFIED_COUNTY) & F.col("county").isNotNull()
+    kept = totals.where(statewide | (named & (F.col("total") != 0)))
+    return kept.withColumn("county", F.when(statewide, state_name).otherwise(F.col("county")))
+
+
 def student_multipliers(moments: DataFrame) -> DataFrame:
     """Per year and race, doubled-up people for each doubled-up person of school age."""
     statewide = moments.groupBy("survey_year", "n", "race_comb").agg(*merged_moments(moments))
@@ -163,11 +185,13 @@ def overcrowding_rate(design: SurveyDesign) -> DataFrame:
     return rates.withColumn("rate", finite_or_null("rate"))
 
 
-def doubled_up_children(design: SurveyDesign, counties: DataFrame) -> DataFrame:
+def doubled_up_children(
+    design: SurveyDesign, counties: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Doubled-up school-age children per county. Unclassified ones count as not doubled up."""
     children = survey_domain(design, F.col("age").between(*SCHOOL_AGES))
     totals = survey_total(children, ["countyfip"], "doubledup", skip_nulls=True)
-    return label_geography(totals, counties, keep_unmatched=True).select(
+    return label_geography(totals, counties, keep_unmatched=True, settings=settings).select(
         "survey_year",
         "countyfip",
         "county",

@@ -27,7 +27,7 @@ def rake_person_weights(
     total, so they can always be met. Persons outside those pairs get no weight.
     """
     sample = persons.where((F.col("survey_year") == settings.survey_year) & (F.col("perwt") > 0))
-    sample = label_geography(demographic_groups(sample), counties)
+    sample = label_geography(demographic_groups(sample), counties, settings=settings)
     pair = ["county", "race_comb"]
     census = population.where("total > 0").withColumnRenamed("race", "race_comb")
     pairs = broadcast_if_small(census.join(sample.select(*pair).distinct(), pair))

@@ -12,7 +12,7 @@ from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports import counts
 from tallyward.plans.settings import DEFAULTS, Settings
 from tallyward.runtime import checkpoint, run_together, small_table
-from tallyward.sources.tables import read_table, read_tables
+from tallyward.sources.tables import REPLICATE_WEIGHTS, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,8 @@ def classify_doubled_up(
     """Whether each person is doubled up and why, with their race group and school age."""
     described = ["person_id", "survey_year", "race_comb", "student_aged"]
     flags = ["poor", *classification.CATEGORY_FLAGS, "doubledup"]
-    return _classified(spark, data_dir, settings).rows.select(*described, *flags)
+    persons = read_table(spark, data_dir, "persons").drop(*REPLICATE_WEIGHTS)
+    return classification.classify_doubled_up(persons, settings).select(*described, *flags)
 
 
 def weighted_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def doubled_up_children(
 ) -> DataFrame:
     """Doubled-up school-age children per county, with 90 percent margins of error."""
     counties = read_table(spark, data_dir, "counties")
-    return estimates.doubled_up_children(_classified(spark, data_dir, settings), counties)
+    return estimates.doubled_up_children(_classified(spark, data_dir, settings), counties, settings)
 
 
 def doubled_up_by_category(
@@ -226,10 +227,11 @@ def estimate_with_county_multipliers(
 ) -> DataFrame:
     """How the homeless estimate moves when a county's own multiplier replaces the state's."""
     moments, students, counties = _estimate_inputs(spark, data_dir, settings)
+    by_county = estimates.county_multipliers(moments)
     return homelessness.estimate_with_county_multipliers(
         homelessness.tidy_student_counts(students),
         estimates.student_multipliers(moments),
-        estimates.label_geography(estimates.county_multipliers(moments), counties),
+        estimates.label_geography(by_county, counties, settings=settings),
         settings,
     )
 
@@ -247,6 +249,21 @@ def housing_release_run(
     return release.summarize_release(spark, folder)
 
 
+def release_files_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export the housing release as six CSV files at fixed paths, and total up what they hold.
+
+    The files go to ``export`` in the output folder. They are exported twice, so that the totals are
+    those of files which have replaced earlier ones.
+    """
+    folder = Outputs(spark, output_dir).folder
+    release.run_release(spark, data_dir, folder, settings)
+    for _ in range(2):
+        schemas = release.export_release(spark, folder, f"{folder}/export")
+    return release.summarize_export(spark, f"{folder}/export", schemas)
+
+
 def _classified(spark: SparkSession, data_dir: str, settings: Settings) -> SurveyDesign:
     return estimates.classified_design(read_table(spark, data_dir, "persons"), settings)
 

@@ -1,5 +1,6 @@
 """The classification rules one by one, the steps of the estimate, and the resumable release."""
 
+import csv
 import math
 from dataclasses import replace
 from datetime import datetime
@@ -7,13 +8,16 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.plans.housing import classification, estimates, homelessness, queries, release
 from tallyward.plans.housing.links import household_link_check
+from tallyward.plans.housing.national import run_national_job
+from tallyward.plans.outputs import Outputs
 from tallyward.plans.settings import DEFAULTS
 from tallyward.plans.statements import statement
 from tallyward.sources.store import StoredTable
-from tallyward.sources.tables import SCHEMAS, read_table
+from tallyward.sources.tables import REPLICATE_WEIGHTS, SCHEMAS, read_table
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -21,6 +25,7 @@ from tests.support import (
     input_table,
     physical_plan,
     report_page,
+    sql_totals,
     table,
 )
 
@@ -231,6 +236,11 @@ def test_multipliers_of_several_years_are_refused(spark):
         estimate(spark, [], [("Elm", "White", 4000)], twice, []).collect()
 
 
+def test_a_county_and_race_given_twice_is_refused(spark):
+    with pytest.raises(Exception, match="population has a key twice"):
+        estimate(spark, [], [("Elm", "White", 4000)] * 2, [("White", 8.0, 0.5)], []).collect()
+
+
 def test_only_an_aapi_count_of_zero_is_taken_as_missing(spark):
     columns = [*homelessness.STUDENT_AAPI_PARTS, *homelessness.STUDENT_COLUMNS.values()]
     schema = "agg_level string, cds string, county string, " + ", ".join(
@@ -300,3 +310,54 @@ def test_a_release_with_a_missing_input_writes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="counties"):
         release.run_release(spark, str(tmp_path), f"{tmp_path}/release")
     assert not (tmp_path / "release").exists()
+
+
+def test_an_export_is_six_plain_files_with_the_rows_of_the_release(spark, rough_dir, tmp_path):
+    totals = queries.release_files_export(spark, rough_dir, str(tmp_path)).collect()
+    folder = tmp_path / "export"
+    files = [str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file()]
+    assert sorted(files) == sorted(release.EXPORT_FILES.values())
+    for result, file in release.EXPORT_FILES.items():
+        dropped = "EXCLUDE (estimated_total_se, doubledup_se)" if result == release.ESTIMATE else ""
+        sql = f"SELECT * {dropped} FROM ({statement(Path(result).name)})"
+        own = [row[1:] for row in totals if row.file_path == file]
+        assert_rows(own, sql_totals(sql, rough_dir))
+    with (folder / release.EXPORT_FILES[release.ESTIMATE]).open(encoding="utf-8") as estimates_file:
+        _, *keys = [row[:2] for row in csv.reader(estimates_file)]
+    assert keys == sorted(keys)
+
+
+def test_only_replicate_estimates_need_replicate_weights(spark, tmp_path):
+    persons = read_table(spark, data_dir("sf0.001"), "persons").drop(*REPLICATE_WEIGHTS)
+    persons.write.parquet(f"{tmp_path}/persons.parquet")
+    multipliers = queries.student_multipliers(spark, str(tmp_path))
+    assert_matches_sql(multipliers, statement("student_multipliers"), data_dir("sf0.001"))
+    with pytest.raises(ValueError, match="needs replicate weights"):
+        queries.replicate_totals(spark, str(tmp_path))
+
+
+def test_states_that_share_county_codes_keep_their_own_rows_and_names(spark):
+    folder = data_dir("sf0.01")
+    persons, counties = (read_table(spark, folder, name) for name in ("persons", "counties"))
+    twin = {"statefip": F.lit(8), "state_name": F.lit("Zed")}
+    renamed = counties.withColumns({**twin, "county_name": F.concat(F.lit("Zed "), "county_name")})
+    extract = persons.union(persons.withColumn("statefip", F.lit(8)))
+    gazetteer = counties.union(renamed)
+    own_names = estimates.label_geography(counties.select("countyfip"), gazetteer)
+    assert_matches_sql(own_names, statement("county_names"), folder)
+
+    # Doubling the sample turns the variance (n * S - T^2) / (n - 1) into one with 2n for n.
+    expected = f"""
+        SELECT survey_year, 8 AS statefip, c.countyfip,
+            if(c.countyfip IS NULL, 'Zed', 'Zed ' || county) AS county, race_comb, c.total,
+            sqrt((2 * (n - 1) * c.total_se ** 2 + c.total ** 2) / (2 * n - 1)) AS total_se,
+            mult, mult_se * sqrt(2 * (n - 1) / (2 * n - 1)) AS mult_se
+        FROM ({statement("doubled_up_counts")}) AS c
+        JOIN ({statement("doubled_up_estimates")}) AS e USING (survey_year, race_comb)
+        JOIN (SELECT survey_year, count(*) AS n FROM persons GROUP BY ALL) USING (survey_year)
+        WHERE c.countyfip IS NOT DISTINCT FROM e.countyfip"""
+    second = run_national_job(extract, gazetteer, Outputs(spark), states=[8])
+    assert_matches_sql(second, expected, folder, tolerance=1e-7)
+    assert run_national_job(extract, gazetteer, Outputs(spark)).count() == 2 * second.count()
+    with pytest.raises(ValueError, match="rentgrs"):
+        run_national_job(extract.drop("rentgrs"), gazetteer, Outputs(spark))
