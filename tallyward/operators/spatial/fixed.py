@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.projections import WEB_MERCATOR, CoordinateSystem
-from tallyward.operators.spatial.layers import reproject_layer, usable_features
+from tallyward.operators.spatial.layers import grid_cells, reproject_layer, usable_features
 from tallyward.operators.spatial.tiling import MeasuredShapes
 from tallyward.runtime import broadcast_if_small
 
@@ -30,18 +30,10 @@ class FixedLayer:
         if features.count() < SMALL_BATCH_SHARE * self._shapes.count:
             batch = self._measured(features.select("srid", "geom"))
             size = max(self._shapes.tile_size, batch.tile_size)
-            reached = broadcast_if_small(_cells(batch.rows, size).distinct())
-            wanted = _cells(rows, size, "_row").join(reached, reached.columns, "left_semi")
+            reached = broadcast_if_small(grid_cells(batch.rows, size).distinct())
+            wanted = grid_cells(rows, size, "_row").join(reached, reached.columns, "left_semi")
             rows = rows.join(broadcast_if_small(wanted.select("_row").distinct()), "_row")
         return rows.select(*self._columns)
 
     def _measured(self, layer: DataFrame) -> MeasuredShapes:
         return MeasuredShapes.of(reproject_layer(usable_features(layer, self._plane), self._plane))
-
-
-def _cells(boxes: DataFrame, size: int, *keep: str) -> DataFrame:
-    """One row per box and grid cell that it overlaps or touches."""
-    for axis in "xy":
-        span = f"sequence(floor(min_{axis} / {size}), floor(max_{axis} / {size}))"
-        boxes = boxes.withColumn(f"_cell_{axis}", F.explode(F.expr(span)))
-    return boxes.select(*keep, "_cell_x", "_cell_y")

@@ -10,6 +10,8 @@ from tallyward.functions.hashing import fingerprint
 from tallyward.functions.projections import KNOWN_SYSTEMS, LON_LAT, CoordinateSystem, reproject
 from tallyward.functions.shapes import bounds, has_shape, planar_area
 
+CELL = ("_cell_x", "_cell_y")
+
 
 def reproject_layer(
     layer: DataFrame, to: CoordinateSystem, known: Sequence[CoordinateSystem] = KNOWN_SYSTEMS
@@ -33,6 +35,14 @@ def with_bounds(layer: DataFrame) -> DataFrame:
     return layer.withColumns(bounds("geom"))
 
 
+def grid_cells(boxes: DataFrame, size: int, *keep: str) -> DataFrame:
+    """One row per box and ``CELL`` of a square grid that it overlaps or touches."""
+    for cell, axis in zip(CELL, "xy", strict=True):
+        span = f"sequence(floor(min_{axis} / {size}), floor(max_{axis} / {size}))"
+        boxes = boxes.withColumn(cell, F.explode(F.expr(span)))
+    return boxes.select(*keep, *CELL)
+
+
 def with_area(layer: DataFrame, name: str = "area") -> DataFrame:
     """Add each shape's planar area. A shape in degrees has none, and fails the job."""
     in_degrees = (F.col("srid") == LON_LAT.srid) & F.col("geom").isNotNull()

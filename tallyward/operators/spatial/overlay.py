@@ -4,6 +4,7 @@ Features without a usable shape take no part. Borders belong to their shapes, so
 merely touch intersect, with an area of 0.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Literal
@@ -20,14 +21,32 @@ from tallyward.functions.shapes import BOUNDS, SHAPE_TYPE, planar_area
 from tallyward.operators.aggregates import weighted_mean
 from tallyward.operators.joins import join_inner
 from tallyward.operators.spatial.batches import boxes_of, map_slices
-from tallyward.operators.spatial.layers import distinct_shapes, keyed_attributes
+from tallyward.operators.spatial.layers import (
+    CELL,
+    distinct_shapes,
+    grid_cells,
+    keyed_attributes,
+    reproject_layer,
+    usable_features,
+    with_bounds,
+)
 from tallyward.operators.spatial.rings import Rings
-from tallyward.operators.spatial.sweep import common_region, share_a_point
-from tallyward.operators.spatial.tiling import DEFAULT_LIMITS, TileLimits, cut_together, pair_parts
+from tallyward.operators.spatial.sweep import common_area, common_region, share_a_point
+from tallyward.operators.spatial.tiling import (
+    DEFAULT_LIMITS,
+    MeasuredShapes,
+    TileLimits,
+    cut_together,
+    pair_parts,
+)
+from tallyward.runtime import broadcast_if_small, evaluate_once
 
 # Overlaps below this many square metres come from rounding along a shared border, and count as 0.
 MIN_AREA = 0.001
 
+# Slabs can cost the square of a pair's vertices, so larger pairs are measured edge against edge.
+_MOST_VERTICES_IN_SLABS = 256
+
 Measure = Literal["contact", "area", "shape"]
 _MEASURED = {
     "contact": {},
@@ -133,29 +152,44 @@ def sampled_area_weighted_mean(
 ) -> DataFrame:
     """An estimate of :func:`area_weighted_mean` over the features that have a value.
 
-    Overlaps that could weigh much in their zone are all measured. Lighter ones are measured with a
-    chance in proportion to their bounding box, and are scaled up by it (Horvitz and Thompson 1952),
-    so the geometry per zone stops growing with its number of features. For a zone that is covered
-    to a quarter or more, the standard error is at most ``standard_error`` times the range of the
-    values there. The sample follows from the shapes alone, so every run draws the same one.
+    Features that could weigh much in a zone near them are all measured. Lighter ones are drawn with
+    a chance in proportion to their bounding box, and are scaled up by it (Horvitz and Thompson
+    1952). The draw comes first, so the others are neither shuffled nor cut. For a zone that is
+    covered to a quarter or more, the standard error is at most ``standard_error`` times the range
+    of the values there. The sample follows from the rows alone, so every run draws the same one.
     """
-    valued = source.where(nan_to_null(column).isNotNull())
-    copies = [F.count("*").alias("_sources"), F.avg(column).alias(column)]
-    zone_shapes = distinct_shapes(zones, plane, "_zone", [zone_key], [F.count("*").alias("_zones")])
-    shapes = (
-        distinct_shapes(valued, plane, "_source", [], copies),
-        zone_shapes.withColumn("_certain_from", planar_area("geom") * standard_error**2),
+    copies = [F.count("*").alias("_zones")]
+    zone_shapes = MeasuredShapes.of(distinct_shapes(zones, plane, "_zone", [zone_key], copies))
+    size = zone_shapes.tile_size
+    # A feature no larger than a cell that reaches a zone has its lower left corner in these cells.
+    widened = zone_shapes.rows.withColumns(
+        {"_certain_from": planar_area("geom") * standard_error**2}
+        | {name: F.col(name) - size for name in BOUNDS[:2]}
     )
-    at_most = F.expr("_sources * (max_x - min_x) * (max_y - min_y)")
+    cells = grid_cells(widened, size, "_certain_from").groupBy(*CELL)
+    thresholds = broadcast_if_small(cells.agg(F.min("_certain_from").alias("_certain_from")))
+
+    valued = usable_features(source.where(nan_to_null(column).isNotNull()), plane)
+    valued = valued.select(column, "srid", "geom", uniform_from("*").alias("_draw"))
+    boxes = with_bounds(evaluate_once(reproject_layer(valued, plane), "geom", F.col("geom")))
+    width, height = F.expr("max_x - min_x"), F.expr("max_y - min_y")
+    share = F.try_divide(width * height, F.coalesce("_certain_from", F.lit(math.inf)))
+    chance = F.when(F.greatest(width, height) > size, 1.0).otherwise(F.least(share, F.lit(1.0)))
     drawn = (
-        pair_parts(*cut_together(*shapes, limits))
-        .withColumn("_chance", F.least(F.try_divide(at_most, "_certain_from"), F.lit(1.0)))
-        .where(uniform_from("_source", "_zone", "min_x", "min_y") <= F.col("_chance"))
-        .drop("_source", "_zone", "_certain_from")
+        boxes.withColumns({cell: F.floor(F.col(low) / size) for cell, low in zip(CELL, BOUNDS)})
+        .join(thresholds, list(CELL), "left")
+        .withColumn("_chance", chance)
+        .where("_draw <= _chance")
+    )
+    stands_for = F.sum(1 / F.col("_chance"))
+    mean = (F.sum(F.col(column) / F.col("_chance")) / stands_for).alias(column)
+    shapes = (
+        distinct_shapes(drawn, plane, "_source", [], [stands_for.alias("_sources"), mean]),
+        zone_shapes.rows.select(zone_key, "_zones", "geom"),
     )
-    weight = zero_below("area", MIN_AREA) * F.expr("_sources * _zones / _chance")
-    measured = intersect_parts(drawn, "area", keep_touching=False).withColumn("_weight", weight)
-    return weighted_mean(measured, [zone_key], [column], "_weight")
+    overlaps = intersect_parts(pair_parts(*cut_together(*shapes, limits)), "area", False)
+    weight = zero_below("area", MIN_AREA) * F.expr("_sources * _zones")
+    return weighted_mean(overlaps.withColumn("_weight", weight), [zone_key], [column], "_weight")
 
 
 def intersect_parts(pairs: DataFrame, measure: Measure, keep_touching: bool = True) -> DataFrame:
@@ -178,18 +212,30 @@ def _intersect_slice(
     if measure == "contact":
         yield row[share_a_point(left, right, windows)], []
         return
-    region = common_region([left, right], windows)
-    areas = region.areas()
+    if measure == "shape":
+        region = common_region([left, right], windows)
+        areas = region.areas
+    else:
+        areas = _common_areas(left, right, windows)
     meet = areas > 0
     if keep_touching:
         flat = np.flatnonzero(~meet)
         meet[flat] = share_a_point(left.take(flat), right.take(flat), windows[flat])
     measured = [areas[meet]]
     if measure == "shape":
-        measured.append(region.outlines().take(np.flatnonzero(meet)).to_shapes())
+        measured.append(region.outlines.take(np.flatnonzero(meet)).to_shapes())
     yield row[meet], measured
 
 
+def _common_areas(left: Rings, right: Rings, windows: np.ndarray) -> np.ndarray:
+    areas = np.zeros(len(windows))
+    is_plain = left.points_per_shape() + right.points_per_shape() <= _MOST_VERTICES_IN_SLABS
+    plain, intricate = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+    areas[plain] = common_region([left.take(plain), right.take(plain)], windows[plain], False).areas
+    areas[intricate] = common_area(left.take(intricate), right.take(intricate), windows[intricate])
+    return areas
+
+
 def _with_attributes(shape_pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """From pairs of distinct shapes to the pairs of features that have them."""
     with_right = join_inner(keyed_attributes(right, "_right"), shape_pairs, ["_right"])

@@ -3,7 +3,7 @@
 A point is a complex number x + iy. A box is a row (min_x, min_y, max_x, max_y).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,6 +60,12 @@ class Rings:
         corners = boxes[:, [0, 2, 2, 0]] + 1j * boxes[:, [1, 1, 3, 3]]
         return cls(corners.ravel(), np.full(len(boxes), 4), np.arange(len(boxes)), len(boxes))
 
+    @classmethod
+    def joined(cls, pieces: Sequence["Rings"]) -> "Rings":
+        """From sets of rings of the same shapes, whose owners ascend from one set to the next."""
+        arrays = zip(*[(piece.points, piece.sizes, piece.owner) for piece in pieces], strict=True)
+        return cls(*map(np.concatenate, arrays), pieces[0].count)
+
     def to_shapes(self) -> pa.Array:
         """As a ``geom`` column with one polygon per ring, for shapes without holes."""
         ring, place = expand_ranges(np.zeros(len(self.sizes), int), self.sizes + 1)

@@ -3,12 +3,14 @@
 Each row of a batch is a separate problem inside its own *window*, a box. The window is cut into
 vertical slabs at every vertex and every crossing of two edges. Within a slab edges cannot cross, so
 counting them from the bottom up tells which trapezoids are inside. All problems of a batch are
-solved together, by sorting on pairs of a group and a value.
+solved together, by sorting on pairs of a group and a value. Pairs of edges and stacks of edges can
+be quadratic in number, so both are worked off in steps of a fixed size.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -20,6 +22,17 @@ SAME_HEIGHT = 1e-8
 # Shapes are united a few at a time, since the crossings among n stacked shapes grow as n squared.
 UNION_FAN_IN = 8
 
+ITEMS_PER_STEP = 1 << 17
+
+# Less than this share of a window is what rounding leaves when signed areas cancel.
+_CANCELLED_SHARE = 1e-12
+
+
+def _steps(counts: np.ndarray) -> list[slice]:
+    """One or more consecutive slices whose counts add up to about ``ITEMS_PER_STEP``."""
+    ends = np.flatnonzero(np.diff(np.cumsum(counts) // ITEMS_PER_STEP)) + 1
+    return [slice(*limits) for limits in pairwise([0, *ends, len(counts)])]
+
 
 def _pair(group: np.ndarray, value: np.ndarray) -> np.ndarray:
     """(group, value) pairs as complex numbers, which numpy sorts and searches in that order."""
@@ -58,16 +71,33 @@ class Edges:
         start = self.start[edge]
         return start.imag + (x - start.real) * self.slope[edge]
 
-    def nearby_pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of edges of one problem whose bounding boxes overlap or touch."""
+    def pairs_abreast(self, opposed: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of edges of one problem that share an x; if ``opposed``, of layers 0 and 1."""
         left, right = _pair(self.problem, _ordered(self.start.real, self.end.real))
         order = np.argsort(left, kind="stable")
-        after = np.arange(1, len(order) + 1)
-        beyond = np.searchsorted(left[order], right[order], side="right")
-        one, other = expand_ranges(after, beyond - after)
-        low, high = _ordered(self.start.imag[order], self.end.imag[order])
-        level = (low[one] <= high[other]) & (low[other] <= high[one])
-        return order[one[level]], order[other[level]]
+        left, right, places = left[order], right[order], np.arange(len(order))
+        sides = [places[self.layer[order] == layer] for layer in (0, 1)] if opposed else [places]
+        for ones, others in zip(sides, reversed(sides), strict=True):
+            after = np.searchsorted(others, ones, side="right")
+            counts = np.searchsorted(left[others], right[ones], side="right") - after
+            for step in _steps(counts):
+                one, other = expand_ranges(after[step], counts[step])
+                yield order[ones[step][one]], order[others[other]]
+
+    def nearby_pairs(self, opposed: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Those of :meth:`pairs_abreast` whose bounding boxes overlap or touch."""
+        low, high = _ordered(self.start.imag, self.end.imag)
+        for one, other in self.pairs_abreast(opposed):
+            level = (low[one] <= high[other]) & (low[other] <= high[one])
+            yield one[level], other[level]
+
+
+@dataclass(frozen=True)
+class Region:
+    """Per problem, the area of a region and, if they were asked for, its polygons."""
+
+    areas: np.ndarray
+    outlines: Rings | None
 
 
 @dataclass(frozen=True)
@@ -132,17 +162,54 @@ class Trapezoids:
         return before
 
 
-def common_region(layers: Sequence[Rings], windows: np.ndarray) -> Trapezoids:
+def common_region(layers: Sequence[Rings], windows: np.ndarray, outlined: bool = True) -> Region:
     """Per problem, the part of its window that lies inside its shape in every layer."""
     layers = [*layers, Rings.from_boxes(windows)]
     edges, span = _edges_across(layers, windows)
     cuts = _slab_borders(edges, span)
-    edge, slab, level = _stack_in_slabs(edges, span, cuts)
+    areas, drawn = np.zeros(len(windows)), []
+    for stack in _stack_in_slabs(edges, span, cuts):
+        trapezoids = _inside_all(len(layers), edges, cuts, windows, *stack)
+        areas += trapezoids.areas()
+        if outlined:
+            drawn.append(trapezoids.outlines())
+    return Region(areas, Rings.joined(drawn) if outlined else None)
+
 
+def common_area(first: Rings, second: Rings, windows: np.ndarray) -> np.ndarray:
+    """The areas of :func:`common_region` for two valid shapes, without comparing either to itself.
+
+    A shape is the signed sum of the ground below each of its edges, so the overlap is the signed
+    sum, over pairs of edges, of the ground below both. That suits shapes with many long edges.
+    """
+    edges, span = _edges_across([first, second], windows)
+    sign = np.where(edges.start.real < edges.end.real, -1, 1)
+    width, height = (windows[:, 2:] - windows[:, :2]).T
+    areas = np.zeros(len(windows))
+    for one, other in edges.pairs_abreast(opposed=True):
+        x, problem = span[:, one].clip(*span[:, other]), edges.problem[one]
+        mine, theirs = edges.heights(one, x), edges.heights(other, x)
+        gap, lower = mine - theirs, np.minimum(mine, theirs)
+        turn = np.divide(gap[0], gap[0] - gap[1], np.zeros(len(one)), where=gap[0] * gap[1] < 0)
+        peak = np.minimum(*(side[0] + turn * (side[1] - side[0]) for side in (mine, theirs)))
+        left, right = _mean_above(lower, peak, 0) - _mean_above(lower, peak, height[problem])
+        below_both = (x[1] - x[0]) * (turn * left + (1 - turn) * right)
+        areas += np.bincount(problem, sign[one] * sign[other] * below_both, len(windows))
+    return np.where(areas > _CANCELLED_SHARE * width * height, areas, 0)
+
+
+def _mean_above(start: np.ndarray, end: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+    """By how much, on average, a line from ``start`` to ``end`` rises above a level."""
+    start, end = start - level, end - level
+    above, extent = np.maximum(start, 0) + np.maximum(end, 0), np.abs(start) + np.abs(end)
+    return above * np.divide(above, 2 * extent, np.zeros_like(above), where=extent > 0)
+
+
+def _inside_all(layers: int, edges: Edges, cuts, windows, edge, slab, level) -> Trapezoids:
     # Rings are closed, so every count is back at 0 at the top of a slab and one sum serves all.
     step = np.where(edges.start.real < edges.end.real, 1, -1)
     inside = np.ones(len(edge), bool)
-    for layer in range(len(layers)):
+    for layer in range(layers):
         inside &= np.cumsum(np.where(edges.layer == layer, step, 0)[edge]) > 0
     apart = (np.diff(slab, append=-1) != 0) | (np.diff(level, append=0) > SAME_HEIGHT)
     borders = np.flatnonzero(apart)[np.diff(inside[apart], prepend=False)]
@@ -168,24 +235,29 @@ def _edges_across(layers: Sequence[Rings], windows: np.ndarray) -> tuple[Edges,
 
 def _slab_borders(edges: Edges, span: np.ndarray) -> np.ndarray:
     """The sorted (problem, x) pairs at which an edge ends or two edges cross."""
-    one, other = edges.nearby_pairs()
-    shared = span[:, one].clip(*span[:, other])
-    gap = edges.heights(one, shared) - edges.heights(other, shared)
-    crosses = (gap.min(axis=0) < -SAME_HEIGHT) & (gap.max(axis=0) > SAME_HEIGHT)
-    (left, right), gap = shared[:, crosses], gap[:, crosses]
-    x = (left + (right - left) * gap[0] / (gap[0] - gap[1])).clip(left, right)
-    cuts = np.concatenate([*_pair(edges.problem, span), _pair(edges.problem[one[crosses]], x)])
+    found = [*_pair(edges.problem, span)]
+    for one, other in edges.nearby_pairs():
+        shared = span[:, one].clip(*span[:, other])
+        gap = edges.heights(one, shared) - edges.heights(other, shared)
+        crosses = (gap.min(axis=0) < -SAME_HEIGHT) & (gap.max(axis=0) > SAME_HEIGHT)
+        (left, right), gap = shared[:, crosses], gap[:, crosses]
+        x = (left + (right - left) * gap[0] / (gap[0] - gap[1])).clip(left, right)
+        found.append(_pair(edges.problem[one[crosses]], x))
+    cuts = np.concatenate(found)
     cuts.sort(kind="stable")
     return cuts[np.diff(cuts, prepend=-1) != 0]
 
 
-def _stack_in_slabs(edges: Edges, span: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(edge, slab, mean height) for every edge in every slab, each slab from the bottom up."""
-    first, beyond = np.searchsorted(cuts, _pair(edges.problem, span))
-    edge, slab = expand_ranges(first, beyond - first)
-    level = edges.heights(edge, cuts.imag[np.stack([slab, slab + 1])]).mean(axis=0)
-    upwards = np.argsort(_pair(slab, level), kind="stable")
-    return edge[upwards], slab[upwards], level[upwards]
+def _stack_in_slabs(edges: Edges, span: np.ndarray, cuts: np.ndarray) -> Iterator[tuple]:
+    """(edge, slab, mean height) for every edge in some slabs, each slab from the bottom up."""
+    reach = np.searchsorted(cuts, _pair(edges.problem, span))
+    entering, leaving = (np.bincount(end, minlength=len(cuts)) for end in reach)
+    for step in _steps(np.cumsum(entering - leaving)):
+        first, beyond = reach.clip(step.start, step.stop)
+        edge, slab = expand_ranges(first, beyond - first)
+        level = edges.heights(edge, cuts.imag[np.stack([slab, slab + 1])]).mean(axis=0)
+        upwards = np.argsort(_pair(slab, level), kind="stable")
+        yield edge[upwards], slab[upwards], level[upwards]
 
 
 def _untwisted_heights(
@@ -209,7 +281,7 @@ def unite(
         opens = (np.arange(len(group)) - np.searchsorted(group, group)) % UNION_FAN_IN == 0
         bundle, group = np.cumsum(opens) - 1, group[opens]
         bundled = replace(members, owner=bundle[members.owner], count=len(group))
-        members = common_region([bundled], windows[group]).outlines()
+        members = common_region([bundled], windows[group]).outlines
         alone = np.bincount(group)[group] == 1
         if alone.any():
             yield group[alone], members.take(np.flatnonzero(alone))
@@ -220,11 +292,10 @@ def share_a_point(first: Rings, second: Rings, windows: np.ndarray) -> np.ndarra
     """Per problem, whether two borders meet at its window or one shape lies in the other there."""
     edges = Edges.of([first, second])
     edges = edges[_reaches(edges.start, edges.end, windows[edges.problem])]
-    one, other = edges.nearby_pairs()
-    opposed = edges.layer[one] != edges.layer[other]
-    one, other = edges[one[opposed]], edges[other[opposed]]
     meet = np.zeros(len(windows), bool)
-    meet[one.problem[_straddles(one, other) & _straddles(other, one)]] = True
+    for pair in edges.nearby_pairs(opposed=True):
+        one, other = (edges[side] for side in pair)
+        meet[one.problem[_straddles(one, other) & _straddles(other, one)]] = True
 
     # Where borders do not meet, a ring is inside the other shape if any one of its points is.
     for inner, outer in ((first, second), (second, first)):

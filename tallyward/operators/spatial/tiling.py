@@ -238,8 +238,11 @@ def pair_parts(left: Tiling, right: Tiling) -> DataFrame:
 
 
 def own_lane() -> Column:
-    """The lane of a part that has been joined to :meth:`Tiling.lanes_by_tile`."""
-    return F.expr("pmod(xxhash64(rings), coalesce(lanes, 1))")
+    """The lane of a part that has been joined to :meth:`Tiling.lanes_by_tile`.
+
+    The attributes count too, because one shape may stand under any number of them.
+    """
+    return F.expr("pmod(xxhash64(*), coalesce(lanes, 1))")
 
 
 def _deal_into_lanes(

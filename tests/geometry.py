@@ -109,3 +109,10 @@ def summed_area(shape: Shape) -> float:
     return math.fsum(
         abs(sum(_turn((0, 0), a, b) for a, b in _edges([rings]))) / 2 for rings in shape
     )
+
+
+def star(spikes: int, inner: float, outer: float) -> list:
+    """A shape around the origin whose border runs back and forth between two radii."""
+    corners = [(math.pi * step / spikes, (outer, inner)[step % 2]) for step in range(2 * spikes)]
+    ring = [(radius * math.cos(angle), radius * math.sin(angle)) for angle, radius in corners]
+    return [[[*ring, ring[0]]]]

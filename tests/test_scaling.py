@@ -1,6 +1,9 @@
 """Hot keys and piles of shapes: the work has to be split, and the results have to stay whole."""
 
+import math
 import re
+from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +16,12 @@ from tallyward.plans.broadband.speeds import with_mean_speeds
 from tallyward.plans.housing import classification, estimates
 from tallyward.plans.schools.absence import school_key_crosswalk
 from tallyward.runtime import broadcast_if_small, checkpoint
+from tallyward.sources import delimited
 from tallyward.sources.tables import read_table
 from tallyward.streaming import housing
 from tallyward.streaming.runner import read_arrivals
-from tests.support import assert_rows, data_dir, physical_plan
+from tests.geometry import as_geom, box, star
+from tests.support import assert_rows, data_dir, input_table, physical_plan
 
 
 def squares(rows, left: str, side: int = 100):
@@ -62,6 +67,22 @@ def test_a_hot_area_is_split_when_the_rents_are_too_many_to_broadcast(session):
     assert "SortMergeJoin(skew=true)" in physical_plan(shuffled)
 
 
+def test_only_persons_in_a_category_are_shuffled_to_their_rents(session):
+    persons = read_table(session, data_dir("sf0.01"), "persons")
+
+    def design(max_broadcast_rows):
+        return estimates.person_design(persons).transform(
+            partial(classification.classify_for_estimates, max_broadcast_rows=max_broadcast_rows)
+        )
+
+    shuffled = design(0).rows
+    assert len(shuffled.collect()) == persons.count()
+    sent = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", physical_plan(shuffled))
+    assert 0 < sum(map(float, sent)) < persons.count() / 4
+    for estimate in (estimates.county_moments, estimates.replicate_totals):
+        assert_rows(estimate(design(0)), estimate(design(10**6)).collect())
+
+
 def test_a_hot_area_is_split_in_a_stream_too(session, tmp_path, monkeypatch):
     persons, plans = persons_with_a_hot_area(session), []
 
@@ -129,8 +150,9 @@ def test_parts_are_shuffled_once_on_their_way_into_a_join_or_a_union(spark):
     assert shuffles(dissolve_layer(layer, ["id"])) == 1
 
 
-def test_a_pile_of_different_shapes_is_shared_among_tasks(spark):
-    pile = squares(spark.range(3000), "id / 1000").drop("srid")
+@pytest.mark.parametrize("left", ["id / 1000", "0"], ids=["different shapes", "one shape"])
+def test_a_pile_is_shared_among_tasks(spark, left):
+    pile = squares(spark.range(3000), left).drop("srid")
     zone = squares(spark.range(1).toDF("zone"), "0").drop("srid")
     limits = TileLimits(parts_per_lane=50, vertices_per_task=1500)
     pairs = pair_parts(*cut_together(pile, zone, limits))
@@ -142,3 +164,22 @@ def test_a_pile_of_different_shapes_is_united_level_by_level(spark):
     pile = squares(spark.range(2000), "id / 100")
     united = dissolve_layer(pile, [], limits=TileLimits(parts_per_lane=12))
     assert united.groupBy().sum("area").first()[0] == pytest.approx(119.99 * 100)
+
+
+def test_a_star_of_9000_long_spikes_keeps_its_area_under_a_grid(spark):
+    spiky = star(9000, 500, 4000)
+    zone = input_table(spark, "districts", {"cd_code": "s", "srid": 3857, "geom": as_geom(spiky)})
+    corners = product(range(-4100, 4000, 410), repeat=2)
+    blocks = [{"geom": as_geom(box(x, y, x + 410, y + 410))} for x, y in corners]
+    grid = input_table(spark, "broadband_coverage", *blocks, srid=3857)
+    (area,) = zone_overlaps(grid, zone, "cd_code", []).agg(F.sum("overlap_area")).first()
+    assert area == pytest.approx(9000 * 500 * 4000 * math.sin(math.pi / 9000))
+
+
+def test_a_long_file_among_many_is_shared_among_tasks(spark):
+    body = "'a,b' || repeat('\\n1,2', IF(id = 0, 200000, 3)) AS body"
+    files = spark.range(0, 64, 1, 16).selectExpr("id", body)
+    lines = delimited.check_lines(delimited.with_layout(files))
+    long_file = checkpoint(lines).where("id = 0")
+    assert max(rows_per_task(long_file)) < 200_000 / 2
+    assert_rows(long_file.agg(F.countDistinct("line_no"), F.max("line_no")), [(200_000, 200_000)])

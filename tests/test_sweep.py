@@ -1,6 +1,7 @@
 """The array geometry that runs inside tasks, against exact arithmetic."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,8 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyward.operators.spatial import sweep
 from tallyward.operators.spatial.rings import Rings, halve_to_tiles
-from tallyward.operators.spatial.sweep import common_region, contains, share_a_point, unite
+from tallyward.operators.spatial.sweep import (
+    common_area,
+    common_region,
+    contains,
+    share_a_point,
+    unite,
+)
 from tests.geometry import (
     as_geom,
     box,
@@ -19,6 +27,7 @@ from tests.geometry import (
     exactly_meet,
     from_geom,
     random_shape,
+    star,
     summed_area,
     with_hole,
 )
@@ -45,7 +54,29 @@ def test_intersections_inside_a_window_have_the_exact_area(dice):
     window = windows(len(pairs), -5, -4, 3, 6, at=FAR)
     sides = [rings_of(*side, at=FAR).thin_to(window) for side in zip(*pairs)]
     expected = [exact_area([one], [other], [box(-5, -4, 3, 6)]) for one, other in pairs]
-    assert common_region(sides, window).areas() == pytest.approx(expected, abs=1e-7)
+    assert common_region(sides, window).areas == pytest.approx(expected, abs=1e-7)
+    assert common_area(*sides, window) == pytest.approx(expected, abs=1e-7)
+
+
+def test_the_size_of_a_step_changes_no_result(monkeypatch):
+    dice, window = random.Random(1), windows(6, -5, -4, 3, 6)
+    sides = [rings_of(*[random_shape(dice) for _ in window]) for _ in range(2)]
+    whole, meeting = common_region(sides, window), share_a_point(*sides, window)
+    monkeypatch.setattr(sweep, "ITEMS_PER_STEP", 7)
+    stepped = common_region(sides, window)
+    drawn = np.bincount(stepped.outlines.owner, stepped.outlines.ring_areas(), len(window))
+    for areas in (stepped.areas, drawn, common_area(*sides, window)):
+        assert areas == pytest.approx(whole.areas)
+    assert whole.areas.any() and (share_a_point(*sides, window) == meeting).all()
+
+
+def test_a_shape_with_many_long_edges_takes_little_memory():
+    spiky = rings_of(star(1500, 10, 1000))
+    tracemalloc.start()
+    region = common_region([spiky], windows(1, -1000, -1000, 1000, 1000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert region.areas == pytest.approx(spiky.ring_areas()) and peak < 60e6
 
 
 @repeatable
@@ -53,7 +84,7 @@ def test_intersections_inside_a_window_have_the_exact_area(dice):
 def test_outlines_cover_the_intersection_exactly_once(dice):
     one, other = random_shape(dice, spread=2), random_shape(dice, spread=2)
     region = common_region([rings_of(one), rings_of(other)], windows(1, -20, -20, 20, 20))
-    outline = from_geom(region.outlines().to_shapes()[0].as_py())
+    outline = from_geom(region.outlines.to_shapes()[0].as_py())
     area = pytest.approx(exact_area([one], [other]), abs=1e-9)
     assert summed_area(outline) == area
     assert exact_area([[polygon] for polygon in outline], [one], [other]) == area
@@ -137,7 +168,7 @@ def test_thinned_tiles_add_up_to_the_shape(dice):
     for _, tile, parts in halve_to_tiles(
         rings_of(shape), np.full((1, 2), -7), np.full((1, 2), 7), np.array([2.0])
     ):
-        area += common_region([parts], np.hstack([tile, tile + 1]) * 2.0).areas().sum()
+        area += common_region([parts], np.hstack([tile, tile + 1]) * 2.0).areas.sum()
     assert area == pytest.approx(exact_area([shape]))
 
 
@@ -146,7 +177,7 @@ def test_a_tile_deep_inside_a_detailed_shape_keeps_few_vertices():
     ring = list(zip(1000 * np.cos(turns), 1000 * np.sin(turns)))
     part = rings_of([[[*ring, ring[0]]]]).thin_to(windows(1, 0, 0, 10, 10))
     assert len(part.points) <= 8
-    assert common_region([part], windows(1, 0, 0, 10, 10)).areas() == pytest.approx([100])
+    assert common_region([part], windows(1, 0, 0, 10, 10)).areas == pytest.approx([100])
 
 
 def test_packed_rings_survive_slicing():
