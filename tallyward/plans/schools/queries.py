@@ -1,14 +1,14 @@
 """Entry points of the enrollment, segregation and absence analyses."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.columns import sort_rows
 from tallyward.plans.outputs import Outputs
 from tallyward.plans.schools import absence, enrollment, segregation, upkeep
+from tallyward.plans.settings import COUNTY_DIGITS
 from tallyward.runtime import checkpoint
 from tallyward.sources.csv import with_file_position
+from tallyward.sources.store import BUCKETS, bucket_of
 from tallyward.sources.tables import read_table, read_tables
 
 
@@ -31,17 +31,14 @@ def enrollment_validation(
 
 
 def enrollment_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    partition_by: Sequence[str] = ("file_year",),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge enrollment into a stored table, a year of arrivals at a time, and list its records.
 
-    A batch rewrites the partitions that it touches. Where deliveries come county by county,
-    ``partition_by=["file_year", "left(cds_code, 2)"]`` keeps that small.
+    Each year's counties are stored in so many ``buckets``, and a batch rewrites those it touches.
     """
     outputs = Outputs(spark, output_dir)
+    partition_by = ["file_year", bucket_of(f"left(cds_code, {COUNTY_DIGITS})", buckets)]
     stored = outputs.table("intermediate/current_enrollment", partition_by=partition_by)
     current = upkeep.apply_batches(stored, upkeep.yearly_arrivals(_enrollment(spark, data_dir)))
     return current.select(*upkeep.RECORD_KEY, "enr_total", "loaded_at")

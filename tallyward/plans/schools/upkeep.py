@@ -12,6 +12,7 @@ from tallyward.operators.joins import join_left
 from tallyward.operators.reshape import union_by_name, union_tagged
 from tallyward.plans.schools.codes import CURRENT_ETHNIC_LABELS
 from tallyward.runtime import checkpoint, collect_bounded, run_together
+from tallyward.session import new_work_folder
 from tallyward.sources.store import StoredTable, named_table, publish_table
 from tallyward.sources.tables import GRADE_COLUMNS
 
@@ -72,10 +73,14 @@ def validation_summary(enrollment: DataFrame, offenders: DataFrame) -> DataFrame
 
 
 def yearly_arrivals(enrollment: DataFrame) -> list[DataFrame]:
-    """The rows as one batch per calendar year in which they were loaded."""
-    arrived = F.year("loaded_at")
-    batches = [enrollment.where(arrived == year) for year in _years(enrollment, arrived)]
-    return batches or [enrollment]
+    """The rows as one batch per calendar year in which they were loaded.
+
+    One pass stages them by that year, so that each batch reads only its own files.
+    """
+    spark = enrollment.sparkSession
+    staged = StoredTable(spark, new_work_folder(spark), partition_by=["year(loaded_at)"])
+    staged.replace(enrollment)
+    return [staged.read([year]) for year in staged.partitions()] or [enrollment]
 
 
 def _years(rows: DataFrame, year: Column) -> list[int]:

@@ -6,8 +6,9 @@ from tallyward.functions import divide
 from tallyward.operators.aggregates import group_sum
 from tallyward.operators.spatial import FixedLayer, zone_overlaps
 from tallyward.plans.broadband.speeds import CONSUMER_LAYER, MEAN_SPEEDS
+from tallyward.plans.settings import COUNTY_DIGITS
 from tallyward.sources.polygons import choose_layer
-from tallyward.sources.store import StoredTable
+from tallyward.sources.store import BUCKETS, StoredTable, bucket_of
 from tallyward.streaming.runner import LiveTable, add_to_sums, start_stream
 
 # The stored sum of area times speed behind each mean.
@@ -20,14 +21,17 @@ def maintain_district_speeds(
     folder: str,
     every: str | None = None,
     layer: str = CONSUMER_LAYER,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
     """Keep the area-weighted speeds of fixed ``districts`` as coverage features arrive.
 
     Only the new features are overlaid, and only with the districts near them. The table holds the
     sums behind its means, so every batch counts by its area, and one missing speed makes a
-    district's mean null for good.
+    district's mean null for good. Counties are stored in so many ``buckets``, and a batch
+    rewrites those it touches.
     """
-    table = StoredTable(coverage.sparkSession, f"{folder}/table")
+    county_bucket = bucket_of(f"left(cd_code, {COUNTY_DIGITS})", buckets)
+    table = StoredTable(coverage.sparkSession, f"{folder}/table", [county_bucket])
     fixed = FixedLayer(districts.select("cd_code", "srid", "geom"))
     sums = [f"overlap_area * {speed} AS {name}" for speed, name in WEIGHTED_SUMS.items()]
 

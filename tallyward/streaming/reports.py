@@ -15,18 +15,23 @@ from tallyward.plans.reports.pages import (
     unusable_pages,
     usable_pages,
 )
+from tallyward.plans.settings import COUNTY_DIGITS
 from tallyward.runtime import checkpoint, run_together
-from tallyward.sources.store import StoredTable
+from tallyward.sources.store import BUCKETS, StoredTable, bucket_of
 from tallyward.streaming.runner import LiveTable, append_to_log, keep_aggregate, start_stream
 
 
-def maintain_report_counts(fetches: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def maintain_report_counts(
+    fetches: DataFrame, folder: str, every: str | None = None, buckets: int = BUCKETS
+) -> LiveTable:
     """Keep each report's homeless student counts at those of its newest usable page.
 
     Unusable pages change nothing, and are collected with their reason in ``<folder>/set_aside``.
+    Each year's counties are stored in so many ``buckets``, and a batch rewrites those it touches.
     """
     spark = fetches.sparkSession
-    counts = StoredTable(spark, f"{folder}/table", partition_by=["school_year"])
+    county_bucket = bucket_of(f"left(cds, {COUNTY_DIGITS})", buckets)
+    counts = StoredTable(spark, f"{folder}/table", partition_by=["school_year", county_bucket])
     set_aside = StoredTable(spark, f"{folder}/set_aside")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

@@ -4,9 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.functions.names import schema_ddl
+from tallyward.runtime import checkpoint_measured
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import SCHEMAS
 
@@ -71,13 +73,19 @@ def add_to_sums(
 ) -> None:
     """Add a batch's increments to stored sums exactly once, by ``combine`` of the rows of both.
 
-    The batch's number is committed together with the sums, so a replayed batch is recognised.
+    Only the partitions that the batch touches are read and rewritten. The batch's number is
+    committed together with the sums, so a replayed batch is recognised.
     """
     if table.tag == batch_id:
         return
     if table.exists():
-        increments = increments.unionByName(table.read().select(*increments.columns))
-    table.replace(combine(increments), tag=batch_id)
+        touched = None
+        if table.partition_by:
+            labels = F.collect_set(table.partition_label())
+            increments, seen = checkpoint_measured(increments, labels=labels)
+            touched = seen["labels"]
+        increments = increments.unionByName(table.read(touched).select(*increments.columns))
+    table.replace_partitions(combine(increments), tag=batch_id)
 
 
 def append_to_log(

@@ -13,7 +13,7 @@ from tallyward.operators.aggregates import ratio_of_sums
 from tallyward.plans.schools.absence import VERSION, school_rows
 from tallyward.plans.schools.codes import county_of_school
 from tallyward.runtime import MAX_BROADCAST_ROWS, checkpoint, checkpoint_measured
-from tallyward.sources.store import StoredTable
+from tallyward.sources.store import BUCKETS, StoredTable, bucket_of
 from tallyward.streaming.runner import (
     LiveTable,
     add_to_sums,
@@ -57,17 +57,19 @@ def _without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def maintain_absence_rates(
-    absenteeism: DataFrame, folder: str, every: str | None = None
+    absenteeism: DataFrame, folder: str, every: str | None = None, buckets: int = BUCKETS
 ) -> LiveTable:
     """Keep district absence rates, in which a school's corrected figure replaces its earlier one.
 
     Winning versions are appended to a log in ``<folder>/versions``, and the rates move by the
-    difference to the version displaced. A batch thus rewrites only the table of districts. The far
-    larger log is scanned for the batch's years, and just now and then rewritten into fewer files.
+    difference to the version displaced. Both keep each year's counties in so many ``buckets``. A
+    batch rewrites the rates of the buckets that it touches. The far larger log is only scanned
+    there, and just now and then rewritten into fewer files.
     """
     spark = absenteeism.sparkSession
-    rates = StoredTable(spark, f"{folder}/table")
-    versions = StoredTable(spark, f"{folder}/versions", partition_by=["academic_year"])
+    partition_by = ["academic_year", bucket_of("county_code", buckets)]
+    rates = StoredTable(spark, f"{folder}/table", partition_by)
+    versions = StoredTable(spark, f"{folder}/versions", partition_by)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if versions.tag == batch_id:
@@ -90,9 +92,11 @@ def _changed_figures(batch: DataFrame, versions: StoredTable) -> DataFrame:
     """The batch's versions that beat all stored ones, each with the one it has ``displaced``."""
     key = list(SCHOOL_FIGURE)
     arrivals, seen = checkpoint_measured(
-        _winning_versions(batch), rows=F.count("*"), years=F.collect_set(versions.partition_label())
+        _winning_versions(batch),
+        rows=F.count("*"),
+        labels=F.collect_set(versions.partition_label()),
     )
-    stored = versions.read(seen["years"]) if versions.exists() else arrivals.limit(0)
+    stored = versions.read(seen["labels"]) if versions.exists() else arrivals.limit(0)
     if seen["rows"] <= MAX_BROADCAST_ROWS:
         stored = stored.join(F.broadcast(arrivals.select(*key)), key, "left_semi")
     standing = _winning_versions(stored).withColumnRenamed("version", "displaced")

@@ -187,3 +187,17 @@ def test_speeds_are_weighted_by_area_across_batches(spark, run_roughly):
     assert_rows(
         means.select("pair_count", "overlap_area", "avg_dn", "avg_up"), [(3, 70.0, 5200 / 70, None)]
     )
+
+
+def test_a_batch_of_one_county_rewrites_only_its_bucket_of_rates(spark, tmp_path):
+    figure = {"academic_year": "2020-21", "aggregate_level": "S", "reporting_category": "TA"}
+    figure |= {"district_code": 1, "absent_count": 1, "eligible_count": 4, "loaded_at": day(1)}
+    folders = []
+    for school, counties in enumerate([range(1, 59), [7]]):
+        rows = [{"county_code": county, "school_code": school} for county in counties]
+        input_table(spark, "absenteeism", *rows, **figure).write.parquet(f"{tmp_path}/in", "append")
+        arrivals = read_arrivals(spark, f"{tmp_path}/in", "absenteeism")
+        live = schools.maintain_absence_rates(arrivals, str(tmp_path))
+        assert live.result().groupBy().sum("schools").first()[0] == 58 + school
+        folders.append(set(live.table.folders()))
+    assert len(folders[0]) == 8 and len(folders[0] - folders[1]) == 1
