@@ -36,8 +36,7 @@ def district_broadband(
             "set_aside/districts": speeds.unusable_features(districts),
         }
     )
-    columns = ["object_id", "cd_code", "district_name", "overlap_area", "avg_dn", "avg_up"]
-    return outputs.table("final/district_broadband").read().select(*columns)
+    return outputs.table("final/district_broadband").read().select(*speeds.DISTRICT_SPEEDS)
 
 
 def approx_district_broadband(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ CONSUMER_LAYER = "Fixed_Consumer_Deployment"
 
 # The advertised speeds, in Mbit/s, and the names of their means.
 MEAN_SPEEDS = {"max_ad_dn": "avg_dn", "max_ad_up": "avg_up"}
+DISTRICT_SPEEDS = ("object_id", "cd_code", "district_name", "overlap_area", *MEAN_SPEEDS.values())
 
 # A cumulative area this close to half of the total, relative to the total, counts as half.
 MEDIAN_TOLERANCE = 1e-9

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.columns import filter_rows
 from tallyward.plans.broadband.speeds import mean_speeds, read_layers
-from tallyward.plans.equity import profiles
+from tallyward.plans.equity import profiles, release
+from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports.counts import counts_panel
 from tallyward.plans.reports.pages import read_pages
 from tallyward.sources.tables import read_table, read_tables
@@ -35,3 +36,16 @@ def absenteeism_by_speed_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chronic absence over the years by the broadband speed of the district."""
     speeds = mean_speeds(*read_layers(spark, data_dir))
     return profiles.absenteeism_by_speed_tier(read_table(spark, data_dir, "absenteeism"), speeds)
+
+
+def education_release_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the whole education release in two sittings, and total up each column of its outputs.
+
+    The first sitting ends after the three panels, and the second resumes.
+    """
+    folder = Outputs(spark, output_dir).folder
+    release.run_release(spark, data_dir, folder, panels_only=True)
+    release.run_release(spark, data_dir, folder)
+    return release.summarize_release(spark, folder)

@@ -75,15 +75,22 @@ def all_student_counts(absenteeism: DataFrame, unit: ColumnOrName) -> DataFrame:
     return group_sum(panel, ["academic_year", unit], COUNTS, skip_nulls=True)
 
 
+def _in_categories(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The panel rows of some categories. The trends take the absence files or a stored panel."""
+    if "cds_code" in rows.columns:
+        return rows.where(F.col("reporting_category").isin(*categories))
+    return absenteeism_panel(rows, categories)
+
+
 def absenteeism_by_race(absenteeism: DataFrame) -> DataFrame:
     """Rates per year and race category."""
-    races = absenteeism_panel(absenteeism, RACE_CATEGORIES)
+    races = _in_categories(absenteeism, RACE_CATEGORIES)
     return pooled_rates(races, ["academic_year", "reporting_category"])
 
 
 def absenteeism_by_grade(absenteeism: DataFrame) -> DataFrame:
     """Rates per year and grade band, leaving out the band that overlaps the others."""
-    bands = absenteeism_panel(absenteeism, GRADE_CATEGORIES)
+    bands = _in_categories(absenteeism, GRADE_CATEGORIES)
     rates = pooled_rates(bands, ["academic_year", "reporting_category"])
     dated = rates.withColumn("year_start", academic_year_start("academic_year"))
     return relocate_columns(dated, "year_start", after="reporting_category")
@@ -91,7 +98,7 @@ def absenteeism_by_grade(absenteeism: DataFrame) -> DataFrame:
 
 def absenteeism_by_county(absenteeism: DataFrame) -> DataFrame:
     """The rate of all students per year and county name, exactly as it is spelled."""
-    everyone = absenteeism_panel(absenteeism, [ALL_STUDENTS])
+    everyone = _in_categories(absenteeism, [ALL_STUDENTS])
     return pooled_rates(everyone, ["academic_year", "county_name"])
 
 

@@ -56,6 +56,14 @@ def enrollment_panel(enrollment: DataFrame) -> DataFrame:
     )
 
 
+def from_panel(panel: DataFrame) -> DataFrame:
+    """A stored panel in the form that the trends read. Unlabelled ethnic codes are null there."""
+    codes = {label: code for code, label in CURRENT_ETHNIC_LABELS.items()}
+    return panel.withColumns(
+        {"file_year": F.col("year_tag").cast("int"), "ethnic": decode_levels("ethnic_label", codes)}
+    )
+
+
 def enrollment_by_grade(enrollment: DataFrame) -> DataFrame:
     """Students per year and grade, without the ungraded ones."""
     grades = {column.upper(): column for column in GRADES}

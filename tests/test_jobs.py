@@ -1,22 +1,30 @@
 """What the report, school, download and broadband jobs store and set aside."""
 
 import math
+import re
+from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.operators.spatial import with_area
 from tallyward.plans.broadband import queries as broadband
 from tallyward.plans.broadband.service import speed_access, underserved_regions
 from tallyward.plans.downloads import loads
+from tallyward.plans.downloads.jobs import loaded_downloads, run_delivery
+from tallyward.plans.equity import release as education
 from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports import jobs
 from tallyward.plans.schools import absence, enrollment, segregation, upkeep
 from tallyward.plans.schools import queries as schools
 from tallyward.plans.settings import Settings
+from tallyward.plans.statements import statement
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import GRADE_COLUMNS, read_table
 from tests.geometry import as_geom, box
 from tests.support import (
+    assert_matches_sql,
     assert_rows,
     data_dir,
     day,
@@ -24,7 +32,9 @@ from tests.support import (
     physical_plan,
     report_page,
     run_sql,
+    sql_totals,
     table,
+    write_files,
 )
 
 
@@ -200,6 +210,56 @@ def test_loading_one_year_again_replaces_that_year_only(spark, tmp_path):
     assert {**sizes(data_dir("sf0.001")), "2019": 1} == sizes(str(tmp_path))
 
 
+def test_a_batch_of_one_county_leaves_most_stored_files_alone(spark, tmp_path):
+    before = schools.enrollment_upsert(spark, data_dir("sf0.01"), f"{tmp_path}/output")
+    late = read_table(spark, data_dir("sf0.01"), "enrollment").where("cds_code LIKE '23%'")
+    late.withColumn("loaded_at", F.lit(day(30))).write.parquet(f"{tmp_path}/enrollment.parquet")
+    after = schools.enrollment_upsert(spark, str(tmp_path), f"{tmp_path}/output")
+    rewritten = set(before.inputFiles()) - set(after.inputFiles())
+    assert after.count() == before.count() and 0 < len(rewritten) < len(before.inputFiles()) / 3
+
+
+def test_the_education_release_resumes_and_holds_the_rows_of_each_analysis(
+    spark, rough_dir, tmp_path, executed_plans
+):
+    run = partial(education.run_release, spark, rough_dir, str(tmp_path))
+    assert run(panels_only=True) == list(education.PANELS)
+    executed_plans.clear()
+    assert run() == list(education.ANALYSES) and run() == []
+    assert not re.search("(absenteeism|report_pages).parquet", "".join(executed_plans))
+    totals = education.summarize_release(spark, str(tmp_path)).collect()
+    for name in education.PANELS | education.ANALYSES:
+        rows = stored(spark, tmp_path, education.output_path(name))
+        assert_matches_sql(rows, statement(name), rough_dir, tolerance=1e-7)
+        expected = [(row[0], *row[2:4], row[5]) for row in sql_totals(statement(name), rough_dir)]
+        assert_rows([row[1:] for row in totals if row.output_name == name], expected, 1e-7)
+
+
+def test_a_history_grows_by_years_and_accounts_for_every_request(spark, tmp_path, executed_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    page = report_page("Elm", [["White", "9", "4"]])
+    site = write_files(tmp_path / "site", **{"01-a": page, "01-b": report_page("Elm", [])})
+    areas = table(session, "agg_level string, cds string", ("county", "01"), ("county", "02"))
+
+    def crawl(*years):
+        template = f"file://{site}/{{cds}}-{{school_year}}.txt"
+        outputs = Outputs(session, str(tmp_path))
+        history = jobs.crawl_history(areas, years, outputs, template, schemes=["file"])
+        return history.select("cds", "school_year", "outcome", "area_name", "white")
+
+    first = [("01", "a", "ok", "Elm", 4), ("02", "a", "failed", None, None)]
+    second = [("01", "b", "no_table", None, None), ("02", "b", "failed", None, None)]
+    assert_rows(crawl("a"), first)
+    assert_rows(crawl("b"), first + second)
+    write_files(tmp_path / "site", **{"01-a": "gone", "02-a": page})
+    assert_rows(crawl("a", "b"), [first[0], ("02", "a", "ok", "Elm", 4), *second])
+    counties = stored(spark, tmp_path, jobs.COUNTY_HISTORY).select("cds", "school_year", "asian")
+    assert_rows(counties, [("01", "a", None), ("02", "a", None)])
+    by_key = r"Exchange\nInput .*(body|html)#.*\nArguments: hashpartitioning"
+    assert not re.search(by_key, "".join(executed_plans))
+
+
 def test_absence_filters_reach_the_scan_and_unused_columns_are_not_read(spark):
     plan = physical_plan(schools.absenteeism_by_grade(spark, data_dir("sf0.001")))
     assert "EqualTo(aggregate_level,S)" in plan and "In(reporting_category" in plan
@@ -237,6 +297,52 @@ def test_loading_sets_aside_rejected_files_and_bad_lines(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("layout", [loads.ENROLLMENT_FILES, loads.ABSENTEEISM_FILES])
+def test_files_in_several_deliveries_or_twice_give_one_full_load(spark, rough_dir, layout):
+    downloads = read_table(spark, rough_dir, "raw_files")
+    at_once, in_turns = Outputs(spark), Outputs(spark)
+    loads.load_files(downloads, layout, at_once)
+    for delivery in ("file_id % 2 = 0", "file_id % 2 != 0", "file_id % 3 = 0"):
+        loads.load_files(downloads.where(delivery), layout, in_turns)
+    for path in (layout.table_path, layout.rejected_path, layout.bad_lines_path):
+        assert_rows(in_turns.table(path).read(), at_once.table(path).read().collect())
+
+
+def test_a_corrected_download_replaces_only_its_own_rows(spark, tmp_path):
+    header = "CDS_CODE,ETHNIC,ENR_TOTAL"
+    site = write_files(
+        tmp_path / "site", a=f"{header}\nshort\n1,5,10", b=f"{header}\n2,5,20", c="x", d=header
+    )
+    outputs = Outputs(spark, f"{tmp_path}/output")
+
+    def deliver(names):
+        rows = [(f"file://{site}/{name}.txt", "enrollment", 2020) for name in names]
+        requests = table(spark, "url string, dataset string, file_year int", *rows)
+        run_delivery(requests, outputs, names, schemes=["file"])
+        return loaded_downloads(outputs).selectExpr("substr(url, -5, 1)", "outcome", "enr_total")
+
+    same = [("b", "loaded", 20), ("d", "empty", None), ("e", "failed", None)]
+    assert_rows(deliver("abcde"), [("a", "loaded", 10), ("c", "rejected", None), *same])
+    write_files(tmp_path / "site", a=f"{header}\n1,5,11", c=f"{header}\n3,5,30")
+    assert_rows(deliver("ac"), [("a", "loaded", 11), ("c", "loaded", 30), *same])
+    assert outputs.table(loads.ENROLLMENT_FILES.bad_lines_path).read().isEmpty()
+
+
+def test_long_integers_and_bookkeeping_names_are_stored_as_detected(spark, tmp_path, caplog):
+    values = [1234567890123456789, -(2**63), 2**63, int("9" * 39)]
+    body = "line_no,file_id,wide,vast\n" + ",".join(map(str, values))
+    files = [{"dataset": "career", "body": body}, {"dataset": "graduation", "body": "a,b,c,d,e"}]
+    with pytest.raises(ValueError, match="columns in graduation"):
+        loads.load_undeclared_files(
+            input_table(spark, "raw_files", *files), Outputs(spark, str(tmp_path)), max_columns=4
+        )
+    career = stored(spark, tmp_path, "intermediate/career_files").drop("file#", "line#")
+    assert career.columns == ["line_no", "file_id", "wide", "vast"]
+    assert_rows(career, [(*values[:2], Decimal(values[2]), str(values[3]))])
+    assert "vast of career" in caplog.text
+    assert stored(spark, tmp_path, loads.DETECTED_COLUMNS).count() == 9
+
+
 def test_dashboard_tables_are_stored_under_their_detected_types(spark, tmp_path):
     downloads = input_table(
         spark,
@@ -245,7 +351,7 @@ def test_dashboard_tables_are_stored_under_their_detected_types(spark, tmp_path)
     )
     loads.load_undeclared_files(downloads, Outputs(spark, str(tmp_path)))
     career = stored(spark, tmp_path, "intermediate/career_files")
-    assert career.columns == ["file_id", "line_no", "cds", "X2021.rate", "n"]
+    assert career.columns == ["file#", "line#", "cds", "X2021.rate", "n"]
     assert_rows(career, [(4, 1, "01", 0.5, 3), (4, 2, "02", None, -4)])
 
 

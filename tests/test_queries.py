@@ -68,5 +68,10 @@ def test_plan_pairs_rows_only_by_key_and_calls_python_only_in_batches(outcomes,
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_tables_with_no_rows_give_no_rows(outcomes, empty_dir, name):
-    fixed_rows = {"housing_release_run": 6, "report_request_grid": 59 * 5}
+    fixed_rows = {
+        "housing_release_run": 6,
+        "release_files_export": 46,
+        "education_release_run": 113,
+        "report_request_grid": 59 * 5,
+    }
     assert len(outcomes[name, empty_dir].result().rows) == fixed_rows.get(name, 0)
