@@ -12,21 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.plans.broadband import queries as broadband
 from tallyward.plans.downloads import queries as downloads
 from tallyward.plans.downloads.imports import IMPORTERS, YEARLY_TABLES
+from tallyward.plans.downloads.jobs import loaded_downloads, run_delivery
 from tallyward.plans.equity import queries as equity
+from tallyward.plans.equity import release as education
 from tallyward.plans.housing import queries as housing
 from tallyward.plans.housing import release
 from tallyward.plans.housing.summaries import estimate_from_summaries
 from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports import queries as reports
-from tallyward.plans.reports.jobs import crawl_reports
-from tallyward.plans.reports.pages import state_and_counties
+from tallyward.plans.reports.jobs import crawl_history, crawl_reports
+from tallyward.plans.reports.pages import PUBLISHED_YEARS, report_areas, state_and_counties
 from tallyward.plans.schools import queries as schools
 from tallyward.plans.settings import DEFAULTS, Settings
 from tallyward.session import SHARED_FOLDER_SETTING, build_session
+from tallyward.sources.csv import read_csv_table
 from tallyward.sources.folder import Folder
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import read_table
-from tallyward.sources.web import request_grid
+from tallyward.sources.web import WEB_SCHEMES, request_grid
 from tallyward.streaming.catalog import STREAMS
 
 Query = Callable[..., DataFrame]
@@ -87,9 +90,27 @@ def _release(spark: SparkSession, options: argparse.Namespace) -> None:
         spark, options.data, options.output, _settings(options), options.fresh, options.stop_after
     )
     if options.stop_after is None:
+        if options.export:
+            release.export_release(spark, options.output, options.export)
         release.summarize_release(spark, options.output).show(truncate=False)
 
 
+def _education_release(spark: SparkSession, options: argparse.Namespace) -> None:
+    made = education.run_release(
+        spark, options.data, options.output, options.fresh, options.panels_only
+    )
+    print(*[f"{options.output}/{education.output_path(name)}" for name in made], sep="\n")
+
+
+def _download(spark: SparkSession, options: argparse.Namespace) -> None:
+    schema = {"url": "string", "dataset": "string", "file_year": "int"}
+    outputs = Outputs(spark, options.output)
+    requests = read_csv_table(spark, options.requests_csv, schema)
+    limits = {"connections": options.connections, "schemes": options.schemes}
+    run_delivery(requests, outputs, options.delivery, **limits)
+    loaded_downloads(outputs).groupBy("dataset", "outcome").count().show(truncate=False)
+
+
 def _estimate(spark: SparkSession, options: argparse.Namespace) -> None:
     files = [getattr(options, name) for name in _SUMMARY_FILES]
     estimate = estimate_from_summaries(spark, *files, _settings(options))
@@ -117,17 +138,24 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = _settings(options)
     areas = state_and_counties(spark, settings)
-    requests = request_grid(areas, options.template, school_year=[settings.school_year])
-    scheme = options.template.partition(":")[0]
-    fetches = crawl_reports(
-        requests, options.store, connections=options.connections, schemes=[scheme]
-    )
+    years = options.years or [settings.school_year]
+    limits = {"connections": options.connections, "schemes": [options.template.partition(":")[0]]}
+    requests = request_grid(areas, options.template, school_year=years)
+    fetches = crawl_reports(requests, options.store, **limits)
     if Folder(spark, options.data).has("report_pages.parquet"):
         known = read_table(spark, options.data, "report_pages")
         fetches = fetches.join(known, "page_id", "left_anti")
     fetches.write.parquet(f"{options.data}/report_pages.parquet", mode="append")
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    areas = report_areas(read_table(spark, options.data, "enrollment"), _settings(options))
+    limits = {"connections": options.connections, "schemes": [options.template.partition(":")[0]]}
+    outputs = Outputs(spark, options.output)
+    history = crawl_history(areas, options.years, outputs, options.template, **limits)
+    history.groupBy("school_year", "outcome").count().show(truncate=False)
+
+
 def _where(spark: SparkSession, options: argparse.Namespace) -> None:
     table = StoredTable(spark, options.table)
     print(*(table.superseded() if options.superseded else table.folders()), sep="\n")
@@ -172,6 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--output", required=True)
     build.add_argument("--fresh", action="store_true", help="redo finished stages too")
     build.add_argument("--stop-after", choices=release.STAGES)
+    build.add_argument("--export", help="also write six CSV files at fixed paths in this folder")
+
+    schooling = command("education", _education_release, "build or resume the school release", data)
+    schooling.add_argument("--output", required=True)
+    schooling.add_argument("--fresh", action="store_true", help="redo finished outputs too")
+    schooling.add_argument("--panels-only", action="store_true")
 
     estimate = command("estimate", _estimate, "publish the estimate from four CSV files", settings)
     for name in _SUMMARY_FILES:
@@ -190,12 +224,23 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("files", nargs="+")
     load.add_argument("--append", action="store_true", help="add further years to a table")
 
+    download = command("download", _download, "fetch yearly files and add them to typed tables")
+    download.add_argument("requests_csv", help="a CSV file with url, dataset and file_year")
+    download.add_argument("--output", required=True)
+    download.add_argument("--delivery", required=True, help="a name; the same one again resumes")
+    download.add_argument("--schemes", nargs="+", default=WEB_SCHEMES)
+
     crawl = command("crawl", _crawl, "fetch the state and county reports", data, settings)
-    crawl.add_argument(
-        "template", help="an address with {cds}, {agg_level} and {school_year} in it"
-    )
     crawl.add_argument("--store", required=True, help="where responses are kept between attempts")
-    crawl.add_argument("--connections", type=int, default=4)
+    crawl.add_argument("--years", nargs="+", help="school years; by default --school-year")
+
+    history = command("history", _history, "crawl all reports into stored counts", data, settings)
+    history.add_argument("--output", required=True)
+    history.add_argument("--years", nargs="+", default=PUBLISHED_YEARS)
+    for fetching in (crawl, history):
+        fetching.add_argument("template", help="an address with {cds}, {agg_level}, {school_year}")
+    for fetching in (download, crawl, history):
+        fetching.add_argument("--connections", type=int, default=4)
 
     where = command("where", _where, "print the folders that hold a stored table's files")
     where.add_argument("table", help="the path of the table")

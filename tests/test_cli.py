@@ -105,3 +105,19 @@ def test_an_export_can_be_asked_for_as_one_file(spark, tmp_path):
     main(["run", "school_rates_csv_export", *folders, "--format", "csv", "--single-file"], session)
     for path in ("final/school_rates", "results/school_rates_csv_export"):
         assert len(StoredTable(spark, f"{tmp_path}/{path}").read().inputFiles()) == 1
+
+
+def test_one_crawl_takes_several_years(spark, tmp_path):
+    template = f"{tmp_path.as_uri()}/{{cds}}-{{school_year}}.html"
+    folders = ["--data", f"{tmp_path}/data", "--store", f"{tmp_path}/responses"]
+    main(["crawl", template, *folders, "--county-count", "1", "--years", "a", "b"], spark)
+    pages = spark.read.parquet(f"{tmp_path}/data/report_pages.parquet")
+    assert_rows(pages.groupBy("school_year").count(), [("a", 2), ("b", 2)])
+
+
+def test_downloading_the_files_of_a_list(spark, tmp_path, capsys):
+    listed = f"url,dataset,file_year\n{tmp_path.as_uri()}/file.txt,enrollment,2020"
+    write_files(tmp_path, requests=listed, file="CDS_CODE,ETHNIC,ENR_TOTAL\n1,5,10")
+    options = ["--output", f"{tmp_path}/out", "--delivery", "first", "--schemes", "file"]
+    main(["download", f"{tmp_path}/requests.txt", *options], spark)
+    assert "|enrollment|loaded|1|" in capsys.readouterr().out.replace(" ", "")
