@@ -48,7 +48,7 @@ CUE_WORDS = {
 _MARKS = {'"': Token.QUOTE, ",": Token.COMMA, "\n": Token.LINE_END}
 _MARKS |= dict.fromkeys(".!?;", Token.CLAUSE_END)
 # Typographic marks and spaces, and the plain ones that they stand for.
-_PLAIN_FORMS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[–—，]": ",", "[ 　¡¿]": " "}
+_PLAIN_FORMS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[–—，]": ",", "[\u00A0\u3000¡¿]": " "}
 
 # A negation reaches over so many words, and a threat finds its object within as many.
 SCOPE_WORDS = 4

@@ -45,7 +45,8 @@ def append_columns(
     """
     replaced = {name.lower() for name in [*added, *([] if keep_source else [source])]}
     names = [name.lower() for name in rows.columns]
-    at, kept = names.index(source.lower()), [i for i, name in enumerate(names) if name not in replaced]
+    at = names.index(source.lower())
+    kept = [place for place, name in enumerate(names) if name not in replaced]
     # Spark's Arrow operators stumble over names with dots, so columns go by their places here.
     numbered = rows.toDF(*[f"_{place}" for place in range(len(names))])
     fields = [numbered.schema[place] for place in kept] + [

@@ -75,7 +75,8 @@ class Hmm:
     def _forward(self, symbols: np.ndarray, steps: list[slice], dtype: type) -> Iterator[tuple]:
         """Per step: the scaled forward variables, the emission probabilities and the scales."""
         expected = self.start[:, None].astype(dtype)
-        onward, by_symbol = (side.T.astype(dtype, "C") for side in (self.transitions, self.emissions))
+        onward = self.transitions.T.astype(dtype, "C")
+        by_symbol = self.emissions.T.astype(dtype, "C")
         for step in steps:
             emitted = by_symbol.take(symbols[step], axis=0).T.copy()
             forward = emitted * expected[:, : emitted.shape[1]]
@@ -86,7 +87,7 @@ class Hmm:
 
 
 def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """An order of the symbols by time and then longest sequence first, and the slice of each time."""
+    """An order of the symbols by time and then longest sequence first, and each time's slice."""
     longest_first = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     edges = offsets_of(running).tolist()

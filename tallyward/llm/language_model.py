@@ -104,7 +104,8 @@ def score_texts(
     A null or empty text is just an end token. Rows without an id take no part, of rows that share
     an id the greatest text counts, other columns are not read, and no rows give no rows.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast((model.words, model.symbol_counts, model.hmm))
+    context = docs.sparkSession.sparkContext
+    shipped = context.broadcast((model.words, model.symbol_counts, model.hmm))
     texts = keyed_texts(docs, id_col, text_col)
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
     by_symbols = texts.mapInArrow(partial(_score_symbols, shipped), schema)

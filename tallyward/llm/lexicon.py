@@ -49,7 +49,7 @@ def compile_lexicon(entries: Mapping[bytes, tuple[int, ...]]) -> np.ndarray:
     np.bitwise_or.at(masks, states * _MASKS_PER_STATE + labels // 32, bits)
     sections = [
         [root, len(register), len(targets)],
-        np.column_stack([masks, offsets_of(np.bitwise_count(masks))[:-1].astype(np.uint32)]).ravel(),
+        np.column_stack([masks, offsets_of(np.bitwise_count(masks))[:-1]]).ravel(),
         targets,
         offsets_of(np.array([len(ids) for ids in outputs], np.int64)),
         [token for ids in outputs for token in ids],

@@ -120,5 +120,7 @@ TEMPLATES = [
     ],
 ]
 TEMPLATES += [
-    (spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(TEMPLATES) if spdx != RIGHTS_RESERVED
+    (spdx, f"SPDX-License-Identifier: {spdx}")
+    for spdx in dict(TEMPLATES)
+    if spdx != RIGHTS_RESERVED
 ]

@@ -45,7 +45,7 @@ class WordSplitter:
         longest_first = map(re.escape, sorted(added, key=len, reverse=True))
         self._added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._awkward = {"'", *(content[0] for content in added)}
-        self._by_table = json.dumps(_WORD_PATTERN).encode() in tokenizer.pre_tokenizer.__getstate__()
+        self._by_table = json.dumps(_WORD_PATTERN) in tokenizer.to_str()
         self._kinds = np.zeros(0x110000, np.uint8)
         self._normal = np.zeros(0x110000, "<u4")
 
@@ -86,7 +86,7 @@ class WordSplitter:
         """A character's kind and normal form. It is awkward if those depend on its neighbours."""
         normal = self._normalised(letter)
         category = unicodedata.category(letter)
-        composes = category[0] == "M" or category == "Cn" or "ᄀ" <= letter <= "ᇿ"
+        composes = category[0] == "M" or category == "Cn" or "\u1100" <= letter <= "\u11FF"
         if composes or len(normal) != 1 or self._awkward & {letter, normal}:
             return _AWKWARD, 0
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str

@@ -132,7 +132,8 @@ class SuffixIndex:
         kept = self.levels[: len(self.levels) - carries]
         roles = [_KEPT_LEVEL] * len(kept) + [_MERGED_LEVEL] * carries
         levels = [
-            level.select("address", F.lit(role), "frames") for level, role in zip(self.levels, roles)
+            level.select("address", F.lit(role), "frames")
+            for level, role in zip(self.levels, roles, strict=True)
         ]
         route = _Route(self.sampler, self.sharding, range(self.sampler.shards))
         found = stored(_search(route, keyed_texts(docs), levels, keep_level=True))

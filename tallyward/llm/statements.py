@@ -13,7 +13,8 @@ sets AS MATERIALIZED (
         array_to_string(words[i:i + 2], ' ')
         FOR i IN range(1, greatest(len(words) - 2, least(len(words), 1)) + 1)]) AS shingles
     FROM texts),
-members AS MATERIALIZED (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+members AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other
     FROM members a JOIN members b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
@@ -21,7 +22,8 @@ links AS MATERIALIZED (
     HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))),
 reached AS (
     SELECT doc_id, doc_id AS other FROM sets
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
 SELECT doc_id, len(shingles) AS n_shingles,
     (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
     (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
@@ -42,7 +44,8 @@ FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out"""
 
 EXACT_NEIGHBORS_SQL = """
-WITH vectors AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings WHERE embedding IS NOT NULL)
+WITH vectors AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings WHERE embedding IS NOT NULL)
 SELECT q.vec_id AS query_id,
     row_number() OVER (
         PARTITION BY q.vec_id ORDER BY list_dot_product(q.v, c.v) DESC, c.vec_id) AS rank,

@@ -64,7 +64,7 @@ class Suffixes(NamedTuple):
         return Suffixes(*(column.take(places) for column in self))
 
     def sorted(self) -> "Suffixes":
-        """The suffix array of those with a fresh window. Sorted runs are merged, not sorted anew."""
+        """The suffix array of those with a fresh window. Runs that are sorted are only merged."""
         order = np.argsort(self.key, kind="stable")
         return self.take(order[self.fresh[order] != 0])
 

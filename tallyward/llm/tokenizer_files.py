@@ -6,7 +6,7 @@ from pathlib import Path
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Awkward spacing, on which a tokenizer is tried before its texts are cut into pre-tokens.
-PROBE_TEXT = " It's  a\ntest.\n\n  Of 12 «gaps»  and\ttabs, \r\n ﬁne▁ naïve 中 文 end.  "
+PROBE_TEXT = " It's  a\ntest.\n\n  Of 12 «gaps» \u00A0and\ttabs, \r\n ﬁne▁ naïve 中 文 end.  "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:

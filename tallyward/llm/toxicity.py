@@ -79,7 +79,8 @@ def score_toxicity(
     def prepare() -> Callable[[pa.Array], list]:
         return partial(_score, shipped.value, ClauseMatcher(shipped.value.insults))
 
-    return append_columns(docs, text_col, {"toxicity": "double", "abusive_matches": "long"}, prepare)
+    added = {"toxicity": "double", "abusive_matches": "long"}
+    return append_columns(docs, text_col, added, prepare)
 
 
 def train_toxicity(
@@ -129,7 +130,7 @@ def _learn_insults(examples: DataFrame) -> tuple[str, ...]:
     )
     suspects = stored(suspects.orderBy(F.desc("toxic"), "word").limit(MAX_SUSPECTS)).toArrow()
     suspects = suspects.sort_by([("toxic", "descending"), ("word", "ascending")])
-    suspects = suspects.filter(pa.array(np.cumsum(suspects["toxic"].to_numpy()) <= MAX_SUSPECT_USES))
+    suspects = suspects[: np.cumsum(suspects["toxic"].to_numpy()).searchsorted(MAX_SUSPECT_USES)]
     words, toxic, clean = suspects["word"].combine_chunks(), *map(np.asarray, suspects.columns[1:])
     if not len(words):
         return ()

@@ -19,7 +19,7 @@ _TRIED_VANTAGES = 8
 
 @dataclass(frozen=True)
 class VantageTree:
-    """A complete binary tree. Node ``i`` has children ``2i + 1`` within its radius and ``2i + 2``."""
+    """A complete binary tree. Node ``i`` has child ``2i + 1`` within its radius and ``2i + 2``."""
 
     vantages: np.ndarray
     radii: np.ndarray
@@ -127,7 +127,8 @@ class Shard:
             hits, rows = asking[hits], rows_of[leaf][columns]
             improved, counts = np.unique(hits, return_counts=True)
             scores = _inner_products(queries, hits, self.vectors, rows)
-            scores, rows = np.append(best_scores[improved], scores), np.append(best_rows[improved], rows)
+            scores = np.append(best_scores[improved], scores)
+            rows = np.append(best_rows[improved], rows)
             order = np.lexsort((rows, -scores, np.append(np.repeat(improved, k), hits)))
             top = order[(np.cumsum(counts + k) - counts - k)[:, None] + np.arange(k)]
             best_scores[improved], best_rows[improved] = scores[top], rows[top]

@@ -23,10 +23,10 @@ AWKWARD_TEXTS = [
     "  two  spaces \n\n and\ttabs\r\n",
     "It's ''s 'll I'M ?'re a'",
     "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> <s> </s> <unk>",
-    "ΣΑΣ İstanbul ǅ ẞ ﬁ Å é  ́ 각 ≮",
-    "no break  \u0085 x　 y  z\x1c w\x00 v​ u",
+    "ΣΑΣ İstanbul ǅ ẞ ﬁ Å é  \u0301 각 ≮",
+    "no break  \u0085 x\u3000 y  z\x1c w\x00 v\u200B u",
     "▁ a▁ ▁▁b ▁",
-    "12345 ½ ٣ 3.14 🙂 👩‍👩‍👧 \U00016d67 \U000e0001 �",
+    "12345 ½ ٣ 3.14 🙂 👩\u200D👩\u200D👧 \U00016d67 \U000e0001 \uFFFD",
     "x" * 700 + " " + "é" * 64 + " " + "ab" * 32 + " " * 40 + "!" * 90,
 ]
 

@@ -13,7 +13,14 @@ from tallyward.llm.hmm import Hmm
 from tallyward.llm.language_model import LanguageModel, score_texts, train_language_model
 from tallyward.llm.statements import UNIGRAM_SCORES_SQL
 from tests.llm.brute_force import words_of
-from tests.llm.samples import ODD_TEXTS, documents, families, odd_documents, sample_sql, sample_texts
+from tests.llm.samples import (
+    ODD_TEXTS,
+    documents,
+    families,
+    odd_documents,
+    sample_sql,
+    sample_texts,
+)
 from tests.support import assert_rows, data_dir
 
 _DRAW = np.random.default_rng(0).dirichlet
@@ -41,7 +48,8 @@ def scores_of(texts: dict[int, str], training: dict[int, str], model: LanguageMo
         for token in tokens:
             share = 1 if token in symbols else (counts[token] + 1) / rare_mass
             joint = state * model.hmm.emissions[:, symbols.get(token, 0)] * share
-            score, state = score + math.log10(joint.sum()), joint / joint.sum() @ model.hmm.transitions
+            score += math.log10(joint.sum())
+            state = joint / joint.sum() @ model.hmm.transitions
         base = sum(math.log10((counts[token] + 1) / all_mass) for token in tokens)
         rows.append((doc_id, len(tokens), sum(token in counts for token in tokens), base, score))
     return rows
@@ -58,7 +66,8 @@ def test_expected_counts_weigh_all_paths():
         paths = paths_of(sequence)
         for path, chance in paths.items():
             columns = [0, *(1 + state for state in path[1:]), *(4 + symbol for symbol in sequence)]
-            np.add.at(expected, ([path[0], *path[:-1], *path], columns), chance / sum(paths.values()))
+            rows = [path[0], *path[:-1], *path]
+            np.add.at(expected, (rows, columns), chance / sum(paths.values()))
     SMALL.add_expected_counts(*FLAT, found)
     assert found == pytest.approx(expected, rel=1e-5)
 

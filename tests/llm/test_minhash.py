@@ -25,9 +25,10 @@ def test_likeness_estimates_jaccard_similarity_without_bias(spark):
     generator, family = random.Random(0), MinHash()
     pairs = [(text := prose(generator, 300), edited(generator, text, n)) for n in range(100)]
     estimate = likeness(family.fingerprint("a"), family.fingerprint("b"))
+    estimated = table(spark, "a string, b string", *pairs).select("*", estimate)
     errors = [
         found - brute_force.jaccard(*(brute_force.shingles_of(text, 5) for text in (a, b)))
-        for a, b, found in table(spark, "a string, b string", *pairs).select("*", estimate).collect()
+        for a, b, found in estimated.collect()
     ]
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.055
 

@@ -13,7 +13,13 @@ from tallyward.llm.bins import best_fit_decreasing, lower_bound
 from tallyward.llm.packing import pack_pieces, tokenized_pieces
 from tallyward.llm.tokenizer_files import tokenizer_path
 from tests.llm.brute_force import assert_valid_packing
-from tests.llm.samples import ODD_TEXTS, documents, odd_documents, sample_texts, with_clashing_columns
+from tests.llm.samples import (
+    ODD_TEXTS,
+    documents,
+    odd_documents,
+    sample_texts,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, data_dir, table
 
 PIECES = "doc_id bigint, piece int, length bigint"
@@ -87,4 +93,5 @@ def test_the_sample_corpus_is_packed_within_one_sequence_of_its_tokens(spark):
     placements = queries.packed_sequences(spark, data_dir("sf0.01")).collect()
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces_of(sample_texts(), 4096)]
     assert_rows([row[:5] for row in placements], expected)
-    assert assert_valid_packing(placements, 4096) <= sum(row.length for row in placements) / 4096 + 2
+    tokens = sum(row.length for row in placements)
+    assert assert_valid_packing(placements, 4096) < tokens / 4096 + 2

@@ -35,7 +35,8 @@ TEXTS = families(1, originals=5) | dict(enumerate(AWKWARD_TEXTS, start=9000))
 @cache
 def library(name: str):
     path = str(tokenizer_path(name))
-    return sentencepiece.SentencePieceProcessor(path) if name == PIECES else Tokenizer.from_file(path)
+    load = sentencepiece.SentencePieceProcessor if name == PIECES else Tokenizer.from_file
+    return load(path)
 
 
 @cache
@@ -132,7 +133,7 @@ def test_the_codec_on_odd_rows_and_no_rows(spark):
     round_trip = codec.decode(codec.encode(odd_documents(spark))).select("doc_id", "text", "word")
     assert_rows(round_trip, [(doc_id, text or "", "extra") for doc_id, text in ODD_ROWS])
     odd_ids = table(spark, "ids array<int>", [None], [[]], [[64, None, -1, 10**6, 65]], [[127]])
-    assert [row.text for row in codec.decode(odd_ids).collect()] == ["", "", "ab", "�"]
+    assert [row.text for row in codec.decode(odd_ids).collect()] == ["", "", "ab", "\uFFFD"]
 
 
 def test_the_round_trip_of_the_sample_corpus(spark):

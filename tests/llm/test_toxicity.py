@@ -17,7 +17,7 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def test_composition_feeds_outputs_onward_and_multiplies_weights():
-    upper = Transducer((0,), lambda _, letter: [(0, letter.upper(), factor("vowel", letter == "a"))])
+    upper = Transducer((0,), lambda _, char: [(0, char.upper(), factor("vowel", char == "a"))])
     second = Transducer((0,), lambda n, letter: [(1, "stop" if n else "", factor(letter))])
     machine = Recognizer((upper | upper) @ second, "ab", accept="stop")
     assert machine.accepted([0, 1, 1]) == {frozenset(["vowel", "A", "B"]): 2}
@@ -48,7 +48,7 @@ def test_clauses_are_matched_in_their_context(text, matches):
 
 
 def test_without_training_only_direct_abuse_is_toxic(spark):
-    texts = ["I will kill you", "You idiot", "Stupid bug", "He said you idiot", "You are no fool", ""]
+    texts = ["I'll kill you", "You idiot", "Stupid bug", "He said you idiot", "You are no fool", ""]
     rows = score_toxicity(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert all(1 > a.toxicity > b.toxicity > 0 for a, b in zip(rows, rows[1:]))
     assert [row.text for row in rows if row.toxicity >= 0.5] == texts[:2]
