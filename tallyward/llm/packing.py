@@ -112,6 +112,27 @@ def pack_pieces(
     return Packing(placements, reduce(DataFrame.union, certified).distinct())
 
 
+def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
+    """The training sequences: ``sequence_id``, its ``ids``, and its ``doc_ids`` with ``offsets``.
+
+    ``pieces`` come from :func:`tokenized_pieces`, and are best stored first. ``placements`` are
+    those of packing them without their ids, so that ids are only shuffled here.
+    """
+    key = ["doc_id", "piece"]
+    placed = pieces.select(*key, "ids").join(placements.select(*key, "sequence_id", "offset"), key)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    return (
+        placed.groupBy("sequence_id")
+        .agg(parts)
+        .selectExpr(
+            "sequence_id",
+            "aggregate(parts.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
+            "parts.doc_id AS doc_ids",
+            "parts.offset AS offsets",
+        )
+    )
+
+
 def _pack_parts(
     pieces: DataFrame, unit: list[Column], capacity: int, parts: int, exchange: int, rounds: int
 ) -> DataFrame:

@@ -10,12 +10,13 @@ from tokenizers import Tokenizer
 
 from tallyward.llm import queries
 from tallyward.llm.bins import best_fit_decreasing, lower_bound
-from tallyward.llm.packing import pack_pieces, tokenized_pieces
+from tallyward.llm.packing import assemble_sequences, pack_pieces, tokenized_pieces
 from tallyward.llm.tokenizer_files import tokenizer_path
 from tests.llm.brute_force import assert_valid_packing
 from tests.llm.samples import (
     ODD_TEXTS,
     documents,
+    families,
     odd_documents,
     sample_texts,
     with_clashing_columns,
@@ -85,6 +86,18 @@ def test_pieces_of_odd_rows(spark):
     assert_rows(pieces, pieces_of(ODD_TEXTS, 4))
 
 
+def test_assembled_sequences_hold_every_piece_at_its_offset(spark):
+    texts, tokenizer = families(2, originals=4), tokenizer_path(queries.WORD_TOKENIZER)
+    pieces = tokenized_pieces(documents(spark, texts), tokenizer, 64, 1)
+    sequences = assemble_sequences(pieces, pack_pieces(pieces.drop("ids"), 64).placements)
+    found = [
+        (doc_id, piece.tobytes())
+        for _, ids, doc_ids, offsets in sequences.collect()
+        for doc_id, piece in zip(doc_ids, np.split(np.frombuffer(ids, "<u4"), offsets[1:]))
+    ]
+    assert_rows(found, [(piece[0], piece[4]) for piece in pieces_of(texts, 64)])
+
+
 def test_no_rows(spark):
     assert queries.packing_plan(documents(spark, {})).count() == 0
 
