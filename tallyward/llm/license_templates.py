@@ -4,19 +4,23 @@ Each is a pair of a licence's SPDX identifier and a wording of it. For the full
 scan a table of your own.
 """
 
-_GNU_HEADER = (
+_GNU_GRANT = (
     "This {work} is free software: you can redistribute it and/or modify it under the terms of the "
     "GNU {name} as published by the Free Software Foundation, either version {version} of the "
-    "License, or (at your option) any later version. This {work} is distributed in the hope that "
-    "it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
-    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+    "License, or (at your option) any later version."
+)
+_GNU_DISCLAIMER = (
+    "This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See "
+    "the GNU {name} for more details."
 )
 _GNU_LICENSES = {
-    "GPL-2.0": ("program", "General Public License", "2"),
-    "GPL-3.0": ("program", "General Public License", "3"),
-    "LGPL-2.1": ("library", "Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("library", "Lesser General Public License", "3"),
-    "AGPL-3.0": ("program", "Affero General Public License", "3"),
+    "GPL-2.0": ("program", "General Public License", "2", "June 1991"),
+    "GPL-3.0": ("program", "General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("library", "Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("library", "Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("library", "Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("program", "Affero General Public License", "3", "19 November 2007"),
 }
 
 _BSD_CONDITIONS = (
@@ -75,7 +79,7 @@ TEMPLATES = [
         "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
         "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
-    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -86,6 +90,8 @@ TEMPLATES = [
         "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
         "for the specific language governing permissions and limitations under the License.",
     ),
+    ("LicenseRef-BSD", "Use of this source code is governed by a BSD-style license."),
+    ("LicenseRef-BSD", "This software may be modified and distributed under the BSD license."),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     (
@@ -100,14 +106,16 @@ TEMPLATES = [
         "copy of the MPL was not distributed with this file, You can obtain one at "
         "https://mozilla.org/MPL/2.0/.",
     ),
+    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *[
-        (spdx, wording.format(work=work, name=name, version=version))
-        for spdx, (work, name, version) in _GNU_LICENSES.items()
+        (spdx, wording.format(work=work, name=name, version=version, date=date))
+        for spdx, (work, name, version, date) in _GNU_LICENSES.items()
         for wording in (
-            "GNU {name}, Version {version}",
+            "GNU {name}, Version {version}, {date}",
             "This work is licensed under the GNU {name}, version {version}.",
-            _GNU_HEADER,
+            _GNU_GRANT,
+            f"{_GNU_GRANT} {_GNU_DISCLAIMER}",
         )
     ],
     *[

@@ -16,6 +16,9 @@ from tallyward.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from tallyward.operators.skew import salted_join
 from tallyward.runtime import sized_lookup
 
+# Files put their own licence before those of what they bundle, so the first match this close wins.
+CLOSE_COSINE = 0.85
+
 # One of these stands in every wording of a licence.
 _CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "public domain")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_.][^/]*)?$"
@@ -43,14 +46,16 @@ def scan_licenses(
     path_col: str = "path",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per file: ``doc_id``, ``repo``, ``path``, ``license``, ``cosine``, ``origin``, ``stated_in``.
+    """Per file: ``doc_id``, ``repo``, ``path``, its ``license``, and how that was found.
 
-    The whole text is searched. Its passages are the comment blocks, paragraphs and lines that speak
-    of licensing, and in a file named like LICENSE or COPYING also the text as a whole. The best
-    match from ``min_cosine`` up counts, ties going to the licence that sorts first, except that
-    "all rights reserved" yields to any grant. ``origin`` is ``own``, ``inherited`` or ``none``, and
-    ``stated_in`` is the path of the file with the match. ``templates`` has ``license`` and
-    ``text``, and also gives the document frequencies, so no file's result depends on other trees.
+    The whole text is searched. Its passages are the text itself in a file named like LICENSE or
+    COPYING, and then the comment blocks, paragraphs and lines that speak of licensing. Each matches
+    its nearest template from ``min_cosine`` up, ties going to the licence that sorts first.
+    ``licenses`` lists all matches. ``license`` is the first close one, or else the one with the
+    greatest ``cosine``, except that "all rights reserved" yields to any grant. ``origin`` is
+    ``own``, ``inherited`` or ``none``, and ``stated_in`` is the path of the file with the match.
+    ``templates`` has ``license`` and ``text``, and also gives the document frequencies, so no
+    file's result depends on other trees.
 
     A null or empty text states nothing. A file without a path or repository neither inherits nor
     bequeaths. Rows without an id take no part, of rows that share an id the greatest counts, other
@@ -64,14 +69,7 @@ def scan_licenses(
         text_of(text_col).alias("text"),
     )
     files = one_per_id(named)
-    matches = _cosines(_passages(files), templates).where(F.col("cosine") >= min_cosine)
-    ranking = F.struct(
-        (F.col("license") == RIGHTS_RESERVED).alias("yields"),
-        (-F.col("cosine")).alias("distance"),
-        "license",
-        "cosine",
-    )
-    best = matches.groupBy("doc_id").agg(F.min(ranking).alias("own"))
+    best = _verdicts(_cosines(_passages(files), templates).where(F.col("cosine") >= min_cosine))
     folders = "filter(split(path, '/'), step -> step NOT IN ('', '.'))"
     listed = stored(
         files.drop("text")
@@ -89,6 +87,7 @@ def scan_licenses(
         chosen["cosine"].alias("cosine"),
         origin.otherwise("none").alias("origin"),
         chosen["stated_in"].alias("stated_in"),
+        F.coalesce(chosen["licenses"], F.array()).alias("licenses"),
     )
 
 
@@ -161,6 +160,18 @@ def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _verdicts(matches: DataFrame) -> DataFrame:
+    """Per ``doc_id``, what it states as ``own``. Of two such values, the lesser is the better."""
+    nearest = F.struct((-F.col("cosine")).alias("distance"), "license", "cosine")
+    passages = matches.groupBy("doc_id", "passage").agg(F.min(nearest).alias("match"))
+    yields = (F.col("license") == RIGHTS_RESERVED).alias("yields")
+    turn = F.when(F.col("cosine") >= CLOSE_COSINE, F.col("passage")).otherwise(math.inf)
+    verdict = F.struct(yields, "distance", "license", "cosine")
+    chosen = F.min_by(verdict, F.struct(yields, turn, verdict))
+    own = chosen.withField("licenses", F.sort_array(F.collect_set("license"))).alias("own")
+    return passages.select("doc_id", "passage", "match.*").groupBy("doc_id").agg(own)
+
+
 def _with_inherited(listed: DataFrame) -> DataFrame:
     """Add what the nearest licensed folder gives each file. Folders are resolved once each."""
     in_tree = F.isnotnull("repo") & F.isnotnull("path")

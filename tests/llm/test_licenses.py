@@ -28,6 +28,13 @@ def test_every_template_is_recognised_as_a_comment_above_code(spark):
     assert_rows(found, [(number, name) for number, (name, _) in enumerate(TEMPLATES)])
 
 
+def test_a_file_that_bundles_licences_is_under_its_first_and_lists_all(spark):
+    first = max((text for name, text in TEMPLATES if name == "BSD-3-Clause"), key=len)
+    text = f"{first.replace('copyright holder', 'Example Team')}\n\nBundled code:\n\n{APACHE}"
+    found = scan_licenses(table(spark, FILES, (1, "r", "LICENSE", text))).first()
+    assert (found.license, found.licenses) == ("BSD-3-Clause", ["Apache-2.0", "BSD-3-Clause"])
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors(spark):
     wordings = {"A": "license to copy and copy again", "B": "license to read"}
     text = "a license to copy copy"
@@ -65,7 +72,7 @@ def test_files_inherit_from_the_nearest_licence_file_above(spark):
     tree |= {("r", f"big/{n % 200}/{n}"): ("", "MIT", "inherited", "LICENSE") for n in range(400)}
     tree |= {("r", f"flat/{n}"): ("", "MIT", "inherited", "LICENSE") for n in range(400)}
     files = [(n, *place, entry[0]) for n, (place, entry) in enumerate(tree.items())]
-    found = scan_licenses(table(spark, FILES, *files)).drop("doc_id", "cosine")
+    found = scan_licenses(table(spark, FILES, *files)).drop("doc_id", "cosine", "licenses")
     assert_rows(found, [(*place, *entry[1:]) for place, entry in tree.items()])
 
 
