@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.runtime import checkpoint_measured
@@ -19,16 +19,20 @@ def salted_join(
     The summary's ``count`` column says how many rows have each key. A key with more than its share
     is split into lanes by a hash of the column ``scatter_by``, and its summary is copied to every
     lane. That share is 1/``MAX_HOT_KEYS`` of all rows or more, which bounds the broadcast list of
-    hot keys. ``summary`` is computed now.
+    the hot keys' hashes. ``summary`` is computed now.
     """
     summary, measured = checkpoint_measured(summary, total=F.sum(count), most=F.max(count))
     lane_rows = max(MIN_LANE_ROWS, (measured["total"] or 0) // MAX_HOT_KEYS + 1)
     if (measured["most"] or 0) <= lane_rows:
         return rows.join(summary, list(keys))
-    lanes = F.ceil(F.col(count) / lane_rows)
-    hot = summary.where(lanes > 1).select(*keys, lanes.alias("_lanes"))
-    scattered = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
-        "_lane", F.pmod(F.xxhash64(scatter_by), F.coalesce("_lanes", F.lit(1)))
-    )
-    copied = summary.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return scattered.join(copied, [*keys, "_lane"]).drop("_lane", "_lanes")
+    mark = F.xxhash64(*keys)
+    hot = summary.where(F.col(count) > lane_rows).groupBy(mark.alias("_mark"))
+    hot = F.broadcast(hot.agg(F.ceil(F.sum(count) / lane_rows).alias("_lanes")))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(hot, mark == F.col("_mark"), "left").fillna(1, "_lanes")
+        return marked.withColumn("_lane", lane).drop("_mark", "_lanes")
+
+    scattered = in_lanes(rows, F.pmod(F.xxhash64(scatter_by), "_lanes"))
+    copied = in_lanes(summary, F.expr("explode(sequence(0, _lanes - 1))"))
+    return scattered.join(copied, [*keys, "_lane"]).drop("_lane")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.aggregates import pick_per_key
 from tallyward.operators.joins import join_left
+from tallyward.operators.skew import salted_join
 from tallyward.operators.spatial import dissolve_layer, zone_overlaps
 from tallyward.operators.spatial.tiling import TileLimits, cut_together, pair_parts
 from tallyward.plans.broadband.speeds import with_mean_speeds
@@ -105,6 +106,14 @@ def test_a_hot_key_is_split_when_it_is_joined_to_its_own_summary(session):
     assert "SortMergeJoin(skew=true)" in physical_plan(joined)
 
 
+def test_a_salted_join_splits_a_hot_key_without_adaptive_execution(session):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    joined = checkpoint(salted_join(rows, rows.groupBy("key").count(), ["key"], "count", "id"))
+    assert_rows(joined.groupBy("count").agg(F.countDistinct("id")), [(1, 20_000), (10_000, 10_000)])
+    assert max(loads := rows_per_task(joined)) < 2000 and sum(loads) == 30_000
+
+
 def test_schools_without_a_key_do_not_meet_in_one_task(session):
     absenteeism = session.range(9000).selectExpr(
         "'S' AS aggregate_level",
