@@ -9,6 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.operators.columns import HEADER_STYLES, normalize_headers
 from tallyward.plans.broadband import queries as broadband
 from tallyward.plans.downloads import queries as downloads
 from tallyward.plans.downloads.imports import IMPORTERS, YEARLY_TABLES
@@ -26,6 +27,7 @@ from tallyward.plans.schools import queries as schools
 from tallyward.plans.settings import DEFAULTS, Settings
 from tallyward.session import SHARED_FOLDER_SETTING, build_session
 from tallyward.sources.csv import read_csv_table
+from tallyward.sources.delimited import read_delimited
 from tallyward.sources.folder import Folder
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import read_table
@@ -135,6 +137,14 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     rows.write.parquet(f"{options.data}/{options.table}.parquet", mode)
 
 
+def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = read_delimited(spark, options.files)
+    if options.header_style:
+        rows = normalize_headers(rows, options.header_style)
+    rows.write.parquet(options.output)
+    rows.printSchema()
+
+
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = _settings(options)
     areas = state_and_counties(spark, settings)
@@ -224,6 +234,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("files", nargs="+")
     load.add_argument("--append", action="store_true", help="add further years to a table")
 
+    convert = command("convert", _convert, "stack delimited files under detected types as Parquet")
+    convert.add_argument("files", nargs="+")
+    convert.add_argument("--output", required=True, help="a new folder")
+    convert.add_argument("--header-style", choices=HEADER_STYLES)
+
     download = command("download", _download, "fetch yearly files and add them to typed tables")
     download.add_argument("requests_csv", help="a CSV file with url, dataset and file_year")
     download.add_argument("--output", required=True)

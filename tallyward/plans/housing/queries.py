@@ -200,6 +200,14 @@ def tidy_student_counts(
     return homelessness.tidy_student_counts(_homeless_counts(spark, data_dir, settings))
 
 
+def county_name_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Which county names of the reports and the census fail to meet, and how many that affects."""
+    tidy = [read(spark, data_dir, settings) for read in (tidy_student_counts, tidy_population)]
+    return homelessness.county_name_check(*tidy)
+
+
 def estimate_homeless(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

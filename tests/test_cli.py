@@ -121,3 +121,9 @@ def test_downloading_the_files_of_a_list(spark, tmp_path, capsys):
     options = ["--output", f"{tmp_path}/out", "--delivery", "first", "--schemes", "file"]
     main(["download", f"{tmp_path}/requests.txt", *options], spark)
     assert "|enrollment|loaded|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_converting_files_without_a_schema(spark, tmp_path):
+    files = write_files(tmp_path / "in", one="Cohort Size|rate\n12|0.5")
+    main(["convert", files, "--output", f"{tmp_path}/out", "--header-style", "compact"], spark)
+    assert spark.read.parquet(f"{tmp_path}/out").first().asDict() == {"CohortSize": 12, "rate": 0.5}
