@@ -281,7 +281,7 @@ class _Route:
     def _dispatch(self, parts: Iterable[Suffixes], spread: int) -> Batches:
         tasks = len(self.shards)
         for batch in _in_batches(parts, 3 * self.sharding.batch_suffixes):
-            batch = batch.sorted()
+            batch = batch.sorted().condensed(self.sampler.window)
             repeats = merge_scan(batch, [], self.sampler.window)
             batch = batch.take(np.flatnonzero(batch.fresh))
             # Addresses follow from content alone, so a task that is run again sends the same way.

@@ -18,7 +18,7 @@ from tallyward.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_starts, sl
 
 MIN_WINDOW = 16
 _BLOCK_BYTES = 1 << 17
-_NUMBER_TYPES = ("<i8", "<u4", "<u4", "<u4")
+_NUMBER_TYPES = ("<i8", "<i4", "<i4", "<u4", "<u4")
 
 
 @dataclass(frozen=True)
@@ -48,11 +48,13 @@ class Suffixes(NamedTuple):
     A key holds the bytes from the anchor on, then the bytes before it in reverse, both zeroed
     beyond its windows, and then how far before the anchor its last and its first window start. Bit
     ``i`` of ``fresh`` says that the window ``i`` bytes before the anchor is no known repeat yet.
+    Equal suffixes follow in the same document, close enough to overlap, for ``stretch`` more bytes.
     """
 
     key: np.ndarray
     doc_id: np.ndarray
     anchor: np.ndarray
+    stretch: np.ndarray
     fresh: np.ndarray
     shard: np.ndarray
 
@@ -68,6 +70,18 @@ class Suffixes(NamedTuple):
         order = np.argsort(self.key, kind="stable")
         return self.take(order[self.fresh[order] != 0])
 
+    def condensed(self, window: Window) -> "Suffixes":
+        """A suffix array in which one entry stands for a whole stretch of periodic text."""
+        ends = self.anchor + self.stretch
+        gaps = self.anchor[1:] - ends[:-1]
+        close = ~run_starts(self.doc_id, self.fresh)[1:] & (gaps > 0) & (gaps <= window.length)
+        before = np.flatnonzero(close)
+        close[before] = self.key[before] == self.key[before + 1]
+        if not close.any():
+            return self
+        first, last = np.flatnonzero(np.append(True, ~close)), np.append(~close, True)
+        return self.take(first)._replace(stretch=ends[last] - self.anchor[first])
+
     def to_frames(self) -> list[bytes]:
         planes = [_byte_rows(column).T for column in self[1:]]
         compress = zstandard.ZstdCompressor(level=3).compress
@@ -119,7 +133,8 @@ class Sampler:
             yield Suffixes(
                 self._keys(block, anchor, nearest.astype(np.uint8), farthest.astype(np.uint8)),
                 doc_ids[docs],
-                (begin + anchor - offsets[docs]).astype(np.uint32),
+                (begin + anchor - offsets[docs]).astype(np.int32),
+                np.zeros(len(anchor), np.int32),
                 ((2 << farthest) - (1 << nearest)).astype(np.uint32),
                 shard.astype(np.uint32),
             )
@@ -280,8 +295,7 @@ def covered_spans(repeats: Suffixes, window: Window) -> tuple[np.ndarray, np.nda
     """The start and end of the bytes that each suffix's ``fresh`` windows cover."""
     bits = repeats.fresh.astype(np.int64)
     farthest, nearest = np.frexp(bits)[1] - 1, np.frexp(bits & -bits)[1] - 1
-    anchor = repeats.anchor.astype(np.int32)
-    return anchor - farthest, anchor - nearest + window.length
+    return repeats.anchor - farthest, repeats.anchor + repeats.stretch - nearest + window.length
 
 
 def _byte_rows(values: np.ndarray) -> np.ndarray:

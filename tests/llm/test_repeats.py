@@ -41,7 +41,7 @@ def test_levels_find_every_repeat_in_any_order_of_arrival(data, length):
     found = set()
     for doc_id, content in texts.items():
         for batch in suffixes_of({doc_id: content}, sampler):
-            repeats = family.add(batch)
+            repeats = family.add(batch.sorted().condensed(window))
             for owner, start, end in zip(repeats.doc_id, *covered_spans(repeats, window)):
                 found |= {(owner, place) for place in range(start, end)}
     expected = brute_force.without_repeats(texts, length).items()
@@ -63,6 +63,13 @@ def test_the_result_does_not_depend_on_shards_hops_or_waves(spark, sharding):
     assert_cut_as_defined(remove_repeats(documents(spark, texts), sharding=sharding), texts)
 
 
+def test_a_long_periodic_text_is_a_handful_of_suffixes(spark):
+    texts, window = {1: "ab" * 40, 2: "x" + "ab" * 500_000 + "y", 3: "z" * 1_000_000}, Window(50)
+    sampled = Suffixes.joined(suffixes_of(texts, Sampler(window, 1, np.zeros(0, np.int64))))
+    assert sampled.sorted().condensed(window).size < 100
+    assert_cut_as_defined(remove_repeats(documents(spark, texts)), texts)
+
+
 def test_a_line_in_every_document_is_spread_over_the_shards(spark):
     generator = random.Random(5)
     line = "Subscribe to our newsletter for daily updates."
