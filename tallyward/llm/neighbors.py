@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import as_column
-from tallyward.llm.arrays import list_values, lists_from
+from tallyward.llm.arrays import list_values
+from tallyward.llm.batches import Batches
 from tallyward.llm.corpus import one_per_id, stored
 from tallyward.llm.vantage_tree import Shard, VantageTree, unit_vectors
 
@@ -119,16 +120,13 @@ def nearest_neighbors(
     floors = first_finds.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") == k + exclude_self, F.min("score")).alias("floor")
     )
-    elsewhere = stored(
-        at_home.join(floors, "id", "left")
-        .withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
-        .withColumns({"home": F.struct(*_SHARD), "hopeful": _hopeful_regions(index, relaxation)})
-    )
+    bounded = at_home.join(floors, "id", "left").fillna(float("-inf"), "floor")
+    bounded = stored(bounded.withColumnsRenamed({"region": "home_region", "part": "home_part"}))
     visits = (
-        elsewhere.withColumn("region", F.explode("hopeful"))
+        _in_hopeful_regions(bounded, index, relaxation)
         .join(F.broadcast(index.regions), "region")
         .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        .where("region != home.region OR part != home.part")
+        .where("region != home_region OR part != home_part")
     )
     found = first_finds.union(search(visits))
     if exclude_self:
@@ -169,22 +167,21 @@ def _home_region(router: Broadcast, dimension: int) -> Column:
     return home.asNondeterministic()("vector")
 
 
-def _hopeful_regions(index: VectorIndex, relaxation: float) -> Column:
+def _in_hopeful_regions(queries: DataFrame, index: VectorIndex, relaxation: float) -> DataFrame:
+    """A copy of each query for every ``region`` that may hold a score from its ``floor`` up."""
     router, dimension = index.router, index.dimension
     longest = np.zeros(router.value.leaves)
     for row in index.regions.collect():
         longest[row.region] = row.longest
 
-    @F.arrow_udf("array<long>")
-    def hopeful(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        directions, norms = unit_vectors(_matrix(vectors, dimension))
-        wanted = np.zeros((len(norms), len(longest)), bool)
-        walk = router.value.visits(directions, floors.to_numpy() / norms, longest, relaxation)
-        for region, asking in walk:
-            wanted[asking, region] = True
-        return lists_from(np.nonzero(wanted)[1], wanted.sum(axis=1))
+    def route(batches: Batches) -> Batches:
+        for batch in batches:
+            directions, norms = unit_vectors(_matrix(batch["vector"], dimension))
+            floors = batch["floor"].to_numpy() / norms
+            for region, asking in router.value.visits(directions, floors, longest, relaxation):
+                yield batch.take(asking).append_column("region", pa.repeat(region, len(asking)))
 
-    return hopeful("vector", "floor")
+    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, region long")
 
 
 def _in_own_part(placed: DataFrame, regions: DataFrame) -> DataFrame:
