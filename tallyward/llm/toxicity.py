@@ -44,9 +44,7 @@ PATTERNS = [
     for scopes in combinations(_SCOPES, count)
 ]
 
-# What training fetches: so many suspect words at most, with so many uses in toxic examples.
-MAX_SUSPECTS = 50_000
-MAX_SUSPECT_USES = 5_000_000
+_USES_PER_SUSPECT = 100
 _MIN_TOXIC_SHARE = 0.75
 _MIN_BLAME, _MIN_BLAME_PER_USE = 0.2, 0.01
 
@@ -91,12 +89,17 @@ def train_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 100_000,
+    max_suspects: int = 50_000,
 ) -> ToxicityModel:
     """Learn insults and weights from the documents that ``labels`` marks with 0 or 1.
 
-    Of more than ``max_examples`` labels, that many are drawn by a hash of their id. Null labels and
-    rows without an id are ignored, and an id with both labels is toxic. Of documents that share an
-    id the greatest text counts. Without any example, the result is the default model.
+    Of more than ``max_examples`` labels, that many are drawn by a hash of their id. Insults are
+    sought among the ``max_suspects`` commonest words that occur mainly in toxic examples, or fewer
+    if those have over a hundred uses each. The two bound all that training fetches.
+
+    Null labels and rows without an id are ignored, and an id with both labels is toxic. Of
+    documents that share an id the greatest text counts. Without any example, the result is the
+    default model.
     """
     marked = (
         labels.where(as_column(label_col).isNotNull() & as_column(id_col).isNotNull())
@@ -105,7 +108,7 @@ def train_toxicity(
     )
     drawn = stored(marked.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     examples = keyed_texts(docs, id_col, text_col).join(F.broadcast(drawn), "doc_id")
-    model = ToxicityModel(_learn_insults(examples))
+    model = ToxicityModel(_learn_insults(examples, max_suspects))
 
     count = partial(_example_matches, docs.sparkSession.sparkContext.broadcast(model))
     matched = examples.mapInArrow(count, "matches array<long>, toxic boolean")
@@ -114,7 +117,7 @@ def train_toxicity(
     return _fit_weights(model, matches, cells[1].to_numpy(), cells[2].to_numpy())
 
 
-def _learn_insults(examples: DataFrame) -> tuple[str, ...]:
+def _learn_insults(examples: DataFrame, max_suspects: int) -> tuple[str, ...]:
     """The words that account for the toxic examples.
 
     Most words that occur mainly in toxic examples are bystanders, such as the rare words of one
@@ -128,9 +131,10 @@ def _learn_insults(examples: DataFrame) -> tuple[str, ...]:
         .where(f"toxic >= 2 AND toxic >= {_MIN_TOXIC_SHARE} * (toxic + clean)")
         .where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
     )
-    suspects = stored(suspects.orderBy(F.desc("toxic"), "word").limit(MAX_SUSPECTS)).toArrow()
+    suspects = stored(suspects.orderBy(F.desc("toxic"), "word").limit(max_suspects)).toArrow()
     suspects = suspects.sort_by([("toxic", "descending"), ("word", "ascending")])
-    suspects = suspects[: np.cumsum(suspects["toxic"].to_numpy()).searchsorted(MAX_SUSPECT_USES)]
+    uses = np.cumsum(suspects["toxic"].to_numpy())
+    suspects = suspects[: uses.searchsorted(_USES_PER_SUSPECT * max_suspects) + 1]
     words, toxic, clean = suspects["word"].combine_chunks(), *map(np.asarray, suspects.columns[1:])
     if not len(words):
         return ()
