@@ -6,6 +6,7 @@ to one at every step, and the scales multiply to the exact likelihood.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -37,18 +38,18 @@ class Hmm:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of each sequence, summed over all paths of states."""
-        places, steps = _by_time(lengths)
+        places, edges = _by_time(lengths)
         scales = np.empty(len(symbols))
-        for step, (_, _, scale) in zip(steps, self._forward(symbols[places], steps, np.float64)):
-            scales[places[step]] = scale
+        for start, (_, _, scale) in zip(edges, self._forward(symbols[places], edges, np.float64)):
+            scales[places[start : start + len(scale)]] = scale
         return row_sums(np.log10(scales), lengths)
 
     def add_expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, counts: np.ndarray):
         """The E step of Baum-Welch: add what the sequences are expected to use to ``counts``."""
         states, transitions = len(self.start), self.transitions.astype(np.float32)
-        places, steps = _by_time(lengths)
+        places, edges = _by_time(lengths)
         symbols = symbols[places].astype(np.intp)
-        passed = list(self._forward(symbols, steps, np.float32))
+        passed = list(self._forward(symbols, edges, np.float32))
         moves, ahead = np.zeros((states, states)), np.zeros((states, 0), np.float32)
         for forward, emitted, scale in reversed(passed):
             backward, going_on = transitions @ ahead, ahead.shape[1]
@@ -57,7 +58,7 @@ class Hmm:
             ahead = emitted / scale
             ahead[:, :going_on] *= backward
         posterior = np.hstack([forward for forward, _, _ in passed])
-        counts[:, 0] += posterior[:, steps[0]].sum(axis=1)
+        counts[:, 0] += posterior[:, : edges[1]].sum(axis=1)
         counts[:, 1 : 1 + states] += moves * self.transitions
         for state, uses in enumerate(counts[:, 1 + states :]):
             uses += np.bincount(symbols, posterior[state], len(uses))
@@ -72,13 +73,13 @@ class Hmm:
             _normalised(emitted + prior * background),
         )
 
-    def _forward(self, symbols: np.ndarray, steps: list[slice], dtype: type) -> Iterator[tuple]:
+    def _forward(self, symbols: np.ndarray, edges: np.ndarray, dtype: type) -> Iterator[tuple]:
         """Per step: the scaled forward variables, the emission probabilities and the scales."""
         expected = self.start[:, None].astype(dtype)
         onward = self.transitions.T.astype(dtype, "C")
         by_symbol = self.emissions.T.astype(dtype, "C")
-        for step in steps:
-            emitted = by_symbol.take(symbols[step], axis=0).T.copy()
+        for start, stop in pairwise(edges):
+            emitted = by_symbol.take(symbols[start:stop], axis=0).T.copy()
             forward = emitted * expected[:, : emitted.shape[1]]
             scale = forward.sum(axis=0)
             forward /= scale
@@ -86,13 +87,11 @@ class Hmm:
             yield forward, emitted, scale
 
 
-def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """An order of the symbols by time and then longest sequence first, and each time's slice."""
+def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the symbols by time and then longest sequence first, and where times begin."""
     longest_first = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    edges = offsets_of(running).tolist()
-    places = longest_first[ranges(0, running)] + owners_of(running)
-    return places, [slice(start, stop) for start, stop in zip(edges, edges[1:])]
+    return longest_first[ranges(0, running)] + owners_of(running), offsets_of(running)
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:
