@@ -1,12 +1,14 @@
 """Helpers for tasks that work on Arrow batches in bounded memory."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -19,6 +21,16 @@ _VECTOR_SLICE = 1 << 18
 _SENDERS_PER_SUM = 256
 
 
+def broadcast_value(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a model of bounded size with its classes, which executors need not have."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Cut an array of texts into slices of at most ``max_bytes``. A longer text stands alone."""
     return bounded_slices(string_bytes(texts)[1], max_bytes)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, row_sums
-from tallyward.llm.batches import Batches, sum_over_partitions, text_chunks
+from tallyward.llm.batches import Batches, broadcast_value, sum_over_partitions, text_chunks
 from tallyward.llm.corpus import keyed_texts, stored
 from tallyward.llm.hmm import Hmm
 from tallyward.llm.vocabulary import WORD_CHUNK_BYTES, count_words, frequent_words, written
@@ -67,7 +67,7 @@ def train_language_model(
     an id the greatest text counts, and other columns are not read. Without any rows, the model
     knows no word.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     texts = keyed_texts(docs, id_col, text_col)
     counts = written(count_words(texts, _tally))
     frequent = frequent_words(counts, max_symbols).toArrow()
@@ -76,16 +76,16 @@ def train_language_model(
     all_words, all_times = counts.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
     symbol_counts = np.append([all_times - times.sum(), texts.count()], times)
 
-    encode = partial(_training_blocks, context.broadcast(words))
+    encode = partial(_training_blocks, broadcast_value(spark, words))
     blocks = stored(texts.mapInArrow(encode, "symbols binary, lengths array<long>"))
-    wanted = max(context.defaultParallelism, int(symbol_counts.sum()) // _TASK_TOKENS)
+    wanted = max(spark.sparkContext.defaultParallelism, int(symbol_counts.sum()) // _TASK_TOKENS)
     tasks = min(wanted, blocks.rdd.getNumPartitions())
     blocks = blocks.coalesce(max(tasks, 1))
 
     background = (symbol_counts + 1) / (symbol_counts + 1).sum()
     hmm = Hmm.initial(background, states, seed)
     for _ in range(iterations):
-        shipped = context.broadcast(hmm)
+        shipped = broadcast_value(spark, hmm)
         tally, size = partial(_expected_counts, shipped), math.prod(hmm.count_shape)
         expected = sum_over_partitions(blocks, tally, size, tasks)
         shipped.destroy()
@@ -104,8 +104,8 @@ def score_texts(
     A null or empty text is just an end token. Rows without an id take no part, of rows that share
     an id the greatest text counts, other columns are not read, and no rows give no rows.
     """
-    context = docs.sparkSession.sparkContext
-    shipped = context.broadcast((model.words, model.symbol_counts, model.hmm))
+    spark = docs.sparkSession
+    shipped = broadcast_value(spark, (model.words, model.symbol_counts, model.hmm))
     texts = keyed_texts(docs, id_col, text_col)
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
     by_symbols = texts.mapInArrow(partial(_score_symbols, shipped), schema)

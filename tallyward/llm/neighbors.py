@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.names import as_column
 from tallyward.llm.arrays import list_values
-from tallyward.llm.batches import Batches
+from tallyward.llm.batches import Batches, broadcast_value
 from tallyward.llm.corpus import one_per_id, stored
 from tallyward.llm.vantage_tree import Shard, VantageTree, unit_vectors
 
@@ -70,7 +70,7 @@ def build_index(
     sample = rows.join(drawn, "id").toArrow().sort_by("id")["vector"].combine_chunks()
     regions = max(min(2 * count // shard_rows, len(sample) // _SAMPLES_PER_REGION), 1)
     tree, _ = VantageTree.fit(unit_vectors(_matrix(sample, dimension))[0], regions.bit_length() - 1)
-    router = vectors.sparkSession.sparkContext.broadcast(tree)
+    router = broadcast_value(vectors.sparkSession, tree)
 
     placed = rows.withColumn("region", _home_region(router, dimension))
     regions = stored(

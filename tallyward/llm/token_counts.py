@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyward.llm.arrays import owners_of
-from tallyward.llm.batches import Batches, text_chunks
+from tallyward.llm.batches import Batches, broadcast_value, text_chunks
 from tallyward.llm.corpus import keyed_texts
 from tallyward.llm.tokenizer_files import PROBE_TEXT
 from tallyward.llm.vocabulary import count_words, frequent_words, written
@@ -42,7 +42,7 @@ def count_tokens(
     """
     model = _TokenizerFile(Path(tokenizer).read_bytes(), Path(tokenizer).suffix == ".model")
     model.require_separate_words()
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = broadcast_value(docs.sparkSession, model)
 
     @F.arrow_udf("long")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.names import as_column
 from tallyward.llm.abuse_grammar import ClauseMatcher, Words
 from tallyward.llm.arrays import list_values, lists_from, owners_of
-from tallyward.llm.batches import Batches, append_columns, text_chunks
+from tallyward.llm.batches import Batches, append_columns, broadcast_value, text_chunks
 from tallyward.llm.corpus import keyed_texts, stored
 from tallyward.llm.vocabulary import MAX_FREQUENT_WORD_BYTES, WORD_CHUNK_BYTES
 from tallyward.llm.words import distinct_words, word_frequencies
@@ -72,7 +72,7 @@ def score_toxicity(
     not and whatever its other columns hold. Columns with the names of the two outputs are replaced,
     and no rows give no rows.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = broadcast_value(docs.sparkSession, model)
 
     def prepare() -> Callable[[pa.Array], list]:
         return partial(_score, shipped.value, ClauseMatcher(shipped.value.insults))
@@ -110,7 +110,7 @@ def train_toxicity(
     examples = keyed_texts(docs, id_col, text_col).join(F.broadcast(drawn), "doc_id")
     model = ToxicityModel(_learn_insults(examples, max_suspects))
 
-    count = partial(_example_matches, docs.sparkSession.sparkContext.broadcast(model))
+    count = partial(_example_matches, broadcast_value(docs.sparkSession, model))
     matched = examples.mapInArrow(count, "matches array<long>, toxic boolean")
     cells = matched.groupBy("matches").agg(F.count("*"), F.count_if("toxic")).toArrow()
     matches = list_values(cells[0].combine_chunks())[0].reshape(-1, len(PATTERNS))
@@ -139,7 +139,7 @@ def _learn_insults(examples: DataFrame, max_suspects: int) -> tuple[str, ...]:
     if not len(words):
         return ()
 
-    listing = partial(_suspects_used, examples.sparkSession.sparkContext.broadcast(words))
+    listing = partial(_suspects_used, broadcast_value(examples.sparkSession, words))
     used = examples.where("toxic").mapInArrow(listing, "suspects array<long>").toArrow()
     suspect, per_example = list_values(used["suspects"].combine_chunks())
     example, blame = owners_of(per_example), np.ones(len(words))
