@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.runtime import checkpoint_measured
+from tallyward.runtime import NARROW_ROWS_PER_TASK, checkpoint_measured, compacted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,12 +32,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             ranked.mapInPandas(_contract, f"node {node_type}, root {node_type}")
             .groupBy("node")
             .agg(F.expr(roots)),
-            disputed=F.count_if(F.array_size("roots") > 1),
+            disputed=F.sum(F.array_size("roots") - 1),
+            nodes=F.count("*"),
         )
+        merged = compacted(merged, left["nodes"])
         passes.append(merged.selectExpr("node", "roots[0] AS component"))
         if not left["disputed"]:
             break
         links = merged.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a != b").distinct()
+        # Thinly spread links would hardly contract, so the tasks shrink along with the graph.
+        links = links.coalesce(1 + left["disputed"] // NARROW_ROWS_PER_TASK)
     labels = passes.pop()
     for earlier in reversed(passes):
         traced = earlier.join(labels.toDF("component", "merged_into"), "component", "left")

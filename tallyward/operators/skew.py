@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.runtime import checkpoint_measured
+from tallyward.runtime import checkpoint_measured, compacted, small_table
 
 MAX_HOT_KEYS = 100_000
 MIN_LANE_ROWS = 128
@@ -21,13 +21,18 @@ def salted_join(
     lane. That share is 1/``MAX_HOT_KEYS`` of all rows or more, which bounds the broadcast list of
     the hot keys' hashes. ``summary`` is computed now.
     """
-    summary, measured = checkpoint_measured(summary, total=F.sum(count), most=F.max(count))
+    summary, measured = checkpoint_measured(
+        summary, keys=F.count("*"), total=F.sum(count), most=F.max(count)
+    )
+    summary = compacted(summary, measured["keys"])
     lane_rows = max(MIN_LANE_ROWS, (measured["total"] or 0) // MAX_HOT_KEYS + 1)
     if (measured["most"] or 0) <= lane_rows:
         return rows.join(summary, list(keys))
     mark = F.xxhash64(*keys)
-    hot = summary.where(F.col(count) > lane_rows).groupBy(mark.alias("_mark"))
-    hot = F.broadcast(hot.agg(F.ceil(F.sum(count) / lane_rows).alias("_lanes")))
+    lanes = F.ceil(F.col(count) / lane_rows)
+    lanes_by_mark = dict(summary.where(lanes > 1).select(mark, lanes).collect())
+    schema = {"_mark": "bigint", "_lanes": "bigint"}
+    hot = F.broadcast(small_table(rows.sparkSession, lanes_by_mark.items(), schema))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         marked = side.join(hot, mark == F.col("_mark"), "left").fillna(1, "_lanes")

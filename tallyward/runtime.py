@@ -16,6 +16,8 @@ from tallyward.session import shared_folder
 # About 100 MB as a hash table, for the narrow rows of keys and numbers that are broadcast here.
 MAX_BROADCAST_ROWS = 1_000_000
 
+NARROW_ROWS_PER_TASK = 200_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,6 +52,12 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+def compacted(saved: DataFrame, rows: int) -> DataFrame:
+    """Read a checkpoint of so many narrow ``rows`` with no more tasks than they are worth."""
+    cores = saved.sparkSession.sparkContext.defaultParallelism
+    return saved.coalesce(max(cores, rows // NARROW_ROWS_PER_TASK))
+
+
 def sized_lookup(lookup: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Choose how to join a narrow lookup table whose ``rows`` have been counted.
 
