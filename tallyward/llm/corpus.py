@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import ColumnOrName, as_column
-from tallyward.runtime import checkpoint_measured, releasing_shuffles, sized_lookup, spread
+from tallyward.runtime import (
+    checkpoint_measured,
+    compacted,
+    releasing_shuffles,
+    sized_lookup,
+    spread,
+)
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -80,6 +86,12 @@ def stored(step: DataFrame) -> DataFrame:
     return stored_and_counted(step)[0]
 
 
+def stored_narrow(step: DataFrame) -> DataFrame:
+    """A stored table of ids and numbers, which few tasks will read if it has few rows."""
+    return compacted(*stored_and_counted(step))
+
+
 def stored_lookup(step: DataFrame) -> DataFrame:
     """A stored table of narrow rows, which joins will broadcast if it was counted to be small."""
-    return sized_lookup(*stored_and_counted(step))
+    saved, rows = stored_and_counted(step)
+    return sized_lookup(compacted(saved, rows), rows)

@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import GOLDEN, list_values, mix, offsets_of, owners_of, ranges
 from tallyward.llm.batches import Batches, decompress_texts, sum_over_partitions, text_chunks
-from tallyward.llm.corpus import keyed_texts, stored
+from tallyward.llm.corpus import keyed_texts, stored, stored_narrow
 from tallyward.llm.linking import (
     SET_SCHEMA,
     SLICE_SHINGLES,
     Forest,
+    GroupJudge,
     describe_sets,
     distinct_sets,
-    judge_groups,
     label_documents,
     similarity_threshold,
     with_texts,
@@ -44,6 +44,7 @@ def jaccard_classes(
     words: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
     sketch_bits: int = 22,
@@ -53,6 +54,8 @@ def jaccard_classes(
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links lead to, its own included) and ``n_links`` (the other documents that it is linked with).
+    Counting links takes time in the square of the different texts in a group of near copies.
+    Without ``count_links`` that column is left out, and the same classes take linear time there.
 
     Words lie between ASCII white space, with A-Z in lower case. A text of fewer words is one
     shingle. A null or blank text has none and is linked with nothing. A pair exactly at the
@@ -70,11 +73,13 @@ def jaccard_classes(
     counts = sum_over_partitions(texts, join.tally, join.counters, described.rdd.getNumPartitions())
     join = replace(join, rarity=docs.sparkSession.sparkContext.broadcast(_rarity_levels(counts)))
 
-    sets = stored(distinct_sets(described))
-    candidates = stored(with_texts(texts, _possibly_linked(texts, sets, join)))
-    members = stored(_group_members(candidates, join))
-    forests = judge_groups(members, candidates, join.judge, slice_shingles)
-    return label_documents(described, sets, forests)
+    sets = stored_narrow(distinct_sets(described))
+    candidates = with_texts(texts, _possibly_linked(texts, sets, join))
+    members = stored_narrow(_group_members(candidates, join))
+    groups = GroupJudge(candidates, join.judge, slice_shingles)
+    if count_links:
+        return label_documents(described, sets, groups.all_links(members))
+    return label_documents(described, sets, groups.connecting_links(members)).drop("n_links")
 
 
 def _rarity_levels(counts: np.ndarray) -> np.ndarray:

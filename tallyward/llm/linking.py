@@ -3,28 +3,37 @@
 Documents with the same shingle set are one set from the start, named by its smallest ``doc_id``.
 Candidate sets meet in groups. A group is judged inside tasks, which report a spanning forest of
 the links and never the pairs. A large group is cut into slices, and each pair of slices is a tile
-that one task judges, so a task's memory is bounded and no pair is missed.
+that one task judges, so a task's memory is bounded and no pair is missed. Where only the classes
+are wanted, tiles of sets that are already connected are left out, and a huge group of near copies
+costs no more than in proportion to its size.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import mix, row_sums
 from tallyward.llm.batches import Batches, compressed, gathered, sorted_groups
-from tallyward.llm.corpus import stored, stored_lookup
+from tallyward.llm.corpus import stored, stored_and_measured, stored_lookup, stored_narrow
 from tallyward.operators.graph import connected_components
+from tallyward.operators.reshape import union_by_name
 from tallyward.operators.skew import salted_join
+from tallyward.runtime import compacted, sized_lookup
 
 SET_KEY = ["key_high", "key_low"]
 SET_SCHEMA = "doc_id long, size long, key_high long, key_low long"
 SLICE_SHINGLES = 400_000
 # What a set costs a tile apart from its shingles. It bounds the number of sets in a slice.
 _SET_WEIGHT = 200
+# Slices of fewer sets are not worth a task of their own.
+_FEWEST_SETS = 96
 _TILE = ["leader", "slice_a", "slice_b"]
 
 
@@ -61,9 +70,9 @@ def distinct_sets(described: DataFrame) -> DataFrame:
 
 
 def with_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The narrow ``chosen`` rows, each with its document's compressed text as ``frame``."""
+    """Store the narrow ``chosen`` rows, each with its document's compressed text as ``frame``."""
     joined = texts.join(stored_lookup(chosen), "doc_id")
-    return joined.withColumn("frame", compressed("text")).drop("text")
+    return stored(joined.withColumn("frame", compressed("text")).drop("text"))
 
 
 class Forest:
@@ -78,7 +87,7 @@ class Forest:
         self.roots = np.arange(len(tile))
 
     def due(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` that come before ``one`` and meet it in no other tile of the group."""
+        """Those of ``others`` that come before ``one`` and meet it in no other tile."""
         apart = self._one_slice or self._slices[others] != self._slices[one]
         return others[(others < one) & apart]
 
@@ -95,59 +104,126 @@ class Forest:
         return pa.record_batch({"doc_id": ids, "root": roots, "links": self._links[linked]})
 
 
-def judge_groups(
-    members: DataFrame,
-    sets: DataFrame,
-    judge: Callable[[pa.RecordBatch, Forest], None],
-    slice_shingles: int,
-) -> DataFrame:
-    """Let ``judge`` link the sets of every tile, and store the rows of the forests.
+@dataclass(frozen=True)
+class GroupJudge:
+    """Runs ``judge`` on tiles, and stores the rows of their forests.
 
-    ``members`` is a stored table that puts a set (``doc_id``, ``size``) into the group of a
-    ``leader``. ``sets`` has their ``copies`` and ``frame``. A tile has the columns of both, and
-    lists its sets by size and then by id.
+    A stored table of *members* puts a set (``doc_id``, ``size``) into the group of a ``leader``.
+    ``sets`` has their ``copies`` and ``frame``. A tile has the columns of both, and lists its sets
+    by size and then by id.
     """
 
-    def judge_tiles(batches: Batches) -> Batches:
-        for tile in sorted_groups(batches, _TILE):
-            if len(tile) > 1:
-                judge(tile, forest := Forest(tile))
-                yield forest.rows()
-
-    needed = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / slice_shingles)
-    slices = members.groupBy("leader").agg(F.least(needed, F.count("*")).alias("slices"))
-    tiles = (
-        members.join(stored_lookup(slices.where("slices > 1")), "leader", "left")
-        .fillna(1, "slices")
-        .join(sets, "doc_id")
-        .withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
-        .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
-        .withColumns({"slice_a": F.least("slice", "other"), "slice_b": F.greatest("slice", "other")})
-        .drop("slices", "other")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "size", "doc_id")
-    )
-    schema = "doc_id long, root long, links long"
-    return stored(tiles.mapInArrow(lambda batches: gathered(judge_tiles(batches)), schema))
+    sets: DataFrame
+    judge: Callable[[pa.RecordBatch, Forest], None]
+    slice_shingles: int
+
+    def all_links(self, members: DataFrame) -> DataFrame:
+        """Forests in which every pair of a group has been judged exactly once."""
+        sliced, _ = self._sliced(members)
+        return self._forests(sliced, "sequence(0, slices - 1)")
+
+    def connecting_links(self, members: DataFrame) -> DataFrame:
+        """Forests with the components of :meth:`all_links`, but without its numbers of links.
+
+        Each slice first meets only itself and its neighbours. In a group with more slices than that
+        covers, the sets outside its largest component then meet all of the group.
+        """
+        sliced, most_slices = self._sliced(members)
+        neighbours = "sequence(greatest(slice - 1, 0), least(slice + 1, slices - 1))"
+        first = self._forests(sliced, neighbours)
+        if most_slices <= 2:
+            return first
+
+        large = sliced.where("slices > 2").select(*members.columns)
+        large = large.join(_components(first).toDF("doc_id", "component"), "doc_id", "left")
+        large = stored_narrow(large.withColumn("component", F.coalesce("component", "doc_id")))
+        components = large.groupBy("leader", "component").agg(*_measures())
+        core = F.max(F.struct("sets", "weight", "component"))
+        strays = [F.sum(name) - core[name] for name in ("sets", "weight")]
+        sides = components.groupBy("leader").agg(
+            core["component"].alias("core"),
+            self._slices(core["sets"], core["weight"]).alias("core_slices"),
+            self._slices(*strays).alias("stray_slices"),
+        )
+        in_core = F.col("component") == F.col("core")
+        own = F.when(in_core, F.col("stray_slices") + _slice_among("core_slices"))
+        resliced = large.join(stored_lookup(sides.where("stray_slices > 0")), "leader")
+        resliced = resliced.withColumn("slice", own.otherwise(_slice_among("stray_slices")))
+        others = "sequence(0, stray_slices + IF(component = core, 0, core_slices) - 1)"
+        return first.union(self._forests(resliced, others))
+
+    def _sliced(self, members: DataFrame) -> tuple[DataFrame, int]:
+        """The members with their ``slice`` among their group's ``slices``, and the most slices."""
+        groups = members.groupBy("leader").agg(*_measures())
+        slices = self._slices(F.col("sets"), F.col("weight")).alias("slices")
+        cut, found = stored_and_measured(
+            groups.select("leader", slices).where("slices > 1"),
+            rows=F.count("*"),
+            most=F.max("slices"),
+        )
+        cut = sized_lookup(compacted(cut, found["rows"]), found["rows"])
+        sliced = members.join(cut, "leader", "left").fillna(1, "slices")
+        return sliced.withColumn("slice", _slice_among("slices")), found["most"] or 1
+
+    def _slices(self, sets: Column, weight: Column) -> Column:
+        """As many slices as memory needs, and for a large group about a tile per partition."""
+        partitions = int(self.sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        for_cores = F.least(sets / _FEWEST_SETS, F.lit(math.isqrt(2 * partitions)))
+        return F.least(F.ceil(F.greatest(weight / self.slice_shingles, for_cores)), sets)
+
+    def _forests(self, sliced: DataFrame, others: str) -> DataFrame:
+        """Send each member to the tiles of its slice with the ``others``, an SQL array."""
+        tiles = (
+            sliced.join(self.sets, "doc_id")
+            .withColumn("other", F.explode(F.expr(others)))
+            .selectExpr("*", "least(slice, other) AS slice_a", "greatest(slice, other) AS slice_b")
+            .repartition(*_TILE)
+            .sortWithinPartitions(*_TILE, "size", "doc_id")
+        )
+        schema = "doc_id long, root long, links long"
+        return stored_narrow(tiles.mapInArrow(partial(_judge_tiles, self.judge), schema))
+
+
+def _measures() -> list[Column]:
+    return [F.count("*").alias("sets"), F.sum(F.col("size") + _SET_WEIGHT).alias("weight")]
+
+
+def _slice_among(slices: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "leader"), slices)
+
+
+def _judge_tiles(judge: Callable[[pa.RecordBatch, Forest], None], batches: Batches) -> Batches:
+    def forest_of(tile: pa.RecordBatch) -> pa.RecordBatch:
+        judge(tile, forest := Forest(tile))
+        return forest.rows()
+
+    return gathered(forest_of(tile) for tile in sorted_groups(batches, _TILE) if len(tile) > 1)
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    return connected_components(forests.where("doc_id != root").select("doc_id", "root"))
 
 
 def label_documents(described: DataFrame, sets: DataFrame, forests: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``."""
-    labels = stored(connected_components(forests.where("doc_id != root").select("doc_id", "root")))
+    labels = stored_narrow(_components(forests))
     smallest = labels.groupBy("component").agg(
         F.min("node").alias("component_id"), F.count("*").alias("nodes")
     )
     components = salted_join(labels, smallest, ["component"], "nodes", "node")
-    links = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    facts = union_by_name(
+        sets.select("doc_id", *SET_KEY, "copies"),
+        components.selectExpr("node AS doc_id", "component_id"),
+        forests.select("doc_id", "links"),
+    )
     classes = (
-        sets.join(components.selectExpr("node AS doc_id", "component_id"), "doc_id", "left")
-        .join(links, "doc_id", "left")
-        .selectExpr(
-            *SET_KEY,
-            "copies",
-            "coalesce(component_id, doc_id) AS component_id",
-            "coalesce(links, 0) + copies - 1 AS n_links",
+        facts.groupBy("doc_id")
+        .agg(
+            *[F.max(name).alias(name) for name in (*SET_KEY, "copies")],
+            F.expr("coalesce(max(component_id), doc_id) AS component_id"),
+            F.expr("coalesce(sum(links), 0) + max(copies) - 1 AS n_links"),
         )
+        .drop("doc_id")
     )
     documents = described.select("doc_id", F.col("size").alias("n_shingles"), *SET_KEY)
     filled = salted_join(documents.where("n_shingles > 0"), classes, SET_KEY, "copies", "doc_id")

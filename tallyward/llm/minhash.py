@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tallyward.functions.names import ColumnOrName, as_column
 from tallyward.llm.arrays import GOLDEN, list_values, lists_from, mix, offsets_of, ranges, row_sums
 from tallyward.llm.batches import Batches, decompress_texts, text_chunks, text_slices
-from tallyward.llm.corpus import keyed_texts, stored, text_of
+from tallyward.llm.corpus import keyed_texts, stored_narrow, text_of
 from tallyward.llm.linking import (
     SET_SCHEMA,
     SLICE_SHINGLES,
     Forest,
+    GroupJudge,
     describe_sets,
     distinct_sets,
-    judge_groups,
     label_documents,
     reaches,
     similarity_threshold,
@@ -116,7 +116,7 @@ def near_duplicate_classes(
     verify = partial(_verify, family.words, similarity_threshold(threshold))
     texts = keyed_texts(docs, id_col, text_col)
     describe = partial(_describe, family, band_rows)
-    described = stored(texts.mapInArrow(describe, f"{SET_SCHEMA}, bands array<long>"))
+    described = stored_narrow(texts.mapInArrow(describe, f"{SET_SCHEMA}, bands array<long>"))
     sets = distinct_sets(described)
 
     entries = sets.select("doc_id", "size", "copies", F.explode("bands").alias("band"))
@@ -125,11 +125,12 @@ def near_duplicate_classes(
     )
     with releasing_shuffles(docs.sparkSession):
         met = salted_join(entries, buckets.where("entries > 1"), ["band"], "entries", "doc_id")
-    members = stored(
+    members = stored_narrow(
         met.groupBy("leader", "doc_id", "size", "copies").agg(F.collect_list("band").alias("bands"))
     )
     candidates = with_texts(texts, members.select("doc_id", "copies").distinct())
-    forests = judge_groups(members.drop("copies"), candidates, verify, slice_shingles)
+    groups = GroupJudge(candidates, verify, slice_shingles)
+    forests = groups.connecting_links(members.drop("copies"))
     narrow = described.drop("bands")
     return label_documents(narrow, distinct_sets(narrow), forests).drop("n_links")
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallyward.llm import queries, skip_index
 from tallyward.llm.jaccard import jaccard_classes
-from tallyward.llm.linking import Forest
+from tallyward.llm.linking import Forest, GroupJudge
 from tallyward.llm.statements import JACCARD_COMPONENTS_SQL
 from tests.llm import brute_force
 from tests.llm.samples import (
@@ -65,12 +65,30 @@ def test_classes_and_links_are_those_of_all_pairs(spark, words, threshold):
     assert_rows(found, brute_force.jaccard_classes(texts, words, threshold))
 
 
-def test_a_large_group_is_judged_in_tiles_without_losing_a_link(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_large_group_is_judged_in_tiles_without_losing_a_link(spark, count_links):
     generator = random.Random(4)
     original = prose(generator, 80)
-    texts = {n: edited(generator, original, n % 3 if n < 200 else 0) for n in range(400)}
-    found = jaccard_classes(documents(spark, texts), 3, 0.9, sketch_bits=4, slice_shingles=6000)
-    assert_rows(found, brute_force.jaccard_classes(texts, 3, "0.9"))
+    texts = {n: edited(generator, original, n % 4 if n < 200 else 0) for n in range(400)}
+    texts |= {400 + n: edited(generator, texts[n], 1) for n in range(200)}
+    found = jaccard_classes(
+        documents(spark, texts), 3, 0.9, count_links=count_links, sketch_bits=4, slice_shingles=6000
+    )
+    expected = brute_force.jaccard_classes(texts, 3, "0.9")
+    assert_rows(found, [row[: 3 + count_links] for row in expected])
+
+
+def test_classes_of_one_great_clique_take_work_in_proportion_to_its_size(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def link_all(tile, forest):
+        seen.add(len(tile))
+        forest.link(0, np.arange(1, len(tile)))
+
+    members = spark.range(20_000).selectExpr("0L AS leader", "id AS doc_id", "100L AS size")
+    groups = GroupJudge(members.selectExpr("doc_id", "1L AS copies"), link_all, 60_000)
+    assert groups.connecting_links(members).select("doc_id").distinct().count() == 20_000
+    assert seen.value <= 3 * 20_000
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
