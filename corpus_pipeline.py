@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that five-word shingles link at a similarity of 0.8."""
     rows = _enclosed(docs)
-    classes = jaccard_classes(rows, words=5, threshold=0.8)
+    classes = jaccard_classes(rows, words=5, threshold=0.8, count_links=False)
     surplus = classes.where("doc_id != component_id").select("doc_id")
     return _restored(rows.join(stored_lookup(surplus), "doc_id", "anti"), docs)
 
