@@ -33,7 +33,7 @@ SLICE_SHINGLES = 400_000
 # What a set costs a tile apart from its shingles. It bounds the number of sets in a slice.
 _SET_WEIGHT = 200
 # Slices of fewer sets are not worth a task of their own.
-_FEWEST_SETS = 96
+_FEWEST_SETS = 48
 _TILE = ["leader", "slice_a", "slice_b"]
 
 
@@ -152,6 +152,10 @@ class GroupJudge:
         others = "sequence(0, stray_slices + IF(component = core, 0, core_slices) - 1)"
         return first.union(self._forests(resliced, others))
 
+    @property
+    def _partitions(self) -> int:
+        return int(self.sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def _sliced(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The members with their ``slice`` among their group's ``slices``, and the most slices."""
         groups = members.groupBy("leader").agg(*_measures())
@@ -167,17 +171,21 @@ class GroupJudge:
 
     def _slices(self, sets: Column, weight: Column) -> Column:
         """As many slices as memory needs, and for a large group about a tile per partition."""
-        partitions = int(self.sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        for_cores = F.least(sets / _FEWEST_SETS, F.lit(math.isqrt(2 * partitions)))
+        for_cores = F.least(sets / _FEWEST_SETS, F.lit(math.isqrt(2 * self._partitions)))
         return F.least(F.ceil(F.greatest(weight / self.slice_shingles, for_cores)), sets)
 
     def _forests(self, sliced: DataFrame, others: str) -> DataFrame:
-        """Send each member to the tiles of its slice with the ``others``, an SQL array."""
+        """Send each member to the tiles of its slice with the ``others``, an SQL array.
+
+        Tiles cost far more per byte than Spark assumes, so they are dealt to all partitions in
+        turn.
+        """
+        turn = "hash(leader) + slice_b * (slice_b + 1) DIV 2 + slice_a"
         tiles = (
             sliced.join(self.sets, "doc_id")
             .withColumn("other", F.explode(F.expr(others)))
             .selectExpr("*", "least(slice, other) AS slice_a", "greatest(slice, other) AS slice_b")
-            .repartition(*_TILE)
+            .repartitionById(self._partitions, F.expr(f"int(pmod({turn}, {self._partitions}))"))
             .sortWithinPartitions(*_TILE, "size", "doc_id")
         )
         schema = "doc_id long, root long, links long"
