@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import as_column
-from tallyward.llm.corpus import one_per_id, stored, stored_and_counted, text_of
+from tallyward.llm.corpus import one_per_id, stored_lookup, stored_narrow, text_of
 from tallyward.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from tallyward.operators.skew import salted_join
-from tallyward.runtime import sized_lookup
 
 # Files put their own licence before those of what they bundle, so the first match this close wins.
 CLOSE_COSINE = 0.85
@@ -27,6 +26,7 @@ _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%)[^\n]*+\n?+)++"
 _BLANK_LINE = r"\n[^\p{L}\d\n]*+\n"
 _HOLDER = r"copyright (?:\(c\)|©|\d{4})[^\n]{0,120}?(?=all rights|licensed|released|\n|$)"
 _TERM = r"\p{L}++|\d++(?:\.\d++)*+"
+_PASSAGE, _TEMPLATE = ["doc_id", "passage"], ["license", "wording"]
 
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
@@ -71,7 +71,7 @@ def scan_licenses(
     files = one_per_id(named)
     best = _verdicts(_cosines(_passages(files), templates).where(F.col("cosine") >= min_cosine))
     folders = "filter(split(path, '/'), step -> step NOT IN ('', '.'))"
-    listed = stored(
+    listed = stored_narrow(
         files.drop("text")
         .join(best, "doc_id", "left")
         .withColumn("own", F.col("own").withField("stated_in", F.col("path")))
@@ -127,36 +127,31 @@ def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
 def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """``doc_id``, ``license`` and ``cosine`` of every passage and template with a common term."""
     wordings = templates.select("license", "text").dropna().distinct()
-    wordings, count = stored_and_counted(wordings.withColumn("wording", F.xxhash64("text")))
-    template_terms = _term_frequencies(wordings, ["license", "wording"])
-    unknown_idf = 1 + math.log(1 + count)
+    wordings = stored_narrow(wordings.withColumn("wording", F.xxhash64("text")))
+    template_terms = stored_narrow(_term_frequencies(wordings, _TEMPLATE))
+    unknown_idf = 1 + math.log(1 + wordings.count())
     idf = (unknown_idf - F.log(1 + F.count("*"))).alias("idf")
-    unit = "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY license, wording)) AS unit"
-    vocabulary = (
-        template_terms.join(template_terms.groupBy("term").agg(idf), "term")
-        .selectExpr("*", unit)
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("license", "wording", "unit")).alias("postings"))
-    )
-    vocabulary = sized_lookup(*stored_and_counted(vocabulary))
-
-    # A passage's list has only terms of the templates, so their vocabulary bounds its length.
-    weight = F.col("tf") * F.coalesce("idf", F.lit(unknown_idf))
-    vectors = (
-        _term_frequencies(passages, ["doc_id", "passage"])
-        .join(vocabulary.select("term", "idf"), "term", "left")
-        .groupBy("doc_id", "passage")
-        .agg(
-            F.sqrt(F.sum(weight * weight)).alias("norm"),
-            F.collect_list(F.when(F.isnotnull("idf"), F.struct("term", weight))).alias("known"),
+    vocabulary = stored_lookup(template_terms.groupBy("term").agg(idf))
+
+    def unit_vectors(terms: DataFrame, keys: list[str], name: str) -> DataFrame:
+        # A list has only terms of the templates, so their vocabulary bounds its length.
+        weight = F.col("tf") * F.coalesce("idf", F.lit(unknown_idf))
+        known = F.collect_list(F.when(F.isnotnull("idf"), F.struct("term", weight)))
+        return (
+            terms.join(vocabulary, "term", "left")
+            .groupBy(*keys)
+            .agg(F.sqrt(F.sum(weight * weight)).alias("norm"), known.alias("known"))
+            .selectExpr(*keys, "norm", "inline(known) AS (term, weight)")
+            .selectExpr(*keys, "term", f"weight / norm AS {name}")
         )
-    )
+
+    postings = stored_lookup(unit_vectors(template_terms, _TEMPLATE, "in_template"))
+    passage_terms = _term_frequencies(passages.repartition("doc_id"), _PASSAGE)
     return (
-        vectors.selectExpr("doc_id", "passage", "norm", "inline(known) AS (term, weight)")
-        .join(vocabulary.select("term", "postings"), "term")
-        .selectExpr("doc_id", "passage", "weight / norm AS share", "inline(postings)")
-        .groupBy("doc_id", "passage", "license", "wording")
-        .agg(F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("cosine"))
+        unit_vectors(passage_terms, _PASSAGE, "in_passage")
+        .join(postings, "term")
+        .groupBy(*_PASSAGE, *_TEMPLATE)
+        .agg(F.expr("round(sum(in_passage * in_template), 9) AS cosine"))
     )
 
 
@@ -183,7 +178,7 @@ def _with_inherited(listed: DataFrame) -> DataFrame:
     heirs = listed.where(in_tree & F.isnull("own"))
     folders = heirs.groupBy("repo", "folder").agg(F.count("*").alias("files"))
     ancestors = "transform(sequence(0, size(folder)), depth -> slice(folder, 1, depth))"
-    lineage = stored(folders).withColumn("ancestor", F.explode(F.expr(ancestors)))
+    lineage = stored_narrow(folders).withColumn("ancestor", F.explode(F.expr(ancestors)))
     estates = (
         lineage.groupBy("repo", "ancestor")
         .agg(F.count("*").alias("folders"))
