@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.names import as_column
 from tallyward.llm.arrays import list_values
 from tallyward.llm.batches import Batches, broadcast_value
-from tallyward.llm.corpus import one_per_id, stored
+from tallyward.llm.corpus import one_per_id, stored, stored_narrow
 from tallyward.llm.vantage_tree import Shard, VantageTree, unit_vectors
 
 _SAMPLES_PER_REGION = 8
@@ -73,7 +73,7 @@ def build_index(
     router = broadcast_value(vectors.sparkSession, tree)
 
     placed = rows.withColumn("region", _home_region(router, dimension))
-    regions = stored(
+    regions = stored_narrow(
         placed.groupBy("region").agg(
             F.ceil(F.count("*") / shard_rows).alias("parts"),
             F.sqrt(F.max(_squared_norm(F.col("vector")))).alias("longest"),
@@ -114,14 +114,14 @@ def nearest_neighbors(
     asking = _usable(queries, id_col, vector_col).where(F.array_size("vector") == index.dimension)
     search = partial(_search, index, k + exclude_self, relaxation, block_queries)
     placed = asking.withColumn("region", _home_region(index.router, index.dimension))
-    at_home = stored(_in_own_part(placed, index.regions))
-    first_finds = stored(search(at_home.withColumn("floor", F.lit(float("-inf")))))
+    at_home = stored_narrow(_in_own_part(placed, index.regions))
+    first_finds = stored_narrow(search(at_home.withColumn("floor", F.lit(float("-inf")))))
 
     floors = first_finds.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") == k + exclude_self, F.min("score")).alias("floor")
     )
     bounded = at_home.join(floors, "id", "left").fillna(float("-inf"), "floor")
-    bounded = stored(bounded.withColumnsRenamed({"region": "home_region", "part": "home_part"}))
+    bounded = stored_narrow(bounded.withColumnsRenamed({name: f"home_{name}" for name in _SHARD}))
     visits = (
         _in_hopeful_regions(bounded, index, relaxation)
         .join(F.broadcast(index.regions), "region")
@@ -221,7 +221,7 @@ def _search(
 
     per_part = F.count("*") / (F.max("part") + 1)
     lanes = visits.groupBy("region").agg(F.ceil(per_part / block_queries).alias("lanes"))
-    lanes = F.broadcast(stored(lanes))
+    lanes = F.broadcast(stored_narrow(lanes))
     blocks = visits.join(lanes, "region").select(
         "id", "vector", "floor", *_SHARD, F.pmod(F.hash("id"), "lanes").alias("lane")
     )
