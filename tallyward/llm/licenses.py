@@ -146,7 +146,9 @@ def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
         )
 
     postings = stored_lookup(unit_vectors(template_terms, _TEMPLATE, "in_template"))
-    passage_terms = _term_frequencies(passages.repartition("doc_id"), _PASSAGE)
+    # Passages are costly per byte, and a stated number keeps Spark from merging their partitions.
+    partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    passage_terms = _term_frequencies(passages.repartition(partitions, "doc_id"), _PASSAGE)
     return (
         unit_vectors(passage_terms, _PASSAGE, "in_passage")
         .join(postings, "term")
