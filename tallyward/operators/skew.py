@@ -21,23 +21,53 @@ def salted_join(
     lane. That share is 1/``MAX_HOT_KEYS`` of all rows or more, which bounds the broadcast list of
     the hot keys' hashes. ``summary`` is computed now.
     """
-    summary, measured = checkpoint_measured(
-        summary, keys=F.count("*"), total=F.sum(count), most=F.max(count)
+    summary, hot = _with_hot_keys(summary, keys, count)
+    return _join_in_lanes(rows, summary, keys, hot, scatter_by)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame,
+    count: str,
+    scatter_by: str,
+) -> DataFrame:
+    """A :func:`salted_join` with a ``lookup`` table that knows nothing of the ``rows``.
+
+    Their ``count`` per key comes from ``sizes``, which is computed now. It may leave out keys that
+    are known to be rare, since it decides where rows meet and never the result.
+    """
+    return _join_in_lanes(rows, lookup, keys, _with_hot_keys(sizes, keys, count)[1], scatter_by)
+
+
+def _with_hot_keys(
+    sizes: DataFrame, keys: Sequence[str], count: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The stored ``sizes``, and the ``_mark`` and ``_lanes`` of the hot keys if there are any."""
+    sizes, measured = checkpoint_measured(
+        sizes, keys=F.count("*"), total=F.sum(count), most=F.max(count)
     )
-    summary = compacted(summary, measured["keys"])
+    sizes = compacted(sizes, measured["keys"])
     lane_rows = max(MIN_LANE_ROWS, (measured["total"] or 0) // MAX_HOT_KEYS + 1)
     if (measured["most"] or 0) <= lane_rows:
-        return rows.join(summary, list(keys))
-    mark = F.xxhash64(*keys)
+        return sizes, None
     lanes = F.ceil(F.col(count) / lane_rows)
-    lanes_by_mark = dict(summary.where(lanes > 1).select(mark, lanes).collect())
+    lanes_by_mark = dict(sizes.where(lanes > 1).select(F.xxhash64(*keys), lanes).collect())
     schema = {"_mark": "bigint", "_lanes": "bigint"}
-    hot = F.broadcast(small_table(rows.sparkSession, lanes_by_mark.items(), schema))
+    return sizes, F.broadcast(small_table(sizes.sparkSession, lanes_by_mark.items(), schema))
+
+
+def _join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None, scatter_by: str
+) -> DataFrame:
+    if hot is None:
+        return rows.join(lookup, list(keys))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        marked = side.join(hot, mark == F.col("_mark"), "left").fillna(1, "_lanes")
+        marked = side.join(hot, F.xxhash64(*keys) == F.col("_mark"), "left").fillna(1, "_lanes")
         return marked.withColumn("_lane", lane).drop("_mark", "_lanes")
 
     scattered = in_lanes(rows, F.pmod(F.xxhash64(scatter_by), "_lanes"))
-    copied = in_lanes(summary, F.expr("explode(sequence(0, _lanes - 1))"))
+    copied = in_lanes(lookup, F.expr("explode(sequence(0, _lanes - 1))"))
     return scattered.join(copied, [*keys, "_lane"]).drop("_lane")

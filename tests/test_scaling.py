@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.aggregates import pick_per_key
 from tallyward.operators.joins import join_left
-from tallyward.operators.skew import salted_join
+from tallyward.operators.skew import salted_join, salted_lookup
 from tallyward.operators.spatial import dissolve_layer, zone_overlaps
 from tallyward.operators.spatial.tiling import TileLimits, cut_together, pair_parts
 from tallyward.plans.broadband.speeds import with_mean_speeds
@@ -114,6 +114,16 @@ def test_a_salted_join_splits_a_hot_key_without_adaptive_execution(session):
     assert max(loads := rows_per_task(joined)) < 2000 and sum(loads) == 30_000
 
 
+def test_a_salted_lookup_needs_only_the_sizes_of_the_hot_keys(session):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    lookup = session.range(0, 15_000, 1, 2).selectExpr("id AS key", "id = 0 AS is_hot")
+    sizes = rows.groupBy("key").count().where("count > 1")
+    joined = checkpoint(salted_lookup(rows, lookup, ["key"], sizes, "count", "id"))
+    assert_rows(joined.groupBy("is_hot").count(), [(False, 10_000), (True, 10_000)])
+    assert max(rows_per_task(joined)) < 2000
+
+
 def test_schools_without_a_key_do_not_meet_in_one_task(session):
     absenteeism = session.range(9000).selectExpr(
         "'S' AS aggregate_level",
