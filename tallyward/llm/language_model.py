@@ -24,6 +24,7 @@ from tallyward.llm.corpus import keyed_texts, stored
 from tallyward.llm.hmm import Hmm
 from tallyward.llm.vocabulary import WORD_CHUNK_BYTES, count_words, frequent_words, written
 from tallyward.llm.words import distinct_words, lower_words, word_frequencies
+from tallyward.operators.skew import salted_lookup
 
 _RARE, _END, _FIRST_WORD = range(3)
 # Training reads a long text as runs of this many tokens, which bounds the backward recursion.
@@ -100,6 +101,7 @@ def score_texts(
 
     ``score`` is the exact log10 probability of the whole text under the model. ``base_score`` is
     that under an add-one unigram model, and ``n_known`` counts the tokens seen in training.
+    Words that are no symbols are joined to their counts, salted by how many of ``docs`` use them.
 
     A null or empty text is just an end token. Rows without an id take no part, of rows that share
     an id the greatest text counts, other columns are not read, and no rows give no rows.
@@ -111,7 +113,8 @@ def score_texts(
     by_symbols = texts.mapInArrow(partial(_score_symbols, shipped), schema)
 
     rare = texts.mapInArrow(partial(_rare_words, shipped), "doc_id long, word string, uses long")
-    seen = rare.join(model.counts, "word").selectExpr(
+    shared = count_words(texts, partial(_shared_rare_words, shipped))
+    seen = salted_lookup(rare, model.counts, ["word"], shared, "times", "doc_id").selectExpr(
         "doc_id", "uses", "uses * log10(times + 1) AS log_counts"
     )
     by_words = seen.groupBy("doc_id").agg(
@@ -185,13 +188,25 @@ def _score_symbols(model: Broadcast, batches: Batches) -> Batches:
         )
 
 
+def _rare_frequencies(texts: pa.Array, frequent: pa.Array) -> tuple:
+    """The different words that are not ``frequent``, and then their :func:`word_frequencies`."""
+    found, counts = lower_words(texts)
+    is_rare = pc.invert(pc.is_in(found, frequent))
+    words, codes = distinct_words(found.filter(is_rare))
+    owners = owners_of(counts)[is_rare.to_numpy(zero_copy_only=False)]
+    return words, *word_frequencies(codes, owners)
+
+
+def _shared_rare_words(model: Broadcast, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """How many texts use each rare word. One that a single text in megabytes uses is not hot."""
+    words, _, codes, _ = _rare_frequencies(texts, model.value[0])
+    users = np.bincount(codes)
+    return words.filter(users > 1), users[users > 1]
+
+
 def _rare_words(model: Broadcast, batches: Batches) -> Batches:
     for chunk in text_chunks(batches, WORD_CHUNK_BYTES):
-        found, counts = lower_words(chunk["text"])
-        is_rare = pc.invert(pc.is_in(found, model.value[0]))
-        words, codes = distinct_words(found.filter(is_rare))
-        owners = owners_of(counts)[is_rare.to_numpy(zero_copy_only=False)]
-        rows, codes, uses = word_frequencies(codes, owners)
+        words, rows, codes, uses = _rare_frequencies(chunk["text"], model.value[0])
         yield pa.record_batch(
             {"doc_id": chunk["doc_id"].take(rows), "word": words.take(codes), "uses": uses}
         )

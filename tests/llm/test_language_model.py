@@ -21,7 +21,7 @@ from tests.llm.samples import (
     sample_sql,
     sample_texts,
 )
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, physical_plan
 
 _DRAW = np.random.default_rng(0).dirichlet
 SMALL = Hmm(_DRAW(np.ones(3)), _DRAW(np.ones(3), 3), _DRAW(np.ones(4), 3))
@@ -86,6 +86,15 @@ def test_scores_are_exact_for_frequent_rare_and_unseen_words(spark):
     assert_rows(score_texts(documents(spark, texts), model), scores_of(texts, training, model))
 
 
+def test_long_rare_and_unseen_words_in_every_text_are_salted(spark):
+    training = {1: f"common common seldom {'long' * 20} {'long' * 20}"}
+    texts = {n: f"common seldom unseen {'long' * 20} {n}" for n in range(600)}
+    model = train_language_model(documents(spark, training), 2, 1)
+    scores = score_texts(documents(spark, texts), model)
+    assert "_lane" in physical_plan(scores)
+    assert_rows(scores, scores_of(texts, training, model))
+
+
 def test_training_discovers_that_texts_keep_to_a_topic(spark):
     generator, topics = random.Random(0), ["sun rain wind snow", "bread milk rice soup"]
     texts = {n: " ".join(generator.choices(topics[n % 2].split(), k=40)) for n in range(100)}
