@@ -19,7 +19,7 @@ from tallyward.llm.arrays import owners_of
 from tallyward.llm.batches import Batches, broadcast_value, text_chunks
 from tallyward.llm.corpus import keyed_texts
 from tallyward.llm.tokenizer_files import PROBE_TEXT
-from tallyward.llm.vocabulary import count_words, frequent_words, written
+from tallyward.llm.vocabulary import count_words, frequent_words, short_key, written
 from tallyward.llm.words import distinct_words, pre_tokens, word_frequencies
 
 
@@ -35,7 +35,7 @@ def count_tokens(
 
     No begin or end token is added and nothing is truncated. A tokenizer that merges across words is
     refused. The ``broadcast_words`` most frequent pre-tokens, the hot keys of the join, are looked
-    up where the documents lie, and only the others are shuffled.
+    up where the documents lie, and only the others are shuffled. Long ones join by their digests.
 
     A null or empty text has no tokens. Rows without an id take no part, of rows that share an id
     the greatest text counts, other columns are not read, and no rows give no rows.
@@ -53,10 +53,12 @@ def count_tokens(
     texts = keyed_texts(docs, id_col, text_col)
     marked = F.concat(F.lit(model.text_prefix), F.make_valid_utf8("text"))
     filled = texts.where("text != ''").withColumn("text", marked)
-    vocabulary = written(count_words(filled, _tally).withColumn("pieces", pieces("word")))
+    counted = count_words(filled, _tally).withColumn("pieces", pieces("word"))
+    vocabulary = written(counted.withColumn("word", short_key("word")))
     frequent = F.broadcast(frequent_words(vocabulary, broadcast_words).select("word", "pieces"))
 
     frequencies = filled.mapInArrow(_frequencies, "doc_id long, word string, times long")
+    frequencies = frequencies.withColumn("word", short_key("word"))
     common = frequencies.join(frequent, "word")
     rare = frequencies.join(frequent, "word", "anti").join(vocabulary.drop("times"), "word")
     terms = common.unionByName(rare).selectExpr("doc_id", "0L", "times * pieces")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import Batches, text_chunks
@@ -28,6 +28,15 @@ def count_words(texts: DataFrame, tally: Tally, word_type: str = "string") -> Da
     return found.groupBy("word").agg(F.sum("times").alias("times"))
 
 
+def short_key(word: str) -> Column:
+    """The word, or the digest of a long one, so that any word can be among :func:`frequent_words`.
+
+    A digest is longer than every word that stands for itself, and cannot be mistaken for one.
+    """
+    is_short = F.octet_length(word) < MAX_FREQUENT_WORD_BYTES
+    return F.when(is_short, F.col(word)).otherwise(F.sha2(word, 256))
+
+
 def written(vocabulary: DataFrame) -> DataFrame:
     """Keep a vocabulary in the shared folder as Parquet, at a fifth of a checkpoint's size."""
     spark = vocabulary.sparkSession

@@ -17,6 +17,7 @@ from tallyward.llm.bpe import Encoder, build_codec
 from tallyward.llm.lexicon import Lexicon, compile_lexicon
 from tallyward.llm.token_counts import count_tokens
 from tallyward.llm.tokenizer_files import tokenizer_path
+from tallyward.llm.vocabulary import frequent_words, short_key
 from tests.llm.samples import (
     AWKWARD_TEXTS,
     ODD_ROWS,
@@ -64,6 +65,16 @@ def test_counts_are_the_librarys_for_frequent_and_rare_words(spark, name):
     assert_rows(found, counts_of(name, TEXTS))
 
 
+def test_a_long_pre_token_can_be_frequent_and_is_not_taken_for_its_digest(spark):
+    long = "abc/" * 40
+    counts = table(spark, "word string, times bigint", (long, 900), (sha256(long), 8), ("a", 2))
+    frequent = frequent_words(counts.withColumn("word", short_key("word")), 2)
+    assert_rows(frequent, [(sha256(long), 900), (sha256(sha256(long)), 8)])
+    texts = dict(enumerate([long, long, long, sha256(long), long + "d", long[:63], long[:64]]))
+    found = count_tokens(documents(spark, texts), tokenizer_path(BYTES), broadcast_words=1)
+    assert_rows(found, counts_of(BYTES, texts))
+
+
 def test_counts_of_odd_rows_and_no_rows(spark):
     found = count_tokens(odd_documents(spark), tokenizer_path(PIECES))
     assert_rows(found, counts_of(PIECES, ODD_TEXTS))
