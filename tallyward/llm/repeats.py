@@ -49,7 +49,7 @@ MAX_HOT_SEEDS = 1 << 16
 _HOT_SEED_SAMPLING = 64
 _KEPT_LEVEL, _MERGED_LEVEL, _NEW, _REPEATED = range(4)
 _PARCELS = "address int, role int, frames array<binary>"
-_SPANS = "doc_id long, start int, end int"
+SPAN_SCHEMA = "doc_id long, start int, end int"
 
 
 @dataclass(frozen=True)
@@ -229,7 +229,7 @@ def _search(
     arrived = reduce(DataFrame.union, levels, parcels).repartitionById(tasks, "address")
     if levels:
         arrived = arrived.sortWithinPartitions("role")
-    schema = f"{_SPANS}, address int, frames array<binary>"
+    schema = f"{SPAN_SCHEMA}, address int, frames array<binary>"
     return arrived.mapInArrow(partial(route.index, keep_level), schema)
 
 
@@ -338,7 +338,7 @@ def _merged_spans(found: DataFrame) -> DataFrame:
 
     spans = found.where("doc_id IS NOT NULL").select("doc_id", "start", "end")
     ordered = spans.repartition("doc_id").sortWithinPartitions("doc_id", "start")
-    return ordered.mapInArrow(merge, _SPANS)
+    return ordered.mapInArrow(merge, SPAN_SCHEMA)
 
 
 def _cut(batches: Batches) -> Batches:
