@@ -15,6 +15,7 @@ _GNU_DISCLAIMER = (
     "the GNU {name} for more details."
 )
 _GNU_LICENSES = {
+    "GPL-1.0": ("program", "General Public License", "1", "February 1989"),
     "GPL-2.0": ("program", "General Public License", "2", "June 1991"),
     "GPL-3.0": ("program", "General Public License", "3", "29 June 2007"),
     "LGPL-2.0": ("library", "Library General Public License", "2", "June 1991"),
@@ -31,6 +32,10 @@ _BSD_CONDITIONS = (
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by the copyright holder."
+)
 _BSD_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
     "endorse or promote products derived from this software without specific prior written "
@@ -94,6 +99,7 @@ TEMPLATES = [
     ("LicenseRef-BSD", "This software may be modified and distributed under the BSD license."),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    ("BSD-4-Clause", f"{_BSD_CONDITIONS} {_BSD_ADVERTISING} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -106,6 +112,44 @@ TEMPLATES = [
         "copy of the MPL was not distributed with this file, You can obtain one at "
         "https://mozilla.org/MPL/2.0/.",
     ),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    (
+        "MPL-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        '"License"); you may not use this file except in compliance with the License. You may '
+        "obtain a copy of the License at http://www.mozilla.org/MPL/",
+    ),
+    (
+        "EPL-1.0",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License v1.0 which accompanies this distribution, and is available at "
+        "http://www.eclipse.org/legal/epl-v10.html",
+    ),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("BSL-1.0", "This file is distributed under the Boost Software License, Version 1.0."),
+    (
+        "BSL-1.0",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file "
+        "LICENSE_1_0.txt or copy at https://www.boost.org/LICENSE_1_0.txt)",
+    ),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely, subject to the "
+        "following restrictions:",
+    ),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    (
+        "GFDL-1.3",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License, Version 1.3 or any later version published by the "
+        "Free Software Foundation.",
+    ),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *[
@@ -119,11 +163,12 @@ TEMPLATES = [
         )
     ],
     *[
-        (f"CC-{code}-4.0", wording)
+        (f"CC-{code}-{version}", wording)
         for code, name in _CREATIVE_COMMONS.items()
+        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
         for wording in (
-            f"Licensed under CC {code} 4.0.",
-            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+            f"Licensed under CC {code} {version}.",
+            f"This work is licensed under a Creative Commons {name} {version} {reach} License.",
         )
     ],
 ]

@@ -28,6 +28,19 @@ def test_every_template_is_recognised_as_a_comment_above_code(spark):
     assert_rows(found, [(number, name) for number, (name, _) in enumerate(TEMPLATES)])
 
 
+def test_versions_are_told_apart_in_wordings_that_are_no_template(spark):
+    notices = {
+        "Licensed under the GNU General Public License, version 1": "GPL-1.0",
+        "Licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "// SPDX-License-Identifier: GPL-2.0+": "GPL-2.0",
+        "Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported": "CC-BY-SA-3.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+    }
+    files = [(number, "r", "f", text) for number, text in enumerate(notices)]
+    found = scan_licenses(table(spark, FILES, *files)).select("doc_id", "license")
+    assert_rows(found, enumerate(notices.values()))
+
+
 def test_a_file_that_bundles_licences_is_under_its_first_and_lists_all(spark):
     first = max((text for name, text in TEMPLATES if name == "BSD-3-Clause"), key=len)
     text = f"{first.replace('copyright holder', 'Example Team')}\n\nBundled code:\n\n{APACHE}"
