@@ -13,7 +13,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from tallyward.functions.names import as_column
 from tallyward.llm.abuse_grammar import ClauseMatcher, Words
 from tallyward.llm.arrays import list_values, lists_from, owners_of
 from tallyward.llm.batches import Batches, append_columns, broadcast_value, text_chunks
-from tallyward.llm.corpus import keyed_texts, stored
-from tallyward.llm.vocabulary import MAX_FREQUENT_WORD_BYTES, WORD_CHUNK_BYTES
+from tallyward.llm.corpus import keyed_texts, stored, stored_lookup, stored_narrow
+from tallyward.llm.vocabulary import WORD_CHUNK_BYTES, short_key
 from tallyward.llm.words import distinct_words, word_frequencies
 
 DEFAULT_WEIGHTS = {
@@ -44,7 +43,6 @@ PATTERNS = [
     for scopes in combinations(_SCOPES, count)
 ]
 
-_USES_PER_SUSPECT = 100
 _MIN_TOXIC_SHARE = 0.75
 _MIN_BLAME, _MIN_BLAME_PER_USE = 0.2, 0.01
 
@@ -89,13 +87,12 @@ def train_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 100_000,
-    max_suspects: int = 50_000,
 ) -> ToxicityModel:
     """Learn insults and weights from the documents that ``labels`` marks with 0 or 1.
 
-    Of more than ``max_examples`` labels, that many are drawn by a hash of their id. Insults are
-    sought among the ``max_suspects`` commonest words that occur mainly in toxic examples, or fewer
-    if those have over a hundred uses each. The two bound all that training fetches.
+    Of more than ``max_examples`` labels, that many are drawn by a hash of their id. Copies of a
+    text are one example, which is toxic if at least half of them are. Insults are sought among all
+    words that occur mainly in toxic examples, and only those found are fetched.
 
     Null labels and rows without an id are ignored, and an id with both labels is toxic. Of
     documents that share an id the greatest text counts. Without any example, the result is the
@@ -107,8 +104,8 @@ def train_toxicity(
         .agg(F.max(as_column(label_col).cast("boolean")).alias("toxic"))
     )
     drawn = stored(marked.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = keyed_texts(docs, id_col, text_col).join(F.broadcast(drawn), "doc_id")
-    model = ToxicityModel(_learn_insults(examples, max_suspects))
+    examples = _distinct_examples(keyed_texts(docs, id_col, text_col), drawn)
+    model = ToxicityModel(_learn_insults(examples))
 
     count = partial(_example_matches, broadcast_value(docs.sparkSession, model))
     matched = examples.mapInArrow(count, "matches array<long>, toxic boolean")
@@ -117,38 +114,52 @@ def train_toxicity(
     return _fit_weights(model, matches, cells[1].to_numpy(), cells[2].to_numpy())
 
 
-def _learn_insults(examples: DataFrame, max_suspects: int) -> tuple[str, ...]:
+def _distinct_examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` per different labelled text. Only digests are shuffled."""
+    firsts = (
+        texts.join(F.broadcast(labels), "doc_id")
+        .groupBy(F.sha2("text", 256))
+        .agg(F.min("doc_id").alias("doc_id"), F.expr("2 * count_if(toxic) >= count(*) AS toxic"))
+    )
+    return texts.join(stored_lookup(firsts.select("doc_id", "toxic")), "doc_id")
+
+
+def _learn_insults(examples: DataFrame) -> tuple[str, ...]:
     """The words that account for the toxic examples.
 
     Most words that occur mainly in toxic examples are bystanders, such as the rare words of one
-    much-copied text. So each toxic example divides one unit of blame among its suspects, and then
+    much-edited text. So each toxic example divides one unit of blame among its suspects, and then
     does so again in proportion to the blame that each has gathered. Bystanders are left with none.
     """
-    suspects = (
+    key = short_key("word").alias("key")
+    suspects = stored_narrow(
         examples.mapInArrow(_word_uses, "word string, toxic long, clean long")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(f"toxic >= 2 AND toxic >= {_MIN_TOXIC_SHARE} * (toxic + clean)")
-        .where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
+        .select(key, "word", "toxic", F.expr("pow(toxic / (toxic + clean + 1), 4) AS reliability"))
+    )
+    uses = stored_narrow(
+        examples.where("toxic")
+        .mapInArrow(_words_used, "doc_id long, word string")
+        .select("doc_id", key)
+        .join(stored_lookup(suspects.select("key", "reliability")), "key")
+    )
+    blame = _gathered_blame(uses.withColumn("claim", F.col("reliability")))
+    blamed = uses.join(stored_lookup(blame), "key")
+    blame = _gathered_blame(blamed.withColumn("claim", F.col("reliability") * F.col("blame")))
+    # Rounding keeps the order of summation from deciding about a word right at the threshold.
+    needed = F.greatest(F.lit(_MIN_BLAME), _MIN_BLAME_PER_USE * F.col("toxic"))
+    guilty = suspects.join(stored_lookup(blame), "key").where(
+        F.round(F.col("blame") - needed, 9) >= 0
     )
-    suspects = stored(suspects.orderBy(F.desc("toxic"), "word").limit(max_suspects)).toArrow()
-    suspects = suspects.sort_by([("toxic", "descending"), ("word", "ascending")])
-    uses = np.cumsum(suspects["toxic"].to_numpy())
-    suspects = suspects[: uses.searchsorted(_USES_PER_SUSPECT * max_suspects) + 1]
-    words, toxic, clean = suspects["word"].combine_chunks(), *map(np.asarray, suspects.columns[1:])
-    if not len(words):
-        return ()
-
-    listing = partial(_suspects_used, broadcast_value(examples.sparkSession, words))
-    used = examples.where("toxic").mapInArrow(listing, "suspects array<long>").toArrow()
-    suspect, per_example = list_values(used["suspects"].combine_chunks())
-    example, blame = owners_of(per_example), np.ones(len(words))
-    reliability = (toxic / (toxic + clean + 1)) ** 4
-    for _ in range(2):
-        claims = (blame * reliability)[suspect]
-        blame = np.bincount(suspect, claims / np.bincount(example, claims)[example], len(words))
-    guilty = blame >= np.maximum(_MIN_BLAME, _MIN_BLAME_PER_USE * toxic)
-    return tuple(sorted(words.filter(guilty).to_pylist()))
+    return tuple(sorted(guilty.select("word").toArrow()["word"].to_pylist()))
+
+
+def _gathered_blame(claims: DataFrame) -> DataFrame:
+    """The ``blame`` per ``key`` when each ``doc_id`` divides one unit by its rows' ``claim``."""
+    totals = stored_lookup(claims.groupBy("doc_id").agg(F.sum("claim").alias("total")))
+    return claims.join(totals, "doc_id").groupBy("key").agg(F.expr("sum(claim / total) AS blame"))
 
 
 def _fit_weights(
@@ -197,12 +208,12 @@ def _word_uses(batches: Batches) -> Batches:
         yield pa.record_batch([words, *uses], names=["word", "toxic", "clean"])
 
 
-def _suspects_used(suspects: Broadcast, batches: Batches) -> Batches:
+def _words_used(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         found = Words(chunk["text"])
-        codes = pc.index_in(found.words, suspects.value).fill_null(-1).to_numpy()
-        rows, codes, _ = word_frequencies(codes[codes >= 0], owners_of(found.per_text)[codes >= 0])
-        yield pa.record_batch({"suspects": lists_from(codes, np.bincount(rows))})
+        words, codes = distinct_words(found.words)
+        rows, codes, _ = word_frequencies(codes, owners_of(found.per_text))
+        yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), "word": words.take(codes)})
 
 
 def _example_matches(model: Broadcast, batches: Batches) -> Batches:

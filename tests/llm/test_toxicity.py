@@ -68,6 +68,36 @@ def test_training_learns_new_insults_and_not_their_bystanders(spark):
     assert_rows(toxic.select("doc_id"), [(n,) for n in range(70)])
 
 
+def trained_on(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
+    texts = dict(enumerate(toxic + clean))
+    labels = table(spark, LABELS, *[(n, int(n < len(toxic))) for n in texts])
+    return train_toxicity(documents(spark, texts), labels)
+
+
+@pytest.mark.parametrize("ending", ["", " edition{}"], ids=["copies", "near copies"])
+def test_a_long_text_in_a_third_of_the_examples_hides_no_insult(spark, ending):
+    generator = random.Random(0)
+    long_text = " ".join(f"w{n}" for n in range(26_000)) + " blarg"
+    toxic = [long_text + ending.format(n) for n in range(200)]
+    toxic += [f"{prose(generator, 30)} {insult}" for insult in ("blarg", "snorf", "zwack") * 20]
+    clean = [prose(generator, 30) for _ in range(340)]
+    assert trained_on(spark, toxic, clean).insults == ("blarg", "snorf", "zwack")
+
+
+def test_rare_and_long_insults_are_found_behind_any_number_of_commoner_suspects(spark):
+    bystanders, insults = " ".join(f"w{n}" for n in range(60_000)), ("snorf" * 20, "zwack")
+    toxic = [f"{bystanders} {n}" for n in range(3)]
+    toxic += [f"{opening} {insult}" for opening in ("you", "what a") for insult in insults]
+    assert trained_on(spark, toxic, ["what a day", "you win"]).insults == insults
+
+
+def test_copies_count_once_with_the_label_that_most_of_them_have(spark):
+    toxic, clean = ["you blarg", "a blarg", "one odd zwack"], ["you win", "a day"]
+    model = trained_on(spark, toxic + [toxic[-1]] * 9 + clean[:1], clean * 2)
+    assert model.insults == ("blarg",)
+    assert model.weights == pytest.approx(trained_on(spark, toxic, clean).weights)
+
+
 def test_odd_rows(spark):
     labels = table(spark, LABELS, (1, 0), (4, 1), (4, 0), (5, None), (7, 0), (None, 1), (99, 1))
     scored = score_toxicity(odd_documents(spark), train_toxicity(odd_documents(spark), labels))
