@@ -7,19 +7,18 @@ directory above it that has any.
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import as_column
 from tallyward.llm.corpus import one_per_id, stored_lookup, stored_narrow, text_of
 from tallyward.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from tallyward.operators.skew import salted_join
+from tallyward.runtime import evaluate_once
 
 # Files put their own licence before those of what they bundle, so the first match this close wins.
 CLOSE_COSINE = 0.85
 
-# One of these stands in every wording of a licence.
-_CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "public domain")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_.][^/]*)?$"
 _SOURCE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|php|py|rb|rs|scala|sh|ts)$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%)[^\n]*+\n?+)++"
@@ -49,8 +48,8 @@ def scan_licenses(
     """Per file: ``doc_id``, ``repo``, ``path``, its ``license``, and how that was found.
 
     The whole text is searched. Its passages are the text itself in a file named like LICENSE or
-    COPYING, and then the comment blocks, paragraphs and lines that speak of licensing. Each matches
-    its nearest template from ``min_cosine`` up, ties going to the licence that sorts first.
+    COPYING, and then all its comment blocks, paragraphs and lines. Each matches its nearest
+    template from ``min_cosine`` up, ties going to the licence that sorts first.
     ``licenses`` lists all matches. ``license`` is the first close one, or else the one with the
     greatest ``cosine``, except that "all rights reserved" yields to any grant. ``origin`` is
     ``own``, ``inherited`` or ``none``, and ``stated_in`` is the path of the file with the match.
@@ -69,7 +68,7 @@ def scan_licenses(
         text_of(text_col).alias("text"),
     )
     files = one_per_id(named)
-    best = _verdicts(_cosines(_passages(files), templates).where(F.col("cosine") >= min_cosine))
+    best = _verdicts(_matches(files, templates, min_cosine))
     folders = "filter(split(path, '/'), step -> step NOT IN ('', '.'))"
     listed = stored_narrow(
         files.drop("text")
@@ -96,36 +95,84 @@ def _is_license_file() -> Column:
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """``doc_id``, the number of each of its different passages, and that passage's ``text``."""
-    cue = "|".join(_CUES)
+    """``doc_id``, the number of each of its different passages, and that passage's ``text``.
+
+    ``whole`` marks the passage that is all of a licence file.
+    """
     cut = F.concat(
-        F.when(_is_license_file(), F.array("text")).otherwise(F.array()),
+        F.when(F.col("named"), F.array("text")).otherwise(F.array()),
         F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0),
         F.split("text", _BLANK_LINE),
         F.split("text", "\n"),
     )
-    passages = F.array_distinct(F.filter(cut, lambda passage: passage.rlike(f"(?i){cue}")))
-    speaking = files.where(F.col("text").rlike(f"(?i){cue}"))
-    return speaking.select("doc_id", F.posexplode_outer(passages).alias("passage", "text"))
+    passages = F.posexplode_outer(F.array_distinct(cut)).alias("passage", "text")
+    return (
+        files.withColumn("named", _is_license_file())
+        .select("doc_id", "named", passages)
+        .selectExpr(*_PASSAGE, "text", "named AND passage = 0 AS whole")
+    )
 
 
-def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """The damped frequency ``tf`` of each hashed word and word pair, leaving out rights holders."""
-    words = F.regexp_extract_all(F.regexp_replace(F.lower("text"), _HOLDER, ""), F.lit(_TERM), 0)
+def _candidates(passages: DataFrame, cues: list[str], terms: list[int], floor: float) -> DataFrame:
+    """All whole licence files, and the passages whose cosine is not provably below ``floor``.
+
+    These have one of the ``cues``, and so much of their norm in the templates' ``terms``. That
+    share is greatest if the known terms are equally frequent and each unknown one occurs once,
+    since no term weighs more than an unknown one.
+    """
+    whole, cued = F.col("whole"), F.exists("words", lambda word: word.isin(cues))
+    rows = evaluate_once(passages, "words", _words(F.col("text"))).where(whole | cued)
+    pairs = "transform(slice(words, 2, size(words)), (next, place) -> words[place] || ' ' || next)"
+    rows = evaluate_once(rows, "terms", F.expr(f"transform(words || {pairs}, t -> xxhash64(t))"))
+    listed = ", ".join(f"{term}L" for term in terms) or "NULL"
+    rows = evaluate_once(rows, "known", F.expr(f"filter(terms, term -> term IN ({listed}))"))
+    known, distinct = (F.size(F.array_distinct(name)) for name in ("known", "terms"))
+    mass = known * (1 + F.log(F.try_divide(F.size("known"), known))) ** 2
+    reach = F.sqrt(mass / (mass + distinct - known))
+    return rows.where(whole | (reach >= floor)).select(*_PASSAGE, "text")
+
+
+def _words(text: Column) -> Column:
+    """The words of a text in lower case, leaving out rights holders."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), _HOLDER, ""), F.lit(_TERM), 0)
+
+
+def _terms(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """A row with the ``term`` for every word and word pair."""
     pairs = "arrays_zip(words, slice(words, 2, size(words)))"
     return (
         texts.where("text IS NOT NULL")
-        .select(*keys, words.alias("words"))
+        .select(*keys, _words(F.col("text")).alias("words"))
         .selectExpr(*keys, f"inline({pairs}) AS (word, next)")
         .selectExpr(*keys, "explode(array(word, word || ' ' || next)) AS term")
         .where("term IS NOT NULL")
-        .groupBy(*keys, F.xxhash64("term").alias("term"))
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
 
 
-def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """``doc_id``, ``license`` and ``cosine`` of every passage and template with a common term."""
+def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """The damped frequency ``tf`` of each hashed term."""
+    hashed = _terms(texts, keys).groupBy(*keys, F.xxhash64("term").alias("term"))
+    return hashed.agg((1 + F.log(F.count("*"))).alias("tf"))
+
+
+def _cues(wordings: DataFrame, postings: DataFrame, floor: float) -> list[str]:
+    """Words of the templates, of which every passage with a cosine from ``floor`` up has one.
+
+    A cosine is at most the norm of the template's weights for the terms in common. So each
+    template gives its words, the long and hence rare ones first, until the terms without any of
+    them have a norm below ``floor``.
+    """
+    longest = "array_max(transform(split(term, ' '), word -> struct(length(word) AS size, word)))"
+    terms = _terms(wordings, []).selectExpr("xxhash64(term) AS term", f"{longest} AS cue")
+    shorter = Window.partitionBy(*_TEMPLATE).orderBy("cue")
+    reach = F.sqrt(F.sum(F.col("in_template") ** 2).over(shorter))
+    reaching = terms.distinct().join(postings, "term").withColumn("reach", reach)
+    cues = reaching.where(F.col("reach") >= floor).select("cue.word").distinct()
+    return sorted(row.word for row in cues.collect())
+
+
+def _matches(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """``doc_id``, ``license`` and ``cosine`` of every passage and template that are so close."""
     wordings = templates.select("license", "text").dropna().distinct()
     wordings = stored_narrow(wordings.withColumn("wording", F.xxhash64("text")))
     template_terms = stored_narrow(_term_frequencies(wordings, _TEMPLATE))
@@ -146,6 +193,9 @@ def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
         )
 
     postings = stored_lookup(unit_vectors(template_terms, _TEMPLATE, "in_template"))
+    # The margin allows for the rounding of cosines.
+    floor, terms = min_cosine - 1e-6, [row.term for row in vocabulary.collect()]
+    passages = _candidates(_passages(files), _cues(wordings, postings, floor), terms, floor)
     # Passages are costly per byte, and a stated number keeps Spark from merging their partitions.
     partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     passage_terms = _term_frequencies(passages.repartition(partitions, "doc_id"), _PASSAGE)
@@ -154,6 +204,7 @@ def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
         .join(postings, "term")
         .groupBy(*_PASSAGE, *_TEMPLATE)
         .agg(F.expr("round(sum(in_passage * in_template), 9) AS cosine"))
+        .where(F.col("cosine") >= min_cosine)
     )
 
 

@@ -1,6 +1,7 @@
 """The source trees, names and copyright lines here are made up for the tests."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -69,6 +70,36 @@ def test_the_cosine_is_that_of_tf_idf_vectors(spark):
     assert_rows(found.select("license", "cosine"), [("A", cosine)], tolerance=1e-8)
 
 
+def test_given_templates_are_found_whatever_their_words(spark):
+    blessing = "May you do good and not evil. May you find forgiveness and forgive others."
+    german = "Dieses Werk darf jeder frei verändern und weitergeben."
+    wordings = {"blessing": blessing, "frei": german, "MIT": MIT}
+    files = [
+        (1, "r", "LICENSE", MIT),
+        (2, "r", "db/LICENSE", blessing),
+        (3, "r", "db/a.c", "int a;"),
+        (4, "r", "b.c", f"/* {blessing} */\nint b;"),
+        (5, "r", "c.txt", f"Ein Gedicht\n\n{german.upper()}"),
+    ]
+    templates = table(spark, "license string, text string", *wordings.items())
+    found = scan_licenses(table(spark, FILES, *files), templates).select("doc_id", "license")
+    assert_rows(found, enumerate(["MIT", "blessing", "blessing", "blessing", "frei"], start=1))
+
+
+def test_a_line_matches_just_as_a_licence_file_of_that_line_does(spark):
+    # Made-up notices: the templates with words dropped at random, to land around the threshold.
+    generator = random.Random(0)
+    lines = [
+        " ".join(word for word in text.split() if generator.random() > loss)
+        for _, text in TEMPLATES
+        for loss in (0.1, 0.2, 0.3)
+    ]
+    files = [(n, None, ("LICENSE", "f")[n % 2], lines[n // 2]) for n in range(2 * len(lines))]
+    found = scan_licenses(table(spark, FILES, *files)).orderBy("doc_id")
+    licenses = [row.license for row in found.collect()]
+    assert licenses[::2] == licenses[1::2] and None in licenses and "MIT" in licenses
+
+
 def test_files_inherit_from_the_nearest_licence_file_above(spark):
     tree = {
         ("r", "LICENSE"): (MIT, "MIT", "own", "LICENSE"),
