@@ -3,37 +3,62 @@
 Grouping keeps a null key as a group, so a summary can only be joined back whole if joins do the
 same. Every join returns one set of key columns, under the left side's names.
 
-Spark shuffles both sides of such a join afresh, which lets adaptive execution split a hot key. It
-cannot do that in a plain join to an aggregate that is already partitioned by the join's key.
+**Hot keys.** Adaptive execution can split a hot key on either side of an inner join and on the left
+of a left join. It never splits the right of a left join or any side of a full join, and here all
+null keys are one key too. ``split_hot_keys`` covers those cases at the price of counting the keys
+of both sides first, so it is meant for two large tables that come from files or checkpoints.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import as_column, quoted
+from tallyward.operators.skew import MAX_HOT_KEYS, MIN_LANE_ROWS
+from tallyward.runtime import checkpoint_measured
+
+# Lanes go to partitions by their hash, so each partition needs several for an even load.
+LANES_PER_PARTITION = 8
+
+_LANES = ("_left_lane", "_right_lane")
 
 
 def join_left(
-    left: DataFrame, right: DataFrame, on: Sequence[str], right_on: Sequence[str] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    right_on: Sequence[str] | None = None,
+    split_hot_keys: bool = False,
 ) -> DataFrame:
-    """Every left row, with the columns of its matches or with nulls."""
-    return _join(left, right, on, right_on or on, "left")
+    """Every left row, with the columns of its matches or once with nulls."""
+    join = _join_in_lanes if split_hot_keys else _join
+    return join(left, right, on, right_on or on, "left")
 
 
 def join_inner(
-    left: DataFrame, right: DataFrame, on: Sequence[str], right_on: Sequence[str] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    right_on: Sequence[str] | None = None,
+    split_hot_keys: bool = False,
 ) -> DataFrame:
     """The pairs of rows whose keys match."""
-    return _join(left, right, on, right_on or on, "inner")
+    join = _join_in_lanes if split_hot_keys else _join
+    return join(left, right, on, right_on or on, "inner")
 
 
 def join_full(
-    left: DataFrame, right: DataFrame, on: Sequence[str], right_on: Sequence[str] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    right_on: Sequence[str] | None = None,
+    split_hot_keys: bool = False,
 ) -> DataFrame:
-    """The matching pairs, and the unmatched rows of both sides."""
-    return _join(left, right, on, right_on or on, "full")
+    """The matching pairs, and once each the unmatched rows of both sides."""
+    join = _join_in_lanes if split_hot_keys else _join
+    return join(left, right, on, right_on or on, "full")
 
 
 def _join(
@@ -53,6 +78,70 @@ def _join(
     return joined.drop(*partner.values())
 
 
+def _join_in_lanes(
+    left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str], how: str
+) -> DataFrame:
+    """The rows of :func:`_join`, with every hot key spread over a grid of lanes.
+
+    Each side deals the rows of a hot key into lanes of its own, and copies them to every lane of
+    the other side, so two rows meet in exactly one cell of the grid. A key that only one side has
+    is dealt but never copied. A key that both have has no unmatched row, so a copy that finds its
+    cell empty is dropped.
+    """
+    hot = _hot_keys(left, right, left_on, right_on)
+    if hot is None:
+        return _join(left, right, left_on, right_on, how)
+
+    def in_lanes(rows: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
+        lanes = {
+            f"_{own}_lane": F.pmod(_scatter(rows), F.expr(f"greatest(_{own}_lanes, 1)")),
+            f"_{other}_lane": F.expr(f"explode(sequence(0, greatest(_{other}_lanes, 1) - 1))"),
+            f"_{own}_has_partner": F.expr(f"(_{other}_lanes > 0) IS TRUE"),
+        }
+        marked = _join(rows, hot, on, hot.columns[: len(on)], "left")
+        return marked.withColumns(lanes).drop("_left_lanes", "_right_lanes")
+
+    sides = in_lanes(left, left_on, "left", "right"), in_lanes(right, right_on, "right", "left")
+    return (
+        _join(*sides, [*left_on, *_LANES], [*right_on, *_LANES], how)
+        .where("(_left_has_partner IS TRUE) = (_right_has_partner IS TRUE)")
+        .drop(*_LANES, "_left_has_partner", "_right_has_partner")
+    )
+
+
+def _hot_keys(
+    left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str]
+) -> DataFrame | None:
+    """The keys that overfill a lane, if any, with the number of lanes that each side needs.
+
+    A lane holds at least 1/``MAX_HOT_KEYS`` of all rows, which bounds this broadcast table.
+    """
+    keys = [f"_hot_key_{place}" for place in range(len(left_on))]
+    sizes = (
+        left.select(*map(as_column, left_on), F.lit(True))
+        .union(right.select(*map(as_column, right_on), F.lit(False)))
+        .toDF(*keys, "is_left")
+        .groupBy(*keys)
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    )
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = sizes.agg(F.expr("sum(lefts + rights)")).scalar()
+    share = total / min(LANES_PER_PARTITION * partitions, MAX_HOT_KEYS)
+    lane_rows = F.greatest(share, F.lit(MIN_LANE_ROWS))
+    lanes = [F.ceil(F.col(f"{side}s") / lane_rows) for side in ("left", "right")]
+    needed = sizes.select(*keys, *lanes).toDF(*keys, "_left_lanes", "_right_lanes")
+    hot, found = checkpoint_measured(
+        needed.where("_left_lanes > 1 OR _right_lanes > 1"), keys=F.count("*")
+    )
+    return F.broadcast(hot) if found["keys"] else None
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A hash that a retried task repeats. The partition counts, to set equal rows apart too."""
+    hashable = [name for name, dtype in rows.dtypes if not re.search("map<|variant", dtype)]
+    return F.xxhash64(F.spark_partition_id(), *map(as_column, hashable))
+
+
 def attach_summary(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put a summary with one row per ``by`` back on the rows. With no keys it is a single row."""
     if by:
