@@ -19,6 +19,8 @@ REPORTS = {
         queries.bpe_round_trip,
         queries.packed_sequences,
         queries.embedding_neighbors,
+        queries.embedding_codes,
+        queries.url_verdicts,
     )
 }
 

@@ -6,13 +6,17 @@ the name of one of its outputs. An operator that relates documents to each other
 and the text, by the rule of :func:`one_per_id`. No rows give no rows.
 """
 
+from collections.abc import Collection
+from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import ColumnOrName, as_column
+from tallyward.operators.joins import join_left
 from tallyward.runtime import (
+    MAX_BROADCAST_ROWS,
     checkpoint_measured,
     compacted,
     releasing_shuffles,
@@ -45,6 +49,19 @@ def text_of(column: ColumnOrName) -> Column:
     return F.coalesce(as_column(column).cast("string"), F.lit(""))
 
 
+def ascii_lower(column: ColumnOrName) -> Column:
+    """A text with A-Z in lower case, and every other character as it is."""
+    text = as_column(column)
+    by_table = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(by_table)
+
+
+def enclosed(rows: DataFrame, but: Collection[str] = ()) -> Column:
+    """All columns ``but`` those named, as the struct ``others``, in which no name can clash."""
+    kept = [as_column(name) for name in rows.columns if name.lower() not in but]
+    return F.struct(*kept).alias("others")
+
+
 def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``text``, neither null, with :func:`one_per_id`."""
     doc_id = as_column(id_col).cast("long").alias("doc_id")
@@ -95,3 +112,15 @@ def stored_lookup(step: DataFrame) -> DataFrame:
     """A stored table of narrow rows, which joins will broadcast if it was counted to be small."""
     saved, rows = stored_and_counted(step)
     return sized_lookup(compacted(saved, rows), rows)
+
+
+def with_summary(
+    rows: DataFrame, summary: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Put a narrow ``summary`` with one row per ``key``, null included, back on the ``rows``.
+
+    It is broadcast if it is counted to be small. Otherwise the hot keys are split over lanes.
+    """
+    saved, size = stored_and_counted(summary)
+    lookup = sized_lookup(compacted(saved, size), size, max_broadcast_rows)
+    return join_left(rows, lookup, [key], split_hot_keys=size > max_broadcast_rows)

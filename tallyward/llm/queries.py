@@ -4,11 +4,13 @@ The operators return texts, ids and spans. These reports keep digests of them, s
 two tools can be compared without storing the corpus again.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm.bpe import build_codec
-from tallyward.llm.corpus import read_corpus
+from tallyward.llm.corpus import read_corpus, stored, with_summary
 from tallyward.llm.jaccard import jaccard_classes
 from tallyward.llm.language_model import score_texts, train_language_model
 from tallyward.llm.neighbors import build_index, nearest_neighbors
@@ -17,6 +19,8 @@ from tallyward.llm.repeats import remove_repeats
 from tallyward.llm.token_counts import count_tokens
 from tallyward.llm.tokenizer_files import tokenizer_path
 from tallyward.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tallyward.llm.urls import Rule, host_links, judge_urls
+from tallyward.llm.vector_codes import train_codebooks
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -25,6 +29,15 @@ END_OF_DOCUMENT_ID = 1
 SEARCH_RELAXATION = 4.0
 TOXIC_FROM = 0.5
 
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+# Words by which gambling, adult and drug-selling sites announce themselves in their host names.
+BLOCKED_HOST_WORDS = ("bets", "betting", "casino", "poker", "porn", "xxx", "pills", "viagra")
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -115,3 +128,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by a rule or else by its host's links."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    addresses, links = pages.select("page_id", "url"), host_links(pages)
+    return judge_urls(addresses, links, URL_RULES, blocked_words=BLOCKED_HOST_WORDS).drop("url")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its error and that of its whole label."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = train_codebooks(vectors, parts=16, size=64, rounds=2, scale=256)
+    coded = stored(books.encode(vectors))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    components = ",".join(map(str, books.entries.ravel().tolist()))
+    return with_summary(coded, by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

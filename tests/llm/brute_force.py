@@ -1,6 +1,7 @@
 """The definitions of the operators' results, written for plainness and not for speed."""
 
 import re
+from collections import Counter
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -58,3 +59,29 @@ def assert_valid_packing(placements: list, capacity: int) -> int:
         filled[row.sequence_id] = row.offset + row.length
     assert max(filled.values(), default=0) <= capacity
     return len(filled)
+
+
+def spelling_groups(words, min_length: int, min_count: int, dominance: float) -> list[tuple]:
+    """The rows of ``group_variants``, from trying every edit with every letter in use."""
+    counts = {
+        word: n for word, n in Counter(words).items() if len(word) >= min_length and n >= min_count
+    }
+    letters, near, forms = {"", *"".join(counts)}, {}, {}
+    for word, n in counts.items():
+        edits = {
+            word[:place] + letter + word[place + dropped :]
+            for place in range(len(word) + 1)
+            for dropped in (0, 1)
+            for letter in letters
+        }
+        near[word] = (edits & counts.keys()) - {word}
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if counts.get(best, 0) >= dominance * n else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [
+        (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
+        for word, n in counts.items()
+    ]
