@@ -13,7 +13,8 @@ from tallyward.operators.columns import HEADER_STYLES, normalize_headers
 from tallyward.plans.broadband import queries as broadband
 from tallyward.plans.downloads import queries as downloads
 from tallyward.plans.downloads.imports import IMPORTERS, YEARLY_TABLES
-from tallyward.plans.downloads.jobs import loaded_downloads, run_delivery
+from tallyward.plans.downloads.jobs import LAYOUTS, loaded_downloads, run_delivery
+from tallyward.plans.downloads.statewide import load_statewide_files
 from tallyward.plans.equity import queries as equity
 from tallyward.plans.equity import release as education
 from tallyward.plans.housing import queries as housing
@@ -27,7 +28,7 @@ from tallyward.plans.schools import queries as schools
 from tallyward.plans.settings import DEFAULTS, Settings
 from tallyward.session import SHARED_FOLDER_SETTING, build_session
 from tallyward.sources.csv import read_csv_table
-from tallyward.sources.delimited import read_delimited
+from tallyward.sources.delimited import SEPARATORS, read_delimited
 from tallyward.sources.folder import Folder
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import read_table
@@ -41,6 +42,7 @@ QUERY_MODULES = (housing, reports, schools, downloads, broadband, equity)
 # The settings that can be given as options; the others are tables, and are set from Python.
 _SIMPLE_SETTINGS = [field for field in fields(Settings) if field.type in (int, str)]
 _SUMMARY_FILES = ("students_csv", "census_csv", "multipliers_csv", "doubled_up_csv")
+_STATEWIDE_LAYOUTS = {layout.dataset: layout for layout in LAYOUTS}
 
 
 def catalog(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
@@ -113,6 +115,12 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
     loaded_downloads(outputs).groupBy("dataset", "outcome").count().show(truncate=False)
 
 
+def _statewide(spark: SparkSession, options: argparse.Namespace) -> None:
+    outputs, layout = Outputs(spark, options.output), _STATEWIDE_LAYOUTS[options.dataset]
+    lines = load_statewide_files(dict(options.files), outputs, layout, options.delivery)
+    lines.groupBy("file_year").count().orderBy("file_year").show(truncate=False)
+
+
 def _estimate(spark: SparkSession, options: argparse.Namespace) -> None:
     files = [getattr(options, name) for name in _SUMMARY_FILES]
     estimate = estimate_from_summaries(spark, *files, _settings(options))
@@ -138,7 +146,8 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
-    rows = read_delimited(spark, options.files)
+    schema, types = dict(options.schema), dict(options.types)
+    rows = read_delimited(spark, options.files, options.sep, schema, types)
     if options.header_style:
         rows = normalize_headers(rows, options.header_style)
     rows.write.parquet(options.output)
@@ -177,6 +186,17 @@ def _settings(options: argparse.Namespace) -> Settings:
     )
 
 
+def _declared(option: str) -> tuple[str, str | None]:
+    """``NAME=TYPE``, or a bare name whose type is to be detected."""
+    name, _, dtype = option.partition("=")
+    return name, dtype or None
+
+
+def _dated(option: str) -> tuple[str, int]:
+    year, _, source = option.partition("=")
+    return source, int(year)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyward")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -238,6 +258,17 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("files", nargs="+")
     convert.add_argument("--output", required=True, help="a new folder")
     convert.add_argument("--header-style", choices=HEADER_STYLES)
+    convert.add_argument("--sep", help=f"a character, or one of {', '.join(SEPARATORS)}")
+    for option, meaning in (("--schema", "the first columns, in order"), ("--types", "by header")):
+        convert.add_argument(
+            option, nargs="+", type=_declared, default=[], metavar="NAME=TYPE", help=meaning
+        )
+
+    statewide = command("statewide", _statewide, "load very large yearly files, from disk or web")
+    statewide.add_argument("dataset", choices=_STATEWIDE_LAYOUTS)
+    statewide.add_argument("files", nargs="+", type=_dated, metavar="YEAR=PATH_OR_ADDRESS")
+    statewide.add_argument("--output", required=True)
+    statewide.add_argument("--delivery", default="statewide", help="a new name fetches afresh")
 
     download = command("download", _download, "fetch yearly files and add them to typed tables")
     download.add_argument("requests_csv", help="a CSV file with url, dataset and file_year")

@@ -1,7 +1,7 @@
 """Turning files, as their publishers offer them, into the input tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +16,13 @@ from tallyward.plans.downloads.loads import (
     load_files,
 )
 from tallyward.plans.outputs import Outputs
-from tallyward.runtime import checkpoint
 from tallyward.sources.csv import read_csv_table
-from tallyward.sources.delimited import read_line_blocks, read_text_files
+from tallyward.sources.lines import Paths, read_line_blocks, read_text_files
 from tallyward.sources.polygons import LAYER_COLUMN, read_polygon_layer
 from tallyward.sources.tables import SCHEMAS, conform, schema_for
 
 log = logging.getLogger(__name__)
 
-Paths = str | Sequence[str]
-
 # An extract numbers its households from 1 in every year, and their members from 1 as well.
 _HOUSEHOLDS_PER_YEAR = 10**12
 _PERSONS_PER_HOUSEHOLD = 10**3
@@ -109,7 +106,7 @@ def import_absenteeism(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def _import_school_files(spark: SparkSession, paths: Paths, layout: FileLayout) -> DataFrame:
     outputs = Outputs(spark)
-    blocks = checkpoint(_identified(read_line_blocks(spark, paths)))
+    blocks = _identified(read_line_blocks(spark, paths))
     rows = load_files(blocks, layout, outputs).withColumnRenamed("fetched_at", "loaded_at")
     for unit, path in (("files", layout.rejected_path), ("lines", layout.bad_lines_path)):
         set_aside = outputs.table(path)

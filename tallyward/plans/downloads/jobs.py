@@ -13,31 +13,44 @@ from tallyward.operators.reshape import union_by_name
 from tallyward.plans.downloads import loads
 from tallyward.plans.outputs import Outputs
 from tallyward.runtime import run_together
-from tallyward.sources.tables import SCHEMAS, conform
+from tallyward.sources.lines import chunk_blocks
 from tallyward.sources.web import body_text, fetch_documents
 
 RESPONSES = "intermediate/download_responses"
 DASHBOARD_DOWNLOADS = "intermediate/dashboard_downloads"
 DOWNLOAD_LOG = "checks/downloads"
 
-_DOWNLOAD = ("file_name", "dataset", "file_year")
+DOWNLOAD = ("file_name", "dataset", "file_year")
 LAYOUTS = [
-    replace(layout, from_file=_DOWNLOAD)
+    replace(layout, from_file=DOWNLOAD)
     for layout in (loads.ENROLLMENT_FILES, loads.ABSENTEEISM_FILES)
 ]
 
 
 def fetch_downloads(requests: DataFrame, store_path: str, **options: Any) -> DataFrame:
-    """``raw_files`` from the web, given each file's ``url``, ``dataset`` and ``file_year``.
+    """Files of any size from the web, given each one's ``url``, ``dataset`` and ``file_year``.
 
-    The url is the ``file_name`` and decides the ``file_id``. A failed download has a null body, and
-    is tried again by the next call. ``options`` go to :func:`~.web.fetch_documents`.
+    The rows are like those of ``raw_files``, but each ``body`` is one chunk and has a ``chunk_no``.
+    The url is the ``file_name`` and decides the ``file_id``. A failed download has one null body,
+    and is tried again by the next call. ``options`` go to :func:`~.web.fetch_documents`.
     """
     responses = fetch_documents(requests, store_path, carry=["dataset", "file_year"], **options)
     downloads = responses.withColumns(
         {"file_id": F.xxhash64("url"), "file_name": F.col("url"), "body": body_text()}
     )
-    return conform(downloads, SCHEMAS["raw_files"], "the downloads")
+    return downloads.select("file_id", *DOWNLOAD, "fetched_at", "error_text", "chunk_no", "body")
+
+
+def download_blocks(
+    requests: DataFrame, outputs: Outputs, delivery: str, **options: Any
+) -> tuple[DataFrame, DataFrame]:
+    """The blocks of lines of the files that could be fetched, and a row for every attempt."""
+    downloads = fetch_downloads(requests, f"{outputs.folder}/{RESPONSES}/{delivery}", **options)
+    fetched = F.isnull("error_text")
+    attempts = downloads.where("chunk_no = 0").select(
+        *DOWNLOAD, "fetched_at", fetched.alias("fetched")
+    )
+    return chunk_blocks(downloads.where(fetched).drop("error_text")), attempts
 
 
 def run_delivery(requests: DataFrame, outputs: Outputs, delivery: str, **options: Any) -> None:
@@ -47,18 +60,16 @@ def run_delivery(requests: DataFrame, outputs: Outputs, delivery: str, **options
     changes nothing. Under the same ``delivery`` name a second call goes on where the first one
     stopped; under a new name it fetches every file afresh.
     """
-    downloads = fetch_downloads(requests, f"{outputs.folder}/{RESPONSES}/{delivery}", **options)
-    arrived = downloads.where("body IS NOT NULL")
+    arrived, attempts = download_blocks(requests, outputs, delivery, **options)
 
     def load_dashboards() -> None:
         new = arrived.where(F.col("dataset").isin(*loads.DASHBOARD_DATASETS))
         kept = outputs.table(DASHBOARD_DOWNLOADS)
         if not (kept.exists() and new.isEmpty()):
-            loads.load_undeclared_files(kept.replace_keys(new, new.select("file_id")), outputs)
+            loads.load_undeclared_files(kept.replace_keys(new, loads.file_ids(new)), outputs)
 
     typed_loads = [partial(loads.load_files, arrived, layout, outputs) for layout in LAYOUTS]
     run_together(outputs.spark, *typed_loads, load_dashboards)
-    attempts = downloads.select(*_DOWNLOAD, "fetched_at", F.isnotnull("body").alias("fetched"))
     outputs.table(DOWNLOAD_LOG).append(attempts)
 
 
@@ -77,11 +88,11 @@ def loaded_downloads(outputs: Outputs) -> DataFrame:
         outputs.table(DOWNLOAD_LOG)
         .read()
         .where(F.col("dataset").isin([layout.dataset for layout in LAYOUTS]))
-        .groupBy(*_DOWNLOAD)
+        .groupBy(*DOWNLOAD)
         .agg(F.max("fetched").alias("fetched"))
         .join(lines.select("file_name").distinct(), "file_name", "anti")
         .join(rejected, "file_name", "left")
-        .select(*_DOWNLOAD, F.lit(0).alias("line_no"), outcome.alias("outcome"))
+        .select(*DOWNLOAD, F.lit(0).alias("line_no"), outcome.alias("outcome"))
     )
     listed = union_by_name(lines.withColumn("outcome", F.lit("loaded")), without_lines)
     listed = listed.drop("file_id").withColumnRenamed("file_name", "url")

@@ -13,12 +13,15 @@ from tallyward.operators.columns import HeaderStyle, unpack_array
 from tallyward.plans.outputs import Outputs
 from tallyward.runtime import checkpoint, collect_bounded, evaluate_once, run_together
 from tallyward.sources import delimited
+from tallyward.sources.lines import Paths, read_line_blocks
 from tallyward.sources.tables import GRADE_COLUMNS, conform
 
 log = logging.getLogger(__name__)
 
 DASHBOARD_DATASETS = ("graduation", "career", "census_rates")
 DETECTED_COLUMNS = "checks/detected_columns"
+# Where a row comes from, under names that published headers are unlikely to have.
+ORIGIN = {"file_id": "file#", "line_no": "line#"}
 
 # Codes and counts have at most this many digits; anything longer is not a number.
 MAX_DIGITS = 9
@@ -112,7 +115,7 @@ def load_files(downloads: DataFrame, layout: FileLayout, outputs: Outputs) -> Da
     Rejected files and bad lines are set aside with their reasons. A download replaces only what is
     stored under its own ``file_id``, so files may arrive in any deliveries, and more than once.
     """
-    delivered = downloads.where(F.col("dataset") == layout.dataset).select("file_id")
+    delivered = file_ids(downloads.where(F.col("dataset") == layout.dataset))
     files = files_of(downloads, layout.dataset)
     if layout.header_style:
         files = delimited.restyle_header(files, layout.header_style, layout.header_aliases)
@@ -179,8 +182,7 @@ def load_undeclared_files(
         for column in columns:
             if (column.column_type, column.stored_as) == ("integer", "string"):
                 log.warning("%s of %s is too long for a number type", column.column_name, dataset)
-        origin = {"file_id": "file#", "line_no": "line#"}
-        rows = delimited.typed_records(files.where(own), columns, keep=origin)
+        rows = delimited.typed_records(files.where(own), columns, keep=ORIGIN)
         outputs.replace(f"intermediate/{dataset}_files", rows)
 
     bad_lines = _bad_lines(delimited.check_lines(files))
@@ -192,6 +194,34 @@ def load_undeclared_files(
     return detected.drop("stored_as", "usual_place")
 
 
+def load_declared_files(
+    paths: Paths,
+    dataset: str,
+    outputs: Outputs,
+    sep: str | None = None,
+    schema: delimited.Declaration | None = None,
+    types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Store files on disk as the table of a ``dataset``, under the caller's separator and types.
+
+    The declarations are those of :func:`~.delimited.read_delimited`, and each may be given alone.
+    ``unfit_fields`` counts a line's values that did not fit their declared type and became null.
+    ``file#`` and ``line#`` say where a row comes from, and bad lines are set aside.
+    """
+    blocks = read_line_blocks(outputs.spark, paths).withColumn("file_id", F.xxhash64("file_name"))
+    files = delimited.name_columns(delimited.with_layout(blocks, sep=sep), list(schema or ()))
+    rows = delimited.typed_table(files, {**(schema or {}), **(types or {})}, ORIGIN, "unfit_fields")
+    bad_lines = _bad_lines(delimited.check_lines(files))
+    table = f"intermediate/{dataset}_files"
+    outputs.replace_all({table: rows, f"set_aside/{dataset}_lines": bad_lines})
+    return outputs.table(table).read()
+
+
+def file_ids(downloads: DataFrame) -> DataFrame:
+    """Each ``file_id`` once, whether the downloads come whole or in blocks."""
+    return downloads.select("file_id").distinct()
+
+
 def files_of(downloads: DataFrame, *datasets: str) -> DataFrame:
     """The downloads of some datasets, cut into blocks of lines that know their layout."""
     return delimited.with_layout(downloads.where(F.col("dataset").isin(*datasets)))

@@ -19,7 +19,7 @@ def enrollment_files_load(
     """Store the enrollment downloads by year, and list their rows with the first and last grade."""
     downloads = read_table(spark, data_dir, "raw_files")
     stored = loads.load_files(downloads, loads.ENROLLMENT_FILES, Outputs(spark, output_dir))
-    return drop_columns(stored, "district", ("gr_1", "gr_11"), "ungr_sec")
+    return _listed(drop_columns(stored, "district", ("gr_1", "gr_11"), "ungr_sec"))
 
 
 def absenteeism_files_load(
@@ -27,7 +27,12 @@ def absenteeism_files_load(
 ) -> DataFrame:
     """Store the absence downloads by academic year, although their headers changed over time."""
     downloads = read_table(spark, data_dir, "raw_files")
-    return loads.load_files(downloads, loads.ABSENTEEISM_FILES, Outputs(spark, output_dir))
+    return _listed(loads.load_files(downloads, loads.ABSENTEEISM_FILES, Outputs(spark, output_dir)))
+
+
+def _listed(stored: DataFrame) -> DataFrame:
+    """A download that fits into one row has few enough lines for 32-bit numbers."""
+    return stored.withColumn("line_no", stored["line_no"].cast("int"))
 
 
 def dashboard_files_load(

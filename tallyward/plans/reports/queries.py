@@ -46,7 +46,7 @@ def dwelling_shares(
     county_pages = counts.read_county_pages(read_table(spark, data_dir, "report_pages"), settings)
     shares = counts.dwelling_shares(county_pages, settings)
     outputs = Outputs(spark, output_dir)
-    return outputs.replace(jobs.DWELLING_SHARES, shares, file_format="quoted_csv")
+    return outputs.replace(jobs.DWELLING_SHARES, shares, file_format="quoted_csv", single_file=True)
 
 
 def homeless_counts_panel(

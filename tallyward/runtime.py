@@ -15,6 +15,7 @@ from tallyward.session import shared_folder
 
 # About 100 MB as a hash table, for the narrow rows of keys and numbers that are broadcast here.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 NARROW_ROWS_PER_TASK = 200_000
 
@@ -77,6 +78,12 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return sized_lookup(saved, size["rows"], max_rows)
 
 
+def broadcast_if_light(lookup: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_small` for a lookup table with texts, whose bytes are counted instead."""
+    saved, size = checkpoint_measured(lookup, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return sized_lookup(saved, size["bytes"] or 0, MAX_BROADCAST_BYTES)
+
+
 def collect_bounded(summary: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a summary that should be small. A larger one is an error, and is never cut short."""
     saved, size = checkpoint_measured(summary, rows=F.count("*"))

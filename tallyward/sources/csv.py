@@ -5,11 +5,17 @@ import posixpath
 from collections.abc import Mapping, Sequence
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.names import as_column, quoted, schema_ddl
-from tallyward.runtime import checkpoint, collect_bounded, evaluate_once, small_table
+from tallyward.runtime import (
+    broadcast_if_light,
+    checkpoint,
+    collect_bounded,
+    evaluate_once,
+    small_table,
+)
 from tallyward.sources.folder import Folder
 
 MAX_FILES = 1_000_000
@@ -94,12 +100,26 @@ def with_file_position(scan: DataFrame, name: str) -> DataFrame:
 def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a new folder of CSV files, each with a header. Names sort in the order of the rows.
 
+    Every task writes its own part. A bare NA is null, and the text "NA" is in quotes.
     ``single_file`` sends all rows through one task, so it is meant for small results.
     """
-    floats = [name for name, dtype in df.dtypes if dtype in ("double", "float")]
-    rows = df.withColumns({name: _float_text(as_column(name)) for name in floats})
+    missing = DIALECT["nullValue"]
+
+    def field(name: str, dtype: str) -> Column:
+        value = as_column(name)
+        if dtype in ("double", "float"):
+            value = _float_text(value)
+        elif dtype.startswith("timestamp"):
+            value = F.to_csv(F.struct(value), DIALECT)
+        # The writer has no way to quote one plain value, but prints its mark for null as it is
+        # given. Null and the text NA therefore trade places on their way in.
+        text = F.nullif(value.cast("string"), F.lit(missing))
+        return F.when(as_column(name).isNull(), missing).otherwise(text).alias(name)
+
+    rows = df.select(*starmap(field, df.dtypes))
     rows = rows.coalesce(1) if single_file else rows
-    rows.write.options(**DIALECT, emptyValue='""', lineSep="\n").csv(path)
+    marks = {"nullValue": f'"{missing}"', "emptyValue": '""', "lineSep": "\n"}
+    rows.write.options(**DIALECT | marks).csv(path)
 
 
 def write_quoted_csv(df: DataFrame, path: str) -> None:
@@ -136,22 +156,52 @@ def write_quoted_csv(df: DataFrame, path: str) -> None:
 def read_quoted_csv(
     spark: SparkSession, paths: Sequence[str], schema: Mapping[str, str]
 ) -> DataFrame:
-    """Read back exactly what :func:`write_quoted_csv` wrote.
+    """Read back exactly what :func:`write_csv_table` or :func:`write_quoted_csv` wrote.
 
-    Spark's CSV reader drops quotes before it looks for NA, so the records are found by a pattern.
+    Spark's CSV reader drops quotes before it looks for NA, so the fields are found by a pattern.
     """
     cells = [F.nullif(F.col("fields")[place], F.lit("NA")) for place in range(len(schema))]
     inner = [F.regexp_replace(cell, r'\A"|"\z', "") for cell in cells]
     unquoted = [F.replace(text, F.lit('""'), F.lit('"')) for text in inner]
-    records = F.regexp_extract_all("value", F.lit(r'(?:"[^"]*+"|[^"\n]++)*+\n'), 0)
-    fields = F.regexp_extract_all("record", F.lit(r'((?:"[^"]*+")++|[^,\n]*+)[,\n]'))
-    return (
-        spark.read.text(list(paths), wholetext=True)
-        .select(F.posexplode(records).alias("place", "record"))
-        .where("place > 0")
-        .transform(evaluate_once, "fields", fields)
-        .select(*[text.cast(schema[name]).alias(name) for name, text in zip(schema, unquoted)])
+    field = F.lit(r'((?:"[^"]*+")++|[^,]*+),')
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), field)
+    return evaluate_once(_records(spark, paths, list(schema)), "fields", fields).select(
+        *[text.cast(schema[name]).alias(name) for name, text in zip(schema, unquoted)]
+    )
+
+
+def _records(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The text of each ``record`` but the headers. Files are split among tasks, and read by line.
+
+    Nearly always a record is a line, and only the header looks like one. A first pass finds the
+    files where that is not so, and only their lines are put in order.
+    """
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS piece",
+        "value AS record",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
+    )
+    like_header = F.replace("record", F.lit('"')) == ",".join(names)
+    is_tangled = (F.count_if(like_header) != 1) | (F.sum("odd_quotes") > 0)
+    files = lines.groupBy("file").agg(is_tangled.alias("is_tangled"))
+    tangled = broadcast_if_light(files.where("is_tangled").select("file"))
+    if tangled.isEmpty():
+        return lines.where(~like_header).select("record")
+
+    in_order = Window.partitionBy("file").orderBy("piece", "id")
+    opens_record = (F.sum("odd_quotes").over(in_order) - F.col("odd_quotes")) % 2 == 0
+    joined = (
+        lines.withColumn("id", F.monotonically_increasing_id())
+        .join(tangled, "file", "semi")
+        .withColumn("opens_record", opens_record)
+        .withColumn("record_no", F.count_if("opens_record").over(in_order))
+        .where("record_no > 1")
+        .groupBy("file", "record_no")
+        .agg(F.expr("sort_array(collect_list((piece, id, record))).record AS lines"))
+        .select(F.array_join("lines", "\n"))
     )
+    return lines.where(~like_header).join(tangled, "file", "anti").select("record").union(joined)
 
 
 def _float_text(number: Column) -> Column:

@@ -1,14 +1,15 @@
 """Delimited text files whose separator and columns differ from one file to the next.
 
-Spark's CSV reader takes one dialect and one column order per read. Downloads are therefore kept
-as a table with one row per file and its text in ``body``, and are taken apart here with built-in
-string functions. Short files are handled where they are scanned, and the lines of long ones are
-shared among tasks. Files on disk are read line by line, so their size has no limit.
+Spark's CSV reader takes one dialect and one column order per read. Files are therefore cut into
+blocks of lines that know their own header (see ``lines``), and are taken apart here with built-in
+string functions. Separators, names and types are detected, unless the caller declares them.
 
 The first line that is not empty is the header, and a record never spans lines. A field that starts
 with a double quote runs to its closing quote, and a doubled quote inside it is one quote.
 """
 
+import logging
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tallyward.functions import case_when, convert, decode_position, replace_values
 from tallyward.operators.columns import HEADER_STYLES, HeaderStyle, unpack_array
-from tallyward.operators.joins import join_left
 from tallyward.operators.shares import with_group_summary
-from tallyward.runtime import broadcast_if_small, checkpoint, collect_bounded, evaluate_once, spread
+from tallyward.runtime import collect_bounded, evaluate_once
+from tallyward.sources.lines import LINES_PER_BLOCK, Paths, body_blocks, read_line_blocks
+
+log = logging.getLogger(__name__)
 
 # The candidate separators, in the order in which they win a tie.
 SEPARATORS = {"tab": "\t", "comma": ",", "pipe": "|", "semicolon": ";"}
@@ -27,7 +30,6 @@ MISSING_MARKS = ("", "NA")
 MISSING_OR_HIDDEN = (*MISSING_MARKS, "*")
 # The default limit on the width of one table, far beyond what Spark handles well.
 MAX_COLUMNS = 10_000
-LINES_PER_BLOCK = 2000
 
 # From the narrowest type to the widest; a column takes the widest that any of its values needs.
 COLUMN_TYPES = ("empty", "integer", "double", "string")
@@ -36,40 +38,49 @@ _WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]*)"
 _WHOLE_NUMBER_TYPES = ("bigint", "decimal(38,0)", "string")
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_ESCAPED_SEPARATOR = r"\{0}"
+
+# Names with their types. A type of None is still to be detected.
+Declaration = Mapping[str, str | None]
 
 
-def with_layout(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def with_layout(
+    files: DataFrame, lines_per_block: int = LINES_PER_BLOCK, sep: str | None = None
+) -> DataFrame:
     """Blocks of data ``lines`` that know their file's ``separator`` and ``header``.
 
-    ``files`` have their text in ``body``, or come from :func:`read_line_blocks`. The separator is
-    the candidate that occurs most often in the header, whatever the file's name. Both are null for
-    a file without lines. Every file has one block with 0 ``lines_before``.
+    ``files`` have their text in ``body``, or are blocks already. Unless ``sep`` declares it, the
+    separator is the candidate that occurs most often in the header, whatever the file's name. A
+    candidate goes by its name. Both columns are null for a file without lines.
     """
-    blocks = _line_blocks(files, lines_per_block) if "body" in files.columns else files
-    remainders = [F.length(F.replace("_first_line", F.lit(mark))) for mark in SEPARATORS.values()]
-    most_used = F.array_position(F.array(*remainders), F.least(*remainders)).cast("int")
-    blocks = evaluate_once(blocks, "separator", decode_position(most_used - 1, SEPARATORS))
-    return evaluate_once(blocks, "header", _fields("_first_line")).drop("_first_line")
+    blocks = body_blocks(files, lines_per_block) if "body" in files.columns else files
+    blocks = evaluate_once(blocks, "separator", _separator("first_line", sep))
+    return evaluate_once(blocks, "header", _fields("first_line")).drop("first_line")
 
 
-def _line_blocks(files: DataFrame, size: int) -> DataFrame:
-    """Cut bodies into blocks. All but the first of a file are dealt out, however many files."""
-    text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body), '\r\n', '\n')"
+def _separator(header: str, declared: str | None) -> Column:
+    if declared is None:
+        remainders = [F.length(F.replace(header, F.lit(mark))) for mark in SEPARATORS.values()]
+        most_used = F.array_position(F.array(*remainders), F.least(*remainders)).cast("int")
+        return decode_position(most_used - 1, SEPARATORS)
+    mark = SEPARATORS.get(declared, declared)
+    if len(mark) != 1 or mark in '"\r\n':
+        raise ValueError(f"a separator is one character, no quote or line end, unlike {declared!r}")
+    names = {candidate: name for name, candidate in SEPARATORS.items()}
+    return F.when(F.isnotnull(header), names.get(mark, mark))
 
-    def blocks(chosen: DataFrame, starts: str) -> DataFrame:
-        block = f"start -> (start AS lines_before, slice(_all, start + 2, {size}) AS lines)"
-        return (
-            evaluate_once(chosen, "_all", F.expr(rf"array_remove(split({text}, '\n'), '')"))
-            .withColumn("_first_line", F.get("_all", 0))
-            .selectExpr("*", f"inline(transform({starts}, {block}))")
-            .drop("body", "_all")
-        )
 
-    later_starts = f"array_remove(sequence(0, greatest(array_size(_all) - 2, 0), {size}), 0)"
-    later = blocks(files.where(F.octet_length("body") > 2 * size), later_starts)
-    first = spread(blocks(files, "array(0)"), scan=files)
-    return first.union(later.repartition(files.sparkSession.sparkContext.defaultParallelism))
+def name_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give the first columns of every file these ``names``, whatever its header says.
+
+    A file with fewer columns fails the job, since either its separator or the names are wrong.
+    """
+    if not names:
+        return files
+    others = F.slice("header", len(names) + 1, F.array_size("header"))
+    complaint = F.lit(f"{len(names)} columns were declared, but a header has only ")
+    refusal = F.raise_error(F.concat(complaint, F.col("header").cast("string")))
+    header = F.when(F.array_size("header") < len(names), refusal)
+    return evaluate_once(files, "header", header.otherwise(F.concat(F.lit(list(names)), others)))
 
 
 def restyle_header(
@@ -199,129 +210,141 @@ def _narrowest_type(column: str) -> Column:
 
 
 def typed_records(
-    files: DataFrame, columns: Sequence[Row], keep: Mapping[str, str] | None = None
+    files: DataFrame,
+    columns: Sequence[Row],
+    keep: Mapping[str, str] | None = None,
+    declared: Mapping[str, str] | None = None,
+    unfit_column: str | None = None,
 ) -> DataFrame:
     """The good lines as a typed table, given the rows of :func:`detect_column_types`.
 
     ``keep`` has file or line columns to put in front, with their new names. Spark cannot tell names
     apart by case, so the later of two such names gets a suffix.
+
+    ``declared`` types take the place of detected ones, by name. In such a column a star is a value
+    like any other, and a value that does not fit the type becomes null. ``unfit_column`` names a
+    last column that counts those in each line.
     """
-    keep = keep or {}
-    names, taken = list(keep.values()), {name.lower() for name in keep.values()}
+    keep, declared = keep or {}, declared or {}
+    last = [unfit_column] if unfit_column else []
+    names, taken = list(keep.values()), {name.lower() for name in (*keep.values(), *last)}
     columns = sorted(columns, key=lambda column: (column.usual_place, column.column_name))
-    for column in columns:
-        name = column.column_name or "X"
+    headers, typed, unfit = {}, [], []
+    for place, column in enumerate(columns):
+        name, field = column.column_name or "X", f"_field_{place}"
         while name.lower() in taken:
             name += ".1"
         names.append(name)
         taken.add(name.lower())
-    headers = {f"_field_{place}": column.column_name for place, column in enumerate(columns)}
-    typed = [convert(field, column.stored_as) for field, column in zip(headers, columns)]
-    texts = select_fields(files, headers, list(keep), MISSING_OR_HIDDEN)
-    return texts.select(*keep, *typed).toDF(*names)
-
-
-def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Files as a table of ``file_name``, ``fetched_at`` and ``body``.
-
-    Each file has to fit into one row; :func:`read_line_blocks` takes files of any size.
-    """
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    return files.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_modification_time AS fetched_at",
-        "value AS body",
-    )
-
-
-def read_line_blocks(
-    spark: SparkSession, paths: str | Sequence[str], lines_per_block: int = LINES_PER_BLOCK
+        headers[field] = column.column_name
+        if column.column_name in declared:
+            typed.append(convert(field, declared[column.column_name]))
+            unfit.append(F.when(F.isnotnull(field) & typed[-1].isNull(), True))
+        else:
+            shown = F.when(~F.col(field).isin(*MISSING_OR_HIDDEN), F.col(field))
+            typed.append(convert(shown, column.stored_as))
+    counted = [F.array_size(F.array_compact(F.array(*unfit))) for _ in last]
+    texts = select_fields(files, headers, list(keep))
+    return texts.select(*keep, *typed, *counted).toDF(*names, *last)
+
+
+def typed_table(
+    files: DataFrame,
+    types: Declaration | None = None,
+    keep: Mapping[str, str] | None = None,
+    unfit_column: str | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
-    """Files of any size for :func:`with_layout`, with their ``file_name`` and ``fetched_at``.
+    """:func:`typed_records` under the declared ``types``, with those of all other columns detected.
 
-    Each piece of a file is read and counted by its own task. Only the counts of a file's pieces
-    meet, to number its lines.
+    Lines are only searched for types where their file has an undeclared column. A declared column
+    that no file has comes last and is null. More than ``max_columns`` different names are an error;
+    they usually mean missing headers.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    name, piece = "_metadata.file_path AS file_name", ["file_name", "piece"]
-    lines = checkpoint(
-        spark.read.text(paths, lineSep="\n")
-        .selectExpr(name, "_metadata.file_block_start AS piece", "value")
-        .withColumn("value", F.regexp_replace("value", r"\r\z", ""))
-        .where("value != ''")
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    pieces = checkpoint(
-        lines.groupBy(*piece).agg(
-            F.count("*").alias("n"),
-            F.min("id").alias("first"),
-            F.min_by("value", "id").alias("top"),
-        )
-    )
-    shift = "sum(n) OVER (PARTITION BY file_name ORDER BY piece) - n - first - 1 AS shift"
-    blocks = (
-        lines.join(broadcast_if_small(pieces.selectExpr(*piece, shift)), piece)
-        .selectExpr("file_name", "id + shift AS place", "value")
-        .where("place >= 0")
-        .groupBy("file_name", F.expr(f"int(place - place % {lines_per_block}) AS lines_before"))
-        .agg(F.expr("sort_array(collect_list(struct(place, value))).value AS lines"))
-    )
-    headers = pieces.groupBy("file_name").agg(F.min_by("top", "piece").alias("_first_line"))
-    files = spark.read.load(paths, "binaryFile").selectExpr(name, "modificationTime AS fetched_at")
-    return (
-        files.join(headers, "file_name", "left")
-        .transform(join_left, blocks, ["file_name"])
-        .fillna(0, "lines_before")
-        .repartition(spark.sparkContext.defaultParallelism)
-    )
+    declared = {name: dtype for name, dtype in (types or {}).items() if dtype}
+    undeclared = F.array_except("header", F.lit(list(declared)).cast("array<string>"))
+    searched = files.withColumn("lines", F.when(F.array_size(undeclared) > 0, F.col("lines")))
+    columns = collect_bounded(detect_column_types(searched), max_columns, "columns")
+    found = {column.column_name for column in columns}
+    absent = [
+        Row(column_name=name, usual_place=place, stored_as="string")
+        for place, name in enumerate(types or {}, start=max_columns)
+        if name not in found
+    ]
+    return typed_records(files, [*columns, *absent], keep, declared, unfit_column)
 
 
 def read_delimited(
-    spark: SparkSession, paths: str | Sequence[str], max_columns: int = MAX_COLUMNS
+    spark: SparkSession,
+    paths: Paths,
+    sep: str | None = None,
+    schema: Declaration | None = None,
+    types: Mapping[str, str] | None = None,
+    unfit_column: str | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
-    """Stack the good lines of delimited files, detecting separators, columns and types.
+    """Stack the good lines of delimited files of any size, and log how many others there are.
 
-    More than ``max_columns`` different names are an error; they usually mean missing headers.
+    What is declared overrides detection, and what is not is still detected. ``sep`` is a character,
+    or the name of a candidate. ``schema`` names and types the first columns by their position, and
+    ``types`` sets the type of single columns by their name, as for a code that has to stay text.
     """
-    files = checkpoint(with_layout(read_line_blocks(spark, paths)))
-    return typed_records(files, collect_bounded(detect_column_types(files), max_columns, "columns"))
+    files = with_layout(read_line_blocks(spark, paths), sep=sep)
+    files = name_columns(files, list(schema or ()))
+    if malformed := check_lines(files).where("problem IS NOT NULL").count():
+        log.warning("%d lines do not fit their header and are left out", malformed)
+    return typed_table(files, {**(schema or {}), **(types or {})}, None, unfit_column, max_columns)
+
+
+def _mark() -> str:
+    """SQL for the character that separates the row's fields."""
+    choices = [f"WHEN '{name}' THEN '{mark}'" for name, mark in SEPARATORS.items()]
+    return f"CASE separator {' '.join(choices)} ELSE separator END"
 
 
-def _per_separator(template: str) -> str:
-    """SQL for the text of ``template`` with ``{0}`` replaced by the row's separator."""
+def _pattern(template: str) -> str:
+    """SQL for the regular expression ``template``, with the row's separator escaped for ``{0}``."""
     choices = [
-        f"WHEN '{name}' THEN r'{template.format(mark)}'" for name, mark in SEPARATORS.items()
+        f"WHEN '{name}' THEN r'{template.format(re.escape(mark))}'"
+        for name, mark in SEPARATORS.items()
     ]
-    return f"CASE separator {' '.join(choices)} END"
+    other = rf"replace(r'{template}', '{{0}}', r'\x{{' || hex(ascii(separator)) || '}}')"
+    return f"CASE separator {' '.join(choices)} ELSE {other} END"
 
 
 def _raw_fields(line: str) -> str:
     """SQL for a line's fields with their quotes on. An unclosed quote runs to the end."""
-    pattern = _per_separator(f'[{{0}}]("{_QUOTED_TEXT}"?[^{{0}}]*+|[^{{0}}]*+)')
-    return f"regexp_extract_all({_per_separator('{0}')} || {line}, {pattern}, 1)"
+    pattern = _pattern(f'{{0}}("{_QUOTED_TEXT}"?[^{{0}}]*+|[^{{0}}]*+)')
+    return f"regexp_extract_all({_mark()} || {line}, {pattern}, 1)"
 
 
 def _fields(line: str) -> Column:
-    """A line's fields. Most lines have no quote, and for them a plain split is much quicker."""
+    """A line's fields. A plain split is much quicker, and does for all but a few lines.
+
+    Those few have a quote that is not simply one of two around a field without a separator.
+    """
+    field = '(?:"[^"{0}]*+"|[^"{0}]*+)'
+    is_plain = _pattern(rf"\A{field}(?:{{0}}{field})*+\z")
     pattern = rf"""r'(?s)\A"({_QUOTED_TEXT})"?(.*)'"""
     inside, after = (f"regexp_extract(raw, {pattern}, {group})" for group in (1, 2))
     unquoted = f"""replace({inside}, '""', '"') || {after}"""
     return F.expr(
-        f"""IF(contains({line}, '"'),
+        f"""IF(contains({line}, '"') AND NOT {line} RLIKE {is_plain},
                transform({_raw_fields(line)}, raw -> IF(startswith(raw, '"'), {unquoted}, raw)),
-               split({line}, {_per_separator(_ESCAPED_SEPARATOR)}))"""
+               split(replace({line}, '"'), {_pattern("{0}")}))"""
     )
 
 
 def _field_count(line: str) -> Column:
-    bare = f"replace({line}, {_per_separator('{0}')})"
+    removed = f"octet_length({line}) - octet_length(replace({line}, {_mark()}))"
     return F.expr(
         f"""IF(contains({line}, '"'),
                array_size({_raw_fields(line)}),
-               octet_length({line}) - octet_length({bare}) + 1)"""
+               ({removed}) DIV octet_length({_mark()}) + 1)"""
     )
 
 
 def _has_open_quote(line: str) -> Column:
-    last_field = f"try_element_at({_raw_fields(line)}, -1)"
-    return F.expr(f"""contains({line}, '"') AND {last_field} RLIKE r'\\A"{_QUOTED_TEXT}\\z'""")
+    closed = f'(?:"{_QUOTED_TEXT}"|(?!"))[^{{0}}]*+'
+    pattern = _pattern(rf'\A(?:{closed}{{0}})*+"{_QUOTED_TEXT}\z')
+    return F.expr(f"""contains({line}, '"') AND {line} RLIKE {pattern}""")

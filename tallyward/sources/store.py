@@ -48,8 +48,9 @@ class StoredTable:
     """A table below ``path``, with one writer at a time.
 
     ``partition_by`` lists columns or SQL expressions with few values; for an upsert they have to
-    follow from its key. ``quoted_csv`` is one file in which the text "NA" stays apart from null,
-    for tables of county size.
+    follow from its key. ``quoted_csv`` is read back with the text "NA" apart from null, which
+    costs one more pass than ``csv``. Both are written in parallel parts, unless a table of county
+    size asks for a ``single_file``.
 
     A write can carry a ``tag``, any JSON value, which becomes visible together with its rows.
     Jobs record their progress there, such as the last stream batch that was applied.
@@ -217,12 +218,12 @@ class StoredTable:
             labelled.write.partitionBy(_PARTITION_COLUMN).parquet(path)
             children = [child for child in self._folder.names(name) if "=" in child]
             return {child.partition("=")[2]: [f"{name}/{child}"] for child in children}
-        if self.file_format == "csv":
-            write_csv_table(rows, path, self.single_file)
-        elif self.file_format == "quoted_csv":
+        if self.file_format == "parquet":
+            rows.write.parquet(path)
+        elif self.file_format == "quoted_csv" and self.single_file:
             write_quoted_csv(rows, f"{path}/table.csv")
         else:
-            rows.write.parquet(path)
+            write_csv_table(rows, path, self.single_file)
         return {_WHOLE_TABLE: [name]}
 
     def _commit(

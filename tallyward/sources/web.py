@@ -1,4 +1,8 @@
-"""Listing the addresses of a crawl, and fetching them so that a stopped crawl can go on."""
+"""Listing the addresses of a crawl, and fetching them so that a stopped crawl can go on.
+
+A response is streamed into rows of one *chunk* each, so no task ever holds a whole body and a body
+may have any size. Chunks end at line ends, which lets each be decoded and parsed on its own.
+"""
 
 import math
 import time
@@ -6,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from http import HTTPStatus
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from string import Formatter
 from typing import Any
 from urllib.error import HTTPError
@@ -19,25 +23,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.runtime import checkpoint_measured, sized_lookup
+from tallyward.runtime import broadcast_if_light, checkpoint_measured, sized_lookup
 from tallyward.session import new_work_folder
 from tallyward.sources.store import StoredTable
 
 WEB_SCHEMES = ("http", "https")
 
-# A body has to fit into one row.
-MAX_BODY_BYTES = 1 << 30
+CHUNK_BYTES = 1 << 19
 
 _RESPONSE = pa.schema(
     {
         "fetched_at": pa.timestamp("us"),
         "http_status": pa.int32(),
+        "chunk_no": pa.int64(),
+        "is_last": pa.bool_(),
         "body": pa.binary(),
         "error_text": pa.string(),
     }
 )
 
-# Responses are handed to Spark in small batches, so that few bodies are in memory at a time.
+# Responses are handed to Spark in small batches, so that few chunks are in memory at a time.
 _BYTES_PER_BATCH = 8 << 20
 _BYTES_PER_READ = 1 << 16
 
@@ -63,16 +68,21 @@ def fetch_documents(
     mirror: Callable[[Column], Column] | None = None,
     connections: int = 8,
     timeout_seconds: float = 300.0,
-    max_body_bytes: int = MAX_BODY_BYTES,
+    max_body_bytes: int | None = None,
     wave_size: int = 100_000,
     schemes: Sequence[str] = WEB_SCHEMES,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Fetch every distinct ``url`` that has no stored body yet, and store the responses.
 
-    Returns one row per url and combination of the ``carry`` columns, which are stored with it so
-    that bodies need no join. A row has ``fetched_at`` in UTC, any ``http_status``, and either its
-    ``body`` or an ``error_text``. A request that fails, takes over ``timeout_seconds`` in all or
-    brings over ``max_body_bytes`` never stops the job, and the next call tries it again.
+    Returns them per url and combination of the ``carry`` columns, which are stored along so that
+    bodies need no join. A response has a row for each chunk of about ``chunk_bytes``, with that
+    part of the ``body``, its ``chunk_no`` from 0, ``is_last``, ``fetched_at`` in UTC and any
+    ``http_status``. :func:`whole_bodies` puts the chunks together.
+
+    A request fails if a chunk takes over ``timeout_seconds``, or if the body exceeds a given
+    ``max_body_bytes``. It then has one row, with an ``error_text`` and no body, whatever it brought
+    before. A failure never stops the job, and the next call tries it again.
 
     Responses are committed in waves of about ``wave_size``, so a stop loses at most one wave.
     ``connections`` limits the requests in flight, to spare the site. ``mirror`` can give another
@@ -85,9 +95,10 @@ def fetch_documents(
         F.collect_set(F.struct("url", *carry)).alias("requests")
     )
     if responses.exists():
-        pending = wanted.join(responses.read().where("error_text IS NULL"), "url", "left_anti")
+        complete = responses.read().where("is_last AND error_text IS NULL")
+        pending = wanted.join(complete, "url", "left_anti")
 
-    fetch = partial(_fetch_batches, limits=(timeout_seconds, schemes, max_body_bytes))
+    fetch = partial(_fetch_batches, limits=(timeout_seconds, schemes, max_body_bytes, chunk_bytes))
     schema = StructType([*wanted.schema, *from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)])
     location = mirror(F.col("url")) if mirror else F.col("url")
     for due in _waves(pending, wave_size):
@@ -95,13 +106,37 @@ def fetch_documents(
         fetched = dealt.mapInArrow(fetch, schema.toNullable())
         responses.append(fetched.withColumn("attempt", F.lit(attempt)), tag=attempt)
 
-    stored = responses.read()
+    stored = _without_broken_bodies(responses.read())
     if attempt > 1:
         still_valid = F.col("error_text").isNull() | (F.col("attempt") == attempt)
         stored = _only_wanted(stored.where(still_valid), wanted.select("url"))
     return stored.select(F.inline("requests"), *_RESPONSE.names)
 
 
+def _without_broken_bodies(stored: DataFrame) -> DataFrame:
+    """Leave only the closing row of the responses that failed after some chunks had arrived."""
+    broken = stored.where("error_text IS NOT NULL AND chunk_no > 0")
+    if broken.isEmpty():
+        return stored
+    keys = broadcast_if_light(broken.selectExpr("url", "attempt", "false AS is_last"))
+    kept = stored.join(keys, keys.columns, "anti")
+    return kept.withColumn("chunk_no", F.expr("IF(error_text IS NULL, chunk_no, 0)"))
+
+
+def whole_bodies(responses: DataFrame) -> DataFrame:
+    """One row per response of :func:`fetch_documents`, for pages that can only be read whole.
+
+    Only the bodies of several chunks are shuffled. One that no row can hold fails the job.
+    """
+    others = responses.drop("chunk_no", "is_last", "body").columns
+    is_whole = F.expr("chunk_no = 0 AND is_last")
+    # Casts between bytes and text neither check nor change a byte.
+    in_order = "sort_array(collect_list((chunk_no, string(body) AS bytes))).bytes"
+    body = F.expr(f"binary(array_join({in_order}, '')) AS body")
+    joined = responses.where(~is_whole).groupBy(*others).agg(body)
+    return responses.where(is_whole).drop("chunk_no", "is_last").unionByName(joined)
+
+
 def _waves(pending: DataFrame, wave_size: int) -> list[DataFrame]:
     """The requests in one or more waves, each of which reads only its own."""
     pending, size = checkpoint_measured(pending, rows=F.count("*"))
@@ -131,40 +166,58 @@ def body_text() -> Column:
 
 def _fetch_batches(batches: Iterator[pa.RecordBatch], limits: tuple) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        asked, responses, held = batch.drop_columns("location"), [], 0
-        for done, location in enumerate(batch["location"].to_pylist(), start=1):
+        asked, rows, chunks, held = batch.drop_columns("location"), [], [], 0
+        for row, location in enumerate(batch["location"].to_pylist()):
             now = datetime.now(UTC).replace(tzinfo=None)
-            responses.append({"fetched_at": now, **fetch_one(location or "", *limits)})
-            held += len(responses[-1].get("body", b""))
-            if held >= _BYTES_PER_BATCH or done == len(batch):
-                answers = pa.RecordBatch.from_pylist(responses, _RESPONSE)
-                columns = asked[done - len(responses) : done].columns + answers.columns
-                yield pa.record_batch(columns, names=asked.column_names + _RESPONSE.names)
-                responses, held = [], 0
-
-
-def fetch_one(
+            for chunk_no, chunk in enumerate(fetch_chunks(location or "", *limits)):
+                rows.append(row)
+                chunks.append({"fetched_at": now, "chunk_no": chunk_no, **chunk})
+                held += len(chunk.get("body", b""))
+                if held >= _BYTES_PER_BATCH or (chunk["is_last"] and row == len(batch) - 1):
+                    answers = pa.RecordBatch.from_pylist(chunks, _RESPONSE)
+                    columns = asked.take(rows).columns + answers.columns
+                    yield pa.record_batch(columns, names=asked.column_names + _RESPONSE.names)
+                    rows, chunks, held = [], [], 0
+
+
+def fetch_chunks(
     location: str,
     timeout_seconds: float,
     schemes: Sequence[str],
-    max_body_bytes: int = MAX_BODY_BYTES,
-) -> dict[str, Any]:
-    """The fields of one response. Whatever goes wrong with the request becomes ``error_text``."""
-    deadline, body = time.monotonic() + timeout_seconds, bytearray()
+    max_body_bytes: int | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Iterator[dict[str, Any]]:
+    """The fields of each chunk of a response. Whatever goes wrong ends it with an ``error_text``."""
     try:
         if urlsplit(location).scheme not in schemes:
-            return {"error_text": f"only these schemes are fetched: {', '.join(schemes)}"}
+            raise ValueError(f"only these schemes are fetched: {', '.join(schemes)}")
         with urlopen(location, timeout=timeout_seconds) as response:
-            while piece := response.read1(_BYTES_PER_READ):
-                body += piece
-                if len(body) > max_body_bytes:
-                    raise ValueError(f"the body has more than {max_body_bytes} bytes")
-                if time.monotonic() > deadline:
-                    raise TimeoutError(f"the body took more than {timeout_seconds} seconds")
-            if len(body) < int(response.headers.get("Content-Length", 0)):
-                raise ValueError("the body was cut short")
-            return {"http_status": int(response.status or HTTPStatus.OK), "body": bytes(body)}
+            status = int(response.status or HTTPStatus.OK)
+            for body, is_last in _chunks(response, timeout_seconds, max_body_bytes, chunk_bytes):
+                yield {"http_status": status, "is_last": is_last, "body": body}
     except HTTPError as error:
-        return {"http_status": error.code, "error_text": str(error)}
+        yield {"http_status": error.code, "is_last": True, "error_text": str(error)}
     except (OSError, HTTPException, ValueError) as error:
-        return {"error_text": f"{type(error).__name__}: {error}"}
+        yield {"is_last": True, "error_text": f"{type(error).__name__}: {error}"}
+
+
+def _chunks(
+    response: HTTPResponse, timeout_seconds: float, max_body_bytes: int | None, chunk_bytes: int
+) -> Iterator[tuple[bytes, bool]]:
+    """The body, cut at the first line end after every ``chunk_bytes``, and whether it has ended."""
+    deadline, held, received = time.monotonic() + timeout_seconds, bytearray(), 0
+    while piece := response.read1(_BYTES_PER_READ):
+        searched = len(held)
+        held += piece
+        received += len(piece)
+        if max_body_bytes is not None and received > max_body_bytes:
+            raise ValueError(f"the body has more than {max_body_bytes} bytes")
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"a chunk took more than {timeout_seconds} seconds")
+        while end := held.find(b"\n", max(searched, chunk_bytes - 1)) + 1:
+            yield bytes(held[:end]), False
+            del held[:end]
+            deadline, searched = time.monotonic() + timeout_seconds, 0
+    if received < int(response.headers.get("Content-Length", 0)):
+        raise ValueError("the body was cut short")
+    yield bytes(held), True

@@ -11,6 +11,7 @@ from typing import Any
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.plans.reports.pages import TABLE_IDS
 from tallyward.runtime import small_table
@@ -95,6 +96,10 @@ def day(number: int, hour: int = 0) -> datetime:
     return datetime(2023, 3, number, hour)
 
 
+def rows_per_task(df: DataFrame) -> list[int]:
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text that ``df.explain("formatted")`` prints."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -22,7 +22,7 @@ from tallyward.sources.tables import read_table
 from tallyward.streaming import housing
 from tallyward.streaming.runner import read_arrivals
 from tests.geometry import as_geom, box, star
-from tests.support import assert_rows, data_dir, input_table, physical_plan
+from tests.support import assert_rows, data_dir, input_table, physical_plan, rows_per_task
 
 
 def squares(rows, left: str, side: int = 100):
@@ -44,10 +44,6 @@ def session(spark):
     return session
 
 
-def rows_per_task(df) -> list[int]:
-    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
-
-
 def persons_with_a_hot_area(session):
     persons = read_table(session, data_dir("sf0.01"), "persons")
     return persons.withColumn("puma", F.expr("IF(serial % 3 = 0, 1, puma)")).repartition(4)

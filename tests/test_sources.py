@@ -21,6 +21,7 @@ from tallyward.plans.reports.pages import TABLE_IDS
 from tallyward.sources import delimited, polygons, web
 from tallyward.sources.csv import read_csv_table, read_quoted_csv, write_quoted_csv
 from tallyward.sources.html import extract_html_tables, read_tables, table_cells
+from tallyward.sources.lines import read_line_blocks, read_text_files
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import SCHEMAS, profile_table, read_table
 from tests.geometry import as_geom, box, from_geom, with_hole
@@ -167,7 +168,7 @@ def test_a_file_read_in_pieces_has_the_lines_of_one_read_whole(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     in_pieces, whole = (
         delimited.split_records(delimited.with_layout(read(session, path)), keep_empty_files=True)
-        for read in (delimited.read_line_blocks, delimited.read_text_files)
+        for read in (read_line_blocks, read_text_files)
     )
     assert_rows(in_pieces.select(*whole.columns), whole.collect())
 
@@ -315,12 +316,14 @@ def test_a_crawl_commits_as_many_waves_as_their_size_asks_for(spark):
 
 def test_a_body_that_is_too_large_or_too_slow_is_a_failure():
     address = Path(__file__).as_uri()
-    assert "10 bytes" in web.fetch_one(address, 9, ["file"], max_body_bytes=10)["error_text"]
-    assert "0 seconds" in web.fetch_one(address, 0, ["file"])["error_text"]
+    (large,) = web.fetch_chunks(address, 9, ["file"], max_body_bytes=10)
+    (slow,) = web.fetch_chunks(address, 0, ["file"])
+    assert "10 bytes" in large["error_text"] and "0 seconds" in slow["error_text"]
 
 
 def test_local_files_are_not_fetched_unless_allowed():
-    assert "schemes" in web.fetch_one(Path(__file__).as_uri(), 1, web.WEB_SCHEMES)["error_text"]
+    (response,) = web.fetch_chunks(Path(__file__).as_uri(), 1, web.WEB_SCHEMES)
+    assert "schemes" in response["error_text"]
 
 
 @pytest.mark.parametrize(
@@ -332,7 +335,7 @@ def test_a_failed_request_becomes_a_row(monkeypatch, failure, status):
         raise failure
 
     monkeypatch.setattr(web, "urlopen", fail)
-    response = web.fetch_one("https://site.example/", 1, web.WEB_SCHEMES)
+    (response,) = web.fetch_chunks("https://site.example/", 1, web.WEB_SCHEMES)
     assert response["error_text"] and response.get(
         "http_status"
     ) == status and "body" not in response
