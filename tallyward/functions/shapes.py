@@ -53,7 +53,7 @@ def planar_area(shape: ColumnOrName) -> Column:
     """The area of all shells less that of their holes, in squared coordinate units."""
 
     def share_of_ring(ring: Column, position: Column) -> Column:
-        return F.when(position == 0, 1.0).otherwise(-1.0) * _ring_area(ring)
+        return F.when(position == 0, 1.0).otherwise(-1.0) * ring_area(ring)
 
     def polygon_area(rings: Column) -> Column:
         return F.greatest(array_sum(F.transform(rings, share_of_ring)), F.lit(0.0))
@@ -61,7 +61,30 @@ def planar_area(shape: ColumnOrName) -> Column:
     return array_sum(F.transform(as_column(shape), polygon_area))
 
 
-def _ring_area(ring: Column) -> Column:
+def ring_length(ring: Column) -> Column:
+    """The length of one closed ring."""
+    return _sum_over_edges(ring, F.hypot)
+
+
+def squared_edge_lengths(shape: ColumnOrName) -> Column:
+    """The squared lengths of all edges added up, which is large for a shape with long spikes."""
+
+    def of_ring(ring: Column) -> Column:
+        return _sum_over_edges(ring, lambda across, up: F.pow(across, 2) + F.pow(up, 2))
+
+    return array_sum(F.transform(F.flatten(as_column(shape)), of_ring))
+
+
+def _sum_over_edges(ring: Column, measure: Callable[[Column, Column], Column]) -> Column:
+    def of_edge(end: Column, position: Column) -> Column:
+        start = ring[F.greatest(position - 1, F.lit(0))]
+        return measure(end["x"] - start["x"], end["y"] - start["y"])
+
+    return array_sum(F.transform(ring, of_edge))
+
+
+def ring_area(ring: Column) -> Column:
+    """The area inside one closed ring."""
     # Heights are taken above the first vertex, which keeps small shapes far from the origin exact.
     def strip(end: Column, position: Column) -> Column:
         start, base = ring[F.greatest(position - 1, F.lit(0))], ring[0]["y"]

@@ -5,8 +5,8 @@ Every operator follows one scheme, a partition-based spatial merge join (Patel a
 1. Exact copies of a shape are merged on the map side, and the rest are projected (``layers``).
 2. Shapes are cut into square tiles, which are smaller where the data is dense (``tiling``).
 3. Spark joins or groups the parts by tile, and splits the tiles that still hold too many.
-4. Each small pair or group of parts is measured with array arithmetic (``rings``, ``sweep``).
-5. Spark adds the tiles up again (``overlay``, ``dissolve``).
+4. Within a tile, array arithmetic finds the parts that meet and measures them (``sweep``).
+5. Spark adds the tiles up (``overlay``, ``dissolve``) or sews them together (``outlines``).
 
 No layer is broadcast, and no large shape is copied to every partner that it meets.
 """
@@ -14,6 +14,7 @@ No layer is broadcast, and no large shape is copied to every partner that it mee
 from tallyward.operators.spatial.dissolve import adjacent_regions, covered_regions, dissolve_layer
 from tallyward.operators.spatial.fixed import FixedLayer
 from tallyward.operators.spatial.layers import reproject_layer, with_area, with_bounds
+from tallyward.operators.spatial.outlines import outline_layer
 from tallyward.operators.spatial.overlay import (
     area_weighted_mean,
     overlay_layers,
@@ -28,6 +29,7 @@ __all__ = [
     "area_weighted_mean",
     "covered_regions",
     "dissolve_layer",
+    "outline_layer",
     "overlay_layers",
     "reproject_layer",
     "sampled_area_weighted_mean",

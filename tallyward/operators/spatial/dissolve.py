@@ -44,12 +44,22 @@ def dissolve_layer(
     plane: CoordinateSystem = WEB_MERCATOR,
     limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Each group's region, as a layer of pieces with their ``area``. The areas add up."""
-    shapes = distinct_shapes(layer, plane, "_shape", by).drop("_shape")
-    pieces = _unite_parts(cut_into_tiles(shapes, limits, separately_by=by), as_shapes=True)
+    """Each group's region, as a layer of pieces with their ``area``. The areas add up.
+
+    For whole polygons without the seams between tiles, see :func:`~.outlines.outline_layer`.
+    """
+    pieces = united_tiles(layer, by, plane, limits)
     return pieces.select(*by, "area", F.lit(plane.srid).alias("srid"), "geom")
 
 
+def united_tiles(
+    layer: DataFrame, by: Sequence[str], plane: CoordinateSystem, limits: TileLimits
+) -> DataFrame:
+    """Per group and ``TILE``, the ``area`` and ``geom`` of its region there."""
+    shapes = distinct_shapes(layer, plane, "_shape", by).drop("_shape")
+    return _unite_parts(cut_into_tiles(shapes, limits, separately_by=by), as_shapes=True)
+
+
 def covered_regions(
     zones: DataFrame,
     cover: DataFrame,
@@ -93,16 +103,15 @@ def adjacent_regions(
     first, second = f"{key}_a", f"{key}_b"
 
     def pairs_within(tiling: Tiling) -> DataFrame:
-        sides = [tiling.select(F.col(key).alias(name)) for name in (first, second)]
-        return pair_parts(*sides).where(F.col(first) < F.col(second))
+        return pair_parts(*[tiling.select(F.col(key).alias(name)) for name in (first, second)])
 
     tiles = cut_into_tiles(distinct_shapes(layer, plane, "_shape", [key]).drop("_shape"), limits)
     # Contact is tested on the original edges, because a union has rounded vertices.
-    contacts = intersect_parts(pairs_within(tiles), "contact")
+    contacts = intersect_parts(pairs_within(tiles), "contact", ascending=True)
     if not measure_overlap:
         return contacts.distinct()
     regions = replace(tiles, parts=checkpoint(_unite_parts(tiles)))
-    overlaps = intersect_parts(pairs_within(regions), "area", keep_touching=False)
+    overlaps = intersect_parts(pairs_within(regions), "area", keep_touching=False, ascending=True)
     shared_area = zero_below(sum_or_zero("area"), MIN_AREA).alias("shared_area")
     return union_by_name(contacts, overlaps).groupBy(first, second).agg(shared_area)
 

@@ -6,21 +6,22 @@ merely touch intersect, with an area of 0.
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import nan_to_null, strict_sum, zero_below
 from tallyward.functions.hashing import uniform_from
+from tallyward.functions.names import schema_ddl
 from tallyward.functions.projections import WEB_MERCATOR, CoordinateSystem
 from tallyward.functions.shapes import BOUNDS, SHAPE_TYPE, planar_area
 from tallyward.operators.aggregates import weighted_mean
 from tallyward.operators.joins import join_inner
-from tallyward.operators.spatial.batches import boxes_of, map_slices
+from tallyward.operators.spatial.batches import VERTICES_PER_SLICE, boxes_of
 from tallyward.operators.spatial.layers import (
     CELL,
     distinct_shapes,
@@ -30,6 +31,7 @@ from tallyward.operators.spatial.layers import (
     usable_features,
     with_bounds,
 )
+from tallyward.operators.spatial.pairing import overlapping_boxes, steps
 from tallyward.operators.spatial.rings import Rings
 from tallyward.operators.spatial.sweep import common_area, common_region, share_a_point
 from tallyward.operators.spatial.tiling import (
@@ -44,8 +46,9 @@ from tallyward.runtime import broadcast_if_small, evaluate_once
 # Overlaps below this many square metres come from rounding along a shared border, and count as 0.
 MIN_AREA = 0.001
 
-# Slabs can cost the square of a pair's vertices, so larger pairs are measured edge against edge.
-_MOST_VERTICES_IN_SLABS = 256
+# Against a plain shape, an intricate one is best measured edge by edge, without sorting its own.
+_PLAIN_VERTICES = 32
+_INTRICATE_VERTICES = 224
 
 Measure = Literal["contact", "area", "shape"]
 _MEASURED = {
@@ -192,26 +195,56 @@ def sampled_area_weighted_mean(
     return weighted_mean(overlaps.withColumn("_weight", weight), [zone_key], [column], "_weight")
 
 
-def intersect_parts(pairs: DataFrame, measure: Measure, keep_touching: bool = True) -> DataFrame:
-    """The attributes of the pairs of parts that intersect, with the measures of their overlap."""
-    geometry = (*BOUNDS, "vertices", "left_rings", "right_rings")
-    attributes = [name for name in pairs.columns if name not in geometry]
-    compute = partial(_intersect_slice, measure=measure, keep_touching=keep_touching)
-    return map_slices(pairs, compute, attributes, _MEASURED[measure])
+def intersect_parts(
+    tiles: DataFrame, measure: Measure, keep_touching: bool = True, ascending: bool = False
+) -> DataFrame:
+    """The attributes of the parts of :func:`~.tiling.pair_parts` that intersect, and their overlap.
 
+    A pair is measured in the window that its bounds have in common. Windows of different tiles
+    never overlap, so the measures simply add up. With ``ascending``, a pair only counts if the
+    first attribute of its left part is less than that of its right part.
+    """
+    sides = [tiles.selectExpr(f"inline({side}.attributes)") for side in ("left", "right")]
+    schema = dict(sides[0].dtypes) | dict(sides[1].dtypes) | _MEASURED[measure]
 
-def _intersect_slice(
-    pairs: pa.RecordBatch, measure: Measure, keep_touching: bool
-) -> Iterator[tuple[np.ndarray, list]]:
-    windows = boxes_of(pairs)
-    left, right = (
-        Rings.unpack(pairs[name]).thin_to(windows) for name in ("left_rings", "right_rings")
-    )
+    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right in _candidates(batches, ascending):
+            row, measured = _intersect_pairs(left, right, measure, keep_touching)
+            ones, others = (parts["attributes"].take(row).flatten() for parts in (left, right))
+            yield pa.record_batch([*ones, *others, *measured], list(schema))
+
+    return tiles.mapInArrow(intersect, schema_ddl(schema))
+
+
+def _candidates(
+    batches: Iterator[pa.RecordBatch], ascending: bool
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Row by row the parts of one tile whose bounds meet, a bounded number of vertices at a time."""
+    for tiles in batches:
+        left, right = (pa.RecordBatch.from_struct_array(side.flatten()) for side in tiles.columns)
+        tile = np.concatenate([pc.list_parent_indices(side) for side in tiles.columns])
+        boxes = np.vstack([boxes_of(left), boxes_of(right)])
+        vertices = np.concatenate([left["vertices"], right["vertices"]])
+        for one, other in overlapping_boxes(tile, boxes, np.arange(len(tile)) >= len(left)):
+            if ascending:
+                keys = pa.concat_arrays([parts["attributes"].field(0) for parts in (left, right)])
+                wanted = np.flatnonzero(pc.less(keys.take(one), keys.take(other)).fill_null(False))
+                one, other = one[wanted], other[wanted]
+            if len(one):
+                for step in steps(vertices[one] + vertices[other], VERTICES_PER_SLICE):
+                    yield left.take(one[step]), right.take(other[step] - len(left))
+
+
+def _intersect_pairs(
+    lefts: pa.RecordBatch, rights: pa.RecordBatch, measure: Measure, keep_touching: bool
+) -> tuple[np.ndarray, list]:
+    boxes = np.stack([boxes_of(lefts), boxes_of(rights)])
+    windows = np.hstack([boxes[:, :, :2].max(axis=0), boxes[:, :, 2:].min(axis=0)])
+    left, right = (Rings.unpack(parts["rings"]).thin_to(windows) for parts in (lefts, rights))
     row = np.flatnonzero((left.rings_per_shape() > 0) & (right.rings_per_shape() > 0))
     left, right, windows = left.take(row), right.take(row), windows[row]
     if measure == "contact":
-        yield row[share_a_point(left, right, windows)], []
-        return
+        return row[_contacts(left, right, windows)], []
     if measure == "shape":
         region = common_region([left, right], windows)
         areas = region.areas
@@ -224,15 +257,29 @@ def _intersect_slice(
     measured = [areas[meet]]
     if measure == "shape":
         measured.append(region.outlines.take(np.flatnonzero(meet)).to_shapes())
-    yield row[meet], measured
+    return row[meet], measured
+
+
+def _contacts(left: Rings, right: Rings, windows: np.ndarray) -> np.ndarray:
+    """Two intricate shapes are compared edge by edge only if they have no clear overlap."""
+    fewer = np.minimum(left.points_per_shape(), right.points_per_shape())
+    hard = np.flatnonzero(fewer > _INTRICATE_VERTICES)
+    if not len(hard):
+        return share_a_point(left, right, windows)
+    meet = np.zeros(len(windows), bool)
+    meet[hard] = _common_areas(left.take(hard), right.take(hard), windows[hard]) > MIN_AREA
+    rest = np.flatnonzero(~meet)
+    meet[rest] = share_a_point(left.take(rest), right.take(rest), windows[rest])
+    return meet
 
 
 def _common_areas(left: Rings, right: Rings, windows: np.ndarray) -> np.ndarray:
     areas = np.zeros(len(windows))
-    is_plain = left.points_per_shape() + right.points_per_shape() <= _MOST_VERTICES_IN_SLABS
-    plain, intricate = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
-    areas[plain] = common_region([left.take(plain), right.take(plain)], windows[plain], False).areas
-    areas[intricate] = common_area(left.take(intricate), right.take(intricate), windows[intricate])
+    fewer, more = np.sort([left.points_per_shape(), right.points_per_shape()], axis=0)
+    is_unequal = (fewer <= _PLAIN_VERTICES) & (more > _INTRICATE_VERTICES)
+    even, unequal = np.flatnonzero(~is_unequal), np.flatnonzero(is_unequal)
+    areas[even] = common_region([left.take(even), right.take(even)], windows[even], False).areas
+    areas[unequal] = common_area(left.take(unequal), right.take(unequal), windows[unequal])
     return areas
 
 

@@ -3,7 +3,7 @@
 A point is a complex number x + iy. A box is a row (min_x, min_y, max_x, max_y).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,18 +60,15 @@ class Rings:
         corners = boxes[:, [0, 2, 2, 0]] + 1j * boxes[:, [1, 1, 3, 3]]
         return cls(corners.ravel(), np.full(len(boxes), 4), np.arange(len(boxes)), len(boxes))
 
-    @classmethod
-    def joined(cls, pieces: Sequence["Rings"]) -> "Rings":
-        """From sets of rings of the same shapes, whose owners ascend from one set to the next."""
-        arrays = zip(*[(piece.points, piece.sizes, piece.owner) for piece in pieces], strict=True)
-        return cls(*map(np.concatenate, arrays), pieces[0].count)
-
     def to_shapes(self) -> pa.Array:
-        """As a ``geom`` column with one polygon per ring, for shapes without holes."""
+        """As a ``geom`` column, for rings in which each shell is followed by its holes."""
         ring, place = expand_ranges(np.zeros(len(self.sizes), int), self.sizes + 1)
         closed = self.points[self.starts()[ring] + place % self.sizes[ring]]
         nested = pa.StructArray.from_arrays([closed.real.copy(), closed.imag.copy()], ["x", "y"])
-        for lengths in (self.sizes + 1, np.ones_like(self.sizes), self.rings_per_shape()):
+        shells = np.flatnonzero((self.ring_areas() > 0) | (np.diff(self.owner, prepend=-1) != 0))
+        rings_per_polygon = np.diff(shells, append=len(self.sizes))
+        polygons_per_shape = np.bincount(self.owner[shells], minlength=self.count)
+        for lengths in (self.sizes + 1, rings_per_polygon, polygons_per_shape):
             nested = pa.ListArray.from_arrays(_offsets(lengths), nested)
         return nested
 
@@ -115,6 +112,9 @@ class Rings:
         local = self.points - self.points[self.starts()][ring]
         return np.bincount(ring, cross(local, local[self.following()]), len(self.sizes)) / 2
 
+    def ring_lengths(self) -> np.ndarray:
+        return np.add.reduceat(np.abs(self.points[self.following()] - self.points), self.starts())
+
     def boxes(self) -> np.ndarray:
         """Each shape's bounding box; inside out for a shape without rings."""
         pairs = np.column_stack([self.points.real, self.points.imag])
@@ -130,6 +130,11 @@ class Rings:
         _, index = expand_ranges(self.starts()[ring], self.sizes[ring])
         return Rings(self.points[index], self.sizes[ring], owner, len(shapes))
 
+    def take_rings(self, rings: np.ndarray) -> "Rings":
+        """The same shapes with only the given rings, whose owners have to ascend."""
+        _, index = expand_ranges(self.starts()[rings], self.sizes[rings])
+        return Rings(self.points[index], self.sizes[rings], self.owner[rings], self.count)
+
     def without_repeats(self) -> "Rings":
         """Without points that equal the next one. A ring keeps at least one point."""
         differs = self.points != self.points[self.following()]

@@ -1,95 +1,31 @@
-"""Intersections and unions of the small shapes that meet in one tile.
+"""Intersections and unions of the shapes that meet in one tile.
 
-Each row of a batch is a separate problem inside its own *window*, a box. The window is cut into
-vertical slabs at every vertex and every crossing of two edges. Within a slab edges cannot cross, so
-counting them from the bottom up tells which trapezoids are inside. All problems of a batch are
-solved together, by sorting on pairs of a group and a value. Pairs of edges and stacks of edges can
-be quadratic in number, so both are worked off in steps of a fixed size.
+Each row of a batch is a separate problem inside its own *window*, a box. A problem with many long
+edges is first divided into bands (see ``bands``). Each band is cut into vertical slabs at every
+vertex and every crossing of two edges. Within a slab edges cannot cross, so counting them from the
+bottom up tells which of them border the result. Only those are traced (see ``tracing``). All
+problems of a batch are solved together, by sorting on pairs of a group and a value.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 
+from tallyward.operators.spatial.bands import SAME_PLACE, Edges, Stretches, in_bands
+from tallyward.operators.spatial.pairing import Pairs, keyed, overlapping_spans, run_openers, steps
 from tallyward.operators.spatial.rings import Rings, cross, expand_ranges
-
-# Edges closer than this, in metres, are one edge. It is a few steps of a double on a world map.
-SAME_HEIGHT = 1e-8
+from tallyward.operators.spatial.tracing import trace_borders
 
 # Shapes are united a few at a time, since the crossings among n stacked shapes grow as n squared.
 UNION_FAN_IN = 8
 
-ITEMS_PER_STEP = 1 << 17
-
 # Less than this share of a window is what rounding leaves when signed areas cancel.
 _CANCELLED_SHARE = 1e-12
-
-
-def _steps(counts: np.ndarray) -> list[slice]:
-    """One or more consecutive slices whose counts add up to about ``ITEMS_PER_STEP``."""
-    ends = np.flatnonzero(np.diff(np.cumsum(counts) // ITEMS_PER_STEP)) + 1
-    return [slice(*limits) for limits in pairwise([0, *ends, len(counts)])]
-
-
-def _pair(group: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """(group, value) pairs as complex numbers, which numpy sorts and searches in that order."""
-    return group + 1j * value
-
-
-@dataclass(frozen=True)
-class Edges:
-    """The edges of all problems, each from one of several layers of shapes."""
-
-    layer: np.ndarray
-    problem: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-
-    @classmethod
-    def of(cls, layers: Sequence[Rings]) -> "Edges":
-        return cls(
-            np.repeat(np.arange(len(layers)), [len(rings.points) for rings in layers]),
-            np.concatenate([rings.point_owner() for rings in layers]),
-            np.concatenate([rings.points for rings in layers]),
-            np.concatenate([rings.points[rings.following()] for rings in layers]),
-        )
-
-    def __getitem__(self, which: np.ndarray) -> "Edges":
-        return Edges(self.layer[which], self.problem[which], self.start[which], self.end[which])
-
-    @cached_property
-    def slope(self) -> np.ndarray:
-        """The slopes of the edges, of which none may be vertical."""
-        along = self.end - self.start
-        return along.imag / along.real
-
-    def heights(self, edge: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """The y of the given edges at ``x``."""
-        start = self.start[edge]
-        return start.imag + (x - start.real) * self.slope[edge]
-
-    def pairs_abreast(self, opposed: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of edges of one problem that share an x; if ``opposed``, of layers 0 and 1."""
-        left, right = _pair(self.problem, _ordered(self.start.real, self.end.real))
-        order = np.argsort(left, kind="stable")
-        left, right, places = left[order], right[order], np.arange(len(order))
-        sides = [places[self.layer[order] == layer] for layer in (0, 1)] if opposed else [places]
-        for ones, others in zip(sides, reversed(sides), strict=True):
-            after = np.searchsorted(others, ones, side="right")
-            counts = np.searchsorted(left[others], right[ones], side="right") - after
-            for step in _steps(counts):
-                one, other = expand_ranges(after[step], counts[step])
-                yield order[ones[step][one]], order[others[other]]
-
-    def nearby_pairs(self, opposed: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Those of :meth:`pairs_abreast` whose bounding boxes overlap or touch."""
-        low, high = _ordered(self.start.imag, self.end.imag)
-        for one, other in self.pairs_abreast(opposed):
-            level = (low[one] <= high[other]) & (low[other] <= high[one])
-            yield one[level], other[level]
+# A crossing that comes out this close to a vertex or another crossing is at that very x.
+_SAME_X = 1e-11
+# The winding numbers of up to three layers are counted side by side in one integer.
+_BITS_PER_LAYER = 21
 
 
 @dataclass(frozen=True)
@@ -101,92 +37,185 @@ class Region:
 
 
 @dataclass(frozen=True)
-class Trapezoids:
-    """Regions as trapezoids, in the order of their slabs and from the bottom up.
-
-    ``x``, ``bottom`` and ``top`` have a row for the left and a row for the right side. Heights are
-    measured from the floor of the window.
-    """
+class _Stack:
+    """The edges in some slabs, each slab from the bottom up."""
 
-    windows: np.ndarray
-    problem: np.ndarray
+    edge: np.ndarray
     slab: np.ndarray
+    # The two sides of the slab, and the edge's mean height between them.
     x: np.ndarray
-    bottom: np.ndarray
-    top: np.ndarray
-    bottom_edge: np.ndarray
-    top_edge: np.ndarray
-
-    def areas(self) -> np.ndarray:
-        """The area of each problem's region."""
-        areas = (self.x[1] - self.x[0]) * (self.top - self.bottom).mean(axis=0)
-        return np.bincount(self.problem, areas, len(self.windows)).astype(float)
-
-    def outlines(self) -> Rings:
-        """The regions as polygons that do not overlap, one per run of trapezoids side by side."""
-        count = len(self.slab)
-        place, before = np.arange(count), self._left_neighbours()
-        opens, closes = before == place, np.ones(count, bool)
-        closes[before[~opens]] = False
-        run = before
-        while (run != run[run]).any():
-            run = run[run]
-
-        # A ring goes right along the bottom and back along the top, skipping the corners that lie
-        # in the middle of an edge.
-        floor = self.windows[self.problem, 1]
-        lower, upper = self.x + 1j * (floor + self.bottom), self.x + 1j * (floor + self.top)
-        corners = np.concatenate([lower[0], lower[1], upper[1], upper[0]])
-        turn = np.concatenate([place, count + place, 2 * count + place, 4 * count - 1 - place])
-        new_bottom = opens | (self.bottom_edge != self.bottom_edge[before])
-        new_top = opens | (self.top_edge != self.top_edge[before])
-        needed = np.concatenate([new_bottom, closes, closes, new_top])
-        ring = np.tile(run, 4)[needed]
-        points = corners[needed][np.argsort(ring * 4 * count + turn[needed])]
-        sizes = np.bincount(ring, minlength=count)[opens]
-        return Rings(points, sizes, self.problem[opens], len(self.windows)).without_repeats()
-
-    def _left_neighbours(self) -> np.ndarray:
-        """For each trapezoid the one whose right side is its left side, or else itself."""
-        middle = (self.bottom + self.top) / 2
-        wanted = _pair(self.slab + 1, middle[1] - SAME_HEIGHT)
-        right = np.searchsorted(_pair(self.slab, middle[0]), wanted).clip(max=len(self.slab) - 1)
-        joins = (
-            (self.slab[right] == self.slab + 1)
-            & (np.abs(self.bottom[0][right] - self.bottom[1]) <= SAME_HEIGHT)
-            & (np.abs(self.top[0][right] - self.top[1]) <= SAME_HEIGHT)
-            & (self.top[1] - self.bottom[1] > 4 * SAME_HEIGHT)
-        )
-        before = np.arange(len(self.slab))
-        before[right[joins]] = np.flatnonzero(joins)
-        return before
+    level: np.ndarray
+    # The summed weights of the edge and of all edges under it.
+    total: np.ndarray
 
 
 def common_region(layers: Sequence[Rings], windows: np.ndarray, outlined: bool = True) -> Region:
-    """Per problem, the part of its window that lies inside its shape in every layer."""
+    """Per problem, the part of its window that lies inside its shape in one or in two layers.
+
+    Each connected piece of it is outlined as one shell, followed by its holes.
+    """
     layers = [*layers, Rings.from_boxes(windows)]
-    edges, span = _edges_across(layers, windows)
-    cuts = _slab_borders(edges, span)
-    areas, drawn = np.zeros(len(windows)), []
-    for stack in _stack_in_slabs(edges, span, cuts):
-        trapezoids = _inside_all(len(layers), edges, cuts, windows, *stack)
-        areas += trapezoids.areas()
+    origins = _origins(windows)
+    edges, span = _edges_within(layers, windows, origins)
+    weights = edges.heading << _BITS_PER_LAYER * edges.layer
+    areas, found = np.zeros(len(windows)), []
+    for stack in _stacks(edges, span, weights):
+        border, is_floor = _borders(stack, edges, weights, len(layers))
+        edge, x = stack.edge[border], stack.x[:, border]
+        strips = np.where(is_floor, x[0] - x[1], x[1] - x[0]) * stack.level[border]
+        areas += np.bincount(edges.problem[edge], strips, len(windows))
         if outlined:
-            drawn.append(trapezoids.outlines())
-    return Region(areas, Rings.joined(drawn) if outlined else None)
+            found.append((edge, x, is_floor))
+    if not outlined:
+        return Region(areas.clip(0), None)
+    rings = _outlines(edges, windows[:, 1::2].T - origins.imag, *map(np.hstack, zip(*found)))
+    placed = replace(rings, points=rings.points + origins[rings.point_owner()])
+    return Region(areas.clip(0), placed.without_repeats())
+
+
+def _origins(windows: np.ndarray) -> np.ndarray:
+    """Near each window a point to measure from, which leaves a double more digits for detail.
+
+    It is whole and no further from 0 than any point inside, so those are moved without rounding.
+    """
+    return keyed(*np.trunc(np.clip(0, windows[:, :2], windows[:, 2:])).T)
+
+
+def _edges_within(
+    layers: Sequence[Rings], windows: np.ndarray, origins: np.ndarray
+) -> tuple[Edges, np.ndarray]:
+    """The edges that reach into their window's width, and their span there, from its origin."""
+    edges = Edges.of(layers)
+    min_x, max_x = windows[edges.problem, ::2].T
+    span = _ordered(edges.start.real, edges.end.real)
+    within = np.flatnonzero((span[1] > min_x) & (span[0] < max_x))
+    edges, origin = edges[within], origins[edges.problem[within]]
+    moved = replace(edges, start=edges.start - origin, end=edges.end - origin)
+    return moved, span.clip(min_x, max_x)[:, within] - origin.real
+
+
+def _stacks(edges: Edges, span: np.ndarray, weights: np.ndarray) -> Iterator[_Stack]:
+    """Every edge in every slab that it spans, in steps of a fixed size."""
+    for banded in in_bands(edges, span, weights):
+        stretches = banded[banded.x[0] < banded.x[1]]
+        cuts = _slab_borders(edges, stretches)
+        reach = np.searchsorted(cuts, keyed(stretches.band, stretches.x))
+        entering, leaving = (np.bincount(end, minlength=len(cuts)) for end in reach)
+        for step in steps(np.cumsum(entering - leaving)):
+            first, beyond = reach.clip(step.start, step.stop)
+            stretch, slab = expand_ranges(first, beyond - first)
+            x = cuts.imag[np.stack([slab, slab + 1])]
+            level = edges.heights(stretches.edge[stretch], x).mean(axis=0)
+            upwards = np.argsort(keyed(slab, level), kind="stable")
+            stretch, slab = stretch[upwards], slab[upwards]
+            edge = stretches.edge[stretch]
+            total = np.cumsum(weights[edge])
+            total += stretches.below[stretch] - (total - weights[edge])[run_openers(slab)]
+            yield _Stack(edge, slab, x[:, upwards], level[upwards], total)
+
+
+def _slab_borders(edges: Edges, stretches: Stretches) -> np.ndarray:
+    """The sorted (band, x) pairs at which a stretch ends or two stretches cross."""
+    found, x = [*keyed(stretches.band, stretches.x)], stretches.x
+    for one, other in _nearby(stretches.band, x, _ordered(*edges.heights(stretches.edge, x))):
+        at = edges.crossings(*stretches.edge[[one, other]], x[:, one].clip(*x[:, other]))
+        found.append(keyed(stretches.band[one], at)[~np.isnan(at)])
+    cuts = np.concatenate(found)
+    order = np.argsort(cuts, kind="stable")
+    cuts, is_end = cuts[order], order < x.size
+    is_close = np.abs(np.diff(cuts, prepend=-1)) <= _SAME_X
+    cuts = cuts[is_end | ~(is_close | np.roll(is_close & is_end, -1))]
+    return cuts[np.diff(cuts, prepend=-1) != 0]
+
+
+def _nearby(
+    group: np.ndarray, x: np.ndarray, y: np.ndarray, side: np.ndarray | None = None
+) -> Pairs:
+    for one, other in overlapping_spans(group, x, side):
+        is_level = (y[0, one] <= y[1, other]) & (y[0, other] <= y[1, one])
+        yield one[is_level], other[is_level]
+
+
+def _borders(
+    stack: _Stack, edges: Edges, weights: np.ndarray, layers: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places in a stack at which the inside of all layers begins or ends, and which it does."""
+
+    def is_inside(total: np.ndarray) -> np.ndarray:
+        shifts, top_bit = _BITS_PER_LAYER * np.arange(layers), 1 << _BITS_PER_LAYER - 1
+        tops, almost = ((value << shifts).sum() for value in (top_bit, top_bit - 1))
+        return (total + almost) & tops == tops
+
+    slack, opens = edges.slack[stack.edge], np.ones(len(stack.edge), bool)
+    is_apart = np.diff(stack.level) > np.minimum(slack[1:], slack[:-1])
+    opens[1:] = is_apart | (np.diff(stack.slab) != 0)
+    lowest, highest = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+    above = is_inside(stack.total[highest])
+    differs = above != is_inside(stack.total[lowest] - weights[stack.edge[lowest]])
+    return highest[differs], above[differs]
+
+
+def _outlines(
+    edges: Edges, heights: np.ndarray, edge: np.ndarray, x: np.ndarray, is_floor: np.ndarray
+) -> Rings:
+    """Trace the borders. A corner on a window's floor or ceiling gets exactly those ``heights``."""
+    problem, y = edges.problem[edge], edges.end_heights(edge, x)
+    floor, ceiling = heights[:, problem]
+    y = np.where(y < floor + SAME_PLACE, floor, np.where(y > ceiling - SAME_PLACE, ceiling, y))
+    is_vertex = (x == edges.start.real[edge]) | (x == edges.end.real[edge])
+    doubt = np.where(is_vertex, 0, edges.slack[edge])
+    ends, doubt = (np.where(is_floor, pair, pair[::-1]) for pair in (x + 1j * y, doubt))
+    return as_polygons(trace_borders(problem, edge, ends, doubt, heights.shape[1]))
+
+
+def as_polygons(rings: Rings) -> Rings:
+    """Put each hole of rings that do not cross behind the shell that it lies in."""
+    areas = rings.ring_areas()
+    if (areas > 0).all():
+        return rings
+    by_size = np.lexsort((-areas, rings.owner))
+    shell = by_size[run_openers(rings.owner)]
+    shells, holes = (np.bincount(rings.owner, kind, rings.count) for kind in (areas > 0, areas < 0))
+    doubtful = np.flatnonzero(((shells > 1) & (holes > 0))[rings.owner])
+    if len(doubtful):
+        is_shell = areas[doubtful] > 0
+        marks = _marks_of_shells_around(rings.take_rings(doubtful), is_shell)
+        shell_with = dict(zip(marks[is_shell].tolist(), doubtful[is_shell].tolist(), strict=True))
+        found = np.array(list(map(shell_with.get, marks.tolist(), shell[doubtful].tolist())))
+        shell[doubtful] = found
+    shell[areas > 0] = np.flatnonzero(areas > 0)
+    return rings.take_rings(np.lexsort((areas < 0, shell)))
+
+
+def _marks_of_shells_around(rings: Rings, is_shell: np.ndarray) -> np.ndarray:
+    """Give each shell a random mark, and add up those around the ground that each ring borders.
+
+    A hole has the same sum as its own shell, and as no other.
+    """
+    edges, ring = Edges.of([rings]), np.repeat(np.arange(len(is_shell)), rings.sizes)
+    marks = np.random.default_rng(0).integers(1, 1 << 62, len(is_shell)) * is_shell
+    span = _ordered(edges.start.real, edges.end.real)
+    sums, widest = np.zeros_like(marks), np.zeros(len(marks))
+    for stack in _stacks(edges, span, edges.heading * marks[ring]):
+        own, width = ring[stack.edge], (stack.x[1] - stack.x[0]) * edges.heading[stack.edge]
+        np.maximum.at(widest, own, width)
+        surest = width == widest[own]
+        sums[own[surest]] = stack.total[surest]
+    return sums
 
 
 def common_area(first: Rings, second: Rings, windows: np.ndarray) -> np.ndarray:
     """The areas of :func:`common_region` for two valid shapes, without comparing either to itself.
 
     A shape is the signed sum of the ground below each of its edges, so the overlap is the signed
-    sum, over pairs of edges, of the ground below both. That suits shapes with many long edges.
+    sum, over pairs of edges, of the ground below both. That is quicker if one shape is plain.
     """
-    edges, span = _edges_across([first, second], windows)
-    sign = np.where(edges.start.real < edges.end.real, -1, 1)
+    edges, span = _edges_within([first, second], windows, 1j * windows[:, 1])
+    edges, span = edges[span[0] < span[1]], span[:, span[0] < span[1]]
+    sign = edges.heading
     width, height = (windows[:, 2:] - windows[:, :2]).T
     areas = np.zeros(len(windows))
-    for one, other in edges.pairs_abreast(opposed=True):
+    for one, other in overlapping_spans(edges.problem, span, edges.layer):
         x, problem = span[:, one].clip(*span[:, other]), edges.problem[one]
         mine, theirs = edges.heights(one, x), edges.heights(other, x)
         gap, lower = mine - theirs, np.minimum(mine, theirs)
@@ -205,74 +234,6 @@ def _mean_above(start: np.ndarray, end: np.ndarray, level: np.ndarray | int) ->
     return above * np.divide(above, 2 * extent, np.zeros_like(above), where=extent > 0)
 
 
-def _inside_all(layers: int, edges: Edges, cuts, windows, edge, slab, level) -> Trapezoids:
-    # Rings are closed, so every count is back at 0 at the top of a slab and one sum serves all.
-    step = np.where(edges.start.real < edges.end.real, 1, -1)
-    inside = np.ones(len(edge), bool)
-    for layer in range(layers):
-        inside &= np.cumsum(np.where(edges.layer == layer, step, 0)[edge]) > 0
-    apart = (np.diff(slab, append=-1) != 0) | (np.diff(level, append=0) > SAME_HEIGHT)
-    borders = np.flatnonzero(apart)[np.diff(inside[apart], prepend=False)]
-
-    below, above, slab = edge[borders[::2]], edge[borders[1::2]], slab[borders[::2]]
-    x = cuts.imag[np.stack([slab, slab + 1])]
-    bottom, top = _untwisted_heights(edges, below, above, x)
-    return Trapezoids(windows, edges.problem[below], slab, x, bottom, top, below, above)
-
-
-def _edges_across(layers: Sequence[Rings], windows: np.ndarray) -> tuple[Edges, np.ndarray]:
-    """The edges that span some of their window's width, and the ends of that span.
-
-    They are lowered to the window's floor, which leaves a double more digits for their heights.
-    """
-    edges = Edges.of(layers)
-    min_x, floor, max_x, _ = windows[edges.problem].T
-    span = _ordered(edges.start.real, edges.end.real).clip(min_x, max_x)
-    wide = np.flatnonzero(span[0] < span[1])
-    lowered = replace(edges, start=edges.start - 1j * floor, end=edges.end - 1j * floor)
-    return lowered[wide], span[:, wide]
-
-
-def _slab_borders(edges: Edges, span: np.ndarray) -> np.ndarray:
-    """The sorted (problem, x) pairs at which an edge ends or two edges cross."""
-    found = [*_pair(edges.problem, span)]
-    for one, other in edges.nearby_pairs():
-        shared = span[:, one].clip(*span[:, other])
-        gap = edges.heights(one, shared) - edges.heights(other, shared)
-        crosses = (gap.min(axis=0) < -SAME_HEIGHT) & (gap.max(axis=0) > SAME_HEIGHT)
-        (left, right), gap = shared[:, crosses], gap[:, crosses]
-        x = (left + (right - left) * gap[0] / (gap[0] - gap[1])).clip(left, right)
-        found.append(_pair(edges.problem[one[crosses]], x))
-    cuts = np.concatenate(found)
-    cuts.sort(kind="stable")
-    return cuts[np.diff(cuts, prepend=-1) != 0]
-
-
-def _stack_in_slabs(edges: Edges, span: np.ndarray, cuts: np.ndarray) -> Iterator[tuple]:
-    """(edge, slab, mean height) for every edge in some slabs, each slab from the bottom up."""
-    reach = np.searchsorted(cuts, _pair(edges.problem, span))
-    entering, leaving = (np.bincount(end, minlength=len(cuts)) for end in reach)
-    for step in _steps(np.cumsum(entering - leaving)):
-        first, beyond = reach.clip(step.start, step.stop)
-        edge, slab = expand_ranges(first, beyond - first)
-        level = edges.heights(edge, cuts.imag[np.stack([slab, slab + 1])]).mean(axis=0)
-        upwards = np.argsort(_pair(slab, level), kind="stable")
-        yield edge[upwards], slab[upwards], level[upwards]
-
-
-def _untwisted_heights(
-    edges: Edges, below: np.ndarray, above: np.ndarray, x: np.ndarray
-) -> np.ndarray:
-    """The heights of the bottom and top edges at ``x``, with the top never under the bottom.
-
-    The x of a crossing is rounded, and an almost vertical edge overshoots by far in that tiny step.
-    The steeper edge gives way, since that moves it sideways by no more than the rounding.
-    """
-    bottom, top = edges.heights(below, x), edges.heights(above, x)
-    flatter = np.where(np.abs(edges.slope[below]) < np.abs(edges.slope[above]), bottom, top)
-    return np.where(top < bottom, flatter, [bottom, top])
-
-
 def unite(
     members: Rings, group: np.ndarray, windows: np.ndarray
 ) -> Iterator[tuple[np.ndarray, Rings]]:
@@ -293,7 +254,8 @@ def share_a_point(first: Rings, second: Rings, windows: np.ndarray) -> np.ndarra
     edges = Edges.of([first, second])
     edges = edges[_reaches(edges.start, edges.end, windows[edges.problem])]
     meet = np.zeros(len(windows), bool)
-    for pair in edges.nearby_pairs(opposed=True):
+    x, y = (_ordered(axis(edges.start), axis(edges.end)) for axis in (np.real, np.imag))
+    for pair in _nearby(edges.problem, x, y, edges.layer):
         one, other = (edges[side] for side in pair)
         meet[one.problem[_straddles(one, other) & _straddles(other, one)]] = True
 

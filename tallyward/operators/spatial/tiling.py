@@ -1,4 +1,4 @@
-"""Cutting shapes into square tiles, and pairing up the parts that lie in the same tile.
+"""Cutting shapes into square tiles, and bringing together the parts that lie in the same tile.
 
 A *part* is what one tile needs to know of one shape: the shape's attributes, the ``TILE``, its
 bounds within the tile, and ``rings`` with its edges there. Tile sides are powers of two, so that
@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.names import quoted
-from tallyward.functions.shapes import BOUNDS, vertex_count
+from tallyward.functions.names import as_column
+from tallyward.functions.shapes import BOUNDS, squared_edge_lengths, vertex_count
 from tallyward.operators.joins import join_left
 from tallyward.operators.reshape import union_by_name, union_tagged
 from tallyward.operators.spatial.batches import boxes_of, map_slices, numbers_of
@@ -33,6 +33,10 @@ PART_COLUMNS = {
 }
 
 _EXTENT = "greatest(max_x - min_x, max_y - min_y)"
+# The squared lengths of the edges of a shape, or of a part within its tile, while tiles are fitted.
+_REACH = "_reach"
+# The edges of a shape with fewer vertices cost less than its box does, however long they are.
+_FEW_VERTICES = 64
 
 
 @dataclass(frozen=True)
@@ -65,12 +69,13 @@ class MeasuredShapes:
 
     @classmethod
     def of(cls, shapes: DataFrame) -> "MeasuredShapes":
+        reach = F.when(F.col("vertices") > _FEW_VERTICES, squared_edge_lengths("geom"))
         rows, sizes = checkpoint_measured(
             with_bounds(shapes).withColumn("vertices", vertex_count("geom")),
             count=F.expr("count(*)"),
             vertices=F.expr("coalesce(sum(vertices), 0)"),
             greatest_extent=F.expr(f"coalesce(max({_EXTENT}), 0D)"),
-            tile_size=_fitting_tile_size().cast("bigint"),
+            tile_size=_fitting_tile_size(reach).cast("bigint"),
         )
         return cls(rows, **sizes)
 
@@ -121,7 +126,7 @@ def cut_into_tiles(
         )
         most_parts = max(most_parts, found["most_parts"] or 0)
         if not found["to_refine"]:
-            return Tiling(union_by_name(*settled, parts), limits, tasks, most_parts)
+            return Tiling(union_by_name(*settled, parts).drop(_REACH), limits, tasks, most_parts)
         marked = join_left(parts, sized_lookup(crowded.drop("parts"), found["tiles"]), tile)
         settled.append(marked.where("finer IS NULL").drop("finer"))
         unsettled = marked.where("finer IS NOT NULL").repartition(tasks)
@@ -130,7 +135,8 @@ def cut_into_tiles(
 
 def _crowded_tiles(parts: DataFrame, tile: Sequence[str], limits: TileLimits) -> DataFrame:
     """The tiles over a limit, with their ``parts`` and a ``finer`` size if their shapes allow."""
-    finer = F.greatest(_fitting_tile_size(F.floor), F.col("tile_size") / limits.tiles_across)
+    finest = F.col("tile_size") / limits.tiles_across
+    finer = F.greatest(_fitting_tile_size(F.col(_REACH), F.floor), finest)
     helps = (F.sum("vertices") > limits.vertices_per_tile) & (finer < F.col("tile_size"))
     return (
         parts.groupBy(*tile)
@@ -160,25 +166,27 @@ def cut_together(left: DataFrame, right: DataFrame, limits: TileLimits) -> tuple
     )
 
 
-def _fitting_tile_size(rounding: Callable[[Column], Column] = F.ceil) -> Column:
+def _fitting_tile_size(reach: Column, rounding: Callable[[Column], Column] = F.ceil) -> Column:
     """An aggregate: the tile side at which cutting about doubles the vertices, as a power of two.
 
     A box of w by h falls into about (w / side + 1) * (h / side + 1) parts, and a further part costs
-    about as much as 24 vertices. Sums are used, not medians, so that a few huge shapes count.
+    about as much as 24 vertices. Sums are used, not medians, so that a few huge shapes count. An
+    edge is copied to every tile under its own box, so tiles also stay larger than the edges.
     """
     side = F.expr(
         """greatest(sqrt(24 * sum((max_x - min_x) * (max_y - min_y)) / sum(vertices)),
                     24 * sum((max_x - min_x) + (max_y - min_y)) / sum(vertices),
                     1D)"""
     )
-    return F.pow(2.0, rounding(F.log2(side)))
+    usual_edge = F.sqrt(F.sum(reach) / F.sum("vertices"))
+    return F.pow(2.0, rounding(F.log2(F.greatest(side, 4 * usual_edge))))
 
 
 def cut(shapes: DataFrame, size: Column) -> DataFrame:
     """The parts of shapes, or of coarser parts, in tiles whose side is ``size``."""
-    attributes = [name for name in shapes.columns if name not in (*PART_COLUMNS, "geom")]
+    attributes = [name for name in shapes.columns if name not in (*PART_COLUMNS, _REACH, "geom")]
     sized = shapes.withColumn("_size", size.cast("bigint"))
-    return map_slices(sized, _cut_slice, attributes, PART_COLUMNS)
+    return map_slices(sized, _cut_slice, attributes, {**PART_COLUMNS, _REACH: "double"})
 
 
 def _cut_slice(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list]]:
@@ -199,15 +207,23 @@ def _cut_slice(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list]]:
         here = np.flatnonzero((low <= high).all(axis=1))
         row, parts = row[here], parts.take(here)
         place = [size[row, 0], *tile[here].T, *low[here].T, *high[here].T]
-        yield row, [*place, parts.points_per_shape(), parts.pack()]
+        reach = _squared_lengths_within(parts, low[here], high[here])
+        yield row, [*place, parts.points_per_shape(), parts.pack(), reach]
+
+
+def _squared_lengths_within(parts: Rings, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    owner = parts.point_owner()
+    corners = parts.points.view(float).reshape(-1, 2).clip(low[owner], high[owner])
+    squares = ((corners[parts.following()] - corners) ** 2).sum(axis=1)
+    return np.bincount(owner, squares, parts.count).astype(float)
 
 
 def pair_parts(left: Tiling, right: Tiling) -> DataFrame:
-    """The pairs of parts of one tile whose bounds overlap or touch.
+    """Per tile that both sides reach, the lists of its ``left`` and of its ``right`` parts.
 
-    A pair has both sides' attributes, ``left_rings``, ``right_rings``, their ``vertices`` and, as
-    its bounds, the window that the two have in common. Windows of different tiles never overlap,
-    so what is measured in them simply adds up.
+    A crowded tile has a row for each pair of lanes, which bounds the lists. Two parts that share a
+    tile are in exactly one row together. A part in a list has its bounds, ``vertices``, ``rings``
+    and ``attributes``.
     """
     lefts, rights, key = left.parts, right.parts, list(TILE)
     if (lanes := left.lanes_by_tile()) is not None:
@@ -217,24 +233,13 @@ def pair_parts(left: Tiling, right: Tiling) -> DataFrame:
         rights, lefts = _deal_into_lanes(rights, lefts, lanes, "right_lane")
         key.append("right_lane")
 
-    def side(parts: DataFrame, prefix: str) -> DataFrame:
-        # Renaming comes last, because Spark overrides the size of a shuffle directly under a join.
-        own = {name: f"{prefix}_{name}" for name in PART_COLUMNS if name not in TILE}
-        return parts.repartition(left.tasks, *key).withColumnsRenamed(own)
+    def listed(parts: DataFrame, tiling: Tiling, name: str) -> DataFrame:
+        attributes = F.struct(*map(as_column, tiling.attributes())).alias("attributes")
+        part = F.struct(*BOUNDS, "vertices", "rings", attributes)
+        return parts.repartition(left.tasks, *key).groupBy(key).agg(F.collect_list(part).alias(name))
 
-    return (
-        side(lefts, "left")
-        .join(side(rights, "right").hint("merge"), key)
-        .selectExpr(
-            *map(quoted, left.attributes() + right.attributes()),
-            *[f"greatest(left_{name}, right_{name}) AS {name}" for name in ("min_x", "min_y")],
-            *[f"least(left_{name}, right_{name}) AS {name}" for name in ("max_x", "max_y")],
-            "left_vertices + right_vertices AS vertices",
-            "left_rings",
-            "right_rings",
-        )
-        .where("min_x <= max_x AND min_y <= max_y")
-    )
+    both = listed(lefts, left, "left").join(listed(rights, right, "right").hint("merge"), key)
+    return both.select("left", "right")
 
 
 def own_lane() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.projections import WEB_MERCATOR, AlbersEqualArea
 from tallyward.functions.shapes import BOUNDS, vertex_count
 from tallyward.operators import spatial
-from tallyward.plans.broadband import lookup, service, speeds
+from tallyward.plans.broadband import lookup, maps, service, speeds
 from tallyward.plans.outputs import Outputs
 from tallyward.runtime import spread
 from tallyward.sources.tables import read_table, read_tables
@@ -85,6 +85,13 @@ def provider_footprints(
     return service.footprint_areas(coverage, stored)
 
 
+def county_outlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Districts dissolved into county and state outlines, on which to map the county results."""
+    districts = read_table(spark, data_dir, "districts")
+    stored = Outputs(spark, output_dir).replace(maps.OUTLINES, maps.area_outlines(districts))
+    return maps.describe_outlines(districts, stored)
+
+
 def district_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of districts that border or overlap one another."""
     pairs = spatial.adjacent_regions(read_table(spark, data_dir, "districts"), "cd_code")

@@ -5,9 +5,10 @@ A shape here is a list of polygons, each a list of closed rings of (x, y) pairs.
 
 import math
 import random
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 Shape = list[list[list[tuple[float, float]]]]
 
@@ -116,3 +117,64 @@ def star(spikes: int, inner: float, outer: float) -> list:
     corners = [(math.pi * step / spikes, (outer, inner)[step % 2]) for step in range(2 * spikes)]
     ring = [(radius * math.cos(angle), radius * math.sin(angle)) for angle, radius in corners]
     return [[[*ring, ring[0]]]]
+
+
+def _all_cells(size: int) -> list[tuple]:
+    """A slanted grid of squares, each cut into four triangles, with one more ring of them around."""
+    cells = []
+    for x, y in product(range(-2, 2 * size + 2, 2), repeat=2):
+        corners = [(x, y), (x + 2, y), (x + 2, y + 2), (x, y + 2), (x, y)]
+        cells += [(*side, (x + 1, y + 1)) for side in pairwise(corners)]
+    return [tuple((3 * x - 8, x + 2 * y - 8) for x, y in cell) for cell in cells]
+
+
+def random_cells(dice: random.Random, size: int) -> list[tuple]:
+    """Triangles of a grid, so many that they often enclose holes and meet in single points."""
+    cells, share = _all_cells(size), dice.uniform(0.5, 0.9)
+    inner = [
+        cell
+        for place, cell in enumerate(cells)
+        if all(0 < index <= size for index in divmod(place // 4, size + 2))
+    ]
+    return dice.sample(inner, int(share * len(inner)))
+
+
+def _sides(cell: tuple) -> list[frozenset]:
+    return [frozenset(side) for side in combinations(cell, 2)]
+
+
+def _flood_fill(cells: set[tuple]) -> list[set[tuple]]:
+    """The sets of cells that are connected through whole sides."""
+    along, waiting, parts = defaultdict(set), set(cells), []
+    for cell in cells:
+        for side in _sides(cell):
+            along[side].add(cell)
+    while waiting:
+        part, reached = set(), {waiting.pop()}
+        while reached:
+            part |= reached
+            reached = set().union(*[along[side] for cell in reached for side in _sides(cell)]) - part
+        waiting -= part
+        parts.append(part)
+    return parts
+
+
+def cell_outline(cells: Sequence[tuple]) -> list[tuple]:
+    """Area, holes and boundary length of each connected part of at most 9 by 9 squares' cells."""
+    ground, parts = set(_all_cells(9)), []
+    for part in _flood_fill(set(cells)):
+        sides = Counter(side for cell in part for side in _sides(cell))
+        length = math.fsum(math.dist(*side) for side, uses in sides.items() if uses == 1)
+        area = sum(_turn(*cell) for cell in part) / 2
+        parts.append((round(area, 4), len(_flood_fill(ground - part)) - 1, round(length, 4)))
+    return sorted(parts)
+
+
+def measured_outline(polygons: Shape) -> list[tuple]:
+    """What :func:`cell_outline` gives, from polygons whose rings must not touch themselves."""
+    parts = []
+    for rings in polygons:
+        assert all(len(set(ring)) == len(ring) - 1 for ring in rings)
+        length = math.fsum(math.dist(*side) for ring in rings for side in pairwise(ring))
+        parts.append((round(summed_area([rings]), 4), len(rings) - 1, round(length, 4)))
+    return sorted(parts)

@@ -12,6 +12,7 @@ from tallyward.operators.aggregates import pick_per_key
 from tallyward.operators.joins import join_left
 from tallyward.operators.skew import salted_join, salted_lookup
 from tallyward.operators.spatial import dissolve_layer, zone_overlaps
+from tallyward.operators.spatial.overlay import intersect_parts
 from tallyward.operators.spatial.tiling import TileLimits, cut_together, pair_parts
 from tallyward.plans.broadband.speeds import with_mean_speeds
 from tallyward.plans.housing import classification, estimates
@@ -170,7 +171,7 @@ def test_a_pile_is_shared_among_tasks(spark, left):
     pile = squares(spark.range(3000), left).drop("srid")
     zone = squares(spark.range(1).toDF("zone"), "0").drop("srid")
     limits = TileLimits(parts_per_lane=50, vertices_per_task=1500)
-    pairs = pair_parts(*cut_together(pile, zone, limits))
+    pairs = intersect_parts(pair_parts(*cut_together(pile, zone, limits)), "contact")
     loads = rows_per_task(pairs)
     assert sum(loads) == 3000 and max(loads) < 3000 / 4
 

@@ -1,5 +1,6 @@
 """The array geometry that runs inside tasks, against exact arithmetic."""
 
+import math
 import random
 import tracemalloc
 from dataclasses import replace
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyward.operators.spatial import sweep
+from tallyward.operators.spatial import bands, pairing, sweep
 from tallyward.operators.spatial.rings import Rings, halve_to_tiles
 from tallyward.operators.spatial.sweep import (
     common_area,
@@ -22,10 +23,13 @@ from tallyward.operators.spatial.sweep import (
 from tests.geometry import (
     as_geom,
     box,
+    cell_outline,
     exact_area,
     exactly_contains,
     exactly_meet,
     from_geom,
+    measured_outline,
+    random_cells,
     random_shape,
     star,
     summed_area,
@@ -38,6 +42,14 @@ seeded = given(dice=st.integers(0, 10**6).map(random.Random))
 repeatable = settings(max_examples=15, deadline=None, derandomize=True, database=None)
 
 
+@pytest.fixture(params=[bands.NEIGHBOURS_PER_EDGE, 1], ids=["slabs", "bands"], scope="module")
+def either_way(request):
+    """Run a test as usual, and again with even the smallest problems divided into bands."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bands, "NEIGHBOURS_PER_EDGE", request.param)
+        yield
+
+
 def rings_of(*shapes, at=(0, 0)) -> Rings:
     rings = Rings.from_shapes(pa.array([as_geom(shape) for shape in shapes]))
     return Rings(rings.points + complex(*at), rings.sizes, rings.owner, rings.count)
@@ -49,7 +61,7 @@ def windows(count: int, *corners: float, at=(0, 0)) -> np.ndarray:
 
 @repeatable
 @seeded
-def test_intersections_inside_a_window_have_the_exact_area(dice):
+def test_intersections_inside_a_window_have_the_exact_area(either_way, dice):
     pairs = [(random_shape(dice), random_shape(dice)) for _ in range(8)]
     window = windows(len(pairs), -5, -4, 3, 6, at=FAR)
     sides = [rings_of(*side, at=FAR).thin_to(window) for side in zip(*pairs)]
@@ -62,7 +74,7 @@ def test_the_size_of_a_step_changes_no_result(monkeypatch):
     dice, window = random.Random(1), windows(6, -5, -4, 3, 6)
     sides = [rings_of(*[random_shape(dice) for _ in window]) for _ in range(2)]
     whole, meeting = common_region(sides, window), share_a_point(*sides, window)
-    monkeypatch.setattr(sweep, "ITEMS_PER_STEP", 7)
+    monkeypatch.setattr(pairing, "ITEMS_PER_STEP", 7)
     stepped = common_region(sides, window)
     drawn = np.bincount(stepped.outlines.owner, stepped.outlines.ring_areas(), len(window))
     for areas in (stepped.areas, drawn, common_area(*sides, window)):
@@ -81,14 +93,14 @@ def test_a_shape_with_many_long_edges_takes_little_memory():
 
 @repeatable
 @seeded
-def test_outlines_cover_the_intersection_exactly_once(dice):
+def test_outlines_cover_the_intersection_exactly_once(either_way, dice):
     one, other = random_shape(dice, spread=2), random_shape(dice, spread=2)
     region = common_region([rings_of(one), rings_of(other)], windows(1, -20, -20, 20, 20))
     outline = from_geom(region.outlines.to_shapes()[0].as_py())
     area = pytest.approx(exact_area([one], [other]), abs=1e-9)
     assert summed_area(outline) == area
     assert exact_area([[polygon] for polygon in outline], [one], [other]) == area
-    assert all(ring[0] == ring[-1] for (ring,) in outline)
+    assert all(ring[0] == ring[-1] for rings in outline for ring in rings)
 
 
 @repeatable
@@ -133,7 +145,7 @@ def test_points_on_a_border_are_inside(dice):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_unions_over_several_levels_have_the_exact_area(seed):
+def test_unions_over_several_levels_have_the_exact_area(either_way, seed):
     dice = random.Random(seed)
     groups = [[random_shape(dice, spread=size) for _ in range(size)] for size in (1, 20, 3, 9)]
     members = rings_of(*[shape for group in groups for shape in group], at=FAR)
@@ -152,7 +164,7 @@ def test_unions_over_several_levels_have_the_exact_area(seed):
 @pytest.mark.parametrize("lean", [1e-9, 1e-7, 1e-4])
 @repeatable
 @seeded
-def test_almost_vertical_edges_do_not_distort_a_union(dice, lean):
+def test_almost_vertical_edges_do_not_distort_a_union(either_way, dice, lean):
     shapes = [random_shape(dice, spread=3) for _ in range(4)]
     upright = rings_of(*shapes)
     sheared = replace(upright, points=upright.points + lean * upright.points.imag + complex(*FAR))
@@ -184,3 +196,87 @@ def test_packed_rings_survive_slicing():
     rings = rings_of(box(0, 0, 1, 1), with_hole(box(0, 0, 9, 9), box(1, 1, 2, 2)), box(5, 5, 7, 7))
     assert Rings.unpack(rings.pack()[1:]).ring_areas().tolist() == [81, -1, 4]
     assert Rings.unpack(rings.pack()[:0]).count == 0
+
+
+@pytest.mark.parametrize("at", [(0, 0), FAR])
+@repeatable
+@seeded
+def test_a_union_of_cells_has_the_parts_and_holes_of_a_flood_fill(either_way, at, dice):
+    cells = random_cells(dice, 6)
+    members = rings_of(*[[[[*cell, cell[0]]]] for cell in cells], at=at)
+    ((_, union),) = unite(members, np.zeros(len(cells), int), windows(1, -99, -99, 99, 99, at=at))
+    polygons = from_geom(union.to_shapes()[0].as_py())
+    assert measured_outline(polygons) == cell_outline(cells)
+
+
+def test_holes_go_to_the_nearest_shell_around_them(either_way):
+    frames = [with_hole(box(-n, -n, n, n), box(1 - n, 1 - n, n - 1, n - 1)) for n in (9, 6, 3)]
+    ((_, union),) = unite(rings_of(*frames), np.zeros(3, int), windows(1, -9, -9, 9, 9))
+    polygons = from_geom(union.to_shapes()[0].as_py())
+    assert sorted((len(rings), summed_area([rings])) for rings in polygons) == [
+        (2, 20), (2, 44), (2, 68)
+    ]
+
+
+@pytest.fixture
+def work(monkeypatch) -> list[int]:
+    """The numbers of pairs, and of edges in slabs, that have been laid out so far."""
+    counts, expand = [], pairing.expand_ranges
+
+    def counted(starts, lengths):
+        counts.append(lengths.sum())
+        return expand(starts, lengths)
+
+    for module in (pairing, sweep):
+        monkeypatch.setattr(module, "expand_ranges", counted)
+    return counts
+
+
+@pytest.mark.parametrize("operation", ["intersection", "union"])
+def test_twice_the_spikes_of_overlapping_stars_take_about_twice_the_work(work, operation):
+    window, totals = windows(1, -1000, -1000, 1000, 1000), []
+    for spikes in (1000, 2000, 4000):
+        work.clear()
+        stars = star(spikes, 100, 1000), star(spikes, 1000, 100)
+        if operation == "union":
+            ((_, outline),) = unite(rings_of(*stars), np.zeros(2, int), window)
+        else:
+            outline = common_region([rings_of(one) for one in stars], window).outlines
+        totals.append(sum(work))
+        # The result is a star too, between the crossings and either all tips or all notches.
+        corner, step = (1000 if operation == "union" else 100), math.pi / spikes / 2
+        crossing = 2 * 100 * 1000 / (100 + 1000) * math.cos(step)
+        assert outline.ring_areas() == pytest.approx(2 * spikes * corner * crossing * math.sin(step))
+        corners = rings_of(*stars).points
+        kept = corners[np.isclose(abs(corners), corner)]
+        assert max(abs(outline.points - point).min() for point in kept) < 1e-9
+        assert len(np.unique(outline.points.round(6))) == 4 * spikes
+    assert totals[1] < 2.5 * totals[0] and totals[2] < 2.5 * totals[1]
+
+
+def box_pairs(group, boxes, side) -> list[tuple]:
+    found = pairing.overlapping_boxes(np.array(group), np.array(boxes, float), np.array(side))
+    return sorted(pair for step in found for pair in zip(*step))
+
+
+@repeatable
+@seeded
+def test_the_sweep_over_boxes_finds_every_pair_once(dice):
+    corners = [(dice.randrange(12), dice.randrange(12)) for _ in range(80)]
+    boxes = [(x, y, x + dice.randrange(4), y + dice.choice([0, 1, 2, 12])) for x, y in corners]
+    group, side = ([dice.choice(values) for _ in boxes] for values in ([0, 2, 3], [0, 1]))
+    assert box_pairs(group, boxes, side) == [
+        (one, other)
+        for one, a in enumerate(boxes)
+        for other, b in enumerate(boxes)
+        if group[one] == group[other] and side[one] < side[other]
+        if a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
+    ]
+
+
+@pytest.mark.parametrize("columns", [1, 50, 2500])
+def test_the_pairs_examined_follow_the_boxes_that_overlap(work, columns):
+    corners = [(3 * (place % columns), 3 * (place // columns)) for place in range(2500)]
+    boxes = [(x, y, x + 2, y + 2) for x, y in corners] * 2
+    assert len(box_pairs([0] * 5000, boxes, [0] * 2500 + [1] * 2500)) == 2500
+    assert sum(work) < 8 * 2500
