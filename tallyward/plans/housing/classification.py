@@ -187,13 +187,16 @@ def classify_for_estimates(
 ) -> DataFrame:
     """:func:`classify_doubled_up` without ``poor``, which lets most persons stay where they lie.
 
-    A person in no category is not doubled up, whatever the rent. Where the rents are too many to
-    broadcast, such persons skip the join, and their adjusted poverty ratios stay unknown.
+    A person in no category is not doubled up, whatever the rent, so here such persons never get an
+    adjustment or adjusted ratios. Where the rents are too many to broadcast, they skip the join.
     """
-    rents, size = checkpoint_measured(area_median_rent(persons), rows=F.count("*"))
+    rents = area_median_rent(persons).select(*AREA, "amgr")
+    rents, size = checkpoint_measured(rents, rows=F.count("*"))
     lookup = sized_lookup(rents, size["rows"], max_broadcast_rows)
     classified = classify_doubled_up(persons, settings, lookup)
     if size["rows"] > max_broadcast_rows:
         settled = classify_doubled_up(persons, settings, rents.limit(0)).where("NOT in_category")
         classified = classified.where("in_category IS NOT FALSE").unionByName(settled)
-    return classified.drop("poor")
+    adjusted = ("adjustment", "poverty_adj", "poverty_head_adj")
+    needed = {name: F.expr(f"IF(in_category IS FALSE, NULL, {name})") for name in adjusted}
+    return classified.withColumns(needed).drop("poor")

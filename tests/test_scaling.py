@@ -74,7 +74,8 @@ def test_only_persons_in_a_category_are_shuffled_to_their_rents(session):
         )
 
     shuffled = design(0).rows
-    assert len(shuffled.collect()) == persons.count()
+    assert len(rows := shuffled.collect()) == persons.count()
+    assert_rows(design(10**6).rows, rows)
     sent = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", physical_plan(shuffled))
     assert 0 < sum(map(float, sent)) < persons.count() / 4
     for estimate in (estimates.county_moments, estimates.replicate_totals):
