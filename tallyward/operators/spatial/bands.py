@@ -140,7 +140,8 @@ def _divided(old: Stretches, edges: Edges, weights: np.ndarray) -> tuple[Stretch
     share = (old.x[:, inner] - limits[0, inner]) / (limits[1, inner] - limits[0, inner])
     storeys[:, inner] += _lines_below(lines, old.band[inner], share, y[:, inner])
     lowest, highest = storeys.min(axis=0), storeys.max(axis=0)
-    entered, left = (np.bincount(end, None, highest.max(initial=0) + 1) for end in (lowest, highest))
+    left = np.bincount(highest)
+    entered = np.bincount(lowest, minlength=len(left))
     closes = (np.cumsum(entered - left) == 0) & (left > 0)
     band = (np.cumsum(closes) - closes)[lowest]
 

@@ -73,7 +73,7 @@ def _on_line(axis: str) -> str:
 
 
 def _seams(edges: DataFrame, block_size: int) -> DataFrame:
-    """The stretches ``low`` to ``high`` of each ``line``, with the pieces ``before`` and ``beyond``.
+    """Stretches ``low`` to ``high`` of each ``line``, with the pieces ``before`` and ``beyond``.
 
     Every vertex on a line is a stop of the walk, and tells which piece, if any, lines its side from
     there on. A line is walked in blocks as long as the largest tile, so the window stays small.

@@ -219,7 +219,7 @@ def intersect_parts(
 def _candidates(
     batches: Iterator[pa.RecordBatch], ascending: bool
 ) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
-    """Row by row the parts of one tile whose bounds meet, a bounded number of vertices at a time."""
+    """Row by row the parts of one tile whose bounds meet, so many vertices at a time."""
     for tiles in batches:
         left, right = (pa.RecordBatch.from_struct_array(side.flatten()) for side in tiles.columns)
         tile = np.concatenate([pc.list_parent_indices(side) for side in tiles.columns])

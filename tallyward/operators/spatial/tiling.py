@@ -235,8 +235,8 @@ def pair_parts(left: Tiling, right: Tiling) -> DataFrame:
 
     def listed(parts: DataFrame, tiling: Tiling, name: str) -> DataFrame:
         attributes = F.struct(*map(as_column, tiling.attributes())).alias("attributes")
-        part = F.struct(*BOUNDS, "vertices", "rings", attributes)
-        return parts.repartition(left.tasks, *key).groupBy(key).agg(F.collect_list(part).alias(name))
+        members = F.collect_list(F.struct(*BOUNDS, "vertices", "rings", attributes)).alias(name)
+        return parts.repartition(left.tasks, *key).groupBy(key).agg(members)
 
     both = listed(lefts, left, "left").join(listed(rights, right, "right").hint("merge"), key)
     return both.select("left", "right")

@@ -187,7 +187,7 @@ def fetch_chunks(
     max_body_bytes: int | None = None,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Iterator[dict[str, Any]]:
-    """The fields of each chunk of a response. Whatever goes wrong ends it with an ``error_text``."""
+    """The fields of each chunk of a response. Whatever goes wrong ends it with ``error_text``."""
     try:
         if urlsplit(location).scheme not in schemes:
             raise ValueError(f"only these schemes are fetched: {', '.join(schemes)}")

@@ -120,7 +120,7 @@ def star(spikes: int, inner: float, outer: float) -> list:
 
 
 def _all_cells(size: int) -> list[tuple]:
-    """A slanted grid of squares, each cut into four triangles, with one more ring of them around."""
+    """A slanted grid of squares, each cut into four triangles, with one more ring around."""
     cells = []
     for x, y in product(range(-2, 2 * size + 2, 2), repeat=2):
         corners = [(x, y), (x + 2, y), (x + 2, y + 2), (x, y + 2), (x, y)]
@@ -153,7 +153,8 @@ def _flood_fill(cells: set[tuple]) -> list[set[tuple]]:
         part, reached = set(), {waiting.pop()}
         while reached:
             part |= reached
-            reached = set().union(*[along[side] for cell in reached for side in _sides(cell)]) - part
+            beside = [along[side] for cell in reached for side in _sides(cell)]
+            reached = set().union(*beside) - part
         waiting -= part
         parts.append(part)
     return parts

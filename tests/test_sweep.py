@@ -246,7 +246,8 @@ def test_twice_the_spikes_of_overlapping_stars_take_about_twice_the_work(work, o
         # The result is a star too, between the crossings and either all tips or all notches.
         corner, step = (1000 if operation == "union" else 100), math.pi / spikes / 2
         crossing = 2 * 100 * 1000 / (100 + 1000) * math.cos(step)
-        assert outline.ring_areas() == pytest.approx(2 * spikes * corner * crossing * math.sin(step))
+        area = 2 * spikes * corner * crossing * math.sin(step)
+        assert outline.ring_areas() == pytest.approx([area])
         corners = rings_of(*stars).points
         kept = corners[np.isclose(abs(corners), corner)]
         assert max(abs(outline.points - point).min() for point in kept) < 1e-9
