@@ -23,6 +23,8 @@ from tallyward.runtime import (
     sized_lookup,
     spread,
 )
+from tallyward.session import new_work_folder
+from tallyward.sources.folder import Folder
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -114,6 +116,27 @@ def stored_lookup(step: DataFrame) -> DataFrame:
     return sized_lookup(compacted(saved, rows), rows)
 
 
+class WorkTables:
+    """Steps written to the shared folder, which a long job can discard once it has moved on."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, new_work_folder(spark))
+        self._names: dict[DataFrame, str] = {}
+
+    def write(self, step: DataFrame) -> DataFrame:
+        spark, name = step.sparkSession, self._folder.new_subfolder("step")
+        with releasing_shuffles(spark):
+            step.write.parquet(f"{self._folder.path}/{name}")
+        table = spark.read.schema(step.schema).parquet(f"{self._folder.path}/{name}")
+        self._names[table] = name
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`write` has returned."""
+        for table in tables:
+            self._folder.discard_if_own(self._names.pop(table))
+
+
 def with_summary(
     rows: DataFrame, summary: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:

@@ -1,18 +1,33 @@
-"""A hidden Markov model whose recursions run over many sequences at once.
+"""A hidden Markov model whose recursions run over many whole sequences at once.
 
 After Rabiner, "A Tutorial on Hidden Markov Models" (1989). The forward variables are scaled to sum
 to one at every step, and the scales multiply to the exact likelihood.
+
+The sequences are laid end to end and folded into *runs* that advance side by side, so that one long
+sequence is no slower than many short ones. A run starts from a guess, and is then run again from
+where its predecessor really ended until that changes nothing. No sequence is ever cut.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
-from tallyward.llm.arrays import offsets_of, owners_of, ranges, row_sums
+from tallyward.llm.arrays import offsets_of, row_sums
+
+RUN_TOKENS = 512
+# So many runs are in memory at a time. Only one vector is kept of each earlier window.
+WINDOW_RUNS = 1536
+_STEPS_PER_CHECK = 8
+
 
-_FIRST_STICKINESS = 0.95
+@dataclass(frozen=True)
+class _Window:
+    """By step and run: the ``symbols``, and whether each opens or closes its sequence."""
+
+    symbols: np.ndarray
+    opens: np.ndarray
+    closes: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -23,13 +38,6 @@ class Hmm:
     transitions: np.ndarray
     emissions: np.ndarray
 
-    @staticmethod
-    def initial(background: np.ndarray, states: int, seed: int) -> "Hmm":
-        """States that differ at random and tend to last, so that they soon find separate uses."""
-        noise = np.random.default_rng(seed).gamma(2.0, size=(states, len(background)))
-        transitions = (1 - _FIRST_STICKINESS) / states + _FIRST_STICKINESS * np.eye(states)
-        return Hmm(np.full(states, 1 / states), transitions, _normalised(background * noise))
-
     @property
     def count_shape(self) -> tuple[int, int]:
         """Expected counts have a row per state: its starts, its transitions and its emissions."""
@@ -38,61 +46,103 @@ class Hmm:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of each sequence, summed over all paths of states."""
-        places, edges = _by_time(lengths)
-        scales = np.empty(len(symbols))
-        for start, (_, _, scale) in zip(edges, self._forward(symbols[places], edges, np.float64)):
-            scales[places[start : start + len(scale)]] = scale
-        return row_sums(np.log10(scales), lengths)
+        table, entering, scales = self._table(np.float64), self.start, []
+        for window in self._windows(symbols, lengths):
+            emitted, expected, entering = self._forward(window, table, entering)
+            scales.append(np.einsum("tsr,tsr->rt", expected, emitted).ravel())
+        return row_sums(np.log10(np.concatenate(scales)[: len(symbols)]), lengths)
 
     def add_expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, counts: np.ndarray):
         """The E step of Baum-Welch: add what the sequences are expected to use to ``counts``."""
-        states, transitions = len(self.start), self.transitions.astype(np.float32)
-        places, edges = _by_time(lengths)
-        symbols = symbols[places].astype(np.intp)
-        passed = list(self._forward(symbols, edges, np.float32))
-        moves, ahead = np.zeros((states, states)), np.zeros((states, 0), np.float32)
-        for forward, emitted, scale in reversed(passed):
-            backward, going_on = transitions @ ahead, ahead.shape[1]
-            moves += forward[:, :going_on] @ ahead.T
-            forward[:, :going_on] *= backward
-            ahead = emitted / scale
-            ahead[:, :going_on] *= backward
-        posterior = np.hstack([forward for forward, _, _ in passed])
-        counts[:, 0] += posterior[:, : edges[1]].sum(axis=1)
-        counts[:, 1 : 1 + states] += moves * self.transitions
-        for state, uses in enumerate(counts[:, 1 + states :]):
-            uses += np.bincount(symbols, posterior[state], len(uses))
-
-    def reestimated(self, counts: np.ndarray, background: np.ndarray, prior: float) -> "Hmm":
-        """The M step. Each state has also seen ``prior`` symbols of the ``background``."""
-        states = len(self.start)
-        start, moves, emitted = np.split(counts.reshape(self.count_shape), [1, 1 + states], axis=1)
-        return Hmm(
-            _normalised(start[:, 0] + 1),
-            _normalised(moves + 1),
-            _normalised(emitted + prior * background),
-        )
-
-    def _forward(self, symbols: np.ndarray, edges: np.ndarray, dtype: type) -> Iterator[tuple]:
-        """Per step: the scaled forward variables, the emission probabilities and the scales."""
-        expected = self.start[:, None].astype(dtype)
-        onward = self.transitions.T.astype(dtype, "C")
-        by_symbol = self.emissions.T.astype(dtype, "C")
-        for start, stop in pairwise(edges):
-            emitted = by_symbol.take(symbols[start:stop], axis=0).T.copy()
-            forward = emitted * expected[:, : emitted.shape[1]]
-            scale = forward.sum(axis=0)
-            forward /= scale
-            expected = onward @ forward
-            yield forward, emitted, scale
-
-
-def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the symbols by time and then longest sequence first, and where times begin."""
-    longest_first = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    return longest_first[ranges(0, running)] + owners_of(running), offsets_of(running)
-
-
-def _normalised(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=-1, keepdims=True)
+        states, table = len(self.start), self._table(np.float32)
+        windows, enterings = list(self._windows(symbols, lengths)), [self.start]
+        for window in windows[:-1]:
+            enterings.append(self._forward(window, table, enterings[-1])[2])
+        beyond = ones = np.ones(states)
+        for window, entering in zip(reversed(windows), reversed(enterings), strict=True):
+            ahead, forward, _ = self._forward(window, table, entering)
+            leaving = self.transitions @ beyond
+            carried = _carry(ahead[::-1], window.closes[::-1], ones, self.transitions, leaving, -1)
+            backward = carried[-2::-1]
+            forward *= ahead
+            forward /= np.einsum("tsr,tsr->tr", forward, backward)[:, None]
+            ahead *= backward
+            ahead /= ahead.sum(axis=1, keepdims=True)
+
+            posterior, flat = np.multiply(forward, backward, out=backward), window.symbols.ravel()
+            steps, runs = np.nonzero(window.opens)
+            counts[:, 0] += posterior[steps, :, runs].sum(axis=0, dtype=float)
+            for state, uses in enumerate(counts[:, 1 + states :]):
+                uses += np.bincount(flat, posterior[:, state].ravel(), len(uses) + 1)[:-1]
+
+            forward *= ~window.closes[:, None]
+            within = (forward[:-1] @ ahead[1:].transpose(0, 2, 1)).sum(axis=0, dtype=float)
+            between = forward[-1] @ np.vstack([ahead[0].T[1:], beyond])
+            counts[:, 1 : 1 + states] += (within + between) * self.transitions
+            beyond = ahead[0, :, 0].copy()
+
+    def _table(self, dtype: type) -> np.ndarray:
+        """The emissions, with one more symbol that fills up the last run and weighs nothing."""
+        return np.hstack([self.emissions, np.ones((len(self.start), 1))], dtype=dtype).copy("C")
+
+    def _windows(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Window]:
+        is_border = np.zeros(len(symbols) + 1, bool)
+        is_border[offsets_of(lengths)] = True
+        steps = min(RUN_TOKENS, len(symbols))
+        fillers = (symbols, self.emissions.shape[1]), (is_border[:-1], False), (is_border[1:], True)
+        runs = [
+            np.append(values, np.full(-len(values) % steps, filler)).reshape(-1, steps)
+            for values, filler in fillers
+        ]
+        for first in range(0, len(runs[0]), WINDOW_RUNS):
+            yield _Window(*[values[first : first + WINDOW_RUNS].T.copy() for values in runs])
+
+    def _forward(self, window: _Window, table: np.ndarray, entering: np.ndarray) -> tuple:
+        """By step, state and run the emissions and the expected states; and those that follow."""
+        steps, runs = window.symbols.shape
+        emitted = np.empty((steps, len(table), runs), table.dtype)
+        for symbols, column in zip(window.symbols, emitted, strict=True):
+            table.take(symbols, axis=1, out=column, mode="clip")
+        carried = _carry(emitted, window.opens, self.start, self.transitions.T, entering, 1)
+        return emitted, carried[:-1], carried[-1, :, -1].copy()
+
+
+def _carry(
+    emitted: np.ndarray,
+    restarts: np.ndarray,
+    initial: np.ndarray,
+    onward: np.ndarray,
+    entering: np.ndarray,
+    direction: int,
+) -> np.ndarray:
+    """The vector that a scaled recursion carries into each step of each run, and out of the last.
+
+    It is ``initial`` at ``restarts``. Runs follow each other in the ``direction`` 1 or -1, and the
+    first of them gets the vector ``entering``.
+    """
+    (steps, states, runs), dtype = emitted.shape, emitted.dtype
+    initial, onward = initial.astype(dtype)[:, None], onward.astype(dtype, "C")
+    carried = np.empty((steps + 1, states, runs), dtype)
+    carried[0] = initial
+    for step in range(steps):
+        carried[step][:, restarts[step]] = initial
+        joint = carried[step] * emitted[step]
+        np.matmul(onward, np.divide(joint, joint.sum(axis=0), out=joint), out=carried[step + 1])
+
+    stale, rounding = np.arange(runs), 16 * np.finfo(dtype).eps
+    while len(stale):
+        exits = np.column_stack([carried[-1], entering.astype(dtype)])
+        vectors = exits[:, stale - direction]
+        for step in range(steps):
+            vectors[:, restarts[step, stale]] = initial
+            if step % _STEPS_PER_CHECK == 0:
+                differs = (abs(vectors - carried[step][:, stale]) > rounding * vectors).any(axis=0)
+                stale, vectors = stale[differs], vectors[:, differs]
+                if not len(stale):
+                    return carried
+            carried[step][:, stale] = vectors
+            joint = vectors * emitted[step][:, stale]
+            vectors = onward @ (joint / joint.sum(axis=0))
+        carried[-1][:, stale] = vectors
+        stale = stale[(stale + direction >= 0) & (stale + direction < runs)] + direction
+    return carried

@@ -1,55 +1,100 @@
 """Score texts by a hidden Markov language model that is trained on a whole corpus.
 
 The tokens of a text are its words between ASCII white space, with A-Z in lower case, and then one
-end token. Frequent tokens are symbols of the model. All other words share the symbol *rare*, whose
-probability they divide by their counts plus one; an unseen word has a count of zero. The counts of
-all words stay in a table, and only the bounded list of symbols is fetched.
+end token. Every training word has emissions of its own in every state, and each unseen word has the
+probability of one more token. Texts are always read whole, in training too.
+
+The model is kept as the *uses* of each word that are expected in each state. Those of a bounded
+number of frequent words are broadcast. All others stay in a table (see ``word_shards``), from which
+each block of texts gets just its own. Where a word is kept changes no result.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, row_sums
-from tallyward.llm.batches import Batches, broadcast_value, sum_over_partitions, text_chunks
-from tallyward.llm.corpus import keyed_texts, stored
+from tallyward.llm import word_shards
+from tallyward.llm.arrays import GOLDEN, lists_from, mix, offsets_of, row_sums
+from tallyward.llm.batches import Batches, broadcast_value, sorted_groups, text_chunks
+from tallyward.llm.corpus import WorkTables, keyed_texts
 from tallyward.llm.hmm import Hmm
-from tallyward.llm.vocabulary import WORD_CHUNK_BYTES, count_words, frequent_words, written
-from tallyward.llm.words import distinct_words, lower_words, word_frequencies
-from tallyward.operators.skew import salted_lookup
-
-_RARE, _END, _FIRST_WORD = range(3)
-# Training reads a long text as runs of this many tokens, which bounds the backward recursion.
-_RUN_TOKENS = 256
-_BLOCK_TOKENS = 1 << 19
+from tallyward.llm.vocabulary import count_words, frequent_words
+from tallyward.llm.word_shards import pack, parcelled, unpack, unpack_words, word_hashes
+from tallyward.llm.words import distinct_words, lower_words
+from tallyward.operators.reshape import union_by_name
+
+BLOCK_BYTES = 3 << 20
 _TASK_TOKENS = 1 << 24
+_SHARD_WORDS, _SHARD_TOKENS = 1 << 17, 1 << 22
+_FIRST_STICKINESS = 0.95
+_BLOCK = (
+    "block long, doc_ids array<long>, lengths array<long>, symbols binary, word_shards binary,"
+    " requests array<struct<shard:long,words:binary>>"
+)
+
+
+@dataclass(frozen=True)
+class States:
+    """What every task knows of a model. Its ``uses`` are those of the broadcast words."""
+
+    start: np.ndarray
+    transitions: np.ndarray
+    # The tokens that each state is expected to emit.
+    totals: np.ndarray
+    uses: np.ndarray
+    tokens: int
+    distinct_tokens: int
+
+    def hmm(self, more_uses: np.ndarray) -> Hmm:
+        """The model over the broadcast words and some more.
+
+        Each state has also seen its share of one token per word, drawn by the words' frequencies.
+        """
+        uses, prior = np.vstack([self.uses, more_uses]).T, self.distinct_tokens / len(self.start)
+        times, unseen = uses.sum(axis=0), 1 / (self.tokens + self.distinct_tokens + 1)
+        emissions = np.add(uses, times * (prior / max(self.tokens, 1)), order="C", dtype=float)
+        emissions *= ((1 - unseen) / np.maximum(self.totals + prior, unseen))[:, None]
+        emissions[:, times == 0] = unseen
+        return Hmm(self.start, self.transitions, emissions)
+
+    def reestimated(self, counts: np.ndarray) -> "States":
+        """The M step, from the summed :attr:`Hmm.count_shape` counts of the broadcast words."""
+        starts, moves, uses = np.split(counts, [1, 1 + len(self.start)], axis=1)
+        return replace(
+            self,
+            start=(starts[:, 0] + 1) / (starts + 1).sum(),
+            transitions=(moves + 1) / (moves + 1).sum(axis=1, keepdims=True),
+            totals=starts[:, 0] + moves.sum(axis=0),
+            uses=np.float32(uses.T).copy("C"),
+        )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every training ``word`` with its ``times``, and ``words`` are the symbols."""
+    """The broadcast ``words`` with their ``times``, the end token first, and all other words.
+
+    Those have a row per shard in ``vocabulary``, and their expected uses in ``table``.
+    """
 
-    counts: DataFrame
     words: pa.Array
-    symbol_counts: np.ndarray
-    rare_words: int
-    hmm: Hmm
+    times: np.ndarray
+    states: States
+    shards: int
+    vocabulary: DataFrame
+    table: DataFrame
 
     @property
     def train_tokens(self) -> int:
-        return int(self.symbol_counts.sum())
-
-    @property
-    def distinct_tokens(self) -> int:
-        return self.rare_words + int(np.count_nonzero(self.symbol_counts[_END:]))
+        return self.states.tokens
 
 
 def train_language_model(
@@ -59,83 +104,97 @@ def train_language_model(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_symbols: int = 1 << 17,
+    broadcast_words: int = 1 << 17,
+    block_bytes: int = BLOCK_BYTES,
     seed: int = 0,
 ) -> LanguageModel:
-    """Fit the model by ``iterations`` of Baum-Welch, each over every token of ``docs``.
+    """Fit the model by ``iterations`` of Baum-Welch, each over every whole text of ``docs``.
+
+    ``broadcast_words`` and ``block_bytes`` change the cost, and the result only by rounding.
 
     A null or empty text is just an end token. Rows without an id take no part, of rows that share
     an id the greatest text counts, and other columns are not read. Without any rows, the model
     knows no word.
     """
-    spark = docs.sparkSession
-    texts = keyed_texts(docs, id_col, text_col)
-    counts = written(count_words(texts, _tally))
-    frequent = frequent_words(counts, max_symbols).toArrow()
-    frequent = frequent.sort_by([("times", "descending"), ("word", "ascending")])
-    words, times = frequent["word"].combine_chunks(), frequent["times"].to_numpy()
-    all_words, all_times = counts.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
-    symbol_counts = np.append([all_times - times.sum(), texts.count()], times)
-
-    encode = partial(_training_blocks, broadcast_value(spark, words))
-    blocks = stored(texts.mapInArrow(encode, "symbols binary, lengths array<long>"))
-    wanted = max(spark.sparkContext.defaultParallelism, int(symbol_counts.sum()) // _TASK_TOKENS)
-    tasks = min(wanted, blocks.rdd.getNumPartitions())
-    blocks = blocks.coalesce(max(tasks, 1))
-
-    background = (symbol_counts + 1) / (symbol_counts + 1).sum()
-    hmm = Hmm.initial(background, states, seed)
+    if min(states, iterations) < 1:
+        raise ValueError("a model needs at least one state and one iteration")
+    texts, work = keyed_texts(docs, id_col, text_col), WorkTables(docs.sparkSession)
+    model = _first_model(texts, work, states, broadcast_words, seed)
+    blocks, tasks = _blocks(texts, model, work, block_bytes)
+    located = work.write(_located(blocks, model).drop("times"))
     for _ in range(iterations):
-        shipped = broadcast_value(spark, hmm)
-        tally, size = partial(_expected_counts, shipped), math.prod(hmm.count_shape)
-        expected = sum_over_partitions(blocks, tally, size, tasks)
-        shipped.destroy()
-        hmm = hmm.reestimated(expected, background, prior=len(background) / states)
-    return LanguageModel(counts, words, symbol_counts, all_words - len(words), hmm)
+        before, model = model, _reestimated(model, blocks, located, tasks, work)
+        work.discard(before.table)
+    work.discard(blocks, located)
+    return model
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the exact log10 probability of the whole text under the model. ``base_score`` is
     that under an add-one unigram model, and ``n_known`` counts the tokens seen in training.
-    Words that are no symbols are joined to their counts, salted by how many of ``docs`` use them.
 
     A null or empty text is just an end token. Rows without an id take no part, of rows that share
     an id the greatest text counts, other columns are not read, and no rows give no rows.
     """
     spark = docs.sparkSession
-    shipped = broadcast_value(spark, (model.words, model.symbol_counts, model.hmm))
     texts = keyed_texts(docs, id_col, text_col)
-    schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
-    by_symbols = texts.mapInArrow(partial(_score_symbols, shipped), schema)
-
-    rare = texts.mapInArrow(partial(_rare_words, shipped), "doc_id long, word string, uses long")
-    shared = count_words(texts, partial(_shared_rare_words, shipped))
-    seen = salted_lookup(rare, model.counts, ["word"], shared, "times", "doc_id").selectExpr(
-        "doc_id", "uses", "uses * log10(times + 1) AS log_counts"
-    )
-    by_words = seen.groupBy("doc_id").agg(
-        F.sum("uses").alias("rare_known"), F.sum("log_counts").alias("rare_log_counts")
+    blocks, tasks = _blocks(texts, model, WorkTables(spark), block_bytes)
+    return _with_uses(blocks, _located(blocks, model), model, tasks).mapInArrow(
+        partial(_scores, broadcast_value(spark, (model.states, model.times))),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double",
     )
-    rare_mass = math.log10(model.symbol_counts[_RARE] + model.rare_words + 1)
-    all_mass = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    unknown_end = int(model.symbol_counts[_END] == 0)
-    n_rare = F.col("n_tokens") - F.col("n_known") - unknown_end
-    log_counts = F.col("log_counts") + F.col("rare_log_counts")
-    return (
-        by_symbols.join(by_words, "doc_id", "left")
-        .fillna(0)
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-            (log_counts - F.col("n_tokens") * all_mass).alias("base_score"),
-            (F.col("score") + F.col("rare_log_counts") - n_rare * rare_mass).alias("score"),
-        )
+
+
+def first_uses(words: pa.Array, times: np.ndarray, states: int, seed: int) -> np.ndarray:
+    """Each word's count, divided among the states in random shares that depend only on the word."""
+    draws = np.arange(2 * states * seed, 2 * states * (seed + 1), dtype=np.uint64) * GOLDEN
+    uniform = ((mix(word_hashes(words)[:, None] + draws) >> np.uint64(11)) + 0.5) / 2**53
+    shares = np.log(uniform[:, ::2] * uniform[:, 1::2])
+    return np.float32(times[:, None] * shares / shares.sum(axis=1, keepdims=True))
+
+
+def _first_model(
+    texts: DataFrame, work: WorkTables, states: int, broadcast_words: int, seed: int
+) -> LanguageModel:
+    """States that differ at random and tend to last, so that they soon find separate uses."""
+    counts = work.write(count_words(texts, _tally))
+    frequent = frequent_words(counts, broadcast_words)
+    listed = frequent.toArrow().sort_by([("times", "descending"), ("word", "ascending")])
+    words = pa.concat_arrays([pa.array([""]), *listed["word"].cast(pa.string()).chunks])
+    times = np.append(texts.count(), listed["times"].to_numpy())
+    all_words, all_times = counts.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
+    other_words, other_times = all_words - len(listed), all_times - int(times[1:].sum())
+    shards = 1 + max(other_words // _SHARD_WORDS, other_times // _SHARD_TOKENS)
+    others = counts.join(F.broadcast(frequent.select("word")), "word", "anti")
+    vocabulary = work.write(word_shards.shard_vocabulary(others, shards))
+    work.discard(counts)
+
+    def guess(batches: Batches) -> Batches:
+        for shard in sorted_groups(batches, ["shard"]):
+            own = unpack_words(shard["words"]), unpack(shard["times"], np.int64)
+            vectors = pack(first_uses(*own, states, seed))
+            yield pa.record_batch({"shard": shard["shard"], "vectors": vectors})
+
+    tokens = all_times + int(times[0])
+    first = States(
+        start=np.full(states, 1 / states),
+        transitions=(1 - _FIRST_STICKINESS) / states + _FIRST_STICKINESS * np.eye(states),
+        totals=np.full(states, tokens / states),
+        uses=first_uses(words, times, states, seed),
+        tokens=tokens,
+        distinct_tokens=all_words + bool(times[0]),
     )
+    table = work.write(vocabulary.mapInArrow(guess, "shard long, vectors binary"))
+    return LanguageModel(words, times, first, shards, vocabulary, table)
 
 
 def _tally(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -143,70 +202,130 @@ def _tally(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.bincount(codes)
 
 
-def _symbols_of(texts: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    found, counts = lower_words(texts)
-    places = pc.index_in(found, frequent).fill_null(_RARE - _FIRST_WORD).to_numpy()
-    return np.insert(places + _FIRST_WORD, offsets_of(counts)[1:], _END), counts + 1
-
-
-def _training_blocks(frequent: Broadcast, batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, WORD_CHUNK_BYTES):
-        symbols, lengths = _symbols_of(chunk["text"], frequent.value)
-        runs = -(-lengths // _RUN_TOKENS)
-        lengths = np.minimum(np.repeat(lengths, runs) - _RUN_TOKENS * ranges(0, runs), _RUN_TOKENS)
-        offsets = offsets_of(lengths)
-        even_size = len(symbols) // -(-len(symbols) // _BLOCK_TOKENS) + _RUN_TOKENS
-        for block in bounded_slices(lengths, even_size):
-            content = symbols[offsets[block.start] : offsets[block.stop]].astype("<i4").tobytes()
-            frame = zstandard.compress(content, 1)
-            yield pa.record_batch({"symbols": [frame], "lengths": [lengths[block]]})
-
-
-def _expected_counts(hmm: Broadcast, batches: Batches) -> np.ndarray:
-    counts = np.zeros(hmm.value.count_shape)
-    for batch in batches:
-        for frame, lengths in zip(batch["symbols"], batch["lengths"]):
-            symbols = np.frombuffer(zstandard.decompress(frame.as_py()), "<i4")
-            hmm.value.add_expected_counts(symbols, lengths.values.to_numpy(), counts)
-    return counts.ravel()
-
-
-def _score_symbols(model: Broadcast, batches: Batches) -> Batches:
-    frequent, symbol_counts, hmm = model.value
-    own_counts = np.where(np.arange(len(symbol_counts)) == _RARE, 0, symbol_counts)
-    is_known, log_counts = own_counts > 0, np.log10(own_counts + 1)
-    for chunk in text_chunks(batches, 2 * WORD_CHUNK_BYTES):
-        symbols, lengths = _symbols_of(chunk["text"], frequent)
+def _blocks(
+    texts: DataFrame, model: LanguageModel, work: WorkTables, block_bytes: int
+) -> tuple[DataFrame, int]:
+    """The texts as stored blocks of symbols, and the number of tasks that they are worth."""
+    spark = texts.sparkSession
+    encode = partial(_encoded, broadcast_value(spark, model.words), model.shards, block_bytes)
+    blocks = work.write(texts.mapInArrow(encode, _BLOCK))
+    summed = F.expr("coalesce(sum(aggregate(lengths, 0L, (sum, length) -> sum + length)), 0)")
+    count, tokens = blocks.agg(F.count("*"), summed).first()
+    cores = spark.sparkContext.defaultParallelism
+    return blocks, max(min(count, cores * math.ceil(tokens / cores / _TASK_TOKENS)), 1)
+
+
+def _encoded(frequent: Broadcast, shards: int, block_bytes: int, batches: Batches) -> Batches:
+    """A block's symbols are the broadcast words, and then its other words by their shards."""
+    first_block = TaskContext.get().partitionId() * (2**31 - 1)
+    for block, chunk in enumerate(text_chunks(batches, block_bytes), first_block):
+        found, counts = lower_words(chunk["text"])
+        words, codes = distinct_words(found)
+        symbol_of = pc.index_in(words, frequent.value).fill_null(-1).to_numpy().copy()
+        unlisted = np.flatnonzero(symbol_of < 0)
+        others = words.take(unlisted)
+        shard = np.int32(word_hashes(others) % shards)
+        requests, order = parcelled(shard, words=others)
+        symbol_of[unlisted[order]] = len(frequent.value) + np.arange(len(order))
+        symbols = np.insert(symbol_of[codes], offsets_of(counts)[1:], 0)
+        parcels = pa.record_batch(requests).to_struct_array()
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": lengths,
-                "n_known": row_sums(is_known.take(symbols), lengths),
-                "log_counts": row_sums(log_counts.take(symbols), lengths),
-                "score": hmm.log10_likelihoods(symbols, lengths),
+                "block": [block],
+                "doc_ids": [chunk["doc_id"].to_numpy()],
+                "lengths": [counts + 1],
+                "symbols": [zstandard.compress(symbols.tobytes(), 1)],
+                "word_shards": [zstandard.compress(shard[order].tobytes(), 1)],
+                "requests": lists_from(parcels, [len(parcels)]),
             }
         )
 
 
-def _rare_frequencies(texts: pa.Array, frequent: pa.Array) -> tuple:
-    """The different words that are not ``frequent``, and then their :func:`word_frequencies`."""
-    found, counts = lower_words(texts)
-    is_rare = pc.invert(pc.is_in(found, frequent))
-    words, codes = distinct_words(found.filter(is_rare))
-    owners = owners_of(counts)[is_rare.to_numpy(zero_copy_only=False)]
-    return words, *word_frequencies(codes, owners)
+def _located(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    requests = blocks.select("block", F.inline("requests"))
+    return word_shards.locate(model.vocabulary, requests, model.shards)
 
 
-def _shared_rare_words(model: Broadcast, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """How many texts use each rare word. One that a single text in megabytes uses is not hot."""
-    words, _, codes, _ = _rare_frequencies(texts, model.value[0])
-    users = np.bincount(codes)
-    return words.filter(users > 1), users[users > 1]
+def _with_uses(
+    blocks: DataFrame, located: DataFrame, model: LanguageModel, tasks: int
+) -> DataFrame:
+    """Each block, followed by the parcels that bring the uses of its words."""
+    parcels = word_shards.fetch(model.table, located, model.shards, len(model.states.start))
+    both = union_by_name(blocks.drop("requests"), parcels)
+    return word_shards.dealt(both, ["block", "shard"], tasks)
 
 
-def _rare_words(model: Broadcast, batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, WORD_CHUNK_BYTES):
-        words, rows, codes, uses = _rare_frequencies(chunk["text"], model.value[0])
+@dataclass(frozen=True)
+class _Block:
+    """A block in a task. ``shards`` has an entry for each word that is not broadcast."""
+
+    doc_ids: pa.Array
+    lengths: np.ndarray
+    symbols: np.ndarray
+    shards: np.ndarray
+    parcels: pa.RecordBatch
+
+    @staticmethod
+    def each_of(batches: Batches) -> Iterator["_Block"]:
+        for rows in sorted_groups(batches, ["block"]):
+            doc_ids, lengths = (rows[name][0].values for name in ("doc_ids", "lengths"))
+            frames = (rows[name][0].as_py() for name in ("symbols", "word_shards"))
+            numbers = (np.frombuffer(zstandard.decompress(frame), np.int32) for frame in frames)
+            yield _Block(doc_ids, lengths.to_numpy(), *numbers, rows[1:])
+
+    def received(self, column: str, dtype: type, width: int = 1) -> np.ndarray:
+        """A row for each of those words. It is zeros where a shard has no word at all."""
+        values = np.zeros((len(self.shards), width), dtype)
+        answered = np.isin(self.shards, self.parcels["shard"].to_numpy())
+        values[answered] = unpack(self.parcels[column], dtype).reshape(-1, width)
+        return values
+
+
+def _reestimated(
+    model: LanguageModel, blocks: DataFrame, located: DataFrame, tasks: int, work: WorkTables
+) -> LanguageModel:
+    """One iteration. The counts of what is broadcast are summed under negative shard numbers."""
+    shipped, width = broadcast_value(blocks.sparkSession, model.states), len(model.states.start)
+    parcels = _with_uses(blocks, located, model, tasks).mapInArrow(
+        partial(_expected_counts, shipped, model.shards),
+        "shard long, places binary, vectors binary",
+    )
+    table = work.write(word_shards.add_up(parcels, model.shards, width))
+    shipped.destroy()
+    counts = np.zeros((1 + width + len(model.words), width))
+    for shard, packed in table.where("shard < 0").collect():
+        vectors = np.frombuffer(packed, np.float32).reshape(-1, width)
+        counts[~shard :: model.shards][: len(vectors)] = vectors
+    return replace(model, states=model.states.reestimated(counts.T), table=table)
+
+
+def _expected_counts(shipped: Broadcast, shards: int, batches: Batches) -> Batches:
+    states, width = shipped.value, len(shipped.value.start)
+    common = np.zeros((width, 1 + width + len(states.uses)))
+    for block in _Block.each_of(batches):
+        hmm = states.hmm(block.received("vectors", np.float32, width))
+        hmm.add_expected_counts(block.symbols, block.lengths, counts := np.zeros(hmm.count_shape))
+        common += counts[:, : common.shape[1]]
+        places, own = block.received("places", np.int32), np.float32(counts[:, common.shape[1] :].T)
+        yield pa.record_batch(parcelled(block.shards, places=places, vectors=own)[0])
+    used = np.flatnonzero(common.any(axis=0)).astype(np.int32)
+    sums = parcelled(~(used % shards), places=used // shards, vectors=np.float32(common.T[used]))
+    yield pa.record_batch(sums[0])
+
+
+def _scores(shipped: Broadcast, batches: Batches) -> Batches:
+    states, frequent_times = shipped.value
+    all_mass = math.log10(states.tokens + states.distinct_tokens + 1)
+    for block in _Block.each_of(batches):
+        symbols, lengths = block.symbols, block.lengths
+        times = np.append(frequent_times, block.received("times", np.int64))
+        hmm = states.hmm(block.received("vectors", np.float32, len(states.start)))
         yield pa.record_batch(
-            {"doc_id": chunk["doc_id"].take(rows), "word": words.take(codes), "uses": uses}
+            {
+                "doc_id": block.doc_ids,
+                "n_tokens": lengths,
+                "n_known": row_sums((times > 0)[symbols], lengths),
+                "base_score": row_sums(np.log10(times + 1)[symbols], lengths) - lengths * all_mass,
+                "score": hmm.log10_likelihoods(symbols, lengths),
+            }
         )

@@ -5,12 +5,13 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyward.llm import queries
+from tallyward.llm import hmm, language_model, queries
 from tallyward.llm.batches import sum_over_partitions
 from tallyward.llm.hmm import Hmm
-from tallyward.llm.language_model import LanguageModel, score_texts, train_language_model
+from tallyward.llm.language_model import first_uses, score_texts, train_language_model
 from tallyward.llm.statements import UNIGRAM_SCORES_SQL
 from tests.llm.brute_force import words_of
 from tests.llm.samples import (
@@ -21,8 +22,10 @@ from tests.llm.samples import (
     sample_sql,
     sample_texts,
 )
-from tests.support import assert_rows, data_dir, physical_plan
+from tests.support import assert_rows, data_dir
 
+# Expected counts are summed in single precision, and the plain training in double.
+SINGLE_PRECISION = 1e-6
 _DRAW = np.random.default_rng(0).dirichlet
 SMALL = Hmm(_DRAW(np.ones(3)), _DRAW(np.ones(3), 3), _DRAW(np.ones(4), 3))
 SEQUENCES = [[2, 0], [1], [0, 3, 3, 1, 2], [3, 1]]
@@ -38,20 +41,57 @@ def paths_of(sequence: list[int]) -> dict[tuple, float]:
     }
 
 
-def scores_of(texts: dict[int, str], training: dict[int, str], model: LanguageModel) -> list[tuple]:
-    counts = Counter(token for text in training.values() for token in [*words_of(text), b""])
-    symbols = {word.encode(): n for n, word in enumerate(["", *model.words.to_pylist()], start=1)}
-    rare_mass = 1 + sum(times + 1 for token, times in counts.items() if token not in symbols)
-    all_mass, rows = counts.total() + len(counts) + 1, []
+def plain_forward(model: Hmm, sequence: list[int]) -> tuple[list[np.ndarray], float]:
+    state, forwards, score = model.start, [], 0.0
+    for symbol in sequence:
+        joint = state * model.emissions[:, symbol]
+        score += math.log10(joint.sum())
+        forwards.append(joint / joint.sum())
+        state = forwards[-1] @ model.transitions
+    return forwards, score
+
+
+def plain_counts(model: Hmm, sequences: list[list[int]]) -> np.ndarray:
+    """The E step, one whole sequence and one token at a time."""
+    counts, states = np.zeros(model.count_shape), len(model.start)
+    for sequence in sequences:
+        ahead = None
+        for forward, symbol in zip(plain_forward(model, sequence)[0][::-1], sequence[::-1]):
+            backward = np.ones(states) if ahead is None else model.transitions @ ahead
+            evidence = forward @ backward
+            if ahead is not None:
+                counts[:, 1 : 1 + states] += np.outer(forward, ahead) * model.transitions / evidence
+            counts[:, 1 + states + symbol] += forward * backward / evidence
+            ahead = model.emissions[:, symbol] * backward / evidence
+        counts[:, 0] += forward * backward / evidence
+    return counts
+
+
+def scores_of(texts: dict, training: dict, states: int, iterations: int) -> list[tuple]:
+    """The rows of :func:`score_texts`, after plain Baum-Welch with one symbol for every word."""
+    tokens = [[*words_of(text), b""] for text in training.values()]
+    counts = Counter(token for text in tokens for token in text)
+    symbols, times = {token: n for n, token in enumerate(counts)}, np.array([*counts.values()])
+    all_mass, prior = counts.total() + len(counts) + 1, len(counts) / states
+
+    def fitted(starts: np.ndarray, moves: np.ndarray, uses: np.ndarray, totals) -> Hmm:
+        seen = (1 - 1 / all_mass) * (uses + prior * times / times.sum()) / (totals + prior)
+        emissions = np.hstack([seen, np.full((states, 1), 1 / all_mass)])
+        return Hmm(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), emissions)
+
+    uses = first_uses(pa.array(counts, pa.binary()), times, states, seed=0).T
+    moves = 0.05 / states + 0.95 * np.eye(states)
+    model = fitted(np.ones(states), moves, uses, counts.total() / states)
+    for _ in range(iterations):
+        expected = plain_counts(model, [[symbols[token] for token in text] for text in tokens])
+        starts, moves, uses = np.split(expected[:, :-1], [1, 1 + states], axis=1)
+        model = fitted(starts[:, 0] + 1, moves + 1, uses, uses.sum(axis=1, keepdims=True))
+    rows = []
     for doc_id, text in texts.items():
-        tokens, state, score = [*words_of(text), b""], model.hmm.start, 0.0
-        for token in tokens:
-            share = 1 if token in symbols else (counts[token] + 1) / rare_mass
-            joint = state * model.hmm.emissions[:, symbols.get(token, 0)] * share
-            score += math.log10(joint.sum())
-            state = joint / joint.sum() @ model.hmm.transitions
-        base = sum(math.log10((counts[token] + 1) / all_mass) for token in tokens)
-        rows.append((doc_id, len(tokens), sum(token in counts for token in tokens), base, score))
+        own = [*words_of(text), b""]
+        base = sum(math.log10((counts[token] + 1) / all_mass) for token in own)
+        _, score = plain_forward(model, [symbols.get(token, -1) for token in own])
+        rows.append((doc_id, len(own), sum(token in counts for token in own), base, score))
     return rows
 
 
@@ -72,6 +112,21 @@ def test_expected_counts_weigh_all_paths():
     assert found == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize(("run_tokens", "window_runs"), [(512, 1536), (7, 100), (1, 300)])
+@pytest.mark.parametrize("leaving", [0.3, 1e-4], ids=["forgetful", "long memory"])
+def test_long_texts_count_as_in_plain_baum_welch(monkeypatch, run_tokens, window_runs, leaving):
+    monkeypatch.setattr(hmm, "RUN_TOKENS", run_tokens)
+    monkeypatch.setattr(hmm, "WINDOW_RUNS", window_runs)
+    transitions = leaving * SMALL.transitions + (1 - leaving) * np.eye(3)
+    model = Hmm(SMALL.start, transitions, 0.24 + 0.04 * SMALL.emissions)
+    lengths = np.array([3, 5000, 1, 700])
+    sequences = [np.random.default_rng(n).integers(4, size=n).tolist() for n in lengths]
+    model.add_expected_counts(np.concatenate(sequences), lengths, found := np.zeros((3, 8)))
+    assert found == pytest.approx(plain_counts(model, sequences), rel=1e-4)
+    scores = pytest.approx([plain_forward(model, sequence)[1] for sequence in sequences], 1e-12)
+    assert model.log10_likelihoods(np.concatenate(sequences), lengths) == scores
+
+
 def test_vectors_are_summed_over_more_partitions_than_one_task_adds(spark):
     def tally(batches):
         return sum(np.bincount(batch["id"].to_numpy() % 3, minlength=3) for batch in batches)
@@ -79,20 +134,31 @@ def test_vectors_are_summed_over_more_partitions_than_one_task_adds(spark):
     assert sum_over_partitions(spark.range(0, 900, 1, 260), tally, 3, 260).tolist() == [300] * 3
 
 
-def test_scores_are_exact_for_frequent_rare_and_unseen_words(spark):
+@pytest.mark.parametrize(
+    ("broadcast_words", "block_bytes", "shard_words"),
+    [(1 << 17, 1 << 20, 1 << 17), (30, 2000, 100), (0, 1, 300)],
+)
+def test_scores_are_those_of_plain_baum_welch_wherever_words_are_kept(
+    spark, monkeypatch, broadcast_words, block_bytes, shard_words
+):
+    monkeypatch.setattr(language_model, "_SHARD_WORDS", shard_words)
     training, texts = families(1, originals=4), families(2, originals=4)
-    model = train_language_model(documents(spark, training), 3, 2, max_symbols=30)
-    assert 0 < len(model.words) <= 30
-    assert_rows(score_texts(documents(spark, texts), model), scores_of(texts, training, model))
+    model = train_language_model(
+        documents(spark, training), 3, 2, broadcast_words=broadcast_words, block_bytes=block_bytes
+    )
+    assert len(model.words) <= broadcast_words + 1
+    scores = score_texts(documents(spark, texts), model, block_bytes=block_bytes)
+    assert_rows(scores, scores_of(texts, training, 3, 2), SINGLE_PRECISION)
 
 
-def test_long_rare_and_unseen_words_in_every_text_are_salted(spark):
+def test_long_rare_and_unseen_words_may_stand_in_every_text(spark, monkeypatch):
+    # There are more shards than words to put into them.
+    monkeypatch.setattr(language_model, "_SHARD_TOKENS", 1)
     training = {1: f"common common seldom {'long' * 20} {'long' * 20}"}
     texts = {n: f"common seldom unseen {'long' * 20} {n}" for n in range(600)}
     model = train_language_model(documents(spark, training), 2, 1)
     scores = score_texts(documents(spark, texts), model)
-    assert "_lane" in physical_plan(scores)
-    assert_rows(scores, scores_of(texts, training, model))
+    assert_rows(scores, scores_of(texts, training, 2, 1), SINGLE_PRECISION)
 
 
 def test_training_discovers_that_texts_keep_to_a_topic(spark):
@@ -107,13 +173,14 @@ def test_training_discovers_that_texts_keep_to_a_topic(spark):
 
 def test_odd_rows(spark):
     model = train_language_model(odd_documents(spark), 2, 1)
-    assert_rows(score_texts(odd_documents(spark), model), scores_of(ODD_TEXTS, ODD_TEXTS, model))
+    scores = score_texts(odd_documents(spark), model)
+    assert_rows(scores, scores_of(ODD_TEXTS, ODD_TEXTS, 2, 1), SINGLE_PRECISION)
 
 
 def test_no_rows(spark):
     model, texts = train_language_model(documents(spark, {}), 2, 1), {1: "some words", 2: ""}
     assert score_texts(documents(spark, {}), model).count() == 0
-    assert_rows(score_texts(documents(spark, texts), model), scores_of(texts, {}, model))
+    assert_rows(score_texts(documents(spark, texts), model), scores_of(texts, {}, 2, 1))
 
 
 def test_the_sample_corpus_matches_its_sql_and_the_model_beats_the_unigrams(spark):
