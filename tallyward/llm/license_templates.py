@@ -1,7 +1,7 @@
 """The built-in templates of the licence scan: short notices, and the standard headers and grants.
 
 Each is a pair of a licence's SPDX identifier and a wording of it. For the full SPDX list, give the
-scan a table of your own.
+scan a table of your own, such as whole licence texts from ``licenses.read_templates``.
 """
 
 _GNU_GRANT = (
@@ -64,6 +64,8 @@ _CREATIVE_COMMONS = {
 
 # Many open licences reserve all rights before they grant some, so this one yields to any other.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# What a licence file states if it is like no template.
+UNKNOWN = "LicenseRef-Unknown"
 
 TEMPLATES = [
     (RIGHTS_RESERVED, "All rights reserved."),
@@ -95,6 +97,13 @@ TEMPLATES = [
         "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
         "for the specific language governing permissions and limitations under the License.",
     ),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at",
+    ),
+    ("Artistic-1.0", 'The "Artistic License"'),
+    ("Artistic-2.0", "The Artistic License 2.0"),
     ("LicenseRef-BSD", "Use of this source code is governed by a BSD-style license."),
     ("LicenseRef-BSD", "This software may be modified and distributed under the BSD license."),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
@@ -113,6 +122,7 @@ TEMPLATES = [
         "https://mozilla.org/MPL/2.0/.",
     ),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
     (
         "MPL-1.1",
         "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
@@ -150,6 +160,9 @@ TEMPLATES = [
         "the GNU Free Documentation License, Version 1.3 or any later version published by the "
         "Free Software Foundation.",
     ),
+    ("GFDL-1.2", "GNU Free Documentation License, Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License, Version 1.3, 3 November 2008"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *[

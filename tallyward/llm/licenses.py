@@ -2,7 +2,8 @@
 
 Passages that may state a licence are compared with templates by the cosine of sparse TF-IDF vectors
 of words and word pairs. A file that states none inherits from the licence files of the nearest
-directory above it that has any.
+directory above it that has any. A licence file that matches no template states an unknown licence,
+so what lies below it is never taken to be under the licence of some outer directory.
 """
 
 import math
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.names import as_column
 from tallyward.llm.corpus import one_per_id, stored_lookup, stored_narrow, text_of
-from tallyward.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from tallyward.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNKNOWN
 from tallyward.operators.skew import salted_join
 from tallyward.runtime import evaluate_once
 
 # Files put their own licence before those of what they bundle, so the first match this close wins.
 CLOSE_COSINE = 0.85
+# A licence file that is this close as a whole is that licence, whatever its lines mention.
+VERBATIM_COSINE = 0.98
+# Up to so many terms of the templates are fetched, to skip passages that are provably unlike all.
+MAX_FETCHED_TERMS = 20_000
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_.][^/]*)?$"
 _SOURCE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|php|py|rb|rs|scala|sh|ts)$"
@@ -35,6 +40,12 @@ def builtin_templates(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(rows).toDF("license", "text")
 
 
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole licence texts as templates, from files that are named after their licence."""
+    name = F.regexp_replace("_metadata.file_name", r"\.(txt|md)\z", "")
+    return spark.read.text(folder, wholetext=True).select(name, "value").toDF("license", "text")
+
+
 def scan_licenses(
     files: DataFrame,
     templates: DataFrame | None = None,
@@ -50,9 +61,11 @@ def scan_licenses(
     The whole text is searched. Its passages are the text itself in a file named like LICENSE or
     COPYING, and then all its comment blocks, paragraphs and lines. Each matches its nearest
     template from ``min_cosine`` up, ties going to the licence that sorts first.
-    ``licenses`` lists all matches. ``license`` is the first close one, or else the one with the
-    greatest ``cosine``, except that "all rights reserved" yields to any grant. ``origin`` is
-    ``own``, ``inherited`` or ``none``, and ``stated_in`` is the path of the file with the match.
+    ``license`` is the first close match, or else the one with the greatest ``cosine``, except that
+    "all rights reserved" yields to any grant. ``licenses`` lists it with all other close matches,
+    unless the whole file is one template verbatim. A licence file without any match has the licence
+    ``UNKNOWN`` and no cosine; its folder takes that on unless another file there is recognised.
+    ``origin`` is ``own``, ``inherited`` or ``none``, and ``stated_in`` is the stating file's path.
     ``templates`` has ``license`` and ``text``, and also gives the document frequencies, so no
     file's result depends on other trees.
 
@@ -70,10 +83,12 @@ def scan_licenses(
     files = one_per_id(named)
     best = _verdicts(_matches(files, templates, min_cosine))
     folders = "filter(split(path, '/'), step -> step NOT IN ('', '.'))"
+    unmatched = f"true AS yields, 1D AS distance, '{UNKNOWN}' AS license, double(NULL) AS cosine"
+    unknown = F.when(_is_license_file(), F.expr(f"({unmatched}, array('{UNKNOWN}') AS licenses)"))
     listed = stored_narrow(
         files.drop("text")
         .join(best, "doc_id", "left")
-        .withColumn("own", F.col("own").withField("stated_in", F.col("path")))
+        .withColumn("own", F.coalesce("own", unknown).withField("stated_in", F.col("path")))
         .withColumn("folder", F.expr(f"slice({folders}, 1, greatest(size({folders}) - 1, 0))"))
     )
     chosen = F.coalesce("own", "inherited")
@@ -97,7 +112,7 @@ def _is_license_file() -> Column:
 def _passages(files: DataFrame) -> DataFrame:
     """``doc_id``, the number of each of its different passages, and that passage's ``text``.
 
-    ``whole`` marks the passage that is all of a licence file.
+    The ``whole`` of a licence file is the passage with the number 0.
     """
     cut = F.concat(
         F.when(F.col("named"), F.array("text")).otherwise(F.array()),
@@ -109,7 +124,8 @@ def _passages(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("named", _is_license_file())
         .select("doc_id", "named", passages)
-        .selectExpr(*_PASSAGE, "text", "named AND passage = 0 AS whole")
+        .selectExpr("doc_id", "passage + int(named IS NOT TRUE) AS passage", "text")
+        .withColumn("whole", F.col("passage") == 0)
     )
 
 
@@ -194,8 +210,10 @@ def _matches(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataF
 
     postings = stored_lookup(unit_vectors(template_terms, _TEMPLATE, "in_template"))
     # The margin allows for the rounding of cosines.
-    floor, terms = min_cosine - 1e-6, [row.term for row in vocabulary.collect()]
-    passages = _candidates(_passages(files), _cues(wordings, postings, floor), terms, floor)
+    passages, floor = _passages(files), min_cosine - 1e-6
+    if vocabulary.count() <= MAX_FETCHED_TERMS:
+        terms = [row.term for row in vocabulary.collect()]
+        passages = _candidates(passages, _cues(wordings, postings, floor), terms, floor)
     # Passages are costly per byte, and a stated number keeps Spark from merging their partitions.
     partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     passage_terms = _term_frequencies(passages.repartition(partitions, "doc_id"), _PASSAGE)
@@ -213,10 +231,15 @@ def _verdicts(matches: DataFrame) -> DataFrame:
     nearest = F.struct((-F.col("cosine")).alias("distance"), "license", "cosine")
     passages = matches.groupBy("doc_id", "passage").agg(F.min(nearest).alias("match"))
     yields = (F.col("license") == RIGHTS_RESERVED).alias("yields")
-    turn = F.when(F.col("cosine") >= CLOSE_COSINE, F.col("passage")).otherwise(math.inf)
+    is_close = F.col("cosine") >= CLOSE_COSINE
+    turn = F.when(is_close, F.col("passage")).otherwise(math.inf)
     verdict = F.struct(yields, "distance", "license", "cosine")
     chosen = F.min_by(verdict, F.struct(yields, turn, verdict))
-    own = chosen.withField("licenses", F.sort_array(F.collect_set("license"))).alias("own")
+    is_verbatim = F.bool_or((F.col("passage") == 0) & (F.col("cosine") >= VERBATIM_COSINE))
+    close = F.collect_set(F.when(is_close, F.col("license")))
+    others = F.when(is_verbatim, F.array()).otherwise(close)
+    listed = F.sort_array(F.array_union(others, F.array(chosen["license"])))
+    own = chosen.withField("licenses", listed).alias("own")
     return passages.select("doc_id", "passage", "match.*").groupBy("doc_id").agg(own)
 
 

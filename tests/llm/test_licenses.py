@@ -6,10 +6,13 @@ import re
 import textwrap
 from collections import Counter
 
-from tallyward.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from tallyward.llm.licenses import scan_licenses
+import pytest
+
+from tallyward.llm import licenses
+from tallyward.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNKNOWN
+from tallyward.llm.licenses import builtin_templates, read_templates, scan_licenses
 from tests.llm.samples import with_clashing_columns
-from tests.support import assert_rows, table
+from tests.support import assert_rows, table, write_files
 
 FILES = "doc_id bigint, repo string, path string, text string"
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
@@ -96,8 +99,80 @@ def test_a_line_matches_just_as_a_licence_file_of_that_line_does(spark):
     ]
     files = [(n, None, ("LICENSE", "f")[n % 2], lines[n // 2]) for n in range(2 * len(lines))]
     found = scan_licenses(table(spark, FILES, *files)).orderBy("doc_id")
-    licenses = [row.license for row in found.collect()]
-    assert licenses[::2] == licenses[1::2] and None in licenses and "MIT" in licenses
+    names = [row.license or UNKNOWN for row in found.collect()]
+    assert names[::2] == names[1::2] and UNKNOWN in names and "MIT" in names
+
+
+def plain_terms(text: str) -> Counter:
+    words = re.findall(r"[a-z]+|\d+(?:\.\d+)*", text.lower())
+    return Counter([*words, *zip(words, words[1:])])
+
+
+def plain_scan(files: dict[str, str]) -> list[tuple]:
+    """Every passage against every template, and every file against every folder above it."""
+    spread = Counter(term for _, text in TEMPLATES for term in plain_terms(text))
+
+    def vector(text: str) -> dict:
+        weights = {
+            term: (1 + math.log(times)) * (1 + math.log((1 + len(TEMPLATES)) / (1 + spread[term])))
+            for term, times in plain_terms(text).items()
+        }
+        norm = math.hypot(*weights.values())
+        return {term: weight / norm for term, weight in weights.items()}
+
+    templates, stated = [(name, vector(text)) for name, text in TEMPLATES], {}
+    for path, text in files.items():
+        whole = [text] * path.endswith("LICENSE")
+        blocks = re.findall(r"(?m)(?:^#.*\n?)+", text) + re.split(r"\n[^a-zA-Z\d\n]*\n", text)
+        nearest = [
+            min((-round(sum(w * other.get(t, 0) for t, w in own.items()), 9), name)
+                for name, other in templates)
+            for own in map(vector, [*whole, *blocks, *text.split("\n")])
+        ]
+        ranked = [
+            (name == RIGHTS_RESERVED, place if distance <= -0.85 else math.inf, distance, name)
+            for place, (distance, name) in enumerate(nearest)
+            if distance <= -0.7
+        ]
+        if ranked or whole:
+            name = min(ranked)[-1] if ranked else UNKNOWN
+            is_verbatim = whole and nearest[0][0] <= -0.98
+            close = [other for distance, other in nearest if distance <= -0.85 and not is_verbatim]
+            stated[path] = name, path, sorted({name, *close})
+    rows = []
+    for path in files:
+        steps = path.split("/")
+        above = ["/".join([*steps[:depth], "LICENSE"]) for depth in reversed(range(len(steps)))]
+        found = [stated[source] for source in (path, *above) if source in stated]
+        rows.append((path, *(found[0] if found else (None, None, []))))
+    return rows
+
+
+@pytest.mark.parametrize("fetched_terms", [licenses.MAX_FETCHED_TERMS, 0])
+def test_a_whole_scan_equals_a_plain_one(spark, monkeypatch, fetched_terms):
+    monkeypatch.setattr(licenses, "MAX_FETCHED_TERMS", fetched_terms)
+    generator, files = random.Random(2), {}
+    for number in range(150):
+        parts = ["int main() { return 0; }"] * (number % 2)
+        for _, wording in generator.sample(TEMPLATES, generator.choice([0, 0, 1, 2])):
+            loss, mark = generator.choice([0, 0.1, 0.3]), generator.choice(["", "# "])
+            worn = " ".join(word for word in wording.split() if generator.random() > loss)
+            parts.append("\n".join(mark + line for line in textwrap.wrap(worn, 70)))
+        folders = generator.choices("abc", k=generator.randint(1, 3))
+        name = generator.choice(["LICENSE", f"{number}.c", f"{number}.h", f"{number}.md"])
+        files["/".join([*folders, name])] = generator.choice(["\n", "\n\n"]).join(parts)
+    rows = [(number, "r", *file) for number, file in enumerate(files.items())]
+    found = scan_licenses(table(spark, FILES, *rows))
+    assert_rows(found.select("path", "license", "stated_in", "licenses"), plain_scan(files))
+
+
+def test_a_verbatim_licence_overrules_those_that_its_lines_mention(spark, tmp_path):
+    clauses = "\n".join(f"Clause {n} binds party {n} for {n} years." for n in range(40))
+    terms = f"{clauses}\nEarlier editions said:\n{MIT}\n"
+    own = read_templates(spark, write_files(tmp_path, House=terms))
+    files = table(spark, FILES, (1, "r", "LICENSE", terms))
+    found = scan_licenses(files, builtin_templates(spark).union(own))
+    assert_rows(found.select("license", "licenses"), [("House", ["House"])])
 
 
 def test_files_inherit_from_the_nearest_licence_file_above(spark):
@@ -109,7 +184,9 @@ def test_files_inherit_from_the_nearest_licence_file_above(spark):
         ("r", "src/deep/er/b.py"): ("check_license(user)", "MIT", "inherited", "LICENSE"),
         ("r", "lib/Copying.txt"): (APACHE, "Apache-2.0", "own", "lib/Copying.txt"),
         ("r", "./lib//x/c.py"): ("", "Apache-2.0", "inherited", "lib/Copying.txt"),
-        ("r", "lib/x/LICENSE"): ("ask us", "Apache-2.0", "inherited", "lib/Copying.txt"),
+        ("r", "lib/y/LICENSE"): ("Proprietary and confidential.", UNKNOWN, "own", "lib/y/LICENSE"),
+        ("r", "lib/y/z/a.c"): ("int a;", UNKNOWN, "inherited", "lib/y/LICENSE"),
+        ("r", "lib/COPYRIGHT"): ("See the other file.", UNKNOWN, "own", "lib/COPYRIGHT"),
         ("r", "library/d.py"): (None, "MIT", "inherited", "LICENSE"),
         ("other", "lib/e.py"): ("She lost her driving licence.", None, "none", None),
     }
