@@ -3,7 +3,8 @@
 The insult and threat transducers each guess one word of a clause as its *match*. The negation and
 reported-speech transducers weigh a match by the scope that it lies in, and the target transducer
 weighs the clause by whether it names anyone. So "you idiot" outweighs "you are no idiot" and
-"she called him an idiot", and "kill the process" matches nothing.
+"she called him an idiot". A threat is aimed at the reader, or at someone else with a stated intent,
+so neither "kill the process" nor "we beat them" is one.
 """
 
 from collections import Counter
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyward.llm.arrays import offsets_of, row_sums, string_bytes, strings_from
+from tallyward.llm.arrays import offsets_of, ranges, row_sums, string_bytes, strings_from
 from tallyward.llm.transducers import ONE, Arc, Recognizer, Transducer, Weight, factor
 from tallyward.llm.words import runs_of
 
@@ -24,12 +25,14 @@ class Token(IntEnum):
     INSULT = 1
     THREAT = 2
     TARGET = 3
-    NEGATION = 4
-    REPORT = 5
-    QUOTE = 6
-    COMMA = 7
-    CLAUSE_END = 8
-    LINE_END = 9
+    ADDRESSEE = 4
+    INTENT = 5
+    NEGATION = 6
+    REPORT = 7
+    QUOTE = 8
+    COMMA = 9
+    CLAUSE_END = 10
+    LINE_END = 11
 
 
 # The English words of each class. Insults of any language are also learned from labels.
@@ -37,8 +40,9 @@ CUE_WORDS = {
     Token.INSULT: "asshole bastard bitch cretin dumb dumbass fool fools idiot idiots imbecile jerk"
     " loser losers moron morons pathetic scum scumbag stupid vermin",
     Token.THREAT: "beat choke destroy hurt kill murder punch shoot slap stab strangle torture",
-    Token.TARGET: "he he's her him she she's them they they're u you you're your yourself"
-    " yourselves",
+    Token.TARGET: "he he's her him she she's them they they're",
+    Token.ADDRESSEE: "u you you're your yourself yourselves",
+    Token.INTENT: "going gonna i'd i'll let's must shall should wanna want we'd we'll will would",
     Token.NEGATION: "ain't aren't can't cannot didn't doesn't don't hardly isn't never no nobody"
     " not wasn't weren't won't wouldn't",
     Token.REPORT: "according alleged called claimed claims quoted reported said says shouted told"
@@ -47,14 +51,22 @@ CUE_WORDS = {
 }
 _MARKS = {'"': Token.QUOTE, ",": Token.COMMA, "\n": Token.LINE_END}
 _MARKS |= dict.fromkeys(".!?;", Token.CLAUSE_END)
-# Typographic marks and spaces, and the plain ones that they stand for.
-_PLAIN_FORMS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[–—，]": ",", "[\u00A0\u3000¡¿]": " "}
-
-# A negation reaches over so many words, and a threat finds its object within as many.
+# Typographic marks, and the plain ones that they stand for.
+_PLAIN_FORMS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[–—，]": ","}
+# Beyond ASCII, invisible characters vanish, and emoji and all other signs part words like a space.
+_INVISIBLE = r"[\p{Cf}\x{FE00}-\x{FE0F}]"
+_SIGN = r"[^\p{L}\p{Mn}\p{Mc}\p{N}\x00-\x7F]"
+# The code points of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, the kana
+# and Han. Their words are unknown, so each run of up to so many characters counts as one.
+_UNSPACED = [0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000]
+_UNSPACED_CHARACTERS = 3
+
+# A negation or an intent reaches over so many words, and a threat finds its object within as many.
 SCOPE_WORDS = 4
 _MATCH, _ACCEPT = "match", "accept"
-_SEEKING, _MATCHED = "seeking", "matched"
+_SEEKING, _AIMING, _MATCHED = "seeking", "aiming", "matched"
 _ENDS = (Token.CLAUSE_END, Token.LINE_END)
+_PERSONS = (Token.TARGET, Token.ADDRESSEE)
 
 
 def _insult(state: str, token: Token) -> Iterator[Arc]:
@@ -63,15 +75,21 @@ def _insult(state: str, token: Token) -> Iterator[Arc]:
         yield _MATCHED, _MATCH, factor("insult")
 
 
-def _threat(state: str | int, token: Token) -> Iterator[Arc]:
-    if state in (_SEEKING, _MATCHED):
-        yield state, _ACCEPT if state == _MATCHED and token in _ENDS else token, ONE
-        if state == _SEEKING and token == Token.THREAT:
-            yield SCOPE_WORDS - 1, _MATCH, factor("threat")
-    elif token == Token.TARGET:
-        yield _MATCHED, token, ONE
-    elif state > 1 and token < Token.QUOTE:
-        yield state - 1, token, ONE
+def _threat(state: tuple[str, int, bool], token: Token) -> Iterator[Arc]:
+    """``words_left`` is the reach of the last intent while seeking, and then that of the threat."""
+    phase, words_left, intended = state
+    is_word = token < Token.QUOTE
+    if phase == _SEEKING:
+        reach = SCOPE_WORDS if token == Token.INTENT else max(words_left - 1, 0) * is_word
+        yield (_SEEKING, reach, False), token, ONE
+        if token == Token.THREAT:
+            yield (_AIMING, SCOPE_WORDS - 1, words_left > 0), _MATCH, factor("threat")
+    elif phase == _MATCHED:
+        yield state, _ACCEPT if token in _ENDS else token, ONE
+    elif token == Token.ADDRESSEE or (token == Token.TARGET and intended):
+        yield (_MATCHED, 0, False), token, ONE
+    elif words_left > 1 and is_word and token != Token.TARGET:
+        yield (_AIMING, words_left - 1, intended), token, ONE
 
 
 def _negation(words_left: int, symbol: Token | str) -> Iterator[Arc]:
@@ -90,11 +108,11 @@ def _reported_speech(state: tuple[bool, bool], symbol: Token | str) -> Iterator[
 
 def _target(named: bool, symbol: Token | str) -> Iterator[Arc]:
     weight = factor("untargeted", symbol == _ACCEPT and not named)
-    yield symbol not in _ENDS and (named or symbol == Token.TARGET), symbol, weight
+    yield symbol not in _ENDS and (named or symbol in _PERSONS), symbol, weight
 
 
 def clause_grammar() -> Recognizer:
-    matches = Transducer((_SEEKING,), _insult) | Transducer((_SEEKING,), _threat)
+    matches = Transducer((_SEEKING,), _insult) | Transducer(((_SEEKING, 0, False),), _threat)
     scoped = matches @ Transducer((0,), _negation) @ Transducer(((False, False),), _reported_speech)
     return Recognizer(scoped @ Transducer((False,), _target), list(Token), _ACCEPT)
 
@@ -103,21 +121,54 @@ class Words:
     """The words of some texts in lower case: runs of letters, digits and inner apostrophes."""
 
     def __init__(self, texts: pa.Array):
-        texts = pc.utf8_lower(texts)
-        typeset = pc.match_substring_regex(texts, "|".join(_PLAIN_FORMS))
-        if len(plain := texts.filter(typeset)):
-            for marks, form in _PLAIN_FORMS.items():
-                plain = pc.replace_substring_regex(plain, marks, form)
-            texts = pc.replace_with_mask(texts, typeset, plain)
-        self.data, self.text_lengths = data, text_lengths = string_bytes(texts)
+        self.data, self.text_lengths = data, text_lengths = string_bytes(_plain(texts))
         inside = (data - np.uint8(0x61) < 26) | (data - np.uint8(0x30) < 10) | (data >= 0x80)
         flanked = np.append(np.roll(inside, 1) & np.roll(inside, -1), False)
         flanked[offsets_of(text_lengths)] = flanked[offsets_of(text_lengths) - 1] = False
         inside |= (data == ord("'")) & flanked[:-1]
+        unspaced = _unspaced_characters(data)
+        inside[unspaced[:, None] + np.arange(3)] = False
         self.starts, lengths, self.per_text = runs_of(inside, text_lengths)
+        if len(unspaced):
+            offsets = offsets_of(text_lengths)
+            spans = np.hstack([[self.starts, lengths], *_short_runs(unspaced, offsets)])
+            self.starts, lengths = spans[:, np.argsort(spans[0], kind="stable")]
+            self.per_text = np.diff(np.searchsorted(self.starts, offsets))
+            inside = ranges(self.starts, lengths)
         self.words = strings_from(data[inside], lengths)
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    """Valid texts in lower case, in which all that is not ASCII is a letter or a digit."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array(text.decode(errors="replace") for text in texts.cast("binary").to_pylist())
+    texts = pc.utf8_lower(texts)
+    typeset = pc.match_substring_regex(texts, f"{_INVISIBLE}|{_SIGN}")
+    if len(plain := texts.filter(typeset)):
+        for marks, form in (_PLAIN_FORMS | {_INVISIBLE: "", _SIGN: " "}).items():
+            plain = pc.replace_substring_regex(plain, marks, form)
+        texts = pc.replace_with_mask(texts, typeset, plain)
+    return texts
+
+
+def _unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Where the characters of ``_UNSPACED`` start, all of which have three bytes."""
+    starts = np.flatnonzero(data >> 4 == 0xE)
+    bits = data[starts[:, None] + np.arange(3)] & np.array([0x0F, 0x3F, 0x3F])
+    return starts[np.searchsorted(_UNSPACED, bits @ [1 << 12, 1 << 6, 1], "right") % 2 == 1]
+
+
+def _short_runs(characters: np.ndarray, text_offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """The starts and lengths of all short runs of three-byte characters within one text."""
+    text = np.searchsorted(text_offsets, characters, "right")
+    for more in range(min(_UNSPACED_CHARACTERS, len(characters))):
+        first, last = slice(len(characters) - more), slice(more, None)
+        is_run = (characters[last] - characters[first] == 3 * more) & (text[last] == text[first])
+        yield np.stack([characters[first][is_run], np.full(is_run.sum(), 3 * more + 3)])
+
+
 class ClauseMatcher:
     """Finds the abusive clauses of whole texts, knowing some ``insults`` beyond the usual ones."""
 
@@ -140,7 +191,8 @@ class ClauseMatcher:
             own = slice(words_at[text], words_at[text + 1])
             tokens = self._mark_classes[found.data[bytes_at[text] : bytes_at[text + 1]]]
             is_token, starts = tokens > 0, found.starts[own] - bytes_at[text]
-            tokens[starts], is_token[starts] = classes[own], True
+            is_token[starts] = True
+            np.maximum.at(tokens, starts, classes[own])
             matches[text] = self._grammar.accepted(_telling(tokens[is_token]))
         return matches
 

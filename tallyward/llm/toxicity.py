@@ -68,7 +68,7 @@ def score_toxicity(
 
     A null or empty text has no match and gets the lowest score. Every row is answered, repeated or
     not and whatever its other columns hold. Columns with the names of the two outputs are replaced,
-    and no rows give no rows.
+    and no rows give no rows. Bytes that are not valid UTF-8 part words like a space.
     """
     shipped = broadcast_value(docs.sparkSession, model)
 

@@ -1,13 +1,14 @@
 """The abusive sentences here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tallyward.llm import queries
-from tallyward.llm.abuse_grammar import ClauseMatcher
+from tallyward.llm.abuse_grammar import SCOPE_WORDS, ClauseMatcher
 from tallyward.llm.toxicity import DEFAULT_WEIGHTS, ToxicityModel, score_toxicity, train_toxicity
 from tallyward.llm.transducers import Recognizer, Transducer, factor
 from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose
@@ -40,6 +41,12 @@ def test_composition_feeds_outputs_onward_and_multiplies_weights():
         ("I'd never hurt you but you are a stupid moron", ["insult", "insult", "negated threat"]),
         ("He said he would not hurt them", ["negated reported threat"]),
         ("An oxymoron for you", []),
+        ("Kill them with SIGTERM when they hang", []),
+        ("We beat them three to one", []),
+        ("We are going to beat them", ["threat"]),
+        ("you stupid🙂 idiot❤\N{VARIATION SELECTOR-16}", ["insult", "insult"]),
+        ("you id\N{ZERO WIDTH SPACE}iot", ["insult"]),
+        ("you\N{NO-BREAK SPACE}idioté", []),
     ],
 )
 def test_clauses_are_matched_in_their_context(text, matches):
@@ -47,6 +54,62 @@ def test_clauses_are_matched_in_their_context(text, matches):
     assert sorted(" ".join(sorted(w)) for w, n in found.items() for _ in range(n)) == matches
 
 
+def plain_matches(words: list[str]) -> Counter:
+    """The matches of a text with one word of each class, by looking around each hostile word."""
+
+    def since(place: int, *stops: str) -> list[str]:
+        return words[max([0, *(n + 1 for n in range(place) if words[n] in stops)]) : place]
+
+    def until(place: int, *stops: str) -> list[str]:
+        ends = [n for n in range(place, len(words)) if words[n] in stops]
+        return words[place + 1 : min(ends, default=len(words))]
+
+    found, marks = Counter(), ('"', ",", ".", "\n")
+    for place, word in enumerate(words):
+        objects = [w for w in until(place, *marks)[: SCOPE_WORDS - 1] if w in ("you", "him")]
+        intended = "will" in since(place, *marks)[-SCOPE_WORDS:]
+        if word == "idiot" or (word == "kill" and objects and (objects[0] == "you" or intended)):
+            clause = since(place, ".", "\n")
+            applies = {
+                "insult" if word == "idiot" else "threat": True,
+                "negated": "not" in since(place, ",", ".", "\n")[-SCOPE_WORDS:],
+                "reported": "said" in clause or since(place, "\n").count('"') % 2,
+                "untargeted": not {"you", "him"} & {*clause, *until(place, ".", "\n")},
+            }
+            found[frozenset(name for name, holds in applies.items() if holds)] += 1
+    return found
+
+
+def test_the_composed_transducers_equal_a_plain_scorer_on_random_texts():
+    generator = random.Random(4)
+    choices = [*"a a a a idiot kill kill him you will not said , .".split(), '"', "\n"]
+    texts = [generator.choices(choices + ["a"] * (n % 30), k=30) for n in range(3000)]
+    found = ClauseMatcher().matches(pa.array(map(" ".join, texts)))
+    expected = list(map(plain_matches, texts))
+    assert [found.get(n, Counter()) for n in range(len(texts))] == expected
+    assert len(sum(expected, Counter())) == 12
+
+
+def test_insults_are_learned_in_a_script_without_spaces(spark):
+    generator, insults = random.Random(0), ("笨蛋", "白痴")
+
+    def sentence() -> str:
+        return "".join(generator.choices(["我们", "今天", "白天", "鸡蛋", "很好", "笨重", "痴迷"], k=6))
+
+    clean = [f"{sentence()}。{sentence()}" for _ in range(300)]
+    toxic = [f"{sentence()}{insults[n % 2]}{sentence()}" for n in range(150)]
+    model = trained_on(spark, toxic[:100], clean[:200])
+    scored = score_toxicity(documents(spark, enumerate(toxic[100:] + clean[200:])), model)
+    assert_rows(scored.where("toxicity >= 0.5").select("doc_id"), [(n,) for n in range(50)])
+
+
+def test_bytes_that_are_no_text_hide_nothing(spark):
+    broken = spark.sql("SELECT 1L AS doc_id, 'you' || string(X'FFE4') || 'idiot' AS text")
+    model = train_toxicity(broken, table(spark, LABELS, (1, 1)))
+    scored = score_toxicity(broken, model).selectExpr("abusive_matches", "octet_length(text)")
+    assert_rows(scored, [(1, 10)])
+
+
 def test_without_training_only_direct_abuse_is_toxic(spark):
     texts = ["I'll kill you", "You idiot", "Stupid bug", "He said you idiot", "You are no fool", ""]
     rows = score_toxicity(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
