@@ -40,13 +40,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the 50-byte strings that a document with a smaller id has too, and update ``n_chars``.
 
-    A document of which a cut leaves only white space goes.
+    A document of which a cut leaves only white space goes. A column ``n_chars`` that does not hold
+    whole numbers is no count of characters, and passes through like any other.
     """
     rows = _enclosed(docs).withColumns({"is_null": F.isnull("text"), "text": text_of("text")})
     cut = cut_spans(rows, repeated_spans(rows.select("doc_id", "text"), min_bytes=50))
     changed = F.array_size("spans") > 0
     cut = cut.where(~changed | F.col("text").rlike(r"\S"))
-    if "n_chars" in docs.columns:
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
         n_chars = F.when(changed, F.char_length("text")).otherwise(F.col("others.n_chars"))
         cut = cut.withColumn("others", F.col("others").withField("n_chars", n_chars))
     return _restored(cut.withColumn("text", F.when(~F.col("is_null"), F.col("text"))), docs)

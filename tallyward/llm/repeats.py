@@ -31,7 +31,7 @@ from tallyward.llm.arrays import (
     strings_from,
 )
 from tallyward.llm.batches import Batches, text_chunks
-from tallyward.llm.corpus import keyed_texts, stored
+from tallyward.llm.corpus import enclosed, keyed_texts, stored, text_of
 from tallyward.llm.suffix_arrays import (
     MIN_WINDOW,
     LevelFamily,
@@ -147,15 +147,17 @@ def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
 
     ``text`` is replaced by ``n_bytes``, ``spans`` (the maximal removed runs), ``kept`` (the
     remaining bytes) and a new ``text``, which also leaves out what remains of any character that a
-    cut has split.
+    cut has split. Input columns with those names are replaced, and all others pass through,
+    whatever their names. A null text is an empty one.
     """
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    others = texts.drop("text").schema
+    others = enclosed(texts, but=("text", "n_bytes", "spans", "kept"))
+    rows = texts.select("doc_id", others, text_of("text").alias("text"))
     added = "n_bytes long, starts array<long>, ends array<long>, kept binary, mended string"
-    schema = StructType([*others, *StructType.fromDDL(added)])
-    joined = texts.join(listed, "doc_id", "left").select(*others.names, "text", "spans")
+    schema = StructType([rows.schema["others"], *StructType.fromDDL(added)]).toNullable()
+    joined = rows.join(listed, "doc_id", "left").select("others", "text", "spans")
     return joined.mapInArrow(_cut, schema).selectExpr(
-        *others.names,
+        "others.*",
         "n_bytes",
         "zip_with(starts, ends, (a, b) -> named_struct('start', a, 'end', b)) AS spans",
         "kept",
@@ -355,7 +357,7 @@ def _cut(batches: Batches) -> Batches:
         local = starts - np.repeat(offsets_of(lengths)[:-1], counts)
         yield pa.record_batch(
             {
-                **{name: chunk[name] for name in chunk.column_names[:-2]},
+                "others": chunk["others"],
                 "n_bytes": lengths,
                 "starts": lists_from(local, counts),
                 "ends": lists_from(local + sizes, counts),

@@ -15,7 +15,7 @@ SYLLABLES = ["ka", "lo", "mi", "ne", "tu", "ré", "sch", "öz", "ing", "Da", "vo
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "size word times score count frame spans ids length piece offset sequence_id component_id "
-    "toxicity others vector id region part own folder license _times _lane a.b"
+    "toxicity others vector id region part own folder license _times _lane a.b n_chars n_bytes kept"
 ).split()
 
 AWKWARD_TEXTS = [

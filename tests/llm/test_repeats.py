@@ -14,8 +14,17 @@ from tallyward.llm.arrays import string_bytes
 from tallyward.llm.repeats import Sharding, SuffixIndex, cut_spans, remove_repeats
 from tallyward.llm.suffix_arrays import LevelFamily, Sampler, Suffixes, Window, covered_spans
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, documents, families, odd_documents, prose, sample_texts
-from tests.support import assert_rows, data_dir
+from tests.llm.samples import (
+    CLASHING_NAMES,
+    ODD_TEXTS,
+    documents,
+    families,
+    odd_documents,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+)
+from tests.support import assert_rows, data_dir, table
 
 TINY = Sharding(shard_suffixes=400, batch_suffixes=50, fan_out=3, waves=2)
 
@@ -117,3 +126,11 @@ def test_the_sample_corpus(spark):
     ]
     found = queries.repeated_passages(spark, data_dir("sf0.01"))
     assert_rows(found, [(*row[:4], row[4].hexdigest()) for row in expected])
+
+
+def test_cutting_spans_replaces_its_own_columns_and_keeps_all_others(spark):
+    texts = with_clashing_columns(documents(spark, {1: "abcdef", 2: None}))
+    cut = cut_spans(texts, table(spark, "doc_id bigint, start bigint, end bigint", (1, 1, 3)))
+    assert sorted(cut.columns) == sorted(texts.columns)
+    extras = ["extra"] * (len(CLASHING_NAMES) - 3)
+    assert_rows(cut.drop("spans"), [(1, *extras, 6, b"adef", "adef"), (2, *extras, 0, b"", "")])
