@@ -68,18 +68,30 @@ def jaccard_classes(
     if words < 1:
         raise ValueError("a shingle has at least one word")
     texts = keyed_texts(docs, id_col, text_col)
+    found = jaccard_links(texts, words, threshold, count_links, sketch_bits, slice_shingles)
+    classes = label_documents(*found)
+    return classes if count_links else classes.drop("n_links")
+
+
+def jaccard_links(
+    texts: DataFrame,
+    words: int,
+    threshold: float,
+    count_links: bool = False,
+    sketch_bits: int = 22,
+    slice_shingles: int = SLICE_SHINGLES,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The join of keyed ``texts``: their descriptions, their sets, and forests of their links."""
     join = _Join(words, Bounds(similarity_threshold(threshold)), 1 << sketch_bits)
     described = stored(texts.mapInArrow(join.describe, f"{SET_SCHEMA}, spare long"))
     counts = sum_over_partitions(texts, join.tally, join.counters, described.rdd.getNumPartitions())
-    join = replace(join, rarity=docs.sparkSession.sparkContext.broadcast(_rarity_levels(counts)))
+    join = replace(join, rarity=texts.sparkSession.sparkContext.broadcast(_rarity_levels(counts)))
 
     sets = stored_narrow(distinct_sets(described))
     candidates = with_texts(texts, _possibly_linked(texts, sets, join))
     members = stored_narrow(_group_members(candidates, join))
     groups = GroupJudge(candidates, join.judge, slice_shingles)
-    if count_links:
-        return label_documents(described, sets, groups.all_links(members))
-    return label_documents(described, sets, groups.connecting_links(members)).drop("n_links")
+    return described, sets, (groups.all_links if count_links else groups.connecting_links)(members)
 
 
 def _rarity_levels(counts: np.ndarray) -> np.ndarray:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.names import ColumnOrName, as_column
 from tallyward.llm.arrays import GOLDEN, list_values, lists_from, mix, offsets_of, ranges, row_sums
 from tallyward.llm.batches import Batches, decompress_texts, text_chunks, text_slices
-from tallyward.llm.corpus import keyed_texts, stored_narrow, text_of
+from tallyward.llm.corpus import keyed_texts, stored, stored_and_measured, stored_narrow, text_of
+from tallyward.llm.jaccard import jaccard_links
 from tallyward.llm.linking import (
     SET_SCHEMA,
     SLICE_SHINGLES,
@@ -30,10 +31,11 @@ from tallyward.llm.linking import (
 )
 from tallyward.llm.words import shingle_hashes, sorted_sets
 from tallyward.operators.skew import salted_join
-from tallyward.runtime import releasing_shuffles
+from tallyward.runtime import compacted, releasing_shuffles, sized_lookup
 
 # So many shingles stay in the processor's cache while all permutations pass over them.
 _BLOCK_SHINGLES = 1 << 15
+_TASK_SHINGLES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,7 @@ def near_duplicate_classes(
     threshold: float = 0.8,
     *,
     band_rows: int = 6,
+    pairwise_sets: int = 48,
     id_col: str = "doc_id",
     text_col: str = "text",
     slice_shingles: int = SLICE_SHINGLES,
@@ -106,7 +109,11 @@ def near_duplicate_classes(
     Signatures are cut into bands of ``band_rows`` values, and documents that agree in a band are
     candidates. A candidate pair is linked if the Jaccard similarity of its shingle sets reaches the
     ``threshold``, so no link is false. With the defaults, a pair at 0.8 is missed once in 600
-    times, and one at 0.9 once in eight million. No bucket is capped.
+    times, and one at 0.9 once in eight million.
+
+    No bucket is capped. One of up to ``pairwise_sets`` different sets is verified pair by pair.
+    Pages that share a template crowd into far larger ones without being alike. The sets in those
+    are verified together by the exact join of ``jaccard``, which never lists their pairs.
 
     A null or blank text is linked with nothing. Rows without an id take no part, of rows that share
     an id the greatest text counts, other columns are not read, and no rows give no rows.
@@ -125,16 +132,36 @@ def near_duplicate_classes(
     )
     with releasing_shuffles(docs.sparkSession):
         met = salted_join(entries, buckets.where("entries > 1"), ["band"], "entries", "doc_id")
-    members = stored_narrow(
-        met.groupBy("leader", "doc_id", "size", "copies").agg(F.collect_list("band").alias("bands"))
+    is_crowded = (F.col("entries") > pairwise_sets).alias("is_crowded")
+    members, found = stored_and_measured(
+        met.groupBy("leader", "doc_id", "size", "copies", is_crowded).agg(
+            F.collect_list("band").alias("bands")
+        ),
+        rows=F.count("*"),
+        crowded=F.count_if("is_crowded"),
     )
-    candidates = with_texts(texts, members.select("doc_id", "copies").distinct())
-    groups = GroupJudge(candidates, verify, slice_shingles)
-    forests = groups.connecting_links(members.drop("copies"))
+    members = compacted(members, found["rows"])
+    few = members.where("NOT is_crowded").drop("is_crowded")
+    candidates = with_texts(texts, few.select("doc_id", "copies").distinct())
+    forests = GroupJudge(candidates, verify, slice_shingles).all_links(few.drop("copies"))
+    if found["crowded"]:
+        crowd = _gathered_texts(texts, members.where("is_crowded"))
+        *_, more = jaccard_links(crowd, family.words, threshold, slice_shingles=slice_shingles)
+        forests = forests.union(more)
     narrow = described.drop("bands")
     return label_documents(narrow, distinct_sets(narrow), forests).drop("n_links")
 
 
+def _gathered_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The stored texts of some ``members``, in as many partitions as their sizes are worth."""
+    ids, found = stored_and_measured(
+        members.select("doc_id", "size").distinct(), rows=F.count("*"), shingles=F.sum("size")
+    )
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    chosen = texts.join(sized_lookup(ids, found["rows"]), "doc_id", "semi")
+    return stored(chosen.repartition(max(cores, found["shingles"] // _TASK_SHINGLES)))
+
+
 def _describe(family: MinHash, band_rows: int, batches: Batches) -> Batches:
     bands = family.permutations // band_rows
     places = np.arange(bands * band_rows, dtype=np.uint64) << np.uint64(32)

@@ -3,6 +3,8 @@ import random
 import numpy as np
 import pytest
 
+from tallyward.llm import linking
+from tallyward.llm.arrays import GOLDEN, mix
 from tallyward.llm.minhash import MinHash, likeness, near_duplicate_classes
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, edited, families, odd_documents, prose
@@ -21,6 +23,13 @@ def test_a_signature_does_not_depend_on_its_neighbours_in_the_batch():
         assert (MinHash().signatures(own[::-1], np.array([len(own)]))[0] == row).all()
 
 
+def test_a_signature_is_the_plain_minimum_under_each_permutation():
+    shingles = np.random.default_rng(1).integers(0, 2**63, 50).astype(np.uint64)
+    draws = mix(np.arange(16, dtype=np.uint64) * GOLDEN + np.uint64(1)).tolist()
+    minima = [min(((d >> 32 | 1) * x + d) % 2**32 for x in shingles.tolist()) for d in draws]
+    assert MinHash(permutations=16).signatures(shingles, np.array([50])).tolist() == [minima]
+
+
 def test_likeness_estimates_jaccard_similarity_without_bias(spark):
     generator, family = random.Random(0), MinHash()
     pairs = [(text := prose(generator, 300), edited(generator, text, n)) for n in range(100)]
@@ -41,11 +50,29 @@ def test_fingerprints_of_odd_rows(spark):
     assert documents(spark, {}).select(MinHash().fingerprint("text")).count() == 0
 
 
-@pytest.mark.parametrize("slice_shingles", [400_000, 1500])
-def test_verified_classes_are_those_of_all_pairs(spark, slice_shingles):
+@pytest.mark.parametrize("limits", [{}, {"slice_shingles": 1500}, {"pairwise_sets": 3}], ids=str)
+def test_verified_classes_are_those_of_all_pairs(spark, limits):
     texts = families(7)
-    found = near_duplicate_classes(documents(spark, texts), slice_shingles=slice_shingles)
-    assert_rows(found, classes_of(texts))
+    assert_rows(near_duplicate_classes(documents(spark, texts), **limits), classes_of(texts))
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    template, pages = " ".join(f"shared{n}" for n in range(200)), 4000
+    bodies = [" ".join(f"w{twins}x{k}" for k in range(40)) for twins in range(pages // 2)]
+    texts = {n: f"{template} {bodies[n // 2]} {n}" for n in range(pages)}
+    pairs, judge_tiles = spark.sparkContext.accumulator(0), linking._judge_tiles
+
+    def counting(judge, batches):
+        def counted(tile, forest):
+            pairs.add(len(tile) ** 2)
+            judge(tile, forest)
+
+        return judge_tiles(counted, batches)
+
+    monkeypatch.setattr(linking, "_judge_tiles", counting)
+    found = near_duplicate_classes(documents(spark, texts)).select("doc_id", "component_id")
+    assert_rows(found, [(n, n - n % 2) for n in range(pages)])
+    assert 0 < pairs.value < 20 * pages
 
 
 def test_classes_of_odd_rows(spark):
