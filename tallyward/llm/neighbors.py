@@ -5,6 +5,7 @@ as its vectors need, so a much-repeated vector fills several. A query first sear
 its own region. What it finds there rules out whole regions, and branches in all other shards.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -55,15 +56,14 @@ def build_index(
     Only the router is fitted on a sample: vectors with ``sample_values`` components in all, drawn
     by a hash of their ids. That also bounds the number of regions.
 
-    Vectors that are null, zero, or hold a null or non-finite component take no part, nor do those
-    of another length than the most common one (the greater, in a tie). Rows without an id take no
-    part, of rows that share an id the greatest vector counts, and other columns are not read. The
-    index of no rows answers nothing.
+    Vectors that are null, zero, or hold a null or non-finite component take no part. Those shorter
+    than the longest are filled up with zeros, and so are queries. Rows without an id take no part,
+    of rows that share an id the greatest vector counts, and other columns are not read. The index
+    of no rows answers nothing.
     """
     rows = _usable(vectors, id_col, vector_col)
-    lengths = rows.groupBy(F.array_size("vector").alias("dimension")).count()
-    dimension, count = lengths.orderBy(F.desc("count"), F.desc("dimension")).first() or (1, 0)
-    rows = rows.where(F.array_size("vector") == dimension)
+    longest = F.coalesce(F.max(F.array_size("vector")), F.lit(1))
+    dimension, count = rows.agg(longest, F.count("*")).first()
 
     wanted = max(sample_values // dimension, 1)
     drawn = F.broadcast(rows.select("id").orderBy(F.xxhash64("id")).limit(wanted))
@@ -107,11 +107,13 @@ def nearest_neighbors(
     A ``relaxation`` of one gives the exact answer. A greater one skips a branch already when that
     many times its least possible distance is too far, which is quicker and may miss neighbours.
     Scores are always exact, in double precision, and ties go to the smaller id. A task takes a
-    shard and about ``block_queries`` at most. Odd rows are treated as by :func:`build_index`.
+    shard and about ``block_queries`` at most. Odd rows are treated as by :func:`build_index`,
+    after a query has lost the components that no indexed vector has.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and the relaxation are at least one")
-    asking = _usable(queries, id_col, vector_col).where(F.array_size("vector") == index.dimension)
+    fitted = F.slice(as_column(vector_col), 1, index.dimension).alias("vector")
+    asking = _usable(queries.select(as_column(id_col).alias("id"), fitted), "id", "vector")
     search = partial(_search, index, k + exclude_self, relaxation, block_queries)
     placed = asking.withColumn("region", _home_region(index.router, index.dimension))
     at_home = stored_narrow(_in_own_part(placed, index.regions))
@@ -136,6 +138,31 @@ def nearest_neighbors(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def tuned_relaxation(
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    min_recall: float = 0.97,
+    factors: Sequence[float] = (4.0, 2.5, 1.5),
+    sample_queries: int = 256,
+    *,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> tuple[float, float]:
+    """The greatest of the ``factors`` that reaches ``min_recall``, or else one; and its recall.
+
+    How much a factor loses depends on the vectors, and most where they have few real dimensions. It
+    is measured against exact search, for up to ``sample_queries`` drawn by a hash of their ids.
+    """
+    drawn = _usable(queries, id_col, vector_col).orderBy(F.xxhash64("id")).limit(sample_queries)
+    search = partial(nearest_neighbors, index, stored(drawn), k, id_col="id", vector_col="vector")
+    exact = stored_narrow(search(1.0))
+    for factor in sorted(factors, reverse=True):
+        if (reached := recall(search(factor), exact)) >= min_recall:
+            return factor, reached
+    return 1.0, 1.0
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``; one if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
@@ -155,7 +182,10 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
-    return list_values(vectors)[0].reshape(-1, dimension)
+    values, lengths = list_values(vectors)
+    matrix = np.zeros((len(lengths), dimension))
+    matrix[np.arange(dimension) < lengths[:, None]] = values
+    return matrix
 
 
 def _home_region(router: Broadcast, dimension: int) -> Column:

@@ -13,7 +13,7 @@ from tallyward.llm.bpe import build_codec
 from tallyward.llm.corpus import read_corpus, stored, with_summary
 from tallyward.llm.jaccard import jaccard_classes
 from tallyward.llm.language_model import score_texts, train_language_model
-from tallyward.llm.neighbors import build_index, nearest_neighbors
+from tallyward.llm.neighbors import build_index, nearest_neighbors, tuned_relaxation
 from tallyward.llm.packing import pack_pieces, tokenized_pieces
 from tallyward.llm.repeats import remove_repeats
 from tallyward.llm.token_counts import count_tokens
@@ -26,7 +26,6 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
-SEARCH_RELAXATION = 4.0
 TOXIC_FROM = 0.5
 
 URL_RULES = (
@@ -44,10 +43,16 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 vectors with the largest inner product, for every twentieth embedding."""
+    """The 20 vectors with the largest inner product, for every twentieth embedding.
+
+    The search is relaxed as far as a sample of the queries allows, whose recall is reported too.
+    """
     vectors = read_corpus(spark, data_dir, "embeddings")
-    queries = vectors.where("vec_id % 20 = 0")
-    return nearest_neighbors(build_index(vectors), queries, 20, SEARCH_RELAXATION)
+    index, queries = build_index(vectors), vectors.where("vec_id % 20 = 0")
+    relaxation, sample_recall = tuned_relaxation(index, queries, 20)
+    return nearest_neighbors(index, queries, 20, relaxation).withColumns(
+        {"relaxation": F.lit(relaxation), "sample_recall": F.lit(sample_recall)}
+    )
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
@@ -69,8 +74,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classes of documents whose word triples are 90 percent the same, with their links."""
-    return jaccard_classes(read_corpus(spark, data_dir), words=3, threshold=0.9)
+    """The classes of documents whose word triples are 90 percent the same."""
+    return jaccard_classes(read_corpus(spark, data_dir), words=3, threshold=0.9, count_links=False)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

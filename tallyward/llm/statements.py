@@ -6,7 +6,7 @@ _WORDS = r"""
         '[^\x20\x09-\x0D]+') AS words
     FROM documents"""
 
-JACCARD_COMPONENTS_SQL = f"""
+JACCARD_LINKS_SQL = f"""
 WITH RECURSIVE texts AS ({_WORDS}),
 sets AS MATERIALIZED (
     SELECT doc_id, list_distinct([
@@ -29,6 +29,8 @@ SELECT doc_id, len(shingles) AS n_shingles,
     (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets"""
 
+JACCARD_COMPONENTS_SQL = f"SELECT * EXCLUDE n_links FROM ({JACCARD_LINKS_SQL})"
+
 # DuckDB has no CRC-32, so the ids that are held out come as the parameter $held_out.
 UNIGRAM_SCORES_SQL = f"""
 WITH texts AS ({_WORDS}),

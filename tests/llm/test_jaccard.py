@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tallyward.llm import queries, skip_index
 from tallyward.llm.jaccard import jaccard_classes
 from tallyward.llm.linking import Forest, GroupJudge
-from tallyward.llm.statements import JACCARD_COMPONENTS_SQL
+from tallyward.llm.statements import JACCARD_COMPONENTS_SQL, JACCARD_LINKS_SQL
 from tests.llm import brute_force
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -109,3 +109,8 @@ def test_no_rows(spark):
 def test_the_sample_corpus_matches_its_sql(spark):
     found = queries.jaccard_components(spark, data_dir("sf0.01"))
     assert_rows(found, sample_sql(JACCARD_COMPONENTS_SQL))
+
+
+def test_the_links_of_the_sample_corpus_match_their_sql(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    assert_rows(jaccard_classes(docs, words=3, threshold=0.9), sample_sql(JACCARD_LINKS_SQL))

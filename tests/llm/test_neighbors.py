@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyward.llm import queries
@@ -58,11 +60,13 @@ def test_a_greater_factor_visits_fewer_leaves():
 
 def test_odd_rows(spark):
     usable = {1: [1.0, 0.0], 2: [-1.0, 0.0], 3: [2.0, 5.0], 2**62 + 1: [1.0, 0.0]}
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
+    usable |= {20: [1.0] * 3, 21: [4.0]}
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     repeated = [(1, [1.0, 0.0]), (3, [1.0, 9.0]), (None, [1.0, 1.0])]
     rows = table(spark, VECTORS, *usable.items(), *enumerate(unusable, start=10), *repeated)
     rows = with_clashing_columns(rows)
-    assert_rows(nearest_neighbors(build_index(rows), rows, 20), all_pairs(usable, list(usable), 20))
+    filled = {vec_id: [*vector, 0.0, 0.0][:3] for vec_id, vector in usable.items()}
+    assert_rows(nearest_neighbors(build_index(rows), rows, 20), all_pairs(filled, list(filled), 20))
 
 
 def test_no_rows(spark):
@@ -76,3 +80,19 @@ def test_recall_on_the_sample_embeddings(spark):
     exact = table(spark, schema, *sample_sql(EXACT_NEIGHBORS_SQL, "sf0.1"))
     found = queries.embedding_neighbors(spark, data_dir("sf0.1"))
     assert found.count() == exact.count() and recall(found, exact) >= 0.95
+
+
+@pytest.mark.parametrize(("rank", "norm_spread"), [(8, 0), (16, 0), (16, 0.5), (64, 0.5)])
+def test_recall_holds_whatever_the_real_dimension(spark, tmp_path, rank, norm_spread):
+    generator, count = np.random.default_rng(rank), 20_000
+    points = generator.normal(size=(count, rank)) @ generator.normal(size=(rank, 64))
+    points = unit_vectors(points)[0] * generator.lognormal(sigma=norm_spread, size=(count, 1))
+    embeddings = pa.table({"vec_id": np.arange(count), "embedding": list(points)})
+    pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+    found = queries.embedding_neighbors(spark, str(tmp_path)).toPandas()
+    scores = points[::20] @ points.T
+    scores[np.arange(count // 20), np.arange(0, count, 20)] = -np.inf
+    needed = np.partition(scores, -20, axis=1)[:, -20]
+    hits = (found["score"] >= needed[found["query_id"] // 20] - 1e-12).sum()
+    assert len(found) == count and hits / count >= 0.95
+    assert hits / count == pytest.approx(found["sample_recall"][0], abs=0.02)
