@@ -18,7 +18,7 @@ from tallyward.llm.arrays import offsets_of, row_sums
 RUN_TOKENS = 512
 # So many runs are in memory at a time. Only one vector is kept of each earlier window.
 WINDOW_RUNS = 1536
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 16
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,8 @@ class _Window:
     symbols: np.ndarray
     opens: np.ndarray
     closes: np.ndarray
+    # After this step, the last run only holds fillers.
+    last_step: int
 
 
 @dataclass(frozen=True)
@@ -60,53 +62,75 @@ class Hmm:
             enterings.append(self._forward(window, table, enterings[-1])[2])
         beyond = ones = np.ones(states)
         for window, entering in zip(reversed(windows), reversed(enterings), strict=True):
-            ahead, forward, _ = self._forward(window, table, entering)
-            leaving = self.transitions @ beyond
-            carried = _carry(ahead[::-1], window.closes[::-1], ones, self.transitions, leaving, -1)
-            backward = carried[-2::-1]
-            forward *= ahead
-            forward /= np.einsum("tsr,tsr->tr", forward, backward)[:, None]
-            ahead *= backward
-            ahead /= ahead.sum(axis=1, keepdims=True)
-
-            posterior, flat = np.multiply(forward, backward, out=backward), window.symbols.ravel()
-            steps, runs = np.nonzero(window.opens)
+            emitted, expected, _ = self._forward(window, table, entering)
+            leaving, closes = self.transitions @ beyond, window.closes
+            carried = _carry(emitted[::-1], closes[::-1], ones, self.transitions, leaving, -1)
+            moves, beyond = _combine(expected, emitted, carried[-2::-1], closes, beyond)
+            posterior, (steps, runs) = expected, np.nonzero(window.opens)
             counts[:, 0] += posterior[steps, :, runs].sum(axis=0, dtype=float)
+            counts[:, 1 : 1 + states] += moves * self.transitions
+            posterior[window.last_step + 1 :, :, -1] = 0
+            flat, shares = window.symbols.ravel(), np.empty(window.symbols.shape)
             for state, uses in enumerate(counts[:, 1 + states :]):
-                uses += np.bincount(flat, posterior[:, state].ravel(), len(uses) + 1)[:-1]
-
-            forward *= ~window.closes[:, None]
-            within = (forward[:-1] @ ahead[1:].transpose(0, 2, 1)).sum(axis=0, dtype=float)
-            between = forward[-1] @ np.vstack([ahead[0].T[1:], beyond])
-            counts[:, 1 : 1 + states] += (within + between) * self.transitions
-            beyond = ahead[0, :, 0].copy()
+                shares[:] = posterior[:, state]
+                uses += np.bincount(flat, shares.ravel(), len(uses))
 
     def _table(self, dtype: type) -> np.ndarray:
-        """The emissions, with one more symbol that fills up the last run and weighs nothing."""
-        return np.hstack([self.emissions, np.ones((len(self.start), 1))], dtype=dtype).copy("C")
+        """The emissions by symbol, so that those of a token lie side by side in memory."""
+        return np.ascontiguousarray(self.emissions.T, dtype)
 
     def _windows(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Window]:
         is_border = np.zeros(len(symbols) + 1, bool)
         is_border[offsets_of(lengths)] = True
         steps = min(RUN_TOKENS, len(symbols))
-        fillers = (symbols, self.emissions.shape[1]), (is_border[:-1], False), (is_border[1:], True)
+        fillers = (symbols, symbols[-1]), (is_border[:-1], False), (is_border[1:], True)
         runs = [
             np.append(values, np.full(-len(values) % steps, filler)).reshape(-1, steps)
             for values, filler in fillers
         ]
         for first in range(0, len(runs[0]), WINDOW_RUNS):
-            yield _Window(*[values[first : first + WINDOW_RUNS].T.copy() for values in runs])
+            by_step = [values[first : first + WINDOW_RUNS].T.copy() for values in runs]
+            end = min(len(symbols), (first + WINDOW_RUNS) * steps)
+            yield _Window(*by_step, last_step=(end - 1) % steps)
 
     def _forward(self, window: _Window, table: np.ndarray, entering: np.ndarray) -> tuple:
         """By step, state and run the emissions and the expected states; and those that follow."""
         steps, runs = window.symbols.shape
-        emitted = np.empty((steps, len(table), runs), table.dtype)
-        for symbols, column in zip(window.symbols, emitted, strict=True):
-            table.take(symbols, axis=1, out=column, mode="clip")
+        emitted = np.empty((steps, len(self.start), runs), table.dtype)
+        for step, symbols in enumerate(window.symbols):
+            emitted[step] = table.take(symbols, axis=0).T
         carried = _carry(emitted, window.opens, self.start, self.transitions.T, entering, 1)
         return emitted, carried[:-1], carried[-1, :, -1].copy()
 
 
+def _combine(
+    expected: np.ndarray,
+    emitted: np.ndarray,
+    backward: np.ndarray,
+    closes: np.ndarray,
+    beyond: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Turn the ``expected`` states into posteriors, a step at a time so as to stay in the cache.
+
+    Returns the expected moves over their probabilities, and ``beyond`` for the window before.
+    """
+
+    def ahead_of(step: int) -> np.ndarray:
+        joint = emitted[step] * backward[step]
+        return np.multiply(joint, 1 / joint.sum(axis=0), out=joint)
+
+    moves, ahead = np.zeros((len(beyond),) * 2), np.column_stack([ahead_of(0)[:, 1:], beyond])
+    for step in reversed(range(len(emitted))):
+        forward = expected[step] * emitted[step]
+        posterior = np.multiply(forward, backward[step], out=expected[step])
+        scale = 1 / posterior.sum(axis=0)
+        posterior *= scale
+        forward *= scale * ~closes[step]
+        moves += forward @ ahead.T
+        ahead = ahead_of(step)
+    return moves, ahead[:, 0]
+
+
 def _carry(
     emitted: np.ndarray,
     restarts: np.ndarray,
@@ -123,26 +147,37 @@ def _carry(
     (steps, states, runs), dtype = emitted.shape, emitted.dtype
     initial, onward = initial.astype(dtype)[:, None], onward.astype(dtype, "C")
     carried = np.empty((steps + 1, states, runs), dtype)
-    carried[0] = initial
-    for step in range(steps):
-        carried[step][:, restarts[step]] = initial
-        joint = carried[step] * emitted[step]
-        np.matmul(onward, np.divide(joint, joint.sum(axis=0), out=joint), out=carried[step + 1])
+    ones, rounding = np.ones(states, dtype), 16 * np.finfo(dtype).eps
+
+    def advance(vectors: np.ndarray, emissions: np.ndarray, restarts: np.ndarray) -> np.ndarray:
+        """Fill in ``vectors`` after their first step."""
+        for step, emission in enumerate(emissions):
+            if len(restarting := restarts[step].nonzero()[0]):
+                vectors[step][:, restarting] = initial
+            joint = vectors[step] * emission
+            joint *= 1 / (ones @ joint)
+            np.matmul(onward, joint, out=vectors[step + 1])
+        return vectors
 
-    stale, rounding = np.arange(runs), 16 * np.finfo(dtype).eps
+    carried[0] = initial
+    advance(carried, emitted, restarts)
+    stale = np.arange(runs)
     while len(stale):
         exits = np.column_stack([carried[-1], entering.astype(dtype)])
-        vectors = exits[:, stale - direction]
-        for step in range(steps):
-            vectors[:, restarts[step, stale]] = initial
-            if step % _STEPS_PER_CHECK == 0:
-                differs = (abs(vectors - carried[step][:, stale]) > rounding * vectors).any(axis=0)
-                stale, vectors = stale[differs], vectors[:, differs]
-                if not len(stale):
-                    return carried
-            carried[step][:, stale] = vectors
-            joint = vectors * emitted[step][:, stale]
-            vectors = onward @ (joint / joint.sum(axis=0))
-        carried[-1][:, stale] = vectors
+        carried[0][:, stale] = exits[:, stale - direction]
+        for first in range(0, steps, _STEPS_PER_CHECK):
+            last = min(first + _STEPS_PER_CHECK, steps)
+            before = carried[last].take(stale, axis=1)
+            span = carried[first : last + 1], emitted[first:last], restarts[first:last]
+            # Picking many runs out costs more than running the settled ones along.
+            if len(stale) > runs / 4:
+                advance(*span)
+            else:
+                span[0][..., stale] = advance(*(values.take(stale, axis=-1) for values in span))
+            if last < steps:
+                carried[last][:, restarts[last]] = initial
+            change = abs(carried[last].take(stale, axis=1) - before)
+            if not len(stale := stale[(change > rounding * before).any(axis=0)]):
+                return carried
         stale = stale[(stale + direction >= 0) & (stale + direction < runs)] + direction
     return carried

@@ -16,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
@@ -27,13 +26,13 @@ from tallyward.llm.arrays import GOLDEN, lists_from, mix, offsets_of, row_sums
 from tallyward.llm.batches import Batches, broadcast_value, sorted_groups, text_chunks
 from tallyward.llm.corpus import WorkTables, keyed_texts
 from tallyward.llm.hmm import Hmm
-from tallyward.llm.vocabulary import count_words, frequent_words
+from tallyward.llm.vocabulary import WORD_CHUNK_BYTES, frequent_words
 from tallyward.llm.word_shards import pack, parcelled, unpack, unpack_words, word_hashes
 from tallyward.llm.words import distinct_words, lower_words
 from tallyward.operators.reshape import union_by_name
 
 BLOCK_BYTES = 3 << 20
-_TASK_TOKENS = 1 << 24
+_TASK_TOKENS = 1 << 23
 _SHARD_WORDS, _SHARD_TOKENS = 1 << 17, 1 << 22
 _FIRST_STICKINESS = 0.95
 _BLOCK = (
@@ -55,16 +54,18 @@ class States:
     distinct_tokens: int
 
     def hmm(self, more_uses: np.ndarray) -> Hmm:
-        """The model over the broadcast words and some more.
+        """The model over the broadcast words and some more, in the precision of those.
 
         Each state has also seen its share of one token per word, drawn by the words' frequencies.
         """
-        uses, prior = np.vstack([self.uses, more_uses]).T, self.distinct_tokens / len(self.start)
-        times, unseen = uses.sum(axis=0), 1 / (self.tokens + self.distinct_tokens + 1)
-        emissions = np.add(uses, times * (prior / max(self.tokens, 1)), order="C", dtype=float)
-        emissions *= ((1 - unseen) / np.maximum(self.totals + prior, unseen))[:, None]
-        emissions[:, times == 0] = unseen
-        return Hmm(self.start, self.transitions, emissions)
+        uses, prior = np.vstack([self.uses, more_uses]), self.distinct_tokens / len(self.start)
+        times = uses @ np.ones(len(self.start), uses.dtype)
+        unseen = 1 / (self.tokens + self.distinct_tokens + 1)
+        smoothing = np.eye(len(self.start)) + prior / max(self.tokens, 1)
+        weights = smoothing * (1 - unseen) / np.maximum(self.totals + prior, unseen)
+        emissions = uses @ weights.astype(uses.dtype)
+        emissions[times == 0] = unseen
+        return Hmm(self.start, self.transitions, emissions.T)
 
     def reestimated(self, counts: np.ndarray) -> "States":
         """The M step, from the summed :attr:`Hmm.count_shape` counts of the broadcast words."""
@@ -166,7 +167,8 @@ def _first_model(
     texts: DataFrame, work: WorkTables, states: int, broadcast_words: int, seed: int
 ) -> LanguageModel:
     """States that differ at random and tend to last, so that they soon find separate uses."""
-    counts = work.write(count_words(texts, _tally))
+    tasks = max(texts.rdd.getNumPartitions(), 1)
+    counts = work.write(word_shards.summed_counts(texts.select("text"), tasks, _tally))
     frequent = frequent_words(counts, broadcast_words)
     listed = frequent.toArrow().sort_by([("times", "descending"), ("word", "ascending")])
     words = pa.concat_arrays([pa.array([""]), *listed["word"].cast(pa.string()).chunks])
@@ -197,9 +199,10 @@ def _first_model(
     return LanguageModel(words, times, first, shards, vocabulary, table)
 
 
-def _tally(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    words, codes = distinct_words(lower_words(texts)[0])
-    return words, np.bincount(codes)
+def _tally(batches: Batches) -> word_shards.Counts:
+    for chunk in text_chunks(batches, WORD_CHUNK_BYTES):
+        words, codes = distinct_words(lower_words(chunk["text"])[0])
+        yield words, np.bincount(codes)
 
 
 def _blocks(
@@ -217,16 +220,15 @@ def _blocks(
 
 def _encoded(frequent: Broadcast, shards: int, block_bytes: int, batches: Batches) -> Batches:
     """A block's symbols are the broadcast words, and then its other words by their shards."""
-    first_block = TaskContext.get().partitionId() * (2**31 - 1)
+    listed, first_block = len(frequent.value), TaskContext.get().partitionId() * (2**31 - 1)
     for block, chunk in enumerate(text_chunks(batches, block_bytes), first_block):
         found, counts = lower_words(chunk["text"])
-        words, codes = distinct_words(found)
-        symbol_of = pc.index_in(words, frequent.value).fill_null(-1).to_numpy().copy()
-        unlisted = np.flatnonzero(symbol_of < 0)
-        others = words.take(unlisted)
+        words, codes = distinct_words(pa.concat_arrays([frequent.value, found]))
+        others, codes = words[listed:], codes[listed:]
         shard = np.int32(word_hashes(others) % shards)
         requests, order = parcelled(shard, words=others)
-        symbol_of[unlisted[order]] = len(frequent.value) + np.arange(len(order))
+        symbol_of = np.arange(len(words), dtype=np.int32)
+        symbol_of[listed + order] = np.arange(listed, len(words))
         symbols = np.insert(symbol_of[codes], offsets_of(counts)[1:], 0)
         parcels = pa.record_batch(requests).to_struct_array()
         yield pa.record_batch(
@@ -319,7 +321,7 @@ def _scores(shipped: Broadcast, batches: Batches) -> Batches:
     for block in _Block.each_of(batches):
         symbols, lengths = block.symbols, block.lengths
         times = np.append(frequent_times, block.received("times", np.int64))
-        hmm = states.hmm(block.received("vectors", np.float32, len(states.start)))
+        hmm = states.hmm(block.received("vectors", np.float32, len(states.start)).astype(float))
         yield pa.record_batch(
             {
                 "doc_id": block.doc_ids,

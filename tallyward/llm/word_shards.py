@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import hash_spans, lists_from, run_starts, string_bytes, strings_from
 from tallyward.llm.batches import Batches
+from tallyward.llm.words import distinct_words
 from tallyward.operators.reshape import union_by_name
 
 # It stands between the words of a parcel, so no word may hold it.
 _GAP = b" "
+_VOCABULARY = "shard long, words binary, times binary"
+
+Counts = Iterator[tuple[pa.Array, np.ndarray]]
 
 
 def pack(values: np.ndarray | pa.Array, sizes: np.ndarray | None = None) -> pa.Array:
@@ -59,22 +63,40 @@ def parcelled(shard: np.ndarray, **columns: np.ndarray | pa.Array) -> tuple[dict
     return {"shard": shard[order[starts]].astype(np.int64), **packed}, order
 
 
+def summed_counts(rows: DataFrame, tasks: int, count: Callable[[Batches], Counts]) -> DataFrame:
+    """One row per ``word`` that ``count`` finds, with its ``times``. They travel in parcels."""
+
+    def listed(_: int, batches: Batches) -> Batches:
+        words, times = _merged(batches)
+        yield pa.record_batch({"word": words.view(pa.string()), "times": times})
+
+    parcels = rows.mapInArrow(lambda batches: _dealt_counts(count(batches), tasks), _VOCABULARY)
+    return per_key(parcels, ["shard"], tasks, listed, "word string, times long")
+
+
 def shard_vocabulary(counts: DataFrame, shards: int) -> DataFrame:
-    """From counted words, one row per ``shard`` with its packed ``words`` and ``times``."""
+    """From :func:`summed_counts`, one row per ``shard`` with its packed ``words`` and ``times``."""
 
     def deal(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            words, times = batch["word"], batch["times"].to_numpy()
-            parcels, _ = parcelled(word_hashes(words) % shards, words=words, times=times)
-            yield pa.record_batch(parcels)
-
-    def merge(shard: int, batches: Batches) -> Batches:
-        parcels = pa.concat_batches(list(batches))
-        words, times = unpack_words(parcels["words"]), unpack(parcels["times"], np.int64)
+        return _dealt_counts(((rows["word"], rows["times"].to_numpy()) for rows in batches), shards)
+
+    def packed(shard: int, batches: Batches) -> Batches:
+        words, times = _merged(batches)
         yield pa.record_batch({"shard": [shard], "words": pack(words), "times": pack(times)})
 
-    schema = "shard long, words binary, times binary"
-    return per_key(counts.mapInArrow(deal, schema), ["shard"], shards, merge, schema)
+    return per_key(counts.mapInArrow(deal, _VOCABULARY), ["shard"], shards, packed, _VOCABULARY)
+
+
+def _dealt_counts(counts: Counts, shards: int) -> Batches:
+    for words, times in counts:
+        yield pa.record_batch(parcelled(word_hashes(words) % shards, words=words, times=times)[0])
+
+
+def _merged(batches: Batches) -> tuple[pa.Array, np.ndarray]:
+    parcels = pa.concat_batches(list(batches))
+    words, codes = distinct_words(unpack_words(parcels["words"]))
+    np.add.at(times := np.zeros(len(words), np.int64), codes, unpack(parcels["times"], np.int64))
+    return words, times
 
 
 def locate(vocabulary: DataFrame, requests: DataFrame, shards: int) -> DataFrame:

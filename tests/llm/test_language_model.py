@@ -112,14 +112,14 @@ def test_expected_counts_weigh_all_paths():
     assert found == pytest.approx(expected, rel=1e-5)
 
 
-@pytest.mark.parametrize(("run_tokens", "window_runs"), [(512, 1536), (7, 100), (1, 300)])
+@pytest.mark.parametrize(("run_tokens", "window_runs"), [(512, 1536), (40, 25), (7, 100), (1, 300)])
 @pytest.mark.parametrize("leaving", [0.3, 1e-4], ids=["forgetful", "long memory"])
 def test_long_texts_count_as_in_plain_baum_welch(monkeypatch, run_tokens, window_runs, leaving):
     monkeypatch.setattr(hmm, "RUN_TOKENS", run_tokens)
     monkeypatch.setattr(hmm, "WINDOW_RUNS", window_runs)
     transitions = leaving * SMALL.transitions + (1 - leaving) * np.eye(3)
     model = Hmm(SMALL.start, transitions, 0.24 + 0.04 * SMALL.emissions)
-    lengths = np.array([3, 5000, 1, 700])
+    lengths = np.array([3, 5000, 1, 700, *range(1, 60)])
     sequences = [np.random.default_rng(n).integers(4, size=n).tolist() for n in lengths]
     model.add_expected_counts(np.concatenate(sequences), lengths, found := np.zeros((3, 8)))
     assert found == pytest.approx(plain_counts(model, sequences), rel=1e-4)
