@@ -21,14 +21,16 @@ REPORTS = {
         queries.embedding_neighbors,
         queries.embedding_codes,
         queries.url_verdicts,
+        queries.spelling_groups,
     )
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    purposes = {name: report.__doc__.splitlines()[0] for name, report in REPORTS.items()}
     parser = argparse.ArgumentParser(
         prog="tallyward.llm",
-        epilog="".join(f"{name:24}{report.__doc__}\n" for name, report in REPORTS.items()),
+        epilog="".join(f"{name:24}{purpose}\n" for name, purpose in purposes.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("report", choices=REPORTS, metavar="REPORT", help="one of those below")

@@ -16,6 +16,7 @@ from tallyward.llm.language_model import score_texts, train_language_model
 from tallyward.llm.neighbors import build_index, nearest_neighbors, tuned_relaxation
 from tallyward.llm.packing import pack_pieces, tokenized_pieces
 from tallyward.llm.repeats import remove_repeats
+from tallyward.llm.spelling import group_variants, letter_runs
 from tallyward.llm.token_counts import count_tokens
 from tallyward.llm.tokenizer_files import tokenizer_path
 from tallyward.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -27,6 +28,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 TOXIC_FROM = 0.5
+# Shorter words that differ by one letter are usually different words.
+MIN_VARIANT_LENGTH = 7
 
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -156,3 +159,9 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long words of all documents, grouped under their commonest spellings."""
+    runs = letter_runs(read_corpus(spark, data_dir), MIN_VARIANT_LENGTH)
+    return group_variants(runs, MIN_VARIANT_LENGTH)
