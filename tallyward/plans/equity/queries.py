@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.columns import filter_rows
 from tallyward.plans.broadband.speeds import mean_speeds, read_layers
-from tallyward.plans.equity import profiles, release
+from tallyward.plans.equity import profiles, release, rosters
 from tallyward.plans.outputs import Outputs
 from tallyward.plans.reports.counts import counts_panel
 from tallyward.plans.reports.pages import read_pages
@@ -38,6 +38,17 @@ def absenteeism_by_speed_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.absenteeism_by_speed_tier(read_table(spark, data_dir, "absenteeism"), speeds)
 
 
+def district_school_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mapped district with its schools of each year, including the districts without any."""
+    return rosters.district_school_roster(*read_tables(spark, data_dir, "districts", "enrollment"))
+
+
+def absence_enrollment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's absence row beside its enrollment, and the rows that only one source has."""
+    absenteeism, enrollment = read_tables(spark, data_dir, "absenteeism", "enrollment")
+    return rosters.absence_enrollment_match(absenteeism, enrollment)
+
+
 def education_release_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
