@@ -114,16 +114,17 @@ def _combine(
 
     Returns the expected moves over their probabilities, and ``beyond`` for the window before.
     """
+    ones = np.ones(len(beyond), emitted.dtype)
 
     def ahead_of(step: int) -> np.ndarray:
         joint = emitted[step] * backward[step]
-        return np.multiply(joint, 1 / joint.sum(axis=0), out=joint)
+        return np.multiply(joint, 1 / (ones @ joint), out=joint)
 
     moves, ahead = np.zeros((len(beyond),) * 2), np.column_stack([ahead_of(0)[:, 1:], beyond])
     for step in reversed(range(len(emitted))):
         forward = expected[step] * emitted[step]
         posterior = np.multiply(forward, backward[step], out=expected[step])
-        scale = 1 / posterior.sum(axis=0)
+        scale = 1 / (ones @ posterior)
         posterior *= scale
         forward *= scale * ~closes[step]
         moves += forward @ ahead.T

@@ -28,7 +28,7 @@ from tallyward.llm.corpus import WorkTables, keyed_texts
 from tallyward.llm.hmm import Hmm
 from tallyward.llm.vocabulary import WORD_CHUNK_BYTES, frequent_words
 from tallyward.llm.word_shards import pack, parcelled, unpack, unpack_words, word_hashes
-from tallyward.llm.words import distinct_words, lower_words
+from tallyward.llm.words import lower_words
 from tallyward.operators.reshape import union_by_name
 
 BLOCK_BYTES = 3 << 20
@@ -201,7 +201,7 @@ def _first_model(
 
 def _tally(batches: Batches) -> word_shards.Counts:
     for chunk in text_chunks(batches, WORD_CHUNK_BYTES):
-        words, codes = distinct_words(lower_words(chunk["text"])[0])
+        words, codes = word_shards.coded_words(lower_words(chunk["text"])[0])
         yield words, np.bincount(codes)
 
 
@@ -223,7 +223,7 @@ def _encoded(frequent: Broadcast, shards: int, block_bytes: int, batches: Batche
     listed, first_block = len(frequent.value), TaskContext.get().partitionId() * (2**31 - 1)
     for block, chunk in enumerate(text_chunks(batches, block_bytes), first_block):
         found, counts = lower_words(chunk["text"])
-        words, codes = distinct_words(pa.concat_arrays([frequent.value, found]))
+        words, codes = word_shards.coded_words(pa.concat_arrays([frequent.value, found]))
         others, codes = words[listed:], codes[listed:]
         shard = np.int32(word_hashes(others) % shards)
         requests, order = parcelled(shard, words=others)

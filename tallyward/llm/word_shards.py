@@ -11,6 +11,7 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -51,6 +52,13 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return hash_spans(data, np.cumsum(lengths) - lengths, lengths)
 
 
+def coded_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """:func:`~.words.distinct_words` by way of hashes, which is quicker for very many words."""
+    codes, _ = pd.factorize(word_hashes(words), size_hint=len(words) // 3)
+    distinct = words.take(np.flatnonzero(run_starts(np.maximum.accumulate(codes))))
+    return (distinct, codes) if distinct.take(codes).equals(words) else distinct_words(words)
+
+
 def parcelled(shard: np.ndarray, **columns: np.ndarray | pa.Array) -> tuple[dict, np.ndarray]:
     """The columns as a parcel for each ``shard`` that occurs, and the order of their values."""
     order = np.argsort(shard, kind="stable")
@@ -94,7 +102,7 @@ def _dealt_counts(counts: Counts, shards: int) -> Batches:
 
 def _merged(batches: Batches) -> tuple[pa.Array, np.ndarray]:
     parcels = pa.concat_batches(list(batches))
-    words, codes = distinct_words(unpack_words(parcels["words"]))
+    words, codes = coded_words(unpack_words(parcels["words"]))
     np.add.at(times := np.zeros(len(words), np.int64), codes, unpack(parcels["times"], np.int64))
     return words, times
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyward.llm import hmm, language_model, queries
+from tallyward.llm import hmm, language_model, queries, word_shards
 from tallyward.llm.batches import sum_over_partitions
 from tallyward.llm.hmm import Hmm
 from tallyward.llm.language_model import first_uses, score_texts, train_language_model
@@ -127,6 +127,12 @@ def test_long_texts_count_as_in_plain_baum_welch(monkeypatch, run_tokens, window
     assert model.log10_likelihoods(np.concatenate(sequences), lengths) == scores
 
 
+def test_words_with_one_hash_are_still_told_apart(monkeypatch):
+    monkeypatch.setattr(word_shards, "word_hashes", lambda words: np.zeros(len(words), np.uint64))
+    words, codes = word_shards.coded_words(pa.array(["b", "a", "b"]))
+    assert (words.to_pylist(), codes.tolist()) == (["b", "a"], [0, 1, 0])
+
+
 def test_vectors_are_summed_over_more_partitions_than_one_task_adds(spark):
     def tally(batches):
         return sum(np.bincount(batch["id"].to_numpy() % 3, minlength=3) for batch in batches)
