@@ -244,7 +244,7 @@ def _intersect_pairs(
     row = np.flatnonzero((left.rings_per_shape() > 0) & (right.rings_per_shape() > 0))
     left, right, windows = left.take(row), right.take(row), windows[row]
     if measure == "contact":
-        return row[_contacts(left, right, windows)], []
+        return row[share_a_point(left, right, windows)], []
     if measure == "shape":
         region = common_region([left, right], windows)
         areas = region.areas
@@ -260,19 +260,6 @@ def _intersect_pairs(
     return row[meet], measured
 
 
-def _contacts(left: Rings, right: Rings, windows: np.ndarray) -> np.ndarray:
-    """Two intricate shapes are compared edge by edge only if they have no clear overlap."""
-    fewer = np.minimum(left.points_per_shape(), right.points_per_shape())
-    hard = np.flatnonzero(fewer > _INTRICATE_VERTICES)
-    if not len(hard):
-        return share_a_point(left, right, windows)
-    meet = np.zeros(len(windows), bool)
-    meet[hard] = _common_areas(left.take(hard), right.take(hard), windows[hard]) > MIN_AREA
-    rest = np.flatnonzero(~meet)
-    meet[rest] = share_a_point(left.take(rest), right.take(rest), windows[rest])
-    return meet
-
-
 def _common_areas(left: Rings, right: Rings, windows: np.ndarray) -> np.ndarray:
     areas = np.zeros(len(windows))
     fewer, more = np.sort([left.points_per_shape(), right.points_per_shape()], axis=0)

@@ -15,10 +15,13 @@ import numpy as np
 from tallyward.operators.spatial.bands import SAME_PLACE, Edges, Stretches, in_bands
 from tallyward.operators.spatial.pairing import Pairs, keyed, overlapping_spans, run_openers, steps
 from tallyward.operators.spatial.rings import Rings, cross, expand_ranges
+from tallyward.operators.spatial.strips import close_edges
 from tallyward.operators.spatial.tracing import trace_borders
 
 # Shapes are united a few at a time, since the crossings among n stacked shapes grow as n squared.
 UNION_FAN_IN = 8
+# Contact is sought chain by chain if both shapes have more edges than this at their window.
+FEW_EDGES = 64
 
 # Less than this share of a window is what rounding leaves when signed areas cancel.
 _CANCELLED_SHARE = 1e-12
@@ -254,9 +257,7 @@ def share_a_point(first: Rings, second: Rings, windows: np.ndarray) -> np.ndarra
     edges = Edges.of([first, second])
     edges = edges[_reaches(edges.start, edges.end, windows[edges.problem])]
     meet = np.zeros(len(windows), bool)
-    x, y = (_ordered(axis(edges.start), axis(edges.end)) for axis in (np.real, np.imag))
-    for pair in _nearby(edges.problem, x, y, edges.layer):
-        one, other = (edges[side] for side in pair)
+    for one, other in _edges_to_compare(edges, meet):
         meet[one.problem[_straddles(one, other) & _straddles(other, one)]] = True
 
     # Where borders do not meet, a ring is inside the other shape if any one of its points is.
@@ -265,10 +266,30 @@ def share_a_point(first: Rings, second: Rings, windows: np.ndarray) -> np.ndarra
         usable = np.flatnonzero(~meet[owner] & _reaches(inner.points, inner.points, windows[owner]))
         ring = np.searchsorted(inner.starts(), usable, side="right")
         probes = usable[np.diff(ring, prepend=0) != 0]
-        meet[owner[probes][contains(outer.take(owner[probes]), inner.points[probes])]] = True
+        for step in steps(outer.points_per_shape()[owner[probes]]):
+            problem, points = owner[probes[step]], inner.points[probes[step]]
+            meet[problem[contains(outer.take(problem), points)]] = True
     return meet
 
 
+def _edges_to_compare(edges: Edges, is_settled: np.ndarray) -> Iterator[tuple[Edges, Edges]]:
+    """Pairs of edges from two layers whose boxes meet, among them all that touch."""
+    sizes = np.bincount(2 * edges.problem + edges.layer, minlength=2 * len(is_settled))
+    is_intricate = (np.minimum(sizes[::2], sizes[1::2]) > FEW_EDGES)[edges.problem]
+    plain, intricate = edges[~is_intricate], edges[is_intricate]
+    for one, other in _nearby(plain.problem, *_spans(plain), plain.layer):
+        yield plain[one], plain[other]
+    for pair in close_edges(intricate, is_settled):
+        one, other = (intricate[side] for side in pair)
+        (left, right), (low, high) = _spans(other)
+        near = _reaches(one.start, one.end, np.column_stack([left, low, right, high]))
+        yield one[near], other[near]
+
+
+def _spans(edges: Edges) -> tuple[np.ndarray, np.ndarray]:
+    return _ordered(edges.start.real, edges.end.real), _ordered(edges.start.imag, edges.end.imag)
+
+
 def contains(shapes: Rings, points: np.ndarray) -> np.ndarray:
     """Whether each shape holds its point. A border counts as inside."""
     owner = shapes.point_owner()

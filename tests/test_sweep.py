@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyward.operators.spatial import bands, pairing, sweep
+from tallyward.operators.spatial import bands, pairing, strips, sweep
 from tallyward.operators.spatial.rings import Rings, halve_to_tiles
 from tallyward.operators.spatial.sweep import (
     common_area,
@@ -50,6 +50,14 @@ def either_way(request):
         yield
 
 
+@pytest.fixture(params=[sweep.FEW_EDGES, 0], ids=["sweep", "strips"], scope="module")
+def either_search(request):
+    """Run a test as usual, and again with even the plainest shapes compared chain by chain."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sweep, "FEW_EDGES", request.param)
+        yield
+
+
 def rings_of(*shapes, at=(0, 0)) -> Rings:
     rings = Rings.from_shapes(pa.array([as_geom(shape) for shape in shapes]))
     return Rings(rings.points + complex(*at), rings.sizes, rings.owner, rings.count)
@@ -105,7 +113,7 @@ def test_outlines_cover_the_intersection_exactly_once(either_way, dice):
 
 @repeatable
 @seeded
-def test_contact_is_exact(dice):
+def test_contact_is_exact(either_search, dice):
     pairs = [(random_shape(dice), random_shape(dice)) for _ in range(12)]
     sides = [rings_of(*side, at=FAR) for side in zip(*pairs)]
     found = share_a_point(*sides, windows(len(pairs), -20, -20, 20, 20, at=FAR))
@@ -126,7 +134,7 @@ def test_contact_is_exact(dice):
     ],
     ids=["corner", "side", "inside", "around", "fills hole", "no area", "inside hole", "near miss"],
 )
-def test_contact_with_a_holed_square(other, meets):
+def test_contact_with_a_holed_square(either_search, other, meets):
     holed = with_hole(box(0, 0, 10, 10), box(3, 3, 7, 7))
     assert share_a_point(
         rings_of(holed), rings_of(other), windows(1, -9, -9, 20, 20)
@@ -227,7 +235,7 @@ def work(monkeypatch) -> list[int]:
         counts.append(lengths.sum())
         return expand(starts, lengths)
 
-    for module in (pairing, sweep):
+    for module in (pairing, strips, sweep):
         monkeypatch.setattr(module, "expand_ranges", counted)
     return counts
 
@@ -255,6 +263,58 @@ def test_twice_the_spikes_of_overlapping_stars_take_about_twice_the_work(work, o
     assert totals[1] < 2.5 * totals[0] and totals[2] < 2.5 * totals[1]
 
 
+def zigzag_banks(bends: int, gap: float, touching_at: int | None = None) -> tuple[list, list]:
+    """Two shapes on either side of a river that zigzags northwards."""
+    west = [(100 * (y % 2), y) for y in range(bends)]
+    east = [(x + gap * (y != touching_at), y) for x, y in west]
+    banks = (west, -500), (east, 500)
+    return tuple([[[*bank, (far, bends - 1), (far, 0), bank[0]]]] for bank, far in banks)
+
+
+def star_in_its_mould(spikes: int) -> tuple[list, list]:
+    mould = with_hole(box(-2000, -2000, 2000, 2000), star(spikes, 101, 1010))
+    return star(spikes, 100, 1000), mould
+
+
+@pytest.mark.parametrize(
+    "shapes", [star_in_its_mould, lambda bends: zigzag_banks(bends, 1)], ids=["star", "river"]
+)
+def test_twice_the_edges_of_a_near_miss_take_about_twice_the_work(work, shapes):
+    totals = []
+    for size in (1000, 2000, 4000):
+        work.clear()
+        assert not share_a_point(*map(rings_of, shapes(size)), windows(1, -5000, -5000, 5000, 5000))
+        totals.append(sum(work))
+    assert totals[1] < 2.5 * totals[0] and totals[2] < 2.5 * totals[1]
+
+
+@pytest.mark.parametrize("at", [(0, 0), FAR])
+def test_one_shared_vertex_is_found_anywhere_along_a_border(at):
+    places = [None, 0, 1, 63, 64, 255, 256, 700, None, 999]
+    sides = [rings_of(*side, at=at) for side in zip(*(zigzag_banks(1000, 1, y) for y in places))]
+    found = share_a_point(*sides, windows(len(places), -500, 0, 500, 1000, at=at))
+    assert found.tolist() == [place is not None for place in places]
+
+
+def test_the_search_for_contact_ends_at_the_first_crossings(work):
+    west, _ = zigzag_banks(20_000, 1)
+    comb = [(x, y / 200) for x, y in west[0][0]]
+    crossed = rings_of([[comb]]), rings_of([[[(y, x) for x, y in comb]]])
+    assert share_a_point(*crossed, windows(1, 0, 0, 100, 100))
+    assert sum(work) < 20_000**2 / 100
+
+
+def test_many_islands_off_a_detailed_coast_take_little_memory():
+    coast, _ = zigzag_banks(4000, 1)
+    islands = [polygon for y in range(0, 4000, 2) for polygon in box(200, y, 201, y + 1)]
+    shapes = rings_of(coast), rings_of(islands)
+    tracemalloc.start()
+    meet = share_a_point(*shapes, windows(1, -500, 0, 500, 4000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert not meet and peak < 50e6
+
+
 def box_pairs(group, boxes, side) -> list[tuple]:
     found = pairing.overlapping_boxes(np.array(group), np.array(boxes, float), np.array(side))
     return sorted(pair for step in found for pair in zip(*step))
