@@ -79,7 +79,9 @@ def import_downloads(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def _identified(files: DataFrame) -> DataFrame:
     name_parts = r"(?:\A|/)([a-z_]+)_([0-9]{4})[^/]*\z"
-    misnamed = F.raise_error(F.concat(F.lit("not named <dataset>_<year>: "), "file_name"))
+    refusal = F.raise_error(F.concat(F.lit("not named <dataset>_<year>: "), "file_name"))
+    # A file of 0 bytes has no time. Under another name it is only a marker, and has no dataset.
+    misnamed = F.when(F.isnotnull("fetched_at"), refusal)
     dataset = F.nullif(F.regexp_extract("file_name", name_parts, 1), F.lit(""))
     return files.withColumns(
         {

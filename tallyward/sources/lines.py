@@ -22,6 +22,7 @@ from tallyward.runtime import (
     checkpoint,
     checkpoint_measured,
     evaluate_once,
+    small_table,
     spread,
 )
 
@@ -55,9 +56,12 @@ def read_text_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``file_name`` and ``fetched_at`` of the files, but for those of 0 bytes."""
+    """The ``file_name`` and ``fetched_at`` of the files. The time is null for one of 0 bytes."""
     files = spark.read.load(_as_list(paths), "binaryFile")
-    return files.selectExpr("_metadata.file_path AS file_name", "modificationTime AS fetched_at")
+    filled = files.selectExpr("_metadata.file_path AS file_name", "modificationTime AS fetched_at")
+    # A scan skips empty files. Its listing has them, but spells an address without a host longer.
+    listed = [(name.replace(":///", ":/", 1),) for name in dict.fromkeys(files.inputFiles())]
+    return filled.join(small_table(spark, listed, {"file_name": "string"}), "file_name", "full")
 
 
 def read_line_blocks(

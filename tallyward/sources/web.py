@@ -5,17 +5,10 @@ may have any size. Chunks end at line ends, which lets each be decoded and parse
 """
 
 import math
-import time
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from http import HTTPStatus
-from http.client import HTTPException, HTTPResponse
 from string import Formatter
-from typing import Any
-from urllib.error import HTTPError
-from urllib.parse import urlsplit
-from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,11 +19,10 @@ from pyspark.sql.types import StructType
 from tallyward.runtime import broadcast_if_light, checkpoint_measured, sized_lookup
 from tallyward.session import new_work_folder
 from tallyward.sources.store import StoredTable
+from tallyward.sources.transfer import CHUNK_BYTES, fetch_chunks
 
 WEB_SCHEMES = ("http", "https")
 
-CHUNK_BYTES = 1 << 19
-
 _RESPONSE = pa.schema(
     {
         "fetched_at": pa.timestamp("us"),
@@ -44,7 +36,6 @@ _RESPONSE = pa.schema(
 
 # Responses are handed to Spark in small batches, so that few chunks are in memory at a time.
 _BYTES_PER_BATCH = 8 << 20
-_BYTES_PER_READ = 1 << 16
 
 
 def request_grid(areas: DataFrame, template: str, **axes: Sequence[str]) -> DataFrame:
@@ -72,17 +63,22 @@ def fetch_documents(
     wave_size: int = 100_000,
     schemes: Sequence[str] = WEB_SCHEMES,
     chunk_bytes: int = CHUNK_BYTES,
+    retries: int = 3,
+    decompress: bool = False,
 ) -> DataFrame:
     """Fetch every distinct ``url`` that has no stored body yet, and store the responses.
 
     Returns them per url and combination of the ``carry`` columns, which are stored along so that
     bodies need no join. A response has a row for each chunk of about ``chunk_bytes``, with that
     part of the ``body``, its ``chunk_no`` from 0, ``is_last``, ``fetched_at`` in UTC and any
-    ``http_status``. :func:`whole_bodies` puts the chunks together.
+    ``http_status``. :func:`whole_bodies` puts the chunks together. With ``decompress``, the body
+    of a gzip or bzip2 file is what that file holds.
 
-    A request fails if a chunk takes over ``timeout_seconds``, or if the body exceeds a given
-    ``max_body_bytes``. It then has one row, with an ``error_text`` and no body, whatever it brought
-    before. A failure never stops the job, and the next call tries it again.
+    A site that says it is busy is asked again after a pause. A body that breaks off, or of which a
+    chunk takes over ``timeout_seconds``, is continued where it stopped if the site can do that.
+    After so many ``retries`` without a new chunk the request fails, as it does on any other error
+    or beyond a given ``max_body_bytes``. It then has one row, with an ``error_text`` and no body,
+    whatever it brought before. A failure never stops the job, and the next call tries it again.
 
     Responses are committed in waves of about ``wave_size``, so a stop loses at most one wave.
     ``connections`` limits the requests in flight, to spare the site. ``mirror`` can give another
@@ -98,7 +94,8 @@ def fetch_documents(
         complete = responses.read().where("is_last AND error_text IS NULL")
         pending = wanted.join(complete, "url", "left_anti")
 
-    fetch = partial(_fetch_batches, limits=(timeout_seconds, schemes, max_body_bytes, chunk_bytes))
+    terms = timeout_seconds, schemes, max_body_bytes, chunk_bytes, retries, decompress
+    fetch = partial(_fetch_batches, terms=terms)
     schema = StructType([*wanted.schema, *from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)])
     location = mirror(F.col("url")) if mirror else F.col("url")
     for due in _waves(pending, wave_size):
@@ -164,12 +161,12 @@ def body_text() -> Column:
     return F.make_valid_utf8(F.col("body").cast("string"))
 
 
-def _fetch_batches(batches: Iterator[pa.RecordBatch], limits: tuple) -> Iterator[pa.RecordBatch]:
+def _fetch_batches(batches: Iterator[pa.RecordBatch], terms: tuple) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         asked, rows, chunks, held = batch.drop_columns("location"), [], [], 0
         for row, location in enumerate(batch["location"].to_pylist()):
             now = datetime.now(UTC).replace(tzinfo=None)
-            for chunk_no, chunk in enumerate(fetch_chunks(location or "", *limits)):
+            for chunk_no, chunk in enumerate(fetch_chunks(location or "", *terms)):
                 rows.append(row)
                 chunks.append({"fetched_at": now, "chunk_no": chunk_no, **chunk})
                 held += len(chunk.get("body", b""))
@@ -178,46 +175,3 @@ def _fetch_batches(batches: Iterator[pa.RecordBatch], limits: tuple) -> Iterator
                     columns = asked.take(rows).columns + answers.columns
                     yield pa.record_batch(columns, names=asked.column_names + _RESPONSE.names)
                     rows, chunks, held = [], [], 0
-
-
-def fetch_chunks(
-    location: str,
-    timeout_seconds: float,
-    schemes: Sequence[str],
-    max_body_bytes: int | None = None,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> Iterator[dict[str, Any]]:
-    """The fields of each chunk of a response. Whatever goes wrong ends it with ``error_text``."""
-    try:
-        if urlsplit(location).scheme not in schemes:
-            raise ValueError(f"only these schemes are fetched: {', '.join(schemes)}")
-        with urlopen(location, timeout=timeout_seconds) as response:
-            status = int(response.status or HTTPStatus.OK)
-            for body, is_last in _chunks(response, timeout_seconds, max_body_bytes, chunk_bytes):
-                yield {"http_status": status, "is_last": is_last, "body": body}
-    except HTTPError as error:
-        yield {"http_status": error.code, "is_last": True, "error_text": str(error)}
-    except (OSError, HTTPException, ValueError) as error:
-        yield {"is_last": True, "error_text": f"{type(error).__name__}: {error}"}
-
-
-def _chunks(
-    response: HTTPResponse, timeout_seconds: float, max_body_bytes: int | None, chunk_bytes: int
-) -> Iterator[tuple[bytes, bool]]:
-    """The body, cut at the first line end after every ``chunk_bytes``, and whether it has ended."""
-    deadline, held, received = time.monotonic() + timeout_seconds, bytearray(), 0
-    while piece := response.read1(_BYTES_PER_READ):
-        searched = len(held)
-        held += piece
-        received += len(piece)
-        if max_body_bytes is not None and received > max_body_bytes:
-            raise ValueError(f"the body has more than {max_body_bytes} bytes")
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"a chunk took more than {timeout_seconds} seconds")
-        while end := held.find(b"\n", max(searched, chunk_bytes - 1)) + 1:
-            yield bytes(held[:end]), False
-            del held[:end]
-            deadline, searched = time.monotonic() + timeout_seconds, 0
-    if received < int(response.headers.get("Content-Length", 0)):
-        raise ValueError("the body was cut short")
-    yield bytes(held), True

@@ -3,6 +3,7 @@
 The files here, with their malformed lines, are made up for the tests.
 """
 
+import bz2
 import gzip
 import io
 import random
@@ -20,8 +21,8 @@ from tallyward.plans.downloads.jobs import DOWNLOAD_LOG, loaded_downloads, run_d
 from tallyward.plans.downloads.loads import ENROLLMENT_FILES, load_declared_files
 from tallyward.plans.downloads.statewide import load_statewide_files, school_totals
 from tallyward.plans.outputs import Outputs
-from tallyward.sources import delimited, web
-from tallyward.sources.lines import chunk_blocks, read_line_blocks
+from tallyward.sources import delimited, transfer, web
+from tallyward.sources.lines import chunk_blocks, list_files, read_line_blocks
 from tallyward.sources.store import StoredTable
 from tests.support import assert_rows, physical_plan, rows_per_task, table, write_files
 
@@ -107,9 +108,9 @@ class EndlessSite(io.RawIOBase):
 
 
 def test_a_body_of_three_gigabytes_streams_through_a_few_megabytes(monkeypatch):
-    monkeypatch.setattr(web, "urlopen", lambda *_, **__: EndlessSite(3 << 14))
+    monkeypatch.setattr(transfer, "urlopen", lambda *_, **__: EndlessSite(3 << 14))
     tracemalloc.start()
-    chunks = web.fetch_chunks("https://site.example/", 60, web.WEB_SCHEMES)
+    chunks = transfer.fetch_chunks("https://site.example/", 60, web.WEB_SCHEMES)
     received = sum(len(chunk["body"]) for chunk in chunks)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
@@ -177,6 +178,32 @@ def test_a_corrected_statewide_file_replaces_only_its_own_year(spark, tmp_path):
     assert_rows(lines.groupBy("file_year").count(), [(2019, 6), (2020, 2)])
 
 
+def test_compressed_and_empty_files_load_alike_by_both_routes(spark, tmp_path):
+    text, site = enrollment_file(300).encode(), tmp_path / "site"
+    files = {"a.txt.gz": gzip.compress(text), "b.txt.bz2": bz2.compress(text), "c.txt": b""}
+    site.mkdir()
+    for name, content in files.items():
+        (site / name).write_bytes(content)
+    sources = [f"{root}/{name}" for name in files for root in (site, "https://x.example")]
+    outputs, years = Outputs(spark, f"{tmp_path}/out"), dict(zip(sources, range(2016, 2022)))
+    lines = load_statewide_files(years, outputs, chunk_bytes=900, **mirrored_from(site))
+    totals = [(f"{n:05}", f"Peña, {n}", 2, 3 * n + 1, 3 * n + 3, n + 1) for n in range(300)]
+    expected = [(year, *row) for year in range(2016, 2020) for row in totals]
+    assert_rows(school_totals(lines), expected)
+    rejected = outputs.table(ENROLLMENT_FILES.rejected_path).read().select("file_name")
+    assert_rows(rejected, [(f"file:{site}/c.txt",), ("https://x.example/c.txt",)])
+
+
+def test_every_file_is_listed_once_whatever_its_name_and_size(spark, tmp_path):
+    names = ["plain", "two words", "100%25", "a+b#c"]
+    texts = {f"{name}{len(text)}": text for name in names for text in ("", "x")}
+    folder = write_files(tmp_path / "in box", _SUCCESS="", **texts)
+    listed = list_files(spark, folder).collect()
+    assert sorted(file.fetched_at is None for file in listed) == [False] * 4 + [True] * 4
+    filled = list_files(spark, write_files(Path(folder), **dict.fromkeys(texts, "x")))
+    assert_rows(filled.select("file_name"), [(file.file_name,) for file in listed])
+
+
 MISLEADING = 'Code (county, district, school);Group (a, b);N\n12;"*";7\n 34 ;NA;*\n56;"x;y";1.5\n'
 
 

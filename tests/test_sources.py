@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.shapes import SHAPE_TYPE
 from tallyward.plans.reports.pages import TABLE_IDS
-from tallyward.sources import delimited, polygons, web
+from tallyward.sources import delimited, polygons, transfer, web
 from tallyward.sources.csv import read_csv_table, read_quoted_csv, write_quoted_csv
 from tallyward.sources.html import extract_html_tables, read_tables, table_cells
 from tallyward.sources.lines import read_line_blocks, read_text_files
@@ -316,13 +316,13 @@ def test_a_crawl_commits_as_many_waves_as_their_size_asks_for(spark):
 
 def test_a_body_that_is_too_large_or_too_slow_is_a_failure():
     address = Path(__file__).as_uri()
-    (large,) = web.fetch_chunks(address, 9, ["file"], max_body_bytes=10)
-    (slow,) = web.fetch_chunks(address, 0, ["file"])
+    (large,) = transfer.fetch_chunks(address, 9, ["file"], max_body_bytes=10)
+    (slow,) = transfer.fetch_chunks(address, 0, ["file"])
     assert "10 bytes" in large["error_text"] and "0 seconds" in slow["error_text"]
 
 
 def test_local_files_are_not_fetched_unless_allowed():
-    (response,) = web.fetch_chunks(Path(__file__).as_uri(), 1, web.WEB_SCHEMES)
+    (response,) = transfer.fetch_chunks(Path(__file__).as_uri(), 1, web.WEB_SCHEMES)
     assert "schemes" in response["error_text"]
 
 
@@ -334,8 +334,8 @@ def test_a_failed_request_becomes_a_row(monkeypatch, failure, status):
     def fail(*_, **__):
         raise failure
 
-    monkeypatch.setattr(web, "urlopen", fail)
-    (response,) = web.fetch_chunks("https://site.example/", 1, web.WEB_SCHEMES)
+    monkeypatch.setattr(transfer, "urlopen", fail)
+    (response,) = transfer.fetch_chunks("https://site.example/", 1, web.WEB_SCHEMES)
     assert response["error_text"] and response.get(
         "http_status"
     ) == status and "body" not in response
