@@ -1,25 +1,37 @@
 """How many tokens each document has, without ever encoding a document.
 
 A corpus has far fewer different pre-tokens than tokens. Each is encoded once to learn its number
-of pieces, and a join with the documents' pre-token frequencies gives the sums.
+of pieces, and a join with the documents' pre-token frequencies gives the sums. The texts are cut
+twice: once for the vocabulary, and once for the frequencies.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyward.llm.arrays import owners_of
+from tallyward.llm.arrays import owners_of, row_sums
 from tallyward.llm.batches import Batches, broadcast_value, text_chunks
 from tallyward.llm.corpus import keyed_texts
 from tallyward.llm.tokenizer_files import PROBE_TEXT
-from tallyward.llm.vocabulary import count_words, frequent_words, short_key, written
+from tallyward.llm.vocabulary import (
+    MAX_FREQUENT_WORD_BYTES,
+    WORD_CHUNK_BYTES,
+    count_words,
+    frequent_words,
+    short_key,
+    written,
+)
 from tallyward.llm.words import distinct_words, pre_tokens, word_frequencies
 
 
@@ -35,7 +47,8 @@ def count_tokens(
 
     No begin or end token is added and nothing is truncated. A tokenizer that merges across words is
     refused. The ``broadcast_words`` most frequent pre-tokens, the hot keys of the join, are looked
-    up where the documents lie, and only the others are shuffled. Long ones join by their digests.
+    up where the documents lie. Only the others are shuffled, and none of those can make up more
+    than one in ``broadcast_words`` of all pre-tokens. Long ones join by their digests.
 
     A null or empty text has no tokens. Rows without an id take no part, of rows that share an id
     the greatest text counts, other columns are not read, and no rows give no rows.
@@ -50,21 +63,27 @@ def count_tokens(
         for words in batches:
             yield pa.array(count(words.to_pylist()), pa.int64())
 
-    texts = keyed_texts(docs, id_col, text_col)
     marked = F.concat(F.lit(model.text_prefix), F.make_valid_utf8("text"))
-    filled = texts.where("text != ''").withColumn("text", marked)
-    counted = count_words(filled, _tally).withColumn("pieces", pieces("word"))
+    texts = keyed_texts(docs, id_col, text_col).select(
+        "doc_id",
+        F.expr("bigint(octet_length(text)) AS n_bytes"),
+        F.when(F.col("text") == "", "").otherwise(marked).alias("text"),
+    )
+    counted = count_words(texts, _tally).withColumn("pieces", pieces("word"))
     vocabulary = written(counted.withColumn("word", short_key("word")))
-    frequent = F.broadcast(frequent_words(vocabulary, broadcast_words).select("word", "pieces"))
-
-    frequencies = filled.mapInArrow(_frequencies, "doc_id long, word string, times long")
-    frequencies = frequencies.withColumn("word", short_key("word"))
-    common = frequencies.join(frequent, "word")
-    rare = frequencies.join(frequent, "word", "anti").join(vocabulary.drop("times"), "word")
-    terms = common.unionByName(rare).selectExpr("doc_id", "0L", "times * pieces")
-    sizes = texts.selectExpr("doc_id", "bigint(octet_length(text)) AS n_bytes", "0L AS n_tokens")
-    sums = [F.sum(name).alias(name) for name in ("n_bytes", "n_tokens")]
-    return sizes.union(terms).groupBy("doc_id").agg(*sums)
+    frequent = frequent_words(vocabulary, broadcast_words).select("word", "pieces").toArrow()
+    terms = texts.mapInArrow(
+        partial(_terms, broadcast_value(docs.sparkSession, frequent)),
+        "doc_id long, word string, times long, n_bytes long",
+    )
+    return (
+        terms.join(vocabulary.drop("times").hint("merge"), "word", "left")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sum(n_bytes) AS n_bytes"),
+            F.expr("sum(IF(n_bytes IS NULL, times * pieces, times)) AS n_tokens"),
+        )
+    )
 
 
 def _tally(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -72,14 +91,32 @@ def _tally(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.bincount(codes)
 
 
-def _frequencies(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches):
+def _terms(frequent: Broadcast, batches: Batches) -> Batches:
+    """Per document the ``times`` of each rare ``word``, and one row with its ``n_bytes``.
+
+    The ``times`` of that row are the tokens of all frequent words. It needs no partner in the join,
+    and has the id for a word only so that such rows do not all go to one task.
+    """
+    known, pieces = (column.combine_chunks() for column in frequent.value.columns)
+    for chunk in text_chunks(batches, WORD_CHUNK_BYTES):
         found, counts = pre_tokens(chunk["text"])
         words, codes = distinct_words(found)
-        rows, codes, times = word_frequencies(codes, owners_of(counts))
-        yield pa.record_batch(
-            {"doc_id": chunk["doc_id"].take(rows), "word": words.take(codes), "times": times}
-        )
+        keys, ids = _short_keys(words), chunk["doc_id"]
+        tokens = pieces.take(pc.index_in(keys, known)).fill_null(-1).to_numpy()[codes]
+        is_rare, names = tokens < 0, ["doc_id", "word", "times", "n_bytes"]
+        summed = row_sums(tokens.clip(0), counts)
+        yield pa.record_batch([ids, ids.cast(pa.string()), summed, chunk["n_bytes"]], names)
+        rows, rare, times = word_frequencies(codes[is_rare], owners_of(counts)[is_rare])
+        no_bytes = pa.nulls(len(rows), pa.int64())
+        yield pa.record_batch([ids.take(rows), keys.take(rare), times, no_bytes], names)
+
+
+def _short_keys(words: pa.Array) -> pa.Array:
+    """What :func:`~.vocabulary.short_key` gives for each word."""
+    is_long = pc.greater_equal(pc.binary_length(words), MAX_FREQUENT_WORD_BYTES)
+    long_words = words.filter(is_long).cast(pa.binary()).to_pylist()
+    digests = pa.array([hashlib.sha256(word).hexdigest() for word in long_words], words.type)
+    return pc.replace_with_mask(words, is_long, digests)
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ from tests.llm.samples import (
     odd_documents,
     sample_texts,
 )
-from tests.support import assert_rows, data_dir, table
+from tests.support import assert_rows, data_dir, physical_plan, table
 
 PIECES, WORDS, BYTES = "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"
 TEXTS = families(1, originals=5) | dict(enumerate(AWKWARD_TEXTS, start=9000))
@@ -75,6 +75,13 @@ def test_a_long_pre_token_can_be_frequent_and_is_not_taken_for_its_digest(spark)
     assert_rows(found, counts_of(BYTES, texts))
 
 
+def test_texts_are_cut_twice_and_a_word_is_not_taken_for_an_id(spark, executed_plans):
+    texts = {1234567: "7654321", 7654321: "1234567 and so on", 5: "5 and so on", 6: ""}
+    found = count_tokens(documents(spark, texts), tokenizer_path(BYTES))
+    assert "".join([*executed_plans, physical_plan(found)]).count(") MapInArrow") == 2
+    assert_rows(found, counts_of(BYTES, texts))
+
+
 def test_counts_of_odd_rows_and_no_rows(spark):
     found = count_tokens(odd_documents(spark), tokenizer_path(PIECES))
     assert_rows(found, counts_of(PIECES, ODD_TEXTS))
