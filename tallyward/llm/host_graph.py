@@ -4,9 +4,12 @@ Good hosts rarely link to bad ones. Trust therefore flows along links from trust
 personalised PageRank (Gyongyi, Garcia-Molina and Pedersen 2004), and distrust flows against them
 from blocked seeds (Krishnan and Raj 2006). Being linked to by a bad host costs nothing, and linking
 to a good one earns nothing.
+
+The edges are stored once, in buckets by their sender, so that a step only has to move scores.
 """
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +17,17 @@ from pyspark.sql import functions as F
 from tallyward.llm.corpus import stored_and_counted, stored_and_measured, stored_narrow
 from tallyward.operators.reshape import union_by_name
 from tallyward.operators.skew import MAX_HOT_KEYS, MIN_LANE_ROWS
-from tallyward.runtime import compacted
+from tallyward.runtime import compacted, releasing_shuffles
+from tallyward.session import new_work_folder
 
 SCORES = ("trust", "distrust")
 
+# A task holds the senders of one bucket in memory, and they are no more than its edges.
+MAX_EDGES_PER_BUCKET = 500_000
+_EDGES_WORTH_A_TASK = 20_000
+
 _NODE = ["kind", "host"]
+_LANE = [*_NODE, "lane"]
 _PASSES_ON = "fresh > 0 AND degree > 0"
 
 
@@ -55,7 +64,8 @@ def propagate(
         sent = (
             nodes.where(_PASSES_ON)
             .select(*_NODE, share, F.expr("explode(sequence(0, lanes - 1)) AS lane"))
-            .join(edges, [*_NODE, "lane"])
+            .hint("shuffle_hash")
+            .join(edges, _LANE)
             .selectExpr("kind", "neighbour AS host", "fresh")
         )
         nodes, moving = _receive(nodes.drop("fresh"), sent)
@@ -78,7 +88,22 @@ def _edges_in_lanes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     degrees = stored_narrow(edges.groupBy(*_NODE).agg(F.count("*").alias("degree"), lanes))
     hubs = F.broadcast(degrees.where("lanes > 1"))
     lane = "pmod(xxhash64(neighbour), coalesce(lanes, 1)) AS lane"
-    return edges.join(hubs, _NODE, "left").selectExpr(*edges.columns, lane), degrees
+    laned = edges.join(hubs, _NODE, "left").selectExpr(*edges.columns, lane)
+    return _bucketed(laned, 2 * count), degrees
+
+
+def _bucketed(edges: DataFrame, count: int) -> DataFrame:
+    """So many edges as a table in the shared folder, which joins by lane without a shuffle."""
+    spark, name = edges.sparkSession, f"host_edges_{uuid.uuid4().hex}"
+    busy = min(spark.sparkContext.defaultParallelism, count // _EDGES_WORTH_A_TASK)
+    buckets = max(count // MAX_EDGES_PER_BUCKET + 1, busy)
+    with releasing_shuffles(spark):
+        writer = edges.repartition(buckets, *_LANE).write.bucketBy(buckets, *_LANE)
+        writer.saveAsTable(name, "parquet", path=new_work_folder(spark))
+    table = spark.table(name)
+    # Only the name goes. The files stay, and the DataFrame knows their buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def _receive(nodes: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, int]:

@@ -72,6 +72,18 @@ def test_the_edges_of_a_hub_are_dealt_into_lanes(spark):
     assert most < 200 and total == 18_000
 
 
+def test_no_step_shuffles_the_edges(spark, executed_plans, monkeypatch):
+    monkeypatch.setattr(host_graph, "MAX_EDGES_PER_BUCKET", 50)
+    ring = spark.range(100).selectExpr("string(id) AS source", "string((id + 1) % 100) AS target")
+    scores = host_graph.propagate(ring, seeds_of(spark, ("0", 1.0, 1.0)), 0.5, tolerance=0.3)
+    reached = [("1", 0.5, 0.0), ("2", 0.25, 0.0), ("99", 0.0, 0.5), ("98", 0.0, 0.25)]
+    assert_rows(scores.where("trust + distrust > 0"), [("0", 1.0, 1.0), *reached])
+    steps = [plan for plan in executed_plans if "SelectedBucketsCount: 5 out of 5" in plan]
+    moved = [node for plan in steps for node in plan.split("\n\n") if "Exchange\n" in node]
+    assert len(steps) == 2 and moved and not any("neighbour#" in node for node in moved)
+    assert not spark.catalog.listTables(pattern="host_edges_*")
+
+
 def test_odd_links_and_seeds(spark):
     links = links_of(spark, ("a", "b"), ("a", "b"), ("a", "a"), ("a", None), (None, "b"))
     seeds = seeds_of(
