@@ -17,7 +17,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,8 @@ from tallyward.llm.words import runs_of
 MAX_HOT_SEEDS = 1 << 16
 # One document in so many is read to find hot seeds. They decide where suffixes go, and no result.
 _HOT_SEED_SAMPLING = 64
+# What a task may need for each suffix of its shard, while it merges its largest levels.
+BYTES_PER_SUFFIX = 512
 _KEPT_LEVEL, _MERGED_LEVEL, _NEW, _REPEATED = range(4)
 _PARCELS = "address int, role int, frames array<binary>"
 SPAN_SCHEMA = "doc_id long, start int, end int"
@@ -59,12 +61,26 @@ class Sharding:
     A task indexes about ``shard_suffixes``, in batches of ``batch_suffixes``, and sends to at most
     ``fan_out`` others. The shards are worked off in ``waves``: each wave reads all texts again, and
     needs that share of the shuffle space, which is about twice the size of the texts in all.
+
+    Where a wave would have more than ``wave_shards``, the shards grow as far as the executors'
+    memory for Python allows, and beyond that there are more waves.
     """
 
     shard_suffixes: int = 400_000
     batch_suffixes: int = 64_000
     fan_out: int = 256
     waves: int = 2
+    wave_shards: int = 100_000
+
+    def shard_size(self, suffixes: int, task_bytes: int) -> int:
+        """The suffixes in a shard, given their total and the memory of a task."""
+        wanted = suffixes // (self.waves * self.wave_shards) + 1
+        return max(self.shard_suffixes, min(wanted, task_bytes // BYTES_PER_SUFFIX))
+
+    def in_waves(self, shards: int) -> list[range]:
+        """So many shards, in waves of about equal size."""
+        size = -(-shards // max(self.waves, -(-shards // self.wave_shards)))
+        return [range(first, min(first + size, shards)) for first in range(0, shards, size)]
 
 
 def remove_repeats(
@@ -93,10 +109,8 @@ def repeated_spans(
 ) -> DataFrame:
     """What :func:`remove_repeats` cuts from keyed texts, as ``doc_id``, ``start`` and ``end``."""
     sampler = _plan(texts, min_bytes, sharding, growth=1)
-    per_wave = -(-sampler.shards // sharding.waves)
     spans = []
-    for first in range(0, sampler.shards, per_wave):
-        shards = range(first, min(first + per_wave, sampler.shards))
+    for shards in sharding.in_waves(sampler.shards):
         found = _search(_Route(sampler, sharding, shards), texts, levels=[], keep_level=False)
         spans.append(stored(_merged_spans(found)))
     return reduce(DataFrame.union, spans)
@@ -174,7 +188,8 @@ def _plan(texts: DataFrame, min_bytes: int, sharding: Sharding, growth: int) ->
     suffixes = growth * n_bytes * 3 // (2 * window.reach + 1)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     busy = min(cores * sharding.waves, suffixes // sharding.batch_suffixes)
-    shards = max(suffixes // sharding.shard_suffixes + 1, busy)
+    shard_size = sharding.shard_size(suffixes, _task_bytes(texts.sparkSession))
+    shards = max(suffixes // shard_size + 1, busy)
 
     plain = Sampler(window, 1, np.zeros(0, np.int64))
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_HOT_SEED_SAMPLING)) == 0)
@@ -182,13 +197,20 @@ def _plan(texts: DataFrame, min_bytes: int, sharding: Sharding, growth: int) ->
         sample.mapInArrow(partial(_seed_counts, plain), "seed long, keys long")
         .groupBy("seed")
         .agg(F.sum("keys").alias("keys"))
-        .where(F.col("keys") * (growth * _HOT_SEED_SAMPLING) > sharding.shard_suffixes / 4)
+        .where(F.col("keys") * (growth * _HOT_SEED_SAMPLING) > shard_size / 4)
         .orderBy(F.desc("keys"), "seed")
         .limit(MAX_HOT_SEEDS)
     )
     return Sampler(window, shards, np.array(sorted(row.seed for row in hot.collect()), np.int64))
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    """A core's share of the memory that executors set aside for Python, or 0 if it is unknown."""
+    conf = spark.sparkContext._jsc.getConf()
+    cores = conf.getInt("spark.executor.cores", 0)
+    return cores and (conf.getSizeAsMb("spark.executor.pyspark.memory", "0") << 20) // cores
+
+
 def _seed_counts(sampler: Sampler, batches: Batches) -> Batches:
     for suffixes in _sampled(sampler, range(1), batches):
         if suffixes.size:
