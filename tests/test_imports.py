@@ -66,6 +66,13 @@ def test_imported_enrollment_warns_of_the_lines_left_out(spark, tmp_path, caplog
     assert "1 lines were set aside" in caplog.text
 
 
+def test_an_empty_download_is_set_aside_but_a_marker_file_is_not(spark, tmp_path, caplog):
+    text = "CDS_CODE\tETHNIC\tENR_TOTAL\n007\t5\t12\n"
+    folder = write_files(tmp_path, enrollment_2020=text, enrollment_2021="", READY="")
+    assert_rows(imports.import_enrollment(spark, folder).select("file_year"), [(2020,)])
+    assert "1 files were set aside" in caplog.text
+
+
 def test_imported_absence_rows_feed_the_panel(spark, tmp_path):
     text = (
         "Academic Year|Aggregate Level|County Code|District Code|School Code|County Name"
