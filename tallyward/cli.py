@@ -30,6 +30,7 @@ from tallyward.session import SHARED_FOLDER_SETTING, build_session
 from tallyward.sources.csv import read_csv_table
 from tallyward.sources.delimited import SEPARATORS, read_delimited
 from tallyward.sources.folder import Folder
+from tallyward.sources.segments import SEGMENT_BYTES
 from tallyward.sources.store import StoredTable
 from tallyward.sources.tables import read_table
 from tallyward.sources.web import WEB_SCHEMES, request_grid
@@ -111,13 +112,17 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
     outputs = Outputs(spark, options.output)
     requests = read_csv_table(spark, options.requests_csv, schema)
     limits = {"connections": options.connections, "schemes": options.schemes}
-    run_delivery(requests, outputs, options.delivery, **limits)
+    reading = {"segment_bytes": options.segment_bytes or None, "encoding": options.encoding}
+    run_delivery(requests, outputs, options.delivery, **limits, **reading)
     loaded_downloads(outputs).groupBy("dataset", "outcome").count().show(truncate=False)
 
 
 def _statewide(spark: SparkSession, options: argparse.Namespace) -> None:
     outputs, layout = Outputs(spark, options.output), _STATEWIDE_LAYOUTS[options.dataset]
-    lines = load_statewide_files(dict(options.files), outputs, layout, options.delivery)
+    limits = {"connections": options.connections, "segment_bytes": options.segment_bytes or None}
+    lines = load_statewide_files(
+        dict(options.files), outputs, layout, options.delivery, options.encoding, **limits
+    )
     lines.groupBy("file_year").count().orderBy("file_year").show(truncate=False)
 
 
@@ -147,7 +152,9 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     schema, types = dict(options.schema), dict(options.types)
-    rows = read_delimited(spark, options.files, options.sep, schema, types)
+    rows = read_delimited(
+        spark, options.files, options.sep, schema, types, encoding=options.encoding
+    )
     if options.header_style:
         rows = normalize_headers(rows, options.header_style)
     rows.write.parquet(options.output)
@@ -285,8 +292,13 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--years", nargs="+", default=PUBLISHED_YEARS)
     for fetching in (crawl, history):
         fetching.add_argument("template", help="an address with {cds}, {agg_level}, {school_year}")
-    for fetching in (download, crawl, history):
+    for fetching in (statewide, download, crawl, history):
         fetching.add_argument("--connections", type=int, default=4)
+    for fetching, size in ((statewide, SEGMENT_BYTES), (download, 0)):
+        meaning = "fetch larger files in parallel segments; 0 for never (default: %(default)s)"
+        fetching.add_argument("--segment-bytes", type=int, default=size, help=meaning)
+    for reading in (convert, statewide, download):
+        reading.add_argument("--encoding", default="utf-8", help="of the files, such as cp1252")
 
     where = command("where", _where, "print the folders that hold a stored table's files")
     where.add_argument("table", help="the path of the table")

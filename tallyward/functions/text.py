@@ -1,5 +1,6 @@
 """Numbers, keys and dates from the text of published tables."""
 
+import codecs
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -53,3 +54,21 @@ def academic_year_start(label: ColumnOrName) -> Column:
     """1 January of the year that opens a label such as ``2020-21``; null without such a year."""
     year = convert(F.regexp_extract(as_column(label), r"\A[1-9][0-9]{3}", 0), "int")
     return F.make_date(year, F.lit(1), F.lit(1))
+
+
+def decode_text(raw: ColumnOrName, encoding: str = "utf-8") -> Column:
+    """Bytes as text, with a replacement character for each byte that the encoding does not allow.
+
+    Besides UTF-8, any encoding will do that extends ASCII by one byte a character. Others cannot be
+    cut into lines before they are decoded, and are refused.
+    """
+    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
+        return F.make_valid_utf8(as_column(raw).cast("string"))
+    decoder = codecs.getincrementaldecoder(encoding)
+    characters = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
+    # Spark knows few encodings, so bytes are read as Latin-1, and those that differ are swapped.
+    swaps = {chr(byte): meant for byte, meant in enumerate(characters) if meant != chr(byte)}
+    if any(read.isascii() or len(meant) != 1 for read, meant in swaps.items()):
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
+    latin = F.decode(as_column(raw).cast("binary"), "ISO-8859-1")
+    return F.translate(latin, "".join(swaps), "".join(swaps.values())) if swaps else latin

@@ -27,18 +27,21 @@ LAYOUTS = [
 ]
 
 
-def fetch_downloads(requests: DataFrame, store_path: str, **options: Any) -> DataFrame:
+def fetch_downloads(
+    requests: DataFrame, store_path: str, encoding: str = "utf-8", **options: Any
+) -> DataFrame:
     """Files of any size from the web, given each one's ``url``, ``dataset`` and ``file_year``.
 
     The rows are like those of ``raw_files``, but each ``body`` is one chunk and has a ``chunk_no``.
     The url is the ``file_name`` and decides the ``file_id``. A failed download has one null body,
     and is tried again by the next call. A gzip or bzip2 file is read as its text, as it is from
-    disk. ``options`` go to :func:`~.web.fetch_documents`.
+    disk. The bytes are stored, so a wrong ``encoding`` can be corrected without fetching again.
+    ``options`` go to :func:`~.web.fetch_documents`.
     """
     options = {"decompress": True, **options}
     responses = fetch_documents(requests, store_path, carry=["dataset", "file_year"], **options)
     downloads = responses.withColumns(
-        {"file_id": F.xxhash64("url"), "file_name": F.col("url"), "body": body_text()}
+        {"file_id": F.xxhash64("url"), "file_name": F.col("url"), "body": body_text(encoding)}
     )
     return downloads.select("file_id", *DOWNLOAD, "fetched_at", "error_text", "chunk_no", "body")
 

@@ -201,6 +201,7 @@ def load_declared_files(
     sep: str | None = None,
     schema: delimited.Declaration | None = None,
     types: Mapping[str, str] | None = None,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Store files on disk as the table of a ``dataset``, under the caller's separator and types.
 
@@ -208,7 +209,8 @@ def load_declared_files(
     ``unfit_fields`` counts a line's values that did not fit their declared type and became null.
     ``file#`` and ``line#`` say where a row comes from, and bad lines are set aside.
     """
-    blocks = read_line_blocks(outputs.spark, paths).withColumn("file_id", F.xxhash64("file_name"))
+    blocks = read_line_blocks(outputs.spark, paths, encoding=encoding)
+    blocks = blocks.withColumn("file_id", F.xxhash64("file_name"))
     files = delimited.name_columns(delimited.with_layout(blocks, sep=sep), list(schema or ()))
     rows = delimited.typed_table(files, {**(schema or {}), **(types or {})}, ORIGIN, "unfit_fields")
     bad_lines = _bad_lines(delimited.check_lines(files))

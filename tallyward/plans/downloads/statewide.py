@@ -1,7 +1,7 @@
 """Statewide files: one very large file per year, which lies on disk or behind an address.
 
-Either way the file is cut into blocks of lines that many tasks parse, so its size has no limit, and
-both routes give the same rows with the same line numbers.
+Either way many tasks read and parse a piece of the file each, so its size has no limit, and both
+routes give the same rows with the same line numbers.
 """
 
 import logging
@@ -20,6 +20,7 @@ from tallyward.plans.downloads.loads import ENROLLMENT_FILES, FileLayout, load_f
 from tallyward.plans.outputs import Outputs
 from tallyward.runtime import small_table
 from tallyward.sources.lines import list_files, read_line_blocks
+from tallyward.sources.segments import SEGMENT_BYTES
 from tallyward.sources.web import WEB_SCHEMES
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ def load_statewide_files(
     outputs: Outputs,
     layout: FileLayout = ENROLLMENT_FILES,
     delivery: str = "statewide",
+    encoding: str = "utf-8",
     **options: Any,
 ) -> DataFrame:
     """Add files to their dataset's stored table, given ``{path or address: year}``, and return it.
@@ -39,15 +41,16 @@ def load_statewide_files(
     Web addresses are fetched, with ``options`` for :func:`~.web.fetch_documents`. Anything else is
     a path that Spark can read. A file replaces only its own earlier rows, and bad lines are set
     aside with their file and number. A failed download is logged and changes nothing. Under the
-    same ``delivery`` name only those are fetched again, and under a new name all are.
+    same ``delivery`` name only what is missing is fetched again, and under a new name all is.
     """
     spark = outputs.spark
     addresses = [source for source in years if urlsplit(source).scheme in WEB_SCHEMES]
     paths = {source: year for source, year in years.items() if source not in addresses}
-    routes = [_blocks_on_disk(spark, paths, layout.dataset)] if paths else []
+    routes = [_blocks_on_disk(spark, paths, layout.dataset, encoding)] if paths else []
     if addresses or not paths:
         wanted = [(url, layout.dataset, years[url]) for url in addresses]
         requests = small_table(spark, wanted, _REQUEST)
+        options = {"segment_bytes": SEGMENT_BYTES, "encoding": encoding, **options}
         arrived, attempts = download_blocks(requests, outputs, delivery, **options)
         outputs.table(DOWNLOAD_LOG).append(attempts)
         if failed := attempts.where("NOT fetched").count():
@@ -57,7 +60,9 @@ def load_statewide_files(
     return load_files(blocks, replace(layout, from_file=DOWNLOAD), outputs)
 
 
-def _blocks_on_disk(spark: SparkSession, years: Mapping[str, int], dataset: str) -> DataFrame:
+def _blocks_on_disk(
+    spark: SparkSession, years: Mapping[str, int], dataset: str, encoding: str
+) -> DataFrame:
     listings = {
         year: list_files(spark, [path for path in years if years[path] == year])
         for year in sorted(set(years.values()))
@@ -65,7 +70,7 @@ def _blocks_on_disk(spark: SparkSession, years: Mapping[str, int], dataset: str)
     files = union_tagged(listings, "file_year").withColumns(
         {"file_id": F.xxhash64("file_name"), "dataset": F.lit(dataset)}
     )
-    return read_line_blocks(spark, list(years), files=files)
+    return read_line_blocks(spark, list(years), files=files, encoding=encoding)
 
 
 def school_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

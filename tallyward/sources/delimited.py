@@ -282,14 +282,16 @@ def read_delimited(
     types: Mapping[str, str] | None = None,
     unfit_column: str | None = None,
     max_columns: int = MAX_COLUMNS,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Stack the good lines of delimited files of any size, and log how many others there are.
 
     What is declared overrides detection, and what is not is still detected. ``sep`` is a character,
     or the name of a candidate. ``schema`` names and types the first columns by their position, and
     ``types`` sets the type of single columns by their name, as for a code that has to stay text.
+    The ``encoding`` is never guessed; it can be any with one byte a character, such as cp1252.
     """
-    files = with_layout(read_line_blocks(spark, paths), sep=sep)
+    files = with_layout(read_line_blocks(spark, paths, encoding=encoding), sep=sep)
     files = name_columns(files, list(schema or ()))
     if malformed := check_lines(files).where("problem IS NOT NULL").count():
         log.warning("%d lines do not fit their header and are left out", malformed)

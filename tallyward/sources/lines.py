@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyward.functions.text import decode_text
 from tallyward.runtime import (
     broadcast_if_light,
     checkpoint,
@@ -69,6 +70,7 @@ def read_line_blocks(
     paths: Paths,
     lines_per_block: int = LINES_PER_BLOCK,
     files: DataFrame | None = None,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """The blocks of files on disk, of which Spark reads each split with a task of its own.
 
@@ -77,9 +79,14 @@ def read_line_blocks(
     lines = spark.read.text(_as_list(paths), lineSep="\n").selectExpr(
         "xxhash64(_metadata.file_path) AS _file",
         "_metadata.file_block_start AS _piece",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        "value",
+    )
+    # Decoding comes first: in raw bytes, an invalid one hides those after it from ``length``.
+    lines = (
+        lines.where(r"value NOT IN ('', '\r')")
+        .withColumn("text", decode_text("value", encoding))
+        .selectExpr(*_PIECE, r"IF(endswith(text, '\r'), left(text, len(text) - 1), text) AS line")
     )
-    lines = lines.where("line != ''").withColumn("line", F.make_valid_utf8("line"))
     blocks = lines.mapInArrow(
         partial(_gather_lines, size=lines_per_block),
         "_file long, _piece long, _offset long, lines array<string>",

@@ -2,6 +2,7 @@
 
 The larger a file, the likelier its connection breaks. The rest is then asked for with a range
 request (RFC 9110), on condition that the file is still the same, so two versions are never spliced.
+The same requests let several tasks fetch one file together, a segment each.
 """
 
 import bz2
@@ -9,8 +10,9 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass, replace
 from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException, HTTPResponse
@@ -35,6 +37,7 @@ _BUSY = (
 # The first bytes of a compressed file, and its reader.
 _SIGNATURES = {rb"\x1f\x8b\x08": gzip.open, rb"BZh[1-9](1AY&SY|\x17rE8P\x90)": bz2.open}
 _SIGNATURE_BYTES = 10
+_FAILURES = (OSError, HTTPException, ValueError, EOFError, zlib.error)
 
 
 def fetch_chunks(
@@ -48,16 +51,71 @@ def fetch_chunks(
 ) -> Iterator[dict[str, Any]]:
     """The fields of each chunk of a response. Whatever goes wrong ends it with ``error_text``."""
     try:
-        if urlsplit(location).scheme not in schemes:
-            raise ValueError(f"only these schemes are fetched: {', '.join(schemes)}")
-        transfer = _Transfer(location, timeout_seconds, chunk_bytes, retries)
+        transfer = _Transfer(location, timeout_seconds, schemes, chunk_bytes, retries)
         pieces = _decompressed(transfer.pieces()) if decompress else transfer.pieces()
         for body, is_last in _chunks(pieces, max_body_bytes, chunk_bytes):
             yield {"http_status": transfer.status, "is_last": is_last, "body": body}
-    except HTTPError as error:
-        yield {"http_status": error.code, "is_last": True, "error_text": str(error)}
-    except (OSError, HTTPException, ValueError, EOFError, zlib.error) as error:
-        yield {"is_last": True, "error_text": f"{type(error).__name__}: {error}"}
+    except _FAILURES as error:
+        yield _failure(error)
+
+
+def probe_for_segments(
+    location: str, segment_bytes: int, decompress: bool = False, **terms: Any
+) -> Iterator[dict[str, Any]]:
+    """The ``version`` and ``size`` of a body, but only if it can be fetched in several segments.
+
+    A site is not taken at its word that it serves ranges, but is asked for the last byte. A failure
+    gives nothing either; it is reported when the body is then fetched in one piece.
+    """
+    transfer = _Transfer(location, **terms)
+    try:
+        with closing(transfer.pieces()) as pieces:
+            is_packed = _reader(_head(pieces)) is not None
+        size = transfer.announced
+        if size <= segment_bytes or transfer.version is None or (is_packed and decompress):
+            return
+        if len(b"".join(replace(transfer, received=size - 1).pieces())) == 1:
+            yield {"version": transfer.version, "size": size}
+    except _FAILURES:
+        return
+
+
+def fetch_segment(
+    location: str, version: str, size: int, segment_bytes: int, segment_no: int, **terms: Any
+) -> Iterator[dict[str, Any]]:
+    """:func:`fetch_chunks` for the lines that begin in one segment of the given ``version``."""
+    start = segment_no * segment_bytes
+    known = {"version": version, "announced": size, "is_pinned": True}
+    transfer = _Transfer(location, **terms, **known, received=max(start - 1, 0))
+    try:
+        with closing(transfer.pieces()) as pieces:
+            lines = _lines_beginning_in(pieces, start, start + segment_bytes)
+            for body, is_last in _chunks(lines, None, transfer.chunk_bytes):
+                yield {"http_status": int(HTTPStatus.OK), "is_last": is_last, "body": body}
+    except _FAILURES as error:
+        yield _failure(error)
+
+
+def _failure(error: Exception) -> dict[str, Any]:
+    if isinstance(error, HTTPError):
+        return {"http_status": error.code, "is_last": True, "error_text": str(error)}
+    return {"is_last": True, "error_text": f"{type(error).__name__}: {error}"}
+
+
+def _lines_beginning_in(pieces: Iterator[bytes], start: int, end: int) -> Iterator[bytes]:
+    """The lines that begin at ``start`` or later but before ``end``, each of them whole.
+
+    ``pieces`` open one byte early, if there is one: that byte tells if a line begins at ``start``.
+    """
+    place, has_begun = max(start - 1, 0), start == 0
+    for piece in pieces:
+        first = 0 if has_begun else piece.find(b"\n") + 1
+        stop = piece.find(b"\n", max(end - 1 - place, 0)) + 1
+        place, has_begun = place + len(piece), has_begun or first > 0
+        if has_begun:
+            yield piece[first : stop or None]
+        if stop or (not has_begun and place >= end - 1):
+            return
 
 
 @dataclass
@@ -66,15 +124,20 @@ class _Transfer:
 
     location: str
     timeout_seconds: float
-    chunk_bytes: int
-    retries: int
+    schemes: Sequence[str]
+    chunk_bytes: int = CHUNK_BYTES
+    retries: int = 0
     status: int | None = None
     version: str | None = None
     announced: int = 0
     received: int = 0
+    # Whether other tasks rely on the version and size, so that even a fresh start must keep them.
+    is_pinned: bool = False
 
     def pieces(self) -> Iterator[bytes]:
-        """The whole body. Failures count only since the last connection that brought a chunk."""
+        """All that is not received yet. Failures count since the last connection with a chunk."""
+        if urlsplit(self.location).scheme not in self.schemes:
+            raise ValueError(f"only these schemes are fetched: {', '.join(self.schemes)}")
         failures = 0
         while True:
             before = self.received
@@ -94,6 +157,8 @@ class _Transfer:
         only_rest = {"Range": f"bytes={self.received}-", "If-Range": self.version}
         request = Request(self.location, headers=only_rest if self.received else {})
         with urlopen(request, timeout=self.timeout_seconds) as response:
+            if self.received and request.type == "file":
+                _skip_to(response, self.received)
             self._accept(response)
             since, start = monotonic(), self.received
             while piece := response.read1(_BYTES_PER_READ):
@@ -110,16 +175,28 @@ class _Transfer:
         """Note what a first response announces, and make sure that a later one continues it."""
         headers = response.headers
         if not self.received:
-            self.status, self.version = int(response.status or HTTPStatus.OK), _version(headers)
-            self.announced = int(headers.get("Content-Length", 0))
+            found = _version(headers), int(headers.get("Content-Length", 0))
+            if self.is_pinned and found != (self.version, self.announced):
+                raise ValueError("the body has changed")
+            self.status = int(response.status or HTTPStatus.OK)
+            self.version, self.announced = found
             return
         sent = re.fullmatch(r"bytes (\d+)-(\d+)/(?:(\d+)|\*)", headers.get("Content-Range", ""))
         is_same = _version(headers) in (None, self.version)
         if not (sent and is_same and int(sent[1]) == self.received):
-            raise ValueError("the body broke off, and has changed or cannot be continued")
+            raise ValueError("the body has changed or cannot be continued")
+        if self.announced and int(sent[3] or self.announced) != self.announced:
+            raise ValueError("the body has changed its size")
         self.announced = max(self.announced, int(sent[3] or int(sent[2]) + 1))
 
 
+def _skip_to(file: HTTPResponse, place: int) -> None:
+    """Make the response for a mounted file look as a site's answer to a range request would."""
+    size = int(file.headers["Content-Length"])
+    file.seek(place)
+    file.headers["Content-Range"] = f"bytes {place}-{max(size - 1, 0)}/{size}"
+
+
 def _version(headers: Mapping[str, str]) -> str | None:
     """What tells this body from any other at its address. A weak tag does not vouch for bytes."""
     tag = headers.get("ETag") or headers.get("Last-Modified")
@@ -134,15 +211,24 @@ def _pause(error: Exception, failures: int) -> int:
 
 def _decompressed(pieces: Iterator[bytes]) -> Iterator[bytes]:
     """What a gzip or bzip2 body holds, or any other body as it is."""
+    head = _head(pieces)
+    pieces = chain([head], pieces)
+    if reader := _reader(head):
+        content = reader(io.BufferedReader(_PieceStream(pieces)))
+        return iter(partial(content.read1, _BYTES_PER_READ), b"")
+    return pieces
+
+
+def _head(pieces: Iterator[bytes]) -> bytes:
+    """Take as many pieces as are needed to recognise a compressed file."""
     head = b""
     while len(head) < _SIGNATURE_BYTES and (piece := next(pieces, b"")):
         head += piece
-    pieces = chain([head], pieces)
-    for signature, reader in _SIGNATURES.items():
-        if re.match(signature, head):
-            content = reader(io.BufferedReader(_PieceStream(pieces)))
-            return iter(partial(content.read1, _BYTES_PER_READ), b"")
-    return pieces
+    return head
+
+
+def _reader(head: bytes) -> Callable | None:
+    return next((reader for start, reader in _SIGNATURES.items() if re.match(start, head)), None)
 
 
 class _PieceStream(io.RawIOBase):

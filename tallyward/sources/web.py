@@ -6,9 +6,11 @@ may have any size. Chunks end at line ends, which lets each be decoded and parse
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from string import Formatter
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyward.functions.text import decode_text
+from tallyward.operators.reshape import union_by_name
 from tallyward.runtime import broadcast_if_light, checkpoint_measured, sized_lookup
 from tallyward.session import new_work_folder
+from tallyward.sources import segments
 from tallyward.sources.store import StoredTable
-from tallyward.sources.transfer import CHUNK_BYTES, fetch_chunks
+from tallyward.sources.transfer import CHUNK_BYTES, fetch_chunks, fetch_segment, probe_for_segments
 
 WEB_SCHEMES = ("http", "https")
 
@@ -33,6 +38,10 @@ _RESPONSE = pa.schema(
         "error_text": pa.string(),
     }
 )
+_PROBE = pa.schema({"version": pa.string(), "size": pa.int64()})
+
+# What one connection fetches in a wave, and so the most that is repeated when its task is lost.
+SEGMENTS_PER_TASK = 32
 
 # Responses are handed to Spark in small batches, so that few chunks are in memory at a time.
 _BYTES_PER_BATCH = 8 << 20
@@ -65,6 +74,7 @@ def fetch_documents(
     chunk_bytes: int = CHUNK_BYTES,
     retries: int = 3,
     decompress: bool = False,
+    segment_bytes: int | None = None,
 ) -> DataFrame:
     """Fetch every distinct ``url`` that has no stored body yet, and store the responses.
 
@@ -84,7 +94,14 @@ def fetch_documents(
     ``connections`` limits the requests in flight, to spare the site. ``mirror`` can give another
     address to fetch each url from. Addresses come from data, so only the listed ``schemes`` are
     followed.
+
+    With ``segment_bytes``, all connections share the work on any larger body, a segment each, and
+    the next call asks only for the segments that are missing. That takes a site which serves ranges
+    and names the body's version; other bodies, and those to decompress, still come in one piece.
+    Finding out costs further requests for every url, so it is meant for large files, not for pages.
     """
+    if segment_bytes is not None and segment_bytes < 1:
+        raise ValueError(f"a segment has at least one byte, not {segment_bytes}")
     responses = StoredTable(requests.sparkSession, store_path)
     attempt = (responses.tag or 0) + 1
     pending = wanted = requests.groupBy("url").agg(
@@ -94,20 +111,85 @@ def fetch_documents(
         complete = responses.read().where("is_last AND error_text IS NULL")
         pending = wanted.join(complete, "url", "left_anti")
 
-    terms = timeout_seconds, schemes, max_body_bytes, chunk_bytes, retries, decompress
-    fetch = partial(_fetch_batches, terms=terms)
-    schema = StructType([*wanted.schema, *from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)])
-    location = mirror(F.col("url")) if mirror else F.col("url")
+    terms = {
+        "timeout_seconds": timeout_seconds,
+        "schemes": schemes,
+        "chunk_bytes": chunk_bytes,
+        "retries": retries,
+    }
+    site = _Site(mirror(F.col("url")) if mirror else F.col("url"), connections, terms)
+    whole_body = {"max_body_bytes": max_body_bytes, "decompress": decompress}
+    segmented = []
+    if segment_bytes:
+        store = StoredTable(requests.sparkSession, f"{store_path}/segments")
+        segmented, pending = _fetch_in_segments(pending, store, site, segment_bytes, **whole_body)
     for due in _waves(pending, wave_size):
-        dealt = due.repartition(connections, "url").withColumn("location", location)
-        fetched = dealt.mapInArrow(fetch, schema.toNullable())
+        fetched = site.ask(due.repartition(connections, "url"), partial(fetch_chunks, **whole_body))
         responses.append(fetched.withColumn("attempt", F.lit(attempt)), tag=attempt)
 
     stored = _without_broken_bodies(responses.read())
     if attempt > 1:
         still_valid = F.col("error_text").isNull() | (F.col("attempt") == attempt)
         stored = _only_wanted(stored.where(still_valid), wanted.select("url"))
-    return stored.select(F.inline("requests"), *_RESPONSE.names)
+    routes = [rows.select(F.inline("requests"), *_RESPONSE.names) for rows in (stored, *segmented)]
+    return union_by_name(*routes)
+
+
+@dataclass(frozen=True)
+class _Site:
+    """Where each url is fetched from, over how many connections and on what terms."""
+
+    location: Column
+    connections: int
+    terms: dict[str, Any]
+
+    def ask(
+        self,
+        requests: DataFrame,
+        fetch: Callable,
+        given: Sequence[str] = (),
+        answer: pa.Schema = _RESPONSE,
+    ) -> DataFrame:
+        """Each request with every ``answer`` of ``fetch`` to its location and ``given`` columns."""
+        added = from_arrow_schema(answer, prefer_timestamp_ntz=True)
+        arguments = F.struct(self.location.alias("location"), *given)
+        return requests.withColumn("arguments", arguments).mapInArrow(
+            partial(_fetch_batches, fetch=partial(fetch, **self.terms), answer=answer),
+            StructType([*requests.schema, *added]).toNullable(),
+        )
+
+
+def _fetch_in_segments(
+    pending: DataFrame,
+    store: StoredTable,
+    site: _Site,
+    segment_bytes: int,
+    max_body_bytes: int | None,
+    decompress: bool,
+) -> tuple[list[DataFrame], DataFrame]:
+    """The responses for the bodies that come in segments, if any do, and the other requests."""
+    stored = store.read() if store.exists() else None
+    unknown, complete = pending.select("url"), []
+    if stored is not None:
+        complete.append(segments.complete_files(stored))
+        unknown = unknown.join(complete[0], "url", "anti")
+    probe = partial(probe_for_segments, segment_bytes=segment_bytes, decompress=decompress)
+    probed = site.ask(unknown.repartition(site.connections, "url"), probe, answer=_PROBE)
+    if max_body_bytes is not None:
+        probed = probed.where(F.col("size") <= max_body_bytes)
+    probed = probed.withColumn("segment_bytes", F.lit(segment_bytes).cast("bigint"))
+    files, found = checkpoint_measured(
+        union_by_name(probed, *complete).join(pending, "url"), files=F.count("*")
+    )
+    if not found["files"]:
+        return [], pending
+
+    attempt = (store.tag or 0) + 1
+    missing = segments.missing_segments(files, stored)
+    for due in _waves(missing, site.connections * SEGMENTS_PER_TASK, by="url, segment_no"):
+        fetched = site.ask(due.repartition(site.connections), fetch_segment, segments.SEGMENT[1:])
+        stored = store.append(fetched.withColumn("attempt", F.lit(attempt)), tag=attempt)
+    return [segments.assembled(files, stored, attempt)], pending.join(files, "url", "anti")
 
 
 def _without_broken_bodies(stored: DataFrame) -> DataFrame:
@@ -134,12 +216,12 @@ def whole_bodies(responses: DataFrame) -> DataFrame:
     return responses.where(is_whole).drop("chunk_no", "is_last").unionByName(joined)
 
 
-def _waves(pending: DataFrame, wave_size: int) -> list[DataFrame]:
+def _waves(pending: DataFrame, wave_size: int, by: str = "url") -> list[DataFrame]:
     """The requests in one or more waves, each of which reads only its own."""
     pending, size = checkpoint_measured(pending, rows=F.count("*"))
     if size["rows"] <= wave_size:
         return [pending]
-    wave = f"pmod(xxhash64(url), {math.ceil(size['rows'] / wave_size)})"
+    wave = f"pmod(xxhash64({by}), {math.ceil(size['rows'] / wave_size)})"
     queue = StoredTable(pending.sparkSession, new_work_folder(pending.sparkSession), [wave])
     queue.replace(pending.repartition(F.expr(wave)))
     return [queue.read([label]) for label in queue.partitions()]
@@ -156,22 +238,29 @@ def _only_wanted(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     return responses.join(sized_lookup(wanted, size["rows"]), "url", "semi")
 
 
-def body_text() -> Column:
-    """A response's body as UTF-8 text, with a replacement character for each invalid byte."""
-    return F.make_valid_utf8(F.col("body").cast("string"))
+def body_text(encoding: str = "utf-8") -> Column:
+    """A response's body as text, with a replacement character for each invalid byte."""
+    return decode_text("body", encoding)
 
 
-def _fetch_batches(batches: Iterator[pa.RecordBatch], terms: tuple) -> Iterator[pa.RecordBatch]:
+def _fetch_batches(
+    batches: Iterator[pa.RecordBatch], fetch: Callable, answer: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        asked, rows, chunks, held = batch.drop_columns("location"), [], [], 0
-        for row, location in enumerate(batch["location"].to_pylist()):
+        asked, rows, chunks, held = batch.drop_columns("arguments"), [], [], 0
+        for row, arguments in enumerate(batch["arguments"].to_pylist()):
             now = datetime.now(UTC).replace(tzinfo=None)
-            for chunk_no, chunk in enumerate(fetch_chunks(location or "", *terms)):
+            for chunk_no, chunk in enumerate(fetch(arguments.pop("location") or "", **arguments)):
                 rows.append(row)
                 chunks.append({"fetched_at": now, "chunk_no": chunk_no, **chunk})
                 held += len(chunk.get("body", b""))
-                if held >= _BYTES_PER_BATCH or (chunk["is_last"] and row == len(batch) - 1):
-                    answers = pa.RecordBatch.from_pylist(chunks, _RESPONSE)
-                    columns = asked.take(rows).columns + answers.columns
-                    yield pa.record_batch(columns, names=asked.column_names + _RESPONSE.names)
+                if held >= _BYTES_PER_BATCH:
+                    yield _side_by_side(asked.take(rows), chunks, answer)
                     rows, chunks, held = [], [], 0
+        if rows:
+            yield _side_by_side(asked.take(rows), chunks, answer)
+
+
+def _side_by_side(asked: pa.RecordBatch, chunks: list[dict], answer: pa.Schema) -> pa.RecordBatch:
+    columns = asked.columns + pa.RecordBatch.from_pylist(chunks, answer).columns
+    return pa.record_batch(columns, names=asked.column_names + answer.names)
