@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The recovery tests lose far more executors than a stage is usually allowed to.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Python workers cannot import the package, as on a cluster where it is not installed.
         "spark.executorEnv.PYTHONSAFEPATH": "1",
         # An awkward time zone shows that no result depends on it.
