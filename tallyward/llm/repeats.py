@@ -43,10 +43,12 @@ from tallyward.llm.suffix_arrays import (
     merge_scan,
 )
 from tallyward.llm.words import runs_of
+from tallyward.runtime import evaluate_once
 
 MAX_HOT_SEEDS = 1 << 16
-# One document in so many is read to find hot seeds. They decide where suffixes go, and no result.
+# One excerpt in so many is read to find hot seeds. They decide where suffixes go, and no result.
 _HOT_SEED_SAMPLING = 64
+_EXCERPT_BYTES = 4096
 # What a task may need for each suffix of its shard, while it merges its largest levels.
 BYTES_PER_SUFFIX = 512
 _KEPT_LEVEL, _MERGED_LEVEL, _NEW, _REPEATED = range(4)
@@ -192,9 +194,9 @@ def _plan(texts: DataFrame, min_bytes: int, sharding: Sharding, growth: int) ->
     shards = max(suffixes // shard_size + 1, busy)
 
     plain = Sampler(window, 1, np.zeros(0, np.int64))
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_HOT_SEED_SAMPLING)) == 0)
     hot = (
-        sample.mapInArrow(partial(_seed_counts, plain), "seed long, keys long")
+        _excerpts(texts)
+        .mapInArrow(partial(_seed_counts, plain), "seed long, keys long")
         .groupBy("seed")
         .agg(F.sum("keys").alias("keys"))
         .where(F.col("keys") * (growth * _HOT_SEED_SAMPLING) > shard_size / 4)
@@ -204,6 +206,21 @@ def _plan(texts: DataFrame, min_bytes: int, sharding: Sharding, growth: int) ->
     return Sampler(window, shards, np.array(sorted(row.seed for row in hot.collect()), np.int64))
 
 
+def _excerpts(texts: DataFrame) -> DataFrame:
+    """The sample for hot seeds: evenly spaced excerpts, from a place that the id decides.
+
+    Every byte has the same chance. A sample of whole documents would have that too, but would
+    usually miss all of the few long ones that can swamp a shard by themselves.
+    """
+    first = f"pmod(xxhash64(doc_id), {_HOT_SEED_SAMPLING}) * {_EXCERPT_BYTES}"
+    starts = f"sequence({first}, length(raw) - 1, {_HOT_SEED_SAMPLING * _EXCERPT_BYTES})"
+    excerpt = f"make_valid_utf8(string(substring(raw, int(start) + 1, {_EXCERPT_BYTES})))"
+    reached = texts.where(f"octet_length(text) > {first}")
+    return evaluate_once(reached, "raw", F.col("text").cast("binary")).selectExpr(
+        "doc_id", f"explode(transform({starts}, start -> {excerpt})) AS text"
+    )
+
+
 def _task_bytes(spark: SparkSession) -> int:
     """A core's share of the memory that executors set aside for Python, or 0 if it is unknown."""
     conf = spark.sparkContext._jsc.getConf()

@@ -90,6 +90,22 @@ def test_a_line_in_every_document_is_spread_over_the_shards(spark):
     assert_cut_as_defined(remove_repeats(documents(spark, texts), sharding=sharding), texts)
 
 
+@pytest.mark.parametrize("doc_id", [1, 2, 3])
+def test_a_hot_seed_in_one_long_document_is_spread(spark, doc_id):
+    dice, phrase = random.Random(doc_id), "the very same forty-odd bytes come up again"
+    texts = {doc_id: "".join(phrase + dice.randbytes(8).hex() for _ in range(9000)), 9: ""}
+    sharding = Sharding(shard_suffixes=2000)
+    sampler = SuffixIndex.planned_for(documents(spark, texts), 1, sharding=sharding).sampler
+
+    def imbalance(sampler: Sampler) -> float:
+        suffixes = Suffixes.joined(suffixes_of(texts, sampler))
+        loads = np.bincount(suffixes.shard[np.unique(suffixes.key, return_index=True)[1]])
+        return loads.max() / loads.mean()
+
+    unaware = Sampler(sampler.window, sampler.shards, np.zeros(0, np.int64))
+    assert imbalance(sampler) < 1.5 and imbalance(unaware) > 3
+
+
 def test_deliveries_to_an_index_add_up_to_one_run(spark):
     texts = families(8, originals=12)
     deliveries = [documents(spark, list(texts.items())[start::5]) for start in range(5)]
