@@ -7,7 +7,8 @@ import tracemalloc
 
 import pytest
 
-from tallyward.plans.reports.pages import report_cells
+from tallyward.plans.reports.counts import dwelling_mix_by_race
+from tallyward.plans.reports.pages import read_pages, report_cells
 from tallyward.sources.html import extract_html_tables
 from tests.support import assert_rows, day, input_table, report_page, table
 
@@ -65,14 +66,31 @@ def test_the_cells_of_more_pages_take_no_more_python_memory(spark):
     assert 0 < peak(MANY_PAGES) < 1.5 * peak(FEW_PAGES)
 
 
+def test_the_dwelling_mix_of_more_pages_takes_no_more_python_memory(spark):
+    def peak(count):
+        fetches = school_reports(spark, count)
+        mix, held = collect_with_python_peak(
+            spark, lambda: dwelling_mix_by_race(read_pages(fetches))
+        )
+        expected = [
+            ("school", "2020-21", label, number, count, count * (count + 1) // 2, percent)
+            for label in LABELS
+            for number, percent in enumerate(PERCENTAGES, start=1)
+        ]
+        assert_rows(mix, expected)
+        return held
+
+    assert 0 < peak(MANY_PAGES) < 1.5 * peak(FEW_PAGES)
+
+
 def test_tables_stay_with_their_rows_among_long_and_missing_pages(spark):
     lengths = [600_000, 5, None, 0, 100_000, 100_000, None, 100_000, 7, 600_000, None, 3]
     rows, expected = [], []
     for number, length in enumerate(lengths):
-        text = length and f"{number}{'é' * length}"
-        html = f"<table id=t><td>{text}</table>" if length else None if length is None else ""
+        text = None if length is None else f"{number}{'é' * length}"
+        html = text and f"<table id=t><td>{text}</table>"
         name, marks = f"page {number}" if number % 3 else None, [number] * (number % 4)
         rows.append((number, name, html, marks))
-        expected.append((number, name, marks, [[text]] if length else None))
+        expected.append((number, name, marks, text and [[text]]))
     pages = table(spark, "id int, name string, html string, marks array<int>", *rows)
     assert_rows(extract_html_tables(pages.coalesce(1), "html", {"t": "t"}), expected)
