@@ -19,6 +19,7 @@ from tallyward.runtime import (
     MAX_BROADCAST_ROWS,
     checkpoint_measured,
     compacted,
+    limit_python_batches,
     releasing_shuffles,
     sized_lookup,
     spread,
@@ -26,8 +27,6 @@ from tallyward.runtime import (
 from tallyward.session import new_work_folder
 from tallyward.sources.folder import Folder
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, :func:`prepared` for the operators."""
@@ -40,9 +39,7 @@ def prepared(table: DataFrame) -> DataFrame:
     A small table is spread over the cores. Unless the session has a setting of its own, batches
     for Python workers are held to 8 MB from now on, where Spark would allow eight times that.
     """
-    conf = table.sparkSession.conf
-    if conf.get(_ARROW_BATCH_BYTES, None) is None:
-        conf.set(_ARROW_BATCH_BYTES, "8m")
+    limit_python_batches(table.sparkSession)
     return spread(table)
 
 

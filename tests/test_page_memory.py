@@ -6,6 +6,7 @@ The report pages here are made up for the tests.
 import tracemalloc
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.plans.reports.counts import dwelling_mix_by_race
 from tallyward.plans.reports.pages import read_pages, report_cells
@@ -83,6 +84,44 @@ def test_the_dwelling_mix_of_more_pages_takes_no_more_python_memory(spark):
     assert 0 < peak(MANY_PAGES) < 1.5 * peak(FEW_PAGES)
 
 
+def test_long_pages_reach_python_in_small_batches(spark, monkeypatch):
+    # A new session has no limit on batches left over from other tests.
+    fetches = school_reports(spark.newSession(), FEW_PAGES).repartition(3)
+    long_pages = fetches.withColumn("html", F.concat(F.repeat(F.lit(" "), 80_000), "html"))
+    received, oversized = (spark.sparkContext.accumulator(0) for _ in range(2))
+    map_in_arrow = type(fetches).mapInArrow
+
+    def counted(batches):
+        for batch in batches:
+            received.add(len(batch))
+            oversized.add(int(batch.nbytes > 9 << 20))
+            yield batch
+
+    def watched(df, function, schema):
+        return map_in_arrow(df, lambda batches: function(counted(batches)), schema)
+
+    monkeypatch.setattr(type(fetches), "mapInArrow", watched)
+    students = FEW_PAGES * (FEW_PAGES + 1) // 2
+    expected = [
+        ("school", "2020-21", label, number, FEW_PAGES, students, percent)
+        for label in LABELS
+        for number, percent in enumerate(PERCENTAGES, start=1)
+    ]
+    assert_rows(dwelling_mix_by_race(read_pages(long_pages)).collect(), expected)
+    assert (received.value, oversized.value) == (FEW_PAGES, 0)
+
+
+def test_a_sessions_own_batch_limit_is_kept_and_cuts_no_page(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "1k")
+    texts = {number: str(number) * 5_000 for number in range(4)}
+    rows = [(number, f"<table id=t><td>{text}</table>") for number, text in texts.items()]
+    pages = table(session, "id int, html string", *rows).coalesce(1)
+    expected = [(number, [[text]]) for number, text in texts.items()]
+    assert_rows(extract_html_tables(pages, "html", {"t": "t"}), expected)
+    assert session.conf.get(setting, None) == "1k"
+
+
 def test_tables_stay_with_their_rows_among_long_and_missing_pages(spark):
     lengths = [600_000, 5, None, 0, 100_000, 100_000, None, 100_000, 7, 600_000, None, 3]
     rows, expected = [], []
